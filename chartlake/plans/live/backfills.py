@@ -1,0 +1,124 @@
+"""Each job delivers history to a stream in waves, restarting it from its checkpoint after every wave."""
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chartlake.entities import DATA_COLUMNS, ENCOUNTERS, ENTITIES, OBSERVATIONS, PATIENTS, SOURCE_FILE
+from chartlake.functions.times import DEFAULT_CUTOFFS, waves
+from chartlake.operators.columns import union_labelled
+from chartlake.operators.routing import QUARANTINE, SILVER, quarantine_rows
+from chartlake.operators.summary import GOLD_COLUMNS
+from chartlake.sources.feeds import ARRIVAL_EVENTS, BRONZE_FILES, JSON_PAYLOADS, read_entity, read_feed
+from chartlake.sources.lake import Lake
+from chartlake.sources.scans import text_schema
+from chartlake.stages.gold import LIVE_SUMMARY_TABLE
+from chartlake.stages.routing import routing_log, stored_rows_per_file
+from chartlake.streaming import files, rows, summaries
+from chartlake.streaming.replay import replay
+
+Cutoffs = Sequence[date]
+
+
+def route_on_arrival(spark: SparkSession, data_dir: str, lake_root: str | None = None, cutoffs: Cutoffs = DEFAULT_CUTOFFS) -> DataFrame:
+    """Route files as their notices come in; return each routed file's status and its stored rows per side."""
+    lake = Lake.open(spark, lake_root)
+    landed = read_feed(spark, data_dir, BRONZE_FILES)
+    feeds = _feeds(spark, data_dir, ARRIVAL_EVENTS)
+    replay(lake, feeds, lambda notices: files.route_announced(notices, landed, lake), "event_time", cutoffs)
+    outcomes = routing_log(lake).select("file_key", "status")
+    for side, name in ((SILVER, "clean_rows"), (QUARANTINE, "quarantined_rows")):
+        stored = stored_rows_per_file(lake, side).select("file_key", F.col("rows").alias(name))
+        outcomes = outcomes.join(stored, "file_key", "left").fillna({name: 0})
+    return outcomes
+
+
+def stream_route_observations(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None, cutoffs: Cutoffs = DEFAULT_CUTOFFS
+) -> DataFrame:
+    """Stream observations to Silver and Quarantine; return every stored row with its destination."""
+    lake = Lake.open(spark, lake_root)
+    replay(lake, _feeds(spark, data_dir, OBSERVATIONS), lambda feed: rows.route_rows(feed, lake, OBSERVATIONS), cutoffs=cutoffs)
+    columns = DATA_COLUMNS[OBSERVATIONS]
+    schema = text_schema([*columns, SOURCE_FILE]).toDDL()
+    sides = {SILVER: lake.clean(OBSERVATIONS).read_as(schema), QUARANTINE: lake.quarantine(OBSERVATIONS).read_as(schema)}
+    return union_labelled(sides, "destination").select(*columns, F.col(SOURCE_FILE).alias("source_file"), "destination")
+
+
+def stream_drain_quarantine(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None, cutoffs: Cutoffs = DEFAULT_CUTOFFS
+) -> DataFrame:
+    """Drain incomplete encounters from Quarantine after each wave; return recovered Silver."""
+    lake = Lake.open(spark, lake_root)
+    columns = DATA_COLUMNS[ENCOUNTERS]
+    incomplete = quarantine_rows(read_entity(spark, data_dir, ENCOUNTERS), columns)
+    for wave, in_wave in waves("landed_at", cutoffs).items():
+        if not lake.archive(ENCOUNTERS).has(wave):
+            lake.quarantine(ENCOUNTERS).append(incomplete.where(in_wave).select(*columns), wave)
+        files.drain_quarantine(lake, ENCOUNTERS)
+    return lake.recovered(ENCOUNTERS).read_as(text_schema(columns).toDDL())
+
+
+def stream_drop_resends(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None, cutoffs: Cutoffs = DEFAULT_CUTOFFS
+) -> DataFrame:
+    """Stream encounters through the resend filter; return the rows that it let pass."""
+    lake = Lake.open(spark, lake_root)
+    replay(lake, _feeds(spark, data_dir, ENCOUNTERS), lambda feed: rows.drop_resends(feed, lake, ENCOUNTERS), cutoffs=cutoffs)
+    return rows.first_sightings(lake, ENCOUNTERS).read()
+
+
+def stream_match_encounters(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None, cutoffs: Cutoffs = DEFAULT_CUTOFFS
+) -> DataFrame:
+    """Stream observations and encounters together; return the pairs that landed within two weeks of each other."""
+    lake = Lake.open(spark, lake_root)
+    feeds = _feeds(spark, data_dir, OBSERVATIONS, ENCOUNTERS)
+    replay(lake, feeds, lambda *streams: rows.match_encounters(*streams, lake), cutoffs=cutoffs)
+    return rows.matched_observations(lake).read()
+
+
+def stream_patient_360(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None, cutoffs: Cutoffs = DEFAULT_CUTOFFS
+) -> DataFrame:
+    """Stream all three entities into the live Gold table and return it."""
+    lake = Lake.open(spark, lake_root)
+    replay(lake, _feeds(spark, data_dir, *ENTITIES), lambda *streams: summaries.maintain_gold(*streams, lake), cutoffs=cutoffs)
+    return lake.gold(LIVE_SUMMARY_TABLE).read().select(*GOLD_COLUMNS)
+
+
+def stream_risk_segmentation(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None, cutoffs: Cutoffs = DEFAULT_CUTOFFS
+) -> DataFrame:
+    """Stream observations against the patients table; return the last published tier counts."""
+    lake = Lake.open(spark, lake_root)
+    patients = read_feed(spark, data_dir, PATIENTS)
+    feeds = _feeds(spark, data_dir, OBSERVATIONS)
+    replay(lake, feeds, lambda feed: summaries.maintain_tier_counts(feed, patients, lake), cutoffs=cutoffs)
+    return summaries.live_tier_counts(lake).read().orderBy("health_category")
+
+
+def stream_tier_alerts(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None, cutoffs: Cutoffs = DEFAULT_CUTOFFS
+) -> DataFrame:
+    """Stream observations in landing order; return every alert of a change of tier."""
+    lake = Lake.open(spark, lake_root)
+    replay(lake, _feeds(spark, data_dir, OBSERVATIONS), lambda feed: summaries.alert_on_tier_change(feed, lake), cutoffs=cutoffs)
+    return summaries.tier_alerts(lake).read()
+
+
+def stream_daily_vitals(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None, cutoffs: Cutoffs = DEFAULT_CUTOFFS
+) -> DataFrame:
+    """Stream home-monitor payloads; return per day and code the counts, and the figures of the timely values."""
+    lake = Lake.open(spark, lake_root)
+    feeds = _feeds(spark, data_dir, JSON_PAYLOADS)
+    replay(lake, feeds, lambda feed: summaries.maintain_daily_vitals(feed, lake), "received_at", cutoffs)
+    mean = F.try_divide("value_sum", "on_time").alias("mean_value")
+    return summaries.daily_vitals(lake).read().select("day", "code", "on_time", "late", mean, "min_value", "max_value")
+
+
+def _feeds(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
+    return {name: read_feed(spark, data_dir, name) for name in names}

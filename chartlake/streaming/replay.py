@@ -1,0 +1,34 @@
+"""Backfilling a streaming job from stored history."""
+
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from chartlake.functions.times import DEFAULT_CUTOFFS, waves
+from chartlake.session import in_parallel
+from chartlake.sources.lake import Lake
+
+
+def inbox_stream(lake: Lake, feed: str, schema) -> DataFrame:
+    """The Parquet batches delivered to a feed's inbox, as a stream with a declared schema."""
+    return lake.spark.readStream.schema(schema).parquet((lake.inbox(feed).folder / "*").path)
+
+
+def replay(
+    lake: Lake,
+    feeds: Mapping[str, DataFrame],
+    start: Callable[..., StreamingQuery],
+    time: str = "landed_at",
+    cutoffs: Sequence[date] = DEFAULT_CUTOFFS,
+) -> None:
+    """Deliver the feeds' rows to their inboxes in order of `time`, one wave per period between cutoffs.
+
+    After each wave, `start` gets one stream per feed and runs until the wave is used up. Each wave
+    is one micro-batch, so more cutoffs mean smaller batches, and each is a restart from the
+    checkpoint. The live job can go on from the same checkpoint afterwards.
+    """
+    for wave, in_wave in waves(time, cutoffs).items():
+        in_parallel(lake.spark, lambda feed: lake.inbox(feed).append(feeds[feed].where(in_wave), wave), feeds)
+        start(*(inbox_stream(lake, feed, rows.schema) for feed, rows in feeds.items())).awaitTermination()
