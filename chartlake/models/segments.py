@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Standard scores are limited so that one extreme patient cannot claim a segment.
@@ -14,13 +14,12 @@ MAX_SCORE = 3.0
 def with_segments(points: DataFrame, features: Sequence[str], segments: int, seed: int) -> DataFrame:
     """Add `segment`, learned from the standardised non-null features. `points` is read several times."""
     moments = points.agg(
-        F.count("*").alias("rows"),
         *(F.struct(F.avg(name).alias("mean"), F.stddev_pop(name).alias("spread")).alias(name) for name in features),
     ).first()
-    if moments.rows == 0:
+    if not any(moments[name].spread for name in features):
         return points.withColumn("segment", F.lit(0))
 
-    def score(name: str):
+    def score(name: str) -> Column:
         standard = F.try_divide(F.col(name) - moments[name].mean, F.lit(moments[name].spread))
         return F.least(F.greatest(F.coalesce(F.nanvl(standard, F.lit(0.0)), F.lit(0.0)), F.lit(-MAX_SCORE)), F.lit(MAX_SCORE))
 

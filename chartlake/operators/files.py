@@ -58,6 +58,11 @@ def has_missing_cell() -> Column:
     return F.exists("cells", lambda cell: cell.isNull())
 
 
+def with_storable_names(records: DataFrame) -> DataFrame:
+    """Double a leading underscore in `names`. Single ones are reserved for the lake's own columns."""
+    return records.withColumn("names", F.transform("names", lambda name: F.regexp_replace(name, "^_", "__")))
+
+
 def column_names(records: DataFrame) -> dict[str, list[str]]:
     """Per entity, the lower-case names that any sound file has, roughly in header order."""
     headers = records.where(F.col("problem").isNull()).select("entity", "names").distinct()

@@ -12,7 +12,7 @@ from chartlake.functions.cells import column
 from chartlake.functions.names import entity_of
 from chartlake.functions.times import DEFAULT_CUTOFFS, waves
 from chartlake.operators.columns import empty_table, union_evolving
-from chartlake.operators.files import as_columns, column_names, file_columns, file_records, with_headers
+from chartlake.operators.files import as_columns, column_names, file_columns, file_records, with_headers, with_storable_names
 from chartlake.operators.ordered import OrderedGroups, before
 from chartlake.operators.schemas import enforce_schema, narrowest_type
 from chartlake.session import in_parallel
@@ -53,8 +53,9 @@ def union_evolving_files(
 
     def append(load: str) -> None:
         loaded = files.where(loads[load])
-        names = column_names(with_headers(loaded)).get(PATIENTS, [])
-        dataset.append(as_columns(file_records(loaded), names, F.col("file_key").alias(SOURCE_FILE)), load)
+        names = column_names(with_storable_names(with_headers(loaded))).get(PATIENTS, [])
+        records = with_storable_names(file_records(loaded))
+        dataset.append(as_columns(records, names, F.col("file_key").alias(SOURCE_FILE)), load)
 
     in_parallel(spark, append, loads)
     stored = union_evolving([empty_table(spark, text_schema(PATIENT_FILE_COLUMNS).toDDL()), dataset.read()])

@@ -10,6 +10,9 @@ _SHARED = Path(__file__).with_name("shared_tables.sql")
 def spec_sql(job: Callable) -> str | None:
     """One DuckDB query, over views named after the raw tables, that gives the job's result; None if it has none."""
     path = Path(sys.modules[job.__module__].__file__).with_name(f"{job.__name__}.sql")
-    if not path.exists():
-        return None
-    return f"{_SHARED.read_text('utf-8')}\nSELECT * FROM (\n{path.read_text('utf-8')})"
+    return with_shared_tables(path.read_text("utf-8")) if path.exists() else None
+
+
+def with_shared_tables(query: str) -> str:
+    """A query, preceded by the definitions in `shared_tables.sql`."""
+    return f"{_SHARED.read_text('utf-8')}SELECT * FROM (\n{query}\n)"

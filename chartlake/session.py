@@ -20,6 +20,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=settings or {})
     )
     return (builder.master(master) if master else builder).getOrCreate()

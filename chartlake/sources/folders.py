@@ -1,8 +1,6 @@
 """Folders on any file system that Spark can reach, through Hadoop's client."""
 
-import csv
 from dataclasses import dataclass
-from itertools import dropwhile
 
 from pyspark.sql import SparkSession
 
@@ -44,19 +42,18 @@ class Folder:
         if not system.rename(path, target_path):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
-    def csv_header(self) -> list[str]:
-        """The column names of this CSV file, or of the first part file in this folder."""
+    def first_bytes(self, limit: int) -> bytes:
+        """The start of this file, or of the first file with content in this folder; empty if there is none."""
         system, path = self._hadoop()
+        if not system.exists(path):
+            return b""
         if system.getFileStatus(path).isDirectory():
-            headers = ((self / name).csv_header() for name in self.names())
-            return next(filter(None, headers), [])
-        java_io = self.spark._jvm.java.io
-        reader = java_io.BufferedReader(java_io.InputStreamReader(system.open(path), "UTF-8"))
+            return next(filter(None, ((self / name).first_bytes(limit) for name in self.names())), b"")
+        stream = system.open(path)
         try:
-            lines = (line.removeprefix("﻿") + "\n" for line in iter(reader.readLine, None))
-            return next(csv.reader(dropwhile(lambda line: not line.strip(" \n"), lines)), [])
+            return bytes(stream.readNBytes(limit))
         finally:
-            reader.close()
+            stream.close()
 
     def _hadoop(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)

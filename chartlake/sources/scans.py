@@ -1,5 +1,7 @@
 """Scans of CSV and Parquet datasets whose columns may drift from load to load."""
 
+import csv
+import io
 from collections import defaultdict
 from collections.abc import Sequence
 
@@ -37,21 +39,33 @@ def scan_csv(spark: SparkSession, *paths: str, lineage: str | None = None, **opt
 
     Spark would bind all files to one header by position. Here paths are grouped by header and the
     groups united by name, ignoring case. `lineage` names a column to hold each row's file path.
-    `options` override the lake's dialect, such as `lineSep="\\r\\n"` or `multiLine="false"`.
+    Pass `multiLine="false"` for large files without quoted line breaks, so that they are split.
     """
-    by_header = defaultdict(list)
+    by_layout = defaultdict(list)
     for path in paths:
-        if header := Folder(spark, path).csv_header():
-            by_header[tuple(header)].append(path)
+        if layout := _csv_layout(Folder(spark, path)):
+            by_layout[layout].append(path)
     scans = [
-        spark.read.schema(text_schema(header)).options(**{**CSV_READ_OPTIONS, **options}).csv(group)
-        for header, group in by_header.items()
+        spark.read.schema(text_schema(names)).options(**{**CSV_READ_OPTIONS, "lineSep": line_end, **options}).csv(group)
+        for (names, line_end), group in by_layout.items()
     ]
     if lineage:
         scans = [scan.withColumn(lineage, F.col("_metadata.file_path")) for scan in scans]
     return union_evolving(scans) if scans else None
 
 
+def _csv_layout(source: Folder, limit: int = 4096) -> tuple[tuple[str, ...], str] | None:
+    """The column names and the line end of a CSV source, from as little of its start as holds them."""
+    start = source.first_bytes(limit)
+    text = start.decode("utf-8-sig", errors="replace")
+    lines = io.StringIO(text, newline="")
+    names = next((fields for fields in csv.reader(lines) if "".join(fields).strip(" ")), None)
+    if len(start) == limit and lines.tell() == len(text):
+        return _csv_layout(source, limit * 16)
+    line_end = next((end for end in ("\r\n", "\r") if text[: lines.tell()].endswith(end)), "\n")
+    return (tuple(names), line_end) if names else None
+
+
 def scan_csv_inferred(spark: SparkSession, *paths: str, **options: str) -> DataFrame | None:
     """Like `scan_csv`, with missing cells as null and each column in the narrowest type that fits."""
     text = scan_csv(spark, *paths, **options)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chartlake.entities import ENTITIES, OTHER, SOURCE_FILE, SOURCE_HEADER
 from chartlake.functions.names import QUARANTINE_TAG, SILVER_TAG, entity_named_in, tagged_name
 from chartlake.operators.columns import blank_missing, lower_names, union_labelled
-from chartlake.operators.files import as_columns, column_names, file_records, has_missing_cell
+from chartlake.operators.files import as_columns, column_names, file_records, has_missing_cell, with_storable_names
 from chartlake.operators.routing import QUARANTINE, SILVER, destination, has_null, routing_counts
 from chartlake.session import in_parallel
 from chartlake.sources.lake import Lake
@@ -45,7 +45,7 @@ def route_files(files: DataFrame, lake: Lake, batch: str) -> None:
     log = lake.log(_LOG)
     if log.has(batch):
         return
-    parsed = file_records(files).drop("header").withColumn("is_bad", has_missing_cell())
+    parsed = with_storable_names(file_records(files)).drop("header").withColumn("is_bad", has_missing_cell())
     records = materialize(parsed, partition_by=["entity"])
     names = column_names(records)
 

@@ -1,12 +1,12 @@
 """Streams that pass rows on: routing, dropping resends, and matching observations to visits."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chartlake.entities import DATA_COLUMNS, ENCOUNTERS, OBSERVATIONS, SOURCE_FILE
 from chartlake.functions.cells import any_missing
-from chartlake.functions.times import SECONDS_PER_DAY, epoch_seconds, seconds_between
+from chartlake.functions.times import SECONDS_PER_DAY, epoch_seconds
 from chartlake.operators.columns import blank_missing
 from chartlake.operators.routing import routing_counts
 from chartlake.session import in_parallel
@@ -68,30 +68,33 @@ def match_encounters(
     `salts` keys and each encounter, the smaller side, is held under all of them. Raise `salts`
     for a feed with a catch-all encounter; it is fixed once a checkpoint exists.
     """
-    measured = blank_missing(observations, DATA_COLUMNS[OBSERVATIONS]).select(
-        "id", "encounter", "patient", "code", "value", "landed_at",
-        _event_time().alias("measured"),
-        F.pmod(F.xxhash64("id", "code", "value", F.spark_partition_id()), salts).cast("int").alias("salt"),
+    measured = _join_side(observations, OBSERVATIONS, "encounter", "measured").select(
+        *("visit", "measured", "id", "patient", "code", "value"),
+        F.coalesce(F.pmod(F.hash("id", "code", "value", F.spark_partition_id()), salts), F.lit(0)).alias("salt"),
     )
-    visits = blank_missing(encounters, DATA_COLUMNS[ENCOUNTERS]).select(
-        F.col("id").alias("encounter"), F.col("code").alias("visit_code"), "facility",
-        F.col("landed_at").alias("visit_landed_at"),
-        _event_time().alias("visited"),
+    visits = _join_side(encounters, ENCOUNTERS, "id", "visited").select(
+        *("visit", "visited", F.col("code").alias("visit_code"), "facility"),
         F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"),
     )
-    measured, visits = measured.withWatermark("measured", "1 day"), visits.withWatermark("visited", "1 day")
-
-    # The watermark bound has an hour to spare, because interval arithmetic follows daylight saving.
+    # The bound that expires state has an hour to spare, because interval arithmetic follows daylight saving.
     bound = F.expr(f"INTERVAL {within_days * 24 + 1} HOURS")
+    apart = F.abs(F.unix_micros("measured") - F.unix_micros("visited"))
     pairs = (
-        measured.join(visits, ["encounter", "salt"])
+        measured.withWatermark("measured", "1 day")
+        .join(visits.withWatermark("visited", "1 day"), ["visit", "salt"])
         .where(F.col("measured").between(F.col("visited") - bound, F.col("visited") + bound))
-        .where(F.abs(seconds_between("landed_at", "visit_landed_at")) <= within_days * SECONDS_PER_DAY)
-        .select("id", "encounter", "patient", "code", "value", "visit_code", "facility")
+        .where(apart <= within_days * SECONDS_PER_DAY * 1_000_000)
+        .select("id", F.col("visit").alias("encounter"), "patient", "code", "value", "visit_code", "facility")
     )
     return start_stream(pairs, lake, "match-encounters", stateful_sink(matched_observations(lake)), every)
 
 
-def _event_time() -> Column:
-    """`landed_at` as an instant; watermarks do not take timestamps without zone."""
-    return F.timestamp_seconds(epoch_seconds("landed_at"))
+def _join_side(feed: DataFrame, entity: str, key: str, time: str) -> DataFrame:
+    """The rows with a key, which is copied to `visit`, and with `landed_at` as an instant for the watermark.
+
+    Join columns are declared non-null. Left to itself, Spark infers that only in batches that
+    have rows, and then refuses its own state after a restart on an empty batch.
+    """
+    rows = blank_missing(feed, DATA_COLUMNS[entity]).dropna(subset=key)
+    instant = F.coalesce(F.timestamp_seconds(epoch_seconds("landed_at")), F.timestamp_seconds(F.lit(0)))
+    return rows.withColumns({"visit": F.coalesce(key, F.lit("")), time: instant})

@@ -2,17 +2,18 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from chartlake.entities import DATA_COLUMNS
-from chartlake.plans.specs import spec_sql
+from chartlake.plans.specs import spec_sql, with_shared_tables
 from chartlake.sources.feeds import ARRIVAL_EVENTS, BRONZE_FILES, JSON_PAYLOADS
 
 _TIME = pa.timestamp("us")
@@ -70,6 +71,11 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def query(data_dir: str, sql: str) -> list[tuple]:
+    """Run DuckDB SQL that may use the tables shared by the jobs' `.sql` files."""
+    return duckdb_over(data_dir).sql(with_shared_tables(sql)).fetchall()
+
+
 def rows_of(table: DataFrame) -> list[tuple]:
     """A table's rows as sorted plain tuples."""
     return sorted(map(tuple, table.collect()), key=_sort_key)
@@ -90,6 +96,25 @@ def assert_matches_spec(job, result: DataFrame, data_dir: str) -> None:
     assert_same_rows(result.collect(), expected.fetchall())
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    previous = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in previous.items():
+            spark.conf.set(name, value)
+
+
+def final_plan(table: DataFrame) -> str:
+    """Run a query and return the physical plan that adaptive execution ended up with."""
+    table.collect()
+    return table._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 def data_files(folder: Path) -> dict[Path, int]:
     """Every visible file under a folder, with its modification time."""
     visible = (path for path in folder.rglob("*") if path.is_file() and not path.name.startswith((".", "_")))

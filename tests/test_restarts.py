@@ -1,0 +1,140 @@
+"""Merges and streams give the same result however their input is batched, repeated or interrupted."""
+
+from datetime import date
+from pathlib import Path
+
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
+
+from chartlake.entities import DATA_COLUMNS, ENTITIES
+from chartlake.plans.bronze.headers import union_evolving_files
+from chartlake.plans.bronze.landing import ingest_json_payloads
+from chartlake.plans.live import backfills
+from chartlake.plans.silver.mending import recover_patient_keys
+from chartlake.plans.silver.tables import compact_silver_by_month
+from chartlake.plans.silver.versions import upsert_observations, upsert_patients
+from chartlake.sources.feeds import read_as_silver, read_entity, read_feed
+from chartlake.sources.folders import Folder
+from chartlake.stages.gold import refresh_gold
+from chartlake.stages.upserts import merge_observations, merge_patients
+from chartlake.streaming import files, rows
+from chartlake.streaming.replay import inbox_stream
+from tests.support import assert_matches_spec, data_files, query, rows_of
+
+STREAMS = [
+    backfills.route_on_arrival,
+    backfills.stream_route_observations,
+    backfills.stream_drain_quarantine,
+    backfills.stream_drop_resends,
+    backfills.stream_match_encounters,
+    backfills.stream_patient_360,
+    backfills.stream_risk_segmentation,
+    backfills.stream_tier_alerts,
+    backfills.stream_daily_vitals,
+]
+CUTOFFS = [date(2023, 12, 25), date(2024, 7, 1)]
+
+
+@pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
+def test_a_stream_survives_a_crash_after_a_write_and_ignores_a_rerun(spark, odd, lake, monkeypatch, job):
+    move, crashed = Folder.move_to, []
+
+    def crash_after_first_write_of_second_batch(folder, target):
+        move(folder, target)
+        if target.path.endswith("-0000000001") and not crashed:
+            crashed.append(target)
+            raise OSError("made-up crash")
+
+    monkeypatch.setattr(Folder, "move_to", crash_after_first_write_of_second_batch)
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
+        job(spark, odd, lake.root.path, CUTOFFS)
+    assert_matches_spec(job, job(spark, odd, lake.root.path, CUTOFFS), odd)
+
+    before = data_files(Path(lake.root.path))
+    job(spark, odd, lake.root.path, CUTOFFS)
+    assert data_files(Path(lake.root.path)) == before
+
+
+def test_routing_logs_its_counts_per_batch(spark, odd, lake):
+    backfills.stream_route_observations(spark, odd, lake.root.path)
+    counts = "count(*), count(*) FILTER (NOT quarantined), count(*) FILTER (quarantined)"
+    expected = query(odd, f"SELECT {counts} FROM observation_rows GROUP BY landed_at >= '2024-01-01' ORDER BY min(landed_at)")
+    assert [tuple(row)[1:] for row in lake.log("observations_batches").read().orderBy("batch").collect()] == expected
+
+
+def test_a_running_stream_picks_up_new_batches(spark, odd, lake):
+    feed = read_feed(spark, odd, "encounters")
+    stream = rows.drop_resends(inbox_stream(lake, "encounters", feed.schema), lake, "encounters", every="100 milliseconds")
+    try:
+        for delivery in ("first", "again"):
+            lake.inbox("encounters").append(feed, delivery)
+            stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert_matches_spec(backfills.stream_drop_resends, rows.first_sightings(lake, "encounters").read(), odd)
+
+
+def test_the_match_forgets_rows_that_are_too_old(spark, odd, lake):
+    streams = []
+    for entity in ("observations", "encounters"):
+        feed = read_feed(spark, odd, entity)
+        lake.inbox(entity).append(feed, "all")
+        streams.append(inbox_stream(lake, entity, feed.schema))
+    stream = rows.match_encounters(*streams, lake)
+    stream.awaitTermination()
+    held = [progress["stateOperators"][0]["numRowsTotal"] for progress in stream.recentProgress]
+    assert held[-1] < 0.2 * held[0]
+
+
+def test_draining_archives_what_it_consumed_and_refuses_another_header(spark, lake):
+    quarantine = lake.quarantine("encounters")
+    blank = spark.range(1).select(*(F.lit(None).cast("string").alias(name) for name in DATA_COLUMNS["encounters"]))
+    quarantine.append(blank, "declared")
+    files.drain_quarantine(lake, "encounters")
+    quarantine.append(blank.select(*reversed(blank.columns)), "reordered")
+    with pytest.raises(StreamingQueryException):
+        files.drain_quarantine(lake, "encounters")
+    assert (quarantine.batches(), lake.archive("encounters").batches()) == (["reordered"], ["declared"])
+    assert rows_of(lake.recovered("encounters").read()) == [("Unknown",) * 7]
+
+
+@pytest.mark.parametrize(
+    "merge, job, entity, key",
+    [(merge_patients, upsert_patients, "patients", "patient"), (merge_observations, upsert_observations, "observations", "id")],
+)
+def test_merges_ignore_the_order_and_repetition_of_loads(spark, odd, lake, merge, job, entity, key):
+    feed = read_entity(spark, odd, entity)
+    late = F.col("landed_at") >= F.lit("2024-01-05").cast("timestamp_ntz")
+    for load, part in (("late", late), ("early", ~late), ("late", late)):
+        merge(feed.where(part), lake, load)
+    assert lake.store(f"rejected/{entity}_without_key").read().count() == feed.where(F.col(key).isNull()).count() > 0
+    assert_matches_spec(job, merge(feed.where(~late), lake, "early under a new name"), odd)
+
+
+def test_applying_a_gold_load_twice_changes_nothing(spark, odd, lake):
+    silver = [read_as_silver(spark, odd, entity) for entity in ENTITIES]
+    once = rows_of(refresh_gold(lake, "load", *silver))
+    assert rows_of(refresh_gold(lake, "load", *silver)) == once
+
+
+def test_the_united_dataset_keeps_every_column_of_every_load(spark, odd, lake):
+    union_evolving_files(spark, odd, lake.root.path)
+    names = {name for (name,) in query(odd, "SELECT name FROM file_columns WHERE entity = 'patients'")}
+    dataset = lake.store("bronze/patient_files")
+    assert len(dataset.batches()) == 2
+    assert set(dataset.read().columns) == {"_source_file", *("_" * name.startswith("_") + name for name in names)}
+
+
+def test_rejected_payloads_and_rekeyed_observations_are_stored_apart(spark, odd, lake):
+    payloads = ingest_json_payloads(spark, odd, lake.root.path)
+    assert rows_of(lake.store("rejected/payloads").read()) == rows_of(payloads.where("status = 'rejected'"))
+    recovered = recover_patient_keys(spark, odd, lake.root.path).where("outcome = 'recovered'")
+    rekeyed = lake.table("silver/observations/rekeyed").read()
+    assert rows_of(rekeyed.select("id", "patient")) == rows_of(recovered.select("id", "recovered_patient"))
+
+
+def test_compaction_leaves_one_file_per_small_month(spark, odd, lake):
+    months = compact_silver_by_month(spark, odd, lake.root.path).collect()
+    stored = data_files(Path(lake.table("silver/observations/by_month").current().path))
+    assert sorted(path.parent.name for path in stored) == sorted(f"month={row.month}" for row in months)
