@@ -1,8 +1,6 @@
 """How a text cell of a raw feed is read: as missing, as a number, a reading, a date or a time."""
 
 from collections.abc import Iterable
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,33 +21,43 @@ _DAY = r"(?:19|20)\d\d-\d\d-\d\d"
 _DATE = rf"\A{_DAY}\z"
 _TIME = rf"\A{_DAY}T(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\dZ\z"
 
-# One SQL literal instead of nineteen Column objects keeps plans over wide tables quick to build.
-_MISSING_ARRAY = "array({})".format(", ".join(f"'{spelling}'" for spelling in MISSING_SPELLINGS))
+_MISSING_LIST = ", ".join(f"'{spelling}'" for spelling in MISSING_SPELLINGS)
+_LONGEST_MISSING = max(map(len, MISSING_SPELLINGS))
 
 Cell = Column | str
 
 
+def quoted(name: str) -> str:
+    """A name as a SQL identifier; CSV headers may hold dots and backticks."""
+    return "`{}`".format(name.replace("`", "``"))
+
+
 def column(cell: Cell) -> Column:
-    """The column with exactly this name; CSV headers may hold dots and backticks."""
-    if isinstance(cell, str):
-        return F.col("`{}`".format(cell.replace("`", "``")))
-    return cell
+    """The column itself, or the one with exactly this name."""
+    return F.col(quoted(cell)) if isinstance(cell, str) else cell
 
 
-def present(cell: Cell) -> Column:
-    """The cell unchanged, or null if it is missing."""
-    text = column(cell)
-    return F.when(~F.array_contains(F.expr(_MISSING_ARRAY), text), text)
+def _missing_sql(name: str) -> str:
+    """Every job tests many columns, and SQL text reaches the JVM in one call instead of one per spelling."""
+    cell = quoted(name)
+    return f"({cell} IS NULL OR octet_length({cell}) <= {_LONGEST_MISSING} AND {cell} IN ({_MISSING_LIST}))"
 
 
 def is_missing(cell: Cell) -> Column:
     """Whether the cell is null or spelled as missing."""
-    return F.coalesce(F.array_contains(F.expr(_MISSING_ARRAY), column(cell)), F.lit(True))
+    return F.expr(_missing_sql(cell)) if isinstance(cell, str) else cell.isNull() | cell.isin(*MISSING_SPELLINGS)
+
+
+def present(cell: Cell) -> Column:
+    """The cell unchanged, or null if it is missing."""
+    if isinstance(cell, str):
+        return F.expr(f"if({_missing_sql(cell)}, NULL, {quoted(cell)})")
+    return F.when(~is_missing(cell), cell)
 
 
-def any_missing(cells: Iterable[Cell]) -> Column:
-    """Whether at least one of the text cells is missing."""
-    return reduce(or_, map(is_missing, cells), F.lit(False))
+def any_missing(names: Iterable[str]) -> Column:
+    """Whether at least one of the named text columns is missing."""
+    return F.expr(" OR ".join(map(_missing_sql, names)) or "false")
 
 
 def is_sentinel(cell: Cell, sentinels: Iterable[str] = SENTINELS) -> Column:
@@ -61,7 +69,8 @@ def to_number(cell: Cell) -> Column:
     """A finite decimal numeral as a double, else null. A bare cast would also take `1d` and `Infinity`."""
     text = column(cell)
     number = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER) & (F.abs(number) < float("inf")), number)
+    # Nested, so that the cast never sees other text: a failing cast throws internally, which is slow.
+    return F.when(text.rlike(_NUMBER), F.when(F.abs(number) < float("inf"), number))
 
 
 def to_reading(cell: Cell) -> Column:

@@ -12,7 +12,9 @@ from chartlake import plans
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function under `chartlake.plans` whose first parameters are `spark` and `data_dir`."""
-    modules = (importlib.import_module(found.name) for found in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."))
+    modules = (
+        importlib.import_module(found.name) for found in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}.")
+    )
     return {
         name: function
         for module in modules

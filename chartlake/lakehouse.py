@@ -5,7 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartlake.operators.summary import SUMMARY_TABLE, count_by_tier
+from chartlake.operators.reports import count_by_tier
+from chartlake.operators.summary import SUMMARY_TABLE
 from chartlake.sources.catalog import register_table
 from chartlake.sources.lake import Lake
 from chartlake.stages.gold import rebuild_gold
@@ -57,5 +58,5 @@ def run_lakehouse(spark: SparkSession, root: str, database: str | None = None) -
 
     summary = lake.gold(SUMMARY_TABLE)
     gold = register_table(summary, SUMMARY_TABLE, database)
-    tier_counts = lake.gold(RISK_TABLE).update(summary.loads()[-1], lambda _: count_by_tier(gold))
+    tier_counts = lake.gold(RISK_TABLE).update(summary.current().name, lambda _: count_by_tier(gold))
     return LakehouseRun(gold, tier_counts.orderBy("health_category"), unusable)

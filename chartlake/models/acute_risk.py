@@ -30,7 +30,9 @@ class Records:
 
     def known_on(self, day: date) -> "Records":
         """Only the rows that had landed before the day."""
-        return Records(*(rows.where(landed_before(day)) for rows in (self.patients, self.observations, self.encounters)))
+        return Records(
+            *(rows.where(landed_before(day)) for rows in (self.patients, self.observations, self.encounters))
+        )
 
 
 def acute_risk(records: Records, cutoff: date, horizon: timedelta) -> DataFrame:
@@ -42,14 +44,20 @@ def acute_risk(records: Records, cutoff: date, horizon: timedelta) -> DataFrame:
     known = records.known_on(cutoff)
     earlier = cutoff - horizon
     examples = materialize(with_outcome(features(known, earlier), known.encounters, earlier, cutoff))
-    summary = examples.agg(F.count("*").alias("rows"), F.count_if("actual").alias("events"), *(F.avg(name).alias(name) for name in FEATURES)).first()
+    summary = examples.agg(
+        F.count("*").alias("rows"),
+        F.count_if("actual").alias("events"),
+        *(F.avg(name).alias(name) for name in FEATURES),
+    ).first()
 
     current = features(known, cutoff)
     if summary.events in (0, summary.rows):
         return current.select("patient", F.lit((summary.events + 0.5) / (summary.rows + 1)).alias("probability"))
 
     # A patient who was never measured is taken to be average.
-    vector = array_to_vector(F.array(*(F.coalesce(name, F.lit(summary[name] or 0.0)) for name in FEATURES))).alias("features")
+    vector = array_to_vector(
+        F.array(*(F.coalesce(name, F.lit(summary[name] or 0.0)) for name in FEATURES))
+    ).alias("features")
     learner = LogisticRegression(regParam=max(1e-3, 20 / summary.rows), maxIter=50, tol=1e-5)
     model = learner.fit(examples.select(vector, F.col("actual").cast("double").alias("label")))
     scored = model.transform(current.select("patient", vector))
@@ -60,7 +68,9 @@ def features(records: Records, day: date) -> DataFrame:
     """One row per key listed before the day, from what was known then. Counts and vitals are on a log scale."""
     known = records.known_on(day)
     born = F.when(to_date("birthdate").between(date(1900, 1, 2), day), to_date("birthdate"))
-    ages = known.patients.dropna(subset="patient").groupBy("patient").agg(age_in_years(F.max(born), day).cast("double").alias("age"))
+    ages = known.patients.dropna(subset="patient").groupBy("patient").agg(
+        age_in_years(F.max(born), day).cast("double").alias("age")
+    )
 
     recent = ~landed_before(day - HISTORY)
     code = F.lower("code")
@@ -69,13 +79,17 @@ def features(records: Records, day: date) -> DataFrame:
         *(F.log1p(F.count_if(kind)).alias(name) for name, kind in zip(VISIT_COUNTS, kinds))
     )
     levels = known.observations.where(recent).select("patient", "code", F.log1p(to_reading("value")).alias("level"))
-    vitals = levels.groupBy("patient").agg(*(F.avg(F.when(F.col("code") == name, F.col("level"))).alias(name) for name in VITALS))
+    vitals = levels.groupBy("patient").agg(
+        *(F.avg(F.when(F.col("code") == name, F.col("level"))).alias(name) for name in VITALS)
+    )
     return ages.join(visits, "patient", "left").join(vitals, "patient", "left").fillna(0.0, list(VISIT_COUNTS))
 
 
 def with_outcome(patients: DataFrame, encounters: DataFrame, start: date, end: date) -> DataFrame:
     """Add `actual`: whether the key has an acute visit that started on or after `start` and before `end`."""
     started = to_time("started_at")
-    acute = encounters.where(F.col("code").isin(*ACUTE_CODES) & (started >= midnight(start)) & (started < midnight(end)))
+    acute = encounters.where(
+        F.col("code").isin(*ACUTE_CODES) & (started >= midnight(start)) & (started < midnight(end))
+    )
     outcomes = acute.select("patient", F.lit(True).alias("actual")).distinct()
     return patients.join(outcomes, "patient", "left").fillna({"actual": False})

@@ -36,8 +36,10 @@ def with_estimates(targets: DataFrame, training: DataFrame) -> DataFrame:
     n = F.col("n")
     within = F.coalesce(F.try_divide(F.sum(n * F.col("variance")), F.sum(n - 1)), F.lit(1.0))
     between = F.greatest(F.avg(F.col("mean") ** 2) - within * F.avg(1 / n), F.lit(1e-6))
-    shrinkage = patients.groupBy("code").agg((within / between).alias("prior_weight"))
-    offsets = lookup(patients, shrinkage, "code").select("patient", "code", (F.col("mean") * n / (n + F.col("prior_weight"))).alias("offset"))
+    shrinkage = materialize(patients.groupBy("code").agg((within / between).alias("prior_weight")))
+    offsets = lookup(patients, shrinkage, "code").select(
+        "patient", "code", (F.col("mean") * n / (n + F.col("prior_weight"))).alias("offset")
+    )
 
     matched = lookup(_with_norm(targets, norms), offsets, ["patient", "code"])
     estimate = F.round(F.col("norm.center") + F.col("norm.spread") * F.coalesce("offset", F.lit(0.0)), 6)
@@ -60,7 +62,9 @@ def _norms(training: DataFrame) -> DataFrame:
 def _with_norm(rows: DataFrame, norms: DataFrame) -> DataFrame:
     """Attach the norm of the row's units, or of its code's usual units if they are missing or new."""
     per_code = norms.groupBy("code").agg(
-        F.max(F.struct("readings", "norm"))["norm"].alias("usual"), F.min("low").alias("low"), F.max("high").alias("high")
+        F.max(
+            F.struct("readings", "norm")
+        )["norm"].alias("usual"), F.min("low").alias("low"), F.max("high").alias("high")
     )
     matched = lookup(lookup(rows, per_code, "code", "inner"), norms.select("code", "units", "norm"), ["code", "units"])
     return matched.withColumn("norm", F.coalesce("norm", "usual"))

@@ -1,5 +1,6 @@
 """Sigma clipping: dropping values far from their group's mean until none is left to drop."""
 
+import itertools
 from collections.abc import Sequence
 
 import numpy as np
@@ -35,29 +36,25 @@ def sigma_clip(
     counts = materialize(value_counts(rows, keys, "value"))
     totals = counts.groupBy(*keys).agg(F.sum("copies").alias("total_rows"))
     finished = []
-    passes = 0
-    while True:
-        sizes = counts.groupBy(*keys).count()
-        large = sizes.where(F.col("count") > max_values_per_task).select(*keys)
+    for passes in itertools.count():
+        mean = F.sum(F.col("value") * F.col("copies")) / F.sum("copies")
+        groups = counts.groupBy(*keys).agg(F.count("*").alias("values"), mean.alias("mean_value"))
+        large = materialize(groups.where(F.col("values") > max_values_per_task).drop("values"))
+        finished.append(_clip_in_tasks(lookup(counts, large, keys, "left_anti"), keys, deviations, passes))
         if large.isEmpty():
-            finished.append(_clip_in_tasks(counts, keys, deviations, passes))
             break
-        finished.append(_clip_in_tasks(lookup(counts, large, keys, "left_anti"), keys, deviations, passes))
-        settled, counts = _distributed_pass(lookup(counts, large, keys, "left_semi"), keys, deviations)
+        settled, counts = _distributed_pass(lookup(counts, large, keys, "inner"), keys, deviations)
         finished.append(settled.withColumn("passes", F.lit(passes)))
-        passes += 1
     result = union_evolving(finished).join(totals, list(keys))
-    return result.withColumn("dropped_rows", F.col("total_rows") - F.col("kept_rows")).drop("total_rows")
+    dropped = (F.col("total_rows") - F.col("kept_rows")).alias("dropped_rows")
+    return result.select(*keys, "passes", "kept_rows", dropped, "mean_value", "stddev_value", "low_value", "high_value")
 
 
 def _distributed_pass(counts: DataFrame, keys: Sequence[str], deviations: float) -> tuple[DataFrame, DataFrame]:
-    """The figures of the groups that lose nothing, and the remaining values of the others."""
+    """From counts with their group's mean: the figures of groups that lose nothing, and what the others keep."""
     value, copies, mean = F.col("value"), F.col("copies"), F.col("mean_value")
-    means = counts.groupBy(*keys).agg((F.sum(value * copies) / F.sum(copies)).alias("mean_value"))
     figures = materialize(
-        lookup(counts, means, keys)
-        .groupBy(*keys, mean)
-        .agg(
+        counts.groupBy(*keys, mean).agg(
             F.sum(copies).alias("kept_rows"),
             F.sqrt(F.sum((value - mean) ** 2 * copies) / F.sum(copies)).alias("stddev_value"),
             F.min(value).alias("low_value"),
@@ -66,7 +63,7 @@ def _distributed_pass(counts: DataFrame, keys: Sequence[str], deviations: float)
     )
     reach = deviations * F.col("stddev_value") + _SLACK
     drops = (mean - F.col("low_value") > reach) | (F.col("high_value") - mean > reach)
-    kept = lookup(counts, figures.where(drops), keys, "inner").where(F.abs(value - mean) <= reach)
+    kept = lookup(counts.drop("mean_value"), figures.where(drops), keys, "inner").where(F.abs(value - mean) <= reach)
     return figures.where(~drops), materialize(kept.select(*keys, value, copies))
 
 

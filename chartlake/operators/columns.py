@@ -49,7 +49,7 @@ def find_column(rows: DataFrame, name: str) -> str | None:
     return next((actual for actual in rows.columns if actual.lower() == name.lower()), None)
 
 
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows that the optimizer knows to be empty."""
-    fields = StructType.fromDDL(schema)
-    return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields)).limit(0)
+    row = F.lit(None).cast(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+    return spark.range(1).select(row.alias("row")).select("row.*").limit(0)

@@ -20,6 +20,11 @@ from chartlake.operators.schemas import fitting_types
 MAX_COLUMNS = 10_000
 
 
+def files_of(files: DataFrame, *entities: str) -> DataFrame:
+    """The files whose base name says that they hold one of the entities. The others are never parsed."""
+    return files.where(entity_of("file_key").isin(*entities))
+
+
 def with_headers(files: DataFrame) -> DataFrame:
     """Add to files (`file_key`, `content`) what their name and first line say.
 
@@ -83,8 +88,10 @@ def collect_columns(columns: DataFrame) -> list:
 
 def as_columns(records: DataFrame, names: Sequence[str], *extra: Column) -> DataFrame:
     """Records as a flat table of the named columns, null where a file lacks one, plus `extra`."""
-    cells = (F.get("cells", F.array_position("names", name).cast("int") - 1).alias(name) for name in names)
-    return with_computed(records, _kept=is_record()).where("_kept").select(*cells, *extra)
+    # A name that the file lacks has position 0, where a null is put.
+    padded = with_computed(records, _cells=F.array_prepend("cells", F.lit(None))).where(F.col("_cells").isNotNull())
+    cells, own_names = F.col("_cells"), F.col("names")
+    return padded.select(*(cells[F.array_position(own_names, name)].alias(name) for name in names), *extra)
 
 
 def file_columns(records: DataFrame) -> DataFrame:

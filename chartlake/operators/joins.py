@@ -16,6 +16,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
     whose partitioning nothing downstream relies on. A table just aggregated by the key fails the
     first test, and a later `groupBy(key)` the second. Joining on the key's hash as well matches
     the same rows, yet gives the join shuffles of its own, so the split always applies.
+
+    If there are only a handful of keys, `materialize` the table first. It is then broadcast from
+    the start, where a shuffle would leave the rows in a handful of partitions.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     key_hash = F.xxhash64(*keys)

@@ -84,4 +84,6 @@ def _part_signatures(long: DataFrame, block: str, shorter_by, shifts) -> DataFra
     def part(index: str) -> Column:
         return F.substr("text", F.col(index) * part_size + F.col(f"{index}_shift") + 1, part_size)
 
-    return probed.select(F.xxhash64(block, length, "left", "right", part("left"), part("right")).alias("signature"), "id")
+    return probed.select(
+        F.xxhash64(block, length, "left", "right", part("left"), part("right")).alias("signature"), "id"
+    )

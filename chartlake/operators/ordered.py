@@ -86,7 +86,9 @@ class OrderedGroups:
     def annotate(self, **spans: Span) -> "OrderedGroups":
         """Add one column per span."""
         same_slice = Window.partitionBy(_SLICE, *self.keys)
-        local = self.sliced.withColumns({name: span.over(span.value, same_slice, self.order) for name, span in spans.items()})
+        local = self.sliced.withColumns(
+            {name: span.over(span.value, same_slice, self.order) for name, span in spans.items()}
+        )
         # Only a slice's first and last group can span slices, so this has at most two rows per slice.
         carried = F.broadcast(self._across_slices(spans))
         joined = local.join(carried, F.struct(_SLICE, *self.keys) == F.col("_carried_to"), "left")

@@ -24,7 +24,9 @@ def parse_payloads(captured: DataFrame, *keep: str) -> DataFrame:
     """The `keep` columns, a `status`, the declared members of `payload`, and the `raw` text if rejected."""
     parsed = with_computed(captured, _object=parse_object("payload", PAYLOAD_MEMBERS))
     body = F.col("_object")
-    members = ((to_number if name == "value" else string_member)(body[name]).alias(name) for name in PAYLOAD_MEMBERS.names)
+    members = (
+        (to_number if name == "value" else string_member)(body[name]).alias(name) for name in PAYLOAD_MEMBERS.names
+    )
     return parsed.select(
         *keep,
         F.when(body.isNull(), REJECTED).otherwise(LANDED).alias("status"),

@@ -10,12 +10,27 @@ from chartlake.functions.cells import column
 # 2^14 registers give a standard error of 0.8% in 8 to 16 KB.
 SKETCH_BITS = 14
 
+MAX_SKETCHING_TASKS = 8192
+
+
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Let each task read several file splits of a very large table, without a shuffle.
+
+    Every task sends its sketches to the one that merges them. A task per split would make that
+    merge grow with the table.
+    """
+    return rows.coalesce(MAX_SKETCHING_TASKS)
+
 
 def exact_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: rows, missing cells, exact distinct values, extremes as text, and the longest cell."""
-    cells = rows.select(F.posexplode(F.array(*(column(name).cast("string") for name in columns))).alias("position", "cell"))
+    cells = rows.select(
+        F.posexplode(F.array(*(column(name).cast("string") for name in columns))).alias("position", "cell")
+    )
     # A row of weight zero per column keeps the columns of an empty table in the report.
-    seeds = rows.sparkSession.range(len(columns), numPartitions=1).select(F.col("id").cast("int"), F.lit(None), F.lit(0))
+    seeds = rows.sparkSession.range(len(columns), numPartitions=1).select(
+        F.col("id").cast("int"), F.lit(None), F.lit(0)
+    )
     profile = cells.groupBy("position", "cell").count().union(seeds).groupBy("position").agg(
         F.sum("count").alias("total_rows"),
         F.sum(F.when(F.col("cell").isNull(), F.col("count"))).alias("missing_cells"),
@@ -33,11 +48,13 @@ def sketched_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.struct(
             F.lit(name).alias("column_name"),
             F.count(column(name)).alias("filled_cells"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(column(name).cast("string"), SKETCH_BITS)).alias("distinct_estimate"),
+            F.hll_sketch_estimate(
+                F.hll_sketch_agg(column(name).cast("string"), SKETCH_BITS)
+            ).alias("distinct_estimate"),
         )
         for name in columns
     )
-    return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    return for_sketching(rows).agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
 
 
 def heavy_keys(rows: DataFrame, key: str, min_share: float) -> DataFrame:
@@ -49,6 +66,7 @@ def heavy_keys(rows: DataFrame, key: str, min_share: float) -> DataFrame:
     most = int(1 / min_share) + 1
     tracked = 40 * most
     top = F.call_function("approx_top_k", column(key), F.lit(most), F.lit(tracked))
-    sketch = rows.where(column(key).isNotNull()).agg(top.alias("top"), F.count("*").alias("total"))
+    keyed = rows.where(column(key).isNotNull())
+    sketch = for_sketching(keyed).agg(top.alias("top"), F.count("*").alias("total"))
     frequent = sketch.select("total", F.inline("top")).where(F.col("count") >= min_share * F.col("total"))
     return frequent.select(F.col("item").alias(key), F.col("count").alias("rows_estimate"))

@@ -55,41 +55,39 @@ def as_silver(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.withColumn(VALUE, F.when(is_failed() & has_null(rows, columns), ZERO).otherwise(column(VALUE)))
 
 
-def repair_by_header(quarantined: DataFrame) -> DataFrame:
-    """`repair_by_schema` for rows of many files at once, each under its own header. Drops the lineage.
+class HeaderRepair:
+    """`repair_by_schema` for rows of many files at once, each under the header stored with it.
 
-    Columns that only other files have stay null.
+    Columns that only other files have stay null. Rows stored without a header own all columns.
     """
-    rows, repaired = _repairs(quarantined)
-    return rows.select(*(cell.alias(name) for name, cell in repaired.items()))
 
-
-def repair_counts(quarantined: DataFrame) -> DataFrame:
-    """Per source file, what `repair_by_header` does: which repair, to how many rows and cells."""
-    rows, repaired = _repairs(quarantined)
-    changed = F.array(*(~cell.eqNullSafe(column(name)) for name, cell in repaired.items()))
-    left = F.array(*(_in_header(name) & cell.isNull() for name, cell in repaired.items()))
-    repair = F.when(_in_header(VALUE), ZERO_VALUE).otherwise(FILL_UNKNOWN)
-    return rows.groupBy(F.col(SOURCE_FILE).alias("file_key"), repair.alias("repair")).agg(
-        F.count("*").alias("recovered_rows"),
-        F.sum(F.size(F.array_remove(changed, False))).alias("cells_changed"),
-        F.sum(F.size(F.array_remove(left, False))).alias("nulls_left"),
-    )
-
-
-def _repairs(quarantined: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
-    """The rows with their `_header`, and each data column's repaired cell. No stored header means all columns."""
-    names = [name for name in quarantined.columns if name not in (SOURCE_FILE, SOURCE_HEADER)]
-    stored = SOURCE_HEADER in quarantined.columns
-    header = F.from_json(SOURCE_HEADER, "array<string>") if stored else F.lit(names)
-
-    def repaired(name: str) -> Column:
-        if name == VALUE:
-            return F.when(_in_header(VALUE) & is_failed(), ZERO).otherwise(column(name))
-        return F.coalesce(column(name), F.when(_in_header(name) & ~_in_header(VALUE), UNKNOWN))
-
-    return with_computed(quarantined, _header=header), {name: repaired(name) for name in names}
-
-
-def _in_header(name: str) -> Column:
-    return F.array_contains("_header", name)
+    def __init__(self, quarantined: DataFrame):
+        names = [name for name in quarantined.columns if name not in (SOURCE_FILE, SOURCE_HEADER)]
+        has_header = SOURCE_HEADER in quarantined.columns
+        header = F.from_json(SOURCE_HEADER, "array<string>") if has_header else F.lit(names)
+        self._rows = with_computed(quarantined, _header=header)
+        self._zeroes = F.array_contains("_header", VALUE)
+        self._original = {name: column(name) for name in names}
+
+        unknown = F.when(~self._zeroes, UNKNOWN)
+        self._repaired = {
+            name: F.coalesce(cell, F.when(F.array_contains("_header", name), unknown))
+            for name, cell in self._original.items()
+        }
+        if VALUE in names:
+            self._repaired[VALUE] = F.when(self._zeroes & is_failed(), ZERO).otherwise(column(VALUE))
+
+    def rows(self) -> DataFrame:
+        """The repaired rows, without their lineage."""
+        return self._rows.withColumns(self._repaired).drop("_header", SOURCE_FILE, SOURCE_HEADER)
+
+    def counts(self) -> DataFrame:
+        """Per source file: which repair it gets, its rows, the cells replaced and the nulls left in its own columns."""
+        before, after = F.array(*self._original.values()), F.array(*self._repaired.values())
+        changed = F.zip_with(before, after, lambda old, new: F.when(~old.eqNullSafe(new), True))
+        repair = F.when(self._zeroes, ZERO_VALUE).otherwise(FILL_UNKNOWN)
+        return self._rows.groupBy(F.col(SOURCE_FILE).alias("file_key"), repair.alias("repair")).agg(
+            F.count("*").alias("recovered_rows"),
+            F.sum(F.size(F.array_compact(changed))).alias("cells_changed"),
+            F.sum(F.size("_header") - F.size(F.array_compact(after))).alias("nulls_left"),
+        )

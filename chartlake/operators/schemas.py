@@ -4,7 +4,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from chartlake.functions.cells import Cell, column, present, to_boolean, to_date, to_integer, to_number, to_time
+from chartlake.functions.cells import (
+    Cell,
+    column,
+    is_missing,
+    present,
+    to_boolean,
+    to_date,
+    to_integer,
+    to_number,
+    to_time,
+)
 from chartlake.operators.columns import find_column
 
 # One bit per type that a cell fits, narrowest type first.
@@ -64,13 +74,14 @@ def enforce_schema(text: DataFrame, schema: StructType, keep: tuple[Column, ...]
     cells = {field.name: _cell(text, field.name) for field in schema}
     typed = {field.name: parse_as(cells[field.name], field.dataType) for field in schema}
     lost = (
-        (present(cells[field.name]).isNotNull() & typed[field.name].isNull()).cast("int")
+        (~is_missing(cells[field.name]) & typed[field.name].isNull()).cast("int")
         for field in schema
         if field.dataType.simpleString() != "string"
     )
-    return text.select(*keep, *(value.alias(name) for name, value in typed.items()), sum(lost, F.lit(0)).alias("bad_cells"))
+    return text.select(
+        *keep, *(value.alias(name) for name, value in typed.items()), sum(lost, F.lit(0)).alias("bad_cells")
+    )
 
 
-def _cell(text: DataFrame, name: str) -> Column:
-    actual = find_column(text, name)
-    return F.lit(None).cast("string") if actual is None else column(actual)
+def _cell(text: DataFrame, name: str) -> Cell:
+    return find_column(text, name) or F.lit(None).cast("string")

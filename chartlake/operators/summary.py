@@ -1,4 +1,4 @@
-"""The Gold per-patient summary and the risk report on top of it.
+"""The Gold per-patient summary.
 
 Observations and encounters are reduced to additive *figures* per patient key before any join.
 That keeps rows from multiplying, absorbs hot keys on the map side, and lets later loads be added
@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.functions.cells import to_number, to_reading
-from chartlake.functions.tiers import risk_tier, round_metric
+from chartlake.functions.tiers import round_metric
 from chartlake.operators.columns import union_evolving
 from chartlake.operators.joins import lookup
 
@@ -62,7 +62,10 @@ def gold_identity(patients: DataFrame) -> DataFrame:
 def with_metrics(identities: DataFrame, figures: DataFrame) -> DataFrame:
     """Attach each key's metrics, null if it has none. Every row is kept and none is multiplied."""
     metrics = figures.select(
-        F.col("patient").alias("patient_id"), mean_vital().alias("avg_vital_value"), "total_observations", "total_encounters"
+        F.col("patient").alias("patient_id"),
+        mean_vital().alias("avg_vital_value"),
+        "total_observations",
+        "total_encounters",
     )
     return lookup(identities, metrics, "patient_id")
 
@@ -86,16 +89,7 @@ def strict_patient_360(patients: DataFrame, observations: DataFrame, encounters:
     keyed = F.col("patient").isNotNull()
     latest = F.max(F.struct("landed_at", "first", "last", "gender")).alias("latest")
     current = patients.where(keyed).groupBy("patient").agg(latest).select("patient", "latest.*")
-    figures = patient_figures(observations.where(keyed).distinct(), encounters.where(keyed).distinct(), to_reading("value"))
+    figures = patient_figures(
+        observations.where(keyed).distinct(), encounters.where(keyed).distinct(), to_reading("value")
+    )
     return with_metrics(gold_identity(current), figures).fillna(0, ["total_observations", "total_encounters"])
-
-
-def with_tier(summary: DataFrame) -> DataFrame:
-    """Add `health_category`."""
-    return summary.withColumn("health_category", risk_tier("avg_vital_value"))
-
-
-def count_by_tier(summary: DataFrame) -> DataFrame:
-    """Gold rows with an id per tier, in tier order. Repeated ids count each time."""
-    counts = with_tier(summary).groupBy("health_category").agg(F.count("patient_id").alias("total_patients"))
-    return counts.orderBy("health_category")

@@ -1,5 +1,6 @@
 """Ready-made jobs over a folder of raw tables. Each takes `(spark, data_dir)` and returns a DataFrame.
 
 Jobs that store something also take `lake_root`; without it they use a new lake in the cluster's
-shared folder. A `.sql` file beside a job states the same result for DuckDB, and the tests compare them.
+shared folder. A lake takes each `batch` name once, so a retry is harmless and new data needs a new
+name. A `.sql` file beside a job states the same result for DuckDB, and the tests compare them.
 """

@@ -7,12 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chartlake.entities import DATA_COLUMNS, ENCOUNTERS, OTHER, PATIENTS, SOURCE_FILE
+from chartlake.entities import DATA_COLUMNS, ENCOUNTERS, ENTITIES, PATIENTS, SOURCE_FILE
 from chartlake.functions.cells import column
-from chartlake.functions.names import entity_of
 from chartlake.functions.times import DEFAULT_CUTOFFS, waves
 from chartlake.operators.columns import empty_table, union_evolving
-from chartlake.operators.files import as_columns, column_names, file_columns, file_records, with_headers, with_storable_names
+from chartlake.operators.files import (
+    as_columns,
+    column_names,
+    file_columns,
+    file_records,
+    files_of,
+    with_headers,
+    with_storable_names,
+)
 from chartlake.operators.ordered import OrderedGroups, before
 from chartlake.operators.schemas import enforce_schema, narrowest_type
 from chartlake.session import in_parallel
@@ -48,7 +55,7 @@ def union_evolving_files(
     Each load brings the columns of its own files, and the dataset keeps all of them.
     """
     dataset = Lake.open(spark, lake_root).store("bronze/patient_files")
-    files = _files_of(spark, data_dir, PATIENTS)
+    files = files_of(read_feed(spark, data_dir, BRONZE_FILES), PATIENTS)
     loads = waves("landed_at", cutoffs)
 
     def append(load: str) -> None:
@@ -58,14 +65,15 @@ def union_evolving_files(
         dataset.append(as_columns(records, names, F.col("file_key").alias(SOURCE_FILE)), load)
 
     in_parallel(spark, append, loads)
-    stored = union_evolving([empty_table(spark, text_schema(PATIENT_FILE_COLUMNS).toDDL()), dataset.read()])
+    stored = union_evolving([empty_table(spark, text_schema(PATIENT_FILE_COLUMNS)), dataset.read()])
     return stored.select(F.col(SOURCE_FILE).alias("source_file"), *PATIENT_FILE_COLUMNS)
 
 
 def enforce_schema_encounter_files(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Conform encounter files to one typed schema, counting the cells that do not fit, and store the table."""
     schema = StructType.fromDDL(ENCOUNTER_FILE_SCHEMA)
-    text = as_columns(file_records(_files_of(spark, data_dir, ENCOUNTERS)), schema.names, F.col("file_key"))
+    files = files_of(read_feed(spark, data_dir, BRONZE_FILES), ENCOUNTERS)
+    text = as_columns(file_records(files), schema.names, F.col("file_key"))
     typed = enforce_schema(text, schema, keep=(F.col("file_key").alias("source_file"),))
     return Lake.open(spark, lake_root).table(f"silver/{ENCOUNTERS}/typed_files").replace(typed)
 
@@ -80,8 +88,8 @@ def register_catalog_tables(
 
 def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sound file whose header differs from that of its entity's previous file, and how."""
-    files = with_headers(read_feed(spark, data_dir, BRONZE_FILES))
-    sound = files.where(F.col("problem").isNull() & (F.col("entity") != OTHER))
+    files = with_headers(files_of(read_feed(spark, data_dir, BRONZE_FILES), *ENTITIES))
+    sound = files.where(F.col("problem").isNull())
     described = ("landed_at", "file_key", "header", "names")
     ordered = OrderedGroups.of(sound.select("entity", *described), ["entity"], ["landed_at", "file_key"])
     drifted = ordered.annotate(previous=before(F.max, F.struct(*described))).rows.where("header != previous.header")
@@ -97,20 +105,16 @@ def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _files_of(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
-    return read_feed(spark, data_dir, BRONZE_FILES).where(entity_of("file_key") == entity)
-
-
 def _describe(table: CrawledTable) -> DataFrame:
-    described = (
-        F.struct(
-            F.lit(table.name).alias("table_name"),
-            F.lit(field.name).alias("column_name"),
-            F.lit(field.dataType.simpleString()).alias("data_type"),
-            F.lit(table.files_with_column[field.name]).cast("long").alias("files_with_column"),
-            F.count("*").alias("table_rows"),
-            F.count(column(field.name)).alias("filled_rows"),
-        )
-        for field in table.rows.schema
+    fields = table.rows.schema
+    filled = F.array(*(F.count(column(field.name)) for field in fields))
+    counts = table.rows.agg(F.count("*").alias("table_rows"), filled.alias("filled"))
+    position = F.col("position")
+    return counts.select("table_rows", F.posexplode("filled").alias("position", "filled_rows")).select(
+        F.lit(table.name).alias("table_name"),
+        F.lit(fields.names)[position].alias("column_name"),
+        F.lit([field.dataType.simpleString() for field in fields])[position].alias("data_type"),
+        F.lit([table.files_with_column[name] for name in fields.names])[position].alias("files_with_column"),
+        "table_rows",
+        "filled_rows",
     )
-    return table.rows.agg(F.array(*described).alias("columns")).select(F.inline("columns"))

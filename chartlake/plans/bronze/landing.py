@@ -8,15 +8,14 @@ from chartlake.operators.columns import empty_table, union_evolving
 from chartlake.operators.payloads import parse_payloads
 from chartlake.sources.feeds import JSON_PAYLOADS, read_feed
 from chartlake.sources.lake import Lake
-from chartlake.stages.landing import land_batches, land_payloads
-
-# 2025-01-06 00:00:00 UTC. A scheduler passes each run's own time.
-DEFAULT_EPOCH = 1_736_121_600
+from chartlake.stages.landing import DEFAULT_EPOCH, land_batches, land_payloads
 
 _RECEIPT = "entity string, batch_name string, total_rows bigint, empty_cells bigint, total_chars bigint"
 
 
-def land_bronze_batches(spark: SparkSession, data_dir: str, lake_root: str | None = None, epoch: int = DEFAULT_EPOCH) -> DataFrame:
+def land_bronze_batches(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None, epoch: int = DEFAULT_EPOCH
+) -> DataFrame:
     """Land each entity as one raw CSV batch, and give a receipt measured on the batch as read back."""
     lake = Lake.open(spark, lake_root)
     tables = {entity: read_feed(spark, data_dir, entity).select(*DATA_COLUMNS[entity]) for entity in ENTITIES}
@@ -36,7 +35,9 @@ def land_bronze_batches(spark: SparkSession, data_dir: str, lake_root: str | Non
     return union_evolving([empty_table(spark, _RECEIPT), *receipts])
 
 
-def ingest_json_payloads(spark: SparkSession, data_dir: str, lake_root: str | None = None, batch: str = "initial") -> DataFrame:
+def ingest_json_payloads(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None, batch: str = "initial"
+) -> DataFrame:
     """Land home-monitor payloads under a declared schema; keep malformed ones aside with their raw text."""
     parsed = parse_payloads(read_feed(spark, data_dir, JSON_PAYLOADS), "payload_id")
     return land_payloads(parsed, Lake.open(spark, lake_root), batch)

@@ -1,15 +1,18 @@
 """Feeds for rehearsing the lakehouse: repeatable samples and full-size copies with planted faults."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chartlake.entities import DATA_COLUMNS, ENCOUNTERS, OBSERVATIONS, PATIENTS
+from chartlake.entities import DATA_COLUMNS, ENCOUNTERS, ENTITIES, OBSERVATIONS, PATIENTS
+from chartlake.functions.cells import any_missing
 from chartlake.functions.names import SAMPLE_TAG
+from chartlake.operators.columns import union_labelled
 from chartlake.operators.faults import STANDARD_FAULTS, inject_faults
+from chartlake.operators.rules import breaks_any, standard_rules
 from chartlake.operators.sampling import sample_exactly, sample_share
-from chartlake.plans.bronze.landing import DEFAULT_EPOCH
 from chartlake.sources.feeds import read_feed
 from chartlake.sources.lake import Lake
-from chartlake.stages.landing import land_batch
+from chartlake.stages.landing import DEFAULT_EPOCH, land_batch
 
 DEFAULT_SEED = 42
 
@@ -35,19 +38,40 @@ def sample_fraction(spark: SparkSession, data_dir: str, fraction: float = 0.05,
 
 def inject_faults_observations(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Observations with bursts of nulls, sentinels and stray text, each row naming its faults."""
-    return _corrupted(spark, data_dir, OBSERVATIONS, seed)
+    return _corrupted(spark, data_dir, OBSERVATIONS, seed).drop("landed_at")
 
 
 def inject_faults_patients(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Patients with bursts of nulls, lost keys and future birthdates, each row naming its faults."""
-    return _corrupted(spark, data_dir, PATIENTS, seed)
+    return _corrupted(spark, data_dir, PATIENTS, seed).drop("landed_at")
 
 
 def inject_faults_encounters(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Encounters with bursts of nulls, each row naming its faults."""
-    return _corrupted(spark, data_dir, ENCOUNTERS, seed)
+    return _corrupted(spark, data_dir, ENCOUNTERS, seed).drop("landed_at")
+
+
+def fault_detection_report(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Plant the usual faults, and count per kind how many rows default routing and the quality rules would stop.
+
+    It shows what the missing-cell test lets into Silver: sentinels, stray text and future dates.
+    """
+
+    def planted(entity: str) -> DataFrame:
+        return _corrupted(spark, data_dir, entity, seed).select(
+            F.explode("faults").alias("fault"),
+            any_missing(DATA_COLUMNS[entity]).alias("by_routing"),
+            breaks_any(standard_rules(entity)).alias("by_rules"),
+        )
+
+    faults = union_labelled({entity: planted(entity) for entity in ENTITIES})
+    return faults.groupBy("entity", "fault").agg(
+        F.count("*").alias("planted_rows"),
+        F.count_if("by_routing").alias("stopped_by_routing"),
+        F.count_if("by_rules").alias("stopped_by_rules"),
+    )
 
 
 def _corrupted(spark: SparkSession, data_dir: str, entity: str, seed: int) -> DataFrame:
-    rows = read_feed(spark, data_dir, entity).drop("landed_at")
+    rows = read_feed(spark, data_dir, entity)
     return inject_faults(rows, DATA_COLUMNS[entity], "source_file", STANDARD_FAULTS[entity], seed)

@@ -13,7 +13,9 @@ from chartlake.stages.recovery import recover_quarantine, recovery_log
 from chartlake.stages.routing import route_files, routing_log, stored_rows_per_file
 
 
-def route_bronze_files(spark: SparkSession, data_dir: str, lake_root: str | None = None, batch: str = "initial") -> DataFrame:
+def route_bronze_files(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None, batch: str = "initial"
+) -> DataFrame:
     """Route every file under its own header and report each one's status, counts and output names."""
     lake = Lake.open(spark, lake_root)
     route_files(read_feed(spark, data_dir, BRONZE_FILES), lake, batch)
@@ -32,7 +34,9 @@ def quarantine_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return backlog.fillna({"entity": "all"})
 
 
-def recover_quarantine_files(spark: SparkSession, data_dir: str, lake_root: str | None = None, batch: str = "initial") -> DataFrame:
+def recover_quarantine_files(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None, batch: str = "initial"
+) -> DataFrame:
     """Route the files, recover Quarantine, and report per file what was repaired and what had to stay."""
     lake = Lake.open(spark, lake_root)
     route_files(read_feed(spark, data_dir, BRONZE_FILES), lake, batch)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from chartlake.entities import DATA_COLUMNS, ENTITIES, OBSERVATIONS
 from chartlake.functions.cells import any_missing, to_time
+from chartlake.functions.draws import fingerprint
 from chartlake.functions.times import SECONDS_PER_HOUR, seconds_between
 from chartlake.operators.columns import union_labelled
 from chartlake.operators.percentiles import percentile, ranked_values, value_counts
@@ -16,7 +17,9 @@ def routing_counts_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total, clean and quarantined rows of every upload of the three entities."""
     counts = union_labelled(
         {
-            entity: routing_counts(read_feed(spark, data_dir, entity), any_missing(DATA_COLUMNS[entity]), ["source_file"])
+            entity: routing_counts(
+                read_feed(spark, data_dir, entity), any_missing(DATA_COLUMNS[entity]), ["source_file"]
+            )
             for entity in ENTITIES
         }
     )
@@ -26,7 +29,9 @@ def routing_counts_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed files against arrival notices: files never announced or announced again, and notices of no file."""
     events = read_feed(spark, data_dir, ARRIVAL_EVENTS)
-    named = events.select("event_id", "event_time", F.explode("records.object_key").alias("object_key")).dropna(subset="object_key")
+    named = events.select(
+        "event_id", "event_time", F.explode("records.object_key").alias("object_key")
+    ).dropna(subset="object_key")
     announced = named.groupBy("object_key").agg(
         F.count_distinct("event_id").alias("notices"), F.min("event_time").alias("first_notice")
     )
@@ -52,7 +57,12 @@ def late_arrival_report(spark: SparkSession, data_dir: str, late_after_hours: fl
     lags = read_feed(spark, data_dir, OBSERVATIONS).select("source_file", hours.alias("lag"))
     ranked = ranked_values(value_counts(lags, ["source_file"], "lag"), ["source_file"], "lag")
     lag = F.col("lag")
-    kinds = {"total_rows": F.lit(True), "untimed_rows": lag.isNull(), "early_rows": lag < 0, "late_rows": lag > late_after_hours}
+    kinds = {
+        "total_rows": F.lit(True),
+        "untimed_rows": lag.isNull(),
+        "early_rows": lag < 0,
+        "late_rows": lag > late_after_hours,
+    }
     return ranked.groupBy("source_file").agg(
         *(F.sum(F.when(kind, F.col("copies")).otherwise(0)).alias(name) for name, kind in kinds.items()),
         percentile("lag", 0.5).alias("median_lag_hours"),
@@ -66,8 +76,12 @@ def resend_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _resends(rows: DataFrame, entity: str) -> DataFrame:
-    content = DATA_COLUMNS[entity]
-    sent = rows.groupBy(*content, "source_file").agg(F.count("*").alias("copies"), F.min("landed_at").alias("landed_at"))
+    # A 128-bit digest stands in for a row's cells, which would be five times the bytes to shuffle.
+    content = ["high_bits", "low_bits"]
+    digested = rows.withColumns({name: fingerprint(DATA_COLUMNS[entity], seed) for seed, name in enumerate(content)})
+    sent = digested.groupBy(*content, "source_file").agg(
+        F.count("*").alias("copies"), F.min("landed_at").alias("landed_at")
+    )
     # One pass gives both each content's first upload and each upload's totals.
     sent = sent.withColumn("upload", F.col("source_file"))
     both = sent.groupingSets([content, ["upload"]], *content, "upload").agg(

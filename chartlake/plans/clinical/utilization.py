@@ -10,8 +10,9 @@ from chartlake.functions.times import SECONDS_PER_DAY, month_label, quarter_labe
 from chartlake.operators.columns import with_computed
 from chartlake.operators.joins import lookup
 from chartlake.operators.ordered import OrderedGroups, after
-from chartlake.operators.profiling import SKETCH_BITS
+from chartlake.operators.profiling import SKETCH_BITS, for_sketching
 from chartlake.operators.repair import UNKNOWN
+from chartlake.operators.reports import encounter_buckets, encounter_spread
 from chartlake.operators.summary import encounter_counts, mean_vital, observation_stats
 from chartlake.sources.feeds import read_as_silver, read_entity
 from chartlake.sources.lake import Lake
@@ -19,40 +20,13 @@ from chartlake.sources.scratch import materialize
 
 
 def encounter_skew(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean, percentiles, maximum and skewness of the encounters per Gold row.
-
-    `percentile` keeps one counter per distinct value, which is safe here: counts that add up to n
-    rows take at most sqrt(2n) different values.
-    """
-    encounters = F.col("total_encounters")
-    spread = F.percentile(encounters, [0.5, 0.9, 0.99])
-    return _encounters_per_gold_row(spark, data_dir).agg(
-        F.count("*").alias("gold_rows"),
-        F.avg(encounters).alias("mean_encounters"),
-        spread[0].alias("median_encounters"),
-        spread[1].alias("p90_encounters"),
-        spread[2].alias("p99_encounters"),
-        F.max(encounters).alias("max_encounters"),
-        F.when(F.max(encounters) > F.min(encounters), F.skewness(encounters)).alias("skewness"),
-    )
+    """How right-skewed the encounters per Gold row are: mean, percentiles, maximum and skewness."""
+    return encounter_spread(_encounters_per_gold_row(spark, data_dir))
 
 
 def encounter_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold rows in power-of-two buckets of encounters, with the shares that each bucket and the higher ones hold."""
-    low = F.expr("if(total_encounters = 0, 0L, shiftleft(1L, length(bin(total_encounters)) - 1))")
-    buckets = _encounters_per_gold_row(spark, data_dir).groupBy(low.alias("bucket_low")).agg(
-        F.count("*").alias("total_patients"), F.sum("total_encounters").alias("total_encounters")
-    )
-    # There are at most 64 buckets.
-    from_here = Window.orderBy(F.desc("bucket_low"))
-    everything = from_here.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    shares = {"patient_share_from": "total_patients", "encounter_share_from": "total_encounters"}
-    return buckets.select(
-        "bucket_low",
-        F.greatest(2 * F.col("bucket_low") - 1, F.lit(0)).alias("bucket_high"),
-        *shares.values(),
-        *(F.try_divide(F.sum(total).over(from_here), F.sum(total).over(everything)).alias(name) for name, total in shares.items()),
-    )
+    """Gold rows in power-of-two buckets of encounters, and how much of the load the heaviest users carry."""
+    return encounter_buckets(_encounters_per_gold_row(spark, data_dir))
 
 
 def utilization_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +65,9 @@ def top_utilizers(spark: SparkSession, data_dir: str, top: int = 10) -> DataFram
         "patient", risk_tier(mean_vital()).alias("health_category")
     )
     share = (F.col("visits") / F.col("all_visits")).alias("visit_share")
-    return leaders.join(tiers, "patient", "left").select("facility", "rank", "patient", "visits", share, "health_category")
+    return leaders.join(tiers, "patient", "left").select(
+        "facility", "rank", "patient", "visits", share, "health_category"
+    )
 
 
 def readmissions_30_day(spark: SparkSession, data_dir: str, within_days: int = 30) -> DataFrame:
@@ -137,7 +113,7 @@ def approx_active_patients(spark: SparkSession, data_dir: str, lake_root: str |
     One mergeable sketch per month is stored, and every period is answered from those alone.
     """
     visits = _timed_encounters(spark, data_dir).dropna(subset=["patient", "start"])
-    sketches = visits.groupBy(F.trunc(F.col("start").cast("date"), "month").alias("month")).agg(
+    sketches = for_sketching(visits).groupBy(F.trunc(F.col("start").cast("date"), "month").alias("month")).agg(
         F.count("*").alias("encounter_rows"), F.hll_sketch_agg("patient", SKETCH_BITS).alias("patients")
     )
     stored = Lake.open(spark, lake_root).gold("monthly_patient_sketches").replace(sketches)
@@ -162,4 +138,6 @@ def _timed_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
 def _inpatient_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inpatient rows with a valid `start` and a valid `stop` that is not before it."""
     rows = read_entity(spark, data_dir, ENCOUNTERS).where(F.col("code") == INPATIENT)
-    return with_computed(rows, start=to_time("started_at"), stop=to_time("stopped_at")).where(F.col("stop") >= F.col("start"))
+    return with_computed(
+        rows, start=to_time("started_at"), stop=to_time("stopped_at")
+    ).where(F.col("stop") >= F.col("start"))

@@ -13,6 +13,7 @@ from chartlake.operators.joins import lookup
 from chartlake.operators.keys import listed_keys
 from chartlake.operators.ordered import overall
 from chartlake.operators.percentiles import exact_percentiles, percentile, ranked_values
+from chartlake.operators.profiling import for_sketching
 from chartlake.sources.feeds import read_entity
 from chartlake.sources.lake import Lake
 from chartlake.sources.scratch import materialize
@@ -55,21 +56,23 @@ def vital_outliers(spark: SparkSession, data_dir: str, fence: float = 3.0) -> Da
     return judged.select("id", "patient", *MEASURE, "value", side.alias("side"), q1, q3).dropna(subset="side")
 
 
-def approx_vital_quantiles(spark: SparkSession, data_dir: str, percentiles: Sequence[int] = (1, 25, 50, 75, 99)) -> DataFrame:
+def approx_vital_quantiles(
+    spark: SparkSession, data_dir: str, percentiles: Sequence[int] = (1, 25, 50, 75, 99)
+) -> DataFrame:
     """Percentiles per measure from a sketch of fixed size, off by about one rank in ten thousand."""
     fractions = [number / 100 for number in percentiles]
-    sketched = _readings(spark, data_dir).groupBy(*MEASURE).agg(
+    sketched = for_sketching(_readings(spark, data_dir)).groupBy(*MEASURE).agg(
         F.count("*").alias("readings"), F.percentile_approx("value", fractions, 10_000).alias("estimates")
     )
     estimates = sketched.select(*MEASURE, "readings", F.posexplode("estimates").alias("position", "estimate"))
-    return estimates.select(*MEASURE, F.lit(list(percentiles))[F.col("position")].alias("percentile"), "readings", "estimate")
+    return estimates.select(
+        *MEASURE, F.lit(list(percentiles))[F.col("position")].alias("percentile"), "readings", "estimate"
+    )
 
 
 def clipped_vital_ranges(spark: SparkSession, data_dir: str, deviations: float = 3.0) -> DataFrame:
     """A plausible range per measure, found by dropping extreme readings until none is left."""
-    return sigma_clip(_readings(spark, data_dir), MEASURE, deviations).select(
-        *MEASURE, F.col("passes").alias("rounds"), "kept_rows", "dropped_rows", "mean_value", "stddev_value", "low_value", "high_value"
-    )
+    return sigma_clip(_readings(spark, data_dir), MEASURE, deviations).withColumnRenamed("passes", "rounds")
 
 
 def latest_vitals_wide(

@@ -12,7 +12,8 @@ from chartlake.functions.times import age_in_years, month_label, quarter_label
 from chartlake.operators.columns import union_evolving, with_computed
 from chartlake.operators.keys import listed_keys
 from chartlake.operators.repair import UNKNOWN, as_silver
-from chartlake.operators.summary import SUMMARY_TABLE, count_by_tier, mean_vital, patient_360, value_figures, with_tier
+from chartlake.operators.reports import count_by_tier, demographics
+from chartlake.operators.summary import SUMMARY_TABLE, mean_vital, patient_360, value_figures
 from chartlake.sources.feeds import read_as_silver, read_entity, read_feed
 from chartlake.sources.lake import Lake
 
@@ -28,20 +29,16 @@ def risk_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demographic_report(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Store the dashboard's table: patients and their use of the hospital by tier and gender."""
-    report = with_tier(_gold(spark, data_dir)).groupBy("health_category", "gender").agg(
-        F.count("*").alias("total_patients"),
-        F.sum("total_encounters").alias("total_encounters"),
-        F.sum("total_observations").alias("total_observations"),
-        (F.sum("total_encounters") / F.count("*")).alias("encounters_per_patient"),
-    )
-    return Lake.open(spark, lake_root).gold("demographic_report").replace(report)
+    return Lake.open(spark, lake_root).gold("demographic_report").replace(demographics(_gold(spark, data_dir)))
 
 
 def tier_shift_after_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed patients by their tier in Gold and their tier in strict Gold."""
     columns = DATA_COLUMNS[OBSERVATIONS]
     distinct = read_entity(spark, data_dir, OBSERVATIONS).dropna(subset="patient").groupBy(*columns).count()
-    silver = as_silver(distinct.withColumn("reading", to_reading("value")), columns).withColumn("number", to_number("value"))
+    silver = as_silver(
+        distinct.withColumn("reading", to_reading("value")), columns
+    ).withColumn("number", to_number("value"))
     means = silver.groupBy("patient").agg(
         F.sum(F.col("number") * F.col("count")).alias("value_sum"),
         F.sum(F.when(F.col("number").isNotNull(), F.col("count"))).alias("value_count"),
@@ -58,7 +55,9 @@ def tier_shift_after_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
 def bmi_risk_by_age_band(spark: SparkSession, data_dir: str, as_of: date = date(2025, 1, 1)) -> DataFrame:
     """Listed patients by age band and by the tier of their mean body mass index alone."""
     born = F.when(to_date("birthdate") <= as_of, to_date("birthdate"))
-    patients = read_entity(spark, data_dir, PATIENTS).dropna(subset="patient").groupBy("patient").agg(F.max(born).alias("born"))
+    patients = read_entity(spark, data_dir, PATIENTS).dropna(subset="patient").groupBy("patient").agg(
+        F.max(born).alias("born")
+    )
     readings = read_feed(spark, data_dir, OBSERVATIONS).where(F.col("code") == "bmi")
     bmi = readings.groupBy("patient").agg(round_metric(F.avg(to_reading("value"))).alias("bmi"))
 
@@ -69,12 +68,16 @@ def bmi_risk_by_age_band(spark: SparkSession, data_dir: str, as_of: date = date(
         .groupBy(band.alias("age_band"), tier_or_no_data("bmi").alias("health_category"))
         .agg(F.count("*").alias("total_patients"))
     )
-    return counts.withColumn("band_share", F.col("total_patients") / F.sum("total_patients").over(Window.partitionBy("age_band")))
+    return counts.withColumn(
+        "band_share", F.col("total_patients") / F.sum("total_patients").over(Window.partitionBy("age_band"))
+    )
 
 
 def quarterly_tier_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many keys move between the tiers of their mean reading from one quarter to the very next."""
-    rows = with_computed(read_entity(spark, data_dir, OBSERVATIONS), reading=to_reading("value"), time=to_time("observed_at"))
+    rows = with_computed(
+        read_entity(spark, data_dir, OBSERVATIONS), reading=to_reading("value"), time=to_time("observed_at")
+    )
     quarters = (
         rows.dropna(subset=["patient", "reading", "time"])
         .groupBy("patient", F.trunc(F.col("time").cast("date"), "quarter").alias("start"))
@@ -108,7 +111,9 @@ def monthly_risk_backfill(spark: SparkSession, data_dir: str, lake_root: str | N
 
     # Both windows see one row per month at most.
     key_history = Window.partitionBy("patient").orderBy("month")
-    so_far = monthly.withColumns({name: F.sum(name).over(key_history) for name in ("listings", "value_sum", "value_count")})
+    so_far = monthly.withColumns(
+        {name: F.sum(name).over(key_history) for name in ("listings", "value_sum", "value_count")}
+    )
     standing = so_far.where(F.col("listings") > 0).withColumn("tier", risk_tier(mean_vital()))
     standing = standing.withColumn("previous", F.lag(F.struct("tier", "listings")).over(key_history))
     enters = F.struct(F.col("tier").alias("health_category"), F.col("listings").alias("moved"))
@@ -116,7 +121,9 @@ def monthly_risk_backfill(spark: SparkSession, data_dir: str, lake_root: str | N
     moves = standing.select("month", F.inline(F.array(enters, leaves))).dropna()
 
     months = union_evolving(read_feed(spark, data_dir, entity).select(month) for entity in ENTITIES).distinct()
-    every_tier = months.select("month", F.explode(F.lit(list(TIER_LABELS))).alias("health_category"), F.lit(0).alias("moved"))
+    every_tier = months.select(
+        "month", F.explode(F.lit(list(TIER_LABELS))).alias("health_category"), F.lit(0).alias("moved")
+    )
     net = moves.unionByName(every_tier).groupBy("month", "health_category").agg(F.sum("moved").alias("moved"))
     total = F.sum("moved").over(Window.partitionBy("health_category").orderBy("month"))
     snapshots = net.select("month", "health_category", total.alias("total_patients")).where(F.col("total_patients") > 0)

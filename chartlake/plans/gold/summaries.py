@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 from chartlake.entities import DATA_COLUMNS, ENCOUNTERS, ENTITIES, OBSERVATIONS, PATIENTS
 from chartlake.functions.times import landed_before, waves
 from chartlake.lakehouse import run_lakehouse, run_stages
-from chartlake.operators.summary import SUMMARY_TABLE, strict_patient_360, with_tier
+from chartlake.operators.reports import with_tier
+from chartlake.operators.summary import SUMMARY_TABLE, strict_patient_360
 from chartlake.sources.feeds import BRONZE_FILES, read_as_silver, read_entities, read_feed
 from chartlake.sources.lake import Lake
 from chartlake.stages.gold import rebuild_gold, refresh_gold
-from chartlake.stages.landing import land_pack
+from chartlake.stages.landing import DEFAULT_EPOCH, land_batches, land_pack
 from chartlake.stages.silver import build_silver
 
 
-def gold_patient_360(spark: SparkSession, data_dir: str, lake_root: str | None = None, batch: str = "initial") -> DataFrame:
+def gold_patient_360(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None, batch: str = "initial"
+) -> DataFrame:
     """Build Silver from the raw tables, then replace `patient_360_summary` from its stored branches."""
     lake = Lake.open(spark, lake_root)
     build_silver({entity: read_feed(spark, data_dir, entity) for entity in ENTITIES}, lake, batch)
@@ -42,13 +45,25 @@ def gold_incremental_refresh(
     return gold
 
 
-def lakehouse_end_to_end(spark: SparkSession, data_dir: str, lake_root: str | None = None, batch: str = "initial") -> DataFrame:
+def lakehouse_end_to_end(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None, batch: str = "initial"
+) -> DataFrame:
     """Land the clinic files, run every stage, and return Gold with each row's risk tier."""
     lake = Lake.open(spark, lake_root)
     land_pack(read_feed(spark, data_dir, BRONZE_FILES), lake, batch)
     return with_tier(run_lakehouse(spark, lake.root.path).gold)
 
 
+def lakehouse_from_tables(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None, epoch: int = DEFAULT_EPOCH
+) -> DataFrame:
+    """Land the three raw tables as Bronze CSV batches, run every stage, and return the patients per risk tier."""
+    lake = Lake.open(spark, lake_root)
+    tables = {entity: read_feed(spark, data_dir, entity).select(*DATA_COLUMNS[entity]) for entity in ENTITIES}
+    land_batches(tables, lake, epoch)
+    return run_lakehouse(spark, lake.root.path).tier_counts
+
+
 def lakehouse_resume_after_stop(
     spark: SparkSession, data_dir: str, lake_root: str | None = None, stop_on: date = date(2024, 1, 1)
 ) -> DataFrame:

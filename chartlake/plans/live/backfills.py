@@ -22,7 +22,9 @@ from chartlake.streaming.replay import replay
 Cutoffs = Sequence[date]
 
 
-def route_on_arrival(spark: SparkSession, data_dir: str, lake_root: str | None = None, cutoffs: Cutoffs = DEFAULT_CUTOFFS) -> DataFrame:
+def route_on_arrival(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None, cutoffs: Cutoffs = DEFAULT_CUTOFFS
+) -> DataFrame:
     """Route files as their notices come in; return each routed file's status and its stored rows per side."""
     lake = Lake.open(spark, lake_root)
     landed = read_feed(spark, data_dir, BRONZE_FILES)
@@ -40,10 +42,18 @@ def stream_route_observations(
 ) -> DataFrame:
     """Stream observations to Silver and Quarantine; return every stored row with its destination."""
     lake = Lake.open(spark, lake_root)
-    replay(lake, _feeds(spark, data_dir, OBSERVATIONS), lambda feed: rows.route_rows(feed, lake, OBSERVATIONS), cutoffs=cutoffs)
+    replay(
+        lake,
+        _feeds(spark, data_dir, OBSERVATIONS),
+        lambda feed: rows.route_rows(feed, lake, OBSERVATIONS),
+        cutoffs=cutoffs,
+    )
     columns = DATA_COLUMNS[OBSERVATIONS]
-    schema = text_schema([*columns, SOURCE_FILE]).toDDL()
-    sides = {SILVER: lake.clean(OBSERVATIONS).read_as(schema), QUARANTINE: lake.quarantine(OBSERVATIONS).read_as(schema)}
+    schema = text_schema([*columns, SOURCE_FILE])
+    sides = {
+        SILVER: lake.clean(OBSERVATIONS).read_as(schema),
+        QUARANTINE: lake.quarantine(OBSERVATIONS).read_as(schema),
+    }
     return union_labelled(sides, "destination").select(*columns, F.col(SOURCE_FILE).alias("source_file"), "destination")
 
 
@@ -58,7 +68,7 @@ def stream_drain_quarantine(
         if not lake.archive(ENCOUNTERS).has(wave):
             lake.quarantine(ENCOUNTERS).append(incomplete.where(in_wave).select(*columns), wave)
         files.drain_quarantine(lake, ENCOUNTERS)
-    return lake.recovered(ENCOUNTERS).read_as(text_schema(columns).toDDL())
+    return lake.recovered(ENCOUNTERS).read_as(text_schema(columns))
 
 
 def stream_drop_resends(
@@ -66,7 +76,12 @@ def stream_drop_resends(
 ) -> DataFrame:
     """Stream encounters through the resend filter; return the rows that it let pass."""
     lake = Lake.open(spark, lake_root)
-    replay(lake, _feeds(spark, data_dir, ENCOUNTERS), lambda feed: rows.drop_resends(feed, lake, ENCOUNTERS), cutoffs=cutoffs)
+    replay(
+        lake,
+        _feeds(spark, data_dir, ENCOUNTERS),
+        lambda feed: rows.drop_resends(feed, lake, ENCOUNTERS),
+        cutoffs=cutoffs,
+    )
     return rows.first_sightings(lake, ENCOUNTERS).read()
 
 
@@ -76,7 +91,12 @@ def stream_match_encounters(
     """Stream observations and encounters together; return the pairs that landed within two weeks of each other."""
     lake = Lake.open(spark, lake_root)
     feeds = _feeds(spark, data_dir, OBSERVATIONS, ENCOUNTERS)
-    replay(lake, feeds, lambda *streams: rows.match_encounters(*streams, lake), cutoffs=cutoffs)
+    replay(
+        lake,
+        feeds,
+        lambda *streams: rows.match_encounters(*streams, lake, history=feeds[OBSERVATIONS]),
+        cutoffs=cutoffs,
+    )
     return rows.matched_observations(lake).read()
 
 
@@ -85,7 +105,12 @@ def stream_patient_360(
 ) -> DataFrame:
     """Stream all three entities into the live Gold table and return it."""
     lake = Lake.open(spark, lake_root)
-    replay(lake, _feeds(spark, data_dir, *ENTITIES), lambda *streams: summaries.maintain_gold(*streams, lake), cutoffs=cutoffs)
+    replay(
+        lake,
+        _feeds(spark, data_dir, *ENTITIES),
+        lambda *streams: summaries.maintain_gold(*streams, lake),
+        cutoffs=cutoffs,
+    )
     return lake.gold(LIVE_SUMMARY_TABLE).read().select(*GOLD_COLUMNS)
 
 
@@ -105,7 +130,12 @@ def stream_tier_alerts(
 ) -> DataFrame:
     """Stream observations in landing order; return every alert of a change of tier."""
     lake = Lake.open(spark, lake_root)
-    replay(lake, _feeds(spark, data_dir, OBSERVATIONS), lambda feed: summaries.alert_on_tier_change(feed, lake), cutoffs=cutoffs)
+    replay(
+        lake,
+        _feeds(spark, data_dir, OBSERVATIONS),
+        lambda feed: summaries.alert_on_tier_change(feed, lake),
+        cutoffs=cutoffs,
+    )
     return summaries.tier_alerts(lake).read()
 
 

@@ -14,7 +14,9 @@ from chartlake.sources.feeds import read_entities, read_entity
 from chartlake.sources.scratch import materialize
 
 
-def forecast_utilization(spark: SparkSession, data_dir: str, start: date = date(2024, 12, 1), days: int = 28) -> DataFrame:
+def forecast_utilization(
+    spark: SparkSession, data_dir: str, start: date = date(2024, 12, 1), days: int = 28
+) -> DataFrame:
     """Each facility's daily visits from `start`, forecast from the rows landed before it, beside the actual visits."""
     rows = read_entity(spark, data_dir, ENCOUNTERS).select(
         "facility", to_time("started_at").cast("date").alias("day"), "id", landed_before(start).alias("known")

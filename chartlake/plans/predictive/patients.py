@@ -36,7 +36,7 @@ def cluster_patient_segments(spark: SparkSession, data_dir: str, segments: int =
 def predict_acute_visit(
     spark: SparkSession, data_dir: str, cutoff: date = date(2024, 7, 1), until: date = date(2025, 1, 1)
 ) -> DataFrame:
-    """Each patient's chance of an acute visit from `cutoff` until `until`, judged at the cutoff, beside what happened."""
+    """Each patient's chance of an acute visit between two days, judged on the first, beside what happened."""
     records = Records(**read_entities(spark, data_dir))
     return with_outcome(acute_risk(records, cutoff, until - cutoff), records.encounters, cutoff, until)
 
@@ -45,5 +45,7 @@ def impute_missing_values(spark: SparkSession, data_dir: str, held_out_from: dat
     """Estimate every failed measurement. Readings that landed from `held_out_from` on are estimated too, as a test."""
     rows = with_computed(read_entity(spark, data_dir, OBSERVATIONS).dropna(subset="code"), reading=to_reading("value"))
     has_reading, early = F.col("reading").isNotNull(), landed_before(held_out_from)
-    targets = rows.where(is_failed() | (has_reading & ~early)).select("id", "patient", "code", "units", F.col("reading").alias("actual"))
+    targets = rows.where(is_failed() | (has_reading & ~early)).select(
+        "id", "patient", "code", "units", F.col("reading").alias("actual")
+    )
     return with_estimates(targets, rows.where(has_reading & early)).drop("units")

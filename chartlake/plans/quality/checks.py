@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from chartlake.entities import DATA_COLUMNS, ENCOUNTERS, ENTITIES, OBSERVATIONS, PATIENTS
 from chartlake.functions.cells import is_missing, present, to_time
-from chartlake.operators.columns import union_evolving, union_labelled
+from chartlake.operators.columns import union_labelled, with_computed
+from chartlake.operators.intervals import count_by_coverage
 from chartlake.operators.joins import lookup
 from chartlake.operators.keys import orphans
-from chartlake.operators.ordered import OrderedGroups, before, overall
 from chartlake.operators.rules import Rules, standard_rules, violating_rows
 from chartlake.sources.feeds import read_entities, read_entity, read_feed
 from chartlake.sources.lake import Lake
@@ -37,7 +37,9 @@ def flag_violations(spark: SparkSession, data_dir: str, extra_rules: Mapping[str
 def find_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observations and encounters whose patient is missing or not listed."""
     raw = read_entities(spark, data_dir)
-    rows = union_labelled({entity: raw[entity].select("id", "patient", "source_file") for entity in (OBSERVATIONS, ENCOUNTERS)})
+    rows = union_labelled(
+        {entity: raw[entity].select("id", "patient", "source_file") for entity in (OBSERVATIONS, ENCOUNTERS)}
+    )
     reason = F.when(F.col("patient").isNull(), "missing_key").otherwise("unlisted_patient")
     return orphans(rows, raw[PATIENTS]).select("entity", "id", "patient", "source_file", reason.alias("reason"))
 
@@ -49,7 +51,9 @@ def quarantine_null_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
         pattern = F.concat_ws(",", *(F.when(is_missing(name), name) for name in sorted(DATA_COLUMNS[entity])))
         return read_feed(spark, data_dir, entity).select(pattern.alias("pattern"), "source_file")
 
-    per_upload = union_labelled({entity: patterns(entity) for entity in ENTITIES}).groupBy("entity", "pattern", "source_file").count()
+    per_upload = union_labelled({entity: patterns(entity) for entity in ENTITIES}).groupBy(
+        "entity", "pattern", "source_file"
+    ).count()
     counts = per_upload.where(F.col("pattern") != "").groupBy("entity", "pattern").agg(
         F.sum("count").alias("row_count"),
         F.count("*").alias("batches"),
@@ -61,45 +65,29 @@ def quarantine_null_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encounter_link_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per upload, whether observations name a real encounter of the same patient and fall within it.
-
-    An id may have many versions, so joining would multiply rows. Visits and observations are laid
-    on one timeline instead: a moment lies within some version if the latest stop among the
-    versions started by then is not before it.
-    """
+    """Per upload, whether observations name a real encounter of the same patient and fall within it."""
     visit = ["encounter", "patient"]
     encounters = read_entity(spark, data_dir, ENCOUNTERS).withColumnRenamed("id", "encounter")
-    start = to_time("started_at")
-    visits = encounters.dropna(subset=visit).select(
-        *visit, start.alias("time"), F.when(start.isNotNull(), to_time("stopped_at")).alias("stop")
-    )
-    measured = read_entity(spark, data_dir, OBSERVATIONS).select(*visit, to_time("observed_at").alias("time"), "source_file")
-
-    # Visits have no source file here, so they sort ahead of observations at the same time.
-    order = ["time", "source_file"]
-    events = union_evolving([visits, measured]).groupBy(*visit, *order).agg(F.max("stop").alias("stop"), F.count("*").alias("rows"))
-    timeline = OrderedGroups.of(events, visit, order).annotate(
-        reach=before(F.max, "stop"), has_visit=overall(F.max, F.col("source_file").isNull())
-    )
-    within = F.when(F.col("reach") >= F.col("time"), "ok").otherwise("outside_visit")
-    judged = timeline.rows.dropna(subset="source_file").groupBy(
-        "source_file",
-        F.when(F.col("has_visit"), within).alias("outcome"),
-        F.when(~F.col("has_visit"), F.col("encounter")).alias("encounter"),
-    ).agg(F.sum("rows").alias("rows"))
+    versions = with_computed(encounters, start=to_time("started_at"), stop=to_time("stopped_at"))
+    observations = read_entity(spark, data_dir, OBSERVATIONS)
+    moments = observations.select("source_file", *visit, to_time("observed_at").alias("time"))
+    counts = count_by_coverage(moments, versions, visit, by=["source_file"])
 
     known = encounters.select("encounter", F.lit(True).alias("known")).distinct()
-    no_visit = (
-        F.when(F.col("encounter").isNull(), "no_encounter_id").when(F.col("known"), "patient_mismatch").otherwise("unknown_encounter")
-    )
-    return (
-        lookup(judged, known, "encounter")
-        .groupBy("source_file", F.coalesce("outcome", no_visit).alias("outcome"))
-        .agg(F.sum("rows").alias("row_count"))
+    outcome = (
+        F.when(F.col("covered"), "ok")
+        .when(~F.col("covered"), "outside_visit")
+        .when(F.col("encounter").isNull(), "no_encounter_id")
+        .when(F.col("known"), "patient_mismatch")
+        .otherwise("unknown_encounter")
     )
+    judged = lookup(counts, known, "encounter")
+    return judged.groupBy("source_file", outcome.alias("outcome")).agg(F.sum("rows").alias("row_count"))
 
 
-def reconcile_layers(spark: SparkSession, data_dir: str, lake_root: str | None = None, batch: str = "initial") -> DataFrame:
+def reconcile_layers(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None, batch: str = "initial"
+) -> DataFrame:
     """Build Quarantine, Silver and Gold, then account for every raw row by counting each stored layer."""
     lake = Lake.open(spark, lake_root)
     bronze = {entity: read_feed(spark, data_dir, entity) for entity in ENTITIES}

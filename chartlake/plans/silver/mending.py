@@ -20,9 +20,13 @@ def recover_patient_keys(spark: SparkSession, data_dir: str, lake_root: str | No
     The recovered observations are stored whole, under their new key.
     """
     patients = read_entity(spark, data_dir, PATIENTS)
-    visits = lookup(read_entity(spark, data_dir, ENCOUNTERS).select("id", "patient"), listed_keys(patients), "patient", "left_semi")
+    visits = lookup(
+        read_entity(spark, data_dir, ENCOUNTERS).select("id", "patient"), listed_keys(patients), "patient", "left_semi"
+    )
     # The lowest and the highest key tell one candidate from several without counting them.
-    candidates = visits.groupBy(F.col("id").alias("encounter")).agg(F.min("patient").alias("low"), F.max("patient").alias("high"))
+    candidates = visits.groupBy(F.col("id").alias("encounter")).agg(
+        F.min("patient").alias("low"), F.max("patient").alias("high")
+    )
     single = F.col("low") == F.col("high")
     judged = lookup(orphans(read_entity(spark, data_dir, OBSERVATIONS), patients), candidates, "encounter").select(
         *DATA_COLUMNS[OBSERVATIONS],
@@ -47,5 +51,10 @@ def repair_with_last_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     last_reading = before(F.max, F.when(F.col("reading").isNotNull(), F.struct("time", "reading")))
     fills = OrderedGroups.of(moments, moment[:2], ["time"]).annotate(last=last_reading).rows.where("wanted")
     return lookup(rows.where(is_failed()), fills, moment).select(
-        "id", "patient", "code", "observed_at", F.col("last.reading").alias("filled_value"), F.col("last.time").alias("filled_from")
+        "id",
+        "patient",
+        "code",
+        "observed_at",
+        F.col("last.reading").alias("filled_value"),
+        F.col("last.time").alias("filled_from"),
     )

@@ -22,17 +22,23 @@ OBSERVATION_SCHEMA = (
 CLEAN = "clean"
 
 
-def silver_patients(spark: SparkSession, data_dir: str, lake_root: str | None = None, batch: str = "initial") -> DataFrame:
+def silver_patients(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None, batch: str = "initial"
+) -> DataFrame:
     """Silver patients: complete rows as they came, the others with `Unknown` in each missing cell."""
     return _silver(spark, data_dir, PATIENTS, lake_root, batch)
 
 
-def silver_observations(spark: SparkSession, data_dir: str, lake_root: str | None = None, batch: str = "initial") -> DataFrame:
+def silver_observations(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None, batch: str = "initial"
+) -> DataFrame:
     """Silver observations: complete rows as they came, the others with `0` for a missing or sentinel value."""
     return _silver(spark, data_dir, OBSERVATIONS, lake_root, batch)
 
 
-def silver_encounters(spark: SparkSession, data_dir: str, lake_root: str | None = None, batch: str = "initial") -> DataFrame:
+def silver_encounters(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None, batch: str = "initial"
+) -> DataFrame:
     """Silver encounters: complete rows as they came, the others with `Unknown` in each missing cell."""
     return _silver(spark, data_dir, ENCOUNTERS, lake_root, batch)
 
@@ -73,7 +79,9 @@ def drop_duplicate_rows(spark: SparkSession, data_dir: str, lake_root: str | Non
     return Lake.open(spark, lake_root).table(f"silver/{OBSERVATIONS}/deduplicated").replace(distinct)
 
 
-def compact_silver_by_month(spark: SparkSession, data_dir: str, lake_root: str | None = None, batch: str = "initial") -> DataFrame:
+def compact_silver_by_month(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None, batch: str = "initial"
+) -> DataFrame:
     """Rewrite both branches of Silver observations as one table partitioned by month, and describe each month."""
     lake = Lake.open(spark, lake_root)
     build_silver({OBSERVATIONS: read_feed(spark, data_dir, OBSERVATIONS)}, lake, batch)

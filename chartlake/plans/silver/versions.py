@@ -28,7 +28,9 @@ def upsert_observations(
     spark: SparkSession, data_dir: str, lake_root: str | None = None, cutoffs: Sequence[date] = DEFAULT_CUTOFFS
 ) -> DataFrame:
     """The latest version of each observation id, merged load by load."""
-    return _load_in_waves(merge_observations, read_entity(spark, data_dir, OBSERVATIONS), Lake.open(spark, lake_root), cutoffs)
+    return _load_in_waves(
+        merge_observations, read_entity(spark, data_dir, OBSERVATIONS), Lake.open(spark, lake_root), cutoffs
+    )
 
 
 def patient_change_history(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:

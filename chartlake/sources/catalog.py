@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from chartlake.functions.cells import quoted
 from chartlake.sources.stores import SnapshotTable
 
 
@@ -18,10 +19,6 @@ def register_table(table: SnapshotTable, name: str, database: str | None = None)
     if database is None:
         table.read().createOrReplaceTempView(name)
         return spark.table(name)
-    view = f"{_quoted(database)}.{_quoted(name)}"
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{_quoted(current.path)}")
+    view = f"{quoted(database)}.{quoted(name)}"
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{quoted(current.path)}")
     return spark.table(view)
-
-
-def _quoted(identifier: str) -> str:
-    return "`{}`".format(identifier.replace("`", "``"))

@@ -1,13 +1,15 @@
 """Folders on any file system that Spark can reach, through Hadoop's client."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 @dataclass(frozen=True)
 class Folder:
-    """A path on HDFS, a mounted share or an object store. Holds no state of its own."""
+    """A path on HDFS, a mounted share or an object store."""
 
     spark: SparkSession
     path: str
@@ -15,27 +17,26 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     def exists(self) -> bool:
-        system, path = self._hadoop()
+        system, path = self.hadoop
         return system.exists(path)
 
     def names(self) -> list[str]:
         """The sorted names inside, without the hidden ones that Spark's readers skip."""
-        system, path = self._hadoop()
+        system, path = self.hadoop
         if not system.exists(path):
             return []
         names = (status.getPath().getName() for status in system.listStatus(path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def create(self) -> "Folder":
-        system, path = self._hadoop()
-        system.mkdirs(path)
-        return self
-
     def move_to(self, target: "Folder") -> None:
         """Rename in one step. An existing target is an error and is never replaced."""
-        system, path = self._hadoop()
-        _, target_path = target._hadoop()
+        system, path = self.hadoop
+        _, target_path = target.hadoop
         if system.exists(target_path):
             raise FileExistsError(target.path)
         system.mkdirs(target_path.getParent())
@@ -44,7 +45,7 @@ class Folder:
 
     def first_bytes(self, limit: int) -> bytes:
         """The start of this file, or of the first file with content in this folder; empty if there is none."""
-        system, path = self._hadoop()
+        system, path = self.hadoop
         if not system.exists(path):
             return b""
         if system.getFileStatus(path).isDirectory():
@@ -55,6 +56,8 @@ class Folder:
         finally:
             stream.close()
 
-    def _hadoop(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+    @cached_property
+    def hadoop(self) -> tuple[JavaObject, JavaObject]:
+        """The JVM's `FileSystem` and `Path` objects for this folder."""
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

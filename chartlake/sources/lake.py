@@ -1,11 +1,12 @@
 """The folder layout of a lake."""
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 from chartlake.sources.folders import Folder
-from chartlake.sources.scratch import new_folder
+from chartlake.sources.scratch import shared_folder
 from chartlake.sources.stores import CSV, PARQUET, BatchStore, SnapshotTable
 
 CLEAN_BRANCH = "original_clean"
@@ -21,7 +22,7 @@ class Lake:
     @classmethod
     def open(cls, spark: SparkSession, root: str | None = None) -> "Lake":
         """The lake at `root`, or a new one in the cluster's shared folder."""
-        return cls(Folder(spark, root) if root else new_folder(spark, "lake"))
+        return cls(Folder(spark, root) if root else shared_folder(spark) / f"chartlake-lake-{uuid.uuid4().hex}")
 
     @property
     def spark(self) -> SparkSession:

@@ -3,7 +3,9 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +13,8 @@ from chartlake.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[Folder] | None] = ContextVar("made_in_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder named by `spark.checkpoint.dir`. Only a single-machine session may leave it unset."""
@@ -24,18 +28,42 @@ def shared_folder(spark: SparkSession) -> Folder:
     return Folder(spark, path)
 
 
-def new_folder(spark: SparkSession, purpose: str) -> Folder:
-    """A path under the shared folder that no other run uses."""
-    return shared_folder(spark) / f"chartlake-{purpose}-{uuid.uuid4().hex}"
+def temporary_folder(parent: Folder) -> Folder:
+    """Make a new folder with a random name, to be removed when its `scratch_scope` or the application ends.
+
+    These are the only paths that the library ever removes.
+    """
+    folder = parent / f"chartlake-tmp-{uuid.uuid4().hex}"
+    system, path = folder.hadoop
+    system.mkdirs(path)
+    if (made := _made_in_scope.get()) is None:
+        system.deleteOnExit(path)
+    else:
+        made.append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the temporary folders made inside the block, so that a long-running job does not pile them up."""
+    made: list[Folder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            system, path = folder.hadoop
+            system.delete(path, True)
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute rows once into a shared Parquet table and read them from there.
+    """Compute rows once into a temporary Parquet table in the shared folder, and read them from there.
 
     This cuts the lineage in a way that survives lost executors. It also tells the planner the
     true size, so a join broadcasts the table if it is small and shuffles it otherwise.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "table").path
-    rows.write.partitionBy(*partition_by).parquet(path)
+    path = temporary_folder(shared_folder(spark)).path
+    rows.write.mode("append").partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

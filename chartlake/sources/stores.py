@@ -1,7 +1,7 @@
 """The two kinds of dataset in the lake: appended batches and replaced snapshots.
 
 Spark writes into a staging folder, which is then renamed into place. Readers never see half a
-write, a failed job leaves earlier data untouched, and nothing is ever overwritten or deleted.
+write, a failed job leaves earlier data untouched, and no stored data is overwritten or deleted.
 Each dataset takes one writer at a time.
 """
 
@@ -10,10 +10,12 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql.types import StructType
 
-from chartlake.operators.columns import empty_table
+from chartlake.operators.columns import empty_table, union_evolving
 from chartlake.sources.folders import Folder
 from chartlake.sources.scans import CSV_WRITE_OPTIONS, scan_csv, scan_parquet
+from chartlake.sources.scratch import temporary_folder
 
 CSV = "csv"
 PARQUET = "parquet"
@@ -23,9 +25,9 @@ _SIDE = "_side"
 
 def write_staged(rows: DataFrame, staging: Folder, file_format: str, partition_by: Sequence[str] = ()) -> Folder:
     """Write rows to a new folder under `staging`, ready to be renamed into place."""
-    folder = staging / uuid.uuid4().hex
+    folder = temporary_folder(staging)
     options = CSV_WRITE_OPTIONS if file_format == CSV else {}
-    rows.write.format(file_format).options(**options).partitionBy(*partition_by).save(folder.path)
+    rows.write.save(folder.path, file_format, "append", list(partition_by), **options)
     return folder
 
 
@@ -54,16 +56,14 @@ class BatchStore:
         scan = scan_csv if self.file_format == CSV else scan_parquet
         return scan(self.folder.spark, *paths)
 
-    def read_as(self, schema: str) -> DataFrame:
+    def read_as(self, schema: StructType | str) -> DataFrame:
         """All batches as a table with exactly these columns; empty if there are none."""
         spark = self.folder.spark
-        empty = empty_table(spark, schema)
         paths = [(self.folder / batch).path for batch in self.batches()]
-        if not paths:
-            return empty
-        if self.file_format == PARQUET:
+        if paths and self.file_format == PARQUET:
             return spark.read.schema(schema).parquet(*paths)
-        return empty.unionByName(scan_csv(spark, *paths), allowMissingColumns=True).select(empty.columns)
+        empty, stored = empty_table(spark, schema), scan_csv(spark, *paths)
+        return empty if stored is None else union_evolving([empty, stored]).select(empty.columns)
 
     def retire(self, batch: str, archive: "BatchStore") -> None:
         """Move a batch to the archive, beside any earlier delivery of the same name."""

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from chartlake.entities import OTHER
-from chartlake.functions.names import entity_of
-from chartlake.operators.files import as_columns, collect_columns, file_columns, file_records
+from chartlake.entities import ENTITIES
+from chartlake.operators.files import as_columns, collect_columns, file_columns, file_records, files_of
 from chartlake.operators.schemas import narrowest_type, with_types
 from chartlake.session import in_parallel
 from chartlake.sources.catalog import register_table
@@ -30,7 +29,7 @@ def crawl(files: DataFrame, lake: Lake, database: str | None = None) -> list[Cra
 
     Types are judged on every cell. Crawling again replaces the table and its definition.
     """
-    per_file = file_columns(file_records(files.where(entity_of("file_key") != OTHER)))
+    per_file = file_columns(file_records(files_of(files, *ENTITIES)))
     per_entity = per_file.groupBy("entity", F.lower("column_name").alias("name")).agg(
         F.avg("position").alias("position"),
         F.count("*").alias("files"),
@@ -42,7 +41,7 @@ def crawl(files: DataFrame, lake: Lake, database: str | None = None) -> list[Cra
 
     def publish(entity: str) -> CrawledTable:
         schema = StructType([StructField(found.name, DataType.fromDDL(found.data_type)) for found in columns[entity]])
-        text = as_columns(file_records(files.where(entity_of("file_key") == entity)), schema.names)
+        text = as_columns(file_records(files_of(files, entity)), schema.names)
         table = lake.table(f"catalog/{entity}")
         table.replace(with_types(text, schema))
         counts = {found.name: found.files for found in columns[entity]}

@@ -18,8 +18,9 @@ from chartlake.operators.summary import (
     patient_figures,
     with_metrics,
 )
+from chartlake.session import in_parallel
 from chartlake.sources.lake import Lake
-from chartlake.sources.scratch import materialize
+from chartlake.sources.scratch import materialize, scratch_scope
 from chartlake.stages.silver import load_silver, silver_batches
 
 LIVE_SUMMARY_TABLE = "patient_360_live"
@@ -33,10 +34,17 @@ def rebuild_gold(lake: Lake) -> DataFrame:
     """
     batches = "\n".join(path for entity in ENTITIES for path in silver_batches(lake, entity))
     load = hashlib.sha256(batches.encode()).hexdigest()[:16]
-    return lake.gold(SUMMARY_TABLE).update(load, lambda _: patient_360(*(load_silver(lake, name) for name in ENTITIES)))
+    gold = lake.gold(SUMMARY_TABLE)
+    if gold.loads()[-1:] == [load]:
+        return gold.read()
+    silver = in_parallel(lake.spark, lambda entity: load_silver(lake, entity), ENTITIES)
+    return gold.replace(patient_360(*silver), load)
 
 
-def refresh_gold(lake: Lake, load: str, patients: DataFrame, observations: DataFrame, encounters: DataFrame) -> DataFrame:
+@scratch_scope()
+def refresh_gold(
+    lake: Lake, load: str, patients: DataFrame, observations: DataFrame, encounters: DataFrame
+) -> DataFrame:
     """Merge new Silver rows into `patient_360_live` and return it. A load name is applied once.
 
     Beside Gold lie the additive figures of every key, listed or not. Old observations and

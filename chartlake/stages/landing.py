@@ -11,6 +11,9 @@ from chartlake.session import in_parallel
 from chartlake.sources.lake import Lake
 from chartlake.sources.stores import append_split
 
+# 2025-01-06 00:00:00 UTC. A scheduler passes each run's own time.
+DEFAULT_EPOCH = 1_736_121_600
+
 
 def land_batch(rows: DataFrame, lake: Lake, entity: str, epoch: int, tag: str | None = None) -> str | None:
     """Land a table as a time-stamped CSV batch and return its name; None for a table without rows."""
@@ -40,5 +43,5 @@ def land_payloads(parsed: DataFrame, lake: Lake, batch: str) -> DataFrame:
     """Store parsed JSON payloads in Bronze, set the rejected ones aside, and return both as stored."""
     stores = {LANDED: lake.store("bronze/payloads"), REJECTED: lake.store("rejected/payloads")}
     append_split(parsed, F.col("status"), stores, batch)
-    landed, rejected = (store.read_as(parsed.schema.toDDL()) for store in stores.values())
+    landed, rejected = (store.read_as(parsed.schema) for store in stores.values())
     return landed.unionByName(rejected)

@@ -36,7 +36,9 @@ def reconcile(bronze: Mapping[str, DataFrame], lake: Lake) -> DataFrame:
             per_id = gold.groupBy("patient_id").agg(F.max(f"total_{entity}").alias("count"))
             unlisted = silver[entity].groupBy("patient").count().join(listed, "patient", "left_anti")
             weights += [_weighted(per_id, F.col("count")), _weighted(unlisted, F.col("count"))]
-        counted = (F.coalesce(F.sum(F.when(F.col("layer") == name, F.col("rows"))), F.lit(0)).alias(name) for name in _LAYERS)
+        counted = (
+            F.coalesce(F.sum(F.when(F.col("layer") == name, F.col("rows"))), F.lit(0)).alias(name) for name in _LAYERS
+        )
         return union_labelled(dict(zip(_LAYERS, weights)), "layer").agg(*counted)
 
     balanced = F.expr(

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from chartlake.entities import ENTITIES, SOURCE_FILE
 from chartlake.operators.columns import blank_missing, lower_names
-from chartlake.operators.repair import repair_by_header, repair_counts
-from chartlake.session import in_parallel
+from chartlake.operators.repair import HeaderRepair
+from chartlake.session import in_parallel, together
 from chartlake.sources.lake import Lake
-from chartlake.sources.stores import BatchStore
 
+_LOG = "recovery"
 _LOG_SCHEMA = (
     "file_key string, entity string, repair string, recovered_rows bigint, cells_changed bigint, nulls_left bigint"
 )
@@ -29,39 +29,39 @@ def recover_quarantine(lake: Lake, entities: Sequence[str] = ENTITIES) -> None:
 
 def append_repaired(lake: Lake, entities: Sequence[str] = ENTITIES) -> None:
     """Repair every waiting batch into recovered Silver, without lineage, and log what was done per file."""
-    writes = []
-    for entity, batch in _waiting(lake, entities):
-        rows = lake.quarantine(entity).read(batch)
-        if rows is None:
-            continue
+
+    def recover(waiting: tuple[str, str]) -> None:
+        entity, batch = waiting
+        if _is_recovered(lake, entity, batch) or (rows := lake.quarantine(entity).read(batch)) is None:
+            return
         rows = lower_names(rows)
         if SOURCE_FILE not in rows.columns:
             rows = rows.withColumn(SOURCE_FILE, F.lit(batch))
-        rows = blank_missing(rows, [name for name in rows.columns if name != SOURCE_FILE])
-        writes.append((lake.recovered(entity), repair_by_header(rows), batch))
-        writes.append((_log(lake), repair_counts(rows).withColumn("entity", F.lit(entity)), _log_name(entity, batch)))
-    in_parallel(lake.spark, lambda write: BatchStore.append(*write), writes)
+        repair = HeaderRepair(blank_missing(rows, [name for name in rows.columns if name != SOURCE_FILE]))
+        together(
+            lake.spark,
+            lambda: lake.recovered(entity).append(repair.rows(), batch),
+            lambda: lake.log(_LOG).append(repair.counts().withColumn("entity", F.lit(entity)), f"{entity}-{batch}"),
+        )
+
+    in_parallel(lake.spark, recover, _waiting(lake, entities))
 
 
 def retire_recovered(lake: Lake, entities: Sequence[str] = ENTITIES) -> None:
     """Archive the batches whose repaired rows are stored. Batches that came in meanwhile stay."""
     for entity, batch in _waiting(lake, entities):
-        if lake.recovered(entity).has(batch) and _log(lake).has(_log_name(entity, batch)):
+        if _is_recovered(lake, entity, batch):
             lake.quarantine(entity).retire(batch, lake.archive(entity))
 
 
 def recovery_log(lake: Lake) -> DataFrame:
     """One row per file recovered so far: the repair it got and how much that changed."""
-    return _log(lake).read_as(_LOG_SCHEMA)
+    return lake.log(_LOG).read_as(_LOG_SCHEMA)
 
 
 def _waiting(lake: Lake, entities: Sequence[str]) -> list[tuple[str, str]]:
     return [(entity, batch) for entity in entities for batch in lake.quarantine(entity).batches()]
 
 
-def _log(lake: Lake) -> BatchStore:
-    return lake.log("recovery")
-
-
-def _log_name(entity: str, batch: str) -> str:
-    return f"{entity}-{batch}"
+def _is_recovered(lake: Lake, entity: str, batch: str) -> bool:
+    return lake.recovered(entity).has(batch) and lake.log(_LOG).has(f"{entity}-{batch}")

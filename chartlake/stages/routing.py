@@ -10,7 +10,7 @@ from chartlake.operators.files import as_columns, column_names, file_records, ha
 from chartlake.operators.routing import QUARANTINE, SILVER, destination, has_null, routing_counts
 from chartlake.session import in_parallel
 from chartlake.sources.lake import Lake
-from chartlake.sources.scratch import materialize
+from chartlake.sources.scratch import materialize, scratch_scope
 from chartlake.sources.stores import append_split
 
 ROUTED = "routed"
@@ -34,6 +34,7 @@ def route_table(rows: DataFrame, lake: Lake, entity: str, batch: str, is_bad: Co
     _write_sides(rows, is_bad, lake, entity, batch)
 
 
+@scratch_scope()
 def route_files(files: DataFrame, lake: Lake, batch: str) -> None:
     """Route whole CSV files (`file_key`, `content`), each under its own header, and log every file.
 

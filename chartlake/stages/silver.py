@@ -55,7 +55,7 @@ def load_silver(lake: Lake, entity: str) -> DataFrame:
     found = {branch: lower_names(rows) for branch, rows in branches.items() if rows is not None}
     if not found:
         raise NoSilverData(f"no Silver data for {entity} under {lake.root.path}")
-    declared = empty_table(lake.spark, text_schema(DATA_COLUMNS[entity]).toDDL())
+    declared = empty_table(lake.spark, text_schema(DATA_COLUMNS[entity]))
     return union_evolving([declared, union_labelled(found, BRANCH)]).drop(SOURCE_FILE, SOURCE_HEADER)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from chartlake.entities import DATA_COLUMNS, OBSERVATIONS, PATIENTS
 from chartlake.operators.joins import merge_by_key
-from chartlake.session import in_parallel
+from chartlake.session import together
 from chartlake.sources.lake import Lake
 
 _PATIENT_FIELDS = tuple(name for name in DATA_COLUMNS[PATIENTS] if name != "patient")
@@ -66,8 +66,9 @@ def _upsert(
     """Set the rows without a key aside and merge the versions of the others, once per load name."""
     keyless = F.col(key).isNull()
     table = lake.table(f"current/{entity}")
-    steps = (
+    _, current = together(
+        lake.spark,
         lambda: lake.store(f"rejected/{entity}_without_key").append(rows.where(keyless), load),
         lambda: table.update(load, lambda stored: merge_by_key(stored, versions.where(~keyless), [key], combine)),
     )
-    return in_parallel(lake.spark, lambda step: step(), steps)[-1]
+    return current

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chartlake.entities import DATA_COLUMNS
-from chartlake.operators.columns import blank_missing
-from chartlake.operators.repair import repair_by_schema
+from chartlake.operators.columns import blank_missing, lower_names
+from chartlake.operators.repair import HeaderRepair
 from chartlake.sources.lake import Lake
-from chartlake.sources.scans import CSV_READ_OPTIONS, text_schema
+from chartlake.sources.scans import CSV_READ_OPTIONS
 from chartlake.sources.scratch import materialize
 from chartlake.stages.routing import route_files, routing_log
 from chartlake.streaming.runner import start_stream
@@ -42,7 +41,10 @@ def route_announced(notices: DataFrame, files: DataFrame, lake: Lake, every: str
 
     def route(announced: DataFrame, batch: str) -> None:
         fresh = materialize(announced.distinct().join(routing_log(lake), "file_key", "left_anti"))
-        route_files(files.join(fresh, "file_key", "left_semi"), lake, batch)
+        # Keys start with their landing time, so their range lets the scan skip the content of old files.
+        lowest, highest = fresh.agg(F.min("file_key"), F.max("file_key")).first()
+        nearby = files.where(F.col("file_key").between(lowest, highest))
+        route_files(nearby.join(fresh, "file_key", "left_semi"), lake, batch)
 
     keys = notices.select(F.explode("records.object_key").alias("file_key")).dropna()
     return start_stream(keys, lake, "notices", route, every)
@@ -51,17 +53,17 @@ def route_announced(notices: DataFrame, files: DataFrame, lake: Lake, every: str
 def drain_quarantine(lake: Lake, entity: str) -> None:
     """Stream an entity's Quarantine files into recovered Silver until none is left, then archive them.
 
-    For feeds with the declared header; another header fails the stream, and needs `recover_quarantine`
-    instead. Batches appear whole, so all that were listed before the start have been consumed when
-    the stream ends. Those that came later stay for the next run.
+    Batches appear whole, so all that were listed before the start have been consumed when the
+    stream ends. Those that came later stay for the next run. A stream has one schema: if waiting
+    batches differ in their header it fails, and such a feed needs `recover_quarantine` instead.
     """
     quarantine = lake.quarantine(entity)
     waiting = quarantine.batches()
     if not waiting:
         return
-    reader = lake.spark.readStream.schema(text_schema(DATA_COLUMNS[entity]))
+    reader = lake.spark.readStream.schema(quarantine.read(waiting[0]).schema)
     rows = reader.options(**CSV_READ_OPTIONS, **_ANY_AGE, enforceSchema="false").csv((quarantine.folder / "*").path)
-    repaired = repair_by_schema(blank_missing(rows))
+    repaired = HeaderRepair(blank_missing(lower_names(rows))).rows()
     start_stream(repaired, lake, f"drain-{entity}", lake.recovered(entity).append).awaitTermination()
     for batch in waiting:
         quarantine.retire(batch, lake.archive(entity))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from chartlake.sources.lake import Lake
+from chartlake.sources.scratch import scratch_scope
 from chartlake.sources.stores import BatchStore
 
 
@@ -25,7 +26,8 @@ def start_stream(
     """
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        process(rows, f"{name}-{number:010d}")
+        with scratch_scope():
+            process(rows, f"{name}-{number:010d}")
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", lake.checkpoint(name))
     trigger = {"processingTime": every} if every else {"availableNow": True}

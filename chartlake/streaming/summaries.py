@@ -47,18 +47,24 @@ def live_tier_counts(lake: Lake) -> SnapshotTable:
     return lake.gold("risk_segmentation_live")
 
 
-def maintain_tier_counts(observations: DataFrame, patients: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
+def maintain_tier_counts(
+    observations: DataFrame, patients: DataFrame, lake: Lake, every: str | None = None
+) -> StreamingQuery:
     """Publish the rows of a fixed patients table per risk tier, at the start and after every batch."""
     standings = lake.table("state/tier_standings")
 
     def publish(load: str, figures: DataFrame) -> None:
         current = standings.update(load, lambda stored: merge_by_key(stored, figures, ["patient"], add_figures))
         listed = current.where(F.col("patient_rows") > 0)
-        counts = listed.groupBy(risk_tier(mean_vital()).alias("health_category")).agg(F.sum("patient_rows").alias("total_patients"))
+        counts = listed.groupBy(risk_tier(mean_vital()).alias("health_category")).agg(
+            F.sum("patient_rows").alias("total_patients")
+        )
         live_tier_counts(lake).update(load, lambda _: counts)
 
     def add_batch(rows: DataFrame, batch: str) -> None:
-        publish(batch, observation_stats(rows).drop("total_observations").withColumn("patient_rows", F.lit(0).cast("long")))
+        publish(
+            batch, observation_stats(rows).drop("total_observations").withColumn("patient_rows", F.lit(0).cast("long"))
+        )
 
     if not live_tier_counts(lake).has(PATIENTS):
         listed = _silver(patients, PATIENTS).groupBy("patient").agg(F.count("*").alias("patient_rows"))
@@ -86,7 +92,9 @@ def alert_on_tier_change(observations: DataFrame, lake: Lake, every: str | None
         landings = rows.groupBy("patient", "landed_at").agg(*value_figures(F.col("reading")))
         steps = OrderedGroups.of(landings, ["patient"], ["landed_at"])
         tier_alerts(lake).append(_tier_changes(steps, totals.read()), batch)
-        totals.update(batch, lambda stored: merge_by_key(stored, steps.rows.drop("landed_at"), ["patient"], add_figures))
+        totals.update(
+            batch, lambda stored: merge_by_key(stored, steps.rows.drop("landed_at"), ["patient"], add_figures)
+        )
 
     readings = with_computed(observations, reading=to_reading("value"))
     rows = readings.select(present("patient").alias("patient"), "landed_at", "reading").dropna()
@@ -99,14 +107,19 @@ def _tier_changes(steps: OrderedGroups, stored: DataFrame | None) -> DataFrame:
     if stored is not None:
         past = stored.select("patient", F.col("value_sum").alias("past_sum"), F.col("value_count").alias("past_count"))
         running = lookup(running, past, "patient").fillna(0, ["past_sum", "past_count"]).withColumns(
-            {"sum_before": F.col("sum_before") + F.col("past_sum"), "count_before": F.col("count_before") + F.col("past_count")}
+            {
+                "sum_before": F.col("sum_before") + F.col("past_sum"),
+                "count_before": F.col("count_before") + F.col("past_count"),
+            }
         )
     readings = F.col("count_before") + F.col("value_count")
     mean = round_metric((F.col("sum_before") + F.col("value_sum")) / readings)
     changes = running.select(
         "patient",
         "landed_at",
-        F.when(F.col("count_before") > 0, risk_tier(round_metric(F.try_divide("sum_before", "count_before")))).alias("from_tier"),
+        F.when(
+            F.col("count_before") > 0, risk_tier(round_metric(F.try_divide("sum_before", "count_before")))
+        ).alias("from_tier"),
         risk_tier(mean).alias("to_tier"),
         mean.alias("avg_vital_value"),
         readings.alias("readings"),
@@ -119,7 +132,9 @@ def daily_vitals(lake: Lake) -> SnapshotTable:
     return lake.gold("daily_vitals")
 
 
-def maintain_daily_vitals(payloads: DataFrame, lake: Lake, every: str | None = None, grace_hours: int = 24) -> StreamingQuery:
+def maintain_daily_vitals(
+    payloads: DataFrame, lake: Lake, every: str | None = None, grace_hours: int = 24
+) -> StreamingQuery:
     """Keep daily figures per measure from JSON payloads, and set aside those received too long after the measurement.
 
     Lateness compares a payload's own two times. A watermark would make it depend on arrival order.
@@ -138,7 +153,9 @@ def maintain_daily_vitals(payloads: DataFrame, lake: Lake, every: str | None = N
         )
 
     def add_batch(rows: DataFrame, batch: str) -> None:
-        lake.store("rejected/late_payloads").append(rows.where(is_late).select("payload_id", "received_at", "payload"), batch)
+        lake.store("rejected/late_payloads").append(
+            rows.where(is_late).select("payload_id", "received_at", "payload"), batch
+        )
         figures = rows.select(
             F.col("measured").cast("date").alias("day"),
             "code",
@@ -146,7 +163,9 @@ def maintain_daily_vitals(payloads: DataFrame, lake: Lake, every: str | None = N
             is_late.cast("long").alias("late"),
             *(F.when(~is_late, F.col("value")).alias(name) for name in ("value_sum", "min_value", "max_value")),
         )
-        daily_vitals(lake).update(batch, lambda stored: add_days(figures if stored is None else union_evolving([stored, figures])))
+        daily_vitals(lake).update(
+            batch, lambda stored: add_days(figures if stored is None else union_evolving([stored, figures]))
+        )
 
     return start_stream(usable, lake, "daily-vitals", cached(add_batch), every)
 

@@ -16,7 +16,9 @@ SETTINGS = {
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     warehouse = tmp_path_factory.mktemp("warehouse")
-    session = build_session("local[*]", {**SETTINGS, "spark.driver.memory": "4g", "spark.sql.warehouse.dir": str(warehouse)})
+    session = build_session(
+        "local[*]", {**SETTINGS, "spark.driver.memory": "4g", "spark.sql.warehouse.dir": str(warehouse)}
+    )
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -15,14 +15,30 @@ from chartlake.functions.cells import MISSING_SPELLINGS
 from tests.support import write_tables
 
 KEYS = ["hot"] * 8 + ["Unknown", "p1", "P1", "p1 ", "é", "😀", "￮", *(f"k{number}" for number in range(9))]
-TEXTS = ["Nan", "Null", " NA", "a,b", 'say "hi"', '"', "two\nlines", "cr\r\nlf", "\r", " padded ", "back\\slash", "Ünï", "#x"]
+TEXTS = [
+    "Nan",
+    "Null",
+    " NA",
+    "a,b",
+    'say "hi"',
+    '"',
+    "two\nlines",
+    "cr\r\nlf",
+    "\r",
+    " padded ",
+    "back\\slash",
+    "Ünï",
+    "#x",
+]
 VALUES = [
-    "-999", "-999.0", "-999.00", " -999", "0", "-0", "7", "+.5", "5.", "2.410e+01", " 12 ", "9.995", "14.995", "19.99", "20",
-    "24.995", "25", "31.5", "18", "22", "23", "400", "24,1", "<5", "1d", "Infinity", "1e999", "0x1A", "1_0", "٣", "7\n", "MISSING_DATA",
+    "-999", "-999.0", "-999.00", " -999", "0", "-0", "7", "+.5", "5.", "2.410e+01", " 12 ",
+    "9.995", "14.995", "19.99", "20", "24.995", "25", "31.5", "18", "22", "23", "400",
+    "24,1", "<5", "1d", "Infinity", "1e999", "0x1A", "1_0", "٣", "7\n", "MISSING_DATA",
 ]
 BAD_TIMES = [
     "2023-03-07", "03/07/2023 10:00", "2023-02-30T00:00:00Z", "1970-01-01T00:00:00Z", "2023-03-07T24:00:00Z",
-    "1899-12-31T23:59:59Z", "2023-03-07T10:00:00", "2023-03-07T10:00:60Z", "2023-03-07T10:00:00Z\n", "1900-01-01T00:00:00Z",
+    "1899-12-31T23:59:59Z", "2023-03-07T10:00:00", "2023-03-07T10:00:60Z", "2023-03-07T10:00:00Z\n",
+    "1900-01-01T00:00:00Z",
 ]
 BIRTHDATES = [
     "1960-01-01", "1960-01-02", "1985-01-01", "2007-01-01", "2007-01-02", "2025-01-01", "2025-01-02", "2024-01-01",
@@ -30,14 +46,42 @@ BIRTHDATES = [
 ]
 # Around the load cut-offs, two weeks apart to the microsecond, and in an hour that some zones skip.
 LANDINGS = [
-    datetime(2023, 3, 12, 2, 30), datetime(2023, 3, 26, 2, 30), datetime(2023, 3, 26, 2, 30, 0, 1), datetime(2023, 12, 18),
-    datetime(2023, 12, 31, 23, 59, 59, 999_999), datetime(2024, 1, 1), datetime(2024, 1, 14, 12), datetime(2024, 6, 30, 23, 59, 59),
-    datetime(2024, 7, 1), datetime(2024, 11, 1), datetime(2024, 12, 20),
+    datetime(2023, 3, 12, 2, 30), datetime(2023, 3, 26, 2, 30), datetime(2023, 3, 26, 2, 30, 0, 1),
+    datetime(2023, 12, 18), datetime(2023, 12, 31, 23, 59, 59, 999_999), datetime(2024, 1, 1),
+    datetime(2024, 1, 14, 12), datetime(2024, 6, 30, 23, 59, 59), datetime(2024, 7, 1), datetime(2024, 11, 1),
+    datetime(2024, 12, 20),
+]
+MOMENTS = [
+    datetime(2023, 3, 12) + timedelta(days=30 * step, seconds=nudge)
+    for step in range(14)
+    for nudge in (-1, 0, 0, 1, 9000)
 ]
-MOMENTS = [datetime(2023, 3, 12) + timedelta(days=30 * step, seconds=nudge) for step in range(14) for nudge in (-1, 0, 0, 1, 9000)]
 
-BROKEN_FILES = ["", "\n \n", "a,,b\n1,2,3", "a,A\n1,2", "a,b\n1,2,3", 'a,b\n"1,2', 'a,b\n"1"x,2', 'a,b\n1,2\n"3" ,4', '"a\n1']
-BROKEN_PAYLOADS = [None, "", "{", "text", "5", "null", '"a"', '[{"id": "a"}]', '{"id": "a"} x', '{"id": "a"}]', '{"id":"a"},{}', "{'id': 1}"]
+BROKEN_FILES = [
+    "",
+    "\n \n",
+    "a,,b\n1,2,3",
+    "a,A\n1,2",
+    "a,b\n1,2,3",
+    'a,b\n"1,2',
+    'a,b\n"1"x,2',
+    'a,b\n1,2\n"3" ,4',
+    '"a\n1',
+]
+BROKEN_PAYLOADS = [
+    None,
+    "",
+    "{",
+    "text",
+    "5",
+    "null",
+    '"a"',
+    '[{"id": "a"}]',
+    '{"id": "a"} x',
+    '{"id": "a"}]',
+    '{"id":"a"},{}',
+    "{'id': 1}",
+]
 
 
 def write_odd_tables(folder: Path, seed: int = 0) -> str:
@@ -94,11 +138,22 @@ class _Maker:
         while len(rows) < count:
             resend = rows and self.chance.random() < 0.25
             row = dict(self.pick(rows)) if resend else {name: self.cell(entity, name) for name in DATA_COLUMNS[entity]}
-            rows.append({**row, "landed_at": self.pick(LANDINGS), "source_file": f"bronze/{self.chance.randrange(6)}_{entity}.csv"})
+            rows.append(
+                {
+                    **row,
+                    "landed_at": self.pick(LANDINGS),
+                    "source_file": f"bronze/{self.chance.randrange(6)}_{entity}.csv",
+                }
+            )
         return rows
 
     def files(self) -> list[dict]:
-        names = ["bronze/{}_patients.csv", "{}_observations.csv", "patients/{}_encounters.csv", "x/{}_observations_patients.csv"]
+        names = [
+            "bronze/{}_patients.csv",
+            "{}_observations.csv",
+            "patients/{}_encounters.csv",
+            "x/{}_observations_patients.csv",
+        ]
         files = []
         for number in range(70):
             key = [*names, "patients/{}_devices.csv", "bronze/{}_Patients.csv"][number % 6].format(number)
@@ -108,7 +163,18 @@ class _Maker:
         return files
 
     def content(self, entity: str) -> str:
-        extra = ["value", "cost", "consent", "household_size", "big.`number`", "source_file", "names", 'a "b", c', "_header", " "]
+        extra = [
+            "value",
+            "cost",
+            "consent",
+            "household_size",
+            "big.`number`",
+            "source_file",
+            "names",
+            'a "b", c',
+            "_header",
+            " ",
+        ]
         columns = [name for name in DATA_COLUMNS[entity] if self.chance.random() < 0.95]
         columns += [name for name in extra if name not in columns and self.chance.random() < 0.15]
         if self.chance.random() < 0.3:
@@ -120,14 +186,19 @@ class _Maker:
             text = io.StringIO()
             csv.writer(text, quoting=self.pick([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerow(fields)
             lines += [text.getvalue().removesuffix("\r\n"), *self.pick([[], [], [], [""], ["  "]])]
-        return self.pick(["", "﻿", "\n"]) + self.pick(["\n", "\r\n", "\r"]).join(lines) + self.pick(["", "\n"])
+        return self.pick(["", "\ufeff", "\n"]) + self.pick(["\n", "\r\n", "\r"]).join(lines) + self.pick(["", "\n"])
 
     def notices(self, keys: list[str]) -> list[dict]:
         notices = []
         for number in range(70):
-            named = [{"bucket": "lake", "object_key": self.pick([*keys, None, "tmp/x"])} for _ in range(self.pick([0, 1, 1, 3]))]
+            named = [
+                {"bucket": "lake", "object_key": self.pick([*keys, None, "tmp/x"])}
+                for _ in range(self.pick([0, 1, 1, 3]))
+            ]
             records = self.pick([named, named, named, named + named, [*named, None], None])
-            notices += [{"event_id": number, "event_time": self.pick(LANDINGS), "records": records}] * self.pick([1, 1, 2])
+            notices += [
+                {"event_id": number, "event_time": self.pick(LANDINGS), "records": records}
+            ] * self.pick([1, 1, 2])
         return notices
 
     def payloads(self) -> list[dict]:
@@ -141,5 +212,12 @@ class _Maker:
             members |= self.pick([{}, {}, {"ID": "other", "more": {"id": "nested"}}, {"code": 5}, {"units": 'é"\\\n'}])
             members.pop(self.pick([*members, *range(20)]), None)
             payloads.append(self.pick(["", " \n"]) + json.dumps(members, indent=self.pick([None, 1])))
-            times.append(measured + self.pick([timedelta(0), timedelta(hours=24), timedelta(hours=24, microseconds=1), -timedelta(1)]))
-        return [{"payload_id": number, "received_at": time, "payload": text} for number, (time, text) in enumerate(zip(times, payloads))]
+            times.append(
+                measured + self.pick(
+                    [timedelta(0), timedelta(hours=24), timedelta(hours=24, microseconds=1), -timedelta(1)]
+                )
+            )
+        return [
+            {"payload_id": number, "received_at": time, "payload": text}
+            for number, (time, text) in enumerate(zip(times, payloads))
+        ]

@@ -92,7 +92,9 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
 def assert_matches_spec(job, result: DataFrame, data_dir: str) -> None:
     """The result has the columns, types and rows of the job's `.sql` file."""
     expected = duckdb_over(data_dir).sql(spec_sql(job))
-    assert [(name, _DUCKDB_TYPES[kind]) for name, kind in result.dtypes] == list(zip(expected.columns, map(str, expected.types)))
+    assert [(name, _DUCKDB_TYPES[kind]) for name, kind in result.dtypes] == list(
+        zip(expected.columns, map(str, expected.types))
+    )
     assert_same_rows(result.collect(), expected.fetchall())
 
 

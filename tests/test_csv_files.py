@@ -13,7 +13,7 @@ from chartlake.operators.files import as_columns, column_names, file_records
 def read_slowly(text):
     """The header and records of a file, or None if it is broken."""
     lines, fields, field, state = [], [], "", "start"
-    for char in text.removeprefix("﻿") + "\n":
+    for char in text.removeprefix("\ufeff") + "\n":
         if state == "quoted":
             state, field = ("closed", field) if char == '"' else ("quoted", field + char)
         elif char == '"' and state != "plain":
@@ -32,14 +32,18 @@ def read_slowly(text):
     if state == "quoted" or not lines:
         return None
     header, *records = lines
-    if "" in header or len({name.lower() for name in header}) < len(header) or any(len(line) > len(header) for line in records):
+    if "" in header or len({name.lower() for name in header}) < len(header) or any(
+        len(line) > len(header) for line in records
+    ):
         return None
     padded = ((line + [""] * len(header))[: len(header)] for line in records)
     return header, [[None if cell in MISSING_SPELLINGS else cell for cell in line] for line in padded]
 
 
 def parse(spark, texts):
-    table = spark.createDataFrame([(str(number), text) for number, text in enumerate(texts)], "file_key string, content string")
+    table = spark.createDataFrame(
+        [(str(number), text) for number, text in enumerate(texts)], "file_key string, content string"
+    )
     parsed = {}
     for row in file_records(table).collect():
         result = parsed.setdefault(int(row.file_key), None if row.problem else (row.header, []))
@@ -50,7 +54,7 @@ def parse(spark, texts):
 
 def test_every_short_text_is_read_like_the_slow_reader_reads_it(spark):
     bodies = ["".join(chars) for size in range(6) for chars in product('a,"\n\r ', repeat=size)]
-    texts = [start + body for start in ("", "﻿", "x,Y\r\n") for body in bodies]
+    texts = [start + body for start in ("", "\ufeff", "x,Y\r\n") for body in bodies]
     assert [(text, got) for text, got in zip(texts, parse(spark, texts)) if got != read_slowly(text)] == []
 
 
@@ -62,13 +66,17 @@ def test_huge_fields_and_files_do_not_overflow_the_stack(spark):
 
 
 def test_each_kind_of_damage_is_named(spark):
-    table = spark.createDataFrame([("a", ""), ("b", "x,X\n"), ("c", "x\n1,2"), ("d", "x\n")], "file_key string, content string")
+    table = spark.createDataFrame(
+        [("a", ""), ("b", "x,X\n"), ("c", "x\n1,2"), ("d", "x\n")], "file_key string, content string"
+    )
     problems = dict(file_records(table).select("file_key", "problem").collect())
     assert problems == {"a": "no_header", "b": "bad_header", "c": "bad_record", "d": None}
 
 
 def test_values_are_bound_by_name_never_by_position(spark):
-    table = spark.createDataFrame([("1_patients", "a,b,c\n1,2,3"), ("2_patients", "X,A\n4,5")], "file_key string, content string")
+    table = spark.createDataFrame(
+        [("1_patients", "a,b,c\n1,2,3"), ("2_patients", "X,A\n4,5")], "file_key string, content string"
+    )
     records = file_records(table)
     assert sorted(column_names(records)["patients"]) == ["a", "b", "c", "x"]
     rows = as_columns(records, ["a", "b", "x"], F.col("file_key")).orderBy("file_key").collect()

@@ -22,7 +22,8 @@ def data_dir(request):
 
 
 def readings_by_measure(data_dir):
-    sql = "SELECT code, units, list(reading ORDER BY reading) FROM observation_rows WHERE code || units || reading IS NOT NULL GROUP BY ALL"
+    sql = """SELECT code, units, list(reading ORDER BY reading) FROM observation_rows
+             WHERE code || units || reading IS NOT NULL GROUP BY ALL"""
     return {(code, units): readings for code, units, readings in query(data_dir, sql)}
 
 
@@ -47,7 +48,8 @@ def test_distinct_profile_beyond_the_size_of_its_sketch(spark):
 
 def test_active_patients(spark, data_dir):
     periods = "[strftime(started, '%Y-%m'), year(started) || '-Q' || quarter(started), year(started)::VARCHAR, 'all']"
-    visits = f"SELECT unnest({periods}) AS period, patient FROM encounter_rows WHERE patient IS NOT NULL AND started IS NOT NULL"
+    visits = f"""SELECT unnest({periods}) AS period, patient FROM encounter_rows
+                 WHERE patient IS NOT NULL AND started IS NOT NULL"""
     exact = query(data_dir, f"SELECT period, count(*), count(DISTINCT patient) FROM ({visits}) GROUP BY ALL")
     assert_counts_close(approx_active_patients(spark, data_dir).collect(), exact)
 
@@ -62,12 +64,17 @@ def assert_heavy_keys(reported: dict, counts: dict):
 def test_heavy_patients(spark, data_dir):
     rows = approx_heavy_patients(spark, data_dir).collect()
     for entity in ("observations", "encounters"):
-        counts = query(data_dir, f"SELECT patient, count(*) FROM entity_rows WHERE entity = '{entity}' AND patient IS NOT NULL GROUP BY ALL")
+        counts = query(
+            data_dir,
+            f"SELECT patient, count(*) FROM entity_rows WHERE entity = '{entity}' AND patient IS NOT NULL GROUP BY ALL",
+        )
         assert_heavy_keys({row.patient: row.rows_estimate for row in rows if row.entity == entity}, dict(counts))
 
 
 def test_heavy_keys_among_more_keys_than_the_sketch_tracks(spark):
-    rows = spark.range(400_000).select(F.when(F.col("id") % 5 == 0, F.floor(F.sqrt("id") / 10)).otherwise(F.col("id") + 100).alias("key"))
+    rows = spark.range(400_000).select(
+        F.when(F.col("id") % 5 == 0, F.floor(F.sqrt("id") / 10)).otherwise(F.col("id") + 100).alias("key")
+    )
     reported = dict(heavy_keys(rows, "key", 0.003).collect())
     assert reported
     assert_heavy_keys(reported, Counter(rows.toArrow()["key"].to_pylist()))
@@ -109,7 +116,11 @@ def test_clipping_agrees_whether_or_not_a_group_fits_a_task(spark, max_values_pe
         "constant": [0.1] * 50,
         "single": [4.0],
     }
-    rows = spark.createDataFrame([(key, value) for key, values in groups.items() for value in values], "key string, value double")
+    rows = spark.createDataFrame(
+        [(key, value) for key, values in groups.items() for value in values], "key string, value double"
+    )
     clipped = sigma_clip(rows, ["key"], max_values_per_task=max_values_per_task)
     columns = ("key", "passes", "kept_rows", "dropped_rows", "mean_value", "stddev_value", "low_value", "high_value")
-    assert_same_rows(clipped.select(*columns).collect(), [(key, *clip_slowly(values)) for key, values in groups.items()])
+    assert_same_rows(
+        clipped.select(*columns).collect(), [(key, *clip_slowly(values)) for key, values in groups.items()]
+    )

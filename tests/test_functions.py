@@ -16,11 +16,20 @@ def evaluate(spark, function, values, kind="string"):
 @pytest.mark.parametrize(
     "function, expected",
     [
-        (cells.is_missing, {None: True, "": True, "NA": True, "#N/A N/A": True, "Nan": False, "Null": False, " NA": False}),
+        (
+            cells.is_missing,
+            {None: True, "": True, "NA": True, "#N/A N/A": True, "Nan": False, "Null": False, " NA": False},
+        ),
         (cells.to_number, {"7": 7, "+.5": 0.5, "5.": 5, "2.410e+01": 24.1, " 3 ": 3, "-999": -999}),
-        (cells.to_number, dict.fromkeys(["24,1", "<5", "1d", "Infinity", "NaN", "1e999", ".", "\t3", "3\n", "٣", "0x10", None])),
+        (
+            cells.to_number,
+            dict.fromkeys(["24,1", "<5", "1d", "Infinity", "NaN", "1e999", ".", "\t3", "3\n", "٣", "0x10", None]),
+        ),
         (cells.to_reading, {"-999": None, "-999.0": None, "-999.00": -999, "-9990": -9990}),
-        (cells.to_integer, {"007": 7, " -4 ": -4, "9223372036854775807": 2**63 - 1, "9223372036854775808": None, "1.0": None}),
+        (
+            cells.to_integer,
+            {"007": 7, " -4 ": -4, "9223372036854775807": 2**63 - 1, "9223372036854775808": None, "1.0": None},
+        ),
         (cells.to_boolean, {"TRUE": True, "fAlse": False, " true": None, "yes": None, "1": None}),
         (cells.to_date, {"2024-02-29": date(2024, 2, 29), "2023-02-29": None, "1899-12-31": None, "2024-2-9": None}),
         (
@@ -31,7 +40,10 @@ def evaluate(spark, function, values, kind="string"):
             },
         ),
         (names.base_name, {"a/b/c.csv": "c.csv", "c.csv": "c.csv", "a/": ""}),
-        (names.entity_of, {"patients/x.csv": "other", "encounters_of_patients.csv": "patients", "1_Patients.csv": "other"}),
+        (
+            names.entity_of,
+            {"patients/x.csv": "other", "encounters_of_patients.csv": "patients", "1_Patients.csv": "other"},
+        ),
         (lambda cell: names.tagged_name(names.QUARANTINE_TAG, cell), {"bronze/1_patients.csv": "DIRTY_1_patients.csv"}),
     ],
 )
@@ -73,4 +85,8 @@ def test_every_time_is_in_exactly_one_wave(spark):
         return F.array(*waves(cell, [date(2024, 2, 1), date(2024, 1, 1)]).values())
 
     times = [datetime(2023, 12, 31, 23, 59), datetime(2024, 1, 1), datetime(2024, 2, 1)]
-    assert evaluate(spark, in_waves, times, "timestamp_ntz") == [[True, False, False], [False, True, False], [False, False, True]]
+    assert evaluate(spark, in_waves, times, "timestamp_ntz") == [
+        [True, False, False],
+        [False, True, False],
+        [False, False, True],
+    ]

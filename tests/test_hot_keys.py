@@ -25,7 +25,9 @@ SMALL_CLUSTER = {
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, how):
     rows = spark.range(0, 60_000, numPartitions=8).select(
-        F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key"), F.sha1(F.col("id").cast("string")).alias("text")
+        F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key"), F.sha1(
+            F.col("id").cast("string")
+        ).alias("text")
     )
     table = spark.range(0, 3_000).groupBy((F.col("id") % 1_000).alias("key")).count()
 
@@ -47,7 +49,9 @@ def test_sliced_windows_equal_plain_windows_and_spread_a_hot_group(spark):
     group = Window.partitionBy("key")
     frames = {before: group.orderBy("step").rowsBetween(Window.unboundedPreceding, -1), overall: group}
     frames[after] = group.orderBy("step").rowsBetween(1, Window.unboundedFollowing)
-    cases = {f"{side.__name__}_{combine.__name__}": (side, combine) for side in frames for combine in (F.sum, F.min, F.max)}
+    cases = {
+        f"{side.__name__}_{combine.__name__}": (side, combine) for side in frames for combine in (F.sum, F.min, F.max)
+    }
 
     with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
         groups = OrderedGroups.of(rows, ["key"], ["step"])
@@ -59,7 +63,10 @@ def test_sliced_windows_equal_plain_windows_and_spread_a_hot_group(spark):
 
 def test_percentiles_equal_numpy(spark):
     chance = random.Random(1)
-    rows = [(chance.choice(["hot"] * 9 + ["b", None]), chance.choice([chance.gauss(0, 1e6), 2.0, -0.0, None])) for _ in range(2_000)]
+    rows = [
+        (chance.choice(["hot"] * 9 + ["b", None]), chance.choice([chance.gauss(0, 1e6), 2.0, -0.0, None]))
+        for _ in range(2_000)
+    ]
     rows += [("one", 5.0), ("two", 1.0), ("two", 2.0)]
     fractions = {"p0": 0.0, "p25": 0.25, "p50": 0.5, "p95": 0.95, "p100": 1.0}
     groups = defaultdict(list)

@@ -22,7 +22,9 @@ def edit_distance(left: str, right: str) -> int:
 def near_duplicates_slowly(data_dir: str) -> list[tuple]:
     people = defaultdict(set)
     usable = "patient || first || last IS NOT NULL AND born NOT IN ('1900-01-01', '2099-12-31')"
-    for patient, born, first, last in query(data_dir, f"SELECT patient, born, first, last FROM patient_rows WHERE {usable}"):
+    for patient, born, first, last in query(
+        data_dir, f"SELECT patient, born, first, last FROM patient_rows WHERE {usable}"
+    ):
         people[born].add((patient, first.strip(" ").lower(), last.strip(" ").lower()))
     closest = {}
     for born_together in people.values():
@@ -62,10 +64,14 @@ def test_near_duplicates_in_the_generated_tables(spark, generated):
 
 def test_components_follow_long_chains_hubs_and_cycles(spark):
     chance = random.Random(5)
-    chain, hub, ring = (chance.sample(range(start, start + size), size) for start, size in ((0, 300), (1000, 100), (2000, 20)))
+    chain, hub, ring = (
+        chance.sample(range(start, start + size), size) for start, size in ((0, 300), (1000, 100), (2000, 20))
+    )
     edges = [*zip(chain, chain[1:]), *((hub[0], leaf) for leaf in hub), *zip(ring, ring[1:] + ring[:1]), (5000, 5000)]
     roots = component_roots(spark.createDataFrame(edges * 2, "a int, b int"))
-    assert sorted(rows_of(roots)) == sorted((node, min(nodes)) for nodes in (chain, hub, ring) for node in nodes if node > min(nodes))
+    assert sorted(rows_of(roots)) == sorted(
+        (node, min(nodes)) for nodes in (chain, hub, ring) for node in nodes if node > min(nodes)
+    )
 
 
 def test_a_number_with_more_than_ten_keys_links_nobody(spark, tmp_path):

@@ -139,10 +139,15 @@ def test_an_entity_without_silver_fails_the_run(spark, lake):
 
 
 def test_one_sided_files_write_one_side_and_one_branch_is_enough(spark, lake):
-    route_files(files_table(spark, patients="patient\np\n", encounters="id,patient\ne,\n", observations="id\n"), lake, "one")
+    route_files(
+        files_table(spark, patients="patient\np\n", encounters="id,patient\ne,\n", observations="id\n"), lake, "one"
+    )
     assert rows_of(stored_rows_per_file(lake, SILVER)) == [("patients", "patients", 1)]
     assert rows_of(stored_rows_per_file(lake, QUARANTINE)) == [("encounters", "encounters", 1)]
-    assert not any(store.folder.exists() for store in (lake.quarantine("patients"), lake.clean("encounters"), lake.clean("observations")))
+    assert not any(
+        store.folder.exists()
+        for store in (lake.quarantine("patients"), lake.clean("encounters"), lake.clean("observations"))
+    )
 
     recover_quarantine(lake)
     assert lake.recovered("encounters").read().columns == ["id", "patient"]
@@ -167,7 +172,10 @@ def test_only_recovered_batches_are_retired(spark, lake):
     assert (lake.quarantine("patients").batches(), lake.archive("patients").batches()) == (["two"], ["one"])
     for _ in range(2):
         recover_quarantine(lake)
-    assert rows_of(lake.recovered("patients").read().select("patient", "city")) == [("early", "Unknown"), ("late", "Unknown")]
+    assert rows_of(lake.recovered("patients").read().select("patient", "city")) == [
+        ("early", "Unknown"),
+        ("late", "Unknown"),
+    ]
 
 
 def test_quality_rules_can_replace_the_missing_cell_test(spark, lake, odd):
@@ -182,7 +190,11 @@ def test_reconciliation_notices_a_layer_that_is_off(spark, lake, odd):
     build_silver(bronze, lake, "one")
     rebuild_gold(lake)
     lake.recovered("encounters").append(lake.recovered("encounters").read(), "stored twice")
-    assert dict(reconcile(bronze, lake).select("entity", "balanced").collect()) == {"patients": True, "observations": True, "encounters": False}
+    assert dict(reconcile(bronze, lake).select("entity", "balanced").collect()) == {
+        "patients": True,
+        "observations": True,
+        "encounters": False,
+    }
 
 
 def test_a_second_crawl_updates_the_definition_and_adds_no_rows(spark, lake):

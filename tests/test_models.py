@@ -18,19 +18,29 @@ from chartlake.plans.predictive.patients import (
 )
 from tests.support import assert_same_rows, query, read_table, write_tables
 
-MODELS = [cluster_patient_segments, predict_acute_visit, impute_missing_values, forecast_utilization, detect_anomalous_uploads]
+MODELS = [
+    cluster_patient_segments,
+    predict_acute_visit,
+    impute_missing_values,
+    forecast_utilization,
+    detect_anomalous_uploads,
+]
 
 
 def altered(data_dir, folder, since, change):
     """A copy of the tables in which `change` has been applied to every row landed since a day."""
-    tables = {entity: [change(row) if row["landed_at"] >= since else row for row in read_table(data_dir, entity)] for entity in ENTITIES}
+    tables = {
+        entity: [change(row) if row["landed_at"] >= since else row for row in read_table(data_dir, entity)]
+        for entity in ENTITIES
+    }
     return write_tables(folder, **tables)
 
 
 def test_segments_are_tight_and_use_exact_medians(spark, generated):
     result = cluster_patient_segments(spark, generated).toPandas()
     medians = ", ".join(f"median(reading) FILTER (code = '{code}') AS {code}" for code in SEGMENT_VITALS)
-    expected = f"SELECT patient, {medians} FROM observation_rows JOIN listed USING (patient) GROUP BY ALL HAVING bmi + resp_rate + pain_score IS NOT NULL"
+    expected = f"""SELECT patient, {medians} FROM observation_rows JOIN listed USING (patient)
+                   GROUP BY ALL HAVING bmi + resp_rate + pain_score IS NOT NULL"""
     assert_same_rows(result.drop(columns="segment").to_numpy().tolist(), query(generated, expected))
 
     vitals = result[list(SEGMENT_VITALS)]
@@ -39,7 +49,9 @@ def test_segments_are_tight_and_use_exact_medians(spark, generated):
     distances = ((points.to_numpy()[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
     assert list(centres.index) == [0, 1, 2, 3, 4]
     assert (distances.argmin(axis=1) == result.segment).mean() >= 0.95
-    assert distances[np.arange(len(result)), result.segment].sum() <= 0.5 * ((points - points.mean()) ** 2).to_numpy().sum()
+    assert distances[np.arange(len(result)), result.segment].sum() <= 0.5 * (
+        (points - points.mean()) ** 2
+    ).to_numpy().sum()
 
 
 def test_fewer_distinct_patients_than_segments(spark):
@@ -50,8 +62,10 @@ def test_fewer_distinct_patients_than_segments(spark):
 
 def test_acute_risk_ranks_patients_from_the_past_alone(spark, generated, tmp_path):
     result = predict_acute_visit(spark, generated).toPandas()
-    acute = "SELECT patient FROM encounter_rows WHERE code IN ('emergency', 'inpatient') AND started::DATE BETWEEN '2024-07-01' AND '2024-12-31'"
-    listed = f"SELECT DISTINCT patient, coalesce(patient IN ({acute}), false) FROM patient_rows WHERE landed_at < '2024-07-01' AND patient IS NOT NULL"
+    acute = """SELECT patient FROM encounter_rows
+               WHERE code IN ('emergency', 'inpatient') AND started::DATE BETWEEN '2024-07-01' AND '2024-12-31' """
+    listed = f"""SELECT DISTINCT patient, coalesce(patient IN ({acute}), false) FROM patient_rows
+                 WHERE landed_at < '2024-07-01' AND patient IS NOT NULL"""
     assert_same_rows(result[["patient", "actual"]].to_numpy().tolist(), query(generated, listed))
 
     events, others = result.actual.sum(), (~result.actual).sum()
@@ -59,14 +73,20 @@ def test_acute_risk_ranks_patients_from_the_past_alone(spark, generated, tmp_pat
     assert area_under_curve >= 0.7
     assert 0.5 <= result.probability.mean() / result.actual.mean() <= 2
 
-    future = altered(generated, tmp_path, datetime(2024, 7, 1), lambda row: {**row, "code": "emergency", "value": "1", "birthdate": "1930-01-01"})
+    future = altered(
+        generated,
+        tmp_path,
+        datetime(2024, 7, 1),
+        lambda row: {**row, "code": "emergency", "value": "1", "birthdate": "1930-01-01"},
+    )
     again = predict_acute_visit(spark, future).select("patient", "probability").collect()
     assert dict(again) == pytest.approx(dict(zip(result.patient, result.probability)), abs=2e-6)
 
 
 def test_imputation_beats_the_median_without_seeing_held_out_values(spark, generated, tmp_path):
     result = impute_missing_values(spark, generated).toPandas()
-    norms = "SELECT code, median(reading), min(reading), max(reading) FROM observation_rows WHERE landed_at < '2024-11-01' GROUP BY ALL"
+    norms = """SELECT code, median(reading), min(reading), max(reading) FROM observation_rows
+               WHERE landed_at < '2024-11-01' GROUP BY ALL"""
     judged = result.merge(pd.DataFrame(query(generated, norms), columns=["code", "middle", "low", "high"]))
     assert judged.estimate.between(judged.low, judged.high).all()
     assert (judged.actual - judged.estimate).abs().mean() <= 0.8 * (judged.actual - judged.middle).abs().mean()
@@ -82,7 +102,10 @@ def test_imputation_covers_exactly_the_failed_and_held_out_rows(spark, odd):
     trained = "SELECT code FROM observation_rows WHERE reading IS NOT NULL AND landed_at < '2024-11-01'"
     wanted = "value IS NULL OR sentinel OR (reading IS NOT NULL AND landed_at >= '2024-11-01')"
     result = impute_missing_values(spark, odd)
-    assert_same_rows(result.drop("estimate").collect(), query(odd, f"SELECT id, patient, code, reading FROM observation_rows WHERE code IN ({trained}) AND ({wanted})"))
+    assert_same_rows(
+        result.drop("estimate").collect(),
+        query(odd, f"SELECT id, patient, code, reading FROM observation_rows WHERE code IN ({trained}) AND ({wanted})"),
+    )
     assert result.where("estimate IS NULL OR isnan(estimate)").count() == 0
 
 
@@ -91,14 +114,19 @@ def test_forecast_beats_the_yearly_mean_from_history_alone(spark, generated, tmp
     visits = "SELECT DISTINCT facility, started::DATE AS day, id FROM encounter_rows WHERE facility || id IS NOT NULL"
     history = f"{visits} AND landed_at < '2024-12-01' AND day BETWEEN DATE '2024-12-01' - 364 AND '2024-11-30'"
     baseline = dict(query(generated, f"SELECT facility, count(*) / 364 FROM ({history}) GROUP BY ALL"))
-    actual = {(facility, day): count for facility, day, count in query(generated, f"SELECT facility, day, count(*) FROM ({visits}) GROUP BY ALL")}
+    actual = {
+        (facility, day): count
+        for facility, day, count in query(generated, f"SELECT facility, day, count(*) FROM ({visits}) GROUP BY ALL")
+    }
     days = [date(2024, 12, 1) + timedelta(offset) for offset in range(28)]
     expected = [(facility, day, actual.get((facility, day), 0)) for facility in baseline for day in days]
     assert_same_rows(result[["facility", "day", "actual"]].to_numpy().tolist(), expected)
     assert result.forecast.min() >= 0
     assert ((result.forecast - result.actual) ** 2).sum() < ((result.facility.map(baseline) - result.actual) ** 2).sum()
 
-    future = altered(generated, tmp_path, datetime(2024, 12, 1), lambda row: {**row, "started_at": "2024-10-01T00:00:00Z"})
+    future = altered(
+        generated, tmp_path, datetime(2024, 12, 1), lambda row: {**row, "started_at": "2024-10-01T00:00:00Z"}
+    )
     assert sorted(forecast_utilization(spark, future).toPandas().forecast) == sorted(result.forecast)
 
 
@@ -108,7 +136,10 @@ def test_planted_faults_make_uploads_stand_out_for_the_right_reason(spark, gener
 
     # Each fault is made up for this test and planted in one upload.
     def scaled(row, factor):
-        return {**row, "value": str(float(row["value"]) * factor)} if (row["value"] or "").replace(".", "", 1).isdigit() else row
+        return {
+            **row,
+            "value": str(float(row["value"]) * factor),
+        } if (row["value"] or "").replace(".", "", 1).isdigit() else row
 
     plants = {
         "missing_units": lambda number, row: [{**row, "units": None} if number % 3 == 0 else row],
@@ -119,7 +150,9 @@ def test_planted_faults_make_uploads_stand_out_for_the_right_reason(spark, gener
     }
     planted = dict(zip(uploads[20::15], plants))
     # The feed has real bursts of missing cells, so the faults are planted among its complete rows.
-    complete = [row for row in read_table(generated, "observations") if not {None, *MISSING_SPELLINGS} & set(row.values())]
+    complete = [
+        row for row in read_table(generated, "observations") if not {None, *MISSING_SPELLINGS} & set(row.values())
+    ]
     observations = [
         changed
         for number, row in enumerate(complete)
@@ -137,7 +170,9 @@ def test_models_cope_with_almost_no_data(spark, tmp_path, model):
     data_dir = write_tables(
         tmp_path,
         patients=[{"patient": "p"}, {}],
-        observations=[{"patient": "p", "code": code, "value": value} for code in SEGMENT_VITALS for value in ("5", None)],
+        observations=[
+            {"patient": "p", "code": code, "value": value} for code in SEGMENT_VITALS for value in ("5", None)
+        ],
         encounters=[{"id": "e", "patient": "p", "facility": "f", "started_at": time}, {}],
     )
     result = model(spark, data_dir).toPandas().drop(columns=["id", "actual"], errors="ignore")

@@ -5,16 +5,19 @@ from pyspark.sql.types import StructType
 
 from chartlake.operators.columns import union_evolving, with_computed
 from chartlake.operators.repair import fill_unknown, repair_by_schema, repair_value
+from chartlake.operators.reports import count_by_tier
 from chartlake.operators.routing import clean_rows, has_null, quarantine_rows, routing_counts
 from chartlake.operators.rules import breaks_any, standard_rules, violating_rows
 from chartlake.operators.schemas import enforce_schema
-from chartlake.operators.summary import count_by_tier, patient_360
+from chartlake.operators.summary import patient_360
 from chartlake.plans.quality.checks import flag_violations
 from tests.support import rows_of, write_tables
 
 
 def test_clean_and_quarantined_rows_partition_the_input(spark):
-    rows = spark.createDataFrame([("a", 1.0), (None, 2.0), ("c", float("nan")), ("-999", 4.0)], "key string, size double")
+    rows = spark.createDataFrame(
+        [("a", 1.0), (None, 2.0), ("c", float("nan")), ("-999", 4.0)], "key string, size double"
+    )
     assert rows_of(clean_rows(rows)) == [("-999", 4.0), ("a", 1.0)]
     assert rows_of(quarantine_rows(rows).select("key")) == [("c",), (None,)]
     assert clean_rows(rows, ["key"]).count() == 3
@@ -27,14 +30,20 @@ def test_only_exact_sentinels_and_nulls_become_zero(spark):
 
 
 def test_a_table_gets_one_repair_never_both(spark):
-    assert rows_of(repair_by_schema(spark.createDataFrame([(None, None)], "patient string, VALUE string"))) == [(None, "0")]
+    assert rows_of(
+        repair_by_schema(spark.createDataFrame([(None, None)], "patient string, VALUE string"))
+    ) == [(None, "0")]
     others = spark.createDataFrame([(None, None, None)], "patient string, city string, age int")
     assert rows_of(repair_by_schema(others)) == [("Unknown", "Unknown", None)]
     assert rows_of(fill_unknown(others, ["city"])) == [(None, "Unknown", None)]
 
 
 def test_union_matches_names_in_any_case_and_keeps_repeats(spark):
-    tables = [spark.sql("SELECT 1 AS a, 2 AS b"), spark.sql("SELECT 3 AS c, 1 AS A"), spark.sql("SELECT 1 AS a, 2 AS b")]
+    tables = [
+        spark.sql("SELECT 1 AS a, 2 AS b"),
+        spark.sql("SELECT 3 AS c, 1 AS A"),
+        spark.sql("SELECT 1 AS a, 2 AS b"),
+    ]
     assert rows_of(union_evolving(tables)) == [(1, 2, None), (1, 2, None), (1, None, 3)]
 
 
@@ -44,18 +53,25 @@ def test_a_computed_column_is_not_copied_into_filters(spark):
 
 
 def test_schema_enforcement_orders_fills_and_counts(spark):
-    text = spark.createDataFrame([("x", "1.5", "2024-01-31"), ("y", "high", "NA")], "extra string, SIZE string, day string")
+    text = spark.createDataFrame(
+        [("x", "1.5", "2024-01-31"), ("y", "high", "NA")], "extra string, SIZE string, day string"
+    )
     typed = enforce_schema(text, StructType.fromDDL("day date, size decimal(3, 1), absent bigint"))
     assert typed.columns == ["day", "size", "absent", "bad_cells"]
     assert rows_of(typed) == [(None, None, None, 1), (date(2024, 1, 31), 1.5, None, 0)]
 
 
 def test_gold_takes_columns_in_any_case_and_a_null_id_is_not_counted(spark):
-    patients = spark.createDataFrame([("p", "A", "B", "F"), (None, "C", "D", "M")], "Patient string, FIRST string, last string, gender string")
+    patients = spark.createDataFrame(
+        [("p", "A", "B", "F"), (None, "C", "D", "M")], "Patient string, FIRST string, last string, gender string"
+    )
     observations = spark.createDataFrame([("p", "30"), ("p", "text"), (None, "99")], "PATIENT string, VALUE string")
     gold = patient_360(patients, observations, spark.createDataFrame([(None,)], "PATIENT string"))
     assert rows_of(gold) == [("p", "A", "B", "F", 30.0, 2, 0), (None, "C", "D", "M", 0.0, 0, 0)]
-    assert list(map(tuple, count_by_tier(gold).collect())) == [("1. Critical High (>25)", 1), ("5. Critical Low (<10)", 0)]
+    assert list(map(tuple, count_by_tier(gold).collect())) == [
+        ("1. Critical High (>25)", 1),
+        ("5. Critical Low (<10)", 0),
+    ]
 
 
 def test_a_rule_that_gives_null_is_not_broken(spark):

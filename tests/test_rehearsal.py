@@ -35,7 +35,9 @@ def test_each_copy_of_a_row_has_its_own_chance(spark):
     rows = spark.range(90_000).select(F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("n"))
     sample = rows_of(sample_exactly(rows, 600, seed=1))
     assert len(sample) == 600 and 150 < sample.count((-1,)) < 250
-    assert sample == rows_of(sample_exactly(reshuffled(rows), 600, seed=1)) != rows_of(sample_exactly(rows, 600, seed=2))
+    assert sample == rows_of(sample_exactly(reshuffled(rows), 600, seed=1)) != rows_of(
+        sample_exactly(rows, 600, seed=2)
+    )
 
 
 def test_a_sample_can_take_everything_but_no_more(spark):
@@ -56,7 +58,11 @@ def test_a_fraction_is_even_and_repeatable(spark, generated):
 
 
 @pytest.mark.parametrize(
-    "entity, rates", [("observations", {"sentinel": 0.02}), ("patients", {"missing_key": 0.01, "future_date": 0.01}), ("encounters", {})]
+    "entity, rates", [
+        ("observations", {"sentinel": 0.02}),
+        ("patients", {"missing_key": 0.01, "future_date": 0.01}),
+        ("encounters", {}),
+    ]
 )
 def test_faults_come_at_their_rates_touch_nothing_else_and_are_caught(spark, generated, entity, rates):
     source = read_feed(spark, generated, entity)
@@ -71,6 +77,15 @@ def test_faults_come_at_their_rates_touch_nothing_else_and_are_caught(spark, gen
     assert corrupted.where((F.size("faults") > 0) & ~breaks_any(rules)).count() == 0
 
 
+def test_the_rules_stop_every_planted_fault_and_routing_only_the_missing_cells(spark, generated):
+    report = {(row.entity, row.fault): row for row in rehearsal.fault_detection_report(spark, generated).collect()}
+    planted = rehearsal.inject_faults_observations(spark, generated).select(F.explode("faults")).groupBy("col").count()
+    assert all(report["observations", fault].planted_rows == count for fault, count in planted.collect())
+    for (_, fault), row in report.items():
+        assert row.stopped_by_rules == row.planted_rows
+        assert (row.stopped_by_routing == row.planted_rows) == (fault in ("null", "missing_key"))
+
+
 def test_a_seed_fixes_the_faults_however_the_input_is_split(spark, odd):
     source = read_feed(spark, odd, "observations")
     faults = (NullBursts(0.5, 0.2), *STANDARD_FAULTS["observations"][1:2], TypeDrift(batch_chance=0.9))

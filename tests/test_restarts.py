@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from chartlake.entities import DATA_COLUMNS, ENTITIES
+from chartlake.entities import ENTITIES
 from chartlake.plans.bronze.headers import union_evolving_files
 from chartlake.plans.bronze.landing import ingest_json_payloads
 from chartlake.plans.live import backfills
@@ -36,6 +36,13 @@ STREAMS = [
 CUTOFFS = [date(2023, 12, 25), date(2024, 7, 1)]
 
 
+def inbox(spark, data_dir, lake, entity):
+    """A stream that has an entity's whole table waiting."""
+    feed = read_feed(spark, data_dir, entity)
+    lake.inbox(entity).append(feed, "all")
+    return inbox_stream(lake, entity, feed.schema)
+
+
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
 def test_a_stream_survives_a_crash_after_a_write_and_ignores_a_rerun(spark, odd, lake, monkeypatch, job):
     move, crashed = Folder.move_to, []
@@ -59,13 +66,17 @@ def test_a_stream_survives_a_crash_after_a_write_and_ignores_a_rerun(spark, odd,
 def test_routing_logs_its_counts_per_batch(spark, odd, lake):
     backfills.stream_route_observations(spark, odd, lake.root.path)
     counts = "count(*), count(*) FILTER (NOT quarantined), count(*) FILTER (quarantined)"
-    expected = query(odd, f"SELECT {counts} FROM observation_rows GROUP BY landed_at >= '2024-01-01' ORDER BY min(landed_at)")
+    expected = query(
+        odd, f"SELECT {counts} FROM observation_rows GROUP BY landed_at >= '2024-01-01' ORDER BY min(landed_at)"
+    )
     assert [tuple(row)[1:] for row in lake.log("observations_batches").read().orderBy("batch").collect()] == expected
 
 
 def test_a_running_stream_picks_up_new_batches(spark, odd, lake):
     feed = read_feed(spark, odd, "encounters")
-    stream = rows.drop_resends(inbox_stream(lake, "encounters", feed.schema), lake, "encounters", every="100 milliseconds")
+    stream = rows.drop_resends(
+        inbox_stream(lake, "encounters", feed.schema), lake, "encounters", every="100 milliseconds"
+    )
     try:
         for delivery in ("first", "again"):
             lake.inbox("encounters").append(feed, delivery)
@@ -76,32 +87,34 @@ def test_a_running_stream_picks_up_new_batches(spark, odd, lake):
 
 
 def test_the_match_forgets_rows_that_are_too_old(spark, odd, lake):
-    streams = []
-    for entity in ("observations", "encounters"):
-        feed = read_feed(spark, odd, entity)
-        lake.inbox(entity).append(feed, "all")
-        streams.append(inbox_stream(lake, entity, feed.schema))
+    streams = [inbox(spark, odd, lake, entity) for entity in ("observations", "encounters")]
     stream = rows.match_encounters(*streams, lake)
     stream.awaitTermination()
     held = [progress["stateOperators"][0]["numRowsTotal"] for progress in stream.recentProgress]
     assert held[-1] < 0.2 * held[0]
 
 
-def test_draining_archives_what_it_consumed_and_refuses_another_header(spark, lake):
+def test_draining_follows_routing_and_refuses_mixed_headers(spark, odd, lake):
+    rows.route_rows(inbox(spark, odd, lake, "encounters"), lake, "encounters").awaitTermination()
     quarantine = lake.quarantine("encounters")
-    blank = spark.range(1).select(*(F.lit(None).cast("string").alias(name) for name in DATA_COLUMNS["encounters"]))
-    quarantine.append(blank, "declared")
+    routed = quarantine.batches()
     files.drain_quarantine(lake, "encounters")
-    quarantine.append(blank.select(*reversed(blank.columns)), "reordered")
+    assert (quarantine.batches(), lake.archive("encounters").batches()) == ([], routed)
+
+    quarantine.append(spark.sql("SELECT 'e' AS id, '' AS patient"), "one order")
+    quarantine.append(spark.sql("SELECT '' AS patient, 'e' AS id"), "other order")
     with pytest.raises(StreamingQueryException):
         files.drain_quarantine(lake, "encounters")
-    assert (quarantine.batches(), lake.archive("encounters").batches()) == (["reordered"], ["declared"])
-    assert rows_of(lake.recovered("encounters").read()) == [("Unknown",) * 7]
+    assert quarantine.batches() == ["one order", "other order"]
+    assert_matches_spec(backfills.stream_drain_quarantine, lake.recovered("encounters").read(), odd)
 
 
 @pytest.mark.parametrize(
     "merge, job, entity, key",
-    [(merge_patients, upsert_patients, "patients", "patient"), (merge_observations, upsert_observations, "observations", "id")],
+    [
+        (merge_patients, upsert_patients, "patients", "patient"),
+        (merge_observations, upsert_observations, "observations", "id"),
+    ],
 )
 def test_merges_ignore_the_order_and_repetition_of_loads(spark, odd, lake, merge, job, entity, key):
     feed = read_entity(spark, odd, entity)

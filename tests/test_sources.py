@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chartlake.sources.catalog import register_table
 from chartlake.sources.scans import scan_csv, scan_csv_inferred, scan_parquet
-from chartlake.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder
+from chartlake.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_scope, shared_folder
 from chartlake.sources.stores import CSV, append_split
 from chartlake.stages.landing import land_batch, land_batches
 from tests.support import rows_of
@@ -16,7 +16,7 @@ from tests.support import rows_of
 
 def test_any_text_survives_a_csv_batch(spark, lake):
     # Made-up cells: every short mix of the characters that CSV treats specially.
-    texts = ["".join(chars) for size in (1, 2, 3) for chars in product('a",\n\r\\ \t\0#﻿😀', repeat=size)]
+    texts = ["".join(chars) for size in (1, 2, 3) for chars in product('a",\n\r\\ \t\0#\ufeff😀', repeat=size)]
     rows = spark.createDataFrame([(text, text[::-1]) for text in texts] + [(None, None)], "`a.b` string, `c, d` string")
     store = lake.store("texts", CSV)
     store.append(rows, "one")
@@ -35,7 +35,7 @@ def test_csv_files_are_united_by_name_and_traced_to_their_file(spark, tmp_path):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
 def test_csv_scans_follow_the_line_end_of_each_file(spark, tmp_path, line_end):
-    (tmp_path / "one.csv").write_bytes(line_end.join(["﻿a,b", "1,2", '3,"x\r\ny\n"', ""]).encode())
+    (tmp_path / "one.csv").write_bytes(line_end.join(["\ufeffa,b", "1,2", '3,"x\r\ny\n"', ""]).encode())
     rows = scan_csv(spark, str(tmp_path / "one.csv"))
     assert (rows.columns, rows_of(rows)) == (["a", "b"], [("1", "2"), ("3", "x\r\ny\n")])
 
@@ -120,6 +120,15 @@ def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
     assert shared in Path(stored.removeprefix("file://")).parents
 
 
+def test_a_scope_removes_its_own_temporary_tables_and_nothing_else(spark, lake):
+    outside = materialize(spark.range(1))
+    with scratch_scope():
+        inside = materialize(spark.range(2))
+        lake.store("kept").append(inside, "one")
+    assert not any(Path(file.removeprefix("file://")).exists() for file in inside.inputFiles())
+    assert (outside.count(), lake.store("kept").read().count()) == (1, 2)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
