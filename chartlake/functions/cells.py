@@ -87,7 +87,7 @@ def to_integer(cell: Cell) -> Column:
 def to_boolean(cell: Cell) -> Column:
     """`true` or `false` in any case, else null."""
     text = column(cell)
-    return F.when(text.rlike(_BOOLEAN), text.try_cast("boolean"))
+    return F.when((F.octet_length(text) <= len("false")) & text.rlike(_BOOLEAN), text.try_cast("boolean"))
 
 
 def to_date(cell: Cell) -> Column:

@@ -2,7 +2,7 @@
 
 Spark's CSV reader binds every file of a scan to one header and forgives bad quoting. Clinic
 files each have a header of their own and must be refused when malformed, so they are split with
-regular expressions. Every repetition is possessive: matching takes linear time and constant stack.
+regular expressions. No repetition ever backtracks: matching takes linear time and constant stack.
 """
 
 from pyspark.sql import Column
@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from chartlake.functions.cells import Cell, column
 
-_FIELD = r'(?>"(?:[^"]++|"")*+"|(?!")[^,\r\n]*+)'
+_FIELD = r'(?>"(?:[^"]++|"")*+"|(?!")[^,\r\n]*)'
+_QUOTELESS_LINE = r'(?>[^"\r\n]*)(?!")'
 _LINE_END = r"(?:[\r\n]|\z)"
 _BYTE_ORDER_MARK = r"(?:\A\x{FEFF})?+"
 _BLANK_LINES = r"(?: *+[\r\n])*+(?! *+\z)"
-_NEXT_LINE = rf"\G{_BYTE_ORDER_MARK}{_BLANK_LINES}({_FIELD}(?:,{_FIELD})*+){_LINE_END}"
+_NEXT_LINE = rf"\G{_BYTE_ORDER_MARK}{_BLANK_LINES}({_QUOTELESS_LINE}|{_FIELD}(?:,{_FIELD})*+){_LINE_END}"
 _NEXT_FIELD = rf"\G({_FIELD}),"
 
 

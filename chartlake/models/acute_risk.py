@@ -30,9 +30,8 @@ class Records:
 
     def known_on(self, day: date) -> "Records":
         """Only the rows that had landed before the day."""
-        return Records(
-            *(rows.where(landed_before(day)) for rows in (self.patients, self.observations, self.encounters))
-        )
+        landed = landed_before(day)
+        return Records(self.patients.where(landed), self.observations.where(landed), self.encounters.where(landed))
 
 
 def acute_risk(records: Records, cutoff: date, horizon: timedelta) -> DataFrame:
@@ -55,9 +54,8 @@ def acute_risk(records: Records, cutoff: date, horizon: timedelta) -> DataFrame:
         return current.select("patient", F.lit((summary.events + 0.5) / (summary.rows + 1)).alias("probability"))
 
     # A patient who was never measured is taken to be average.
-    vector = array_to_vector(
-        F.array(*(F.coalesce(name, F.lit(summary[name] or 0.0)) for name in FEATURES))
-    ).alias("features")
+    filled = (F.coalesce(name, F.lit(summary[name] or 0.0)) for name in FEATURES)
+    vector = array_to_vector(F.array(*filled)).alias("features")
     learner = LogisticRegression(regParam=max(1e-3, 20 / summary.rows), maxIter=50, tol=1e-5)
     model = learner.fit(examples.select(vector, F.col("actual").cast("double").alias("label")))
     scored = model.transform(current.select("patient", vector))
@@ -68,15 +66,18 @@ def features(records: Records, day: date) -> DataFrame:
     """One row per key listed before the day, from what was known then. Counts and vitals are on a log scale."""
     known = records.known_on(day)
     born = F.when(to_date("birthdate").between(date(1900, 1, 2), day), to_date("birthdate"))
-    ages = known.patients.dropna(subset="patient").groupBy("patient").agg(
-        age_in_years(F.max(born), day).cast("double").alias("age")
-    )
+    age = age_in_years(F.max(born), day).cast("double")
+    ages = known.patients.dropna(subset="patient").groupBy("patient").agg(age.alias("age"))
 
     recent = ~landed_before(day - HISTORY)
     code = F.lower("code")
     kinds = (F.lit(True), code.isin(*ACUTE_CODES), code == "urgent")
-    visits = known.encounters.where(recent).select("patient", "id", "code").distinct().groupBy("patient").agg(
-        *(F.log1p(F.count_if(kind)).alias(name) for name, kind in zip(VISIT_COUNTS, kinds))
+    visits = (
+        known.encounters.where(recent)
+        .select("patient", "id", "code")
+        .distinct()
+        .groupBy("patient")
+        .agg(*(F.log1p(F.count_if(kind)).alias(name) for name, kind in zip(VISIT_COUNTS, kinds)))
     )
     levels = known.observations.where(recent).select("patient", "code", F.log1p(to_reading("value")).alias("level"))
     vitals = levels.groupBy("patient").agg(
@@ -88,8 +89,7 @@ def features(records: Records, day: date) -> DataFrame:
 def with_outcome(patients: DataFrame, encounters: DataFrame, start: date, end: date) -> DataFrame:
     """Add `actual`: whether the key has an acute visit that started on or after `start` and before `end`."""
     started = to_time("started_at")
-    acute = encounters.where(
-        F.col("code").isin(*ACUTE_CODES) & (started >= midnight(start)) & (started < midnight(end))
-    )
+    in_period = (started >= midnight(start)) & (started < midnight(end))
+    acute = encounters.where(F.col("code").isin(*ACUTE_CODES) & in_period)
     outcomes = acute.select("patient", F.lit(True).alias("actual")).distinct()
     return patients.join(outcomes, "patient", "left").fillna({"actual": False})

@@ -37,9 +37,8 @@ def forecast_visits(history: DataFrame, start: date, days: int) -> DataFrame:
         return np.exp(_calendar_terms(start, offsets) @ weights)
 
     shape = calendar(np.arange(days)) / calendar(-ages[ages <= LEVEL_DAYS]).sum()
-    levels = history.where(age.between(1, LEVEL_DAYS)).groupBy("facility").agg(
-        F.sum(F.when(settled, F.col("visits")).otherwise(0)).alias("level")
-    )
+    level = F.sum(F.when(settled, F.col("visits")).otherwise(0))
+    levels = history.where(age.between(1, LEVEL_DAYS)).groupBy("facility").agg(level.alias("level"))
     spread = levels.select("facility", "level", F.posexplode(F.lit(shape.tolist())).alias("offset", "share"))
     forecast = F.round(F.col("level") * F.col("share"), 6)
     return spread.select("facility", F.date_add(F.lit(start), F.col("offset")).alias("day"), forecast.alias("forecast"))

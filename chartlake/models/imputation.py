@@ -62,9 +62,9 @@ def _norms(training: DataFrame) -> DataFrame:
 def _with_norm(rows: DataFrame, norms: DataFrame) -> DataFrame:
     """Attach the norm of the row's units, or of its code's usual units if they are missing or new."""
     per_code = norms.groupBy("code").agg(
-        F.max(
-            F.struct("readings", "norm")
-        )["norm"].alias("usual"), F.min("low").alias("low"), F.max("high").alias("high")
+        F.max(F.struct("readings", "norm"))["norm"].alias("usual"),
+        F.min("low").alias("low"),
+        F.max("high").alias("high"),
     )
     matched = lookup(lookup(rows, per_code, "code", "inner"), norms.select("code", "units", "norm"), ["code", "units"])
     return matched.withColumn("norm", F.coalesce("norm", "usual"))

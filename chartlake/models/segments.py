@@ -21,9 +21,8 @@ def with_segments(points: DataFrame, features: Sequence[str], segments: int, see
 
     def score(name: str) -> Column:
         standard = F.try_divide(F.col(name) - moments[name].mean, F.lit(moments[name].spread))
-        return F.least(
-            F.greatest(F.coalesce(F.nanvl(standard, F.lit(0.0)), F.lit(0.0)), F.lit(-MAX_SCORE)), F.lit(MAX_SCORE)
-        )
+        defined = F.zeroifnull(F.nanvl(standard, F.lit(0.0)))
+        return F.least(F.greatest(defined, F.lit(-MAX_SCORE)), F.lit(MAX_SCORE))
 
     vectors = points.withColumn("_scores", array_to_vector(F.array(*map(score, features))))
     kmeans = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-2, featuresCol="_scores", predictionCol="segment")

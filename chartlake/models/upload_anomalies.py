@@ -18,7 +18,7 @@ from chartlake.functions.times import SECONDS_PER_DAY, epoch_seconds
 from chartlake.models.imputation import MAX_DEVIATIONS, NORMAL_IQR
 from chartlake.operators.columns import union_labelled, with_computed
 from chartlake.operators.joins import lookup
-from chartlake.operators.profiling import for_sketching
+from chartlake.operators.partitions import for_sketching
 from chartlake.sources.scratch import materialize
 
 SIZE = "size"
@@ -79,9 +79,8 @@ def _signals(rows: DataFrame, entity: str) -> DataFrame:
 def _with_deviation(observations: DataFrame) -> DataFrame:
     """Add `z`: how many robust deviations a reading lies from its measure's median."""
     rows = with_computed(observations, reading=to_reading("value"))
-    quartiles = for_sketching(rows).groupBy("code", "units").agg(
-        F.percentile_approx("reading", [0.25, 0.5, 0.75], 1000).alias("q")
-    )
+    sketched = F.percentile_approx("reading", [0.25, 0.5, 0.75], 1000)
+    quartiles = for_sketching(rows).groupBy("code", "units").agg(sketched.alias("q"))
     q = F.col("q")
     z = F.try_divide(F.col("reading") - q[1], (q[2] - q[0]) / NORMAL_IQR)
     return lookup(rows, materialize(quartiles), ["code", "units"]).withColumn("z", z)

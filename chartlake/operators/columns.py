@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from chartlake.entities import SOURCE_FILE
 from chartlake.functions.cells import present
 
 
@@ -16,6 +17,17 @@ def blank_missing(rows: DataFrame, columns: Sequence[str] | None = None) -> Data
     return rows.withColumns({name: present(name) for name in columns})
 
 
+def with_missing_as_null(rows: DataFrame) -> DataFrame:
+    """A table of any header as the lake stores it: lower-case names, and null for missing cells but not for lineage."""
+    rows = lower_names(rows)
+    return blank_missing(rows, [name for name, kind in rows.dtypes if kind == "string" and name != SOURCE_FILE])
+
+
+def stored_source_file() -> Column:
+    """The upload that a row read from CSV came in. It is never null, but CSV reads an empty name as such."""
+    return F.coalesce(SOURCE_FILE, F.lit(""))
+
+
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that each is evaluated once per row.
 

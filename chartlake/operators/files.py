@@ -7,7 +7,7 @@ of different headers and no value is ever bound to a column by position.
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from chartlake.functions.cells import present
@@ -78,7 +78,7 @@ def column_names(records: DataFrame) -> dict[str, list[str]]:
     return dict(names)
 
 
-def collect_columns(columns: DataFrame) -> list:
+def collect_columns(columns: DataFrame) -> list[Row]:
     """Fetch a table with one row per `name`d column, in `position` order; fail if it is no plausible schema."""
     rows = columns.orderBy("position", "name").take(MAX_COLUMNS + 1)
     if len(rows) > MAX_COLUMNS:
@@ -96,12 +96,12 @@ def as_columns(records: DataFrame, names: Sequence[str], *extra: Column) -> Data
 
 def file_columns(records: DataFrame) -> DataFrame:
     """Per sound file and column: `position`, `column_name`, `missing_cells` and the `fitting` types."""
+    # Zipping pads with nulls, so a file without records still gives each of its columns a row.
+    named_cells = F.posexplode(F.arrays_zip("header", F.coalesce("cells", F.array()).alias("cell")))
     cells = records.where(F.col("problem").isNull()).select(
-        "file_key", "entity", "cells", F.posexplode("header").alias("index", "column_name")
-    )
-    cell = F.get("cells", F.col("position") - 1)
-    return (
-        cells.withColumn("position", F.col("index") + 1)
-        .groupBy("file_key", "entity", "position", "column_name")
-        .agg(F.count_if(is_record() & cell.isNull()).alias("missing_cells"), fitting_types(cell).alias("fitting"))
+        "file_key", "entity", is_record().alias("is_record"), named_cells.alias("index", "named")
     )
+    cell = F.col("named.cell")
+    return cells.groupBy(
+        "file_key", "entity", (F.col("index") + 1).alias("position"), F.col("named.header").alias("column_name")
+    ).agg(F.count_if(F.col("is_record") & cell.isNull()).alias("missing_cells"), fitting_types(cell).alias("fitting"))

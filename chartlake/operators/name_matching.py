@@ -10,12 +10,14 @@ share a signature are compared, so the work follows the number of near matches,
   that a name up to two characters shorter would have, at every shift that the edits allow.
 """
 
+from collections.abc import Sequence
 from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.operators.joins import lookup
+from chartlake.operators.partitions import for_expanding
 
 MAX_DISTANCE = 2
 LONG_NAME = 32
@@ -32,7 +34,8 @@ def close_names(names: DataFrame, block: str) -> DataFrame:
     """
     text = F.concat("first", "last")
     filed = names.select(block, "first", "last", F.xxhash64(block, "first", "last").alias("id"), text.alias("text"))
-    candidates = _short_candidates(filed, block).union(_long_candidates(filed, block)).distinct()
+    texts = for_expanding(filed.drop("first", "last"), "id")
+    candidates = _short_candidates(texts, block).union(_long_candidates(texts, block)).distinct()
 
     ours = filed.drop("text")
     theirs = ours.toDF(block, "other_first", "other_last", "other_id")
@@ -49,8 +52,15 @@ def _short_candidates(filed: DataFrame, block: str) -> DataFrame:
     for _ in range(MAX_DISTANCE):
         short = _delete_one(short)
     signatures = short.select(F.xxhash64(block, "text").alias("signature"), "id")
-    others = signatures.withColumnRenamed("id", "other_id")
-    return signatures.join(others, "signature").where(F.col("id") < F.col("other_id")).select("id", "other_id")
+    return _meetings(signatures, signatures).where(F.col("id") < F.col("other_id"))
+
+
+def _meetings(own: DataFrame, sought: DataFrame) -> DataFrame:
+    """The `id` and `other_id` of names with a signature in common.
+
+    The planner takes signatures to be as few as the names they come from, and would broadcast them.
+    """
+    return own.join(sought.withColumnRenamed("id", "other_id").hint("merge"), "signature").select("id", "other_id")
 
 
 def _delete_one(texts: DataFrame) -> DataFrame:
@@ -63,11 +73,11 @@ def _long_candidates(filed: DataFrame, block: str) -> DataFrame:
     long = filed.where(F.length("text") > LONG_NAME)
     own = _part_signatures(long, block, shorter_by=[0], shifts=[0])
     sought = _part_signatures(long, block, shorter_by=range(MAX_DISTANCE + 1), shifts=_SHIFTS)
-    met = own.join(sought.withColumnRenamed("id", "other_id"), "signature").where(F.col("id") != F.col("other_id"))
+    met = _meetings(own, sought).where(F.col("id") != F.col("other_id"))
     return met.select(F.least("id", "other_id").alias("id"), F.greatest("id", "other_id").alias("other_id"))
 
 
-def _part_signatures(long: DataFrame, block: str, shorter_by, shifts) -> DataFrame:
+def _part_signatures(long: DataFrame, block: str, shorter_by: Sequence[int], shifts: Sequence[int]) -> DataFrame:
     """One signature per assumed length, pair of parts, and pair of shifts that two edits can cause."""
     probes = [
         f"({shorter}, {left}, {right}, {left_shift}, {right_shift})"
@@ -84,6 +94,5 @@ def _part_signatures(long: DataFrame, block: str, shorter_by, shifts) -> DataFra
     def part(index: str) -> Column:
         return F.substr("text", F.col(index) * part_size + F.col(f"{index}_shift") + 1, part_size)
 
-    return probed.select(
-        F.xxhash64(block, length, "left", "right", part("left"), part("right")).alias("signature"), "id"
-    )
+    signature = F.xxhash64(block, length, "left", "right", part("left"), part("right"))
+    return probed.select(signature.alias("signature"), "id")

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.operators.ordered import OrderedGroups, before, overall
+from chartlake.operators.ordered import OrderedGroups, Span, before, overall
 
 
 def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -17,7 +17,7 @@ def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return rows.groupBy(*keys, value).agg(F.count("*").alias("copies"))
 
 
-def ranked_values(counts: DataFrame, keys: Sequence[str], value: str, **extra) -> DataFrame:
+def ranked_values(counts: DataFrame, keys: Sequence[str], value: str, **extra: Span) -> DataFrame:
     """Add to value counts the group's non-null values in all (`group_size`) and `below` each value.
 
     `extra` names further spans to compute in the same pass.

@@ -2,59 +2,50 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.functions.cells import column
+from chartlake.operators.partitions import for_sketching
 
 # 2^14 registers give a standard error of 0.8% in 8 to 16 KB.
 SKETCH_BITS = 14
 
-MAX_SKETCHING_TASKS = 8192
-
-
-def for_sketching(rows: DataFrame) -> DataFrame:
-    """Let each task read several file splits of a very large table, without a shuffle.
-
-    Every task sends its sketches to the one that merges them. A task per split would make that
-    merge grow with the table.
-    """
-    return rows.coalesce(MAX_SKETCHING_TASKS)
-
 
 def exact_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: rows, missing cells, exact distinct values, extremes as text, and the longest cell."""
-    cells = rows.select(
-        F.posexplode(F.array(*(column(name).cast("string") for name in columns))).alias("position", "cell")
-    )
+    texts = F.array(*(column(name).cast("string") for name in columns))
+    counts = rows.select(F.posexplode(texts).alias("position", "cell")).groupBy("position", "cell").count()
     # A row of weight zero per column keeps the columns of an empty table in the report.
-    seeds = rows.sparkSession.range(len(columns), numPartitions=1).select(
-        F.col("id").cast("int"), F.lit(None), F.lit(0)
-    )
-    profile = cells.groupBy("position", "cell").count().union(seeds).groupBy("position").agg(
-        F.sum("count").alias("total_rows"),
-        F.sum(F.when(F.col("cell").isNull(), F.col("count"))).alias("missing_cells"),
-        F.count("cell").alias("distinct_values"),
-        F.min("cell").alias("min_value"),
-        F.max("cell").alias("max_value"),
-        F.max(F.length("cell")).alias("max_length"),
+    positions = rows.sparkSession.range(len(columns), numPartitions=1)
+    seeds = positions.select(F.col("id").cast("int"), F.lit(None), F.lit(0))
+    profile = (
+        counts.union(seeds)
+        .groupBy("position")
+        .agg(
+            F.sum("count").alias("total_rows"),
+            F.sum(F.when(F.col("cell").isNull(), F.col("count"))).alias("missing_cells"),
+            F.count("cell").alias("distinct_values"),
+            F.min("cell").alias("min_value"),
+            F.max("cell").alias("max_value"),
+            F.max(F.length("cell")).alias("max_length"),
+        )
     )
     return profile.select(F.lit(list(columns))[F.col("position")].alias("column_name"), *profile.columns[1:])
 
 
 def sketched_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: filled cells, and distinct values estimated in one pass that shuffles only sketches."""
-    profiles = (
-        F.struct(
+
+    def profile(name: str) -> Column:
+        sketch = F.hll_sketch_agg(column(name).cast("string"), SKETCH_BITS)
+        return F.struct(
             F.lit(name).alias("column_name"),
             F.count(column(name)).alias("filled_cells"),
-            F.hll_sketch_estimate(
-                F.hll_sketch_agg(column(name).cast("string"), SKETCH_BITS)
-            ).alias("distinct_estimate"),
+            F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
         )
-        for name in columns
-    )
-    return for_sketching(rows).agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+
+    return for_sketching(rows).agg(F.array(*map(profile, columns)).alias("profiles")).select(F.inline("profiles"))
 
 
 def heavy_keys(rows: DataFrame, key: str, min_share: float) -> DataFrame:

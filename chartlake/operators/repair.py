@@ -4,7 +4,7 @@ A table with a `value` column gets `0` for a failed measurement and keeps its ot
 other table gets `Unknown` for every null, keys included.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,9 +63,10 @@ class HeaderRepair:
 
     def __init__(self, quarantined: DataFrame):
         names = [name for name in quarantined.columns if name not in (SOURCE_FILE, SOURCE_HEADER)]
-        has_header = SOURCE_HEADER in quarantined.columns
-        header = F.from_json(SOURCE_HEADER, "array<string>") if has_header else F.lit(names)
-        self._rows = with_computed(quarantined, _header=header)
+        if SOURCE_HEADER in quarantined.columns:
+            self._rows = with_computed(quarantined, _header=F.from_json(SOURCE_HEADER, "array<string>"))
+        else:
+            self._rows = quarantined.withColumn("_header", F.lit(names))
         self._zeroes = F.array_contains("_header", VALUE)
         self._original = {name: column(name) for name in names}
 
@@ -83,11 +84,16 @@ class HeaderRepair:
 
     def counts(self) -> DataFrame:
         """Per source file: which repair it gets, its rows, the cells replaced and the nulls left in its own columns."""
-        before, after = F.array(*self._original.values()), F.array(*self._repaired.values())
-        changed = F.zip_with(before, after, lambda old, new: F.when(~old.eqNullSafe(new), True))
+        changed = _count_true(~cell.eqNullSafe(self._repaired[name]) for name, cell in self._original.items())
+        filled = _count_true(cell.isNotNull() for cell in self._repaired.values())
         repair = F.when(self._zeroes, ZERO_VALUE).otherwise(FILL_UNKNOWN)
         return self._rows.groupBy(F.col(SOURCE_FILE).alias("file_key"), repair.alias("repair")).agg(
             F.count("*").alias("recovered_rows"),
-            F.sum(F.size(F.array_compact(changed))).alias("cells_changed"),
-            F.sum(F.size("_header") - F.size(F.array_compact(after))).alias("nulls_left"),
+            F.sum(changed).alias("cells_changed"),
+            F.sum(F.size("_header") - filled).alias("nulls_left"),
         )
+
+
+def _count_true(flags: Iterable[Column]) -> Column:
+    """How many of a row's flags are set. Unlike a chain of additions, this stays shallow for a wide table."""
+    return F.size(F.array_remove(F.array(*flags), False))

@@ -41,8 +41,7 @@ def quarantine_rows(rows: DataFrame, columns: Sequence[str] | None = None) -> Da
 
 def routing_counts(rows: DataFrame, is_bad: Column, by: Sequence[str] = ()) -> DataFrame:
     """Total, clean and quarantined rows per group. Rows for which `is_bad` is null are not counted."""
-    counts = rows.withColumn("_bad", is_bad).groupBy(*by).agg(
-        F.count("_bad").alias("total_rows"), F.count_if("_bad").alias("quarantined_rows")
-    )
+    flagged = rows.withColumn("_bad", is_bad)
+    counts = flagged.groupBy(*by).agg(F.count("_bad").alias("total_rows"), F.count_if("_bad").alias("quarantined_rows"))
     clean = F.col("total_rows") - F.col("quarantined_rows")
     return counts.select(*by, "total_rows", clean.alias("clean_rows"), "quarantined_rows")

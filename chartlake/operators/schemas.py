@@ -32,9 +32,9 @@ _PARSERS = {
 
 def fitting_types(cell: Cell) -> Column:
     """An aggregate: a bit set of the types that all non-null cells fit; null if there are none."""
+    whole = F.when(to_integer(cell).isNotNull(), _TYPE_BITS["bigint"]).otherwise(0)
     return F.bit_and(
-        F.when(to_integer(cell).isNotNull(), _TYPE_BITS["bigint"] | _TYPE_BITS["double"])
-        .when(to_number(cell).isNotNull(), _TYPE_BITS["double"])
+        F.when(to_number(cell).isNotNull(), whole + _TYPE_BITS["double"])
         .when(to_boolean(cell).isNotNull(), _TYPE_BITS["boolean"])
         .when(column(cell).isNotNull(), 0)
     )

@@ -49,9 +49,19 @@ def add_figures(figures: DataFrame) -> DataFrame:
     return figures.where(F.col("patient").isNotNull()).groupBy("patient").agg(*sums)
 
 
-def patient_figures(observations: DataFrame, encounters: DataFrame, number: Column | None = None) -> DataFrame:
-    """Observation and encounter figures side by side, one row per key."""
-    return add_figures(union_evolving([observation_stats(observations, number), encounter_counts(encounters)]))
+def patient_figures(observations: DataFrame, encounters: DataFrame) -> DataFrame:
+    """Observation and encounter figures side by side, one row per key, from a single shuffle."""
+    measured = observations.select("patient", to_number("value").alias("number"), F.lit(1).alias("observation"))
+    rows = union_evolving([measured, encounters.select("patient", F.lit(1).alias("encounter"))])
+    return (
+        rows.dropna(subset="patient")
+        .groupBy("patient")
+        .agg(
+            *value_figures(F.col("number")),
+            F.count("observation").alias("total_observations"),
+            F.count("encounter").alias("total_encounters"),
+        )
+    )
 
 
 def gold_identity(patients: DataFrame) -> DataFrame:
@@ -59,15 +69,17 @@ def gold_identity(patients: DataFrame) -> DataFrame:
     return patients.select(*(F.col(name).alias(gold_name) for name, gold_name in GOLD_NAMES.items()))
 
 
-def with_metrics(identities: DataFrame, figures: DataFrame) -> DataFrame:
-    """Attach each key's metrics, null if it has none. Every row is kept and none is multiplied."""
-    metrics = figures.select(
-        F.col("patient").alias("patient_id"),
-        mean_vital().alias("avg_vital_value"),
-        "total_observations",
-        "total_encounters",
+def with_metrics(identities: DataFrame, *figures: DataFrame) -> DataFrame:
+    """Attach each key's metrics from tables of figures, null if it has none. No row is lost or multiplied.
+
+    Each table is joined on its own, so a query that uses none of its metrics never reads it.
+    """
+    joined = identities
+    for table in figures:
+        joined = lookup(joined, table.withColumnRenamed("patient", "patient_id"), "patient_id")
+    return joined.select(
+        *identities.columns, mean_vital().alias("avg_vital_value"), "total_observations", "total_encounters"
     )
-    return lookup(identities, metrics, "patient_id")
 
 
 def fill_metric_defaults(summary: DataFrame) -> DataFrame:
@@ -77,7 +89,8 @@ def fill_metric_defaults(summary: DataFrame) -> DataFrame:
 
 def patient_360(patients: DataFrame, observations: DataFrame, encounters: DataFrame) -> DataFrame:
     """Gold from Silver: one row per patients row, with its key's mean value and counts."""
-    return fill_metric_defaults(with_metrics(gold_identity(patients), patient_figures(observations, encounters)))
+    summary = with_metrics(gold_identity(patients), observation_stats(observations), encounter_counts(encounters))
+    return fill_metric_defaults(summary)
 
 
 def strict_patient_360(patients: DataFrame, observations: DataFrame, encounters: DataFrame) -> DataFrame:
@@ -89,7 +102,6 @@ def strict_patient_360(patients: DataFrame, observations: DataFrame, encounters:
     keyed = F.col("patient").isNotNull()
     latest = F.max(F.struct("landed_at", "first", "last", "gender")).alias("latest")
     current = patients.where(keyed).groupBy("patient").agg(latest).select("patient", "latest.*")
-    figures = patient_figures(
-        observations.where(keyed).distinct(), encounters.where(keyed).distinct(), to_reading("value")
-    )
-    return with_metrics(gold_identity(current), figures).fillna(0, ["total_observations", "total_encounters"])
+    stats = observation_stats(observations.where(keyed).distinct(), to_reading("value"))
+    counts = encounter_counts(encounters.where(keyed).distinct())
+    return with_metrics(gold_identity(current), stats, counts).fillna(0, ["total_observations", "total_encounters"])

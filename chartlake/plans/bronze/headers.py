@@ -23,7 +23,7 @@ from chartlake.operators.files import (
 from chartlake.operators.ordered import OrderedGroups, before
 from chartlake.operators.schemas import enforce_schema, narrowest_type
 from chartlake.session import in_parallel
-from chartlake.sources.feeds import BRONZE_FILES, read_feed
+from chartlake.sources.feeds import read_files
 from chartlake.sources.lake import Lake
 from chartlake.sources.scans import text_schema
 from chartlake.stages.crawler import CrawledTable, crawl
@@ -42,7 +42,7 @@ _CATALOG = (
 
 def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The narrowest type and the missing cells of every column of every sound file."""
-    columns = file_columns(file_records(read_feed(spark, data_dir, BRONZE_FILES)))
+    columns = file_columns(file_records(read_files(spark, data_dir)))
     inferred = narrowest_type(F.col("fitting")).alias("inferred_type")
     return columns.select("file_key", "position", "column_name", "missing_cells", inferred)
 
@@ -55,7 +55,7 @@ def union_evolving_files(
     Each load brings the columns of its own files, and the dataset keeps all of them.
     """
     dataset = Lake.open(spark, lake_root).store("bronze/patient_files")
-    files = files_of(read_feed(spark, data_dir, BRONZE_FILES), PATIENTS)
+    files = files_of(read_files(spark, data_dir), PATIENTS)
     loads = waves("landed_at", cutoffs)
 
     def append(load: str) -> None:
@@ -72,7 +72,7 @@ def union_evolving_files(
 def enforce_schema_encounter_files(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Conform encounter files to one typed schema, counting the cells that do not fit, and store the table."""
     schema = StructType.fromDDL(ENCOUNTER_FILE_SCHEMA)
-    files = files_of(read_feed(spark, data_dir, BRONZE_FILES), ENCOUNTERS)
+    files = files_of(read_files(spark, data_dir), ENCOUNTERS)
     text = as_columns(file_records(files), schema.names, F.col("file_key"))
     typed = enforce_schema(text, schema, keep=(F.col("file_key").alias("source_file"),))
     return Lake.open(spark, lake_root).table(f"silver/{ENCOUNTERS}/typed_files").replace(typed)
@@ -82,13 +82,13 @@ def register_catalog_tables(
     spark: SparkSession, data_dir: str, lake_root: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Crawl the files into one typed table per entity, and describe each column through the table's SQL name."""
-    tables = crawl(read_feed(spark, data_dir, BRONZE_FILES), Lake.open(spark, lake_root), database)
+    tables = crawl(read_files(spark, data_dir), Lake.open(spark, lake_root), database)
     return union_evolving([empty_table(spark, _CATALOG), *map(_describe, tables)])
 
 
 def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sound file whose header differs from that of its entity's previous file, and how."""
-    files = with_headers(files_of(read_feed(spark, data_dir, BRONZE_FILES), *ENTITIES))
+    files = with_headers(files_of(read_files(spark, data_dir), *ENTITIES))
     sound = files.where(F.col("problem").isNull())
     described = ("landed_at", "file_key", "header", "names")
     ordered = OrderedGroups.of(sound.select("entity", *described), ["entity"], ["landed_at", "file_key"])

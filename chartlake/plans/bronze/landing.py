@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from chartlake.entities import DATA_COLUMNS, ENTITIES
 from chartlake.operators.columns import empty_table, union_evolving
+from chartlake.operators.partitions import spread
 from chartlake.operators.payloads import parse_payloads
 from chartlake.sources.feeds import JSON_PAYLOADS, read_feed
 from chartlake.sources.lake import Lake
@@ -39,5 +40,5 @@ def ingest_json_payloads(
     spark: SparkSession, data_dir: str, lake_root: str | None = None, batch: str = "initial"
 ) -> DataFrame:
     """Land home-monitor payloads under a declared schema; keep malformed ones aside with their raw text."""
-    parsed = parse_payloads(read_feed(spark, data_dir, JSON_PAYLOADS), "payload_id")
-    return land_payloads(parsed, Lake.open(spark, lake_root), batch)
+    captured = spread(read_feed(spark, data_dir, JSON_PAYLOADS), "payload_id")
+    return land_payloads(parse_payloads(captured, "payload_id"), Lake.open(spark, lake_root), batch)

@@ -7,7 +7,7 @@ from chartlake.entities import ENTITIES, OTHER
 from chartlake.operators.columns import union_evolving
 from chartlake.operators.files import file_records, has_missing_cell
 from chartlake.operators.routing import QUARANTINE, routing_counts
-from chartlake.sources.feeds import BRONZE_FILES, read_feed
+from chartlake.sources.feeds import read_files
 from chartlake.sources.lake import Lake
 from chartlake.stages.recovery import recover_quarantine, recovery_log
 from chartlake.stages.routing import route_files, routing_log, stored_rows_per_file
@@ -18,20 +18,24 @@ def route_bronze_files(
 ) -> DataFrame:
     """Route every file under its own header and report each one's status, counts and output names."""
     lake = Lake.open(spark, lake_root)
-    route_files(read_feed(spark, data_dir, BRONZE_FILES), lake, batch)
+    route_files(read_files(spark, data_dir), lake, batch)
     return routing_log(lake).drop("entity", "problem")
 
 
 def quarantine_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files and rows that routing sends to Quarantine, for each entity, for `other` and for `all`."""
-    records = file_records(read_feed(spark, data_dir, BRONZE_FILES))
+    records = file_records(read_files(spark, data_dir))
     per_file = routing_counts(records, has_missing_cell(), ["entity", "file_key"]).select("entity", "quarantined_rows")
     zeros = spark.range(1).select(F.explode(F.lit([*ENTITIES, OTHER])), F.lit(0))
-    backlog = per_file.union(zeros).rollup("entity").agg(
-        F.count_if(F.col("quarantined_rows") > 0).alias("quarantined_files"),
-        F.sum("quarantined_rows").alias("quarantined_rows"),
+    return (
+        per_file.union(zeros)
+        .rollup("entity")
+        .agg(
+            F.count_if(F.col("quarantined_rows") > 0).alias("quarantined_files"),
+            F.sum("quarantined_rows").alias("quarantined_rows"),
+        )
+        .fillna({"entity": "all"})
     )
-    return backlog.fillna({"entity": "all"})
 
 
 def recover_quarantine_files(
@@ -39,7 +43,7 @@ def recover_quarantine_files(
 ) -> DataFrame:
     """Route the files, recover Quarantine, and report per file what was repaired and what had to stay."""
     lake = Lake.open(spark, lake_root)
-    route_files(read_feed(spark, data_dir, BRONZE_FILES), lake, batch)
+    route_files(read_files(spark, data_dir), lake, batch)
     recover_quarantine(lake)
     left = stored_rows_per_file(lake, QUARANTINE).select(
         "file_key",

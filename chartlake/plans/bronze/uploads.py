@@ -11,27 +11,23 @@ from chartlake.operators.columns import union_labelled
 from chartlake.operators.percentiles import percentile, ranked_values, value_counts
 from chartlake.operators.routing import routing_counts
 from chartlake.sources.feeds import ARRIVAL_EVENTS, BRONZE_FILES, read_entity, read_feed
+from chartlake.sources.scratch import materialize
 
 
 def routing_counts_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total, clean and quarantined rows of every upload of the three entities."""
-    counts = union_labelled(
-        {
-            entity: routing_counts(
-                read_feed(spark, data_dir, entity), any_missing(DATA_COLUMNS[entity]), ["source_file"]
-            )
-            for entity in ENTITIES
-        }
-    )
+
+    def per_upload(entity: str) -> DataFrame:
+        return routing_counts(read_feed(spark, data_dir, entity), any_missing(DATA_COLUMNS[entity]), ["source_file"])
+
+    counts = union_labelled({entity: per_upload(entity) for entity in ENTITIES})
     return counts.withColumn("quarantine_rate", F.col("quarantined_rows") / F.col("total_rows"))
 
 
 def arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed files against arrival notices: files never announced or announced again, and notices of no file."""
     events = read_feed(spark, data_dir, ARRIVAL_EVENTS)
-    named = events.select(
-        "event_id", "event_time", F.explode("records.object_key").alias("object_key")
-    ).dropna(subset="object_key")
+    named = events.withColumn("object_key", F.explode("records.object_key")).dropna(subset="object_key")
     announced = named.groupBy("object_key").agg(
         F.count_distinct("event_id").alias("notices"), F.min("event_time").alias("first_notice")
     )
@@ -72,33 +68,31 @@ def late_arrival_report(spark: SparkSession, data_dir: str, late_after_hours: fl
 
 def resend_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each upload's rows into new contents, contents that an earlier upload had, and repeats within it."""
-    return union_labelled({entity: _resends(read_entity(spark, data_dir, entity), entity) for entity in ENTITIES})
-
-
-def _resends(rows: DataFrame, entity: str) -> DataFrame:
     # A 128-bit digest stands in for a row's cells, which would be five times the bytes to shuffle.
     content = ["high_bits", "low_bits"]
-    digested = rows.withColumns({name: fingerprint(DATA_COLUMNS[entity], seed) for seed, name in enumerate(content)})
-    sent = digested.groupBy(*content, "source_file").agg(
-        F.count("*").alias("copies"), F.min("landed_at").alias("landed_at")
-    )
-    # One pass gives both each content's first upload and each upload's totals.
-    sent = sent.withColumn("upload", F.col("source_file"))
-    both = sent.groupingSets([content, ["upload"]], *content, "upload").agg(
-        F.min(F.struct("landed_at", "source_file"))["source_file"].alias("first_upload"),
-        F.sum("copies").alias("rows"),
-        F.count("*").alias("contents"),
+
+    def digested(entity: str) -> DataFrame:
+        halves = (fingerprint(DATA_COLUMNS[entity], seed).alias(name) for seed, name in enumerate(content))
+        return read_entity(spark, data_dir, entity).select(*halves, "source_file", "landed_at")
+
+    upload = ["entity", "source_file"]
+    sent = materialize(
+        union_labelled({entity: digested(entity) for entity in ENTITIES})
+        .groupBy(*content, *upload)
+        .agg(F.count("*").alias("copies"), F.min("landed_at").alias("landed_at"))
     )
-    is_total = F.col("upload").isNotNull()
-    uploads = both.groupBy(F.col("first_upload").alias("source_file")).agg(
-        F.sum(F.when(is_total, F.col("rows"))).alias("total_rows"),
-        F.sum(F.when(is_total, F.col("contents"))).alias("contents"),
-        F.count_if(~is_total).alias("new_rows"),
+    totals = sent.groupBy(*upload).agg(F.sum("copies").alias("total_rows"), F.count("*").alias("contents"))
+    firsts = (
+        sent.groupBy(*content, "entity")
+        .agg(F.min(F.struct("landed_at", "source_file"))["source_file"].alias("source_file"))
+        .groupBy(*upload)
+        .agg(F.count("*").alias("new_rows"))
     )
-    return uploads.select(
-        "source_file",
+    new_rows = F.zeroifnull("new_rows")
+    return totals.join(firsts, upload, "left").select(
+        *upload,
         "total_rows",
-        "new_rows",
-        (F.col("contents") - F.col("new_rows")).alias("resent_rows"),
+        new_rows.alias("new_rows"),
+        (F.col("contents") - new_rows).alias("resent_rows"),
         (F.col("total_rows") - F.col("contents")).alias("repeated_rows"),
     )

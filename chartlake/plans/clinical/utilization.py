@@ -10,7 +10,8 @@ from chartlake.functions.times import SECONDS_PER_DAY, month_label, quarter_labe
 from chartlake.operators.columns import with_computed
 from chartlake.operators.joins import lookup
 from chartlake.operators.ordered import OrderedGroups, after
-from chartlake.operators.profiling import SKETCH_BITS, for_sketching
+from chartlake.operators.partitions import for_sketching
+from chartlake.operators.profiling import SKETCH_BITS
 from chartlake.operators.repair import UNKNOWN
 from chartlake.operators.reports import encounter_buckets, encounter_spread
 from chartlake.operators.summary import encounter_counts, mean_vital, observation_stats
@@ -65,9 +66,8 @@ def top_utilizers(spark: SparkSession, data_dir: str, top: int = 10) -> DataFram
         "patient", risk_tier(mean_vital()).alias("health_category")
     )
     share = (F.col("visits") / F.col("all_visits")).alias("visit_share")
-    return leaders.join(tiers, "patient", "left").select(
-        "facility", "rank", "patient", "visits", share, "health_category"
-    )
+    report = leaders.join(tiers, "patient", "left")
+    return report.select("facility", "rank", "patient", "visits", share, "health_category")
 
 
 def readmissions_30_day(spark: SparkSession, data_dir: str, within_days: int = 30) -> DataFrame:
@@ -81,10 +81,15 @@ def readmissions_30_day(spark: SparkSession, data_dir: str, within_days: int = 3
     next_admission = after(F.min, F.when(F.col("admits"), F.col("time")))
     timeline = OrderedGroups.of(moments, ["patient"], ["time"]).annotate(next_admission=next_admission).rows
     in_time = seconds_between("time", "next_admission") <= within_days * SECONDS_PER_DAY
-    monthly = timeline.where(F.col("discharges") > 0).groupBy(month_label("time").alias("month")).agg(
-        F.sum("discharges").alias("stays"), F.sum(F.when(in_time, F.col("discharges")).otherwise(0)).alias("readmitted")
+    return (
+        timeline.where(F.col("discharges") > 0)
+        .groupBy(month_label("time").alias("month"))
+        .agg(
+            F.sum("discharges").alias("stays"),
+            F.sum(F.when(in_time, F.col("discharges")).otherwise(0)).alias("readmitted"),
+        )
+        .withColumn("readmission_rate", F.col("readmitted") / F.col("stays"))
     )
-    return monthly.withColumn("readmission_rate", F.col("readmitted") / F.col("stays"))
 
 
 def daily_inpatient_census(spark: SparkSession, data_dir: str, longest_stay_days: int = 365) -> DataFrame:
@@ -99,9 +104,8 @@ def daily_inpatient_census(spark: SparkSession, data_dir: str, longest_stay_days
         F.date_add((F.col("start") - second).cast("date"), 1).alias("first_day"),
         (F.col("stop") - second).cast("date").alias("last_day"),
     )
-    nights = stays.where(F.col("first_day") <= F.col("last_day")).distinct().withColumn(
-        "night", F.explode(F.sequence(F.lit(0), F.datediff("last_day", "first_day")))
-    )
+    overnight = stays.where(F.col("first_day") <= F.col("last_day")).distinct()
+    nights = overnight.withColumn("night", F.explode(F.sequence(F.lit(0), F.datediff("last_day", "first_day"))))
     return nights.groupBy("facility", F.date_add("first_day", "night").alias("day")).agg(
         F.count_distinct("id").alias("occupied"), F.count_distinct("patient").alias("patients")
     )
@@ -113,12 +117,15 @@ def approx_active_patients(spark: SparkSession, data_dir: str, lake_root: str |
     One mergeable sketch per month is stored, and every period is answered from those alone.
     """
     visits = _timed_encounters(spark, data_dir).dropna(subset=["patient", "start"])
-    sketches = for_sketching(visits).groupBy(F.trunc(F.col("start").cast("date"), "month").alias("month")).agg(
-        F.count("*").alias("encounter_rows"), F.hll_sketch_agg("patient", SKETCH_BITS).alias("patients")
+    sketches = (
+        for_sketching(visits)
+        .groupBy(F.trunc(F.col("start").cast("date"), "month").alias("month"))
+        .agg(F.count("*").alias("encounter_rows"), F.hll_sketch_agg("patient", SKETCH_BITS).alias("patients"))
     )
     stored = Lake.open(spark, lake_root).gold("monthly_patient_sketches").replace(sketches)
     periods = F.array(month_label("month"), quarter_label("month"), F.year("month").cast("string"), F.lit("all"))
-    return stored.withColumn("period", F.explode(periods)).groupBy("period").agg(
+    months_by_period = stored.withColumn("period", F.explode(periods))
+    return months_by_period.groupBy("period").agg(
         F.sum("encounter_rows").alias("encounter_rows"),
         F.hll_sketch_estimate(F.hll_union_agg("patients")).alias("patients_estimate"),
     )
@@ -138,6 +145,5 @@ def _timed_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
 def _inpatient_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inpatient rows with a valid `start` and a valid `stop` that is not before it."""
     rows = read_entity(spark, data_dir, ENCOUNTERS).where(F.col("code") == INPATIENT)
-    return with_computed(
-        rows, start=to_time("started_at"), stop=to_time("stopped_at")
-    ).where(F.col("stop") >= F.col("start"))
+    timed = with_computed(rows, start=to_time("started_at"), stop=to_time("stopped_at"))
+    return timed.where(F.col("stop") >= F.col("start"))

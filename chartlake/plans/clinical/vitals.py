@@ -12,8 +12,8 @@ from chartlake.operators.columns import with_computed
 from chartlake.operators.joins import lookup
 from chartlake.operators.keys import listed_keys
 from chartlake.operators.ordered import overall
+from chartlake.operators.partitions import for_sketching
 from chartlake.operators.percentiles import exact_percentiles, percentile, ranked_values
-from chartlake.operators.profiling import for_sketching
 from chartlake.sources.feeds import read_entity
 from chartlake.sources.lake import Lake
 from chartlake.sources.scratch import materialize
@@ -26,8 +26,10 @@ _SLACK = 1e-9
 
 def vital_stats_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per code and units: row counts, and the mean, spread and exact percentiles of the readings."""
-    counts = read_entity(spark, data_dir, OBSERVATIONS).groupBy(*MEASURE, to_reading("value").alias("reading")).agg(
-        F.count("*").alias("copies"), F.count_if(is_sentinel("value")).alias("sentinels")
+    counts = (
+        read_entity(spark, data_dir, OBSERVATIONS)
+        .groupBy(*MEASURE, to_reading("value").alias("reading"))
+        .agg(F.count("*").alias("copies"), F.count_if(is_sentinel("value")).alias("sentinels"))
     )
     reading, copies, size = F.col("reading"), F.col("copies"), F.col("group_size")
     ranked = ranked_values(counts, MEASURE, "reading", group_sum=overall(F.sum, reading * copies))
@@ -61,13 +63,14 @@ def approx_vital_quantiles(
 ) -> DataFrame:
     """Percentiles per measure from a sketch of fixed size, off by about one rank in ten thousand."""
     fractions = [number / 100 for number in percentiles]
-    sketched = for_sketching(_readings(spark, data_dir)).groupBy(*MEASURE).agg(
-        F.count("*").alias("readings"), F.percentile_approx("value", fractions, 10_000).alias("estimates")
+    sketched = (
+        for_sketching(_readings(spark, data_dir))
+        .groupBy(*MEASURE)
+        .agg(F.count("*").alias("readings"), F.percentile_approx("value", fractions, 10_000).alias("estimates"))
     )
     estimates = sketched.select(*MEASURE, "readings", F.posexplode("estimates").alias("position", "estimate"))
-    return estimates.select(
-        *MEASURE, F.lit(list(percentiles))[F.col("position")].alias("percentile"), "readings", "estimate"
-    )
+    number = F.lit(list(percentiles))[F.col("position")]
+    return estimates.select(*MEASURE, number.alias("percentile"), "readings", "estimate")
 
 
 def clipped_vital_ranges(spark: SparkSession, data_dir: str, deviations: float = 3.0) -> DataFrame:
@@ -81,8 +84,9 @@ def latest_vitals_wide(
     """Store one row per listed patient, with the latest reading of each main vital in a column of its own."""
     wanted = read_entity(spark, data_dir, OBSERVATIONS).where(F.col("code").isin(*codes))
     readings = with_computed(wanted, time=to_time("observed_at"), reading=to_reading("value"))
+    usable = readings.dropna(subset=["patient", "time", "reading"])
     recency = F.struct("time", "landed_at", "reading")
-    latest = readings.dropna(subset=["patient", "time", "reading"]).groupBy("patient").agg(
+    latest = usable.groupBy("patient").agg(
         *(F.max(F.when(F.col("code") == code, recency))["reading"].alias(code) for code in codes),
         F.max("time").alias("last_observed_at"),
     )

@@ -36,9 +36,9 @@ def tier_shift_after_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed patients by their tier in Gold and their tier in strict Gold."""
     columns = DATA_COLUMNS[OBSERVATIONS]
     distinct = read_entity(spark, data_dir, OBSERVATIONS).dropna(subset="patient").groupBy(*columns).count()
-    silver = as_silver(
-        distinct.withColumn("reading", to_reading("value")), columns
-    ).withColumn("number", to_number("value"))
+    # The strict mean takes each value as it came, and the default mean takes it as repaired.
+    unrepaired = distinct.withColumn("reading", to_reading("value"))
+    silver = as_silver(unrepaired, columns).withColumn("number", to_number("value"))
     means = silver.groupBy("patient").agg(
         F.sum(F.col("number") * F.col("count")).alias("value_sum"),
         F.sum(F.when(F.col("number").isNotNull(), F.col("count"))).alias("value_count"),
@@ -55,9 +55,8 @@ def tier_shift_after_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
 def bmi_risk_by_age_band(spark: SparkSession, data_dir: str, as_of: date = date(2025, 1, 1)) -> DataFrame:
     """Listed patients by age band and by the tier of their mean body mass index alone."""
     born = F.when(to_date("birthdate") <= as_of, to_date("birthdate"))
-    patients = read_entity(spark, data_dir, PATIENTS).dropna(subset="patient").groupBy("patient").agg(
-        F.max(born).alias("born")
-    )
+    keyed = read_entity(spark, data_dir, PATIENTS).dropna(subset="patient")
+    patients = keyed.groupBy("patient").agg(F.max(born).alias("born"))
     readings = read_feed(spark, data_dir, OBSERVATIONS).where(F.col("code") == "bmi")
     bmi = readings.groupBy("patient").agg(round_metric(F.avg(to_reading("value"))).alias("bmi"))
 
@@ -68,16 +67,14 @@ def bmi_risk_by_age_band(spark: SparkSession, data_dir: str, as_of: date = date(
         .groupBy(band.alias("age_band"), tier_or_no_data("bmi").alias("health_category"))
         .agg(F.count("*").alias("total_patients"))
     )
-    return counts.withColumn(
-        "band_share", F.col("total_patients") / F.sum("total_patients").over(Window.partitionBy("age_band"))
-    )
+    in_band = F.sum("total_patients").over(Window.partitionBy("age_band"))
+    return counts.withColumn("band_share", F.col("total_patients") / in_band)
 
 
 def quarterly_tier_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many keys move between the tiers of their mean reading from one quarter to the very next."""
-    rows = with_computed(
-        read_entity(spark, data_dir, OBSERVATIONS), reading=to_reading("value"), time=to_time("observed_at")
-    )
+    observations = read_entity(spark, data_dir, OBSERVATIONS)
+    rows = with_computed(observations, reading=to_reading("value"), time=to_time("observed_at"))
     quarters = (
         rows.dropna(subset=["patient", "reading", "time"])
         .groupBy("patient", F.trunc(F.col("time").cast("date"), "quarter").alias("start"))
@@ -105,25 +102,24 @@ def monthly_risk_backfill(spark: SparkSession, data_dir: str, lake_root: str | N
     month = month_label("landed_at").alias("month")
     listed = read_as_silver(spark, data_dir, PATIENTS).select("patient", month, F.lit(1).alias("listing"))
     values = read_as_silver(spark, data_dir, OBSERVATIONS).select("patient", month, to_number("value").alias("number"))
-    monthly = union_evolving([listed, values]).groupBy("patient", "month").agg(
-        F.count("listing").alias("listings"), *value_figures(F.col("number"))
+    monthly = (
+        union_evolving([listed, values])
+        .groupBy("patient", "month")
+        .agg(F.count("listing").alias("listings"), *value_figures(F.col("number")))
     )
 
     # Both windows see one row per month at most.
     key_history = Window.partitionBy("patient").orderBy("month")
-    so_far = monthly.withColumns(
-        {name: F.sum(name).over(key_history) for name in ("listings", "value_sum", "value_count")}
-    )
-    standing = so_far.where(F.col("listings") > 0).withColumn("tier", risk_tier(mean_vital()))
+    running = {name: F.sum(name).over(key_history) for name in ("listings", "value_sum", "value_count")}
+    so_far = monthly.withColumns(running).where(F.col("listings") > 0)
+    standing = so_far.withColumn("mean", mean_vital()).withColumn("tier", risk_tier("mean"))
     standing = standing.withColumn("previous", F.lag(F.struct("tier", "listings")).over(key_history))
     enters = F.struct(F.col("tier").alias("health_category"), F.col("listings").alias("moved"))
     leaves = F.struct(F.col("previous.tier").alias("health_category"), (-F.col("previous.listings")).alias("moved"))
     moves = standing.select("month", F.inline(F.array(enters, leaves))).dropna()
 
     months = union_evolving(read_feed(spark, data_dir, entity).select(month) for entity in ENTITIES).distinct()
-    every_tier = months.select(
-        "month", F.explode(F.lit(list(TIER_LABELS))).alias("health_category"), F.lit(0).alias("moved")
-    )
+    every_tier = months.withColumns({"health_category": F.explode(F.lit(list(TIER_LABELS))), "moved": F.lit(0)})
     net = moves.unionByName(every_tier).groupBy("month", "health_category").agg(F.sum("moved").alias("moved"))
     total = F.sum("moved").over(Window.partitionBy("health_category").orderBy("month"))
     snapshots = net.select("month", "health_category", total.alias("total_patients")).where(F.col("total_patients") > 0)

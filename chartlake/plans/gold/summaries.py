@@ -79,8 +79,8 @@ def lakehouse_resume_after_stop(
     run_stages(lake, through="repair")
     land_pack(files.where(~landed_before(stop_on)), lake, "after-stop")
     run_lakehouse(spark, lake.root.path)
-    gold = run_lakehouse(spark, lake.root.path).gold
-    return with_tier(gold).groupBy("health_category").agg(
+    gold = with_tier(run_lakehouse(spark, lake.root.path).gold)
+    return gold.groupBy("health_category").agg(
         F.count("*").alias("gold_rows"),
         F.count("patient_id").alias("total_patients"),
         F.sum("total_observations").alias("total_observations"),

@@ -1 +1 @@
-"""Backfills that run the streaming jobs over stored history and return what they stored."""
+"""Jobs that run a stream over the raw tables until it has caught up, and return what it has stored."""

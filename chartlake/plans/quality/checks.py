@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartlake.entities import DATA_COLUMNS, ENCOUNTERS, ENTITIES, OBSERVATIONS, PATIENTS
-from chartlake.functions.cells import is_missing, present, to_time
+from chartlake.functions.cells import any_missing, is_missing, present, to_time
 from chartlake.operators.columns import union_labelled, with_computed
 from chartlake.operators.intervals import count_by_coverage
 from chartlake.operators.joins import lookup
@@ -49,12 +49,12 @@ def quarantine_null_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def patterns(entity: str) -> DataFrame:
         pattern = F.concat_ws(",", *(F.when(is_missing(name), name) for name in sorted(DATA_COLUMNS[entity])))
-        return read_feed(spark, data_dir, entity).select(pattern.alias("pattern"), "source_file")
+        quarantined = read_feed(spark, data_dir, entity).where(any_missing(DATA_COLUMNS[entity]))
+        return quarantined.select(pattern.alias("pattern"), "source_file")
 
-    per_upload = union_labelled({entity: patterns(entity) for entity in ENTITIES}).groupBy(
-        "entity", "pattern", "source_file"
-    ).count()
-    counts = per_upload.where(F.col("pattern") != "").groupBy("entity", "pattern").agg(
+    rows = union_labelled({entity: patterns(entity) for entity in ENTITIES})
+    per_upload = rows.groupBy("entity", "pattern", "source_file").count()
+    counts = per_upload.groupBy("entity", "pattern").agg(
         F.sum("count").alias("row_count"),
         F.count("*").alias("batches"),
         F.min(F.struct(-F.col("count"), "source_file"))["source_file"].alias("worst_batch"),

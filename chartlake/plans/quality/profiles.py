@@ -22,9 +22,5 @@ def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_patients(spark: SparkSession, data_dir: str, min_share: float = 0.003) -> DataFrame:
     """The patient keys that dominate observations or encounters, such as the catch-all record for walk-ins."""
-    return union_labelled(
-        {
-            entity: heavy_keys(read_entity(spark, data_dir, entity), "patient", min_share)
-            for entity in (OBSERVATIONS, ENCOUNTERS)
-        }
-    )
+    tables = {entity: read_entity(spark, data_dir, entity) for entity in (OBSERVATIONS, ENCOUNTERS)}
+    return union_labelled({entity: heavy_keys(rows, "patient", min_share) for entity, rows in tables.items()})

@@ -32,9 +32,8 @@ def link_patient_identities(spark: SparkSession, data_dir: str, max_keys_per_num
 
     roots = component_roots(links.select("patient", "lowest")).toDF("patient", "person_id")
     sizes = roots.groupBy("person_id").agg((F.count("*") + 1).alias("key_count"))
-    people = listed_keys(patients).join(roots, "patient", "left").withColumn(
-        "person_id", F.coalesce("person_id", "patient")
-    )
+    keys = listed_keys(patients).join(roots, "patient", "left")
+    people = keys.withColumn("person_id", F.coalesce("person_id", "patient"))
     return lookup(people, sizes, "person_id").fillna({"key_count": 1}).select("patient", "person_id", "key_count")
 
 
@@ -51,9 +50,8 @@ def near_duplicate_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     same = names.withColumns({"other_first": F.col("first"), "other_last": F.col("last"), "distance": F.lit(0)})
     matches = close_names(names, "birthdate").unionByName(same)
     others = people.toDF("other", "birthdate", "other_first", "other_last")
-    pairs = lookup(
-        lookup(people, matches, person, "inner"), others, ["birthdate", "other_first", "other_last"], "inner"
-    )
+    matched = lookup(people, matches, person, "inner")
+    pairs = lookup(matched, others, ["birthdate", "other_first", "other_last"], "inner")
     return (
         pairs.where(F.col("patient") != F.col("other"))
         .groupBy(F.least("patient", "other").alias("patient_a"), F.greatest("patient", "other").alias("patient_b"))

@@ -12,6 +12,7 @@ from chartlake.operators.ordered import OrderedGroups, before
 from chartlake.operators.repair import is_failed
 from chartlake.sources.feeds import read_entity
 from chartlake.sources.lake import Lake
+from chartlake.sources.scratch import materialize
 
 
 def recover_patient_keys(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
@@ -20,9 +21,8 @@ def recover_patient_keys(spark: SparkSession, data_dir: str, lake_root: str | No
     The recovered observations are stored whole, under their new key.
     """
     patients = read_entity(spark, data_dir, PATIENTS)
-    visits = lookup(
-        read_entity(spark, data_dir, ENCOUNTERS).select("id", "patient"), listed_keys(patients), "patient", "left_semi"
-    )
+    encounters = read_entity(spark, data_dir, ENCOUNTERS).select("id", "patient")
+    visits = lookup(encounters, listed_keys(patients), "patient", "left_semi")
     # The lowest and the highest key tell one candidate from several without counting them.
     candidates = visits.groupBy(F.col("id").alias("encounter")).agg(
         F.min("patient").alias("low"), F.max("patient").alias("high")
@@ -42,18 +42,28 @@ def recover_patient_keys(spark: SparkSession, data_dir: str, lake_root: str | No
 
 
 def repair_with_last_reading(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each failed measurement, the same patient's last reading of the same code before it."""
-    moment = ["patient", "code", "time"]
-    rows = with_computed(read_entity(spark, data_dir, OBSERVATIONS), time=to_time("observed_at"))
-    moments = rows.dropna(subset=moment).groupBy(*moment).agg(
-        F.max(to_reading("value")).alias("reading"), F.bool_or(is_failed()).alias("wanted")
+    """For each failed measurement, the same patient's last reading of the same code before it.
+
+    Few measurements fail, so only the series that hold a failure are parsed and put in order.
+    """
+    series = ["patient", "code"]
+    moment = [*series, "time"]
+    rows = read_entity(spark, data_dir, OBSERVATIONS)
+    time = to_time("observed_at").alias("time")
+    failed = materialize(rows.where(is_failed()).select("id", *series, "observed_at", time))
+
+    relevant = lookup(rows, failed.select(*series).distinct(), series, "left_semi")
+    moments = (
+        with_computed(relevant, time=time)
+        .dropna(subset="time")
+        .groupBy(*moment)
+        .agg(F.max(to_reading("value")).alias("reading"), F.bool_or(is_failed()).alias("wanted"))
     )
     last_reading = before(F.max, F.when(F.col("reading").isNotNull(), F.struct("time", "reading")))
-    fills = OrderedGroups.of(moments, moment[:2], ["time"]).annotate(last=last_reading).rows.where("wanted")
-    return lookup(rows.where(is_failed()), fills, moment).select(
+    fills = OrderedGroups.of(moments, series, ["time"]).annotate(last=last_reading).rows.where("wanted")
+    return lookup(failed, fills, moment).select(
         "id",
-        "patient",
-        "code",
+        *series,
         "observed_at",
         F.col("last.reading").alias("filled_value"),
         F.col("last.time").alias("filled_from"),

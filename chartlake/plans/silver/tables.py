@@ -73,8 +73,10 @@ def enforce_schema_observations(spark: SparkSession, data_dir: str, lake_root: s
 
 def drop_duplicate_rows(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Store each distinct observation once, with how often it came and when it first did."""
-    distinct = read_entity(spark, data_dir, OBSERVATIONS).groupBy(*DATA_COLUMNS[OBSERVATIONS]).agg(
-        F.count("*").alias("copies"), F.min("landed_at").alias("first_landed_at")
+    distinct = (
+        read_entity(spark, data_dir, OBSERVATIONS)
+        .groupBy(*DATA_COLUMNS[OBSERVATIONS])
+        .agg(F.count("*").alias("copies"), F.min("landed_at").alias("first_landed_at"))
     )
     return Lake.open(spark, lake_root).table(f"silver/{OBSERVATIONS}/deduplicated").replace(distinct)
 
@@ -85,7 +87,8 @@ def compact_silver_by_month(
     """Rewrite both branches of Silver observations as one table partitioned by month, and describe each month."""
     lake = Lake.open(spark, lake_root)
     build_silver({OBSERVATIONS: read_feed(spark, data_dir, OBSERVATIONS)}, lake, batch)
-    return compact_by_month(lake, OBSERVATIONS, "observed_at").groupBy("month").agg(
+    stored = compact_by_month(lake, OBSERVATIONS, "observed_at")
+    return stored.groupBy("month").agg(
         F.count("*").alias("row_count"),
         F.count_if(F.col("branch") == RECOVERED_BRANCH).alias("recovered_rows"),
         F.count_distinct("patient").alias("patients"),

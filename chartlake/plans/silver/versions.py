@@ -21,16 +21,16 @@ def upsert_patients(
     spark: SparkSession, data_dir: str, lake_root: str | None = None, cutoffs: Sequence[date] = DEFAULT_CUTOFFS
 ) -> DataFrame:
     """One current record per patient, merged load by load. Each field is the latest one that was not missing."""
-    return _load_in_waves(merge_patients, read_entity(spark, data_dir, PATIENTS), Lake.open(spark, lake_root), cutoffs)
+    patients = read_entity(spark, data_dir, PATIENTS)
+    return _load_in_waves(merge_patients, patients, Lake.open(spark, lake_root), cutoffs)
 
 
 def upsert_observations(
     spark: SparkSession, data_dir: str, lake_root: str | None = None, cutoffs: Sequence[date] = DEFAULT_CUTOFFS
 ) -> DataFrame:
     """The latest version of each observation id, merged load by load."""
-    return _load_in_waves(
-        merge_observations, read_entity(spark, data_dir, OBSERVATIONS), Lake.open(spark, lake_root), cutoffs
-    )
+    observations = read_entity(spark, data_dir, OBSERVATIONS)
+    return _load_in_waves(merge_observations, observations, Lake.open(spark, lake_root), cutoffs)
 
 
 def patient_change_history(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:

@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartlake.entities import DATA_COLUMNS, ENTITIES
 from chartlake.operators.columns import blank_missing
+from chartlake.operators.partitions import spread
 from chartlake.operators.repair import as_silver
+from chartlake.sources.folders import Folder
+from chartlake.sources.scans import MAX_BYTES_PER_BATCH, file_stream
 
 BRONZE_FILES = "bronze_files"
 ARRIVAL_EVENTS = "arrival_events"
@@ -28,6 +31,22 @@ def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def stream_feed(
+    spark: SparkSession, data_dir: str, name: str, max_bytes_per_batch: int | None = MAX_BYTES_PER_BATCH
+) -> DataFrame:
+    """A raw table as a stream of its files, which goes on as further files are added to the table's folder."""
+    table = Folder(spark, data_dir) / f"{name}.parquet"
+    if not table.exists():
+        raise FileNotFoundError(table.path)
+    # A stream refuses the path of a single file, but takes a pattern that matches one.
+    return file_stream(spark, SCHEMAS[name], max_bytes_per_batch).parquet(f"{data_dir}/{{{table.name}}}")
+
+
+def read_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clinics' whole CSV files, partitioned for parsing."""
+    return spread(read_feed(spark, data_dir, BRONZE_FILES), "file_key")
+
+
 def read_entity(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
     """An entity's raw rows, with every missing data cell as null."""
     return blank_missing(read_feed(spark, data_dir, entity), DATA_COLUMNS[entity])

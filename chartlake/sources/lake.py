@@ -50,10 +50,6 @@ class Lake:
         """Uploads packed as Parquet rows of key and content, for feeds of very many small files."""
         return self.store("bronze/packs")
 
-    def inbox(self, feed: str) -> BatchStore:
-        """Raw rows waiting for a stream."""
-        return self.store(f"inbox/{feed}")
-
     def quarantine(self, entity: str) -> BatchStore:
         return self.store(f"quarantine/{entity}", CSV)
 

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from chartlake.operators.columns import blank_missing, union_evolving
@@ -26,6 +27,9 @@ CSV_WRITE_OPTIONS = {
 }
 CSV_READ_OPTIONS = {**_CSV_DIALECT, "lineSep": "\n", "multiLine": "true"}
 
+# A stream that has fallen behind catches up in micro-batches of about this size.
+MAX_BYTES_PER_BATCH = 2**40
+
 _NO_DATA_ERRORS = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
@@ -34,6 +38,15 @@ def text_schema(names: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
+def file_stream(
+    spark: SparkSession, schema: StructType | str, max_bytes_per_batch: int | None = MAX_BYTES_PER_BATCH
+) -> DataStreamReader:
+    """A reader that takes every file once, however old. Without a size, all waiting files form one micro-batch."""
+    # By default Spark ignores a file that is a week older than the newest one it has seen.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader if max_bytes_per_batch is None else reader.option("maxBytesPerTrigger", max_bytes_per_batch)
+
+
 def scan_csv(spark: SparkSession, *paths: str, lineage: str | None = None, **options: str) -> DataFrame | None:
     """Header CSV files or part-file folders as one table of strings; None if none has a header.
 

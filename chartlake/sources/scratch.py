@@ -57,6 +57,16 @@ def scratch_scope() -> Iterator[None]:
             system.delete(path, True)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for a block that reads them several times. A lost part is computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute rows once into a temporary Parquet table in the shared folder, and read them from there.
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.entities import ENTITIES, SOURCE_FILE
-from chartlake.operators.columns import blank_missing, lower_names
+from chartlake.operators.columns import with_missing_as_null
 from chartlake.operators.repair import HeaderRepair
 from chartlake.session import in_parallel, together
 from chartlake.sources.lake import Lake
@@ -34,10 +34,9 @@ def append_repaired(lake: Lake, entities: Sequence[str] = ENTITIES) -> None:
         entity, batch = waiting
         if _is_recovered(lake, entity, batch) or (rows := lake.quarantine(entity).read(batch)) is None:
             return
-        rows = lower_names(rows)
         if SOURCE_FILE not in rows.columns:
             rows = rows.withColumn(SOURCE_FILE, F.lit(batch))
-        repair = HeaderRepair(blank_missing(rows, [name for name in rows.columns if name != SOURCE_FILE]))
+        repair = HeaderRepair(with_missing_as_null(rows))
         together(
             lake.spark,
             lambda: lake.recovered(entity).append(repair.rows(), batch),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chartlake.entities import ENTITIES, OTHER, SOURCE_FILE, SOURCE_HEADER
 from chartlake.functions.names import QUARANTINE_TAG, SILVER_TAG, entity_named_in, tagged_name
-from chartlake.operators.columns import blank_missing, lower_names, union_labelled
+from chartlake.operators.columns import blank_missing, stored_source_file, union_labelled, with_missing_as_null
 from chartlake.operators.files import as_columns, column_names, file_records, has_missing_cell, with_storable_names
 from chartlake.operators.routing import QUARANTINE, SILVER, destination, has_null, routing_counts
 from chartlake.session import in_parallel
@@ -28,7 +28,7 @@ def route_table(rows: DataFrame, lake: Lake, entity: str, batch: str, is_bad: Co
 
     By default a row is bad if it has a missing cell. Pass `breaks_any(rules)` to be stricter.
     """
-    rows = blank_missing(lower_names(rows))
+    rows = with_missing_as_null(rows)
     if is_bad is None:
         is_bad = has_null(rows, [name for name in rows.columns if name != SOURCE_FILE])
     _write_sides(rows, is_bad, lake, entity, batch)
@@ -94,7 +94,7 @@ def stored_rows_per_file(lake: Lake, side: str) -> DataFrame:
     """Per `entity` and `file_key`, the `rows` that now lie in clean Silver or in Quarantine."""
     store = lake.clean if side == SILVER else lake.quarantine
     stored = union_labelled({entity: store(entity).read_as(f"{SOURCE_FILE} string") for entity in (*ENTITIES, OTHER)})
-    return stored.groupBy("entity", F.col(SOURCE_FILE).alias("file_key")).agg(F.count("*").alias("rows"))
+    return stored.groupBy("entity", stored_source_file().alias("file_key")).agg(F.count("*").alias("rows"))
 
 
 def _write_sides(rows: DataFrame, is_bad: Column, lake: Lake, entity: str, batch: str) -> None:

@@ -4,28 +4,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chartlake.operators.columns import blank_missing, lower_names
+from chartlake.operators.columns import with_missing_as_null
+from chartlake.operators.partitions import spread
 from chartlake.operators.repair import HeaderRepair
 from chartlake.sources.lake import Lake
-from chartlake.sources.scans import CSV_READ_OPTIONS
+from chartlake.sources.scans import CSV_READ_OPTIONS, file_stream
 from chartlake.sources.scratch import materialize
 from chartlake.stages.routing import route_files, routing_log
 from chartlake.streaming.runner import start_stream
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
-# By default Spark ignores a file that is a week older than the newest one it has seen.
-_ANY_AGE = {"maxFileAge": "36500d"}
 
-
-def route_uploads(lake: Lake, every: str | None = None, max_bytes_per_batch: int = 2**40) -> StreamingQuery:
+def route_uploads(lake: Lake, every: str | None = None) -> StreamingQuery:
     """Route each file in `bronze/uploads` and `bronze/packs` once, soon after it lands."""
-    options = {**_ANY_AGE, "maxBytesPerTrigger": str(max_bytes_per_batch)}
-    reader = lake.spark.readStream.options(**options)
-    packs = reader.schema("file_key string, content string").parquet((lake.bronze_packs().folder / "*").path)
-    uploads = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load((lake.bronze_uploads() / "*").path)
+    spark = lake.spark
+    packs = file_stream(spark, "file_key string, content string").parquet((lake.bronze_packs().folder / "*").path)
+    uploads = file_stream(spark, _BINARY_FILE_SCHEMA).load((lake.bronze_uploads() / "*").path, "binaryFile")
     files = packs.union(uploads.select("path", F.col("content").cast("string")))
-    return start_stream(files, lake, "uploads", lambda rows, batch: route_files(rows, lake, batch), every)
+
+    def route(rows: DataFrame, batch: str) -> None:
+        route_files(spread(rows, "file_key"), lake, batch)
+
+    return start_stream(files, lake, "uploads", route, every)
 
 
 def route_new_uploads(lake: Lake) -> None:
@@ -43,7 +44,7 @@ def route_announced(notices: DataFrame, files: DataFrame, lake: Lake, every: str
         fresh = materialize(announced.distinct().join(routing_log(lake), "file_key", "left_anti"))
         # Keys start with their landing time, so their range lets the scan skip the content of old files.
         lowest, highest = fresh.agg(F.min("file_key"), F.max("file_key")).first()
-        nearby = files.where(F.col("file_key").between(lowest, highest))
+        nearby = spread(files.where(F.col("file_key").between(lowest, highest)), "file_key")
         route_files(nearby.join(fresh, "file_key", "left_semi"), lake, batch)
 
     keys = notices.select(F.explode("records.object_key").alias("file_key")).dropna()
@@ -61,9 +62,9 @@ def drain_quarantine(lake: Lake, entity: str) -> None:
     waiting = quarantine.batches()
     if not waiting:
         return
-    reader = lake.spark.readStream.schema(quarantine.read(waiting[0]).schema)
-    rows = reader.options(**CSV_READ_OPTIONS, **_ANY_AGE, enforceSchema="false").csv((quarantine.folder / "*").path)
-    repaired = HeaderRepair(blank_missing(lower_names(rows))).rows()
+    reader = file_stream(lake.spark, quarantine.read(waiting[0]).schema)
+    rows = reader.options(**CSV_READ_OPTIONS, enforceSchema="false").csv((quarantine.folder / "*").path)
+    repaired = HeaderRepair(with_missing_as_null(rows)).rows()
     start_stream(repaired, lake, f"drain-{entity}", lake.recovered(entity).append).awaitTermination()
     for batch in waiting:
         quarantine.retire(batch, lake.archive(entity))

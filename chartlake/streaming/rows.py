@@ -1,14 +1,12 @@
-"""Streams that pass rows on: routing, dropping resends, and matching observations to visits."""
+"""Streams that pass a feed's rows on: routing them, and dropping resends."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chartlake.entities import DATA_COLUMNS, ENCOUNTERS, OBSERVATIONS, SOURCE_FILE
+from chartlake.entities import DATA_COLUMNS, SOURCE_FILE
 from chartlake.functions.cells import any_missing
-from chartlake.functions.times import SECONDS_PER_DAY, epoch_seconds
-from chartlake.operators.columns import blank_missing, empty_table
-from chartlake.operators.profiling import heavy_keys
+from chartlake.operators.columns import blank_missing
 from chartlake.operators.routing import routing_counts
 from chartlake.session import together
 from chartlake.sources.lake import Lake
@@ -16,9 +14,6 @@ from chartlake.sources.stores import BatchStore
 from chartlake.stages.routing import route_table
 from chartlake.streaming.runner import start_stream, stateful_sink
 
-# The share of all observations from which an encounter counts as hot.
-HOT_SHARE = 0.01
-
 
 def route_rows(stream: DataFrame, lake: Lake, entity: str, every: str | None = None) -> StreamingQuery:
     """Route a raw feed to Silver and Quarantine, and log each batch's counts in `logs/<entity>_batches`."""
@@ -50,70 +45,3 @@ def drop_resends(stream: DataFrame, lake: Lake, entity: str, every: str | None =
     seen = blank_missing(stream.select(*columns)).withColumn("seen", batch_time)
     new = seen.groupBy(*columns).agg(F.min("seen").alias("seen")).where(F.col("seen") == batch_time).drop("seen")
     return start_stream(new, lake, f"distinct-{entity}", stateful_sink(first_sightings(lake, entity)), every, "update")
-
-
-def matched_observations(lake: Lake) -> BatchStore:
-    """Where `match_encounters` writes."""
-    return lake.store(f"silver/{OBSERVATIONS}/with_visit")
-
-
-def match_encounters(
-    observations: DataFrame,
-    encounters: DataFrame,
-    lake: Lake,
-    every: str | None = None,
-    within_days: int = 14,
-    history: DataFrame | None = None,
-) -> StreamingQuery:
-    """Pair each observation with the rows of its encounter that landed within some days, before or after.
-
-    Both feeds come in landing order, so watermarks let Spark forget rows that can no longer match.
-
-    A stateful join cannot split a hot key at run time. Give past observations as `history`: those
-    of an encounter that dominates it are spread over all partitions, and the encounter is held in each.
-    """
-    hot_visits, width = _hot_visits(lake, history)
-    salts = F.when(F.col("visit").isin(hot_visits), width).otherwise(1)
-    salt = F.pmod(F.hash("id", "code", "value", F.spark_partition_id()), salts)
-    measured = _join_side(observations, OBSERVATIONS, "encounter", "measured").select(
-        "visit", "measured", "id", "patient", "code", "value", F.coalesce(salt, F.lit(0)).alias("salt")
-    )
-    visits = _join_side(encounters, ENCOUNTERS, "id", "visited").withColumnRenamed("code", "visit_code")
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    visits = visits.select("visit", "visited", "visit_code", "facility", every_salt.alias("salt"))
-
-    # The bound that expires state has an hour to spare, because interval arithmetic follows daylight saving.
-    bound = F.expr(f"INTERVAL {within_days * 24 + 1} HOURS")
-    apart = F.abs(F.unix_micros("measured") - F.unix_micros("visited"))
-    pairs = (
-        measured.withWatermark("measured", "1 day")
-        .join(visits.withWatermark("visited", "1 day"), ["visit", "salt"])
-        .where(F.col("measured").between(F.col("visited") - bound, F.col("visited") + bound))
-        .where(apart <= within_days * SECONDS_PER_DAY * 1_000_000)
-        .select("id", F.col("visit").alias("encounter"), "patient", "code", "value", "visit_code", "facility")
-    )
-    return start_stream(pairs, lake, "match-encounters", stateful_sink(matched_observations(lake)), every)
-
-
-def _hot_visits(lake: Lake, history: DataFrame | None) -> tuple[list[str], int]:
-    """The encounter ids to spread, about a hundred at most, and over how many keys.
-
-    The choice is stored at the first start, because the join's state depends on it.
-    """
-    spark = lake.spark
-    past = empty_table(spark, "encounter string") if history is None else history
-    heavy = heavy_keys(blank_missing(past, ["encounter"]), "encounter", HOT_SHARE)
-    width = F.lit(int(spark.conf.get("spark.sql.shuffle.partitions"))).alias("width")
-    stored = lake.table("state/hot_visits").update("first-start", lambda _: heavy.select("encounter", width)).collect()
-    return [row.encounter for row in stored], max((row.width for row in stored), default=1)
-
-
-def _join_side(feed: DataFrame, entity: str, key: str, time: str) -> DataFrame:
-    """The rows with a key, which is copied to `visit`, and with `landed_at` as an instant for the watermark.
-
-    Join columns are declared non-null. Left to itself, Spark infers that only in batches that
-    have rows, and then refuses its own state after a restart on an empty batch.
-    """
-    rows = blank_missing(feed, DATA_COLUMNS[entity]).dropna(subset=key)
-    instant = F.coalesce(F.timestamp_seconds(epoch_seconds("landed_at")), F.timestamp_seconds(F.lit(0)))
-    return rows.withColumns({"visit": F.coalesce(key, F.lit("")), time: instant})

@@ -34,19 +34,6 @@ def start_stream(
     return writer.foreachBatch(on_batch).trigger(**trigger).start()
 
 
-def cached(process: Callable[[DataFrame, str], object]) -> Callable[[DataFrame, str], None]:
-    """Wrap a `process` that reads its micro-batch several times, so that the source is read once."""
-
-    def process_cached(rows: DataFrame, batch: str) -> None:
-        rows.persist()
-        try:
-            process(rows, batch)
-        finally:
-            rows.unpersist()
-
-    return process_cached
-
-
 def stateful_sink(store: BatchStore) -> Callable[[DataFrame, str], None]:
     """A `process` that appends the output of a stateful stream.
 

@@ -12,19 +12,23 @@ from chartlake.entities import DATA_COLUMNS, ENCOUNTERS, ENTITIES, OBSERVATIONS,
 from chartlake.functions.cells import present, to_reading, to_time
 from chartlake.functions.tiers import risk_tier, round_metric
 from chartlake.functions.times import SECONDS_PER_HOUR, seconds_between
-from chartlake.operators.columns import blank_missing, union_evolving, union_labelled, with_computed
+from chartlake.operators.columns import blank_missing, union_labelled, with_computed
 from chartlake.operators.joins import lookup, merge_by_key
 from chartlake.operators.ordered import OrderedGroups, before
+from chartlake.operators.partitions import spread
 from chartlake.operators.payloads import parse_payloads
 from chartlake.operators.repair import as_silver
 from chartlake.operators.summary import GOLD_NAMES, add_figures, mean_vital, observation_stats, value_figures
 from chartlake.sources.lake import Lake
+from chartlake.sources.scratch import cached, materialize
 from chartlake.sources.stores import BatchStore, SnapshotTable
 from chartlake.stages.gold import refresh_gold
-from chartlake.streaming.runner import cached, start_stream
+from chartlake.streaming.runner import start_stream
 
 FAILED_VALUE = -999.0
 
+_CAPTURED = ("payload_id", "received_at", "payload")
+
 
 def maintain_gold(
     patients: DataFrame, observations: DataFrame, encounters: DataFrame, lake: Lake, every: str | None = None
@@ -37,9 +41,10 @@ def maintain_gold(
     }
 
     def refresh(rows: DataFrame, batch: str) -> None:
-        refresh_gold(lake, batch, *(rows.where(F.col("entity") == entity) for entity in ENTITIES))
+        with cached(rows):
+            refresh_gold(lake, batch, *(rows.where(F.col("entity") == entity) for entity in ENTITIES))
 
-    return start_stream(union_labelled(feeds), lake, "gold", cached(refresh), every)
+    return start_stream(union_labelled(feeds), lake, "gold", refresh, every)
 
 
 def live_tier_counts(lake: Lake) -> SnapshotTable:
@@ -62,9 +67,8 @@ def maintain_tier_counts(
         live_tier_counts(lake).update(load, lambda _: counts)
 
     def add_batch(rows: DataFrame, batch: str) -> None:
-        publish(
-            batch, observation_stats(rows).drop("total_observations").withColumn("patient_rows", F.lit(0).cast("long"))
-        )
+        figures = materialize(observation_stats(rows).drop("total_observations"))
+        publish(batch, figures.withColumn("patient_rows", F.lit(0).cast("long")))
 
     if not live_tier_counts(lake).has(PATIENTS):
         listed = _silver(patients, PATIENTS).groupBy("patient").agg(F.count("*").alias("patient_rows"))
@@ -81,8 +85,8 @@ def tier_alerts(lake: Lake) -> BatchStore:
 def alert_on_tier_change(observations: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Append an alert for each landing that moves a key's mean reading into another tier.
 
-    Rows come in landing order, and those of one landing in one batch. A batch may hold many
-    landings; each is judged on its own, against the totals stored by earlier batches.
+    Micro-batches follow each other in landing order and do not split a landing. A batch may hold
+    many landings; each is judged on its own, against the totals stored by earlier batches.
     """
     totals = lake.table("state/reading_totals")
 
@@ -92,9 +96,8 @@ def alert_on_tier_change(observations: DataFrame, lake: Lake, every: str | None
         landings = rows.groupBy("patient", "landed_at").agg(*value_figures(F.col("reading")))
         steps = OrderedGroups.of(landings, ["patient"], ["landed_at"])
         tier_alerts(lake).append(_tier_changes(steps, totals.read()), batch)
-        totals.update(
-            batch, lambda stored: merge_by_key(stored, steps.rows.drop("landed_at"), ["patient"], add_figures)
-        )
+        figures = steps.rows.drop("landed_at")
+        totals.update(batch, lambda stored: merge_by_key(stored, figures, ["patient"], add_figures))
 
     readings = with_computed(observations, reading=to_reading("value"))
     rows = readings.select(present("patient").alias("patient"), "landed_at", "reading").dropna()
@@ -102,26 +105,25 @@ def alert_on_tier_change(observations: DataFrame, lake: Lake, every: str | None
 
 
 def _tier_changes(steps: OrderedGroups, stored: DataFrame | None) -> DataFrame:
+    """The steps after which a key's tier is not what it was before them."""
     running = steps.annotate(sum_before=before(F.sum, "value_sum"), count_before=before(F.sum, "value_count")).rows
-    running = running.fillna(0, ["sum_before", "count_before"])
+    sum_before, count_before = F.zeroifnull("sum_before"), F.zeroifnull("count_before")
     if stored is not None:
-        past = stored.select("patient", F.col("value_sum").alias("past_sum"), F.col("value_count").alias("past_count"))
-        running = lookup(running, past, "patient").fillna(0, ["past_sum", "past_count"]).withColumns(
-            {
-                "sum_before": F.col("sum_before") + F.col("past_sum"),
-                "count_before": F.col("count_before") + F.col("past_count"),
-            }
-        )
-    readings = F.col("count_before") + F.col("value_count")
-    mean = round_metric((F.col("sum_before") + F.col("value_sum")) / readings)
-    changes = running.select(
+        past = stored.withColumnsRenamed({"value_sum": "past_sum", "value_count": "past_count"})
+        running = lookup(running, past, "patient")
+        sum_before, count_before = sum_before + F.zeroifnull("past_sum"), count_before + F.zeroifnull("past_count")
+    readings = count_before + F.col("value_count")
+    means = with_computed(
+        running,
+        old_mean=round_metric(F.try_divide(sum_before, count_before)),
+        new_mean=round_metric((sum_before + F.col("value_sum")) / readings),
+    )
+    changes = means.select(
         "patient",
         "landed_at",
-        F.when(
-            F.col("count_before") > 0, risk_tier(round_metric(F.try_divide("sum_before", "count_before")))
-        ).alias("from_tier"),
-        risk_tier(mean).alias("to_tier"),
-        mean.alias("avg_vital_value"),
+        F.when(F.col("old_mean").isNotNull(), risk_tier("old_mean")).alias("from_tier"),
+        risk_tier("new_mean").alias("to_tier"),
+        F.col("new_mean").alias("avg_vital_value"),
         readings.alias("readings"),
     )
     return changes.where(~F.col("from_tier").eqNullSafe(F.col("to_tier")))
@@ -139,35 +141,37 @@ def maintain_daily_vitals(
 
     Lateness compares a payload's own two times. A watermark would make it depend on arrival order.
     """
-    parsed = parse_payloads(payloads, "payload_id", "received_at", "payload")
-    usable = with_computed(parsed, measured=to_time("observed_at")).where(
-        present("code").isNotNull() & F.col("measured").isNotNull() & (F.col("value") != FAILED_VALUE)
-    )
     is_late = seconds_between("measured", "received_at") > grace_hours * SECONDS_PER_HOUR
 
-    def add_days(figures: DataFrame) -> DataFrame:
-        return figures.groupBy("day", "code").agg(
-            *(F.sum(name).alias(name) for name in ("on_time", "late", "value_sum")),
-            F.min("min_value").alias("min_value"),
-            F.max("max_value").alias("max_value"),
-        )
-
     def add_batch(rows: DataFrame, batch: str) -> None:
-        lake.store("rejected/late_payloads").append(
-            rows.where(is_late).select("payload_id", "received_at", "payload"), batch
-        )
-        figures = rows.select(
-            F.col("measured").cast("date").alias("day"),
-            "code",
-            (~is_late).cast("long").alias("on_time"),
-            is_late.cast("long").alias("late"),
-            *(F.when(~is_late, F.col("value")).alias(name) for name in ("value_sum", "min_value", "max_value")),
-        )
-        daily_vitals(lake).update(
-            batch, lambda stored: add_days(figures if stored is None else union_evolving([stored, figures]))
-        )
-
-    return start_stream(usable, lake, "daily-vitals", cached(add_batch), every)
+        with cached(_usable_payloads(spread(rows, "payload_id"))) as usable:
+            lake.store("rejected/late_payloads").append(usable.where(is_late).select(*_CAPTURED), batch)
+            figures = usable.select(
+                F.col("measured").cast("date").alias("day"),
+                "code",
+                (~is_late).cast("long").alias("on_time"),
+                is_late.cast("long").alias("late"),
+                *(F.when(~is_late, F.col("value")).alias(name) for name in ("value_sum", "min_value", "max_value")),
+            )
+            daily_vitals(lake).update(batch, lambda stored: _add_days(stored, figures))
+
+    return start_stream(payloads, lake, "daily-vitals", add_batch, every)
+
+
+def _usable_payloads(captured: DataFrame) -> DataFrame:
+    """The payloads with a `code`, a valid `measured` time and a `value` that is no failed measurement."""
+    parsed = parse_payloads(captured, *_CAPTURED)
+    rows = parsed.select(*_CAPTURED, present("code").alias("code"), to_time("observed_at").alias("measured"), "value")
+    return rows.dropna(subset=["code", "measured"]).where(F.col("value") != FAILED_VALUE)
+
+
+def _add_days(stored: DataFrame | None, figures: DataFrame) -> DataFrame:
+    rows = figures if stored is None else stored.unionByName(figures)
+    return rows.groupBy("day", "code").agg(
+        *(F.sum(name).alias(name) for name in ("on_time", "late", "value_sum")),
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
+    )
 
 
 def _silver(raw: DataFrame, entity: str) -> DataFrame:

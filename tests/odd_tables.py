@@ -196,9 +196,8 @@ class _Maker:
                 for _ in range(self.pick([0, 1, 1, 3]))
             ]
             records = self.pick([named, named, named, named + named, [*named, None], None])
-            notices += [
-                {"event_id": number, "event_time": self.pick(LANDINGS), "records": records}
-            ] * self.pick([1, 1, 2])
+            notice = {"event_id": number, "event_time": self.pick(LANDINGS), "records": records}
+            notices += [notice] * self.pick([1, 1, 2])
         return notices
 
     def payloads(self) -> list[dict]:
@@ -212,11 +211,8 @@ class _Maker:
             members |= self.pick([{}, {}, {"ID": "other", "more": {"id": "nested"}}, {"code": 5}, {"units": 'é"\\\n'}])
             members.pop(self.pick([*members, *range(20)]), None)
             payloads.append(self.pick(["", " \n"]) + json.dumps(members, indent=self.pick([None, 1])))
-            times.append(
-                measured + self.pick(
-                    [timedelta(0), timedelta(hours=24), timedelta(hours=24, microseconds=1), -timedelta(1)]
-                )
-            )
+            delays = [timedelta(0), timedelta(hours=24), timedelta(hours=24, microseconds=1), -timedelta(1)]
+            times.append(measured + self.pick(delays))
         return [
             {"payload_id": number, "received_at": time, "payload": text}
             for number, (time, text) in enumerate(zip(times, payloads))

@@ -2,9 +2,10 @@
 
 import math
 import os
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import duckdb
@@ -60,6 +61,19 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def deliver_in_waves(data_dir: str, folder: Path, cutoffs: Sequence[date], at_once: Sequence[str] = ()) -> Iterator[str]:
+    """Copy the raw tables to a folder as time passes, one more file per table and period, and yield after each."""
+    days = [datetime(day.year, day.month, day.day) for day in cutoffs]
+    for wave in range(len(days) + 1):
+        for name, schema in ARROW_SCHEMAS.items():
+            time = next(field.name for field in schema if field.type == _TIME)
+            rows = read_table(data_dir, name)
+            due = [row for row in rows if wave == (0 if name in at_once else bisect_right(days, row[time]))]
+            (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
+            pq.write_table(pa.Table.from_pylist(due, schema), folder / f"{name}.parquet" / f"wave-{wave}.parquet")
+        yield str(folder)
+
+
 def read_table(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
@@ -92,9 +106,8 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
 def assert_matches_spec(job, result: DataFrame, data_dir: str) -> None:
     """The result has the columns, types and rows of the job's `.sql` file."""
     expected = duckdb_over(data_dir).sql(spec_sql(job))
-    assert [(name, _DUCKDB_TYPES[kind]) for name, kind in result.dtypes] == list(
-        zip(expected.columns, map(str, expected.types))
-    )
+    expected_types = list(zip(expected.columns, map(str, expected.types)))
+    assert [(name, _DUCKDB_TYPES[kind]) for name, kind in result.dtypes] == expected_types
     assert_same_rows(result.collect(), expected.fetchall())
 
 

@@ -32,9 +32,8 @@ def read_slowly(text):
     if state == "quoted" or not lines:
         return None
     header, *records = lines
-    if "" in header or len({name.lower() for name in header}) < len(header) or any(
-        len(line) > len(header) for line in records
-    ):
+    has_bad_name = "" in header or len({name.lower() for name in header}) < len(header)
+    if has_bad_name or any(len(line) > len(header) for line in records):
         return None
     padded = ((line + [""] * len(header))[: len(header)] for line in records)
     return header, [[None if cell in MISSING_SPELLINGS else cell for cell in line] for line in padded]
@@ -64,6 +63,10 @@ def test_huge_fields_and_files_do_not_overflow_the_stack(spark):
     header = ["id", "note"]
     assert parse(spark, texts) == [(header, [["1", note.replace('""', '"')]]), (header, [["1", "x"]] * 50_000), None]
 
+    plain = "é😀 " * 300_000
+    texts = [f"id,note\n1,{plain}\n", f'id,note\n1,{plain}"\n']
+    assert parse(spark, texts) == [(header, [["1", plain]]), (header, [["1", plain + '"']])]
+
 
 def test_each_kind_of_damage_is_named(spark):
     table = spark.createDataFrame(

@@ -25,9 +25,8 @@ SMALL_CLUSTER = {
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, how):
     rows = spark.range(0, 60_000, numPartitions=8).select(
-        F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key"), F.sha1(
-            F.col("id").cast("string")
-        ).alias("text")
+        F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key"),
+        F.sha1(F.col("id").cast("string")).alias("text"),
     )
     table = spark.range(0, 3_000).groupBy((F.col("id") % 1_000).alias("key")).count()
 

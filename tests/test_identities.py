@@ -22,9 +22,8 @@ def edit_distance(left: str, right: str) -> int:
 def near_duplicates_slowly(data_dir: str) -> list[tuple]:
     people = defaultdict(set)
     usable = "patient || first || last IS NOT NULL AND born NOT IN ('1900-01-01', '2099-12-31')"
-    for patient, born, first, last in query(
-        data_dir, f"SELECT patient, born, first, last FROM patient_rows WHERE {usable}"
-    ):
+    rows = query(data_dir, f"SELECT patient, born, first, last FROM patient_rows WHERE {usable}")
+    for patient, born, first, last in rows:
         people[born].add((patient, first.strip(" ").lower(), last.strip(" ").lower()))
     closest = {}
     for born_together in people.values():

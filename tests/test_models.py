@@ -49,9 +49,8 @@ def test_segments_are_tight_and_use_exact_medians(spark, generated):
     distances = ((points.to_numpy()[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
     assert list(centres.index) == [0, 1, 2, 3, 4]
     assert (distances.argmin(axis=1) == result.segment).mean() >= 0.95
-    assert distances[np.arange(len(result)), result.segment].sum() <= 0.5 * (
-        (points - points.mean()) ** 2
-    ).to_numpy().sum()
+    to_overall_mean = ((points - points.mean()) ** 2).to_numpy().sum()
+    assert distances[np.arange(len(result)), result.segment].sum() <= 0.5 * to_overall_mean
 
 
 def test_fewer_distinct_patients_than_segments(spark):
@@ -136,10 +135,8 @@ def test_planted_faults_make_uploads_stand_out_for_the_right_reason(spark, gener
 
     # Each fault is made up for this test and planted in one upload.
     def scaled(row, factor):
-        return {
-            **row,
-            "value": str(float(row["value"]) * factor),
-        } if (row["value"] or "").replace(".", "", 1).isdigit() else row
+        is_plain_number = (row["value"] or "").replace(".", "", 1).isdigit()
+        return {**row, "value": str(float(row["value"]) * factor)} if is_plain_number else row
 
     plants = {
         "missing_units": lambda number, row: [{**row, "units": None} if number % 3 == 0 else row],

@@ -30,9 +30,8 @@ def test_only_exact_sentinels_and_nulls_become_zero(spark):
 
 
 def test_a_table_gets_one_repair_never_both(spark):
-    assert rows_of(
-        repair_by_schema(spark.createDataFrame([(None, None)], "patient string, VALUE string"))
-    ) == [(None, "0")]
+    measurements = spark.createDataFrame([(None, None)], "patient string, VALUE string")
+    assert rows_of(repair_by_schema(measurements)) == [(None, "0")]
     others = spark.createDataFrame([(None, None, None)], "patient string, city string, age int")
     assert rows_of(repair_by_schema(others)) == [("Unknown", "Unknown", None)]
     assert rows_of(fill_unknown(others, ["city"])) == [(None, "Unknown", None)]

@@ -35,9 +35,8 @@ def test_each_copy_of_a_row_has_its_own_chance(spark):
     rows = spark.range(90_000).select(F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("n"))
     sample = rows_of(sample_exactly(rows, 600, seed=1))
     assert len(sample) == 600 and 150 < sample.count((-1,)) < 250
-    assert sample == rows_of(sample_exactly(reshuffled(rows), 600, seed=1)) != rows_of(
-        sample_exactly(rows, 600, seed=2)
-    )
+    assert sample == rows_of(sample_exactly(reshuffled(rows), 600, seed=1))
+    assert sample != rows_of(sample_exactly(rows, 600, seed=2))
 
 
 def test_a_sample_can_take_everything_but_no_more(spark):
@@ -58,11 +57,12 @@ def test_a_fraction_is_even_and_repeatable(spark, generated):
 
 
 @pytest.mark.parametrize(
-    "entity, rates", [
+    "entity, rates",
+    [
         ("observations", {"sentinel": 0.02}),
         ("patients", {"missing_key": 0.01, "future_date": 0.01}),
         ("encounters", {}),
-    ]
+    ],
 )
 def test_faults_come_at_their_rates_touch_nothing_else_and_are_caught(spark, generated, entity, rates):
     source = read_feed(spark, generated, entity)
