@@ -37,11 +37,11 @@ def split_fields(line: Cell) -> Column:
     return F.when(line.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(line, ","))
 
 
-def lines_fit(content: Cell, width: Column) -> Column:
-    """Whether every quoted field is closed properly and no line has more than `width` fields."""
+def lines_fit(content: Cell, width: Column | None = None) -> Column:
+    """Whether every quoted field is closed properly and no line has more than `width` fields, if that is given."""
     pattern = F.concat(
         F.lit(rf"\A{_BYTE_ORDER_MARK}(?:{_FIELD}(?:,{_FIELD}){{0,"),
-        (width - 1).cast("string"),
+        F.lit("") if width is None else (width - 1).cast("string"),
         F.lit(rf"}}+{_LINE_END})*+\z"),
     )
     return F.rlike(column(content), pattern)

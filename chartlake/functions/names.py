@@ -23,8 +23,9 @@ def entity_of(path: Cell) -> Column:
     return F.coalesce(*(F.when(name.contains(entity), entity) for entity in ENTITIES), F.lit(OTHER))
 
 
-def entity_named_in(name: str) -> str:
-    """`entity_of` for a single batch name."""
+def entity_named_in(path: str) -> str:
+    """`entity_of` for a single path or batch name."""
+    name = path.rpartition("/")[2]
     return next((entity for entity in ENTITIES if entity in name), OTHER)
 
 

@@ -12,7 +12,7 @@ from chartlake.sources.lake import Lake
 from chartlake.stages.gold import rebuild_gold
 from chartlake.stages.recovery import append_repaired, retire_recovered
 from chartlake.stages.routing import route_landed_batches, unusable_files
-from chartlake.streaming.files import route_new_uploads
+from chartlake.streaming.files import route_new_files
 
 logger = logging.getLogger(__name__)
 
@@ -20,7 +20,7 @@ RISK_TABLE = "risk_segmentation"
 
 STAGES = {
     "route_batches": route_landed_batches,
-    "route_uploads": route_new_uploads,
+    "route_files": route_new_files,
     "repair": append_repaired,
     "clear_quarantine": retire_recovered,
     "gold": rebuild_gold,

@@ -16,6 +16,11 @@ from chartlake.functions.names import entity_of
 from chartlake.operators.columns import with_computed
 from chartlake.operators.schemas import fitting_types
 
+# Why a file is broken.
+NO_HEADER = "no_header"
+BAD_HEADER = "bad_header"
+BAD_RECORD = "bad_record"
+
 # Column names become a schema, so their number is checked before they are collected.
 MAX_COLUMNS = 10_000
 
@@ -35,9 +40,9 @@ def with_headers(files: DataFrame) -> DataFrame:
     files = files.withColumn("header", split_fields("_line")).withColumn("names", F.transform("header", F.lower))
     width = F.size("header")
     problem = (
-        F.when(F.col("_line") == "", "no_header")
-        .when(F.array_contains("header", "") | (F.size(F.array_distinct("names")) < width), "bad_header")
-        .when(~lines_fit("content", width), "bad_record")
+        F.when(F.col("_line") == "", NO_HEADER)
+        .when(F.array_contains("header", "") | (F.size(F.array_distinct("names")) < width), BAD_HEADER)
+        .when(~lines_fit("content", width), BAD_RECORD)
     )
     return with_computed(files, problem=problem).drop("_line")
 
@@ -63,8 +68,13 @@ def has_missing_cell() -> Column:
     return F.exists("cells", lambda cell: cell.isNull())
 
 
+def storable_name(name: str) -> str:
+    """A header name with a leading underscore doubled. Single ones are reserved for the lake's own columns."""
+    return f"_{name}" if name.startswith("_") else name
+
+
 def with_storable_names(records: DataFrame) -> DataFrame:
-    """Double a leading underscore in `names`. Single ones are reserved for the lake's own columns."""
+    """`storable_name` for each of the `names`."""
     return records.withColumn("names", F.transform("names", lambda name: F.regexp_replace(name, "^_", "__")))
 
 

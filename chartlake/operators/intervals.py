@@ -1,4 +1,4 @@
-"""Whether moments fall within any of their key's intervals, without pairing each with each."""
+"""Intervals of time per key: merging them, and finding the moments they hold, without pairing each with each."""
 
 from collections.abc import Sequence
 
@@ -11,6 +11,21 @@ from chartlake.operators.ordered import OrderedGroups, before
 from chartlake.sources.scratch import materialize
 
 
+def with_run_start(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add `run_start`: the start of the unbroken run of overlapping or touching intervals that a row is part of.
+
+    Intervals run from `start` to `stop`, and no two of a key start together.
+    """
+    opens_run = F.col("reach").isNull() | (F.col("start") > F.col("reach"))
+    runs = (
+        OrderedGroups.of(intervals, keys, ["start"])
+        .annotate(reach=before(F.max, "stop"))
+        .annotate(run_start=before(F.max, F.when(opens_run, F.col("start"))))
+        .rows
+    )
+    return runs.withColumn("run_start", F.when(opens_run, F.col("start")).otherwise(F.col("run_start"))).drop("reach")
+
+
 def count_by_coverage(moments: DataFrame, intervals: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Count the `rows` of moments per `by` and by whether an interval of their key holds their `time`.
 

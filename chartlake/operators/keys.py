@@ -1,8 +1,11 @@
 """Checking patient references against the patients table. Missing cells are expected as null."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from chartlake.operators.columns import union_evolving
 from chartlake.operators.joins import lookup
+from chartlake.operators.ordered import OrderedGroups, Span, after
 
 
 def listed_keys(patients: DataFrame) -> DataFrame:
@@ -13,3 +16,40 @@ def listed_keys(patients: DataFrame) -> DataFrame:
 def orphans(rows: DataFrame, patients: DataFrame) -> DataFrame:
     """The rows whose patient is null or not listed, which the Gold join drops without a word."""
     return lookup(rows, listed_keys(patients), "patient", "left_anti")
+
+
+def with_meant_key(unlisted: DataFrame, listed: DataFrame, min_length: int) -> DataFrame:
+    """Add to unlisted `patient` keys an `outcome`, and the `listed_patient` that was meant if only one can be.
+
+    A key is `respelled` if it equals a listed one but for case and outer spaces. Failing that, it is
+    `completed` if it has `min_length` characters or more and a listed key begins with it. In sorted
+    order such keys directly follow it, so the next two listed keys decide and no pairs are formed.
+    """
+    spelling = F.lower(F.trim("patient")).alias("spelling")
+    spellings = (
+        union_evolving([listed.select(spelling, F.col("patient").alias("key")), unlisted.select(spelling)])
+        .groupBy("spelling")
+        .agg(F.min("key").alias("key"), F.count("key").alias("keys"))
+        .withColumn("stem", F.substring("spelling", 1, min_length))
+    )
+
+    def next_listed(*fields: Column | str) -> Span:
+        return after(F.min, F.when(F.col("keys") > 0, F.struct("spelling", *fields)))
+
+    neighbours = (
+        OrderedGroups.of(spellings, ["stem"], ["spelling"])
+        .annotate(next=next_listed("key", "keys"))
+        .annotate(second=next_listed(F.col("next.spelling").alias("follower")))
+        .rows
+    )
+    is_completed = F.startswith("next.spelling", "spelling")
+    has_rival = (F.col("next.keys") > 1) | F.startswith("second.follower", "spelling")
+    outcome = (
+        F.when(F.col("keys") == 1, "respelled")
+        .when((F.col("keys") > 1) | (is_completed & has_rival), "ambiguous")
+        .when(is_completed, "completed")
+        .otherwise("unmatched")
+    )
+    meant = F.when(outcome.isin("respelled", "completed"), F.coalesce("key", "next.key"))
+    verdicts = neighbours.select("spelling", outcome.alias("outcome"), meant.alias("listed_patient"))
+    return lookup(unlisted.select("*", spelling), verdicts, "spelling").drop("spelling")

@@ -8,6 +8,7 @@ to stored figures without reading old rows again.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartlake.entities import DATA_COLUMNS, ENCOUNTERS, OBSERVATIONS
 from chartlake.functions.cells import to_number, to_reading
 from chartlake.functions.tiers import round_metric
 from chartlake.operators.columns import union_evolving
@@ -93,15 +94,38 @@ def patient_360(patients: DataFrame, observations: DataFrame, encounters: DataFr
     return fill_metric_defaults(summary)
 
 
+def strict_figures(observations: DataFrame, encounters: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each key's observation and encounter figures from raw rows: repeats count once, and only readings are averaged."""
+    distinct = {
+        entity: rows.select(*DATA_COLUMNS[entity]).dropna(subset="patient").distinct()
+        for entity, rows in ((OBSERVATIONS, observations), (ENCOUNTERS, encounters))
+    }
+    return observation_stats(distinct[OBSERVATIONS], to_reading("value")), encounter_counts(distinct[ENCOUNTERS])
+
+
 def strict_patient_360(patients: DataFrame, observations: DataFrame, encounters: DataFrame) -> DataFrame:
     """Gold from raw rows, for analysts who need the mean to be right.
 
     Each key appears once, under its latest name. Repeated rows count once, sentinels stay out of
-    the mean, and nothing is filled in. Observations and encounters hold data columns only.
+    the mean, and nothing is filled in.
     """
-    keyed = F.col("patient").isNotNull()
     latest = F.max(F.struct("landed_at", "first", "last", "gender")).alias("latest")
-    current = patients.where(keyed).groupBy("patient").agg(latest).select("patient", "latest.*")
-    stats = observation_stats(observations.where(keyed).distinct(), to_reading("value"))
-    counts = encounter_counts(encounters.where(keyed).distinct())
-    return with_metrics(gold_identity(current), stats, counts).fillna(0, ["total_observations", "total_encounters"])
+    current = patients.dropna(subset="patient").groupBy("patient").agg(latest).select("patient", "latest.*")
+    summary = with_metrics(gold_identity(current), *strict_figures(observations, encounters))
+    return summary.fillna(0, ["total_observations", "total_encounters"])
+
+
+def person_360(people: DataFrame, observations: DataFrame, encounters: DataFrame) -> DataFrame:
+    """The strict metrics per `person_id`, over all the `patient` keys that `people` gives to that person."""
+    stats, counts = strict_figures(observations, encounters)
+    keys = people.join(stats, "patient", "left").join(counts, "patient", "left")
+    totals = keys.groupBy("person_id").agg(
+        F.count("*").alias("key_count"),
+        *(F.sum(name).alias(name) for name in ("value_sum", "value_count", "total_observations", "total_encounters")),
+    )
+    return totals.select(
+        "person_id",
+        "key_count",
+        mean_vital().alias("avg_vital_value"),
+        *(F.zeroifnull(name).alias(name) for name in ("total_observations", "total_encounters")),
+    )

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from chartlake.entities import DATA_COLUMNS, ENTITIES, OBSERVATIONS
 from chartlake.functions.cells import any_missing, to_time
 from chartlake.functions.draws import fingerprint
+from chartlake.functions.names import entity_of
 from chartlake.functions.times import SECONDS_PER_HOUR, seconds_between
 from chartlake.operators.columns import union_labelled
+from chartlake.operators.joins import lookup
 from chartlake.operators.percentiles import percentile, ranked_values, value_counts
 from chartlake.operators.routing import routing_counts
 from chartlake.sources.feeds import ARRIVAL_EVENTS, BRONZE_FILES, read_entity, read_feed
@@ -47,6 +49,34 @@ def arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def resent_files_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each file that repeats the text of an earlier file of its entity, and so puts its records into Gold again.
+
+    It names the first file with that text. Empty files are left out, and only digests are shuffled.
+    """
+    files = read_feed(spark, data_dir, BRONZE_FILES).where(F.col("content") != "")
+    digests = materialize(
+        files.select(
+            "file_key",
+            "landed_at",
+            entity_of("file_key").alias("entity"),
+            F.sha2("content", 256).alias("digest"),
+            F.octet_length("content").alias("content_bytes"),
+        )
+    )
+    text = ["entity", "digest"]
+    first = F.min(F.struct("landed_at", "file_key")).alias("first")
+    repeated = digests.groupBy(*text).agg(first, F.count("*").alias("files")).where(F.col("files") > 1)
+    resent = lookup(digests, repeated, text, "inner")
+    return resent.where(F.col("file_key") != F.col("first.file_key")).select(
+        "file_key",
+        "entity",
+        F.col("first.file_key").alias("first_key"),
+        (seconds_between(F.col("first.landed_at"), "landed_at").cast("double") / SECONDS_PER_HOUR).alias("hours_later"),
+        "content_bytes",
+    )
+
+
 def late_arrival_report(spark: SparkSession, data_dir: str, late_after_hours: float = 336) -> DataFrame:
     """Per observations upload, how long after their measurement rows landed, and how many were late or early."""
     hours = seconds_between(to_time("observed_at"), "landed_at").cast("double") / SECONDS_PER_HOUR

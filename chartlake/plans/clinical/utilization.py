@@ -8,6 +8,7 @@ from chartlake.functions.cells import to_time
 from chartlake.functions.tiers import risk_tier
 from chartlake.functions.times import SECONDS_PER_DAY, month_label, quarter_label, seconds_between
 from chartlake.operators.columns import with_computed
+from chartlake.operators.intervals import with_run_start
 from chartlake.operators.joins import lookup
 from chartlake.operators.ordered import OrderedGroups, after
 from chartlake.operators.partitions import for_sketching
@@ -92,6 +93,28 @@ def readmissions_30_day(spark: SparkSession, data_dir: str, within_days: int = 3
     )
 
 
+def care_episodes(spark: SparkSession, data_dir: str, longest_visit_days: int = 365) -> DataFrame:
+    """Each patient's overlapping or touching visits merged into episodes, so that a transfer counts as one.
+
+    A visit is a distinct patient and start. Rows that stop before they start or last too long are faulty.
+    """
+    rows = with_computed(_timed_encounters(spark, data_dir).dropna(subset="patient"), stop=to_time("stopped_at"))
+    visits = (
+        rows.where(seconds_between("start", "stop").between(0, longest_visit_days * SECONDS_PER_DAY))
+        .groupBy("patient", "start")
+        .agg(F.max("stop").alias("stop"), F.bool_or(F.col("code").isin(*ACUTE_CODES)).alias("is_acute"))
+    )
+    return (
+        with_run_start(visits, ["patient"])
+        .groupBy("patient", F.col("run_start").alias("started_at"))
+        .agg(
+            F.max("stop").alias("stopped_at"),
+            F.count("*").alias("visits"),
+            F.count_if("is_acute").alias("acute_visits"),
+        )
+    )
+
+
 def daily_inpatient_census(spark: SparkSession, data_dir: str, longest_stay_days: int = 365) -> DataFrame:
     """The inpatient stays and patients in each facility at every midnight. Longer stays are taken as faulty."""
     rows = _inpatient_rows(spark, data_dir).dropna(subset=["id", "facility"])

@@ -5,11 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.entities import DATA_COLUMNS, ENCOUNTERS, ENTITIES, OBSERVATIONS, PATIENTS
+from chartlake.entities import DATA_COLUMNS, ENCOUNTERS, ENTITIES, OBSERVATIONS
+from chartlake.functions.tiers import tier_or_no_data
 from chartlake.functions.times import landed_before, waves
 from chartlake.lakehouse import run_lakehouse, run_stages
 from chartlake.operators.reports import with_tier
-from chartlake.operators.summary import SUMMARY_TABLE, strict_patient_360
+from chartlake.operators.summary import SUMMARY_TABLE, person_360, strict_patient_360
+from chartlake.plans.silver.identities import link_patient_identities
 from chartlake.sources.feeds import BRONZE_FILES, read_as_silver, read_entities, read_feed
 from chartlake.sources.lake import Lake
 from chartlake.stages.gold import rebuild_gold, refresh_gold
@@ -28,12 +30,18 @@ def gold_patient_360(
 
 def gold_patient_360_strict(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Replace the strict summary: one row per patient, and no repeats, sentinels or zero fills in the mean."""
-    raw = read_entities(spark, data_dir)
-    observations, encounters = (raw[entity].select(*DATA_COLUMNS[entity]) for entity in (OBSERVATIONS, ENCOUNTERS))
-    strict = strict_patient_360(raw[PATIENTS], observations, encounters)
+    strict = strict_patient_360(**read_entities(spark, data_dir))
     return Lake.open(spark, lake_root).gold(f"{SUMMARY_TABLE}_strict").replace(strict)
 
 
+def gold_person_360(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Replace the strict summary per person, so that someone registered under several keys gets one mean and one tier."""
+    raw = read_entities(spark, data_dir)
+    summary = person_360(link_patient_identities(spark, data_dir), raw[OBSERVATIONS], raw[ENCOUNTERS])
+    tiered = summary.withColumn("health_category", tier_or_no_data("avg_vital_value"))
+    return Lake.open(spark, lake_root).gold("person_360_summary").replace(tiered)
+
+
 def gold_incremental_refresh(
     spark: SparkSession, data_dir: str, lake_root: str | None = None, new_from: date = date(2024, 7, 1)
 ) -> DataFrame:

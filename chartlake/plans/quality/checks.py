@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartlake.entities import DATA_COLUMNS, ENCOUNTERS, ENTITIES, OBSERVATIONS, PATIENTS
-from chartlake.functions.cells import any_missing, is_missing, present, to_time
+from chartlake.functions.cells import any_missing, is_missing, present, to_reading, to_time
 from chartlake.operators.columns import union_labelled, with_computed
 from chartlake.operators.intervals import count_by_coverage
 from chartlake.operators.joins import lookup
@@ -85,6 +85,30 @@ def encounter_link_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.groupBy("source_file", outcome.alias("outcome")).agg(F.sum("rows").alias("row_count"))
 
 
+def conflicting_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The moments at which one patient has different readings of one measure, all of which enter Gold's mean.
+
+    `is_correction` says that they came under one id, which `upsert_observations` settles.
+    """
+    moment = ["patient", "code", "units", "observed_at"]
+    observations = read_entity(spark, data_dir, OBSERVATIONS)
+    rows = with_computed(observations, reading=to_reading("value"), time=to_time("observed_at"))
+    # Comparing the least and the greatest digest of the ids avoids both a sort and a second shuffle.
+    id_digest = F.xxhash64("id")
+    return (
+        rows.withColumn("observed_at", F.col("time"))
+        .dropna(subset=[*moment, "reading"])
+        .groupBy(*moment)
+        .agg(
+            F.count("*").alias("readings"),
+            F.min("reading").alias("low_value"),
+            F.max("reading").alias("high_value"),
+            ((F.count("id") == F.count("*")) & (F.min(id_digest) == F.max(id_digest))).alias("is_correction"),
+        )
+        .where(F.col("low_value") < F.col("high_value"))
+    )
+
+
 def reconcile_layers(
     spark: SparkSession, data_dir: str, lake_root: str | None = None, batch: str = "initial"
 ) -> DataFrame:

@@ -7,10 +7,11 @@ from chartlake.entities import DATA_COLUMNS, ENCOUNTERS, OBSERVATIONS, PATIENTS
 from chartlake.functions.cells import to_reading, to_time
 from chartlake.operators.columns import with_computed
 from chartlake.operators.joins import lookup
-from chartlake.operators.keys import listed_keys, orphans
+from chartlake.operators.keys import listed_keys, orphans, with_meant_key
 from chartlake.operators.ordered import OrderedGroups, before
 from chartlake.operators.repair import is_failed
-from chartlake.sources.feeds import read_entity
+from chartlake.operators.summary import patient_figures
+from chartlake.sources.feeds import read_entities, read_entity
 from chartlake.sources.lake import Lake
 from chartlake.sources.scratch import materialize
 
@@ -41,6 +42,13 @@ def recover_patient_keys(spark: SparkSession, data_dir: str, lake_root: str | No
     return judged.select("id", "encounter", "patient", "source_file", "outcome", "recovered_patient")
 
 
+def match_misspelled_keys(spark: SparkSession, data_dir: str, min_length: int = 8) -> DataFrame:
+    """Each unlisted patient key with its rows, and the listed key it stands for if it was recased, padded or cut off."""
+    patients, observations, encounters = read_entities(spark, data_dir).values()
+    references = patient_figures(observations, encounters).select("patient", "total_observations", "total_encounters")
+    return with_meant_key(materialize(orphans(references, patients)), listed_keys(patients), min_length)
+
+
 def repair_with_last_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each failed measurement, the same patient's last reading of the same code before it.
 

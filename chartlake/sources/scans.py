@@ -2,6 +2,7 @@
 
 import csv
 import io
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 
@@ -47,26 +48,41 @@ def file_stream(
     return reader if max_bytes_per_batch is None else reader.option("maxBytesPerTrigger", max_bytes_per_batch)
 
 
-def scan_csv(spark: SparkSession, *paths: str, lineage: str | None = None, **options: str) -> DataFrame | None:
+def scan_csv(spark: SparkSession, *paths: str, lineage: str | None = None, split: bool = False) -> DataFrame | None:
     """Header CSV files or part-file folders as one table of strings; None if none has a header.
 
     Spark would bind all files to one header by position. Here paths are grouped by header and the
     groups united by name, ignoring case. `lineage` names a column to hold each row's file path.
-    Pass `multiLine="false"` for large files without quoted line breaks, so that they are split.
+    `split` lets many tasks share a file, which is only right if no quoted field holds a line break.
     """
     by_layout = defaultdict(list)
     for path in paths:
         if layout := _csv_layout(Folder(spark, path)):
-            by_layout[layout].append(path)
-    scans = [
-        spark.read.schema(text_schema(names)).options(**{**CSV_READ_OPTIONS, "lineSep": line_end, **options}).csv(group)
-        for (names, line_end), group in by_layout.items()
-    ]
-    if lineage:
-        scans = [scan.withColumn(lineage, F.col("_metadata.file_path")) for scan in scans]
+            by_layout[layout].append(_as_pattern(path))
+    scans = []
+    for (names, line_end), group in by_layout.items():
+        options = _CSV_DIALECT if split else {**CSV_READ_OPTIONS, "lineSep": line_end}
+        scan = spark.read.schema(text_schema(names)).options(**options).csv(group)
+        scans.append(scan.withColumn(lineage, F.col("_metadata.file_path")) if lineage else scan)
     return union_evolving(scans) if scans else None
 
 
+def csv_header(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """The column names of a CSV file or part-file folder as spelled; none if it has no header."""
+    layout = _csv_layout(Folder(spark, path))
+    return layout[0] if layout else ()
+
+
+def scan_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each `line` of a text file, which many tasks share."""
+    return spark.read.text(_as_pattern(path)).toDF("line")
+
+
+def _as_pattern(path: str) -> str:
+    """Spark's readers take patterns; this one matches just the path."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
 def _csv_layout(source: Folder, limit: int = 4096) -> tuple[tuple[str, ...], str] | None:
     """The column names and the line end of a CSV source, from as little of its start as holds them."""
     start = source.first_bytes(limit)
@@ -79,9 +95,9 @@ def _csv_layout(source: Folder, limit: int = 4096) -> tuple[tuple[str, ...], str
     return (tuple(names), line_end) if names else None
 
 
-def scan_csv_inferred(spark: SparkSession, *paths: str, **options: str) -> DataFrame | None:
+def scan_csv_inferred(spark: SparkSession, *paths: str, split: bool = False) -> DataFrame | None:
     """Like `scan_csv`, with missing cells as null and each column in the narrowest type that fits."""
-    text = scan_csv(spark, *paths, **options)
+    text = scan_csv(spark, *paths, split=split)
     if text is None:
         return None
     text = blank_missing(text)

@@ -4,12 +4,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.entities import ENTITIES, OTHER, SOURCE_FILE, SOURCE_HEADER
+from chartlake.functions.csv_text import lines_fit
 from chartlake.functions.names import QUARANTINE_TAG, SILVER_TAG, entity_named_in, tagged_name
-from chartlake.operators.columns import blank_missing, stored_source_file, union_labelled, with_missing_as_null
-from chartlake.operators.files import as_columns, column_names, file_records, has_missing_cell, with_storable_names
+from chartlake.operators.columns import (
+    blank_missing,
+    empty_table,
+    stored_source_file,
+    union_labelled,
+    with_missing_as_null,
+)
+from chartlake.operators.files import (
+    BAD_HEADER,
+    BAD_RECORD,
+    NO_HEADER,
+    as_columns,
+    column_names,
+    file_records,
+    has_missing_cell,
+    storable_name,
+    with_storable_names,
+)
 from chartlake.operators.routing import QUARANTINE, SILVER, destination, has_null, routing_counts
 from chartlake.session import in_parallel
 from chartlake.sources.lake import Lake
+from chartlake.sources.scans import csv_header, scan_csv, scan_lines
 from chartlake.sources.scratch import materialize, scratch_scope
 from chartlake.sources.stores import append_split
 
@@ -64,19 +82,34 @@ def route_files(files: DataFrame, lake: Lake, batch: str) -> None:
 
 def route_landed_batches(lake: Lake) -> None:
     """Route and log the tables landed by `land_batch` that have not been routed yet."""
-    bronze, log = lake.bronze_batches(), lake.log(_LOG)
+    bronze = lake.bronze_batches()
 
     def route(batch: str) -> None:
-        rows = bronze.read(batch)
-        if rows is None:
-            return
-        entity = entity_named_in(batch)
-        route_table(rows.withColumn(SOURCE_FILE, F.lit(batch)), lake, entity, batch)
-        rows = blank_missing(rows)
-        labels = {"file_key": F.lit(batch), "entity": F.lit(entity), "problem": F.lit(None).cast("string")}
-        log.append(_outcomes(routing_counts(rows, has_null(rows)).withColumns(labels)), batch)
+        if (rows := bronze.read(batch)) is not None:
+            _route_scan(rows, batch, lake, batch)
+
+    in_parallel(lake.spark, route, sorted(set(bronze.batches()) - set(lake.log(_LOG).batches())))
+
 
-    in_parallel(lake.spark, route, sorted(set(bronze.batches()) - set(log.batches())))
+def route_large_file(path: str, lake: Lake, batch: str) -> None:
+    """Route and log a CSV file that is too large to be held as one value.
+
+    One pass over its lines shows whether each is a whole record. Then all tasks share the file.
+    Otherwise one task has to stream through it with Spark's reader, which forgives bad records.
+    """
+    spark = lake.spark
+    if lake.log(_LOG).has(batch):
+        return
+    names = [name.lower() for name in csv_header(spark, path)]
+    if not names or "" in names or len(set(names)) < len(names):
+        _log_broken(path, BAD_HEADER if names else NO_HEADER, lake, batch)
+        return
+    checks = F.bool_and(lines_fit("line")), F.bool_and(lines_fit("line", F.lit(len(names))))
+    record_per_line, all_fit = scan_lines(spark, path).agg(*checks).first()
+    if record_per_line and not all_fit:
+        _log_broken(path, BAD_RECORD, lake, batch)
+    else:
+        _route_scan(scan_csv(spark, path, split=record_per_line), path, lake, batch)
 
 
 def routing_log(lake: Lake) -> DataFrame:
@@ -97,6 +130,24 @@ def stored_rows_per_file(lake: Lake, side: str) -> DataFrame:
     return stored.groupBy("entity", stored_source_file().alias("file_key")).agg(F.count("*").alias("rows"))
 
 
+def _route_scan(rows: DataFrame, file_key: str, lake: Lake, batch: str) -> None:
+    """Route and log the rows of one file, or of one folder whose files share their header."""
+    rows = blank_missing(rows.toDF(*map(storable_name, rows.columns)))
+    route_table(rows.withColumn(SOURCE_FILE, F.lit(file_key)), lake, entity_named_in(file_key), batch)
+    _log_file(routing_counts(rows, has_null(rows)), file_key, None, lake, batch)
+
+
+def _log_broken(file_key: str, problem: str, lake: Lake, batch: str) -> None:
+    nothing = empty_table(lake.spark, "is_bad boolean")
+    _log_file(routing_counts(nothing, F.col("is_bad")), file_key, problem, lake, batch)
+
+
+def _log_file(counts: DataFrame, file_key: str, problem: str | None, lake: Lake, batch: str) -> None:
+    labels = {"file_key": file_key, "entity": entity_named_in(file_key), "problem": problem}
+    labelled = counts.withColumns({name: F.lit(label).cast("string") for name, label in labels.items()})
+    lake.log(_LOG).append(_outcomes(labelled), batch)
+
+
 def _write_sides(rows: DataFrame, is_bad: Column, lake: Lake, entity: str, batch: str) -> None:
     append_split(rows, destination(is_bad), {SILVER: lake.clean(entity), QUARANTINE: lake.quarantine(entity)}, batch)
 

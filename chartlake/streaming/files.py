@@ -5,33 +5,69 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chartlake.operators.columns import with_missing_as_null
-from chartlake.operators.partitions import spread
+from chartlake.operators.partitions import for_expanding, spread
 from chartlake.operators.repair import HeaderRepair
+from chartlake.session import in_parallel
 from chartlake.sources.lake import Lake
 from chartlake.sources.scans import CSV_READ_OPTIONS, file_stream
 from chartlake.sources.scratch import materialize
-from chartlake.stages.routing import route_files, routing_log
+from chartlake.stages.routing import route_files, route_large_file, routing_log
 from chartlake.streaming.runner import start_stream
 
+# An upload up to this size is parsed as one value, together with all others. A larger one gets jobs of its own.
+MAX_WHOLE_FILE_BYTES = 64 * 2**20
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
+def route_packs(lake: Lake, every: str | None = None) -> StreamingQuery:
+    """Route the files of each pack in `bronze/packs` once, soon after it lands."""
+
+    def route(files: DataFrame, batch: str) -> None:
+        route_files(spread(files, "file_key"), lake, batch)
+
+    packs = file_stream(lake.spark, "file_key string, content string").parquet((lake.bronze_packs().folder / "*").path)
+    return start_stream(packs, lake, "packs", route, every)
+
+
 def route_uploads(lake: Lake, every: str | None = None) -> StreamingQuery:
-    """Route each file in `bronze/uploads` and `bronze/packs` once, soon after it lands."""
-    spark = lake.spark
-    packs = file_stream(spark, "file_key string, content string").parquet((lake.bronze_packs().folder / "*").path)
-    uploads = file_stream(spark, _BINARY_FILE_SCHEMA).load((lake.bronze_uploads() / "*").path, "binaryFile")
-    files = packs.union(uploads.select("path", F.col("content").cast("string")))
+    """Route each file in `bronze/uploads` that is not large once, soon after it lands."""
 
-    def route(rows: DataFrame, batch: str) -> None:
-        route_files(spread(rows, "file_key"), lake, batch)
+    def route(files: DataFrame, batch: str) -> None:
+        route_files(for_expanding(files, "file_key").dropDuplicates(["file_key"]), lake, batch)
 
+    small = _uploads(lake).where(F.col("length") <= MAX_WHOLE_FILE_BYTES)
+    files = small.select(F.col("path").alias("file_key"), F.col("content").cast("string"))
     return start_stream(files, lake, "uploads", route, every)
 
 
-def route_new_uploads(lake: Lake) -> None:
-    """Route the uploads that have landed since the last run, then stop."""
-    route_uploads(lake).awaitTermination()
+def route_large_uploads(lake: Lake, every: str | None = None) -> StreamingQuery:
+    """Route the uploads that `route_uploads` leaves out. The stream carries only their paths."""
+
+    def route(files: DataFrame, batch: str) -> None:
+        # The size limit of a micro-batch bounds how many large files it can name.
+        paths = sorted(row.path for row in files.distinct().collect())
+        in_parallel(lake.spark, lambda at: route_large_file(paths[at], lake, f"{batch}-{at}"), range(len(paths)))
+
+    large = _uploads(lake).where(F.col("length") > MAX_WHOLE_FILE_BYTES)
+    return start_stream(large.select("path"), lake, "large-uploads", route, every)
+
+
+def route_new_files(lake: Lake) -> None:
+    """Route the packs and the uploads of any size that have landed since the last run, then stop."""
+    if lake.bronze_packs().folder.exists():
+        route_packs(lake).awaitTermination()
+    if lake.bronze_uploads().exists():
+        route_uploads(lake).awaitTermination()
+        route_large_uploads(lake).awaitTermination()
+
+
+def _uploads(lake: Lake) -> DataFrame:
+    """The files in `bronze/uploads`, some perhaps repeated.
+
+    If a micro-batch has a name with a pattern character, as in `patients [1].csv`, Spark reads its other files twice.
+    """
+    return file_stream(lake.spark, _BINARY_FILE_SCHEMA).load((lake.bronze_uploads() / "*").path, "binaryFile")
 
 
 def route_announced(notices: DataFrame, files: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:

@@ -7,7 +7,8 @@ from itertools import combinations
 from chartlake.operators.components import component_roots
 from chartlake.operators.name_matching import LONG_NAME
 from chartlake.plans.silver.identities import link_patient_identities, near_duplicate_patients
-from tests.support import query, rows_of, write_tables
+from chartlake.plans.silver.mending import match_misspelled_keys
+from tests.support import assert_matches_spec, query, rows_of, write_tables
 
 
 def edit_distance(left: str, right: str) -> int:
@@ -78,3 +79,26 @@ def test_a_number_with_more_than_ten_keys_links_nobody(spark, tmp_path):
     patients += [{"patient": f"eleven{number}", "record_no": "shared"} for number in range(11)]
     people = link_patient_identities(spark, write_tables(tmp_path, patients=patients)).collect()
     assert {(row.patient[:3], row.key_count) for row in people} == {("ten", 10), ("ele", 1)}
+
+
+def test_a_misspelled_key_is_matched_only_if_one_listed_key_can_be_meant(spark, tmp_path):
+    listed = ["abcdefgh-1", "abcdefgh-22", "abcdefgh-23", "abcdefgh-30", "ABCDEFGH-30", "abcdefgh-4", "abcdefgh-44"]
+    expected = {
+        " ABCDEFGH-1 ": ("respelled", "abcdefgh-1"),
+        "Abcdefgh-4": ("respelled", "abcdefgh-4"),
+        "Abcdefgh-30": ("ambiguous", None),
+        "abcdefgh-3": ("ambiguous", None),
+        "abcdefgh-2": ("ambiguous", None),
+        "abcdefgh-0": ("unmatched", None),
+        "abcdefgh-5": ("unmatched", None),
+        "ZYXWVUTS": ("completed", "zyxwvuts-1"),
+        "zyxwvut": ("unmatched", None),
+    }
+    data_dir = write_tables(
+        tmp_path,
+        patients=[{"patient": key} for key in (*listed, "zyxwvuts-1", None)],
+        observations=[{"patient": key} for key in (*expected, *listed, None)],
+    )
+    matched = match_misspelled_keys(spark, data_dir)
+    assert {row.patient: (row.outcome, row.listed_patient) for row in matched.collect()} == expected
+    assert_matches_spec(match_misspelled_keys, matched, data_dir)

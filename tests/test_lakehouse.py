@@ -19,7 +19,8 @@ from chartlake.stages.reconciliation import reconcile
 from chartlake.stages.recovery import append_repaired, recover_quarantine, retire_recovered
 from chartlake.stages.routing import route_files, route_table, routing_log, stored_rows_per_file
 from chartlake.stages.silver import NoSilverData, build_silver, load_silver
-from tests.support import data_files, query, rows_of
+from chartlake.streaming import files as file_streams
+from tests.support import data_files, query, rows_of, settings
 
 FILES = {
     "patients": """patient,birthdate,first,last,gender
@@ -81,7 +82,7 @@ def files_table(spark, **contents):
 
 
 def test_uploads_reach_gold_and_a_second_run_changes_nothing(spark, lake, caplog):
-    upload(lake, {**FILES, "devices": "serial,model\n1,\n", "patients_cut": 'patient\n"p8'})
+    upload(lake, {**FILES, "devices [1]": "serial,model\n1,\n", "patients_cut": 'patient\n"p8'})
     bronze = data_files(Path(lake.bronze_uploads().path))
     with caplog.at_level(logging.WARNING):
         run = run_lakehouse(spark, lake.root.path)
@@ -98,6 +99,29 @@ def test_uploads_reach_gold_and_a_second_run_changes_nothing(spark, lake, caplog
     assert data_files(Path(lake.root.path)) == before
 
 
+def test_large_uploads_reach_the_same_gold_and_broken_ones_are_reported(spark, lake, monkeypatch):
+    monkeypatch.setattr(file_streams, "MAX_WHOLE_FILE_BYTES", 20)
+    uploads = {
+        "patients [a]*": FILES["patients"].replace("\n", "\r\n"),
+        "observations": FILES["observations"].replace("twice", "on two\nlines"),
+        "encounters": "\ufeff" + FILES["encounters"].replace("DESCRIPTION", "_side") + "  \n",
+        "patients_wide": "patient,first\np8,Ida,one too many\n",
+        "patients_twice": "patient,PATIENT\np8,p8\n",
+        "patients_blank": "\n" * 30,
+        "devices": "serial\n1\n",
+    }
+    upload(lake, uploads)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        run = run_lakehouse(spark, lake.root.path)
+
+    assert rows_of(run.gold) == GOLD
+    problems = sorted(row.problem for row in run.unusable_files.collect())
+    assert problems == ["bad_header", "bad_record", "no_header", "unknown_entity"]
+    assert routing_log(lake).count() == len(uploads)
+    assert len(lake.clean("patients").read().inputFiles()) > 1
+    assert load_silver(lake, "observations").where("value LIKE '%on two\\nlines'").count() == 1
+
+
 def test_landed_batches_reach_gold_too(spark, lake, tmp_path):
     for entity, text in FILES.items():
         (tmp_path / f"{entity}.csv").write_text(text)
