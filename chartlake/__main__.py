@@ -3,12 +3,16 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import date
+from typing import get_args, get_origin
 
 from chartlake.jobs import all_jobs
 from chartlake.lakehouse import run_lakehouse
 from chartlake.session import build_session
 
+_READERS = {str: str, str | None: str, int: int, float: float, date: date.fromisoformat}
+
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="chartlake", description="A lakehouse for patient records.")
@@ -24,10 +28,24 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("data_dir", help="the folder that holds patients.parquet and the other raw tables")
     run.add_argument("--lake", help="the lake for a job that stores tables; by default a new one")
     run.add_argument("--batch", help="a name for this delivery; a lake takes each name once")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="another parameter of the job")
     run.add_argument("--output", help="write the result to this new Parquet folder instead of showing its first rows")
     return parser
 
 
+def read_option(job: Callable, name: str, text: str) -> object:
+    """The text as a value of the job's parameter. A list is written with commas and a day as `yyyy-MM-dd`."""
+    parameter = inspect.signature(job).parameters.get(name)
+    if parameter is None or parameter.default is parameter.empty:
+        raise ValueError(f"{job.__name__} takes no {name}")
+    kind = parameter.annotation
+    if get_origin(kind) is Sequence:
+        return [_READERS[get_args(kind)[0]](item) for item in text.split(",") if item]
+    if kind not in _READERS:
+        raise ValueError(f"{name} can only be given in Python")
+    return _READERS[kind](text)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     arguments = parser.parse_args(argv)
@@ -42,9 +60,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     else:
         job = all_jobs()[arguments.job]
         given = {"lake_root": arguments.lake, "batch": arguments.batch}
-        options = {name: value for name, value in given.items() if value}
-        if unknown := options.keys() - inspect.signature(job).parameters.keys():
-            parser.error(f"{arguments.job} takes no {' or '.join(sorted(unknown))}")
+        given |= {name: text for name, _, text in (setting.partition("=") for setting in arguments.set)}
+        try:
+            options = {name: read_option(job, name, text) for name, text in given.items() if text is not None}
+        except ValueError as error:
+            parser.error(str(error))
         result = job(build_session(), arguments.data_dir, **options)
         if arguments.output:
             result.write.parquet(arguments.output)

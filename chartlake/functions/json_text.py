@@ -2,12 +2,13 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StructType, VariantType
 
 from chartlake.functions.cells import Cell, column
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _OPENS_OBJECT = r"\A[ \t\r\n]*+\{"
+_NO_STRING = r"\A(?:[\[{]|(?:-?\d[-+.\deE]*+|true|false)\z)"
 _END_MARK = "_end"
 
 
@@ -29,6 +30,10 @@ def parse_object(text: Cell, members: StructType) -> Column:
     return F.when(text.rlike(_OPENS_OBJECT), F.transform(F.array(items), only_object)[0])
 
 
-def string_member(member: Column) -> Column:
-    """The text of a variant that is a JSON string, else null."""
-    return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
+def string_member(text: Cell, name: str, member: Column) -> Column:
+    """A member that `parse_object` read as text, or null if the JSON `text` gives it another type.
+
+    Only a member that reads like a number, a flag, a list or an object is looked up a second time.
+    """
+    as_sent = F.from_json(column(text), StructType().add(name, VariantType()))[name]
+    return F.when(~member.rlike(_NO_STRING) | (F.schema_of_variant(as_sent) == "STRING"), member)

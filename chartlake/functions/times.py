@@ -28,12 +28,12 @@ def landed_before(day: date) -> Column:
     return F.col("landed_at") < midnight(day)
 
 
-def waves(time: Cell, cutoffs: Sequence[date]) -> dict[str, Column]:
-    """Named conditions that split a never-null time into consecutive periods at the given days."""
+def waves(time: Cell, cutoffs: Sequence[date], batch: str = "wave") -> dict[str, Column]:
+    """Conditions that split a never-null time into consecutive periods at the given days, named `<batch>-<number>`."""
     days = sorted(cutoffs)
     starts = [F.lit(True), *(column(time) >= midnight(day) for day in days)]
     ends = [*(column(time) < midnight(day) for day in days), F.lit(True)]
-    return {f"wave-{number}": start & end for number, (start, end) in enumerate(zip(starts, ends), 1)}
+    return {f"{batch}-{number}": start & end for number, (start, end) in enumerate(zip(starts, ends), 1)}
 
 
 def seconds_between(start: Cell, end: Cell) -> Column:

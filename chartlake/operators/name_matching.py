@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from chartlake.operators.joins import lookup
 from chartlake.operators.partitions import for_expanding
+from chartlake.sources.scratch import materialize
 
 MAX_DISTANCE = 2
 LONG_NAME = 32
@@ -29,32 +30,43 @@ _SHIFTS = range(-MAX_DISTANCE, MAX_DISTANCE + 1)
 def close_names(names: DataFrame, block: str) -> DataFrame:
     """Pairs of different (`first`, `last`) names in the same block, at most two edits apart in all.
 
-    `names` has no repeated rows. Each pair appears once, as `first`, `last`, `other_first`,
-    `other_last`, with its `distance`.
+    `names` has no repeated rows and is read several times. Each pair appears once, as `first`, `last`,
+    `other_first`, `other_last`, with its `distance`.
     """
-    text = F.concat("first", "last")
-    filed = names.select(block, "first", "last", F.xxhash64(block, "first", "last").alias("id"), text.alias("text"))
-    texts = for_expanding(filed.drop("first", "last"), "id")
+    filed = names.select(block, "first", "last", F.xxhash64(block, "first", "last").alias("id"))
+    texts = filed.withColumn("text", F.concat("first", "last"))
     candidates = _short_candidates(texts, block).union(_long_candidates(texts, block)).distinct()
 
-    ours = filed.drop("text")
-    theirs = ours.toDF(block, "other_first", "other_last", "other_id")
-    pairs = lookup(lookup(candidates, ours, "id", "inner"), theirs, [block, "other_id"], "inner")
+    theirs = filed.toDF(block, "other_first", "other_last", "other_id")
+    pairs = lookup(lookup(candidates, filed, "id", "inner"), theirs, [block, "other_id"], "inner")
     first = F.levenshtein("first", "other_first", MAX_DISTANCE)
     last = F.levenshtein("last", "other_last", MAX_DISTANCE)
     measured = pairs.withColumn("distance", F.when((first >= 0) & (last >= 0), first + last))
     return measured.where(F.col("distance").between(1, MAX_DISTANCE)).drop("id", "other_id")
 
 
-def _short_candidates(filed: DataFrame, block: str) -> DataFrame:
+def _short_candidates(texts: DataFrame, block: str) -> DataFrame:
     """Reaches two characters past `LONG_NAME`, to meet the partners of the longest short names."""
-    short = filed.where(F.length("text") <= LONG_NAME + MAX_DISTANCE).withColumn("cut", F.lit(0))
+    short = texts.where(F.length("text") <= LONG_NAME + MAX_DISTANCE).withColumn("cut", F.lit(0))
+    shortened = for_expanding(materialize(_with_company(short, block)), "id")
     for _ in range(MAX_DISTANCE):
-        short = _delete_one(short)
-    signatures = short.select(F.xxhash64(block, "text").alias("signature"), "id")
+        shortened = _delete_one(shortened)
+    signatures = shortened.select(F.xxhash64(block, "text").alias("signature"), "id")
     return _meetings(signatures, signatures).where(F.col("id") < F.col("other_id"))
 
 
+def _with_company(short: DataFrame, block: str) -> DataFrame:
+    """Leave out the names that can have no partner, at a tenth of the cost of their signatures.
+
+    Two close names have the same last name, or else first names within one edit of each other.
+    """
+    by_first = _delete_one(short.withColumn("text", F.col("first"))).select("id", F.xxhash64(block, "text"))
+    clues = by_first.union(short.select("id", F.xxhash64(block, "last"))).toDF("id", "clue")
+    shared = clues.groupBy("clue").agg((F.min("id") < F.max("id")).alias("is_shared")).where("is_shared")
+    accompanied = lookup(clues, shared.hint("merge"), "clue", "left_semi").select("id").distinct()
+    return short.join(accompanied.hint("merge"), "id", "left_semi")
+
+
 def _meetings(own: DataFrame, sought: DataFrame) -> DataFrame:
     """The `id` and `other_id` of names with a signature in common.
 
@@ -69,8 +81,8 @@ def _delete_one(texts: DataFrame) -> DataFrame:
     return cuts.withColumn("text", F.overlay("text", F.lit(""), F.col("cut") + 1, F.lit(1)))
 
 
-def _long_candidates(filed: DataFrame, block: str) -> DataFrame:
-    long = filed.where(F.length("text") > LONG_NAME)
+def _long_candidates(texts: DataFrame, block: str) -> DataFrame:
+    long = for_expanding(texts.where(F.length("text") > LONG_NAME), "id")
     own = _part_signatures(long, block, shorter_by=[0], shifts=[0])
     sought = _part_signatures(long, block, shorter_by=range(MAX_DISTANCE + 1), shifts=_SHIFTS)
     met = _meetings(own, sought).where(F.col("id") != F.col("other_id"))

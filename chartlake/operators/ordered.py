@@ -66,6 +66,7 @@ class OrderedGroups:
     sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    is_one_slice: bool
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
@@ -73,8 +74,8 @@ class OrderedGroups:
 
         The slices are stored because their bounds come from a sample and must not be drawn twice.
         """
-        sliced = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-        return cls(materialize(sliced), keys, order)
+        sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
+        return cls(sliced, keys, order, is_one_slice=len(sliced.inputFiles()) <= 1)
 
     @property
     def rows(self) -> DataFrame:
@@ -89,6 +90,8 @@ class OrderedGroups:
         local = self.sliced.withColumns(
             {name: span.over(span.value, same_slice, self.order) for name, span in spans.items()}
         )
+        if self.is_one_slice:
+            return replace(self, sliced=local)
         # Only a slice's first and last group can span slices, so this has at most two rows per slice.
         carried = F.broadcast(self._across_slices(spans))
         joined = local.join(carried, F.struct(_SLICE, *self.keys) == F.col("_carried_to"), "left")

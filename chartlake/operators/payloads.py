@@ -1,8 +1,8 @@
 """Home-monitor payloads: JSON text to typed observations."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, VariantType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from chartlake.functions.cells import to_number
 from chartlake.functions.json_text import parse_object, string_member
@@ -11,12 +11,9 @@ from chartlake.operators.columns import with_computed
 LANDED = "landed"
 REJECTED = "rejected"
 
-# Text members are read as variants to tell "5" from 5. A value may be either, so it is read as text.
+# Every member is read as text, since `value` may come as a number or as a string.
 PAYLOAD_MEMBERS = StructType(
-    [
-        StructField(name, StringType() if name == "value" else VariantType())
-        for name in ("id", "observed_at", "patient", "code", "value", "units")
-    ]
+    [StructField(name, StringType()) for name in ("id", "observed_at", "patient", "code", "value", "units")]
 )
 
 
@@ -24,12 +21,13 @@ def parse_payloads(captured: DataFrame, *keep: str) -> DataFrame:
     """The `keep` columns, a `status`, the declared members of `payload`, and the `raw` text if rejected."""
     parsed = with_computed(captured, _object=parse_object("payload", PAYLOAD_MEMBERS))
     body = F.col("_object")
-    members = (
-        (to_number if name == "value" else string_member)(body[name]).alias(name) for name in PAYLOAD_MEMBERS.names
-    )
+
+    def member(name: str) -> Column:
+        return to_number(body[name]) if name == "value" else string_member("payload", name, body[name])
+
     return parsed.select(
         *keep,
         F.when(body.isNull(), REJECTED).otherwise(LANDED).alias("status"),
-        *members,
+        *(member(name).alias(name) for name in PAYLOAD_MEMBERS.names),
         F.when(body.isNull(), F.col("payload")).alias("raw"),
     )

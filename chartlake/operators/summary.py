@@ -95,7 +95,7 @@ def patient_360(patients: DataFrame, observations: DataFrame, encounters: DataFr
 
 
 def strict_figures(observations: DataFrame, encounters: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each key's observation and encounter figures from raw rows: repeats count once, and only readings are averaged."""
+    """Each key's observation and encounter figures from raw rows. Repeats count once; only readings are averaged."""
     distinct = {
         entity: rows.select(*DATA_COLUMNS[entity]).dropna(subset="patient").distinct()
         for entity, rows in ((OBSERVATIONS, observations), (ENCOUNTERS, encounters))

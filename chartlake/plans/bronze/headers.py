@@ -26,6 +26,7 @@ from chartlake.session import in_parallel
 from chartlake.sources.feeds import read_files
 from chartlake.sources.lake import Lake
 from chartlake.sources.scans import text_schema
+from chartlake.sources.scratch import materialize
 from chartlake.stages.crawler import CrawledTable, crawl
 
 ENCOUNTER_FILE_SCHEMA = (
@@ -48,7 +49,11 @@ def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_evolving_files(
-    spark: SparkSession, data_dir: str, lake_root: str | None = None, cutoffs: Sequence[date] = DEFAULT_CUTOFFS
+    spark: SparkSession,
+    data_dir: str,
+    lake_root: str | None = None,
+    batch: str = "initial",
+    cutoffs: Sequence[date] = DEFAULT_CUTOFFS,
 ) -> DataFrame:
     """Append patient files to one Parquet dataset by column name, and read back the usual columns.
 
@@ -56,7 +61,7 @@ def union_evolving_files(
     """
     dataset = Lake.open(spark, lake_root).store("bronze/patient_files")
     files = files_of(read_files(spark, data_dir), PATIENTS)
-    loads = waves("landed_at", cutoffs)
+    loads = waves("landed_at", cutoffs, batch)
 
     def append(load: str) -> None:
         loaded = files.where(loads[load])
@@ -89,9 +94,9 @@ def register_catalog_tables(
 def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sound file whose header differs from that of its entity's previous file, and how."""
     files = with_headers(files_of(read_files(spark, data_dir), *ENTITIES))
-    sound = files.where(F.col("problem").isNull())
     described = ("landed_at", "file_key", "header", "names")
-    ordered = OrderedGroups.of(sound.select("entity", *described), ["entity"], ["landed_at", "file_key"])
+    headers = materialize(files.where(F.col("problem").isNull()).select("entity", *described))
+    ordered = OrderedGroups.of(headers, ["entity"], ["landed_at", "file_key"])
     drifted = ordered.annotate(previous=before(F.max, F.struct(*described))).rows.where("header != previous.header")
     shared = F.array_intersect("names", "previous.names")
     return drifted.select(

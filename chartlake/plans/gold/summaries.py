@@ -35,7 +35,7 @@ def gold_patient_360_strict(spark: SparkSession, data_dir: str, lake_root: str |
 
 
 def gold_person_360(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Replace the strict summary per person, so that someone registered under several keys gets one mean and one tier."""
+    """Replace the strict summary per person, so that someone with several keys gets one mean and one tier."""
     raw = read_entities(spark, data_dir)
     summary = person_360(link_patient_identities(spark, data_dir), raw[OBSERVATIONS], raw[ENCOUNTERS])
     tiered = summary.withColumn("health_category", tier_or_no_data("avg_vital_value"))
@@ -43,12 +43,16 @@ def gold_person_360(spark: SparkSession, data_dir: str, lake_root: str | None =
 
 
 def gold_incremental_refresh(
-    spark: SparkSession, data_dir: str, lake_root: str | None = None, new_from: date = date(2024, 7, 1)
+    spark: SparkSession,
+    data_dir: str,
+    lake_root: str | None = None,
+    batch: str = "initial",
+    new_from: date = date(2024, 7, 1),
 ) -> DataFrame:
     """Store Gold from the rows that landed before `new_from`, merge the later ones in, and mark what changed."""
     lake = Lake.open(spark, lake_root)
     silver = [read_as_silver(spark, data_dir, entity) for entity in ENTITIES]
-    for load, in_load in waves("landed_at", [new_from]).items():
+    for load, in_load in waves("landed_at", [new_from], batch).items():
         gold = refresh_gold(lake, load, *(rows.where(in_load) for rows in silver))
     return gold
 

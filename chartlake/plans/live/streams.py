@@ -46,13 +46,17 @@ def stream_route_observations(spark: SparkSession, data_dir: str, lake_root: str
 
 
 def stream_drain_quarantine(
-    spark: SparkSession, data_dir: str, lake_root: str | None = None, cutoffs: Sequence[date] = DEFAULT_CUTOFFS
+    spark: SparkSession,
+    data_dir: str,
+    lake_root: str | None = None,
+    batch: str = "initial",
+    cutoffs: Sequence[date] = DEFAULT_CUTOFFS,
 ) -> DataFrame:
     """Quarantine incomplete encounters period by period, draining the queue after each; return recovered Silver."""
     lake = Lake.open(spark, lake_root)
     columns = DATA_COLUMNS[ENCOUNTERS]
     incomplete = quarantine_rows(read_entity(spark, data_dir, ENCOUNTERS), columns)
-    for wave, in_wave in waves("landed_at", cutoffs).items():
+    for wave, in_wave in waves("landed_at", cutoffs, batch).items():
         if not lake.archive(ENCOUNTERS).has(wave):
             lake.quarantine(ENCOUNTERS).append(incomplete.where(in_wave).select(*columns), wave)
         files.drain_quarantine(lake, ENCOUNTERS)

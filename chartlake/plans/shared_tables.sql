@@ -125,14 +125,17 @@ observation_rows AS (
         FROM observations, missing
     ) rows LEFT JOIN meanings t ON observed_at = t.text LEFT JOIN meanings v ON value = v.text
 ),
+-- Subqueries instead of two joins, which a filter on both times would turn into a join of all times with all.
 encounter_rows AS (
-    SELECT rows.*, a.time AS started, b.time AS stopped,
+    SELECT rows.*,
+           (SELECT time FROM meanings WHERE text = started_at) AS started,
+           (SELECT time FROM meanings WHERE text = stopped_at) AS stopped,
            id || started_at || stopped_at || patient || code || description || facility IS NULL AS quarantined
     FROM (
         SELECT CASE WHEN NOT list_contains(spellings, COLUMNS(encounters.* EXCLUDE (source_file, landed_at)))
                     THEN COLUMNS(encounters.* EXCLUDE (source_file, landed_at)) END, source_file, landed_at
         FROM encounters, missing
-    ) rows LEFT JOIN meanings a ON started_at = a.text LEFT JOIN meanings b ON stopped_at = b.text
+    ) rows
 ),
 -- All three in one shape, with the data cells as a list.
 entity_rows AS (

@@ -43,7 +43,7 @@ def recover_patient_keys(spark: SparkSession, data_dir: str, lake_root: str | No
 
 
 def match_misspelled_keys(spark: SparkSession, data_dir: str, min_length: int = 8) -> DataFrame:
-    """Each unlisted patient key with its rows, and the listed key it stands for if it was recased, padded or cut off."""
+    """Each unlisted patient key with its rows, and the key it stands for if it was recased, padded or cut off."""
     patients, observations, encounters = read_entities(spark, data_dir).values()
     references = patient_figures(observations, encounters).select("patient", "total_observations", "total_encounters")
     return with_meant_key(materialize(orphans(references, patients)), listed_keys(patients), min_length)

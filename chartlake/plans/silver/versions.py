@@ -1,9 +1,9 @@
 """Records that are sent more than once: their current version, and their history."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.entities import DATA_COLUMNS, OBSERVATIONS, PATIENTS
@@ -18,19 +18,28 @@ TRACKED_COLUMNS = ("first", "last", "gender", "city")
 
 
 def upsert_patients(
-    spark: SparkSession, data_dir: str, lake_root: str | None = None, cutoffs: Sequence[date] = DEFAULT_CUTOFFS
+    spark: SparkSession,
+    data_dir: str,
+    lake_root: str | None = None,
+    batch: str = "initial",
+    cutoffs: Sequence[date] = DEFAULT_CUTOFFS,
 ) -> DataFrame:
     """One current record per patient, merged load by load. Each field is the latest one that was not missing."""
-    patients = read_entity(spark, data_dir, PATIENTS)
-    return _load_in_waves(merge_patients, patients, Lake.open(spark, lake_root), cutoffs)
+    loads = waves("landed_at", cutoffs, batch)
+    return _merge_loads(merge_patients, read_entity(spark, data_dir, PATIENTS), Lake.open(spark, lake_root), loads)
 
 
 def upsert_observations(
-    spark: SparkSession, data_dir: str, lake_root: str | None = None, cutoffs: Sequence[date] = DEFAULT_CUTOFFS
+    spark: SparkSession,
+    data_dir: str,
+    lake_root: str | None = None,
+    batch: str = "initial",
+    cutoffs: Sequence[date] = DEFAULT_CUTOFFS,
 ) -> DataFrame:
     """The latest version of each observation id, merged load by load."""
+    loads = waves("landed_at", cutoffs, batch)
     observations = read_entity(spark, data_dir, OBSERVATIONS)
-    return _load_in_waves(merge_observations, observations, Lake.open(spark, lake_root), cutoffs)
+    return _merge_loads(merge_observations, observations, Lake.open(spark, lake_root), loads)
 
 
 def patient_change_history(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
@@ -56,9 +65,9 @@ def patient_change_history(spark: SparkSession, data_dir: str, lake_root: str |
     return Lake.open(spark, lake_root).table(f"silver/{PATIENTS}/history").replace(history)
 
 
-def _load_in_waves(
-    merge: Callable[[DataFrame, Lake, str], DataFrame], rows: DataFrame, lake: Lake, cutoffs: Sequence[date]
+def _merge_loads(
+    merge: Callable[[DataFrame, Lake, str], DataFrame], rows: DataFrame, lake: Lake, loads: Mapping[str, Column]
 ) -> DataFrame:
-    for load, in_load in waves("landed_at", cutoffs).items():
+    for load, in_load in loads.items():
         current = merge(rows.where(in_load), lake, load)
     return current

@@ -5,6 +5,7 @@ write, a failed job leaves earlier data untouched, and no stored data is overwri
 Each dataset takes one writer at a time.
 """
 
+import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -17,6 +18,8 @@ from chartlake.sources.folders import Folder
 from chartlake.sources.scans import CSV_WRITE_OPTIONS, scan_csv, scan_parquet
 from chartlake.sources.scratch import temporary_folder
 
+logger = logging.getLogger(__name__)
+
 CSV = "csv"
 PARQUET = "parquet"
 
@@ -47,7 +50,9 @@ class BatchStore:
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Store rows as a batch, unless a batch of that name is stored already."""
-        if not self.has(batch):
+        if self.has(batch):
+            logger.info("%s already holds %s", self.folder.path, batch)
+        else:
             write_staged(rows, self.staging, self.file_format).move_to(self.folder / batch)
 
     def read(self, *batches: str) -> DataFrame | None:
@@ -78,6 +83,7 @@ def append_split(rows: DataFrame, side: Column, stores: Mapping[str, BatchStore]
     """
     pending = {name: store for name, store in stores.items() if not store.has(batch)}
     if not pending:
+        logger.info("every side already holds %s", batch)
         return
     first = next(iter(pending.values()))
     staged = write_staged(rows.withColumn(_SIDE, side), first.staging, first.file_format, [_SIDE])
@@ -120,4 +126,7 @@ class SnapshotTable:
 
     def update(self, load: str, merge: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
         """Replace the table with `merge(current rows)`, once per load name, and return the result."""
-        return self.read() if self.has(load) else self.replace(merge(self.read()), load)
+        if self.has(load):
+            logger.info("%s already holds %s", self.folder.path, load)
+            return self.read()
+        return self.replace(merge(self.read()), load)

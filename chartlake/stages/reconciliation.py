@@ -1,6 +1,6 @@
 """Validating a finished run by accounting for every row in every layer."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from chartlake.operators.columns import union_labelled
 from chartlake.operators.keys import listed_keys
 from chartlake.operators.summary import SUMMARY_TABLE
 from chartlake.sources.lake import Lake
+from chartlake.sources.stores import BatchStore
 from chartlake.stages.silver import load_silver
 
 _LAYERS = ("bronze_rows", "clean_rows", "quarantined_rows", "recovered_rows", "silver_rows", "gold_rows", "orphan_rows")
@@ -26,20 +27,24 @@ def reconcile(bronze: Mapping[str, DataFrame], lake: Lake) -> DataFrame:
     listed = listed_keys(silver[PATIENTS])
 
     def layers(entity: str) -> DataFrame:
-        stores = (lake.clean, lake.quarantine, lake.archive, lake.recovered)
-        clean, waiting, archived, recovered = (store(entity).read_as("patient string") for store in stores)
-        tables = (bronze[entity], clean, waiting.union(archived), recovered, silver[entity])
-        weights = [_weighted(rows, F.lit(1)) for rows in tables]
+        def stored(store: Callable[[str], BatchStore]) -> DataFrame:
+            return store(entity).read_as("patient string").withColumn("count", F.lit(1))
+
+        silver_keys = silver[entity].groupBy("patient").count()
+        counts = {
+            "bronze_rows": bronze[entity].withColumn("count", F.lit(1)),
+            "clean_rows": stored(lake.clean),
+            "quarantined_rows": stored(lake.quarantine).union(stored(lake.archive)),
+            "recovered_rows": stored(lake.recovered),
+            "silver_rows": silver_keys,
+        }
         if entity == PATIENTS:
-            weights.append(_weighted(gold, F.lit(1)))
+            counts["gold_rows"] = gold.withColumn("count", F.lit(1))
         else:
-            per_id = gold.groupBy("patient_id").agg(F.max(f"total_{entity}").alias("count"))
-            unlisted = silver[entity].groupBy("patient").count().join(listed, "patient", "left_anti")
-            weights += [_weighted(per_id, F.col("count")), _weighted(unlisted, F.col("count"))]
-        counted = (
-            F.coalesce(F.sum(F.when(F.col("layer") == name, F.col("rows"))), F.lit(0)).alias(name) for name in _LAYERS
-        )
-        return union_labelled(dict(zip(_LAYERS, weights)), "layer").agg(*counted)
+            counts["gold_rows"] = gold.groupBy("patient_id").agg(F.max(f"total_{entity}").alias("count"))
+            counts["orphan_rows"] = silver_keys.join(listed, "patient", "left_anti")
+        labelled = union_labelled({layer: rows.select("count") for layer, rows in counts.items()}, "layer")
+        return labelled.agg(*map(_total, _LAYERS))
 
     balanced = F.expr(
         "bronze_rows = clean_rows + quarantined_rows AND recovered_rows = quarantined_rows "
@@ -48,5 +53,5 @@ def reconcile(bronze: Mapping[str, DataFrame], lake: Lake) -> DataFrame:
     return union_labelled({entity: layers(entity) for entity in ENTITIES}).withColumn("balanced", balanced)
 
 
-def _weighted(rows: DataFrame, weight: Column) -> DataFrame:
-    return rows.select(weight.cast("long").alias("rows"))
+def _total(layer: str) -> Column:
+    return F.zeroifnull(F.sum(F.when(F.col("layer") == layer, F.col("count")))).alias(layer)

@@ -85,7 +85,8 @@ def _new_pairs(known: DataFrame, within_days: int) -> DataFrame:
     )
     pairs = lookup(measured, visits, ["encounter", "period"], "inner")
     in_reach = landed.between(F.col("earliest"), F.col("latest"))
-    return pairs.where(in_reach & (F.col("is_new") | F.col("is_new_visit"))).select(*OBSERVATION_DETAILS, *VISIT_DETAILS)
+    has_new_row = F.col("is_new") | F.col("is_new_visit")
+    return pairs.where(in_reach & has_new_row).select(*OBSERVATION_DETAILS, *VISIT_DETAILS)
 
 
 def _still_matchable(known: DataFrame, within_days: int) -> DataFrame:

@@ -61,7 +61,9 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
-def deliver_in_waves(data_dir: str, folder: Path, cutoffs: Sequence[date], at_once: Sequence[str] = ()) -> Iterator[str]:
+def deliver_in_waves(
+    data_dir: str, folder: Path, cutoffs: Sequence[date], at_once: Sequence[str] = ()
+) -> Iterator[str]:
     """Copy the raw tables to a folder as time passes, one more file per table and period, and yield after each."""
     days = [datetime(day.year, day.month, day.day) for day in cutoffs]
     for wave in range(len(days) + 1):
@@ -79,7 +81,7 @@ def read_table(data_dir: str, name: str) -> list[dict]:
 
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"memory_limit": "2GB"})
     for name in ARROW_SCHEMAS:
         connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
     return connection

@@ -1,9 +1,11 @@
+from datetime import date, datetime
+
 import pytest
 
-from chartlake.__main__ import main
+from chartlake.__main__ import main, read_option
 from chartlake.jobs import all_jobs
 from chartlake.plans.gold.risk import demographic_report
-from tests.support import assert_matches_spec
+from tests.support import assert_matches_spec, write_tables
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -22,3 +24,22 @@ def test_a_job_writes_to_the_given_lake_and_output(spark, odd, lake, tmp_path):
 def test_a_job_that_stores_nothing_refuses_a_lake(odd, tmp_path):
     with pytest.raises(SystemExit):
         main(["run", "risk_segmentation", odd, "--lake", str(tmp_path)])
+
+
+def test_parameters_are_read_by_their_type():
+    jobs = all_jobs()
+    assert read_option(jobs["top_utilizers"], "top", "3") == 3
+    days = read_option(jobs["upsert_patients"], "cutoffs", "2024-03-01,2024-04-01")
+    assert days == [date(2024, 3, 1), date(2024, 4, 1)]
+    assert read_option(jobs["upsert_patients"], "cutoffs", "") == []
+    for name, text in (("data_dir", "elsewhere"), ("extra_rules", "any")):
+        with pytest.raises(ValueError, match=name):
+            read_option(jobs["flag_violations"], name, text)
+
+
+def test_a_later_delivery_is_merged_under_a_name_of_its_own(spark, lake, tmp_path):
+    for day, city in ((1, "Old Town"), (2, "New Town")):
+        rows = [{"patient": "p", "city": city, "landed_at": datetime(2025, 1, day)}]
+        job = ["run", "upsert_patients", write_tables(tmp_path / f"raw-{day}", patients=rows), "--set", "cutoffs="]
+        main([*job, "--lake", lake.root.path, "--batch", f"day-{day}", "--output", str(tmp_path / f"out-{day}")])
+        assert spark.read.parquet(str(tmp_path / f"out-{day}")).first().city == city

@@ -61,8 +61,8 @@ def test_a_stream_survives_a_crash_after_a_write_and_ignores_a_rerun(spark, odd,
 def test_draining_survives_a_crash_after_a_write_and_ignores_a_rerun(spark, odd, lake, crashes):
     job = streams.stream_drain_quarantine
     with pytest.raises(StreamingQueryException, match="made-up crash"):
-        job(spark, odd, lake.root.path, CUTOFFS)
-    assert_finishes_once(job, lambda: job(spark, odd, lake.root.path, CUTOFFS), odd, lake)
+        job(spark, odd, lake.root.path, cutoffs=CUTOFFS)
+    assert_finishes_once(job, lambda: job(spark, odd, lake.root.path, cutoffs=CUTOFFS), odd, lake)
 
 
 def test_an_absent_table_is_an_error(spark, tmp_path):
