@@ -37,16 +37,21 @@ def split_fields(line: Cell) -> Column:
     return F.when(line.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(line, ","))
 
 
-def lines_fit(content: Cell, width: Column | None = None) -> Column:
-    """Whether every quoted field is closed properly and no line has more than `width` fields, if that is given."""
+def lines_fit(content: Cell, width: Column) -> Column:
+    """Whether every quoted field is closed properly and no line has more than `width` fields."""
     pattern = F.concat(
         F.lit(rf"\A{_BYTE_ORDER_MARK}(?:{_FIELD}(?:,{_FIELD}){{0,"),
-        F.lit("") if width is None else (width - 1).cast("string"),
+        (width - 1).cast("string"),
         F.lit(rf"}}+{_LINE_END})*+\z"),
     )
     return F.rlike(column(content), pattern)
 
 
+def ends_in_quotes(text: Cell) -> Column:
+    """Whether text that starts with a record stops in the middle of a quoted field."""
+    return column(text).rlike(rf'\A(?:{_FIELD}[,\r\n])*+"(?:[^"]++|"")*+\z')
+
+
 def _unquote(field: Column) -> Column:
     inner = F.substr(field, F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

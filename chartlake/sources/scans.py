@@ -31,6 +31,8 @@ CSV_READ_OPTIONS = {**_CSV_DIALECT, "lineSep": "\n", "multiLine": "true"}
 # A stream that has fallen behind catches up in micro-batches of about this size.
 MAX_BYTES_PER_BATCH = 2**40
 
+LINES_PER_BLOCK = 1000
+
 _NO_DATA_ERRORS = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
@@ -78,6 +80,18 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(_as_pattern(path)).toDF("line")
 
 
+def scan_blocks(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV file's unchanged `text` in blocks of whole lines, with its `file_key` and each block's `position`."""
+    _, line_end = _csv_layout(Folder(spark, path))
+    lines = spark.read.text(_as_pattern(path), lineSep=line_end[-1]).select(
+        F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("number"), "value"
+    )
+    position = F.struct("split", F.expr(f"number div {LINES_PER_BLOCK}").alias("block"))
+    in_order = F.sort_array(F.collect_list(F.struct("number", "value")))
+    text = F.concat(F.array_join(in_order["value"], line_end[-1]), F.lit(line_end[-1]))
+    return lines.groupBy(position.alias("position")).agg(F.lit(path).alias("file_key"), text.alias("text"))
+
+
 def _as_pattern(path: str) -> str:
     """Spark's readers take patterns; this one matches just the path."""
     return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)

@@ -15,19 +15,20 @@ from chartlake.operators.columns import (
 )
 from chartlake.operators.files import (
     BAD_HEADER,
-    BAD_RECORD,
     NO_HEADER,
     as_columns,
     column_names,
     file_records,
     has_missing_cell,
     storable_name,
+    with_headers,
     with_storable_names,
 )
+from chartlake.operators.pieces import whole_record_pieces
 from chartlake.operators.routing import QUARANTINE, SILVER, destination, has_null, routing_counts
 from chartlake.session import in_parallel
 from chartlake.sources.lake import Lake
-from chartlake.sources.scans import csv_header, scan_csv, scan_lines
+from chartlake.sources.scans import csv_header, scan_blocks, scan_csv, scan_lines
 from chartlake.sources.scratch import materialize, scratch_scope
 from chartlake.sources.stores import append_split
 
@@ -91,25 +92,26 @@ def route_landed_batches(lake: Lake) -> None:
     in_parallel(lake.spark, route, sorted(set(bronze.batches()) - set(lake.log(_LOG).batches())))
 
 
+@scratch_scope()
 def route_large_file(path: str, lake: Lake, batch: str) -> None:
-    """Route and log a CSV file that is too large to be held as one value.
+    """Route and log a CSV file that is too large to be held as one value, sharing it among all tasks.
 
-    One pass over its lines shows whether each is a whole record. Then all tasks share the file.
-    Otherwise one task has to stream through it with Spark's reader, which forgives bad records.
+    If each line is a whole record, Spark's reader can split the file. Otherwise it is cut into pieces first.
     """
     spark = lake.spark
     if lake.log(_LOG).has(batch):
         return
-    names = [name.lower() for name in csv_header(spark, path)]
-    if not names or "" in names or len(set(names)) < len(names):
-        _log_broken(path, BAD_HEADER if names else NO_HEADER, lake, batch)
-        return
-    checks = F.bool_and(lines_fit("line")), F.bool_and(lines_fit("line", F.lit(len(names))))
-    record_per_line, all_fit = scan_lines(spark, path).agg(*checks).first()
-    if record_per_line and not all_fit:
-        _log_broken(path, BAD_RECORD, lake, batch)
+    header = csv_header(spark, path)
+    if not header or "" in header or len({name.lower() for name in header}) < len(header):
+        _log_broken(path, BAD_HEADER if header else NO_HEADER, lake, batch)
+    elif scan_lines(spark, path).where(~lines_fit("line", F.lit(len(header)))).isEmpty():
+        _route_scan(scan_csv(spark, path, split=True), path, lake, batch)
     else:
-        _route_scan(scan_csv(spark, path, split=record_per_line), path, lake, batch)
+        pieces = materialize(whole_record_pieces(materialize(scan_blocks(spark, path)), header))
+        if broken := with_headers(pieces).dropna(subset="problem").select("problem").first():
+            _log_broken(path, broken.problem, lake, batch)
+        else:
+            route_files(pieces, lake, batch)
 
 
 def routing_log(lake: Lake) -> DataFrame:

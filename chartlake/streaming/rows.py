@@ -37,11 +37,11 @@ def drop_resends(stream: DataFrame, lake: Lake, entity: str, every: str | None =
     """Store a row only the first time that its data cells are seen, however long ago that was.
 
     `dropDuplicates` would shuffle every copy of a much-resent row to one task. An aggregate merges
-    copies before the shuffle and keeps the same state: a row is new if it was first seen in the
-    current batch. The state grows with the distinct rows, so use the RocksDB state store.
+    copies before the shuffle and keeps the same state: a row that a batch updates is new if no
+    other batch has seen it. The state grows with the distinct rows, so use the RocksDB state store.
     """
     columns = DATA_COLUMNS[entity]
-    batch_time = F.current_timestamp()
-    seen = blank_missing(stream.select(*columns)).withColumn("seen", batch_time)
-    new = seen.groupBy(*columns).agg(F.min("seen").alias("seen")).where(F.col("seen") == batch_time).drop("seen")
+    seen = blank_missing(stream.select(*columns)).withColumn("batch_time", F.current_timestamp())
+    in_one_batch = F.min("batch_time") == F.max("batch_time")
+    new = seen.groupBy(*columns).agg(in_one_batch.alias("is_new")).where("is_new").drop("is_new")
     return start_stream(new, lake, f"distinct-{entity}", stateful_sink(first_sightings(lake, entity)), every, "update")

@@ -1,5 +1,7 @@
 """Whole-file CSV parsing against a character-by-character reader. The corrupted text is made up."""
 
+import random
+from collections import Counter, defaultdict
 from itertools import product
 
 import pytest
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from chartlake.functions.cells import MISSING_SPELLINGS
 from chartlake.operators import files
 from chartlake.operators.files import as_columns, column_names, file_records
+from chartlake.operators.pieces import whole_record_pieces
 
 
 def read_slowly(text):
@@ -57,6 +60,34 @@ def test_every_short_text_is_read_like_the_slow_reader_reads_it(spark):
     assert [(text, got) for text, got in zip(texts, parse(spark, texts)) if got != read_slowly(text)] == []
 
 
+def test_pieces_hold_the_same_records_wherever_a_file_is_cut(spark):
+    chance = random.Random(7)
+    bodies = ["".join(chars) for size in range(6) for chars in product('a,"\n', repeat=size)]
+    fields = ["a", "", "5'11\"", '"\n"', '"\n\n"', '"a\r\n,"', '"\n""\n"', '"\n,""\n"', '""', '"', '"a"a']
+    for _ in range(1_500):
+        records = [chance.choices(fields, [9] * 9 + [1] * 2, k=chance.randint(1, 2)) for _ in range(5)]
+        bodies.append(chance.choice(["\n", "\r\n"]).join(map(",".join, records)))
+    texts = [chance.choice(["", "\n \n"]) + 'x,"Y\n""z"""\n' + body for body in bodies]
+
+    blocks = []
+    for number, text in enumerate(texts):
+        lines, size = [f"{line}\n" for line in text.split("\n")], chance.randint(1, 3)
+        blocks += [(str(number), at, "".join(lines[at : at + size])) for at in range(0, len(lines), size)]
+    table = spark.createDataFrame(blocks, "file_key string, position int, text string")
+    pieces = defaultdict(list)
+    for file_key, content in whole_record_pieces(table, ["x", 'Y\n"z"']).collect():
+        pieces[int(file_key)].append(read_slowly(content))
+
+    assert 0.2 < sum(read_slowly(text) is None for text in texts) / len(texts) < 0.8
+    for number, text in enumerate(texts):
+        if (whole := read_slowly(text)) is None:
+            assert None in pieces[number], repr(text)
+        else:
+            assert all(piece is not None and piece[0] == whole[0] for piece in pieces[number]), repr(text)
+            found = [tuple(record) for _, records in pieces[number] for record in records]
+            assert Counter(found) == Counter(map(tuple, whole[1])), repr(text)
+
+
 def test_huge_fields_and_files_do_not_overflow_the_stack(spark):
     note = 'a ""quoted"",\nline ' * 50_000
     texts = [f'id,note\n1,"{note}"\n', "id,note\n" + '1,"x"\n' * 50_000, f'id,note\n1,"{note}']

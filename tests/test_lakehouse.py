@@ -9,6 +9,7 @@ from chartlake.entities import ENTITIES
 from chartlake.lakehouse import run_lakehouse, run_stages
 from chartlake.operators.routing import QUARANTINE, SILVER
 from chartlake.operators.rules import breaks_any, standard_rules
+from chartlake.sources import scans
 from chartlake.sources.feeds import read_feed
 from chartlake.sources.folders import Folder
 from chartlake.sources.scans import scan_csv
@@ -101,11 +102,13 @@ def test_uploads_reach_gold_and_a_second_run_changes_nothing(spark, lake, caplog
 
 def test_large_uploads_reach_the_same_gold_and_broken_ones_are_reported(spark, lake, monkeypatch):
     monkeypatch.setattr(file_streams, "MAX_WHOLE_FILE_BYTES", 20)
+    monkeypatch.setattr(scans, "LINES_PER_BLOCK", 1)
     uploads = {
         "patients [a]*": FILES["patients"].replace("\n", "\r\n"),
-        "observations": FILES["observations"].replace("twice", "on two\nlines"),
+        "observations": FILES["observations"].replace("twice", "on two\r\nlines"),
         "encounters": "\ufeff" + FILES["encounters"].replace("DESCRIPTION", "_side") + "  \n",
         "patients_wide": "patient,first\np8,Ida,one too many\n",
+        "patients_unclosed": 'patient,first\np8,"Ida\np9,Jo\n',
         "patients_twice": "patient,PATIENT\np8,p8\n",
         "patients_blank": "\n" * 30,
         "devices": "serial\n1\n",
@@ -116,10 +119,10 @@ def test_large_uploads_reach_the_same_gold_and_broken_ones_are_reported(spark, l
 
     assert rows_of(run.gold) == GOLD
     problems = sorted(row.problem for row in run.unusable_files.collect())
-    assert problems == ["bad_header", "bad_record", "no_header", "unknown_entity"]
+    assert problems == ["bad_header", "bad_record", "bad_record", "no_header", "unknown_entity"]
     assert routing_log(lake).count() == len(uploads)
-    assert len(lake.clean("patients").read().inputFiles()) > 1
-    assert load_silver(lake, "observations").where("value LIKE '%on two\\nlines'").count() == 1
+    assert all(len(lake.clean(entity).read().inputFiles()) > 1 for entity in ("patients", "observations"))
+    assert load_silver(lake, "observations").where("value LIKE '%on two\\r\\nlines'").count() == 1
 
 
 def test_landed_batches_reach_gold_too(spark, lake, tmp_path):
