@@ -19,5 +19,8 @@ DATA_COLUMNS = {
 SOURCE_FILE = "_source_file"
 SOURCE_HEADER = "_source_header"
 
+# A routed row's cells under names too rare to get a column, as a JSON object.
+RARE_CELLS = "_rare_cells"
+
 INPATIENT = "inpatient"
 ACUTE_CODES = ("emergency", INPATIENT)

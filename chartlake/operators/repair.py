@@ -9,7 +9,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.entities import SOURCE_FILE, SOURCE_HEADER
+from chartlake.entities import RARE_CELLS, SOURCE_FILE, SOURCE_HEADER
 from chartlake.functions.cells import SENTINELS, column, is_sentinel
 from chartlake.operators.columns import find_column, with_computed
 from chartlake.operators.routing import has_null
@@ -62,21 +62,28 @@ class HeaderRepair:
     """
 
     def __init__(self, quarantined: DataFrame):
-        names = [name for name in quarantined.columns if name not in (SOURCE_FILE, SOURCE_HEADER)]
+        names = [name for name in quarantined.columns if name not in (SOURCE_FILE, SOURCE_HEADER, RARE_CELLS)]
         if SOURCE_HEADER in quarantined.columns:
             self._rows = with_computed(quarantined, _header=F.from_json(SOURCE_HEADER, "array<string>"))
         else:
             self._rows = quarantined.withColumn("_header", F.lit(names))
         self._zeroes = F.array_contains("_header", VALUE)
-        self._original = {name: column(name) for name in names}
-
         unknown = F.when(~self._zeroes, UNKNOWN)
+
         self._repaired = {
-            name: F.coalesce(cell, F.when(F.array_contains("_header", name), unknown))
-            for name, cell in self._original.items()
+            name: F.coalesce(column(name), F.when(F.array_contains("_header", name), unknown)) for name in names
         }
         if VALUE in names:
             self._repaired[VALUE] = F.when(self._zeroes & is_failed(), ZERO).otherwise(column(VALUE))
+        self._cells_changed = _count_true(~cell.eqNullSafe(column(name)) for name, cell in self._repaired.items())
+        self._cells_filled = _count_true(cell.isNotNull() for cell in self._repaired.values())
+
+        if RARE_CELLS in quarantined.columns:
+            sent = F.from_json(RARE_CELLS, "map<string, string>")
+            repaired = F.transform_values(sent, lambda _, cell: F.coalesce(cell, unknown))
+            self._repaired[RARE_CELLS] = F.to_json(repaired)
+            self._cells_changed += _count_filled(repaired) - _count_filled(sent)
+            self._cells_filled += _count_filled(repaired)
 
     def rows(self) -> DataFrame:
         """The repaired rows, without their lineage."""
@@ -84,16 +91,19 @@ class HeaderRepair:
 
     def counts(self) -> DataFrame:
         """Per source file: which repair it gets, its rows, the cells replaced and the nulls left in its own columns."""
-        changed = _count_true(~cell.eqNullSafe(self._repaired[name]) for name, cell in self._original.items())
-        filled = _count_true(cell.isNotNull() for cell in self._repaired.values())
         repair = F.when(self._zeroes, ZERO_VALUE).otherwise(FILL_UNKNOWN)
         return self._rows.groupBy(F.col(SOURCE_FILE).alias("file_key"), repair.alias("repair")).agg(
             F.count("*").alias("recovered_rows"),
-            F.sum(changed).alias("cells_changed"),
-            F.sum(F.size("_header") - filled).alias("nulls_left"),
+            F.sum(self._cells_changed).alias("cells_changed"),
+            F.sum(F.size("_header") - self._cells_filled).alias("nulls_left"),
         )
 
 
+def _count_filled(cells: Column) -> Column:
+    """How many values of a map are not null; 0 for a null map."""
+    return F.zeroifnull(F.array_size(F.array_compact(F.map_values(cells))))
+
+
 def _count_true(flags: Iterable[Column]) -> Column:
     """How many of a row's flags are set. Unlike a chain of additions, this stays shallow for a wide table."""
     return F.size(F.array_remove(F.array(*flags), False))

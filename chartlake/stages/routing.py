@@ -16,10 +16,10 @@ from chartlake.operators.columns import (
 from chartlake.operators.files import (
     BAD_HEADER,
     NO_HEADER,
-    as_columns,
-    column_names,
+    as_shared_columns,
     file_records,
     has_missing_cell,
+    shared_names,
     storable_name,
     with_headers,
     with_storable_names,
@@ -67,14 +67,14 @@ def route_files(files: DataFrame, lake: Lake, batch: str) -> None:
         return
     parsed = with_storable_names(file_records(files)).drop("header").withColumn("is_bad", has_missing_cell())
     records = materialize(parsed, partition_by=["entity"])
-    names = column_names(records)
+    names = shared_names(records)
 
     def write_entity(entity: str) -> None:
         lineage = (
             F.col("file_key").alias(SOURCE_FILE),
             F.when(F.col("is_bad"), F.to_json("names")).alias(SOURCE_HEADER),
         )
-        rows = as_columns(records.where(F.col("entity") == entity), names[entity], *lineage)
+        rows = as_shared_columns(records.where(F.col("entity") == entity), names[entity], *lineage)
         _write_sides(rows, F.col(SOURCE_HEADER).isNotNull(), lake, entity, batch)
 
     in_parallel(lake.spark, write_entity, names)

@@ -1,14 +1,16 @@
 """The whole run on a hand-sized lake, and restarts after a stop at every step. All people are made up."""
 
+import json
 import logging
 from pathlib import Path
 
 import pytest
 
-from chartlake.entities import ENTITIES
+from chartlake.entities import ENTITIES, RARE_CELLS
 from chartlake.lakehouse import run_lakehouse, run_stages
 from chartlake.operators.routing import QUARANTINE, SILVER
 from chartlake.operators.rules import breaks_any, standard_rules
+from chartlake.plans.bronze.routing import recover_quarantine_files
 from chartlake.sources import scans
 from chartlake.sources.feeds import read_feed
 from chartlake.sources.folders import Folder
@@ -21,7 +23,7 @@ from chartlake.stages.recovery import append_repaired, recover_quarantine, retir
 from chartlake.stages.routing import route_files, route_table, routing_log, stored_rows_per_file
 from chartlake.stages.silver import NoSilverData, build_silver, load_silver
 from chartlake.streaming import files as file_streams
-from tests.support import data_files, query, rows_of, settings
+from tests.support import assert_matches_spec, data_files, query, rows_of, settings, write_tables
 
 FILES = {
     "patients": """patient,birthdate,first,last,gender
@@ -182,6 +184,23 @@ def test_one_sided_files_write_one_side_and_one_branch_is_enough(spark, lake):
     assert rows_of(load_silver(lake, "encounters").select("patient", "_branch")) == [("Unknown", "recovered")]
 
 
+def test_stray_headers_neither_widen_silver_nor_lose_a_cell(spark, lake, tmp_path):
+    strays = {f"{n}_patients": f"patient,a{n},b{n}\nq{n},x,\nr{n},y,z\n" for n in range(100)}
+    wide = {"wide_observations": f"patient,value,{','.join(f'c{n}' for n in range(1_000))}\np1,-999,kept\n"}
+    landed = [{"file_key": key, "content": text} for key, text in {**FILES, **strays, **wide}.items()]
+    data_dir = write_tables(tmp_path / "raw", bronze_files=landed)
+
+    assert_matches_spec(recover_quarantine_files, recover_quarantine_files(spark, data_dir, lake.root.path), data_dir)
+    silver = load_silver(lake, "patients")
+    assert len(silver.columns) < 75
+    stored = {}
+    for row in silver.where("patient RLIKE '^[qr]'").collect():
+        cells = row.asDict() | json.loads(row[RARE_CELLS] or "{}")
+        stored[row.patient] = cells[f"a{row.patient[1:]}"], cells[f"b{row.patient[1:]}"]
+    assert stored == {f"q{n}": ("x", "Unknown") for n in range(100)} | {f"r{n}": ("y", "z") for n in range(100)}
+    assert rebuild_gold(lake).where("patient_id = 'p1'").first().total_observations == 3
+
+
 def test_an_unreadable_branch_is_an_error(spark, lake):
     route_files(files_table(spark, patients="patient\np\n"), lake, "one")
     damaged = Path(lake.recovered("patients").folder.path) / "one"
