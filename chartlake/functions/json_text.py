@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType, VariantType
+from pyspark.sql.types import StructType, VariantType
 
 from chartlake.functions.cells import Cell, column
 
@@ -12,22 +12,23 @@ _NO_STRING = r"\A(?:[\[{]|(?:-?\d[-+.\deE]*+|true|false)\z)"
 _END_MARK = "_end"
 
 
-def parse_object(text: Cell, members: StructType) -> Column:
-    """The declared members of a text that is exactly one valid JSON object, else null.
+def is_one_object(text: Cell) -> Column:
+    """Whether the text is exactly one valid JSON object.
 
-    `from_json` ignores whatever follows the first value. So the text is parsed inside a list,
-    ahead of an end mark that it cannot contain (its own digest), and must give just those two items.
+    `from_json` ignores whatever follows the first value, and forgives errors inside the members it
+    extracts. So the text is only skipped over, in a list, on the way to an end mark that it cannot
+    contain: its own digest.
     """
     text = column(text)
     mark = F.md5(text)
     listed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":"'), mark, F.lit('"}]'))
-    items = F.from_json(listed, ArrayType(StructType([*members]).add(_END_MARK, "string")), _STANDARD_JSON)
+    items = F.from_json(listed, f"array<struct<{_END_MARK}: string>>", _STANDARD_JSON)
+    return F.coalesce(text.rlike(_OPENS_OBJECT) & (F.get(items, 1)[_END_MARK] == mark), F.lit(False))
 
-    def only_object(parsed: Column) -> Column:
-        return F.when(F.get(parsed, 1)[_END_MARK] == mark, F.get(parsed, 0).dropFields(_END_MARK))
 
-    # Passing the list through a one-item `transform` names it, so that it is parsed only once.
-    return F.when(text.rlike(_OPENS_OBJECT), F.transform(F.array(items), only_object)[0])
+def parse_object(text: Cell, members: StructType) -> Column:
+    """The declared members of a text that is exactly one valid JSON object, else null."""
+    return F.when(is_one_object(text), F.from_json(column(text), members))
 
 
 def string_member(text: Cell, name: str, member: Column) -> Column:

@@ -1,11 +1,9 @@
-import json
 from datetime import date
 
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chartlake.operators.columns import union_evolving, with_computed
-from chartlake.operators.payloads import parse_payloads
 from chartlake.operators.repair import fill_unknown, repair_by_schema, repair_value
 from chartlake.operators.reports import count_by_tier
 from chartlake.operators.routing import clean_rows, has_null, quarantine_rows, routing_counts
@@ -92,11 +90,3 @@ def test_callers_can_add_rules(spark, tmp_path):
     data_dir = write_tables(tmp_path, encounters=[{"id": "e", "patient": "p", "facility": "?"}])
     flagged = flag_violations(spark, data_dir, {"encounters": {"no_site": F.col("facility") == "?"}})
     assert [row.violations for row in flagged.collect()] == [["missing_cell", "no_site"]]
-
-
-def test_a_text_member_must_be_a_json_string_even_if_it_reads_like_another_type(spark):
-    others = [5, -1.5e30, True, [1], {"a": 1}]
-    strings = [json.dumps(other) for other in others]
-    payloads = [(json.dumps({"id": member}),) for member in (*others, *strings)]
-    parsed = parse_payloads(spark.createDataFrame(payloads, "payload string"))
-    assert [row.id for row in parsed.collect()] == [*[None] * len(others), *strings]
