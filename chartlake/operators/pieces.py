@@ -53,6 +53,7 @@ def _boundaries(blocks: DataFrame) -> DataFrame:
         ends_in_quotes(as_continued).alias("stays_open"),
         (F.length(header_line(as_continued)) - 1).alias("record_end"),
     )
+    # These windows see a few flags per block, a thousandth of the file's lines, and none of its text.
     file = Window.partitionBy("file_key")
     earlier = file.orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
 

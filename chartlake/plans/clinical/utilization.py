@@ -167,6 +167,6 @@ def _timed_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _inpatient_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inpatient rows with a valid `start` and a valid `stop` that is not before it."""
-    rows = read_entity(spark, data_dir, ENCOUNTERS).where(F.col("code") == INPATIENT)
+    rows = read_entity(spark, data_dir, ENCOUNTERS, codes=[INPATIENT])
     timed = with_computed(rows, start=to_time("started_at"), stop=to_time("stopped_at"))
     return timed.where(F.col("stop") >= F.col("start"))

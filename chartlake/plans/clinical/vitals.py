@@ -82,7 +82,7 @@ def latest_vitals_wide(
     spark: SparkSession, data_dir: str, lake_root: str | None = None, codes: Sequence[str] = MAIN_VITALS
 ) -> DataFrame:
     """Store one row per listed patient, with the latest reading of each main vital in a column of its own."""
-    wanted = read_entity(spark, data_dir, OBSERVATIONS).where(F.col("code").isin(*codes))
+    wanted = read_entity(spark, data_dir, OBSERVATIONS, codes)
     readings = with_computed(wanted, time=to_time("observed_at"), reading=to_reading("value"))
     usable = readings.dropna(subset=["patient", "time", "reading"])
     recency = F.struct("time", "landed_at", "reading")

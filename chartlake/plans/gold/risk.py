@@ -57,7 +57,7 @@ def bmi_risk_by_age_band(spark: SparkSession, data_dir: str, as_of: date = date(
     born = F.when(to_date("birthdate") <= as_of, to_date("birthdate"))
     keyed = read_entity(spark, data_dir, PATIENTS).dropna(subset="patient")
     patients = keyed.groupBy("patient").agg(F.max(born).alias("born"))
-    readings = read_feed(spark, data_dir, OBSERVATIONS).where(F.col("code") == "bmi")
+    readings = read_entity(spark, data_dir, OBSERVATIONS, codes=["bmi"])
     bmi = readings.groupBy("patient").agg(round_metric(F.avg(to_reading("value"))).alias("bmi"))
 
     age = age_in_years("born", as_of)

@@ -23,7 +23,7 @@ SEGMENT_VITALS = ("bmi", "resp_rate", "pain_score")
 
 def cluster_patient_segments(spark: SparkSession, data_dir: str, segments: int = 5, seed: int = 42) -> DataFrame:
     """Segment the listed patients who have all three vitals by their exact medians, instead of by one mixed mean."""
-    wanted = read_entity(spark, data_dir, OBSERVATIONS).where(F.col("code").isin(*SEGMENT_VITALS))
+    wanted = read_entity(spark, data_dir, OBSERVATIONS, codes=SEGMENT_VITALS)
     readings = with_computed(wanted, reading=to_reading("value")).dropna(subset=["patient", "reading"])
     medians = exact_percentiles(readings, ["patient", "code"], "reading", {"median": 0.5})
     points = medians.groupBy("patient").agg(

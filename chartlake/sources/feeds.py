@@ -1,6 +1,9 @@
 """The raw tables of a data folder: one Parquet file or folder each, read under a declared schema."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chartlake.entities import DATA_COLUMNS, ENTITIES
 from chartlake.operators.columns import blank_missing
@@ -47,9 +50,15 @@ def read_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_feed(spark, data_dir, BRONZE_FILES), "file_key")
 
 
-def read_entity(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
-    """An entity's raw rows, with every missing data cell as null."""
-    return blank_missing(read_feed(spark, data_dir, entity), DATA_COLUMNS[entity])
+def read_entity(spark: SparkSession, data_dir: str, entity: str, codes: Sequence[str] | None = None) -> DataFrame:
+    """An entity's raw rows, with every missing data cell as null.
+
+    Give `codes` here instead of filtering the result: only a filter on the raw column reaches the scan.
+    """
+    rows = read_feed(spark, data_dir, entity)
+    if codes is not None:
+        rows = rows.where(F.col("code").isin(*codes))
+    return blank_missing(rows, DATA_COLUMNS[entity])
 
 
 def read_entities(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -57,10 +57,10 @@ def route_table(rows: DataFrame, lake: Lake, entity: str, batch: str, is_bad: Co
 def route_files(files: DataFrame, lake: Lake, batch: str) -> None:
     """Route whole CSV files (`file_key`, `content`), each under its own header, and log every file.
 
-    An entity's files share one output per side, with the columns of all of them, so that many
-    small uploads do not become many small files. Every row names its file, and a quarantined row
-    also its file's own columns. A broken file is logged as failed and writes nothing. The log is
-    written last and marks the batch as done.
+    An entity's files share one output per side, so that many small uploads do not become many
+    small files. Every row names its file, and a quarantined row also its file's own columns. A
+    broken file is logged as failed and writes nothing. The log is written last and marks the
+    batch as done.
     """
     log = lake.log(_LOG)
     if log.has(batch):

@@ -7,7 +7,7 @@ import pytest
 from chartlake.operators.name_matching import close_names
 from chartlake.operators.partitions import spread
 from chartlake.plans.bronze.rehearsal import sample_fraction
-from chartlake.plans.clinical.utilization import encounter_skew
+from chartlake.plans.clinical.utilization import daily_inpatient_census, encounter_skew
 from chartlake.plans.gold.risk import bmi_risk_by_age_band, risk_segmentation
 from chartlake.plans.quality.checks import flag_violations
 from tests.support import final_plan, settings
@@ -34,6 +34,7 @@ def test_filters_and_projections_reach_the_scan(spark, odd):
     plan = final_plan(bmi_risk_by_age_band(spark, odd))
     assert "EqualTo(code,bmi)" in plan
     assert "ReadSchema: struct<patient:string,code:string,value:string>" in plan
+    assert "EqualTo(code,inpatient)" in final_plan(daily_inpatient_census(spark, odd))
 
 
 @pytest.mark.parametrize("job", [flag_violations, sample_fraction])
