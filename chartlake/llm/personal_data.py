@@ -46,7 +46,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     Spans of different kinds may overlap. Null and empty texts have no spans, each row is treated on
     its own, and an empty table gives no rows.
     """
-    anchors = _anchors()
+    anchors = anchor_automaton()
     find = text_function(
         lambda texts: pa.array([find_spans(decoded(text), anchors) for text in texts], pa.list_(_SPAN)),
         "array<struct<kind: string, start: int, end: int>>",
@@ -59,7 +59,7 @@ def redact_personal_data(docs: DataFrame) -> DataFrame:
 
     Overlapping spans become one tag, of the kind that starts first. A text without finds, null too, is unchanged.
     """
-    anchors = _anchors()
+    anchors = anchor_automaton()
     redact = text_function(
         lambda texts: pa.array([_redacted(decoded(text), anchors) for text in texts], pa.string()), "string"
     )
@@ -151,7 +151,8 @@ def _digits(text: str) -> str:
     return "".join(_DIGITS.findall(text))
 
 
-def _anchors() -> Automaton:
+def anchor_automaton() -> Automaton:
+    """Maps each anchor to its length and the kinds whose parsers start from it."""
     automaton = Automaton()
     kinds_by_anchors = {
         ("@",): ("email",),
