@@ -15,12 +15,16 @@ DATA_COLUMNS = {
     ENCOUNTERS: ("id", "started_at", "stopped_at", "patient", "code", "description", "facility"),
 }
 
-# Lineage that stored rows carry: the upload they came in, and that upload's own column names.
+# What a routed row carries beside its declared columns: the upload it came in, its cells under any
+# other names, and the declared columns that its upload lacks.
 SOURCE_FILE = "_source_file"
-SOURCE_HEADER = "_source_header"
-
-# A routed row's cells under names too rare to get a column, as a JSON object.
-RARE_CELLS = "_rare_cells"
+OTHER_CELLS = "_other_cells"
+ABSENT = "_absent"
 
 INPATIENT = "inpatient"
 ACUTE_CODES = ("emergency", INPATIENT)
+
+
+def declared_columns(entity: str) -> tuple[str, ...]:
+    """An entity's data columns; none for files of no known entity."""
+    return DATA_COLUMNS.get(entity, ())

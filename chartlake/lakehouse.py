@@ -11,7 +11,7 @@ from chartlake.sources.catalog import register_table
 from chartlake.sources.lake import Lake
 from chartlake.stages.gold import rebuild_gold
 from chartlake.stages.recovery import append_repaired, retire_recovered
-from chartlake.stages.routing import route_landed_batches, unusable_files
+from chartlake.stages.routing import route_landed_batches, route_landed_payloads, unusable_files
 from chartlake.streaming.files import route_new_files
 
 logger = logging.getLogger(__name__)
@@ -20,6 +20,7 @@ RISK_TABLE = "risk_segmentation"
 
 STAGES = {
     "route_batches": route_landed_batches,
+    "route_payloads": route_landed_payloads,
     "route_files": route_new_files,
     "repair": append_repaired,
     "clear_quarantine": retire_recovered,

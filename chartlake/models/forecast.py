@@ -1,7 +1,8 @@
 """Daily visits per facility: a facility's own level times a calendar shared by the whole group.
 
 The calendar is a Poisson regression on weekday and time of year. Pooling all facilities gives a
-small site a calendar that its own few visits could not.
+small site a calendar that its own few visits could not. All history is learned from: older days
+fade, and the newest count for the share of their visits that has usually landed by then.
 """
 
 from datetime import date, timedelta
@@ -10,11 +11,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-LEVEL_DAYS = 364
-CALENDAR_DAYS = 2 * LEVEL_DAYS
+# A facility is forecast if it had a visit within this many days.
+ACTIVE_DAYS = 364
+HALF_LIFE_DAYS = 364
 
-# Uploads are weekly and some rows are late, so the newest days are incomplete and not learned from.
-UNSETTLED_DAYS = 14
+# A visit dated longer than this before it landed counts, but is no evidence that its facility was open then.
+MAX_CREDIBLE_LAG_DAYS = 364
 
 # Pulls calendar effects towards none; it matters only when there are few visits.
 _RIDGE = 10.0
@@ -23,23 +25,29 @@ _RIDGE = 10.0
 def forecast_visits(history: DataFrame, start: date, days: int) -> DataFrame:
     """A `forecast` for `days` days from `start`, for each facility with visits in the 364 days before.
 
-    `history` has `facility`, `day` and `visits`, and is read twice.
+    `history` has `facility`, `day`, the `lag` in days until the visits landed, and `visits`. It is read three times.
     """
-    age = F.datediff(F.lit(start), "day")
-    settled = age > UNSETTLED_DAYS
-    daily = history.where(settled & (age <= CALENDAR_DAYS)).groupBy(age.alias("age")).agg(F.sum("visits"))
-    # At most one number per day of the calendar window is collected.
-    totals = dict(daily.collect())
-    ages = np.arange(UNSETTLED_DAYS + 1, max(totals, default=LEVEL_DAYS) + 1)
-    weights = _fit_calendar(_calendar_terms(start, -ages), np.array([totals.get(int(back), 0) for back in ages]))
-
-    def calendar(offsets: np.ndarray) -> np.ndarray:
-        return np.exp(_calendar_terms(start, offsets) @ weights)
-
-    shape = calendar(np.arange(days)) / calendar(-ages[ages <= LEVEL_DAYS]).sum()
-    level = F.sum(F.when(settled, F.col("visits")).otherwise(0))
-    levels = history.where(age.between(1, LEVEL_DAYS)).groupBy("facility").agg(level.alias("level"))
-    spread = levels.select("facility", "level", F.posexplode(F.lit(shape.tolist())).alias("offset", "share"))
+    past = history.withColumn("age", F.datediff(F.lit(start), "day")).where(F.col("age") > 0)
+    is_credible = F.col("lag") <= MAX_CREDIBLE_LAG_DAYS
+    # One number per calendar day is collected for each of the two.
+    by_age, by_lag = (dict(past.where(is_credible).groupBy(key).sum("visits").collect()) for key in ("age", "lag"))
+    ages = np.arange(1, max(by_age, default=1) + 1)
+    landed = np.bincount(np.clip([0, *by_lag], 0, None), [1e-9, *by_lag.values()], len(ages))
+    completeness, fade = landed.cumsum()[: len(ages)] / landed.sum(), 0.5 ** (ages / HALF_LIFE_DAYS)
+
+    visits = np.array([by_age.get(age, 0) for age in ages.tolist()])
+    weights = _fit_calendar(_calendar_terms(start, -ages), fade * visits, fade * completeness)
+    exposure = np.cumsum(fade * completeness * np.exp(_calendar_terms(start, -ages) @ weights))
+    shape = np.exp(_calendar_terms(start, np.arange(days)) @ weights)
+
+    # A facility opened about one of its usual gaps before its first visit.
+    first_visit, n_visits = F.max(F.when(is_credible, F.col("age"))), F.sum("visits")
+    open_days = F.least(F.round(F.try_divide(first_visit * n_visits, n_visits - 1)), F.lit(len(ages))).cast("int")
+    faded = F.sum(F.col("visits") * F.pow(0.5, F.col("age") / HALF_LIFE_DAYS))
+    level = faded / F.element_at(F.lit(exposure.tolist()), open_days)
+    levels = past.groupBy("facility").agg(level.alias("level"), F.min("age").alias("idle_days"))
+    active = levels.where(F.col("idle_days") <= ACTIVE_DAYS)
+    spread = active.select("facility", "level", F.posexplode(F.lit(shape.tolist())).alias("offset", "share"))
     forecast = F.round(F.col("level") * F.col("share"), 6)
     return spread.select("facility", F.date_add(F.lit(start), F.col("offset")).alias("day"), forecast.alias("forecast"))
 
@@ -52,15 +60,20 @@ def _calendar_terms(start: date, offsets: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(days)), weekdays, np.sin(angles), np.cos(angles)])
 
 
-def _fit_calendar(terms: np.ndarray, visits: np.ndarray) -> np.ndarray:
-    """Newton's method on the penalised Poisson likelihood, in steps short enough not to overshoot."""
+def _fit_calendar(terms: np.ndarray, visits: np.ndarray, exposure: np.ndarray) -> np.ndarray:
+    """Newton's method on the penalised Poisson likelihood, in steps short enough not to overshoot.
+
+    Less than a year of history cannot tell the yearly wave from a trend, so then there is none.
+    """
     weights = np.zeros(terms.shape[1])
     if not visits.any():
         return weights
-    weights[0] = np.log(visits.mean())
+    if len(visits) < 364:
+        terms = np.column_stack([terms[:, :-2], np.zeros((len(terms), 2))])
+    weights[0] = np.log(visits.sum() / exposure.sum())
     penalty = np.diag([0.0] + [_RIDGE] * (len(weights) - 1))
     for _ in range(100):
-        rates = np.exp(terms @ weights)
+        rates = exposure * np.exp(terms @ weights)
         step = np.linalg.solve(terms.T * rates @ terms + penalty, terms.T @ (visits - rates) - penalty @ weights)
         weights += step / max(1.0, np.abs(step).max())
         if np.abs(step).max() < 1e-10:

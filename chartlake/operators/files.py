@@ -4,13 +4,11 @@ A record carries its file's header and its cells as arrays, so one Spark job han
 of different headers and no value is ever bound to a column by position.
 """
 
-from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.entities import DATA_COLUMNS, RARE_CELLS
 from chartlake.functions.cells import present
 from chartlake.functions.csv_text import header_line, lines_fit, record_lines, split_fields
 from chartlake.functions.names import entity_of
@@ -22,12 +20,6 @@ NO_HEADER = "no_header"
 BAD_HEADER = "bad_header"
 BAD_RECORD = "bad_record"
 
-# Column names become a schema, so their number is checked before they are collected.
-MAX_COLUMNS = 10_000
-
-# Every file that lacks a header brings names of its own, and a shared output must not grow with those.
-MAX_SHARED_COLUMNS = 64
-
 
 def files_of(files: DataFrame, *entities: str) -> DataFrame:
     """The files whose base name says that they hold one of the entities. The others are never parsed."""
@@ -51,13 +43,15 @@ def with_headers(files: DataFrame) -> DataFrame:
     return with_computed(files, problem=problem).drop("_line")
 
 
-def file_records(files: DataFrame) -> DataFrame:
+def file_records(files: DataFrame, **per_file: Column) -> DataFrame:
     """One row per record, with `cells` as long as the header and null where missing or cut short.
 
     A broken file, or one with only a header, keeps a single row whose `cells` is null.
+    `per_file` adds columns that are computed once per file from those of `with_headers`.
     """
     lines = F.explode_outer(F.when(F.col("problem").isNull(), record_lines("content")))
-    records = with_headers(files).select("file_key", "entity", "header", "names", "problem", lines.alias("_line"))
+    described = with_headers(files).withColumns(per_file)
+    records = described.select("file_key", "entity", "header", "names", "problem", *per_file, lines.alias("_line"))
     cells = F.zip_with(split_fields("_line"), "names", lambda field, _: present(field))
     return records.withColumn("cells", cells).drop("_line")
 
@@ -72,62 +66,6 @@ def has_missing_cell() -> Column:
     return F.exists("cells", lambda cell: cell.isNull())
 
 
-def storable_name(name: str) -> str:
-    """A header name with a leading underscore doubled. Single ones are reserved for the lake's own columns."""
-    return f"_{name}" if name.startswith("_") else name
-
-
-def with_storable_names(records: DataFrame) -> DataFrame:
-    """`storable_name` for each of the `names`."""
-    return records.withColumn("names", F.transform("names", lambda name: F.regexp_replace(name, "^_", "__")))
-
-
-def column_names(records: DataFrame) -> dict[str, list[str]]:
-    """Per entity, the lower-case names that any sound file has, roughly in header order."""
-    headers = records.where(F.col("problem").isNull()).select("entity", "names").distinct()
-    named = headers.select("entity", F.posexplode("names").alias("position", "name"))
-    names = defaultdict(list)
-    for row in collect_columns(named.groupBy("entity", "name").agg(F.avg("position").alias("position"))):
-        names[row.entity].append(row.name)
-    return dict(names)
-
-
-def shared_names(records: DataFrame) -> dict[str, list[str]]:
-    """Like `column_names`, but only each entity's `MAX_SHARED_COLUMNS` most used names, declared ones first.
-
-    They come in a fixed order, so that batches with the same columns can later be read in one scan.
-    """
-    headers = records.where(F.col("problem").isNull()).groupBy("entity", "names").count()
-    named = headers.withColumn("name", F.explode("names"))
-    uses = named.groupBy("entity", "name").agg(F.sum("count").alias("uses"))
-    is_declared = F.col("name").isin(*{name for columns in DATA_COLUMNS.values() for name in columns})
-    rank = F.row_number().over(Window.partitionBy("entity").orderBy(is_declared.desc(), F.desc("uses"), "name"))
-    found = defaultdict(set)
-    for row in uses.withColumn("rank", rank).where(F.col("rank") <= MAX_SHARED_COLUMNS).collect():
-        found[row.entity].add(row.name)
-
-    def in_order(names: set[str], declared: Sequence[str]) -> list[str]:
-        return [name for name in declared if name in names] + sorted(names.difference(declared))
-
-    return {entity: in_order(names, DATA_COLUMNS.get(entity, ())) for entity, names in found.items()}
-
-
-def as_shared_columns(records: DataFrame, names: Sequence[str], *extra: Column) -> DataFrame:
-    """`as_columns` for the `shared_names`. If those may not be all, the other cells are kept in `_rare_cells`."""
-    if len(names) < MAX_SHARED_COLUMNS:
-        return as_columns(records, names, *extra)
-    rare = F.map_filter(F.map_from_arrays("names", "cells"), lambda name, _: ~name.isin(*names))
-    return as_columns(records, names, F.nullif(F.to_json(rare), F.lit("{}")).alias(RARE_CELLS), *extra)
-
-
-def collect_columns(columns: DataFrame) -> list[Row]:
-    """Fetch a table with one row per `name`d column, in `position` order; fail if it is no plausible schema."""
-    rows = columns.orderBy("position", "name").take(MAX_COLUMNS + 1)
-    if len(rows) > MAX_COLUMNS:
-        raise ValueError(f"the files have more than {MAX_COLUMNS} different column names")
-    return rows
-
-
 def as_columns(records: DataFrame, names: Sequence[str], *extra: Column) -> DataFrame:
     """Records as a flat table of the named columns, null where a file lacks one, plus `extra`."""
     # A name that the file lacks has position 0, where a null is put.

@@ -27,15 +27,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
 
 
 def merge_by_key(
-    stored: DataFrame | None, changes: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]
+    stored: DataFrame, changes: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Merge changes into a stored table that has one row per key. Keys are never null.
 
     `combine` reduces the rows of each key to one. Only keys that the changes name go through it,
-    so for a small load the keys are broadcast and the rest of the table is copied as it is.
+    so for a small load the keys are broadcast and the rest of the table is passed on as it is.
     """
-    if stored is None:
-        return combine(changes)
     changed_keys = changes.select(*keys).distinct()
     merged = combine(stored.join(changed_keys, list(keys), "left_semi").unionByName(changes))
     return stored.join(changed_keys, list(keys), "left_anti").unionByName(merged)

@@ -5,55 +5,67 @@ field. Each block is therefore read both ways, and a running pass over those two
 moves no text, tells which holds. The end of a cut record then joins the block where it began.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.functions.csv_text import ends_in_quotes, header_line
+from chartlake.operators.files import with_headers
 from chartlake.sources.scratch import materialize
 
 _BLOCK = ["file_key", "position"]
 
 
-def whole_record_pieces(blocks: DataFrame, header: Sequence[str]) -> DataFrame:
+def whole_record_pieces(blocks: DataFrame) -> DataFrame:
     """Small files (`file_key`, `content`) that together hold a file's records, each under its header.
 
-    `blocks` has `file_key`, `position` and `text`, ends with a line end in every row, and is read
-    twice. A file is broken exactly if one of its pieces is.
+    `blocks` has `file_key`, `position` from 0 and `text`, is cut only at line ends, and is read twice.
+    A broken file gives just one piece, which is broken in the same way.
     """
+    pieces = materialize(_pieces(blocks.withColumn("text", _with_line_end(F.col("text")))))
+    headers = materialize(pieces.where("is_first").select("file_key", header_line("content").alias("first_line")))
+    content = F.when(F.col("is_first"), F.col("content")).otherwise(F.concat("first_line", F.lit("\n"), "content"))
+    files = pieces.join(headers, "file_key").select("file_key", content.alias("content"))
+
+    # A piece without a header line fails as `no_header`, which sorts after what its file's other pieces then show.
+    examples = with_headers(files).dropna(subset="problem").groupBy("file_key")
+    broken = materialize(examples.agg(F.max_by("content", "problem").alias("content")))
+    return files.join(broken, "file_key", "left_anti").unionByName(broken)
+
+
+def _with_line_end(text: Column) -> Column:
+    return F.when((text == "") | text.endswith("\n") | text.endswith("\r"), text).otherwise(F.concat(text, F.lit("\n")))
+
+
+def _pieces(blocks: DataFrame) -> DataFrame:
+    """Runs of whole records, from the `is_first` one, which holds the header, on."""
     text, carried = F.col("text"), F.col("carried")
-    parts = blocks.join(materialize(_boundaries(blocks)), _BLOCK).withColumns(
-        {"ending": F.substr(text, F.lit(1), carried), "own": F.substr(text, carried + 1)}
-    )
-    header_text = ",".join('"{}"'.format(name.replace('"', '""')) for name in header)
-    own = F.concat(F.when(F.col("needs_header"), f"{header_text}\n").otherwise(""), "own")
+    parts = blocks.join(materialize(_boundaries(blocks)), _BLOCK)
     sent = F.array(
-        F.struct(F.col("owner").alias("piece"), F.col("ending").alias("part")),
-        F.struct(F.when(F.col("starts_record"), F.col("position")).alias("piece"), own.alias("part")),
+        F.struct(F.col("owner").alias("piece"), F.substr(text, F.lit(1), carried).alias("part")),
+        F.struct(F.when(F.col("starts_record"), F.col("position")).alias("piece"), F.substr(text, carried + 1).alias("part")),
     )
     in_order = F.sort_array(F.collect_list(F.struct("position", "part")))
     return (
-        parts.select(*_BLOCK, F.inline(sent))
-        .where(F.col("piece").isNotNull())
-        .groupBy("file_key", "piece")
+        parts.select(*_BLOCK, "first", F.inline(sent))
+        .where(F.col("piece") >= F.col("first"))
+        .groupBy("file_key", "piece", (F.col("piece") == F.col("first")).alias("is_first"))
         .agg(F.array_join(in_order["part"], "").alias("content"))
-        .drop("piece")
     )
 
 
 def _boundaries(blocks: DataFrame) -> DataFrame:
     """Per block: how many leading characters are `carried` to the block that is their `owner`, and what it keeps."""
     as_continued = F.concat(F.lit('"'), "text")
+    without_mark = F.when(F.col("position") == 0, F.regexp_replace("text", r"\A\x{FEFF}", "")).otherwise(F.col("text"))
     marks = blocks.select(
         *_BLOCK,
         F.length("text").alias("length"),
-        F.col("text").rlike(r"[^ \r\n]").alias("has_text"),
-        ends_in_quotes("text").alias("opens"),
+        (~F.col("text").rlike(r"\A\x{FEFF}?+[ \r\n]*+\z")).alias("has_text"),
+        ends_in_quotes(without_mark).alias("opens"),
         ends_in_quotes(as_continued).alias("stays_open"),
         (F.length(header_line(as_continued)) - 1).alias("record_end"),
     )
-    # These windows see a few flags per block, a thousandth of the file's lines, and none of its text.
+    # These windows see a few flags per block and none of the file's text.
     file = Window.partitionBy("file_key")
     earlier = file.orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
 
@@ -75,5 +87,5 @@ def _boundaries(blocks: DataFrame) -> DataFrame:
         F.when(~inside, 0).when(ends_record, F.col("record_end")).otherwise(F.col("length")).alias("carried"),
         F.when(inside & ~is_unclosed, last_earlier(F.when(starts_record, F.col("position")))).alias("owner"),
         starts_record.alias("starts_record"),
-        (F.col("position") != F.min(F.when(F.col("has_text"), F.col("position"))).over(file)).alias("needs_header"),
+        F.zeroifnull(F.min(F.when(F.col("has_text"), F.col("position"))).over(file)).alias("first"),
     )

@@ -11,6 +11,9 @@ from chartlake.operators.partitions import for_sketching
 # 2^14 registers give a standard error of 0.8% in 8 to 16 KB.
 SKETCH_BITS = 14
 
+# Frequent-items sketches are large, so this many tasks merge them before one merges their results.
+_MERGING_TASKS = 64
+
 
 def exact_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: rows, missing cells, exact distinct values, extremes as text, and the longest cell."""
@@ -56,8 +59,11 @@ def heavy_keys(rows: DataFrame, key: str, min_share: float) -> DataFrame:
     """
     most = int(1 / min_share) + 1
     tracked = 40 * most
-    top = F.call_function("approx_top_k", column(key), F.lit(most), F.lit(tracked))
-    keyed = rows.where(column(key).isNotNull())
-    sketch = for_sketching(keyed).agg(top.alias("top"), F.count("*").alias("total"))
+    keyed = for_sketching(rows.where(column(key).isNotNull()))
+    accumulated = F.call_function("approx_top_k_accumulate", column(key), F.lit(tracked))
+    groups = keyed.groupBy(F.spark_partition_id() % _MERGING_TASKS).agg(accumulated.alias("state"), F.count("*").alias("rows"))
+    merged = F.call_function("approx_top_k_combine", F.col("state"), F.lit(tracked))
+    whole = groups.agg(merged.alias("state"), F.sum("rows").alias("total")).where(F.col("total") > 0)
+    sketch = whole.select(F.call_function("approx_top_k_estimate", F.col("state"), F.lit(most)).alias("top"), "total")
     frequent = sketch.select("total", F.inline("top")).where(F.col("count") >= min_share * F.col("total"))
     return frequent.select(F.col("item").alias(key), F.col("count").alias("rows_estimate"))

@@ -4,14 +4,15 @@ A table with a `value` column gets `0` for a failed measurement and keeps its ot
 other table gets `Unknown` for every null, keys included.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.entities import RARE_CELLS, SOURCE_FILE, SOURCE_HEADER
-from chartlake.functions.cells import SENTINELS, column, is_sentinel
+from chartlake.entities import ABSENT, OTHER_CELLS, SOURCE_FILE, declared_columns
+from chartlake.functions.cells import SENTINELS, Cell, column, is_sentinel
 from chartlake.operators.columns import find_column, with_computed
+from chartlake.operators.layout import CELLS_TYPE
 from chartlake.operators.routing import has_null
 
 VALUE = "value"
@@ -22,27 +23,33 @@ ZERO_VALUE = "zero_value"
 FILL_UNKNOWN = "fill_unknown"
 
 
-def is_failed(value: str = VALUE, sentinels: Sequence[str] = SENTINELS) -> Column:
+def is_failed(value: Cell = VALUE, sentinels: Sequence[str] = SENTINELS) -> Column:
     """Whether a measurement is null or a sentinel."""
     return column(value).isNull() | is_sentinel(value, sentinels)
 
 
-def repair_value(
-    rows: DataFrame, value: str = VALUE, sentinels: Sequence[str] = SENTINELS, fill: str = ZERO
-) -> DataFrame:
-    """Replace failed measurements. Other text and other columns stay as they are."""
-    return rows.withColumn(value, F.when(is_failed(value, sentinels), fill).otherwise(column(value)))
+def repaired_cell(cell: Cell, is_value: Column | bool, has_value: Column | bool) -> Column:
+    """The rule for one cell, given whether it is the `value` and whether its table has one."""
+    zeroed = F.when(F.lit(is_value) & is_failed(cell), ZERO)
+    return zeroed.when(~F.lit(has_value) & column(cell).isNull(), UNKNOWN).otherwise(column(cell))
 
 
-def fill_unknown(rows: DataFrame, columns: Sequence[str] | None = None, fill: str = UNKNOWN) -> DataFrame:
+def repair_value(rows: DataFrame, value: str = VALUE, where: Column | bool = True) -> DataFrame:
+    """Replace failed measurements in the rows that meet `where`. Other text and other columns stay as they are."""
+    return rows.withColumn(value, F.when(F.lit(where), repaired_cell(value, True, True)).otherwise(column(value)))
+
+
+def fill_unknown(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Fill the nulls of the given text columns, by default all of them."""
-    return rows.fillna(fill, subset=None if columns is None else list(columns))
+    if columns is None:
+        columns = [name for name, kind in rows.dtypes if kind == "string"]
+    return rows.withColumns({name: repaired_cell(name, False, False) for name in columns})
 
 
-def repair_by_schema(rows: DataFrame) -> DataFrame:
+def repair_by_schema(rows: DataFrame, columns: Sequence[str] | None = None, where: Column | bool = True) -> DataFrame:
     """`repair_value` if the table has a value column in any case, otherwise `fill_unknown`; never both."""
     value = find_column(rows, VALUE)
-    return repair_value(rows, value) if value else fill_unknown(rows)
+    return repair_value(rows, value, where) if value else fill_unknown(rows, columns)
 
 
 def as_silver(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -50,60 +57,34 @@ def as_silver(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Only quarantined rows are repaired, so a sentinel in an otherwise complete row stays.
     """
-    if VALUE not in columns:
-        return fill_unknown(rows, columns)
-    return rows.withColumn(VALUE, F.when(is_failed() & has_null(rows, columns), ZERO).otherwise(column(VALUE)))
+    return repair_by_schema(rows, columns, where=has_null(rows, columns))
 
 
 class HeaderRepair:
-    """`repair_by_schema` for rows of many files at once, each under the header stored with it.
-
-    Columns that only other files have stay null. Rows stored without a header own all columns.
-    """
-
-    def __init__(self, quarantined: DataFrame):
-        names = [name for name in quarantined.columns if name not in (SOURCE_FILE, SOURCE_HEADER, RARE_CELLS)]
-        if SOURCE_HEADER in quarantined.columns:
-            self._rows = with_computed(quarantined, _header=F.from_json(SOURCE_HEADER, "array<string>"))
-        else:
-            self._rows = quarantined.withColumn("_header", F.lit(names))
-        self._zeroes = F.array_contains("_header", VALUE)
-        unknown = F.when(~self._zeroes, UNKNOWN)
-
-        self._repaired = {
-            name: F.coalesce(column(name), F.when(F.array_contains("_header", name), unknown)) for name in names
+    """The repair of an entity's routed rows, each under its own file's header. Columns that the file lacks stay null."""
+
+    def __init__(self, quarantined: DataFrame, entity: str):
+        self._rows = with_computed(quarantined, _sent=F.from_json(OTHER_CELLS, CELLS_TYPE))
+        self._owns = {name: F.zeroifnull(F.find_in_set(F.lit(name), ABSENT)) == 0 for name in declared_columns(entity)}
+        self._has_value = self._owns.get(VALUE, F.coalesce(F.map_contains_key("_sent", VALUE), F.lit(False)))
+        self._declared = {
+            name: F.when(owned, repaired_cell(name, name == VALUE, self._has_value)) for name, owned in self._owns.items()
         }
-        if VALUE in names:
-            self._repaired[VALUE] = F.when(self._zeroes & is_failed(), ZERO).otherwise(column(VALUE))
-        self._cells_changed = _count_true(~cell.eqNullSafe(column(name)) for name, cell in self._repaired.items())
-        self._cells_filled = _count_true(cell.isNotNull() for cell in self._repaired.values())
-
-        if RARE_CELLS in quarantined.columns:
-            sent = F.from_json(RARE_CELLS, "map<string, string>")
-            repaired = F.transform_values(sent, lambda _, cell: F.coalesce(cell, unknown))
-            self._repaired[RARE_CELLS] = F.to_json(repaired)
-            self._cells_changed += _count_filled(repaired) - _count_filled(sent)
-            self._cells_filled += _count_filled(repaired)
+        self._others = F.transform_values("_sent", lambda name, cell: repaired_cell(cell, name == VALUE, self._has_value))
 
     def rows(self) -> DataFrame:
         """The repaired rows, without their lineage."""
-        return self._rows.withColumns(self._repaired).drop("_header", SOURCE_FILE, SOURCE_HEADER)
+        return self._rows.select(*(cell.alias(name) for name, cell in self._declared.items()), self._others.alias(OTHER_CELLS))
 
     def counts(self) -> DataFrame:
         """Per source file: which repair it gets, its rows, the cells replaced and the nulls left in its own columns."""
-        repair = F.when(self._zeroes, ZERO_VALUE).otherwise(FILL_UNKNOWN)
+        sent, repaired = (F.coalesce(F.map_values(cells), F.array()) for cells in (F.col("_sent"), self._others))
+        changed = F.array_size(F.array_remove(F.zip_with(sent, repaired, Column.eqNullSafe), True))
+        left = F.array_size(repaired) - F.array_size(F.array_compact(repaired))
+        for name, cell in self._declared.items():
+            changed += (~cell.eqNullSafe(column(name))).cast("int")
+            left += (self._owns[name] & cell.isNull()).cast("int")
+        repair = F.when(self._has_value, ZERO_VALUE).otherwise(FILL_UNKNOWN)
         return self._rows.groupBy(F.col(SOURCE_FILE).alias("file_key"), repair.alias("repair")).agg(
-            F.count("*").alias("recovered_rows"),
-            F.sum(self._cells_changed).alias("cells_changed"),
-            F.sum(F.size("_header") - self._cells_filled).alias("nulls_left"),
+            F.count("*").alias("recovered_rows"), F.sum(changed).alias("cells_changed"), F.sum(left).alias("nulls_left")
         )
-
-
-def _count_filled(cells: Column) -> Column:
-    """How many values of a map are not null; 0 for a null map."""
-    return F.zeroifnull(F.array_size(F.array_compact(F.map_values(cells))))
-
-
-def _count_true(flags: Iterable[Column]) -> Column:
-    """How many of a row's flags are set. Unlike a chain of additions, this stays shallow for a wide table."""
-    return F.size(F.array_remove(F.array(*flags), False))

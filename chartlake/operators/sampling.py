@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from chartlake.functions.cells import column
 from chartlake.functions.draws import draw, fingerprint
+from chartlake.operators.joins import lookup
 from chartlake.sources.scratch import materialize
 
 
@@ -34,7 +35,7 @@ def sample_exactly(rows: DataFrame, size: int, seed: int) -> DataFrame:
     drawn = waits.orderBy("wait", "_row", "copy").limit(size).groupBy("_row").agg(F.count("*").alias("_times"))
 
     content = F.min(F.struct(*map(column, rows.columns))).alias("content")
-    fetched = keyed.join(F.broadcast(drawn), "_row").groupBy("_row", "_times").agg(content)
+    fetched = lookup(keyed, materialize(drawn), "_row", "inner").groupBy("_row", "_times").agg(content)
     sample = materialize(fetched.select(F.inline(F.array_repeat("content", F.col("_times").cast("int")))))
     if (available := sample.count()) < size:
         raise ValueError(f"cannot draw {size} rows from {available}")

@@ -19,6 +19,10 @@ SUMMARY_TABLE = "patient_360_summary"
 # Silver patient columns and what Gold calls them.
 GOLD_NAMES = {"patient": "patient_id", "first": "first_name", "last": "last_name", "gender": "gender"}
 GOLD_COLUMNS = (*GOLD_NAMES.values(), "avg_vital_value", "total_observations", "total_encounters")
+GOLD_SCHEMA = (
+    "patient_id string, first_name string, last_name string, gender string, "
+    "avg_vital_value double, total_observations bigint, total_encounters bigint"
+)
 
 _METRIC_DEFAULTS = {"avg_vital_value": 0.0, "total_observations": 0, "total_encounters": 0}
 
@@ -50,9 +54,13 @@ def add_figures(figures: DataFrame) -> DataFrame:
     return figures.where(F.col("patient").isNotNull()).groupBy("patient").agg(*sums)
 
 
-def patient_figures(observations: DataFrame, encounters: DataFrame) -> DataFrame:
-    """Observation and encounter figures side by side, one row per key, from a single shuffle."""
-    measured = observations.select("patient", to_number("value").alias("number"), F.lit(1).alias("observation"))
+def patient_figures(observations: DataFrame, encounters: DataFrame, **counted: Column) -> DataFrame:
+    """Observation and encounter figures side by side, one row per key, from a single shuffle.
+
+    `counted` names further figures: how many of a key's observations meet each condition.
+    """
+    flags = (condition.alias(name) for name, condition in counted.items())
+    measured = observations.select("patient", to_number("value").alias("number"), F.lit(1).alias("observation"), *flags)
     rows = union_evolving([measured, encounters.select("patient", F.lit(1).alias("encounter"))])
     return (
         rows.dropna(subset="patient")
@@ -61,6 +69,7 @@ def patient_figures(observations: DataFrame, encounters: DataFrame) -> DataFrame
             *value_figures(F.col("number")),
             F.count("observation").alias("total_observations"),
             F.count("encounter").alias("total_encounters"),
+            *(F.count_if(name).alias(name) for name in counted),
         )
     )
 
@@ -78,9 +87,8 @@ def with_metrics(identities: DataFrame, *figures: DataFrame) -> DataFrame:
     joined = identities
     for table in figures:
         joined = lookup(joined, table.withColumnRenamed("patient", "patient_id"), "patient_id")
-    return joined.select(
-        *identities.columns, mean_vital().alias("avg_vital_value"), "total_observations", "total_encounters"
-    )
+    counts = [name for table in figures for name in table.columns if name not in ("patient", "value_sum", "value_count")]
+    return joined.select(*identities.columns, mean_vital().alias("avg_vital_value"), *counts)
 
 
 def fill_metric_defaults(summary: DataFrame) -> DataFrame:
@@ -88,8 +96,17 @@ def fill_metric_defaults(summary: DataFrame) -> DataFrame:
     return summary.fillna(_METRIC_DEFAULTS)
 
 
-def patient_360(patients: DataFrame, observations: DataFrame, encounters: DataFrame) -> DataFrame:
-    """Gold from Silver: one row per patients row, with its key's mean value and counts."""
+def patient_360(patients: DataFrame, observations: DataFrame, encounters: DataFrame, **counted: Column) -> DataFrame:
+    """Gold from Silver: one row per patients row, with its key's mean value and counts, in three shuffles.
+
+    `counted` adds counts of the observations that meet a condition.
+    """
+    summary = with_metrics(gold_identity(patients), patient_figures(observations, encounters, **counted))
+    return summary.fillna(_METRIC_DEFAULTS | dict.fromkeys(counted, 0))
+
+
+def patient_360_view(patients: DataFrame, observations: DataFrame, encounters: DataFrame) -> DataFrame:
+    """`patient_360` for a report that uses only some of its metrics, and so need not read both large tables."""
     summary = with_metrics(gold_identity(patients), observation_stats(observations), encounter_counts(encounters))
     return fill_metric_defaults(summary)
 

@@ -11,21 +11,13 @@ from chartlake.entities import DATA_COLUMNS, ENCOUNTERS, ENTITIES, PATIENTS, SOU
 from chartlake.functions.cells import column
 from chartlake.functions.times import DEFAULT_CUTOFFS, waves
 from chartlake.operators.columns import empty_table, union_evolving
-from chartlake.operators.files import (
-    as_columns,
-    column_names,
-    file_columns,
-    file_records,
-    files_of,
-    with_headers,
-    with_storable_names,
-)
+from chartlake.operators.files import as_columns, file_columns, file_records, files_of, with_headers
+from chartlake.operators.layout import laid_out_records, sorted_records, with_cell_map, with_named_cells
 from chartlake.operators.ordered import OrderedGroups, before
 from chartlake.operators.schemas import enforce_schema, narrowest_type
 from chartlake.session import in_parallel
-from chartlake.sources.feeds import read_files
+from chartlake.sources.feeds import BRONZE_FILES, lake_for_delivery, read_files
 from chartlake.sources.lake import Lake
-from chartlake.sources.scans import text_schema
 from chartlake.sources.scratch import materialize
 from chartlake.stages.crawler import CrawledTable, crawl
 
@@ -33,7 +25,7 @@ ENCOUNTER_FILE_SCHEMA = (
     "id string, started_at timestamp_ntz, stopped_at timestamp_ntz, patient string, code string, "
     "description string, facility string, cost double"
 )
-PATIENT_FILE_COLUMNS = (*DATA_COLUMNS[PATIENTS], "household_size", "consent")
+USUAL_ADDED_COLUMNS = ("household_size", "consent")
 
 _CATALOG = (
     "table_name string, column_name string, data_type string, files_with_column bigint, "
@@ -54,24 +46,22 @@ def union_evolving_files(
     lake_root: str | None = None,
     batch: str = "initial",
     cutoffs: Sequence[date] = DEFAULT_CUTOFFS,
+    added_columns: Sequence[str] = USUAL_ADDED_COLUMNS,
 ) -> DataFrame:
-    """Append patient files to one Parquet dataset by column name, and read back the usual columns.
+    """Append patient files to one Parquet dataset by column name, and read back the declared and added columns.
 
-    Each load brings the columns of its own files, and the dataset keeps all of them.
+    The dataset keeps every cell of every file under its name, however many names there are.
     """
-    dataset = Lake.open(spark, lake_root).store("bronze/patient_files")
+    dataset = lake_for_delivery(spark, data_dir, lake_root, batch, BRONZE_FILES).store("bronze/patient_files")
     files = files_of(read_files(spark, data_dir), PATIENTS)
     loads = waves("landed_at", cutoffs, batch)
 
     def append(load: str) -> None:
-        loaded = files.where(loads[load])
-        names = column_names(with_storable_names(with_headers(loaded))).get(PATIENTS, [])
-        records = with_storable_names(file_records(loaded))
-        dataset.append(as_columns(records, names, F.col("file_key").alias(SOURCE_FILE)), load)
+        dataset.append(with_cell_map(laid_out_records(sorted_records(files.where(loads[load])), PATIENTS)), load)
 
     in_parallel(spark, append, loads)
-    stored = union_evolving([empty_table(spark, text_schema(PATIENT_FILE_COLUMNS)), dataset.read()])
-    return stored.select(F.col(SOURCE_FILE).alias("source_file"), *PATIENT_FILE_COLUMNS)
+    stored = with_named_cells(dataset.read(), added_columns)
+    return stored.select(F.col(SOURCE_FILE).alias("source_file"), *DATA_COLUMNS[PATIENTS], *map(column, added_columns))
 
 
 def enforce_schema_encounter_files(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:

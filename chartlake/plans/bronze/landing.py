@@ -1,17 +1,21 @@
 """Landing tables and captured payloads in Bronze."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.entities import DATA_COLUMNS, ENTITIES
+from chartlake.entities import DATA_COLUMNS, ENTITIES, SOURCE_FILE
 from chartlake.operators.columns import empty_table, union_evolving
 from chartlake.operators.partitions import spread
 from chartlake.operators.payloads import parse_payloads
-from chartlake.sources.feeds import JSON_PAYLOADS, read_feed
+from chartlake.sources.feeds import JSON_PAYLOADS, lake_for_delivery, read_feed
 from chartlake.sources.lake import Lake
+from chartlake.sources.scans import scan_csv_inferred
 from chartlake.stages.landing import DEFAULT_EPOCH, land_batches, land_payloads
 
 _RECEIPT = "entity string, batch_name string, total_rows bigint, empty_cells bigint, total_chars bigint"
+_PROFILE = "entity string, column_name string, data_type string, filled_cells bigint, total_rows bigint"
 
 
 def land_bronze_batches(
@@ -36,9 +40,32 @@ def land_bronze_batches(
     return union_evolving([empty_table(spark, _RECEIPT), *receipts])
 
 
+def profile_landed_batches(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None, epoch: int = DEFAULT_EPOCH
+) -> DataFrame:
+    """Land each entity as a raw CSV batch, scan it with inferred types, and report each column's type and filled cells.
+
+    A column that should be numeric and comes out as `string` shows that a feed's types have drifted.
+    """
+    lake = Lake.open(spark, lake_root)
+    tables = {entity: read_feed(spark, data_dir, entity).select(*DATA_COLUMNS[entity]) for entity in ENTITIES}
+
+    def profile(entity: str, name: str) -> DataFrame:
+        batch = scan_csv_inferred(spark, (lake.bronze_batches().folder / name).path, lineage=SOURCE_FILE)
+        described = (
+            F.struct(F.lit(entity), F.lit(column), F.lit(kind), F.count(column), F.count(SOURCE_FILE))
+            for column, kind in batch.drop(SOURCE_FILE).dtypes
+        )
+        return batch.agg(F.array(*described).alias("columns")).select(F.inline("columns"))
+
+    profiles = (profile(entity, name) for entity, name in land_batches(tables, lake, epoch).items())
+    return reduce(DataFrame.union, profiles, empty_table(spark, _PROFILE))
+
+
 def ingest_json_payloads(
     spark: SparkSession, data_dir: str, lake_root: str | None = None, batch: str = "initial"
 ) -> DataFrame:
     """Land home-monitor payloads under a declared schema; keep malformed ones aside with their raw text."""
     captured = spread(read_feed(spark, data_dir, JSON_PAYLOADS), "payload_id")
-    return land_payloads(parse_payloads(captured, "payload_id"), Lake.open(spark, lake_root), batch)
+    lake = lake_for_delivery(spark, data_dir, lake_root, batch, JSON_PAYLOADS)
+    return land_payloads(parse_payloads(captured, "payload_id"), lake, batch)

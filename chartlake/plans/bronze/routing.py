@@ -1,14 +1,17 @@
 """Routing clinic files, and sizing and recovering what that puts in Quarantine."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.entities import ENTITIES, OTHER
+from chartlake.functions.times import SECONDS_PER_HOUR, seconds_between
 from chartlake.operators.columns import union_evolving
 from chartlake.operators.files import file_records, has_missing_cell
+from chartlake.operators.ordered import OrderedGroups, after
+from chartlake.operators.percentiles import percentile, ranked_values
 from chartlake.operators.routing import QUARANTINE, routing_counts
-from chartlake.sources.feeds import read_files
-from chartlake.sources.lake import Lake
+from chartlake.sources.feeds import BRONZE_FILES, RECOVERY_RUNS, lake_for_delivery, read_feed, read_files
+from chartlake.sources.scratch import materialize
 from chartlake.stages.recovery import recover_quarantine, recovery_log
 from chartlake.stages.routing import route_files, routing_log, stored_rows_per_file
 
@@ -17,7 +20,7 @@ def route_bronze_files(
     spark: SparkSession, data_dir: str, lake_root: str | None = None, batch: str = "initial"
 ) -> DataFrame:
     """Route every file under its own header and report each one's status, counts and output names."""
-    lake = Lake.open(spark, lake_root)
+    lake = lake_for_delivery(spark, data_dir, lake_root, batch, BRONZE_FILES)
     route_files(read_files(spark, data_dir), lake, batch)
     return routing_log(lake).drop("entity", "problem")
 
@@ -38,11 +41,55 @@ def quarantine_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quarantine_age_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per entity, how long files' bad rows waited in Quarantine for a successful recovery run, and what still waits.
+
+    A file is recovered by the first run to finish among those that started after it landed. One
+    ordered pass over landings and runs finds that for all files, without pairing them up.
+    """
+    records = file_records(read_files(spark, data_dir), time=F.col("landed_at"))
+    per_file = routing_counts(records, has_missing_cell(), ["entity", "file_key", "time"]).where("quarantined_rows > 0")
+    landings = per_file.groupBy("entity", "time", F.lit(False).alias("is_run")).agg(
+        F.count("*").alias("batches"), F.sum("quarantined_rows").alias("rows")
+    )
+    runs = read_feed(spark, data_dir, RECOVERY_RUNS).where("status = 'succeeded' AND started_at <= finished_at")
+    covered = runs.withColumn("entity", F.explode("entities")).where(F.col("entity").isin(*ENTITIES))
+    starts = covered.groupBy("entity", F.col("started_at").alias("time"), F.lit(True).alias("is_run")).agg(
+        F.min("finished_at").alias("finished_at")
+    )
+    timeline = OrderedGroups.of(materialize(union_evolving([landings, starts])), ["entity"], ["time", "is_run"])
+    waits = timeline.annotate(recovered_at=after(F.min, "finished_at")).rows.where(~F.col("is_run"))
+
+    hours = F.col("hours")
+    waited = (seconds_between("time", "recovered_at").cast("double") / SECONDS_PER_HOUR).alias("hours")
+    counts = waits.groupBy("entity", waited).agg(
+        F.sum("batches").alias("copies"), F.sum("rows").alias("rows"), F.min("time").alias("time")
+    )
+
+    def if_waiting(name: str) -> Column:
+        return F.when(hours.isNull(), F.col(name))
+
+    return (
+        ranked_values(counts, ["entity"], "hours")
+        .groupBy("entity")
+        .agg(
+            F.zeroifnull(F.max("group_size")).alias("recovered_batches"),
+            F.zeroifnull(F.sum(if_waiting("copies"))).alias("waiting_batches"),
+            F.zeroifnull(F.sum(if_waiting("rows"))).alias("waiting_rows"),
+            F.min(if_waiting("time")).alias("oldest_waiting"),
+            (F.sum(hours * F.col("copies")) / F.max("group_size")).alias("mean_wait_hours"),
+            percentile("hours", 0.5).alias("median_wait_hours"),
+            percentile("hours", 0.95).alias("p95_wait_hours"),
+            F.max(hours).alias("max_wait_hours"),
+        )
+    )
+
+
 def recover_quarantine_files(
     spark: SparkSession, data_dir: str, lake_root: str | None = None, batch: str = "initial"
 ) -> DataFrame:
     """Route the files, recover Quarantine, and report per file what was repaired and what had to stay."""
-    lake = Lake.open(spark, lake_root)
+    lake = lake_for_delivery(spark, data_dir, lake_root, batch, BRONZE_FILES)
     route_files(read_files(spark, data_dir), lake, batch)
     recover_quarantine(lake)
     left = stored_rows_per_file(lake, QUARANTINE).select(

@@ -13,7 +13,7 @@ from chartlake.operators.columns import union_evolving, with_computed
 from chartlake.operators.keys import listed_keys
 from chartlake.operators.repair import UNKNOWN, as_silver
 from chartlake.operators.reports import count_by_tier, demographics
-from chartlake.operators.summary import SUMMARY_TABLE, mean_vital, patient_360, value_figures
+from chartlake.operators.summary import SUMMARY_TABLE, mean_vital, patient_360_view, value_figures
 from chartlake.sources.feeds import read_as_silver, read_entity, read_feed
 from chartlake.sources.lake import Lake
 
@@ -128,4 +128,4 @@ def monthly_risk_backfill(spark: SparkSession, data_dir: str, lake_root: str | N
 
 def _gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold computed straight from the raw tables, without storing any layer."""
-    return patient_360(*(read_as_silver(spark, data_dir, entity) for entity in ENTITIES))
+    return patient_360_view(*(read_as_silver(spark, data_dir, entity) for entity in ENTITIES))

@@ -5,25 +5,28 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.entities import DATA_COLUMNS, ENCOUNTERS, ENTITIES, OBSERVATIONS
+from chartlake.entities import DATA_COLUMNS, ENCOUNTERS, ENTITIES, OBSERVATIONS, PATIENTS
 from chartlake.functions.tiers import tier_or_no_data
 from chartlake.functions.times import landed_before, waves
 from chartlake.lakehouse import run_lakehouse, run_stages
+from chartlake.operators.partitions import spread
+from chartlake.operators.payloads import parse_payloads
 from chartlake.operators.reports import with_tier
-from chartlake.operators.summary import SUMMARY_TABLE, person_360, strict_patient_360
+from chartlake.operators.summary import SUMMARY_TABLE, patient_360, person_360, strict_patient_360
 from chartlake.plans.silver.identities import link_patient_identities
-from chartlake.sources.feeds import BRONZE_FILES, read_as_silver, read_entities, read_feed
-from chartlake.sources.lake import Lake
-from chartlake.stages.gold import rebuild_gold, refresh_gold
-from chartlake.stages.landing import DEFAULT_EPOCH, land_batches, land_pack
-from chartlake.stages.silver import build_silver
+from chartlake.sources.feeds import BRONZE_FILES, JSON_PAYLOADS, lake_for_delivery, read_as_silver, read_entities, read_feed
+from chartlake.sources.lake import RECOVERED_BRANCH, Lake
+from chartlake.stages.gold import rebuild_gold, refresh_gold, silver_version
+from chartlake.stages.landing import DEFAULT_EPOCH, land_batches, land_pack, land_payloads
+from chartlake.stages.routing import PAYLOAD_ID, route_landed_payloads
+from chartlake.stages.silver import BRANCH, build_silver, load_silver
 
 
 def gold_patient_360(
     spark: SparkSession, data_dir: str, lake_root: str | None = None, batch: str = "initial"
 ) -> DataFrame:
     """Build Silver from the raw tables, then replace `patient_360_summary` from its stored branches."""
-    lake = Lake.open(spark, lake_root)
+    lake = lake_for_delivery(spark, data_dir, lake_root, batch, *ENTITIES)
     build_silver({entity: read_feed(spark, data_dir, entity) for entity in ENTITIES}, lake, batch)
     return rebuild_gold(lake)
 
@@ -50,7 +53,7 @@ def gold_incremental_refresh(
     new_from: date = date(2024, 7, 1),
 ) -> DataFrame:
     """Store Gold from the rows that landed before `new_from`, merge the later ones in, and mark what changed."""
-    lake = Lake.open(spark, lake_root)
+    lake = lake_for_delivery(spark, data_dir, lake_root, batch, *ENTITIES)
     silver = [read_as_silver(spark, data_dir, entity) for entity in ENTITIES]
     for load, in_load in waves("landed_at", [new_from], batch).items():
         gold = refresh_gold(lake, load, *(rows.where(in_load) for rows in silver))
@@ -61,7 +64,7 @@ def lakehouse_end_to_end(
     spark: SparkSession, data_dir: str, lake_root: str | None = None, batch: str = "initial"
 ) -> DataFrame:
     """Land the clinic files, run every stage, and return Gold with each row's risk tier."""
-    lake = Lake.open(spark, lake_root)
+    lake = lake_for_delivery(spark, data_dir, lake_root, batch, BRONZE_FILES)
     land_pack(read_feed(spark, data_dir, BRONZE_FILES), lake, batch)
     return with_tier(run_lakehouse(spark, lake.root.path).gold)
 
@@ -70,12 +73,33 @@ def lakehouse_from_tables(
     spark: SparkSession, data_dir: str, lake_root: str | None = None, epoch: int = DEFAULT_EPOCH
 ) -> DataFrame:
     """Land the three raw tables as Bronze CSV batches, run every stage, and return the patients per risk tier."""
-    lake = Lake.open(spark, lake_root)
+    lake = lake_for_delivery(spark, data_dir, lake_root, f"epoch-{epoch}", *ENTITIES)
     tables = {entity: read_feed(spark, data_dir, entity).select(*DATA_COLUMNS[entity]) for entity in ENTITIES}
-    land_batches(tables, lake, epoch)
+    land_batches(tables, lake, epoch, resume=True)
     return run_lakehouse(spark, lake.root.path).tier_counts
 
 
+def lakehouse_with_payloads(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None, batch: str = "initial"
+) -> DataFrame:
+    """Carry home-monitor payloads into Silver beside the raw tables; replace a Gold table that counts their share."""
+    lake = lake_for_delivery(spark, data_dir, lake_root, batch, JSON_PAYLOADS, *ENTITIES)
+    captured = spread(read_feed(spark, data_dir, JSON_PAYLOADS), PAYLOAD_ID)
+    land_payloads(parse_payloads(captured, PAYLOAD_ID), lake, batch)
+    route_landed_payloads(lake)
+    build_silver({entity: read_feed(spark, data_dir, entity) for entity in ENTITIES}, lake, batch)
+
+    is_payload = F.col(PAYLOAD_ID).isNotNull()
+    summary = patient_360(
+        load_silver(lake, PATIENTS),
+        load_silver(lake, OBSERVATIONS, PAYLOAD_ID),
+        load_silver(lake, ENCOUNTERS),
+        payload_observations=is_payload,
+        recovered_payloads=is_payload & (F.col(BRANCH) == RECOVERED_BRANCH),
+    )
+    return lake.gold(f"{SUMMARY_TABLE}_with_payloads").update(silver_version(lake), lambda _: with_tier(summary))
+
+
 def lakehouse_resume_after_stop(
     spark: SparkSession, data_dir: str, lake_root: str | None = None, stop_on: date = date(2024, 1, 1)
 ) -> DataFrame:
@@ -85,7 +109,7 @@ def lakehouse_resume_after_stop(
     still in Quarantine. The rest of the files land, the job restarts, and then it runs once more
     with nothing to do. The totals must equal those of one uninterrupted run.
     """
-    lake = Lake.open(spark, lake_root)
+    lake = lake_for_delivery(spark, data_dir, lake_root, "before-stop", BRONZE_FILES)
     files = read_feed(spark, data_dir, BRONZE_FILES)
     land_pack(files.where(landed_before(stop_on)), lake, "before-stop")
     run_stages(lake, through="repair")

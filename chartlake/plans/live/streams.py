@@ -12,21 +12,32 @@ from pyspark.sql import functions as F
 from chartlake.entities import DATA_COLUMNS, ENCOUNTERS, ENTITIES, OBSERVATIONS, PATIENTS, SOURCE_FILE
 from chartlake.functions.times import DEFAULT_CUTOFFS, waves
 from chartlake.operators.columns import stored_source_file, union_labelled
+from chartlake.operators.layout import all_cells, laid_out_table
+from chartlake.operators.reports import with_tier
 from chartlake.operators.routing import QUARANTINE, SILVER, quarantine_rows
 from chartlake.operators.summary import GOLD_COLUMNS
-from chartlake.sources.feeds import ARRIVAL_EVENTS, BRONZE_FILES, JSON_PAYLOADS, read_entity, read_feed, stream_feed
+from chartlake.sources.feeds import (
+    ARRIVAL_EVENTS,
+    BRONZE_FILES,
+    JSON_PAYLOADS,
+    lake_for_delivery,
+    read_entity,
+    read_feed,
+    read_files,
+    stream_feed,
+)
 from chartlake.sources.lake import Lake
 from chartlake.sources.scans import text_schema
-from chartlake.stages.gold import LIVE_SUMMARY_TABLE
-from chartlake.stages.routing import routing_log, stored_rows_per_file
-from chartlake.streaming import files, matching, rows, summaries
+from chartlake.stages.gold import live_gold
+from chartlake.stages.routing import route_files, routing_log, stored_rows_per_file
+from chartlake.streaming import files, lakehouse, matching, rows, summaries
 
 
 def route_on_arrival(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Route files as their notices come in; return each routed file's status and its stored rows per side."""
     lake = Lake.open(spark, lake_root)
-    notices = stream_feed(spark, data_dir, ARRIVAL_EVENTS)
-    files.route_announced(notices, read_feed(spark, data_dir, BRONZE_FILES), lake).awaitTermination()
+    feeds = (stream_feed(spark, data_dir, name) for name in (ARRIVAL_EVENTS, BRONZE_FILES))
+    files.route_announced(*feeds, lake).awaitTermination()
     outcomes = routing_log(lake).select("file_key", "status")
     for side, name in ((SILVER, "clean_rows"), (QUARANTINE, "quarantined_rows")):
         stored = stored_rows_per_file(lake, side).select("file_key", F.col("rows").alias(name))
@@ -34,6 +45,14 @@ def route_on_arrival(spark: SparkSession, data_dir: str, lake_root: str | None =
     return outcomes
 
 
+def stream_lakehouse(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Stream files and their notices through routing and recovery; return live Gold with each row's risk tier."""
+    lake = Lake.open(spark, lake_root)
+    feeds = (stream_feed(spark, data_dir, name) for name in (ARRIVAL_EVENTS, BRONZE_FILES))
+    lakehouse.run_continuously(*feeds, lake).awaitTermination()
+    return with_tier(live_gold(lake).select(*GOLD_COLUMNS))
+
+
 def stream_route_observations(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Stream observations to Silver and Quarantine; return every stored row with its destination."""
     lake = Lake.open(spark, lake_root)
@@ -53,16 +72,39 @@ def stream_drain_quarantine(
     cutoffs: Sequence[date] = DEFAULT_CUTOFFS,
 ) -> DataFrame:
     """Quarantine incomplete encounters period by period, draining the queue after each; return recovered Silver."""
-    lake = Lake.open(spark, lake_root)
+    lake = lake_for_delivery(spark, data_dir, lake_root, batch, ENCOUNTERS)
     columns = DATA_COLUMNS[ENCOUNTERS]
     incomplete = quarantine_rows(read_entity(spark, data_dir, ENCOUNTERS), columns)
     for wave, in_wave in waves("landed_at", cutoffs, batch).items():
         if not lake.archive(ENCOUNTERS).has(wave):
-            lake.quarantine(ENCOUNTERS).append(incomplete.where(in_wave).select(*columns), wave)
-        files.drain_quarantine(lake, ENCOUNTERS)
+            due = incomplete.where(in_wave).select(*columns)
+            lake.quarantine(ENCOUNTERS).append(laid_out_table(due, ENCOUNTERS), wave)
+        files.drain_quarantine(lake, [ENCOUNTERS]).awaitTermination()
     return lake.recovered(ENCOUNTERS).read_as(text_schema(columns))
 
 
+def stream_recover_files(
+    spark: SparkSession,
+    data_dir: str,
+    lake_root: str | None = None,
+    batch: str = "initial",
+    cutoffs: Sequence[date] = (date(2023, 9, 1), date(2024, 5, 1)),
+) -> DataFrame:
+    """Route clinic files period by period, draining Quarantine after each; return each recovered record's cells."""
+    lake = lake_for_delivery(spark, data_dir, lake_root, batch, BRONZE_FILES)
+    for wave, in_wave in waves("landed_at", cutoffs, batch).items():
+        route_files(read_files(spark, data_dir).where(in_wave), lake, wave)
+        files.drain_quarantine(lake).awaitTermination()
+
+    def filled_cells(entity: str) -> DataFrame:
+        filled = F.map_filter(all_cells(entity), lambda _, cell: cell.isNotNull())
+        recovered = lake.recovered(entity)
+        return recovered.read_as(recovered.schema).select(F.sort_array(F.map_entries(filled)).alias("filled"))
+
+    records = union_labelled({entity: filled_cells(entity) for entity in ENTITIES})
+    return records.select("entity", F.col("filled.key").alias("names"), F.col("filled.value").alias("cells"))
+
+
 def stream_drop_resends(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Stream encounters through the resend filter; return the rows that it let pass."""
     lake = Lake.open(spark, lake_root)
@@ -73,7 +115,7 @@ def stream_drop_resends(spark: SparkSession, data_dir: str, lake_root: str | Non
 def stream_match_encounters(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Stream observations and encounters together; return the pairs that landed within two weeks of each other."""
     lake = Lake.open(spark, lake_root)
-    feeds = (_in_landing_order(spark, data_dir, entity) for entity in (OBSERVATIONS, ENCOUNTERS))
+    feeds = (_whole_backlog(spark, data_dir, entity) for entity in (OBSERVATIONS, ENCOUNTERS))
     matching.match_encounters(*feeds, lake).awaitTermination()
     columns = (*matching.OBSERVATION_DETAILS, *matching.VISIT_DETAILS)
     return matching.matched_observations(lake).read_as(text_schema(columns))
@@ -83,7 +125,7 @@ def stream_patient_360(spark: SparkSession, data_dir: str, lake_root: str | None
     """Stream all three entities into the live Gold table and return it."""
     lake = Lake.open(spark, lake_root)
     summaries.maintain_gold(*(stream_feed(spark, data_dir, entity) for entity in ENTITIES), lake).awaitTermination()
-    return lake.gold(LIVE_SUMMARY_TABLE).read().select(*GOLD_COLUMNS)
+    return live_gold(lake).select(*GOLD_COLUMNS)
 
 
 def stream_risk_segmentation(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
@@ -97,8 +139,8 @@ def stream_risk_segmentation(spark: SparkSession, data_dir: str, lake_root: str
 def stream_tier_alerts(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Stream observations in landing order; return every alert of a change of tier."""
     lake = Lake.open(spark, lake_root)
-    summaries.alert_on_tier_change(_in_landing_order(spark, data_dir, OBSERVATIONS), lake).awaitTermination()
-    return summaries.tier_alerts(lake).read()
+    summaries.alert_on_tier_change(_whole_backlog(spark, data_dir, OBSERVATIONS), lake).awaitTermination()
+    return summaries.tier_alerts(lake)
 
 
 def stream_daily_vitals(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
@@ -109,6 +151,6 @@ def stream_daily_vitals(spark: SparkSession, data_dir: str, lake_root: str | Non
     return summaries.daily_vitals(lake).read().select("day", "code", "on_time", "late", mean, "min_value", "max_value")
 
 
-def _in_landing_order(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
+def _whole_backlog(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
     """All files that are waiting form one micro-batch, since nothing says how the rows are spread over them."""
     return stream_feed(spark, data_dir, entity, max_bytes_per_batch=None)

@@ -18,17 +18,13 @@ def forecast_utilization(
     spark: SparkSession, data_dir: str, start: date = date(2024, 12, 1), days: int = 28
 ) -> DataFrame:
     """Each facility's daily visits from `start`, forecast from the rows landed before it, beside the actual visits."""
-    rows = read_entity(spark, data_dir, ENCOUNTERS).select(
-        "facility", to_time("started_at").cast("date").alias("day"), "id", landed_before(start).alias("known")
-    )
-    visits = rows.groupBy("facility", "day", "id").agg(F.bool_or("known").alias("known"))
-    daily = materialize(
-        visits.groupBy("facility", "day").agg(
-            F.count("id").alias("actual"), F.count(F.when(F.col("known"), F.col("id"))).alias("visits")
-        )
-    ).dropna()
-    forecast = forecast_visits(daily.where(F.col("visits") > 0).drop("actual"), start, days)
-    return forecast.join(daily.drop("visits"), ["facility", "day"], "left").fillna({"actual": 0})
+    rows = read_entity(spark, data_dir, ENCOUNTERS).withColumn("day", to_time("started_at").cast("date"))
+    visits = rows.groupBy("facility", "day", "id").agg(F.min("landed_at").alias("landed_at"))
+    lag = F.when(landed_before(start), F.datediff(F.col("landed_at").cast("date"), "day")).alias("lag")
+    counts = materialize(visits.groupBy("facility", "day", lag).agg(F.count("id").alias("visits")))
+    forecast = forecast_visits(counts.dropna().where(F.col("visits") > 0), start, days)
+    actual = counts.groupBy("facility", "day").agg(F.sum("visits").alias("actual"))
+    return forecast.join(actual, ["facility", "day"], "left").fillna({"actual": 0})
 
 
 def detect_anomalous_uploads(spark: SparkSession, data_dir: str, threshold: float = 4.0) -> DataFrame:

@@ -12,8 +12,7 @@ from chartlake.operators.intervals import count_by_coverage
 from chartlake.operators.joins import lookup
 from chartlake.operators.keys import orphans
 from chartlake.operators.rules import Rules, standard_rules, violating_rows
-from chartlake.sources.feeds import read_entities, read_entity, read_feed
-from chartlake.sources.lake import Lake
+from chartlake.sources.feeds import lake_for_delivery, read_entities, read_entity, read_feed
 from chartlake.stages.gold import rebuild_gold
 from chartlake.stages.reconciliation import reconcile
 from chartlake.stages.silver import build_silver
@@ -113,7 +112,7 @@ def reconcile_layers(
     spark: SparkSession, data_dir: str, lake_root: str | None = None, batch: str = "initial"
 ) -> DataFrame:
     """Build Quarantine, Silver and Gold, then account for every raw row by counting each stored layer."""
-    lake = Lake.open(spark, lake_root)
+    lake = lake_for_delivery(spark, data_dir, lake_root, batch, *ENTITIES)
     bronze = {entity: read_feed(spark, data_dir, entity) for entity in ENTITIES}
     build_silver(bronze, lake, batch)
     rebuild_gold(lake)

@@ -84,7 +84,7 @@ routed_files AS (
     GROUP BY ALL
 ),
 file_silver AS (
-    SELECT entity,
+    SELECT entity, file_key,
            max(silver_cell) FILTER (name = 'patient') AS patient, max(silver_cell) FILTER (name = 'first') AS first,
            max(silver_cell) FILTER (name = 'last') AS last, max(silver_cell) FILTER (name = 'gender') AS gender,
            max(CASE WHEN silver_cell = '0' THEN 0 ELSE number END) FILTER (name = 'value') AS number
@@ -157,6 +157,24 @@ entity_rows AS (
     FROM encounter_rows
 ),
 listed AS (SELECT DISTINCT patient FROM patient_rows WHERE patient IS NOT NULL),
+patient_versions AS (
+    SELECT patient, (row_number() OVER versions)::INTEGER AS version, first, last, gender, city,
+           landed_at AS valid_from, lead(landed_at) OVER versions AS valid_to
+    FROM (
+        SELECT * FROM (
+            SELECT * FROM patient_rows WHERE NOT quarantined
+            QUALIFY row_number() OVER (PARTITION BY patient, landed_at ORDER BY first DESC, last DESC, gender DESC, city DESC) = 1
+        )
+        QUALIFY [first, last, gender, city] IS DISTINCT FROM lag([first, last, gender, city]) OVER (PARTITION BY patient ORDER BY landed_at)
+    )
+    WINDOW versions AS (PARTITION BY patient ORDER BY landed_at)
+),
+current_observations AS (
+    SELECT * FROM observation_rows WHERE id IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY id ORDER BY landed_at DESC, value DESC, observed_at DESC, patient DESC, encounter DESC, code DESC, units DESC
+    ) = 1
+),
 
 gold AS (
     SELECT coalesce(p.patient, 'Unknown') AS patient_id, coalesce(first, 'Unknown') AS first_name,

@@ -1,10 +1 @@
-SELECT patient, (row_number() OVER versions)::INTEGER AS version, first, last, gender, city,
-       landed_at AS valid_from, lead(landed_at) OVER versions AS valid_to
-FROM (
-    SELECT * FROM (
-        SELECT * FROM patient_rows WHERE NOT quarantined
-        QUALIFY row_number() OVER (PARTITION BY patient, landed_at ORDER BY first DESC, last DESC, gender DESC, city DESC) = 1
-    )
-    QUALIFY [first, last, gender, city] IS DISTINCT FROM lag([first, last, gender, city]) OVER (PARTITION BY patient ORDER BY landed_at)
-)
-WINDOW versions AS (PARTITION BY patient ORDER BY landed_at)
+SELECT * FROM patient_versions

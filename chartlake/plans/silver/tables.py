@@ -11,7 +11,7 @@ from chartlake.operators.routing import QUARANTINE, SILVER, destination
 from chartlake.operators.rules import first_broken, standard_rules
 from chartlake.operators.schemas import enforce_schema
 from chartlake.session import in_parallel
-from chartlake.sources.feeds import read_entity, read_feed
+from chartlake.sources.feeds import lake_for_delivery, read_entity, read_feed
 from chartlake.sources.lake import RECOVERED_BRANCH, Lake
 from chartlake.sources.stores import append_split
 from chartlake.stages.silver import BRANCH, build_silver, compact_by_month, load_silver
@@ -49,7 +49,7 @@ def route_strict(spark: SparkSession, data_dir: str, lake_root: str | None = Non
     Rows are stored unchanged, as Parquet and apart from the default route, whose repairs would
     send them straight back to Silver.
     """
-    lake = Lake.open(spark, lake_root)
+    lake = lake_for_delivery(spark, data_dir, lake_root, batch, *ENTITIES)
 
     def route(entity: str) -> DataFrame:
         outcome = F.coalesce(first_broken(standard_rules(entity)), F.lit(CLEAN))
@@ -85,7 +85,7 @@ def compact_silver_by_month(
     spark: SparkSession, data_dir: str, lake_root: str | None = None, batch: str = "initial"
 ) -> DataFrame:
     """Rewrite both branches of Silver observations as one table partitioned by month, and describe each month."""
-    lake = Lake.open(spark, lake_root)
+    lake = lake_for_delivery(spark, data_dir, lake_root, batch, OBSERVATIONS)
     build_silver({OBSERVATIONS: read_feed(spark, data_dir, OBSERVATIONS)}, lake, batch)
     stored = compact_by_month(lake, OBSERVATIONS, "observed_at")
     return stored.groupBy("month").agg(
@@ -97,6 +97,6 @@ def compact_silver_by_month(
 
 
 def _silver(spark: SparkSession, data_dir: str, entity: str, lake_root: str | None, batch: str) -> DataFrame:
-    lake = Lake.open(spark, lake_root)
+    lake = lake_for_delivery(spark, data_dir, lake_root, batch, entity)
     build_silver({entity: read_feed(spark, data_dir, entity)}, lake, batch)
     return load_silver(lake, entity).select(*DATA_COLUMNS[entity], F.col(BRANCH).alias("branch"))

@@ -1,5 +1 @@
-SELECT id, observed_at, patient, encounter, code, value, units, landed_at
-FROM observation_rows WHERE id IS NOT NULL
-QUALIFY row_number() OVER (
-    PARTITION BY id ORDER BY landed_at DESC, value DESC, observed_at DESC, patient DESC, encounter DESC, code DESC, units DESC
-) = 1
+SELECT id, observed_at, patient, encounter, code, value, units, landed_at FROM current_observations

@@ -4,18 +4,14 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from chartlake.entities import DATA_COLUMNS, OBSERVATIONS, PATIENTS
+from chartlake.entities import OBSERVATIONS, PATIENTS
 from chartlake.functions.times import DEFAULT_CUTOFFS, waves
-from chartlake.operators.ordered import OrderedGroups, after, before
-from chartlake.operators.routing import clean_rows
-from chartlake.sources.feeds import read_entity
+from chartlake.operators.history import patient_versions
+from chartlake.sources.feeds import lake_for_delivery, read_entity
 from chartlake.sources.lake import Lake
 from chartlake.stages.upserts import merge_observations, merge_patients
 
-TRACKED_COLUMNS = ("first", "last", "gender", "city")
-
 
 def upsert_patients(
     spark: SparkSession,
@@ -26,7 +22,8 @@ def upsert_patients(
 ) -> DataFrame:
     """One current record per patient, merged load by load. Each field is the latest one that was not missing."""
     loads = waves("landed_at", cutoffs, batch)
-    return _merge_loads(merge_patients, read_entity(spark, data_dir, PATIENTS), Lake.open(spark, lake_root), loads)
+    lake = lake_for_delivery(spark, data_dir, lake_root, batch, PATIENTS)
+    return _merge_loads(merge_patients, read_entity(spark, data_dir, PATIENTS), lake, loads)
 
 
 def upsert_observations(
@@ -38,30 +35,13 @@ def upsert_observations(
 ) -> DataFrame:
     """The latest version of each observation id, merged load by load."""
     loads = waves("landed_at", cutoffs, batch)
-    observations = read_entity(spark, data_dir, OBSERVATIONS)
-    return _merge_loads(merge_observations, observations, Lake.open(spark, lake_root), loads)
+    lake = lake_for_delivery(spark, data_dir, lake_root, batch, OBSERVATIONS)
+    return _merge_loads(merge_observations, read_entity(spark, data_dir, OBSERVATIONS), lake, loads)
 
 
 def patient_change_history(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Store each patient's name, gender and city as numbered versions with gapless validity periods.
-
-    Only complete rows count, so a gap in a resend is not mistaken for a change.
-    """
-    complete = clean_rows(read_entity(spark, data_dir, PATIENTS), DATA_COLUMNS[PATIENTS])
-    landings = complete.groupBy("patient", "landed_at").agg(F.max(F.struct(*TRACKED_COLUMNS)).alias("details"))
-    versions = (
-        OrderedGroups.of(landings, ["patient"], ["landed_at"])
-        .annotate(previous=before(F.max, F.struct("landed_at", "details")))
-        .where(~F.col("details").eqNullSafe(F.col("previous.details")))
-        .annotate(earlier=before(F.sum, F.lit(1)), valid_to=after(F.min, "landed_at"))
-    )
-    history = versions.rows.select(
-        "patient",
-        (F.coalesce("earlier", F.lit(0)) + 1).cast("int").alias("version"),
-        "details.*",
-        F.col("landed_at").alias("valid_from"),
-        "valid_to",
-    )
+    """Store each patient's name, gender and city as numbered versions with gapless validity periods."""
+    history = patient_versions(read_entity(spark, data_dir, PATIENTS))
     return Lake.open(spark, lake_root).table(f"silver/{PATIENTS}/history").replace(history)
 
 

@@ -10,11 +10,13 @@ from chartlake.operators.columns import blank_missing
 from chartlake.operators.partitions import spread
 from chartlake.operators.repair import as_silver
 from chartlake.sources.folders import Folder
+from chartlake.sources.lake import Lake
 from chartlake.sources.scans import MAX_BYTES_PER_BATCH, file_stream
 
 BRONZE_FILES = "bronze_files"
 ARRIVAL_EVENTS = "arrival_events"
 JSON_PAYLOADS = "json_payloads"
+RECOVERY_RUNS = "recovery_runs"
 
 SCHEMAS = {
     **{
@@ -26,6 +28,9 @@ SCHEMAS = {
         "event_id bigint, event_time timestamp_ntz, records array<struct<bucket: string, object_key: string>>"
     ),
     JSON_PAYLOADS: "payload_id bigint, received_at timestamp_ntz, payload string",
+    RECOVERY_RUNS: (
+        "run_id bigint, started_at timestamp_ntz, finished_at timestamp_ntz, status string, entities array<string>"
+    ),
 }
 
 
@@ -34,6 +39,14 @@ def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def lake_for_delivery(spark: SparkSession, data_dir: str, lake_root: str | None, batch: str, *names: str) -> Lake:
+    """Open the lake that is to take the named raw tables as `batch`; `NameInUse` if it took others under that name."""
+    lake = Lake.open(spark, lake_root)
+    for name in names:
+        lake.claim(batch, Folder(spark, data_dir) / f"{name}.parquet")
+    return lake
+
+
 def stream_feed(
     spark: SparkSession, data_dir: str, name: str, max_bytes_per_batch: int | None = MAX_BYTES_PER_BATCH
 ) -> DataFrame:

@@ -33,6 +33,22 @@ class Folder:
         names = (status.getPath().getName() for status in system.listStatus(path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self) -> int:
+        """The bytes of all files inside."""
+        system, path = self.hadoop
+        return system.getContentSummary(path).getLength()
+
+    def files(self) -> list[tuple[str, int, int]]:
+        """The sorted name, size and time of this file, or of each visible file directly in this folder."""
+        system, path = self.hadoop
+        found = ((file.getPath().getName(), file.getLen(), file.getModificationTime()) for file in system.listStatus(path))
+        return sorted(file for file in found if not file[0].startswith(("_", ".")))
+
+    def touch(self) -> None:
+        """Make an empty file here, unless there is one."""
+        system, path = self.hadoop
+        system.createNewFile(path)
+
     def move_to(self, target: "Folder") -> None:
         """Rename in one step. An existing target is an error and is never replaced."""
         system, path = self.hadoop

@@ -1,18 +1,27 @@
 """The folder layout of a lake."""
 
+import hashlib
 import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import MapType, StringType, StructType
 
+from chartlake.entities import ABSENT, OTHER_CELLS, SOURCE_FILE, declared_columns
 from chartlake.sources.folders import Folder
+from chartlake.sources.scans import text_schema
 from chartlake.sources.scratch import shared_folder
-from chartlake.sources.stores import CSV, PARQUET, BatchStore, SnapshotTable
+from chartlake.sources.stores import CSV, PARQUET, BatchStore, MergedTable, SnapshotTable
 
 CLEAN_BRANCH = "original_clean"
 RECOVERED_BRANCH = "recovered"
 
 
+class NameInUse(ValueError):
+    """Other data has been delivered to the lake under the same batch name."""
+
+
 @dataclass(frozen=True)
 class Lake:
     """Names every dataset under one root folder, so that writers and readers agree on paths."""
@@ -32,8 +41,19 @@ class Lake:
     def staging(self) -> Folder:
         return self.root / "_staging"
 
-    def store(self, path: str, file_format: str = PARQUET) -> BatchStore:
-        return BatchStore(self.root / path, self.staging, file_format)
+    def claim(self, batch: str, source: Folder) -> None:
+        """Tie a batch name to the source's files, so that a retry may use it again but other data may not."""
+        claims = self.root / "logs/deliveries" / batch / source.name
+        digest = hashlib.sha256(repr(source.files()).encode()).hexdigest()
+        if claims.names() not in ([], [digest]):
+            raise NameInUse(f"the lake holds another {source.name} as {batch!r}; give this delivery a name of its own")
+        (claims / digest).touch()
+
+    def store(self, path: str, file_format: str = PARQUET, schema: StructType | None = None) -> BatchStore:
+        return BatchStore(self.root / path, self.staging, file_format, schema)
+
+    def merged(self, path: str, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]) -> MergedTable:
+        return MergedTable(self.root / path, self.staging, keys, combine)
 
     def table(self, path: str) -> SnapshotTable:
         return SnapshotTable(self.root / path, self.staging)
@@ -50,18 +70,23 @@ class Lake:
         """Uploads packed as Parquet rows of key and content, for feeds of very many small files."""
         return self.store("bronze/packs")
 
+    def bronze_payloads(self) -> BatchStore:
+        """Home-monitor payloads, parsed under their declared schema."""
+        return self.store("bronze/payloads")
+
     def quarantine(self, entity: str) -> BatchStore:
-        return self.store(f"quarantine/{entity}", CSV)
+        return self.store(f"quarantine/{entity}", CSV, _routed_schema(entity))
 
     def archive(self, entity: str) -> BatchStore:
         """Quarantine batches that have been recovered."""
-        return self.store(f"archive/{entity}", CSV)
+        return self.store(f"archive/{entity}", CSV, _routed_schema(entity))
 
     def clean(self, entity: str) -> BatchStore:
-        return self.store(f"silver/{entity}/{CLEAN_BRANCH}", CSV)
+        return self.store(f"silver/{entity}/{CLEAN_BRANCH}", CSV, _routed_schema(entity))
 
     def recovered(self, entity: str) -> BatchStore:
-        return self.store(f"silver/{entity}/{RECOVERED_BRANCH}")
+        schema = text_schema(declared_columns(entity)).add(OTHER_CELLS, MapType(StringType(), StringType()))
+        return self.store(f"silver/{entity}/{RECOVERED_BRANCH}", PARQUET, schema)
 
     def gold(self, name: str) -> SnapshotTable:
         return self.table(f"gold/{name}")
@@ -72,3 +97,7 @@ class Lake:
     def checkpoint(self, stream: str) -> str:
         """Where a stream keeps its progress. It belongs with the data: batch names derive from it."""
         return (self.root / "checkpoints" / stream).path
+
+
+def _routed_schema(entity: str) -> StructType:
+    return text_schema([*declared_columns(entity), OTHER_CELLS, ABSENT, SOURCE_FILE])

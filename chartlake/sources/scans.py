@@ -31,8 +31,6 @@ CSV_READ_OPTIONS = {**_CSV_DIALECT, "lineSep": "\n", "multiLine": "true"}
 # A stream that has fallen behind catches up in micro-batches of about this size.
 MAX_BYTES_PER_BATCH = 2**40
 
-LINES_PER_BLOCK = 1000
-
 _NO_DATA_ERRORS = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
@@ -50,12 +48,11 @@ def file_stream(
     return reader if max_bytes_per_batch is None else reader.option("maxBytesPerTrigger", max_bytes_per_batch)
 
 
-def scan_csv(spark: SparkSession, *paths: str, lineage: str | None = None, split: bool = False) -> DataFrame | None:
+def scan_csv(spark: SparkSession, *paths: str, lineage: str | None = None) -> DataFrame | None:
     """Header CSV files or part-file folders as one table of strings; None if none has a header.
 
     Spark would bind all files to one header by position. Here paths are grouped by header and the
     groups united by name, ignoring case. `lineage` names a column to hold each row's file path.
-    `split` lets many tasks share a file, which is only right if no quoted field holds a line break.
     """
     by_layout = defaultdict(list)
     for path in paths:
@@ -63,33 +60,15 @@ def scan_csv(spark: SparkSession, *paths: str, lineage: str | None = None, split
             by_layout[layout].append(_as_pattern(path))
     scans = []
     for (names, line_end), group in by_layout.items():
-        options = _CSV_DIALECT if split else {**CSV_READ_OPTIONS, "lineSep": line_end}
-        scan = spark.read.schema(text_schema(names)).options(**options).csv(group)
+        scan = spark.read.schema(text_schema(names)).options(**CSV_READ_OPTIONS | {"lineSep": line_end}).csv(group)
         scans.append(scan.withColumn(lineage, F.col("_metadata.file_path")) if lineage else scan)
     return union_evolving(scans) if scans else None
 
 
-def csv_header(spark: SparkSession, path: str) -> tuple[str, ...]:
-    """The column names of a CSV file or part-file folder as spelled; none if it has no header."""
-    layout = _csv_layout(Folder(spark, path))
-    return layout[0] if layout else ()
-
-
-def scan_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each `line` of a text file, which many tasks share."""
-    return spark.read.text(_as_pattern(path)).toDF("line")
-
-
-def scan_blocks(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV file's unchanged `text` in blocks of whole lines, with its `file_key` and each block's `position`."""
-    _, line_end = _csv_layout(Folder(spark, path))
-    lines = spark.read.text(_as_pattern(path), lineSep=line_end[-1]).select(
-        F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("number"), "value"
-    )
-    position = F.struct("split", F.expr(f"number div {LINES_PER_BLOCK}").alias("block"))
-    in_order = F.sort_array(F.collect_list(F.struct("number", "value")))
-    text = F.concat(F.array_join(in_order["value"], line_end[-1]), F.lit(line_end[-1]))
-    return lines.groupBy(position.alias("position")).agg(F.lit(path).alias("file_key"), text.alias("text"))
+def scan_known(spark: SparkSession, paths: Sequence[str], file_format: str, schema: StructType) -> DataFrame:
+    """Folders that the lake wrote in a known layout, as one scan. Planning it opens no file; another CSV header raises."""
+    options = CSV_READ_OPTIONS | {"enforceSchema": "false"} if file_format == "csv" else {}
+    return spark.read.load(list(map(_as_pattern, paths)), file_format, schema, **options)
 
 
 def _as_pattern(path: str) -> str:
@@ -109,9 +88,9 @@ def _csv_layout(source: Folder, limit: int = 4096) -> tuple[tuple[str, ...], str
     return (tuple(names), line_end) if names else None
 
 
-def scan_csv_inferred(spark: SparkSession, *paths: str, split: bool = False) -> DataFrame | None:
+def scan_csv_inferred(spark: SparkSession, *paths: str, lineage: str | None = None) -> DataFrame | None:
     """Like `scan_csv`, with missing cells as null and each column in the narrowest type that fits."""
-    text = scan_csv(spark, *paths, split=split)
+    text = scan_csv(spark, *paths, lineage=lineage)
     if text is None:
         return None
     text = blank_missing(text)

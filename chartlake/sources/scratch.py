@@ -1,4 +1,7 @@
-"""Working space in the cluster's shared checkpoint folder, which outlives any executor."""
+"""Working space in the cluster's shared checkpoint folder, which outlives any executor.
+
+Everything that the library removes is removed here, and only what the running application made itself.
+"""
 
 import re
 import tempfile
@@ -14,6 +17,7 @@ from chartlake.sources.folders import Folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _made_in_scope: ContextVar[list[Folder] | None] = ContextVar("made_in_scope", default=None)
+_published_here: set[str] = set()
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -29,10 +33,7 @@ def shared_folder(spark: SparkSession) -> Folder:
 
 
 def temporary_folder(parent: Folder) -> Folder:
-    """Make a new folder with a random name, to be removed when its `scratch_scope` or the application ends.
-
-    These are the only paths that the library ever removes.
-    """
+    """Make a new folder with a random name, to be removed when its `scratch_scope` or the application ends."""
     folder = parent / f"chartlake-tmp-{uuid.uuid4().hex}"
     system, path = folder.hadoop
     system.mkdirs(path)
@@ -43,6 +44,37 @@ def temporary_folder(parent: Folder) -> Folder:
     return folder
 
 
+def publish(written: Folder, target: Folder) -> None:
+    """Rename a temporary folder into its lasting place, and remember that this application wrote it."""
+    written.move_to(target)
+    _published_here.add(target.path)
+
+
+def move_published(folder: Folder, target: Folder) -> None:
+    """Rename a lasting folder, which stays this application's own if it was."""
+    folder.move_to(target)
+    if folder.path in _published_here:
+        _published_here.remove(folder.path)
+        _published_here.add(target.path)
+
+
+def remove_own_files(folder: Folder, sparing: str) -> list[int]:
+    """Empty a folder but for one name, if this application published it, and return the sizes of the data files removed."""
+    if folder.path not in _published_here:
+        return []
+    system, path = folder.hadoop
+    sizes, files = [], system.listFiles(path, True)
+    while files.hasNext():
+        file = files.next()
+        if not file.getPath().getName().startswith(("_", ".")):
+            sizes.append(file.getLen())
+    for entry in system.listStatus(path):
+        if entry.getPath().getName() != sparing:
+            system.delete(entry.getPath(), True)
+    _published_here.remove(folder.path)
+    return sizes
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the temporary folders made inside the block, so that a long-running job does not pile them up."""

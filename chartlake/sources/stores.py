@@ -1,7 +1,7 @@
-"""The two kinds of dataset in the lake: appended batches and replaced snapshots.
+"""The kinds of dataset in the lake: appended batches, replaced snapshots, and keyed tables that merge their loads.
 
 Spark writes into a staging folder, which is then renamed into place. Readers never see half a
-write, a failed job leaves earlier data untouched, and no stored data is overwritten or deleted.
+write, a failed job leaves earlier data untouched, and no stored data is overwritten.
 Each dataset takes one writer at a time.
 """
 
@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
 from chartlake.operators.columns import empty_table, union_evolving
+from chartlake.operators.joins import lookup, merge_by_key
 from chartlake.sources.folders import Folder
-from chartlake.sources.scans import CSV_WRITE_OPTIONS, scan_csv, scan_parquet
-from chartlake.sources.scratch import temporary_folder
+from chartlake.sources.scans import CSV_WRITE_OPTIONS, scan_csv, scan_known, scan_parquet
+from chartlake.sources.scratch import move_published, publish, temporary_folder
 
 logger = logging.getLogger(__name__)
 
@@ -36,11 +37,15 @@ def write_staged(rows: DataFrame, staging: Folder, file_format: str, partition_b
 
 @dataclass(frozen=True)
 class BatchStore:
-    """A dataset that grows by named batches. A name is stored once, which makes retries harmless."""
+    """A dataset that grows by named batches. A name is stored once, which makes retries harmless.
+
+    With a `schema`, all batches have that layout. Without one, each has its own.
+    """
 
     folder: Folder
     staging: Folder
     file_format: str = PARQUET
+    schema: StructType | None = None
 
     def batches(self) -> list[str]:
         return self.folder.names()
@@ -53,11 +58,13 @@ class BatchStore:
         if self.has(batch):
             logger.info("%s already holds %s", self.folder.path, batch)
         else:
-            write_staged(rows, self.staging, self.file_format).move_to(self.folder / batch)
+            publish(write_staged(rows, self.staging, self.file_format), self.folder / batch)
 
     def read(self, *batches: str) -> DataFrame | None:
         """The named batches, by default all, united by column name; None if there are none."""
         paths = [(self.folder / batch).path for batch in batches or self.batches()]
+        if paths and self.schema is not None:
+            return scan_known(self.folder.spark, paths, self.file_format, self.schema)
         scan = scan_csv if self.file_format == CSV else scan_parquet
         return scan(self.folder.spark, *paths)
 
@@ -67,30 +74,33 @@ class BatchStore:
         paths = [(self.folder / batch).path for batch in self.batches()]
         if paths and self.file_format == PARQUET:
             return spark.read.schema(schema).parquet(*paths)
-        empty, stored = empty_table(spark, schema), scan_csv(spark, *paths)
+        empty, stored = empty_table(spark, schema), self.read()
         return empty if stored is None else union_evolving([empty, stored]).select(empty.columns)
 
     def retire(self, batch: str, archive: "BatchStore") -> None:
         """Move a batch to the archive, beside any earlier delivery of the same name."""
         name = f"{batch}-{uuid.uuid4().hex}" if archive.has(batch) else batch
-        (self.folder / batch).move_to(archive.folder / name)
+        move_published(self.folder / batch, archive.folder / name)
 
 
-def append_split(rows: DataFrame, side: Column, stores: Mapping[str, BatchStore], batch: str) -> None:
+def append_split(
+    rows: DataFrame, side: Column, stores: Mapping[str, BatchStore], batch: str, drop: Sequence[str] = ()
+) -> None:
     """Send each row to the store that `side` names, in one pass. A side without rows is not written.
 
     The stores share one file format. A retry adds only the sides that are not stored yet.
+    `drop` names columns that only `side` needs.
     """
     pending = {name: store for name, store in stores.items() if not store.has(batch)}
     if not pending:
         logger.info("every side already holds %s", batch)
         return
     first = next(iter(pending.values()))
-    staged = write_staged(rows.withColumn(_SIDE, side), first.staging, first.file_format, [_SIDE])
+    staged = write_staged(rows.withColumn(_SIDE, side).drop(*drop), first.staging, first.file_format, [_SIDE])
     for name, store in pending.items():
         part = staged / f"{_SIDE}={name}"
         if part.exists():
-            part.move_to(store.folder / batch)
+            publish(part, store.folder / batch)
 
 
 @dataclass(frozen=True)
@@ -116,13 +126,27 @@ class SnapshotTable:
     def has(self, load: str) -> bool:
         return load in self.loads()
 
-    def replace(self, rows: DataFrame, load: str = "rebuild", partition_by: Sequence[str] = ()) -> DataFrame:
-        """Store rows as the newest version and return them as stored."""
+    def version(self, load: str) -> Folder:
+        """The newest version that a load wrote."""
+        return self.folder / dict(zip(self.loads(), self.folder.names()))[load]
+
+    def superseded(self, keep: int = 1) -> list[Folder]:
+        """The versions before the `keep` newest."""
+        return [self.folder / version for version in self.folder.names()[:-keep]]
+
+    def replace(
+        self, rows: DataFrame, load: str = "rebuild", partition_by: Sequence[str] = (), expected_rows: int | None = None
+    ) -> DataFrame:
+        """Store rows as the newest version and return them as stored, unless their number is not as expected."""
+        reader = self.folder.spark.read.schema(rows.schema)
+        staged = write_staged(rows, self.staging, PARQUET, partition_by)
+        if expected_rows is not None and (written := reader.parquet(staged.path).count()) != expected_rows:
+            raise RuntimeError(f"{written} rows instead of {expected_rows} were written for {self.folder.path}")
         versions = self.folder.names()
         number = int(versions[-1].partition("-")[0]) + 1 if versions else 1
         version = self.folder / f"{number:010d}-{load}"
-        write_staged(rows, self.staging, PARQUET, partition_by).move_to(version)
-        return self.folder.spark.read.schema(rows.schema).parquet(version.path)
+        publish(staged, version)
+        return reader.parquet(version.path)
 
     def update(self, load: str, merge: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
         """Replace the table with `merge(current rows)`, once per load name, and return the result."""
@@ -130,3 +154,77 @@ class SnapshotTable:
             logger.info("%s already holds %s", self.folder.path, load)
             return self.read()
         return self.replace(merge(self.read()), load)
+
+
+@dataclass(frozen=True)
+class MergedTable:
+    """A Parquet table with one row per key, in which a load costs what the load holds, not what the table holds.
+
+    A load adds a segment named `<number>-<first number>-<load>`, and readers `combine` the rows that
+    a key has in several segments. Once the newest segments have grown to half the size of an older
+    one, the next load folds them into its own. So a table has logarithmically many segments, and a
+    row is rewritten logarithmically often. `combine` must not depend on order or grouping, and keys
+    are never null.
+    """
+
+    folder: Folder
+    staging: Folder
+    keys: Sequence[str]
+    combine: Callable[[DataFrame], DataFrame]
+
+    def loads(self) -> list[str]:
+        """The names of the loads applied so far, oldest first."""
+        return [segment.split("-", 2)[2] for segment in self.folder.names()]
+
+    def has(self, load: str) -> bool:
+        return load in self.loads()
+
+    def add(self, changes: DataFrame, load: str) -> None:
+        """Merge in changes that have one row per key, once per load name."""
+        if self.has(load):
+            logger.info("%s already holds %s", self.folder.path, load)
+            return
+        names = self.folder.names()
+        segments, number = self._segments(names), len(names) + 1
+        sizes = [segment.size() for segment in segments]
+        outgrown = (place for place, size in enumerate(sizes) if 2 * sum(sizes[place + 1 :]) >= size)
+        folded = segments[next(outgrown, len(segments)) :]
+        rows = self.combine(self._scan(folded).unionByName(changes)) if folded else changes
+        first = folded[0].name.split("-")[1] if folded else number
+        publish(write_staged(rows, self.staging, PARQUET), self.folder / f"{number:010d}-{first}-{load}")
+
+    def read(self) -> DataFrame | None:
+        """The current rows; None before the first load. A much larger oldest segment is read without a shuffle."""
+        if not (segments := self._segments(self.folder.names())):
+            return None
+        oldest, *newer = segments
+        if not newer:
+            return self._scan([oldest])
+        if 16 * sum(segment.size() for segment in newer) < oldest.size():
+            return merge_by_key(self._scan([oldest]), self._scan(newer), self.keys, self.combine)
+        return self.combine(self._scan(segments))
+
+    def read_matching(self, values: DataFrame) -> DataFrame | None:
+        """The current rows that equal a row of `values` in its columns, which never change for a key."""
+        segments = self._segments(self.folder.names())
+        if not segments:
+            return None
+        matching = lookup(self._scan(segments), values.distinct(), values.columns, "left_semi")
+        return self.combine(matching) if len(segments) > 1 else matching
+
+    def superseded(self, keep: int = 1) -> list[Folder]:
+        """The segments that the table as of its `keep` newest loads does not need."""
+        names = self.folder.names()
+        needed = {segment.name for end in range(len(names) + 1)[-keep:] for segment in self._segments(names[:end])}
+        return [self.folder / name for name in names if name not in needed]
+
+    def _segments(self, names: list[str]) -> list[Folder]:
+        """The segments that together cover the named loads, oldest first."""
+        segments, number = [], len(names)
+        while number:
+            segments.append(self.folder / names[number - 1])
+            number = int(names[number - 1].split("-")[1]) - 1
+        return segments[::-1]
+
+    def _scan(self, segments: Sequence[Folder]) -> DataFrame:
+        return self.folder.spark.read.parquet(*(segment.path for segment in segments))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from chartlake.entities import ENTITIES
-from chartlake.operators.files import as_columns, collect_columns, file_columns, file_records, files_of
+from chartlake.operators.files import as_columns, file_columns, file_records, files_of
 from chartlake.operators.schemas import narrowest_type, with_types
 from chartlake.session import in_parallel
 from chartlake.sources.catalog import register_table
@@ -27,7 +27,8 @@ class CrawledTable:
 def crawl(files: DataFrame, lake: Lake, database: str | None = None) -> list[CrawledTable]:
     """Store the sound files of each known entity as one typed table, registered under the entity's name.
 
-    Types are judged on every cell. Crawling again replaces the table and its definition.
+    Types are judged on every cell. Each distinct name becomes a column, so the names, and nothing
+    else, are collected. Crawling again replaces the table and its definition.
     """
     per_file = file_columns(file_records(files_of(files, *ENTITIES)))
     per_entity = per_file.groupBy("entity", F.lower("column_name").alias("name")).agg(
@@ -36,7 +37,7 @@ def crawl(files: DataFrame, lake: Lake, database: str | None = None) -> list[Cra
         F.coalesce(narrowest_type(F.bit_and("fitting")), F.lit("string")).alias("data_type"),
     )
     columns = defaultdict(list)
-    for found in collect_columns(per_entity):
+    for found in per_entity.orderBy("position", "name").collect():
         columns[found.entity].append(found)
 
     def publish(entity: str) -> CrawledTable:

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.entities import ENTITIES
-from chartlake.operators.joins import lookup, merge_by_key
+from chartlake.operators.columns import empty_table
 from chartlake.operators.summary import (
     GOLD_COLUMNS,
-    GOLD_NAMES,
+    GOLD_SCHEMA,
     SUMMARY_TABLE,
     add_figures,
     fill_metric_defaults,
@@ -18,13 +18,16 @@ from chartlake.operators.summary import (
     patient_figures,
     with_metrics,
 )
-from chartlake.session import in_parallel
 from chartlake.sources.lake import Lake
 from chartlake.sources.scratch import materialize, scratch_scope
+from chartlake.sources.stores import MergedTable
 from chartlake.stages.silver import load_silver, silver_batches
 
 LIVE_SUMMARY_TABLE = "patient_360_live"
 
+# Patients rows may repeat, so a live Gold row is known by the load that brought it and its number in that load.
+_ROW_KEY = ("inserted_in", "row_number")
+
 
 def rebuild_gold(lake: Lake) -> DataFrame:
     """Replace `patient_360_summary` from stored Silver and return it.
@@ -32,13 +35,16 @@ def rebuild_gold(lake: Lake) -> DataFrame:
     The version is named after the Silver batches it covers, so without new ones nothing is
     written. A failure raises and leaves the previous version in place.
     """
-    batches = "\n".join(path for entity in ENTITIES for path in silver_batches(lake, entity))
-    load = hashlib.sha256(batches.encode()).hexdigest()[:16]
-    gold = lake.gold(SUMMARY_TABLE)
+    load, gold = silver_version(lake), lake.gold(SUMMARY_TABLE)
     if gold.loads()[-1:] == [load]:
         return gold.read()
-    silver = in_parallel(lake.spark, lambda entity: load_silver(lake, entity), ENTITIES)
-    return gold.replace(patient_360(*silver), load)
+    return gold.replace(patient_360(*(load_silver(lake, entity) for entity in ENTITIES)), load)
+
+
+def silver_version(lake: Lake) -> str:
+    """A short name that changes whenever Silver gains a batch."""
+    batches = "\n".join(path for entity in ENTITIES for path in silver_batches(lake, entity))
+    return hashlib.sha256(batches.encode()).hexdigest()[:16]
 
 
 @scratch_scope()
@@ -49,26 +55,39 @@ def refresh_gold(
 
     Beside Gold lie the additive figures of every key, listed or not. Old observations and
     encounters are never read again, and they count for a patient who is listed only later. Only
-    rows of keys with new figures are recomputed; `change` says what the last load did to a row.
+    new rows, and those of keys with new figures, are computed and written.
     """
-    gold = lake.gold(LIVE_SUMMARY_TABLE)
-    if gold.has(load):
-        return gold.read()
-    new_figures = materialize(patient_figures(observations, encounters))
-    figures = lake.table("state/patient_figures").update(
-        load, lambda stored: merge_by_key(stored, new_figures, ["patient"], add_figures)
-    )
-
-    def summarized(identities: DataFrame) -> DataFrame:
-        return fill_metric_defaults(with_metrics(identities, figures)).select(*GOLD_COLUMNS, "change")
-
-    def merge(stored: DataFrame | None) -> DataFrame:
-        inserted = gold_identity(patients).withColumn("change", F.lit("inserted"))
-        if stored is None:
-            return summarized(inserted)
-        touched = new_figures.select(F.col("patient").alias("patient_id"))
-        updated = lookup(stored, touched, "patient_id", "left_semi").select(*GOLD_NAMES.values())
-        unchanged = lookup(stored, touched, "patient_id", "left_anti").withColumn("change", F.lit("unchanged"))
-        return unchanged.unionByName(summarized(inserted.unionByName(updated.withColumn("change", F.lit("updated")))))
-
-    return gold.update(load, merge)
+    gold = live_gold_table(lake)
+    if not gold.has(load):
+        number = F.lit(len(gold.loads()) + 1)
+        figures = lake.merged("state/patient_figures", ["patient"], add_figures)
+        new_figures = materialize(patient_figures(observations, encounters))
+        figures.add(new_figures, load)
+
+        rows = gold_identity(patients).withColumns({"inserted_in": number, "row_number": F.monotonically_increasing_id()})
+        current = new_figures
+        if (touched := gold.read_matching(new_figures.select(F.col("patient").alias("patient_id")))) is not None:
+            rows = materialize(rows.unionByName(touched.select(rows.columns)))
+            current = figures.read_matching(rows.select(F.col("patient_id").alias("patient")))
+        gold.add(fill_metric_defaults(with_metrics(rows, current)).withColumn("updated_in", number), load)
+    return live_gold(lake)
+
+
+def live_gold_table(lake: Lake) -> MergedTable:
+    """Where `refresh_gold` writes."""
+
+    def newest(rows: DataFrame) -> DataFrame:
+        winners = rows.groupBy(*_ROW_KEY).agg(F.max(F.struct("updated_in", *GOLD_COLUMNS)).alias("winner"))
+        return winners.select(*_ROW_KEY, "winner.*")
+
+    return lake.merged(f"gold/{LIVE_SUMMARY_TABLE}", _ROW_KEY, newest)
+
+
+def live_gold(lake: Lake) -> DataFrame:
+    """The current `patient_360_live`, with the `change` that the last load made to each row; empty before the first."""
+    table = live_gold_table(lake)
+    if (rows := table.read()) is None:
+        return empty_table(lake.spark, f"{GOLD_SCHEMA}, change string")
+    last = len(table.loads())
+    change = F.when(F.col("inserted_in") == last, "inserted").when(F.col("updated_in") == last, "updated")
+    return rows.select(*GOLD_COLUMNS, change.otherwise("unchanged").alias("change"))

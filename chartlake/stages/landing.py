@@ -27,9 +27,10 @@ def land_batch(rows: DataFrame, lake: Lake, entity: str, epoch: int, tag: str |
     return name
 
 
-def land_batches(tables: Mapping[str, DataFrame | None], lake: Lake, epoch: int) -> dict[str, str]:
-    """`land_batch` for several entities at once. Absent and empty ones are skipped."""
-    given = [entity for entity, rows in tables.items() if rows is not None]
+def land_batches(tables: Mapping[str, DataFrame | None], lake: Lake, epoch: int, resume: bool = False) -> dict[str, str]:
+    """`land_batch` for several entities at once. Absent and empty ones are skipped, and on `resume` landed ones too."""
+    landed = lake.bronze_batches().batches() if resume else []
+    given = [entity for entity, rows in tables.items() if rows is not None and batch_name(entity, epoch) not in landed]
     names = in_parallel(lake.spark, lambda entity: land_batch(tables[entity], lake, entity, epoch), given)
     return {entity: name for entity, name in zip(given, names) if name}
 
@@ -41,7 +42,7 @@ def land_pack(files: DataFrame, lake: Lake, name: str) -> None:
 
 def land_payloads(parsed: DataFrame, lake: Lake, batch: str) -> DataFrame:
     """Store parsed JSON payloads in Bronze, set the rejected ones aside, and return both as stored."""
-    stores = {LANDED: lake.store("bronze/payloads"), REJECTED: lake.store("rejected/payloads")}
+    stores = {LANDED: lake.bronze_payloads(), REJECTED: lake.store("rejected/payloads")}
     append_split(parsed, F.col("status"), stores, batch)
     landed, rejected = (store.read_as(parsed.schema) for store in stores.values())
     return landed.unionByName(rejected)

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.entities import ENTITIES, SOURCE_FILE
-from chartlake.operators.columns import with_missing_as_null
 from chartlake.operators.repair import HeaderRepair
+from chartlake.operators.routing import QUARANTINE
 from chartlake.session import in_parallel, together
 from chartlake.sources.lake import Lake
+from chartlake.stages.routing import routed_rows
 
 _LOG = "recovery"
 _LOG_SCHEMA = (
@@ -29,21 +30,14 @@ def recover_quarantine(lake: Lake, entities: Sequence[str] = ENTITIES) -> None:
 
 def append_repaired(lake: Lake, entities: Sequence[str] = ENTITIES) -> None:
     """Repair every waiting batch into recovered Silver, without lineage, and log what was done per file."""
+    in_parallel(lake.spark, lambda waiting: _append_repaired(lake, *waiting), _waiting(lake, entities))
 
-    def recover(waiting: tuple[str, str]) -> None:
-        entity, batch = waiting
-        if _is_recovered(lake, entity, batch) or (rows := lake.quarantine(entity).read(batch)) is None:
-            return
-        if SOURCE_FILE not in rows.columns:
-            rows = rows.withColumn(SOURCE_FILE, F.lit(batch))
-        repair = HeaderRepair(with_missing_as_null(rows))
-        together(
-            lake.spark,
-            lambda: lake.recovered(entity).append(repair.rows(), batch),
-            lambda: lake.log(_LOG).append(repair.counts().withColumn("entity", F.lit(entity)), f"{entity}-{batch}"),
-        )
 
-    in_parallel(lake.spark, recover, _waiting(lake, entities))
+def recover_batch(lake: Lake, entity: str, batch: str) -> None:
+    """Recover and archive one batch, if it is still in Quarantine."""
+    if lake.quarantine(entity).has(batch):
+        _append_repaired(lake, entity, batch)
+        lake.quarantine(entity).retire(batch, lake.archive(entity))
 
 
 def retire_recovered(lake: Lake, entities: Sequence[str] = ENTITIES) -> None:
@@ -58,6 +52,18 @@ def recovery_log(lake: Lake) -> DataFrame:
     return lake.log(_LOG).read_as(_LOG_SCHEMA)
 
 
+def _append_repaired(lake: Lake, entity: str, batch: str) -> None:
+    if _is_recovered(lake, entity, batch):
+        return
+    rows = routed_rows(lake, QUARANTINE, entity, [batch])
+    repair = HeaderRepair(rows.withColumn(SOURCE_FILE, F.coalesce(SOURCE_FILE, F.lit(batch))), entity)
+    together(
+        lake.spark,
+        lambda: lake.recovered(entity).append(repair.rows(), batch),
+        lambda: lake.log(_LOG).append(repair.counts().withColumn("entity", F.lit(entity)), f"{entity}-{batch}"),
+    )
+
+
 def _waiting(lake: Lake, entities: Sequence[str]) -> list[tuple[str, str]]:
     return [(entity, batch) for entity in entities for batch in lake.quarantine(entity).batches()]
 

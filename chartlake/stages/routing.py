@@ -1,40 +1,27 @@
 """Bronze to Silver and Quarantine: complete rows to one, rows with a missing cell to the other."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.entities import ENTITIES, OTHER, SOURCE_FILE, SOURCE_HEADER
-from chartlake.functions.csv_text import lines_fit
+from chartlake.entities import ENTITIES, OBSERVATIONS, OTHER, SOURCE_FILE
 from chartlake.functions.names import QUARANTINE_TAG, SILVER_TAG, entity_named_in, tagged_name
-from chartlake.operators.columns import (
-    blank_missing,
-    empty_table,
-    stored_source_file,
-    union_labelled,
-    with_missing_as_null,
-)
-from chartlake.operators.files import (
-    BAD_HEADER,
-    NO_HEADER,
-    as_shared_columns,
-    file_records,
-    has_missing_cell,
-    shared_names,
-    storable_name,
-    with_headers,
-    with_storable_names,
-)
-from chartlake.operators.pieces import whole_record_pieces
+from chartlake.operators.columns import empty_table, stored_source_file, union_labelled, with_missing_as_null
+from chartlake.operators.layout import laid_out_records, laid_out_table, sorted_records
+from chartlake.operators.payloads import PAYLOAD_MEMBERS
 from chartlake.operators.routing import QUARANTINE, SILVER, destination, has_null, routing_counts
-from chartlake.session import in_parallel
+from chartlake.session import in_parallel, together
 from chartlake.sources.lake import Lake
-from chartlake.sources.scans import csv_header, scan_blocks, scan_csv, scan_lines
 from chartlake.sources.scratch import materialize, scratch_scope
-from chartlake.sources.stores import append_split
+from chartlake.sources.stores import BatchStore, append_split
 
 ROUTED = "routed"
 FAILED = "failed"
 
+# The cell that tells a home monitor's observation from an uploaded one.
+PAYLOAD_ID = "payload_id"
+
 _LOG = "routing"
 _LOG_SCHEMA = (
     "file_key string, entity string, status string, problem string, total_rows bigint, clean_rows bigint, "
@@ -48,9 +35,8 @@ def route_table(rows: DataFrame, lake: Lake, entity: str, batch: str, is_bad: Co
     By default a row is bad if it has a missing cell. Pass `breaks_any(rules)` to be stricter.
     """
     rows = with_missing_as_null(rows)
-    if is_bad is None:
-        is_bad = has_null(rows, [name for name in rows.columns if name != SOURCE_FILE])
-    _write_sides(rows, is_bad, lake, entity, batch)
+    is_bad = _lacks_a_cell(rows) if is_bad is None else is_bad
+    _write_sides(laid_out_table(rows, entity, is_bad.alias("is_bad")), lake, entity, batch)
 
 
 @scratch_scope()
@@ -58,27 +44,18 @@ def route_files(files: DataFrame, lake: Lake, batch: str) -> None:
     """Route whole CSV files (`file_key`, `content`), each under its own header, and log every file.
 
     An entity's files share one output per side, so that many small uploads do not become many
-    small files. Every row names its file, and a quarantined row also its file's own columns. A
-    broken file is logged as failed and writes nothing. The log is written last and marks the
-    batch as done.
+    small files, and every row names its file. A broken file is logged as failed and writes nothing.
+    The log is written last and marks the batch as done.
     """
-    log = lake.log(_LOG)
-    if log.has(batch):
+    if is_routed(lake, batch):
         return
-    parsed = with_storable_names(file_records(files)).drop("header").withColumn("is_bad", has_missing_cell())
-    records = materialize(parsed, partition_by=["entity"])
-    names = shared_names(records)
+    records = materialize(sorted_records(files), partition_by=["entity"])
 
-    def write_entity(entity: str) -> None:
-        lineage = (
-            F.col("file_key").alias(SOURCE_FILE),
-            F.when(F.col("is_bad"), F.to_json("names")).alias(SOURCE_HEADER),
-        )
-        rows = as_shared_columns(records.where(F.col("entity") == entity), names[entity], *lineage)
-        _write_sides(rows, F.col(SOURCE_HEADER).isNotNull(), lake, entity, batch)
+    def write(entity: str) -> None:
+        _write_sides(laid_out_records(records, entity, "is_bad"), lake, entity, batch)
 
-    in_parallel(lake.spark, write_entity, names)
-    log.append(_outcomes(routing_counts(records, F.col("is_bad"), ["file_key", "entity", "problem"])), batch)
+    in_parallel(lake.spark, write, (*ENTITIES, OTHER))
+    lake.log(_LOG).append(_outcomes(routing_counts(records, F.col("is_bad"), ["file_key", "entity", "problem"])), batch)
 
 
 def route_landed_batches(lake: Lake) -> None:
@@ -87,31 +64,28 @@ def route_landed_batches(lake: Lake) -> None:
 
     def route(batch: str) -> None:
         if (rows := bronze.read(batch)) is not None:
-            _route_scan(rows, batch, lake, batch)
+            _route_and_log(rows, lake, entity_named_in(batch), batch)
 
     in_parallel(lake.spark, route, sorted(set(bronze.batches()) - set(lake.log(_LOG).batches())))
 
 
-@scratch_scope()
-def route_large_file(path: str, lake: Lake, batch: str) -> None:
-    """Route and log a CSV file that is too large to be held as one value, sharing it among all tasks.
+def route_landed_payloads(lake: Lake) -> None:
+    """Route and log, as observations, the payloads landed by `land_payloads` that have not been routed yet.
 
-    If each line is a whole record, Spark's reader can split the file. Otherwise it is cut into pieces first.
+    A payload has no encounter to miss. It keeps its `payload_id` as a further cell.
     """
-    spark = lake.spark
-    if lake.log(_LOG).has(batch):
-        return
-    header = csv_header(spark, path)
-    if not header or "" in header or len({name.lower() for name in header}) < len(header):
-        _log_broken(path, BAD_HEADER if header else NO_HEADER, lake, batch)
-    elif scan_lines(spark, path).where(~lines_fit("line", F.lit(len(header)))).isEmpty():
-        _route_scan(scan_csv(spark, path, split=True), path, lake, batch)
-    else:
-        pieces = materialize(whole_record_pieces(materialize(scan_blocks(spark, path)), header))
-        if broken := with_headers(pieces).dropna(subset="problem").select("problem").first():
-            _log_broken(path, broken.problem, lake, batch)
-        else:
-            route_files(pieces, lake, batch)
+    bronze = lake.bronze_payloads()
+
+    def route(batch: str) -> None:
+        if not is_routed(lake, name := f"payloads-{batch}"):
+            cells = (F.col(member).cast("string") for member in (*PAYLOAD_MEMBERS.names, PAYLOAD_ID))
+            _route_and_log(bronze.read(batch).select(*cells), lake, OBSERVATIONS, name)
+
+    in_parallel(lake.spark, route, bronze.batches())
+
+
+def is_routed(lake: Lake, batch: str) -> bool:
+    return lake.log(_LOG).has(batch)
 
 
 def routing_log(lake: Lake) -> DataFrame:
@@ -125,33 +99,50 @@ def unusable_files(lake: Lake) -> DataFrame:
     return routing_log(lake).select("file_key", problem.alias("problem")).dropna()
 
 
+def replaced_rows(lake: Lake) -> BatchStore:
+    """Each `file_key` whose rows on one `side` a later upload has replaced. Marking them rewrites no batch."""
+    return lake.log("replaced")
+
+
+def routed_rows(lake: Lake, side: str, entity: str, batches: Sequence[str] = ()) -> DataFrame:
+    """The rows now in clean Silver or in Quarantine, of the named batches or of all."""
+    store = lake.clean(entity) if side == SILVER else lake.quarantine(entity)
+    if (rows := store.read(*batches)) is None:
+        return empty_table(lake.spark, store.schema)
+    if not replaced_rows(lake).folder.exists():
+        return rows
+    replaced = replaced_rows(lake).read_as("file_key string, side string").where(F.col("side") == side)
+    return rows.join(replaced, F.col(SOURCE_FILE) == F.col("file_key"), "left_anti")
+
+
 def stored_rows_per_file(lake: Lake, side: str) -> DataFrame:
     """Per `entity` and `file_key`, the `rows` that now lie in clean Silver or in Quarantine."""
-    store = lake.clean if side == SILVER else lake.quarantine
-    stored = union_labelled({entity: store(entity).read_as(f"{SOURCE_FILE} string") for entity in (*ENTITIES, OTHER)})
+    stored = union_labelled({entity: routed_rows(lake, side, entity).select(SOURCE_FILE) for entity in (*ENTITIES, OTHER)})
     return stored.groupBy("entity", stored_source_file().alias("file_key")).agg(F.count("*").alias("rows"))
 
 
-def _route_scan(rows: DataFrame, file_key: str, lake: Lake, batch: str) -> None:
-    """Route and log the rows of one file, or of one folder whose files share their header."""
-    rows = blank_missing(rows.toDF(*map(storable_name, rows.columns)))
-    route_table(rows.withColumn(SOURCE_FILE, F.lit(file_key)), lake, entity_named_in(file_key), batch)
-    _log_file(routing_counts(rows, has_null(rows)), file_key, None, lake, batch)
-
+def _lacks_a_cell(rows: DataFrame) -> Column:
+    return has_null(rows, [name for name in rows.columns if name != SOURCE_FILE])
 
-def _log_broken(file_key: str, problem: str, lake: Lake, batch: str) -> None:
-    nothing = empty_table(lake.spark, "is_bad boolean")
-    _log_file(routing_counts(nothing, F.col("is_bad")), file_key, problem, lake, batch)
 
-
-def _log_file(counts: DataFrame, file_key: str, problem: str | None, lake: Lake, batch: str) -> None:
-    labels = {"file_key": file_key, "entity": entity_named_in(file_key), "problem": problem}
-    labelled = counts.withColumns({name: F.lit(label).cast("string") for name, label in labels.items()})
-    lake.log(_LOG).append(_outcomes(labelled), batch)
+def _route_and_log(rows: DataFrame, lake: Lake, entity: str, batch: str) -> None:
+    """Route a landed table, and log it like a file that is named after its batch."""
+    rows = with_missing_as_null(rows).withColumn(SOURCE_FILE, F.lit(batch))
+    labels = {"file_key": F.lit(batch), "entity": F.lit(entity), "problem": F.lit(None).cast("string")}
+    _, counts = together(
+        lake.spark,
+        lambda: route_table(rows, lake, entity, batch),
+        lambda: materialize(routing_counts(rows, _lacks_a_cell(rows))),
+    )
+    lake.log(_LOG).append(_outcomes(counts.withColumns(labels)), batch)
 
 
-def _write_sides(rows: DataFrame, is_bad: Column, lake: Lake, entity: str, batch: str) -> None:
-    append_split(rows, destination(is_bad), {SILVER: lake.clean(entity), QUARANTINE: lake.quarantine(entity)}, batch)
+def _write_sides(rows: DataFrame, lake: Lake, entity: str, batch: str) -> None:
+    """A retry does not queue again what has been recovered meanwhile."""
+    stores = {SILVER: lake.clean(entity), QUARANTINE: lake.quarantine(entity)}
+    if lake.archive(entity).has(batch):
+        del stores[QUARANTINE]
+    append_split(rows, destination(F.col("is_bad")), stores, batch, drop=["is_bad"])
 
 
 def _outcomes(counts: DataFrame) -> DataFrame:

@@ -5,15 +5,16 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.entities import DATA_COLUMNS, SOURCE_FILE, SOURCE_HEADER
+from chartlake.entities import DATA_COLUMNS
 from chartlake.functions.cells import to_time
 from chartlake.functions.times import month_label
-from chartlake.operators.columns import empty_table, lower_names, union_evolving, union_labelled
+from chartlake.operators.columns import empty_table, union_labelled
+from chartlake.operators.layout import with_cell_map, with_named_cells
+from chartlake.operators.routing import SILVER
 from chartlake.session import in_parallel
 from chartlake.sources.lake import CLEAN_BRANCH, RECOVERED_BRANCH, Lake
-from chartlake.sources.scans import text_schema
 from chartlake.stages.recovery import recover_quarantine
-from chartlake.stages.routing import route_table
+from chartlake.stages.routing import route_table, routed_rows
 
 BRANCH = "_branch"
 
@@ -45,30 +46,37 @@ def silver_batches(lake: Lake, entity: str) -> list[str]:
     return [(store.folder / batch).path for store in stores for batch in store.batches()]
 
 
-def load_silver(lake: Lake, entity: str) -> DataFrame:
-    """Both branches as one table, matched by name ignoring case, with each row's branch in `_branch`.
+def load_silver(lake: Lake, entity: str, *other_columns: str) -> DataFrame:
+    """Both branches as one table, with each row's branch in `_branch`.
 
-    It has every declared column and any others that files brought. One branch may be absent,
-    but an unreadable one raises.
+    It has the declared columns, every further cell that files brought in the map `_other_cells`,
+    and the `other_columns` taken from that by name. One branch may be absent, but an unreadable one raises.
     """
-    branches = {CLEAN_BRANCH: lake.clean(entity).read(), RECOVERED_BRANCH: lake.recovered(entity).read()}
-    found = {branch: lower_names(rows) for branch, rows in branches.items() if rows is not None}
-    if not found:
+    if not silver_batches(lake, entity):
         raise NoSilverData(f"no Silver data for {entity} under {lake.root.path}")
-    declared = empty_table(lake.spark, text_schema(DATA_COLUMNS[entity]))
-    return union_evolving([declared, union_labelled(found, BRANCH)]).drop(SOURCE_FILE, SOURCE_HEADER)
+    return with_named_cells(silver_rows(lake, entity), other_columns)
+
+
+def silver_rows(lake: Lake, entity: str, batch: str | None = None) -> DataFrame:
+    """Like `load_silver`, for one batch or for all, but empty if there is no data."""
+    clean, recovered = lake.clean(entity), lake.recovered(entity)
+    batches = [] if batch is None else [batch]
+    branches = dict.fromkeys((CLEAN_BRANCH, RECOVERED_BRANCH), empty_table(lake.spark, recovered.schema))
+    if all(map(clean.has, batches)):
+        branches[CLEAN_BRANCH] = with_cell_map(routed_rows(lake, SILVER, entity, batches)).select(recovered.schema.names)
+    if all(map(recovered.has, batches)) and (rows := recovered.read(*batches)) is not None:
+        branches[RECOVERED_BRANCH] = rows
+    return union_labelled(branches, BRANCH)
 
 
 def compact_by_month(lake: Lake, entity: str, time: str) -> DataFrame:
     """Replace the entity's `by_month` table with both branches, partitioned by the month of `time`.
 
     Rebalancing gives a small month one file and splits a large one into files of even size. The
-    stored table must have as many rows as were read.
+    new version becomes current only if it has as many rows as were read.
     """
     month = F.coalesce(month_label(to_time(time)), F.lit("unknown"))
     silver = load_silver(lake, entity).withColumnRenamed(BRANCH, "branch").withColumn("month", month)
     balanced = silver.hint("rebalance", "month")
-    stored = lake.table(f"silver/{entity}/by_month").replace(balanced, partition_by=["month"])
-    if (kept := stored.count()) != (expected := silver.count()):
-        raise RuntimeError(f"compaction stored {kept} of {expected} {entity} rows")
-    return stored
+    table = lake.table(f"silver/{entity}/by_month")
+    return table.replace(balanced, partition_by=["month"], expected_rows=silver.count())

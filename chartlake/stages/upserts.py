@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.entities import DATA_COLUMNS, OBSERVATIONS, PATIENTS
-from chartlake.operators.joins import merge_by_key
 from chartlake.session import together
 from chartlake.sources.lake import Lake
 
 _PATIENT_FIELDS = tuple(name for name in DATA_COLUMNS[PATIENTS] if name != "patient")
+_OBSERVATION_COLUMNS = (*DATA_COLUMNS[OBSERVATIONS], "landed_at")
 
 # The latest landing wins; ties go to the greatest cells in this order.
 _OBSERVATION_PRECEDENCE = ("landed_at", "value", "observed_at", "patient", "encounter", "code", "units")
@@ -45,13 +45,14 @@ def merge_patients(rows: DataFrame, lake: Lake, load: str) -> DataFrame:
 
 def merge_observations(rows: DataFrame, lake: Lake, load: str) -> DataFrame:
     """Merge an upload row by row, so that a correction replaces the whole measurement; return the current rows."""
-    columns = (*DATA_COLUMNS[OBSERVATIONS], "landed_at")
+    versions = rows.select(*_OBSERVATION_COLUMNS)
+    return _upsert(rows, versions, "id", latest_observations, lake, OBSERVATIONS, load).select(*_OBSERVATION_COLUMNS)
 
-    def latest_row(versions: DataFrame) -> DataFrame:
-        winners = versions.groupBy("id").agg(F.max(F.struct(*_OBSERVATION_PRECEDENCE)).alias("winner"))
-        return winners.select("id", "winner.*").select(*columns)
 
-    return _upsert(rows, rows.select(*columns), "id", latest_row, lake, OBSERVATIONS, load).select(*columns)
+def latest_observations(versions: DataFrame) -> DataFrame:
+    """The winning row of each observation id."""
+    winners = versions.groupBy("id").agg(F.max(F.struct(*_OBSERVATION_PRECEDENCE)).alias("winner"))
+    return winners.select("id", "winner.*").select(*_OBSERVATION_COLUMNS)
 
 
 def _upsert(
@@ -65,10 +66,10 @@ def _upsert(
 ) -> DataFrame:
     """Set the rows without a key aside and merge the versions of the others, once per load name."""
     keyless = F.col(key).isNull()
-    table = lake.table(f"current/{entity}")
-    _, current = together(
+    table = lake.merged(f"current/{entity}", [key], combine)
+    together(
         lake.spark,
         lambda: lake.store(f"rejected/{entity}_without_key").append(rows.where(keyless), load),
-        lambda: table.update(load, lambda stored: merge_by_key(stored, versions.where(~keyless), [key], combine)),
+        lambda: table.add(combine(versions.where(~keyless)), load),
     )
-    return current
+    return table.read()

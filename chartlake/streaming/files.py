@@ -1,23 +1,27 @@
 """Streams driven by files: uploads landing in Bronze, arrival notices, and batches entering Quarantine."""
 
+from collections.abc import Callable, Sequence
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chartlake.operators.columns import with_missing_as_null
-from chartlake.operators.partitions import for_expanding, spread
-from chartlake.operators.repair import HeaderRepair
-from chartlake.session import in_parallel
+from chartlake.entities import ENTITIES
+from chartlake.operators.columns import union_evolving
+from chartlake.operators.partitions import spread
+from chartlake.session import in_parallel, together
 from chartlake.sources.lake import Lake
-from chartlake.sources.scans import CSV_READ_OPTIONS, file_stream
-from chartlake.sources.scratch import materialize
-from chartlake.stages.routing import route_files, route_large_file, routing_log
+from chartlake.sources.scans import file_stream
+from chartlake.sources.scratch import cached, materialize
+from chartlake.stages.recovery import recover_batch
+from chartlake.stages.routing import is_routed, route_files, routing_log
+from chartlake.stages.uploads import route_uploads
 from chartlake.streaming.runner import start_stream
 
-# An upload up to this size is parsed as one value, together with all others. A larger one gets jobs of its own.
-MAX_WHOLE_FILE_BYTES = 64 * 2**20
-
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_FILES = "file_key string, content string"
+_BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
+_MAX_FILES_PER_DRAIN = 10_000
 
 
 def route_packs(lake: Lake, every: str | None = None) -> StreamingQuery:
@@ -26,81 +30,81 @@ def route_packs(lake: Lake, every: str | None = None) -> StreamingQuery:
     def route(files: DataFrame, batch: str) -> None:
         route_files(spread(files, "file_key"), lake, batch)
 
-    packs = file_stream(lake.spark, "file_key string, content string").parquet((lake.bronze_packs().folder / "*").path)
+    packs = file_stream(lake.spark, _FILES).parquet((lake.bronze_packs().folder / "*").path)
     return start_stream(packs, lake, "packs", route, every)
 
 
-def route_uploads(lake: Lake, every: str | None = None) -> StreamingQuery:
-    """Route each file in `bronze/uploads` that is not large once, soon after it lands."""
-
-    def route(files: DataFrame, batch: str) -> None:
-        route_files(for_expanding(files, "file_key").dropDuplicates(["file_key"]), lake, batch)
-
-    small = _uploads(lake).where(F.col("length") <= MAX_WHOLE_FILE_BYTES)
-    files = small.select(F.col("path").alias("file_key"), F.col("content").cast("string"))
-    return start_stream(files, lake, "uploads", route, every)
-
-
-def route_large_uploads(lake: Lake, every: str | None = None) -> StreamingQuery:
-    """Route the uploads that `route_uploads` leaves out. The stream carries only their paths."""
-
-    def route(files: DataFrame, batch: str) -> None:
-        # The size limit of a micro-batch bounds how many large files it can name.
-        paths = sorted(row.path for row in files.distinct().collect())
-        in_parallel(lake.spark, lambda at: route_large_file(paths[at], lake, f"{batch}-{at}"), range(len(paths)))
-
-    large = _uploads(lake).where(F.col("length") > MAX_WHOLE_FILE_BYTES)
-    return start_stream(large.select("path"), lake, "large-uploads", route, every)
+def watch_uploads(lake: Lake, every: str) -> StreamingQuery:
+    """Run `route_uploads` at an interval such as "1 minute". The stream is only a clock; progress is in the lake."""
+    ticks = lake.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return start_stream(ticks, lake, "watch-uploads", lambda *_: route_uploads(lake), every)
 
 
 def route_new_files(lake: Lake) -> None:
-    """Route the packs and the uploads of any size that have landed since the last run, then stop."""
+    """Route the packs and the uploads that have landed since the last run, then stop."""
     if lake.bronze_packs().folder.exists():
         route_packs(lake).awaitTermination()
     if lake.bronze_uploads().exists():
-        route_uploads(lake).awaitTermination()
-        route_large_uploads(lake).awaitTermination()
+        route_uploads(lake)
 
 
-def _uploads(lake: Lake) -> DataFrame:
-    """The files in `bronze/uploads`, some perhaps repeated.
+def route_announced(
+    notices: DataFrame,
+    files: DataFrame,
+    lake: Lake,
+    every: str | None = None,
+    then: Callable[[str], object] = lambda batch: None,
+) -> StreamingQuery:
+    """Route each file of a stream once both it and a notice that names it have come, in either order.
 
-    If a micro-batch has a name with a pattern character, as in `patients [1].csv`, Spark reads its other files twice.
+    Whichever comes first is appended to a store to wait, and the routing log remembers what is done.
+    `then` is called with each routed batch's name, and again if it was interrupted.
     """
-    return file_stream(lake.spark, _BINARY_FILE_SCHEMA).load((lake.bronze_uploads() / "*").path, "binaryFile")
+    early_notices, early_files = lake.store("state/early_notices"), lake.store("bronze/unannounced")
 
+    def route(rows: DataFrame, batch: str) -> None:
+        landed = rows.where(F.col("content").isNotNull())
+        keys = rows.where(F.col("content").isNull()).select("file_key", F.lit(True).alias("is_new"))
+        all_keys = union_evolving([keys, early_notices.read_as("file_key string")])
+        announced = all_keys.groupBy("file_key").agg(F.every(F.col("is_new").isNotNull()).alias("is_new"))
+        wanted = materialize(announced.join(routing_log(lake), "file_key", "left_anti"))
 
-def route_announced(notices: DataFrame, files: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
-    """Route each of the `files` when a notice first names it, however often and late that happens.
-
-    The routing log remembers what is done, so the stream itself holds no state.
-    """
-
-    def route(announced: DataFrame, batch: str) -> None:
-        fresh = materialize(announced.distinct().join(routing_log(lake), "file_key", "left_anti"))
-        # Keys start with their landing time, so their range lets the scan skip the content of old files.
+        # Only a new notice can call for an earlier file. Keys start with their landing time, so their range skips old content.
+        fresh = wanted.where("is_new").select("file_key")
         lowest, highest = fresh.agg(F.min("file_key"), F.max("file_key")).first()
-        nearby = spread(files.where(F.col("file_key").between(lowest, highest)), "file_key")
-        route_files(nearby.join(fresh, "file_key", "left_semi"), lake, batch)
+        waited = early_files.read_as(_FILES).where(F.col("file_key").between(lowest, highest))
+        taken = landed.unionByName(waited).join(wanted, "file_key", "left_semi")
+        together(
+            lake.spark,
+            lambda: early_files.append(landed.join(wanted, "file_key", "left_anti"), batch),
+            lambda: early_notices.append(fresh.join(taken, "file_key", "left_anti"), batch),
+        )
+        route_files(taken, lake, batch)
+
+    def process(rows: DataFrame, batch: str) -> None:
+        if not is_routed(lake, batch):
+            with cached(spread(rows, "file_key")) as shared:
+                route(shared, batch)
+        then(batch)
 
     keys = notices.select(F.explode("records.object_key").alias("file_key")).dropna()
-    return start_stream(keys, lake, "notices", route, every)
+    return start_stream(union_evolving([files.select("file_key", "content"), keys]), lake, "notices", process, every)
 
 
-def drain_quarantine(lake: Lake, entity: str) -> None:
-    """Stream an entity's Quarantine files into recovered Silver until none is left, then archive them.
+def drain_quarantine(lake: Lake, entities: Sequence[str] = ENTITIES, every: str | None = None) -> StreamingQuery:
+    """Recover and archive each batch soon after it enters Quarantine, whatever headers its files had.
 
-    Batches appear whole, so all that were listed before the start have been consumed when the
-    stream ends. Those that came later stay for the next run. A stream has one schema: if waiting
-    batches differ in their header it fails, and such a feed needs `recover_quarantine` instead.
+    The stream carries only the paths of new files. A batch is recovered under its own name, as
+    `recover_quarantine` does it, so the two can take turns on one queue without repeating a row.
     """
-    quarantine = lake.quarantine(entity)
-    waiting = quarantine.batches()
-    if not waiting:
-        return
-    reader = file_stream(lake.spark, quarantine.read(waiting[0]).schema)
-    rows = reader.options(**CSV_READ_OPTIONS, enforceSchema="false").csv((quarantine.folder / "*").path)
-    repaired = HeaderRepair(with_missing_as_null(rows)).rows()
-    start_stream(repaired, lake, f"drain-{entity}", lake.recovered(entity).append).awaitTermination()
-    for batch in waiting:
-        quarantine.retire(batch, lake.archive(entity))
+
+    def recover(files: DataFrame, _: str) -> None:
+        folders = F.slice(F.split("path", "/"), -3, 2).alias("folders")
+        named = {(entity, name) for ((entity, name),) in files.select(folders).distinct().collect()}
+        waiting = {(entity, batch) for entity, name in named for batch in (name, unquote(name))}
+        in_parallel(lake.spark, lambda found: recover_batch(lake, *found), sorted(waiting))
+
+    queues = lake.quarantine(f"{{{','.join(entities)}}}").folder / "*"
+    reader = file_stream(lake.spark, _BINARY_FILES, None).option("maxFilesPerTrigger", _MAX_FILES_PER_DRAIN)
+    paths = reader.load(queues.path, "binaryFile").select("path")
+    return start_stream(paths, lake, f"drain-{'-'.join(entities)}", recover, every)

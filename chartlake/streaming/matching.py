@@ -15,9 +15,8 @@ from chartlake.entities import DATA_COLUMNS, ENCOUNTERS, OBSERVATIONS
 from chartlake.operators.columns import blank_missing, union_labelled
 from chartlake.operators.joins import lookup
 from chartlake.sources.lake import Lake
-from chartlake.sources.scratch import cached
 from chartlake.sources.stores import BatchStore, SnapshotTable
-from chartlake.streaming.runner import start_stream
+from chartlake.streaming.runner import MAX_ROWS_PER_STEP, OutOfOrder, in_landing_order, start_stream
 
 OBSERVATION_DETAILS = ("id", "encounter", "patient", "code", "value")
 VISIT_DETAILS = ("visit_code", "facility")
@@ -34,12 +33,17 @@ def matchable_rows(lake: Lake) -> SnapshotTable:
 
 
 def match_encounters(
-    observations: DataFrame, encounters: DataFrame, lake: Lake, every: str | None = None, within_days: int = 14
+    observations: DataFrame,
+    encounters: DataFrame,
+    lake: Lake,
+    every: str | None = None,
+    within_days: int = 14,
+    max_rows_per_step: int = MAX_ROWS_PER_STEP,
 ) -> StreamingQuery:
     """Pair each observation with the rows of its encounter that landed within some days, before or after.
 
-    No micro-batch may hold a row that landed before one of the same feed in an earlier batch. Within
-    a batch the order is free, and either feed may lag behind the other.
+    Within a micro-batch the order is free, and either feed may lag behind the other. A row that
+    landed before the newest that both feeds have sent may have lost its partners, and raises `OutOfOrder`.
     """
     feeds = {
         OBSERVATIONS: blank_missing(observations, DATA_COLUMNS[OBSERVATIONS]).select(*OBSERVATION_DETAILS, "landed_at"),
@@ -52,14 +56,16 @@ def match_encounters(
     def match(rows: DataFrame, batch: str) -> None:
         if state.has(batch):
             return
-        with cached(rows):
-            known = rows.withColumn("is_new", F.lit(True))
-            if (earlier := state.read()) is not None:
-                known = known.unionByName(earlier.withColumn("is_new", F.lit(False)))
-            matched_observations(lake).append(_new_pairs(known, within_days), batch)
-            state.replace(_still_matchable(known.drop("is_new"), within_days), batch)
+        known = rows.withColumn("is_new", F.lit(True))
+        if (earlier := state.read()) is not None:
+            if not rows.where(F.col("landed_at") < _slower_feed(earlier)).isEmpty():
+                raise OutOfOrder(f"{batch} holds rows that landed before those of earlier batches")
+            known = known.unionByName(earlier.withColumn("is_new", F.lit(False)))
+        matched_observations(lake).append(_new_pairs(known, within_days), batch)
+        state.replace(_still_matchable(known.drop("is_new"), within_days), batch)
 
-    return start_stream(union_labelled(feeds).dropna(subset="encounter"), lake, "match-encounters", match, every)
+    both = union_labelled(feeds).dropna(subset="encounter")
+    return start_stream(both, lake, "match-encounters", in_landing_order(match, max_rows_per_step), every)
 
 
 def _new_pairs(known: DataFrame, within_days: int) -> DataFrame:
@@ -91,6 +97,11 @@ def _new_pairs(known: DataFrame, within_days: int) -> DataFrame:
 
 def _still_matchable(known: DataFrame, within_days: int) -> DataFrame:
     """The rows within reach of the slower feed's newest landing; all rows until both feeds have sent something."""
+    horizon = _slower_feed(known) - F.lit(timedelta(days=within_days))
+    return known.where(F.coalesce(F.col("landed_at") >= horizon, F.lit(True)))
+
+
+def _slower_feed(known: DataFrame) -> Column:
+    """The earlier of the two feeds' newest landings; null until both have sent something."""
     newest = known.groupBy("entity").agg(F.max("landed_at").alias("landed_at"))
-    horizon = newest.agg(F.when(F.count("*") == 2, F.min("landed_at") - F.lit(timedelta(days=within_days))))
-    return known.where(F.coalesce(F.col("landed_at") >= horizon.scalar(), F.lit(True)))
+    return newest.agg(F.when(F.count("*") == 2, F.min("landed_at"))).scalar()

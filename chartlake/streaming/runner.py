@@ -3,12 +3,20 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from chartlake.functions.times import waves
 from chartlake.sources.lake import Lake
-from chartlake.sources.scratch import scratch_scope
+from chartlake.sources.scratch import materialize, scratch_scope
 from chartlake.sources.stores import BatchStore
 
+MAX_ROWS_PER_STEP = 2_000_000_000
+
+
+class OutOfOrder(ValueError):
+    """Rows landed before others that an ordered stream has already acted on."""
+
 
 def start_stream(
     stream: DataFrame,
@@ -34,6 +42,29 @@ def start_stream(
     return writer.foreachBatch(on_batch).trigger(**trigger).start()
 
 
+def in_landing_order(
+    process: Callable[[DataFrame, str], object], max_rows: int = MAX_ROWS_PER_STEP
+) -> Callable[[DataFrame, str], None]:
+    """A `process` that works a micro-batch off in steps of whole days of `landed_at`, each committed under its own name.
+
+    Nothing says how a backlog's rows are spread over its files, so it has to be taken as one
+    micro-batch. A step has `max_rows` at most, or one day, and a failure repeats only its own step.
+    """
+
+    def in_steps(rows: DataFrame, batch: str) -> None:
+        stored, cutoffs, in_step = materialize(rows), [], 0
+        for day, count in sorted(stored.groupBy(F.col("landed_at").cast("date")).count().collect()):
+            if in_step and in_step + count > max_rows:
+                cutoffs.append(day)
+                in_step = 0
+            in_step += count
+        for step, in_days in waves("landed_at", cutoffs, "step").items():
+            with scratch_scope():
+                process(stored.where(in_days), f"{step}-{batch}")
+
+    return in_steps
+
+
 def stateful_sink(store: BatchStore) -> Callable[[DataFrame, str], None]:
     """A `process` that appends the output of a stateful stream.
 

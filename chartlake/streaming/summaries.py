@@ -13,21 +13,24 @@ from chartlake.functions.cells import present, to_reading, to_time
 from chartlake.functions.tiers import risk_tier, round_metric
 from chartlake.functions.times import SECONDS_PER_HOUR, seconds_between
 from chartlake.operators.columns import blank_missing, union_labelled, with_computed
-from chartlake.operators.joins import lookup, merge_by_key
+from chartlake.operators.joins import lookup
 from chartlake.operators.ordered import OrderedGroups, before
 from chartlake.operators.partitions import spread
 from chartlake.operators.payloads import parse_payloads
 from chartlake.operators.repair import as_silver
 from chartlake.operators.summary import GOLD_NAMES, add_figures, mean_vital, observation_stats, value_figures
 from chartlake.sources.lake import Lake
-from chartlake.sources.scratch import cached, materialize
-from chartlake.sources.stores import BatchStore, SnapshotTable
+from chartlake.sources.scratch import cached
+from chartlake.sources.stores import BatchStore, MergedTable, SnapshotTable
 from chartlake.stages.gold import refresh_gold
-from chartlake.streaming.runner import start_stream
+from chartlake.streaming.runner import MAX_ROWS_PER_STEP, OutOfOrder, in_landing_order, start_stream
 
 FAILED_VALUE = -999.0
 
 _CAPTURED = ("payload_id", "received_at", "payload")
+_ALERTS = (
+    "patient string, landed_at timestamp_ntz, from_tier string, to_tier string, avg_vital_value double, readings bigint"
+)
 
 
 def maintain_gold(
@@ -56,18 +59,18 @@ def maintain_tier_counts(
     observations: DataFrame, patients: DataFrame, lake: Lake, every: str | None = None
 ) -> StreamingQuery:
     """Publish the rows of a fixed patients table per risk tier, at the start and after every batch."""
-    standings = lake.table("state/tier_standings")
+    standings = lake.merged("state/tier_standings", ["patient"], add_figures)
 
     def publish(load: str, figures: DataFrame) -> None:
-        current = standings.update(load, lambda stored: merge_by_key(stored, figures, ["patient"], add_figures))
-        listed = current.where(F.col("patient_rows") > 0)
+        standings.add(figures, load)
+        listed = standings.read().where(F.col("patient_rows") > 0)
         counts = listed.groupBy(risk_tier(mean_vital()).alias("health_category")).agg(
             F.sum("patient_rows").alias("total_patients")
         )
         live_tier_counts(lake).update(load, lambda _: counts)
 
     def add_batch(rows: DataFrame, batch: str) -> None:
-        figures = materialize(observation_stats(rows).drop("total_observations"))
+        figures = observation_stats(rows).drop("total_observations")
         publish(batch, figures.withColumn("patient_rows", F.lit(0).cast("long")))
 
     if not live_tier_counts(lake).has(PATIENTS):
@@ -77,38 +80,65 @@ def maintain_tier_counts(
     return start_stream(rows, lake, "tier-counts", add_batch, every)
 
 
-def tier_alerts(lake: Lake) -> BatchStore:
-    """Where `alert_on_tier_change` writes."""
+def settled_alerts(lake: Lake) -> BatchStore:
+    """Where `alert_on_tier_change` appends the alerts that no further row can change."""
     return lake.store("alerts/tier_changes")
 
 
-def alert_on_tier_change(observations: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
+def tier_alerts(lake: Lake) -> DataFrame:
+    """The `settled_alerts`, and those of the newest landing as far as its rows have come."""
+    settled = settled_alerts(lake).read_as(_ALERTS)
+    if (newest := _open_landing(lake).read()) is None:
+        return settled
+    first_steps = newest.withColumns({"sum_before": F.lit(0.0), "count_before": F.lit(0)})
+    return settled.unionByName(_tier_changes(first_steps, _reading_totals(lake)))
+
+
+def alert_on_tier_change(
+    observations: DataFrame, lake: Lake, every: str | None = None, max_rows_per_step: int = MAX_ROWS_PER_STEP
+) -> StreamingQuery:
     """Append an alert for each landing that moves a key's mean reading into another tier.
 
-    Micro-batches follow each other in landing order and do not split a landing. A batch may hold
-    many landings; each is judged on its own, against the totals stored by earlier batches.
+    A micro-batch may hold many landings; each is judged on its own, against the totals stored by
+    earlier batches. The newest stays open until a later one shows that it is complete, so a landing
+    may be split over batches. A row that landed before the open landing raises `OutOfOrder`.
     """
-    totals = lake.table("state/reading_totals")
+    totals, open_landing = _reading_totals(lake), _open_landing(lake)
 
     def alert(rows: DataFrame, batch: str) -> None:
-        if totals.has(batch):
+        if open_landing.has(batch):
             return
-        landings = rows.groupBy("patient", "landed_at").agg(*value_figures(F.col("reading")))
-        steps = OrderedGroups.of(landings, ["patient"], ["landed_at"])
-        tier_alerts(lake).append(_tier_changes(steps, totals.read()), batch)
-        figures = steps.rows.drop("landed_at")
-        totals.update(batch, lambda stored: merge_by_key(stored, figures, ["patient"], add_figures))
+        figures = rows.groupBy("patient", "landed_at").agg(*value_figures(F.col("reading")))
+        if (reopened := open_landing.read()) is not None:
+            if not rows.where(F.col("landed_at") < reopened.agg(F.max("landed_at")).scalar()).isEmpty():
+                raise OutOfOrder(f"{batch} holds rows that landed before those of earlier batches")
+            sums = (F.sum(name).alias(name) for name in ("value_sum", "value_count"))
+            figures = figures.unionByName(reopened).groupBy("patient", "landed_at").agg(*sums)
+        steps = OrderedGroups.of(figures, ["patient"], ["landed_at"])
+        is_open = F.col("landed_at") == steps.rows.agg(F.max("landed_at")).scalar()
+        closed = steps.where(~is_open)
+        running = closed.annotate(sum_before=before(F.sum, "value_sum"), count_before=before(F.sum, "value_count"))
+        settled_alerts(lake).append(_tier_changes(running.rows, totals), batch)
+        totals.add(add_figures(closed.rows.drop("landed_at")), batch)
+        open_landing.replace(steps.rows.where(is_open), batch)
 
     readings = with_computed(observations, reading=to_reading("value"))
     rows = readings.select(present("patient").alias("patient"), "landed_at", "reading").dropna()
-    return start_stream(rows, lake, "tier-alerts", alert, every)
+    return start_stream(rows, lake, "tier-alerts", in_landing_order(alert, max_rows_per_step), every)
+
+
+def _reading_totals(lake: Lake) -> MergedTable:
+    return lake.merged("state/reading_totals", ["patient"], add_figures)
+
+
+def _open_landing(lake: Lake) -> SnapshotTable:
+    return lake.table("state/open_landing")
 
 
-def _tier_changes(steps: OrderedGroups, stored: DataFrame | None) -> DataFrame:
-    """The steps after which a key's tier is not what it was before them."""
-    running = steps.annotate(sum_before=before(F.sum, "value_sum"), count_before=before(F.sum, "value_count")).rows
+def _tier_changes(running: DataFrame, totals: MergedTable) -> DataFrame:
+    """The steps after which a key's tier is not what it was, given the stored totals and those of the steps before."""
     sum_before, count_before = F.zeroifnull("sum_before"), F.zeroifnull("count_before")
-    if stored is not None:
+    if (stored := totals.read_matching(running.select("patient"))) is not None:
         past = stored.withColumnsRenamed({"value_sum": "past_sum", "value_count": "past_count"})
         running = lookup(running, past, "patient")
         sum_before, count_before = sum_before + F.zeroifnull("past_sum"), count_before + F.zeroifnull("past_count")

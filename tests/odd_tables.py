@@ -95,6 +95,7 @@ def write_odd_tables(folder: Path, seed: int = 0) -> str:
         bronze_files=files,
         arrival_events=maker.notices([file["file_key"] for file in files]),
         json_payloads=maker.payloads(),
+        recovery_runs=maker.runs(),
     )
 
 
@@ -217,3 +218,16 @@ class _Maker:
             {"payload_id": number, "received_at": time, "payload": text}
             for number, (time, text) in enumerate(zip(times, payloads))
         ]
+
+    def runs(self) -> list[dict]:
+        starts = [self.pick(LANDINGS[:-1]) + timedelta(hours=self.pick([0, 0, -1, 5])) for _ in range(25)]
+        return [
+            {
+                "run_id": number,
+                "started_at": start,
+                "finished_at": self.pick([None, *(start + timedelta(hours=hours) for hours in (-1, 0, 0.5, 2, 900))]),
+                "status": self.pick(["succeeded"] * 4 + ["Succeeded", "failed", None]),
+                "entities": self.pick([None, [], list(DATA_COLUMNS), ["patients", "patients", None], ["other", "ENCOUNTERS"]]),
+            }
+            for number, start in enumerate(starts)
+        ]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartlake.entities import DATA_COLUMNS
 from chartlake.plans.specs import spec_sql, with_shared_tables
-from chartlake.sources.feeds import ARRIVAL_EVENTS, BRONZE_FILES, JSON_PAYLOADS
+from chartlake.sources.feeds import ARRIVAL_EVENTS, BRONZE_FILES, JSON_PAYLOADS, RECOVERY_RUNS
 
 _TIME = pa.timestamp("us")
 ARROW_SCHEMAS = {
@@ -32,6 +32,15 @@ ARROW_SCHEMAS = {
         ]
     ),
     JSON_PAYLOADS: pa.schema([("payload_id", pa.int64()), ("received_at", _TIME), ("payload", pa.string())]),
+    RECOVERY_RUNS: pa.schema(
+        [
+            ("run_id", pa.int64()),
+            ("started_at", _TIME),
+            ("finished_at", _TIME),
+            ("status", pa.string()),
+            ("entities", pa.list_(pa.string())),
+        ]
+    ),
 }
 
 _UPLOAD = {"source_file": "bronze/1_upload.csv", "landed_at": datetime(2023, 6, 1)}

@@ -8,8 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartlake.functions.cells import MISSING_SPELLINGS
-from chartlake.operators import files
-from chartlake.operators.files import as_columns, column_names, file_records
+from chartlake.operators.files import as_columns, file_records
 from chartlake.operators.pieces import whole_record_pieces
 
 
@@ -75,7 +74,7 @@ def test_pieces_hold_the_same_records_wherever_a_file_is_cut(spark):
         blocks += [(str(number), at, "".join(lines[at : at + size])) for at in range(0, len(lines), size)]
     table = spark.createDataFrame(blocks, "file_key string, position int, text string")
     pieces = defaultdict(list)
-    for file_key, content in whole_record_pieces(table, ["x", 'Y\n"z"']).collect():
+    for file_key, content in whole_record_pieces(table).collect():
         pieces[int(file_key)].append(read_slowly(content))
 
     assert 0.2 < sum(read_slowly(text) is None for text in texts) / len(texts) < 0.8
@@ -112,12 +111,5 @@ def test_values_are_bound_by_name_never_by_position(spark):
         [("1_patients", "a,b,c\n1,2,3"), ("2_patients", "X,A\n4,5")], "file_key string, content string"
     )
     records = file_records(table)
-    assert sorted(column_names(records)["patients"]) == ["a", "b", "c", "x"]
     rows = as_columns(records, ["a", "b", "x"], F.col("file_key")).orderBy("file_key").collect()
     assert list(map(tuple, rows)) == [("1", "2", None, "1_patients"), ("5", None, "4", "2_patients")]
-
-
-def test_an_implausible_number_of_columns_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(files, "MAX_COLUMNS", 2)
-    with pytest.raises(ValueError, match="more than 2"):
-        column_names(file_records(spark.createDataFrame([("f", "a,b,c")], "file_key string, content string")))

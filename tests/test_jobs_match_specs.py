@@ -8,6 +8,7 @@ from chartlake.stages.silver import NoSilverData
 from tests.support import assert_matches_spec, write_tables
 
 JOBS = {name: job for name, job in all_jobs().items() if spec_sql(job)}
+NEED_SILVER = ("lakehouse_end_to_end", "lakehouse_from_tables", "lakehouse_resume_after_stop")
 
 
 @pytest.fixture(scope="module")
@@ -19,7 +20,7 @@ def empty(tmp_path_factory):
 @pytest.mark.parametrize("tables", ["generated", "odd", "empty"])
 def test_job_matches_its_sql(spark, request, tables, name):
     data_dir, job = request.getfixturevalue(tables), JOBS[name]
-    if tables == "empty" and name.startswith("lakehouse_"):
+    if tables == "empty" and name in NEED_SILVER:
         with pytest.raises(NoSilverData):
             job(spark, data_dir)
     else:

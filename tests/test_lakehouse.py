@@ -1,17 +1,16 @@
 """The whole run on a hand-sized lake, and restarts after a stop at every step. All people are made up."""
 
-import json
 import logging
 from pathlib import Path
 
 import pytest
 
-from chartlake.entities import ENTITIES, RARE_CELLS
+from chartlake.entities import ENTITIES, OTHER_CELLS
 from chartlake.lakehouse import run_lakehouse, run_stages
 from chartlake.operators.routing import QUARANTINE, SILVER
 from chartlake.operators.rules import breaks_any, standard_rules
 from chartlake.plans.bronze.routing import recover_quarantine_files
-from chartlake.sources import scans
+from chartlake.plans.gold.summaries import lakehouse_from_tables
 from chartlake.sources.feeds import read_feed
 from chartlake.sources.folders import Folder
 from chartlake.sources.scans import scan_csv
@@ -22,8 +21,8 @@ from chartlake.stages.reconciliation import reconcile
 from chartlake.stages.recovery import append_repaired, recover_quarantine, retire_recovered
 from chartlake.stages.routing import route_files, route_table, routing_log, stored_rows_per_file
 from chartlake.stages.silver import NoSilverData, build_silver, load_silver
-from chartlake.streaming import files as file_streams
-from tests.support import assert_matches_spec, data_files, query, rows_of, settings, write_tables
+from chartlake.stages.uploads import route_uploads
+from tests.support import assert_matches_spec, data_files, query, rows_of, write_tables
 
 FILES = {
     "patients": """patient,birthdate,first,last,gender
@@ -102,9 +101,7 @@ def test_uploads_reach_gold_and_a_second_run_changes_nothing(spark, lake, caplog
     assert data_files(Path(lake.root.path)) == before
 
 
-def test_large_uploads_reach_the_same_gold_and_broken_ones_are_reported(spark, lake, monkeypatch):
-    monkeypatch.setattr(file_streams, "MAX_WHOLE_FILE_BYTES", 20)
-    monkeypatch.setattr(scans, "LINES_PER_BLOCK", 1)
+def test_large_uploads_reach_the_same_gold_and_broken_ones_are_reported(spark, lake):
     uploads = {
         "patients [a]*": FILES["patients"].replace("\n", "\r\n"),
         "observations": FILES["observations"].replace("twice", "on two\r\nlines"),
@@ -116,8 +113,8 @@ def test_large_uploads_reach_the_same_gold_and_broken_ones_are_reported(spark, l
         "devices": "serial\n1\n",
     }
     upload(lake, uploads)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
-        run = run_lakehouse(spark, lake.root.path)
+    route_uploads(lake, block_bytes=20)
+    run = run_lakehouse(spark, lake.root.path)
 
     assert rows_of(run.gold) == GOLD
     problems = sorted(row.problem for row in run.unusable_files.collect())
@@ -160,6 +157,28 @@ def test_a_run_that_keeps_crashing_loses_and_repeats_nothing(spark, lake, monkey
     assert rows_of(rebuild_gold(lake)) == GOLD
 
 
+def test_a_run_from_tables_resumes_after_a_stop_at_any_step(spark, odd, lake, monkeypatch):
+    move, moves_left = Folder.move_to, []
+
+    def move_then_crash(folder, target):
+        try:
+            moves_left.pop()
+        except IndexError:
+            raise OSError("made-up crash") from None
+        move(folder, target)
+
+    monkeypatch.setattr(Folder, "move_to", move_then_crash)
+    for crashes in range(30):
+        moves_left[:] = range(2)
+        try:
+            result = lakehouse_from_tables(spark, odd, lake.root.path)
+            break
+        except OSError as error:
+            assert "made-up crash" in str(error)
+    assert 8 <= crashes < 29
+    assert_matches_spec(lakehouse_from_tables, result, odd)
+
+
 def test_an_entity_without_silver_fails_the_run(spark, lake):
     upload(lake, {"patients": FILES["patients"], "observations": FILES["observations"], "encounters": "id,patient\n"})
     with pytest.raises(NoSilverData, match="encounters"):
@@ -179,7 +198,7 @@ def test_one_sided_files_write_one_side_and_one_branch_is_enough(spark, lake):
     )
 
     recover_quarantine(lake)
-    assert lake.recovered("encounters").read().columns == ["id", "patient"]
+    assert rows_of(lake.recovered("encounters").read()) == [("e", None, None, "Unknown", None, None, None, None)]
     assert rows_of(load_silver(lake, "patients").select("patient", "_branch")) == [("p", "original_clean")]
     assert rows_of(load_silver(lake, "encounters").select("patient", "_branch")) == [("Unknown", "recovered")]
 
@@ -192,15 +211,31 @@ def test_stray_headers_neither_widen_silver_nor_lose_a_cell(spark, lake, tmp_pat
 
     assert_matches_spec(recover_quarantine_files, recover_quarantine_files(spark, data_dir, lake.root.path), data_dir)
     silver = load_silver(lake, "patients")
-    assert len(silver.columns) < 75
+    assert len(silver.columns) == 10
     stored = {}
     for row in silver.where("patient RLIKE '^[qr]'").collect():
-        cells = row.asDict() | json.loads(row[RARE_CELLS] or "{}")
+        cells = row[OTHER_CELLS]
         stored[row.patient] = cells[f"a{row.patient[1:]}"], cells[f"b{row.patient[1:]}"]
     assert stored == {f"q{n}": ("x", "Unknown") for n in range(100)} | {f"r{n}": ("y", "z") for n in range(100)}
     assert rebuild_gold(lake).where("patient_id = 'p1'").first().total_observations == 3
 
 
+def test_a_file_reads_back_by_name_whatever_else_is_in_its_batch(spark, lake):
+    plain = "patient,Consent\np,yes\nq,\n"
+    wide = ",".join(f"c{n}" for n in range(12_000)) + "\n" + ",".join(map(str, range(12_000)))
+    route_files(files_table(spark, patients=plain), lake, "alone")
+    route_files(files_table(spark, patients=plain, wide_patients=wide), lake, "together")
+    recover_quarantine(lake)
+    silver = load_silver(lake, "patients", "CONSENT", "c11999").select("patient", "consent", "c11999")
+    assert rows_of(silver) == [*[("p", "yes", None)] * 2, *[("q", "Unknown", None)] * 2, (None, None, "11999")]
+
+
+def test_loading_silver_opens_no_file_on_the_driver(spark, lake, monkeypatch):
+    route_files(files_table(spark, patients="patient\np\n"), lake, "one")
+    monkeypatch.delattr(Folder, "first_bytes")
+    assert load_silver(lake, "patients").count() == 1
+
+
 def test_an_unreadable_branch_is_an_error(spark, lake):
     route_files(files_table(spark, patients="patient\np\n"), lake, "one")
     damaged = Path(lake.recovered("patients").folder.path) / "one"

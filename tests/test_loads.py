@@ -5,16 +5,17 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from chartlake.entities import ENTITIES
+from chartlake.entities import DATA_COLUMNS, ENTITIES, OTHER_CELLS
 from chartlake.plans.bronze.headers import union_evolving_files
 from chartlake.plans.bronze.landing import ingest_json_payloads
 from chartlake.plans.silver.mending import recover_patient_keys
 from chartlake.plans.silver.tables import compact_silver_by_month
 from chartlake.plans.silver.versions import upsert_observations, upsert_patients
 from chartlake.sources.feeds import read_as_silver, read_entity
+from chartlake.sources.lake import NameInUse
 from chartlake.stages.gold import refresh_gold
 from chartlake.stages.upserts import merge_observations, merge_patients
-from tests.support import assert_matches_spec, data_files, query, rows_of
+from tests.support import assert_matches_spec, data_files, query, rows_of, write_tables
 
 
 @pytest.mark.parametrize(
@@ -41,10 +42,38 @@ def test_applying_a_gold_load_twice_changes_nothing(spark, odd, lake):
 
 def test_the_united_dataset_keeps_every_column_of_every_load(spark, odd, lake):
     union_evolving_files(spark, odd, lake.root.path)
-    names = {name for (name,) in query(odd, "SELECT name FROM file_columns WHERE entity = 'patients'")}
+    names = {name for (name,) in query(odd, "SELECT name FROM file_cells WHERE entity = 'patients'")}
     dataset = lake.store("bronze/patient_files")
     assert len(dataset.batches()) == 2
-    assert set(dataset.read().columns) == {"_source_file", *("_" * name.startswith("_") + name for name in names)}
+    assert {name for row in dataset.read().collect() for name in row[OTHER_CELLS] or ()} == names - set(DATA_COLUMNS["patients"])
+
+
+def test_a_load_of_one_key_writes_one_key_and_leaves_all_stored_files_alone(spark, generated, lake):
+    root, observations = Path(lake.root.path), read_entity(spark, generated, "observations")
+    silver = [read_as_silver(spark, generated, entity) for entity in ENTITIES]
+    merge_observations(observations, lake, "all")
+    refresh_gold(lake, "all", *silver)
+    before = data_files(root)
+
+    one = observations.join(silver[0].select("patient"), "patient", "left_semi").dropna().orderBy("id").limit(1)
+    corrected = one.withColumns({"value": F.lit("7"), "landed_at": F.lit("2030-01-01").cast("timestamp_ntz")})
+    current = merge_observations(corrected, lake, "one")
+    gold = refresh_gold(lake, "one", silver[0].limit(0), corrected, silver[2].limit(0))
+
+    after = data_files(root)
+    assert before.items() <= after.items()
+    assert sum(spark.read.parquet(str(root / path)).count() for path in after.keys() - before.keys()) < 10
+    assert [row.value for row in current.where(F.col("id") == one.first().id).collect()] == ["7"]
+    assert {row.patient_id for row in gold.where("change != 'unchanged'").collect()} == {one.first().patient}
+
+
+def test_other_data_under_a_used_name_is_refused_and_under_a_new_name_applied(spark, lake, tmp_path):
+    first, second = (write_tables(tmp_path / key, patients=[{"patient": key}]) for key in ("a", "bb"))
+    for _ in range(2):
+        assert upsert_patients(spark, first, lake.root.path).count() == 1
+    with pytest.raises(NameInUse):
+        upsert_patients(spark, second, lake.root.path)
+    assert upsert_patients(spark, second, lake.root.path, batch="second").count() == 2
 
 
 def test_rejected_payloads_and_rekeyed_observations_are_stored_apart(spark, odd, lake):

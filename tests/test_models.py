@@ -16,7 +16,7 @@ from chartlake.plans.predictive.patients import (
     impute_missing_values,
     predict_acute_visit,
 )
-from tests.support import assert_same_rows, query, read_table, write_tables
+from tests.support import assert_same_rows, given_tables, query, read_table, write_tables
 
 MODELS = [
     cluster_patient_segments,
@@ -129,6 +129,30 @@ def test_forecast_beats_the_yearly_mean_from_history_alone(spark, generated, tmp
     assert sorted(forecast_utilization(spark, future).toPandas().forecast) == sorted(result.forecast)
 
 
+def test_forecast_clearly_beats_the_yearly_mean_where_there_are_many_visits(spark):
+    data_dir = given_tables("sf0.1")
+    result = forecast_utilization(spark, data_dir).toPandas()
+    history = "landed_at < '2024-12-01' AND started::DATE BETWEEN DATE '2024-12-01' - 364 AND '2024-11-30'"
+    visits = f"SELECT DISTINCT facility, started::DATE, id FROM encounter_rows WHERE facility || id IS NOT NULL AND {history}"
+    baseline = result.facility.map(dict(query(data_dir, f"SELECT facility, count(*) / 364 FROM ({visits}) GROUP BY ALL")))
+    assert result.actual.sum() >= 1500
+    assert ((result.forecast - result.actual) ** 2).sum() <= 0.85 * ((baseline - result.actual) ** 2).sum()
+
+
+@pytest.mark.parametrize("sites", [{"new": (13, 50)}, {"new": (13, 50), "old": (900, 5)}])
+def test_a_facility_is_forecast_its_daily_rate_however_long_it_has_been_open(spark, tmp_path, sites):
+    days = {site: [datetime(2024, 12, 1) - timedelta(age + 1) for age in range(ages)] for site, (ages, _) in sites.items()}
+    visits = [
+        {"id": str(number), "facility": site, "started_at": f"{day:%Y-%m-%d}T00:00:00Z", "landed_at": day}
+        for site, (_, rate) in sites.items()
+        for day in days[site]
+        for number in range(rate)
+    ]
+    result = forecast_utilization(spark, write_tables(tmp_path, encounters=visits)).collect()
+    assert len(result) == 28 * len(sites)
+    assert all(row.forecast == pytest.approx(sites[row.facility][1], rel=0.25) for row in result)
+
+
 def test_planted_faults_make_uploads_stand_out_for_the_right_reason(spark, generated, tmp_path):
     sql = "SELECT source_file FROM observations WHERE source_file NOT LIKE '%CLEAN%' GROUP BY ALL ORDER BY ALL"
     uploads = [name for (name,) in query(generated, sql)]

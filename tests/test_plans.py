@@ -6,10 +6,12 @@ import pytest
 
 from chartlake.operators.name_matching import close_names
 from chartlake.operators.partitions import spread
+from chartlake.operators.summary import patient_360
 from chartlake.plans.bronze.rehearsal import sample_fraction
 from chartlake.plans.clinical.utilization import daily_inpatient_census, encounter_skew
 from chartlake.plans.gold.risk import bmi_risk_by_age_band, risk_segmentation
 from chartlake.plans.quality.checks import flag_violations
+from chartlake.sources.feeds import read_entities
 from tests.support import final_plan, settings
 
 
@@ -42,6 +44,11 @@ def test_a_job_on_single_rows_shuffles_nothing(spark, odd, job):
     assert "Exchange" not in final_plan(job(spark, odd))
 
 
+def test_gold_takes_three_shuffles_when_nothing_is_broadcast(spark, odd):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert final_plan(patient_360(**read_entities(spark, odd))).count("Exchange hashpartitioning") == 3
+
+
 def test_name_signatures_are_never_broadcast(spark):
     names = spark.range(50).selectExpr("1 AS block", "'x' AS first", "repeat('a', id) AS last")
     plan = final_plan(close_names(names, "block"))

@@ -71,7 +71,8 @@ def test_faults_come_at_their_rates_touch_nothing_else_and_are_caught(spark, gen
     assert corrupted.columns == [*DATA_COLUMNS[entity], "source_file", "faults"] and len(rows) == source.count()
     for fault, rate in rates.items():
         assert_near(sum(fault in row.faults for row in rows), rate * len(rows))
-    assert 0.002 < sum("null" in row.faults for row in rows) / len(rows) < 0.06
+    lowest, highest = (0.004, 0.04) if entity == "observations" else (0.002, 0.06)
+    assert lowest < sum("null" in row.faults for row in rows) / len(rows) < highest
     assert not Counter(tuple(row)[:-1] for row in rows if not row.faults) - Counter(rows_of(source.drop("landed_at")))
     rules = standard_rules(entity, as_of=F.current_date())
     assert corrupted.where((F.size("faults") > 0) & ~breaks_any(rules)).count() == 0

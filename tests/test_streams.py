@@ -6,15 +6,20 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from chartlake.functions.times import waves
+from chartlake.operators.reports import count_by_tier
 from chartlake.plans.live import streams
-from chartlake.sources.feeds import BRONZE_FILES, stream_feed
+from chartlake.sources.feeds import ARRIVAL_EVENTS, BRONZE_FILES, read_files, stream_feed
 from chartlake.sources.folders import Folder
-from chartlake.streaming import files, matching, rows
+from chartlake.stages.recovery import append_repaired, recover_quarantine
+from chartlake.stages.routing import route_files, routing_log
+from chartlake.streaming import files, lakehouse, matching, rows, summaries
 from tests.support import assert_matches_spec, data_files, deliver_in_waves, query, rows_of, write_tables
 
 # Each job, with the tables that it takes as fixed.
 STREAMS = {
-    streams.route_on_arrival: [BRONZE_FILES],
+    streams.route_on_arrival: [],
+    streams.stream_lakehouse: [],
     streams.stream_route_observations: [],
     streams.stream_drop_resends: [],
     streams.stream_match_encounters: [],
@@ -28,12 +33,12 @@ CUTOFFS = [date(2023, 12, 25), date(2024, 7, 1)]
 
 @pytest.fixture
 def crashes(monkeypatch):
-    """Fail once, just after the first write of a stream's second micro-batch."""
+    """Fail once, just after the first write of a stream's second micro-batch or of a job's second wave."""
     move, crashed = Folder.move_to, []
 
     def move_then_crash(folder, target):
         move(folder, target)
-        if target.path.endswith("-0000000001") and not crashed:
+        if target.path.endswith(("-0000000001", "recovered/initial-2")) and not crashed:
             crashed.append(target)
             raise OSError("made-up crash")
 
@@ -58,8 +63,8 @@ def test_a_stream_survives_a_crash_after_a_write_and_ignores_a_rerun(spark, odd,
     assert_finishes_once(job, lambda: job(spark, raw, lake.root.path), odd, lake)
 
 
-def test_draining_survives_a_crash_after_a_write_and_ignores_a_rerun(spark, odd, lake, crashes):
-    job = streams.stream_drain_quarantine
+@pytest.mark.parametrize("job", [streams.stream_drain_quarantine, streams.stream_recover_files])
+def test_draining_survives_a_crash_after_a_write_and_ignores_a_rerun(spark, odd, lake, crashes, job):
     with pytest.raises(StreamingQueryException, match="made-up crash"):
         job(spark, odd, lake.root.path, cutoffs=CUTOFFS)
     assert_finishes_once(job, lambda: job(spark, odd, lake.root.path, cutoffs=CUTOFFS), odd, lake)
@@ -111,16 +116,71 @@ def test_the_match_waits_for_a_feed_that_lags(spark, odd, lake, tmp_path, ahead)
     assert_matches_spec(streams.stream_match_encounters, pairs, odd)
 
 
-def test_draining_follows_routing_and_refuses_mixed_headers(spark, odd, lake):
-    rows.route_rows(stream_feed(spark, odd, "encounters"), lake, "encounters").awaitTermination()
-    quarantine = lake.quarantine("encounters")
-    routed = quarantine.batches()
-    files.drain_quarantine(lake, "encounters")
-    assert (quarantine.batches(), lake.archive("encounters").batches()) == ([], routed)
-
-    quarantine.append(spark.sql("SELECT 'e' AS id, '' AS patient"), "one order")
-    quarantine.append(spark.sql("SELECT '' AS patient, 'e' AS id"), "other order")
-    with pytest.raises(StreamingQueryException):
-        files.drain_quarantine(lake, "encounters")
-    assert quarantine.batches() == ["one order", "other order"]
-    assert_matches_spec(streams.stream_drain_quarantine, lake.recovered("encounters").read(), odd)
+@pytest.mark.parametrize("ahead", [ARRIVAL_EVENTS, BRONZE_FILES])
+def test_a_running_lakehouse_takes_each_file_whether_it_or_its_notice_comes_first(spark, odd, lake, tmp_path, ahead):
+    deliveries = deliver_in_waves(odd, tmp_path / "raw", CUTOFFS, at_once=[ahead])
+    raw = next(deliveries)
+    feeds = (stream_feed(spark, raw, name) for name in (ARRIVAL_EVENTS, BRONZE_FILES))
+    stream = lakehouse.run_continuously(*feeds, lake, every="100 milliseconds")
+    try:
+        stream.processAllAvailable()
+        next(deliveries)
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    taken_early = routing_log(lake).count()
+    next(deliveries)
+    gold = streams.stream_lakehouse(spark, raw, lake.root.path)
+    assert_matches_spec(streams.stream_lakehouse, gold, odd)
+    assert_matches_spec(streams.route_on_arrival, streams.route_on_arrival(spark, raw, lake.root.path), odd)
+    assert 0 < taken_early < routing_log(lake).count()
+    assert rows_of(summaries.live_tier_counts(lake).read()) == rows_of(count_by_tier(gold))
+
+
+def test_the_stream_and_batch_recovery_share_one_queue(spark, odd, lake):
+    def drain(lake):
+        files.drain_quarantine(lake).awaitTermination()
+
+    turns = [(append_repaired, drain), (recover_quarantine, drain), (drain, recover_quarantine)]
+    for number, ((wave, in_wave), steps) in enumerate(zip(waves("landed_at", CUTOFFS, "initial").items(), turns)):
+        route_files(read_files(spark, odd).where(in_wave), lake, wave)
+        for step in steps:
+            step(lake)
+        assert len(lake.archive("observations").batches()) == number + 1
+    assert lake.quarantine("observations").batches() == [] != lake.quarantine("other").batches()
+    job = streams.stream_recover_files
+    assert_matches_spec(job, job(spark, odd, lake.root.path, cutoffs=CUTOFFS), odd)
+
+
+def test_a_backlog_of_an_ordered_stream_is_committed_in_several_steps(spark, odd, lake):
+    observations, encounters = (stream_feed(spark, odd, entity, None) for entity in ("observations", "encounters"))
+    summaries.alert_on_tier_change(observations, lake, max_rows_per_step=150).awaitTermination()
+    matching.match_encounters(observations, encounters, lake, max_rows_per_step=400).awaitTermination()
+    assert len(summaries.settled_alerts(lake).batches()) > 2 < len(matching.matched_observations(lake).batches())
+    for job in (streams.stream_tier_alerts, streams.stream_match_encounters):
+        assert_matches_spec(job, job(spark, odd, lake.root.path), odd)
+
+
+def deliver(spark, folder, day, value):
+    """One more file of a made-up reading, and of its visit, that landed on a day of March 2024."""
+    landing = f"TIMESTAMP_NTZ '2024-03-{day:02d} 00:00:00' AS landed_at"
+    cells = {"observations": f"'p' AS patient, 'e' AS encounter, '{value}' AS value", "encounters": "'e' AS id"}
+    for entity, columns in cells.items():
+        spark.sql(f"SELECT {columns}, {landing}").write.parquet(f"{folder}/{entity}.parquet", mode="append")
+
+
+def test_a_landing_that_is_split_over_batches_gives_one_alert(spark, lake, tmp_path):
+    for day, value in ((1, 40), (1, 2), (2, 21)):
+        deliver(spark, tmp_path, day, value)
+        alerts = streams.stream_tier_alerts(spark, str(tmp_path), lake.root.path)
+    expected = [("p", datetime(2024, 3, 1), None, "2. Elevated (20-24)", 21.0, 2)]
+    assert rows_of(alerts) == rows_of(summaries.settled_alerts(lake).read()) == expected
+
+
+@pytest.mark.parametrize("job", [streams.stream_tier_alerts, streams.stream_match_encounters])
+def test_an_ordered_stream_refuses_rows_from_its_past(spark, lake, tmp_path, job):
+    deliver(spark, tmp_path, 20, 1)
+    job(spark, str(tmp_path), lake.root.path)
+    deliver(spark, tmp_path, 1, 1)
+    with pytest.raises(StreamingQueryException, match="OutOfOrder"):
+        job(spark, str(tmp_path), lake.root.path)
