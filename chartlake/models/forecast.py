@@ -25,28 +25,33 @@ _RIDGE = 10.0
 def forecast_visits(history: DataFrame, start: date, days: int) -> DataFrame:
     """A `forecast` for `days` days from `start`, for each facility with visits in the 364 days before.
 
-    `history` has `facility`, `day`, the `lag` in days until the visits landed, and `visits`. It is read three times.
+    `history` has `facility`, `day`, the `lag` in days until the visits landed, and `visits`. It is read often.
     """
     past = history.withColumn("age", F.datediff(F.lit(start), "day")).where(F.col("age") > 0)
     is_credible = F.col("lag") <= MAX_CREDIBLE_LAG_DAYS
-    # One number per calendar day is collected for each of the two.
+    # Nothing that is collected here has more than one number per calendar day.
     by_age, by_lag = (dict(past.where(is_credible).groupBy(key).sum("visits").collect()) for key in ("age", "lag"))
     ages = np.arange(1, max(by_age, default=1) + 1)
     landed = np.bincount(np.clip([0, *by_lag], 0, None), [1e-9, *by_lag.values()], len(ages))
     completeness, fade = landed.cumsum()[: len(ages)] / landed.sum(), 0.5 ** (ages / HALF_LIFE_DAYS)
-
-    visits = np.array([by_age.get(age, 0) for age in ages.tolist()])
-    weights = _fit_calendar(_calendar_terms(start, -ages), fade * visits, fade * completeness)
-    exposure = np.cumsum(fade * completeness * np.exp(_calendar_terms(start, -ages) @ weights))
-    shape = np.exp(_calendar_terms(start, np.arange(days)) @ weights)
+    counted = fade * completeness
 
     # A facility opened about one of its usual gaps before its first visit.
     first_visit, n_visits = F.max(F.when(is_credible, F.col("age"))), F.sum("visits")
     open_days = F.least(F.round(F.try_divide(first_visit * n_visits, n_visits - 1)), F.lit(len(ages))).cast("int")
     faded = F.sum(F.col("visits") * F.pow(0.5, F.col("age") / HALF_LIFE_DAYS))
-    level = faded / F.element_at(F.lit(exposure.tolist()), open_days)
-    levels = past.groupBy("facility").agg(level.alias("level"), F.min("age").alias("idle_days"))
-    active = levels.where(F.col("idle_days") <= ACTIVE_DAYS)
+    facilities = past.groupBy("facility").agg(open_days.alias("open"), faded.alias("faded"), F.min("age").alias("idle"))
+
+    # A day's visits are set against the facilities that were open then, so an opening is not taken for a season.
+    by_opening = dict(facilities.groupBy("open").sum("faded").collect())
+    opened = np.array([by_opening.get(age, 0.0) for age in ages.tolist()]) / counted.cumsum()
+    visits = np.array([by_age.get(age, 0) for age in ages.tolist()])
+    weights = _fit_calendar(_calendar_terms(start, -ages), fade * visits, counted * opened[::-1].cumsum()[::-1])
+    exposure = np.cumsum(counted * np.exp(_calendar_terms(start, -ages) @ weights))
+    shape = np.exp(_calendar_terms(start, np.arange(days)) @ weights)
+
+    level = F.col("faded") / F.element_at(F.lit(exposure.tolist()), F.col("open"))
+    active = facilities.where(F.col("idle") <= ACTIVE_DAYS).withColumn("level", level)
     spread = active.select("facility", "level", F.posexplode(F.lit(shape.tolist())).alias("offset", "share"))
     forecast = F.round(F.col("level") * F.col("share"), 6)
     return spread.select("facility", F.date_add(F.lit(start), F.col("offset")).alias("day"), forecast.alias("forecast"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.operators.joins import lookup
-from chartlake.sources.scratch import materialize
+from chartlake.sources.scratch import iterate
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -18,10 +18,8 @@ def component_roots(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns[:2]
     oriented = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    stars = materialize(oriented.where(F.col("node") != F.col("root")).distinct())
-    while not _all_stars(stars):
-        stars = materialize(_small_star(_large_star(stars)))
-    return stars
+    distinct = oriented.where(F.col("node") != F.col("root")).distinct()
+    return iterate(distinct, lambda stars: _small_star(_large_star(stars)), until=_all_stars)
 
 
 def _lowest_neighbour(edges: DataFrame) -> DataFrame:

@@ -63,7 +63,8 @@ def heavy_keys(rows: DataFrame, key: str, min_share: float) -> DataFrame:
     accumulated = F.call_function("approx_top_k_accumulate", column(key), F.lit(tracked))
     groups = keyed.groupBy(F.spark_partition_id() % _MERGING_TASKS).agg(accumulated.alias("state"), F.count("*").alias("rows"))
     merged = F.call_function("approx_top_k_combine", F.col("state"), F.lit(tracked))
-    whole = groups.agg(merged.alias("state"), F.sum("rows").alias("total")).where(F.col("total") > 0)
+    # Spark cannot serialize the merge of no sketches, which an aggregate without groups makes in every empty task.
+    whole = groups.groupBy(F.lit("all")).agg(merged.alias("state"), F.sum("rows").alias("total"))
     sketch = whole.select(F.call_function("approx_top_k_estimate", F.col("state"), F.lit(most)).alias("top"), "total")
     frequent = sketch.select("total", F.inline("top")).where(F.col("count") >= min_share * F.col("total"))
     return frequent.select(F.col("item").alias(key), F.col("count").alias("rows_estimate"))

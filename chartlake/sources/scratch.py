@@ -6,7 +6,7 @@ Everything that the library removes is removed here, and only what the running a
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -85,8 +85,7 @@ def scratch_scope() -> Iterator[None]:
     finally:
         _made_in_scope.reset(token)
         for folder in made:
-            system, path = folder.hadoop
-            system.delete(path, True)
+            _remove(folder)
 
 
 @contextmanager
@@ -105,7 +104,26 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     This cuts the lineage in a way that survives lost executors. It also tells the planner the
     true size, so a join broadcasts the table if it is small and shuffles it otherwise.
     """
-    spark = rows.sparkSession
-    path = temporary_folder(shared_folder(spark)).path
-    rows.write.mode("append").partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, temporary_folder(shared_folder(rows.sparkSession)), partition_by)
+
+
+def iterate(rows: DataFrame, step: Callable[[DataFrame], DataFrame], until: Callable[[DataFrame], bool]) -> DataFrame:
+    """`materialize` rows, then `step` of them again and again `until` they are final. Each table frees the one before."""
+    shared, superseded = shared_folder(rows.sparkSession), None
+    while True:
+        stored = _written(rows, folder := temporary_folder(shared))
+        if superseded is not None:
+            _remove(superseded)
+        if until(stored):
+            return stored
+        rows, superseded = step(stored), folder
+
+
+def _written(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> DataFrame:
+    rows.write.mode("append").partitionBy(*partition_by).parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
+def _remove(temporary: Folder) -> None:
+    system, path = temporary.hadoop
+    system.delete(path, True)

@@ -64,12 +64,14 @@ def refresh_gold(
         new_figures = materialize(patient_figures(observations, encounters))
         figures.add(new_figures, load)
 
-        rows = gold_identity(patients).withColumns({"inserted_in": number, "row_number": F.monotonically_increasing_id()})
+        rows = gold_identity(patients).withColumn("inserted_in", number).withColumn("row_number", F.lit(None))
         current = new_figures
         if (touched := gold.read_matching(new_figures.select(F.col("patient").alias("patient_id")))) is not None:
             rows = materialize(rows.unionByName(touched.select(rows.columns)))
             current = figures.read_matching(rows.select(F.col("patient_id").alias("patient")))
-        gold.add(fill_metric_defaults(with_metrics(rows, current)).withColumn("updated_in", number), load)
+        # Rows are numbered after the last shuffle, where a repeated task cannot hand out a number twice.
+        numbered = {"row_number": F.coalesce("row_number", F.monotonically_increasing_id()), "updated_in": number}
+        gold.add(fill_metric_defaults(with_metrics(rows, current)).withColumns(numbered), load)
     return live_gold(lake)
 
 

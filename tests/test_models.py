@@ -150,7 +150,7 @@ def test_a_facility_is_forecast_its_daily_rate_however_long_it_has_been_open(spa
     ]
     result = forecast_utilization(spark, write_tables(tmp_path, encounters=visits)).collect()
     assert len(result) == 28 * len(sites)
-    assert all(row.forecast == pytest.approx(sites[row.facility][1], rel=0.25) for row in result)
+    assert all(row.forecast == pytest.approx(sites[row.facility][1], rel=0.05) for row in result)
 
 
 def test_planted_faults_make_uploads_stand_out_for_the_right_reason(spark, generated, tmp_path):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chartlake.sources.catalog import register_table
 from chartlake.sources.scans import scan_csv, scan_csv_inferred, scan_parquet
-from chartlake.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_scope, shared_folder
+from chartlake.sources.scratch import CHECKPOINT_SETTING, iterate, materialize, scratch_scope, shared_folder
 from chartlake.sources.stores import CSV, append_split
 from chartlake.stages.landing import land_batch, land_batches
 from tests.support import rows_of
@@ -129,6 +129,23 @@ def test_a_scope_removes_its_own_temporary_tables_and_nothing_else(spark, lake):
     assert (outside.count(), lake.store("kept").read().count()) == (1, 2)
 
 
+def test_an_iteration_keeps_only_its_last_table(spark):
+    seen = []
+
+    def is_final(rows):
+        seen.extend(Path(file.removeprefix("file://")) for file in rows.inputFiles())
+        return rows.first().id == 2
+
+    assert iterate(spark.range(1, numPartitions=1), lambda rows: rows.selectExpr("id + 1 AS id"), is_final).count() == 1
+    assert [file.exists() for file in seen] == [False, False, True]
+
+
+def test_a_version_with_other_rows_than_expected_never_becomes_current(spark, lake):
+    with pytest.raises(RuntimeError, match="2 rows instead of 3"):
+        lake.table("numbers").replace(spark.range(2), expected_rows=3)
+    assert lake.table("numbers").read() is None
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

@@ -132,7 +132,8 @@ def test_a_running_lakehouse_takes_each_file_whether_it_or_its_notice_comes_firs
     next(deliveries)
     gold = streams.stream_lakehouse(spark, raw, lake.root.path)
     assert_matches_spec(streams.stream_lakehouse, gold, odd)
-    assert_matches_spec(streams.route_on_arrival, streams.route_on_arrival(spark, raw, lake.root.path), odd)
+    logged = routing_log(lake).select("file_key", "status", "clean_rows", "quarantined_rows")
+    assert_matches_spec(streams.route_on_arrival, logged, odd)
     assert 0 < taken_early < routing_log(lake).count()
     assert rows_of(summaries.live_tier_counts(lake).read()) == rows_of(count_by_tier(gold))
 
