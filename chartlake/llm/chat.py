@@ -13,39 +13,46 @@ a mark, all other text is left as it is, and `read_turns` undoes the formatting
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartlake.operators.ordered import OrderedGroups, before
+from chartlake.sources.scratch import materialize
+
 OPEN, TEXT, CLOSE = "<turn>", "<text>", "</turn>\n"
-TURNS_PER_PART = 1024
+PART_BYTES = 4 << 20
+
+# A turn counts as this long at least, which bounds the number of turns in a part.
+_TURN_BYTES = 4 << 10
+_COPIES_AT_ONCE = 4096
 
 _CONTROL = r"\\*(?:turn|text|/turn)>"
 _MESSAGES = "array<struct<role: string, texts: array<string>>>"
 _SPANS = "array<struct<start: int, end: int>>"
 
 
-def format_conversations(
-    turns: DataFrame, trained_role: str = "assistant", turns_per_part: int = TURNS_PER_PART
-) -> DataFrame:
+def format_conversations(turns: DataFrame, trained_role: str = "assistant", part_bytes: int = PART_BYTES) -> DataFrame:
     """Format rows of `conv_id`, `turn`, `role` and `text` as `conv_id`, `part`, `formatted` and `loss_spans`.
 
     `loss_spans` are the code-point ranges, end exclusive, of the trained role's texts. A
-    conversation is one row unless its turn numbers cross a multiple of `turns_per_part`: each such
-    stretch is a `part` of its own, so that no row or task has to hold an endless conversation.
+    conversation is one row, part 0, unless it exceeds `part_bytes` with each turn counted as 4 KB at
+    least. Then it is cut between turns into parts of that size, numbered in order, so that no row or
+    task has to hold an endless conversation.
 
-    Null texts and roles are empty. Rows are ordered by turn, then role and text; null turns come
-    last, in a part numbered null. Repeated rows are all kept, null `conv_id`s are one conversation,
-    other columns are ignored, and an empty table gives no rows.
+    Null texts and roles are empty. Rows are ordered by turn, null last, then by role and text.
+    Repeated rows are all kept, null `conv_id`s are one conversation, other columns are ignored, and
+    an empty table gives no rows.
     """
     role, text = (F.coalesce(F.col(name), F.lit("")).alias(name) for name in ("role", "text"))
-    part = F.floor(F.col("turn") / turns_per_part).alias("part")
-    collected = turns.select("conv_id", part, F.struct("turn", role, text).alias("turn")).groupBy("conv_id", "part")
+    turn = F.struct(F.col("turn").isNull().alias("is_last"), "turn", role, text)
+    collected = _in_parts(turns.select("conv_id", turn.alias("turn")), part_bytes).groupBy("conv_id", "part")
     ordered = collected.agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     merged = ordered.select("conv_id", "part", _merge_roles(F.col("turns")).alias("messages"))
 
     # Each fragment of the output, with whether the loss covers it.
     def fragments(message: Column) -> Column:
-        trained = message["role"] == trained_role
-        texts = F.transform(message["texts"], lambda said: F.array(_fragment(F.lit(TEXT)), _fragment(escape(said), trained)))
+        def marked(said: Column) -> Column:
+            return F.array(_fragment(F.lit(TEXT)), _fragment(escape(said), message["role"] == trained_role))
+
         head, tail = _fragment(F.concat(F.lit(OPEN), escape(message["role"]))), _fragment(F.lit(CLOSE))
-        return F.concat(F.array(head), F.flatten(texts), F.array(tail))
+        return F.concat(F.array(head), F.flatten(F.transform(message["texts"], marked)), F.array(tail))
 
     laid_out = merged.select("conv_id", "part", F.flatten(F.transform("messages", fragments)).alias("fragments"))
     formatted = F.array_join(F.col("fragments")["text"], "").alias("formatted")
@@ -74,8 +81,31 @@ def read_turns(formatted: Column) -> Column:
 
 def read_loss_text(formatted: Column, loss_spans: Column) -> Column:
     """All text under the loss mask, unescaped and joined."""
-    texts = F.transform(loss_spans, lambda span: unescape(F.substr(formatted, span["start"] + 1, span["end"] - span["start"])))
-    return F.array_join(texts, "")
+
+    def covered(span: Column) -> Column:
+        return unescape(F.substr(formatted, span["start"] + 1, span["end"] - span["start"]))
+
+    return F.array_join(F.transform(loss_spans, covered), "")
+
+
+def _in_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
+    """Add each turn's `part`. Only oversized conversations need ranking, which is spread over all tasks."""
+    size = F.greatest(F.octet_length("turn.text") + F.octet_length("turn.role"), F.lit(_TURN_BYTES))
+    totals = turns.groupBy(F.col("conv_id").alias("oversized")).agg(F.sum(size).alias("total"))
+    oversized = materialize(totals.where(F.col("total") > part_bytes))
+    first_part = F.lit(0).cast("long")
+    if oversized.isEmpty():
+        return turns.withColumn("part", first_part)
+
+    is_listed = F.col("conv_id").eqNullSafe(F.col("oversized"))
+    distinct = turns.join(oversized, is_listed, "left_semi").groupBy("conv_id", "turn").count()
+    ordered = OrderedGroups.of(materialize(distinct.withColumn("size", size)), ["conv_id"], ["turn"])
+    ranked = ordered.annotate(offset=before(F.sum, F.col("size") * F.col("count")))
+    runs = ranked.rows.withColumn("run", F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(_COPIES_AT_ONCE))))
+    copies = F.sequence("run", F.least(F.col("run") + _COPIES_AT_ONCE, F.col("count")) - 1)
+    part = F.floor((F.zeroifnull("offset") + F.col("size") * F.col("copy")) / part_bytes)
+    cut = runs.withColumn("copy", F.explode(copies)).select("conv_id", "turn", part.alias("part"))
+    return turns.join(oversized, is_listed, "left_anti").withColumn("part", first_part).unionByName(cut)
 
 
 def _merge_roles(turns: Column) -> Column:
@@ -97,6 +127,8 @@ def _loss_spans(fragments: Column) -> Column:
     def add(state: Column, fragment: Column) -> Column:
         start, end = state["offset"], state["offset"] + F.length(fragment["text"])
         with_span = F.array_append(state["spans"], F.struct(start.alias("start"), end.alias("end")))
-        return F.struct(end.alias("offset"), F.when(fragment["trained"], with_span).otherwise(state["spans"]).alias("spans"))
+        spans = F.when(fragment["trained"], with_span).otherwise(state["spans"])
+        return F.struct(end.alias("offset"), spans.alias("spans"))
 
-    return F.aggregate(fragments, F.struct(F.lit(0).alias("offset"), F.array().cast(_SPANS).alias("spans")), add)["spans"]
+    nothing_yet = F.struct(F.lit(0).alias("offset"), F.array().cast(_SPANS).alias("spans"))
+    return F.aggregate(fragments, nothing_yet, add)["spans"]

@@ -61,7 +61,8 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        spelled = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(spelled, ",")
 
     return find_personal_data(read_table(spark, data_dir, "documents")).select(
         "doc_id",
@@ -79,7 +80,7 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's words inside 13-word benchmark windows, the items they come from, and whether that is 5% of it."""
+    """Each document's words inside 13-word benchmark windows, their items, and whether they are 5% of it."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return find_contamination(docs, benchmark, window=13, min_percent=5).select(
@@ -123,7 +124,6 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     parts = format_conversations(turns).withColumn("turns", read_turns(F.col("formatted")))
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     part = F.struct(
-        F.col("part").isNull().alias("is_last"),
         "part",
         F.array_join(lines, "").alias("turns"),
         read_loss_text(F.col("formatted"), F.col("loss_spans")).alias("loss"),
@@ -160,4 +160,5 @@ def _training_labels(labelled: DataFrame, column: str, fold: tuple[int, int]) ->
 
 
 def _decisions(scored: DataFrame, fold: tuple[int, int], threshold: float) -> DataFrame:
-    return scored.select("doc_id", _held_out(fold), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", _held_out(fold), "score", predicted.alias("predicted"))

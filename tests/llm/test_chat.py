@@ -51,12 +51,16 @@ def plain_digests(rows):
 
 
 def test_odd_rows_and_an_endless_conversation_read_back(spark):
-    rows = [(1, None, "user", "last"), (1, 0, None, None), (1, 1, "user", "b"), (1, 1, "user", "a"), (1, 1, "user", "a")]
+    rows = [
+        (1, None, "user", "last"), (1, 0, None, None), (1, 1, "user", "b"), (1, 1, "user", "a"), (1, 1, "user", "a")
+    ]
     rows += [(None, -1, "assistant", "long " * 200_000), (None, 0, "assistant", "")]
     rows += [(3, turn, ("user", "assistant", "assistant")[turn % 3], f"t{turn}") for turn in range(3000)]
+    rows += [(4, None, "assistant", "again")] * 5000 + [(5, 10**12 * turn, "user", "sparse") for turn in range(3)]
     turns = turns_of(spark, rows)
     assert {row[:5] for row in chat_digests(turns).collect()} == set(plain_digests(rows))
-    assert format_conversations(turns).where("conv_id = 3").count() == 3
+    parts = format_conversations(turns).groupBy("conv_id").count()
+    assert dict(parts.collect()) == {1: 1, None: 1, 3: 3, 4: 5, 5: 1}
     assert chat_digests(turns_of(spark, [])).collect() == []
 
 
