@@ -96,19 +96,21 @@ def _document_hits(docs: DataFrame, benchmark: DataFrame, window: int, max_broad
     hits = reduce(DataFrame.union, (materialize(_scan(docs, part, sorted(key_lengths) or [window])) for part in parts))
 
     by_document = hits.groupBy(ROW_KEY, "n_words").agg(
-        F.sort_array(F.collect_set(F.struct("start", "end"))).alias("hits"),
+        F.collect_set(F.struct("start", "end")).alias("hits"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
     )
     n_hit = F.aggregate("hit_spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
-    return by_document.withColumn("hit_spans", _merged(F.col("hits"))).withColumn("n_hit", n_hit).drop("hits")
+    bounds = by_document.withColumns({name: F.sort_array(F.col("hits")[name]) for name in ("start", "end")})
+    spans = bounds.withColumn("hit_spans", _merged(F.col("start"), F.col("end"))).drop("hits", "start", "end")
+    return spans.withColumn("n_hit", n_hit)
 
 
 def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """Distinct windows with their items. A short one is keyed by a power-of-two prefix, so few key lengths arise."""
     items = benchmark.select("item_id", _words().alias("words")).where(F.size("words") > 0)
     starts = F.explode(F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1))))
-    cut = items.select("item_id", "words", starts.alias("start"))
-    windows = cut.groupBy(F.slice("words", "start", window).alias("window")).agg(F.collect_set("item_id").alias("item_ids"))
+    cut = items.withColumn("start", starts).withColumn("window", F.slice("words", "start", window))
+    windows = cut.groupBy("window").agg(F.collect_set("item_id").alias("item_ids"))
     prefix = F.pow(2, F.length(F.bin(F.size("window"))) - 1).cast("int")
     return windows.withColumn("key_length", F.when(F.size("window") == window, window).otherwise(prefix))
 
@@ -135,14 +137,8 @@ def _scan(docs: DataFrame, windows: DataFrame, key_lengths: list[int]) -> DataFr
     )
 
 
-def _merged(hits: Column) -> Column:
-    """Sorted ranges with those that overlap or touch joined."""
-
-    def add(state: Column, hit: Column) -> Column:
-        last = state["last"]
-        grown = last.withField("end", F.greatest(last["end"], hit["end"]))
-        closed = F.struct(F.array_append(state["closed"], last).alias("closed"), hit.alias("last"))
-        return F.when(hit["start"] <= last["end"], state.withField("last", grown)).otherwise(closed)
-
-    start = F.struct(F.array().cast(_SPANS).alias("closed"), hits[0].alias("last"))
-    return F.aggregate(hits, start, add, lambda state: F.array_append(state["closed"], state["last"]))
+def _merged(starts: Column, ends: Column) -> Column:
+    """The union of ranges, from their starts and ends sorted apart. A gap is where a start passes the last end."""
+    opening = F.filter(starts, lambda start, place: F.coalesce(start > F.get(ends, place - 1), F.lit(True)))
+    closing = F.filter(ends, lambda end, place: F.coalesce(F.get(starts, place + 1) > end, F.lit(True)))
+    return F.zip_with(opening, closing, lambda start, end: F.struct(start.alias("start"), end.alias("end")))

@@ -31,17 +31,23 @@ def plain_hits(text, items):
 
 @pytest.mark.parametrize("max_broadcast_bytes", [2**20, 2000])
 def test_odd_rows_and_short_items_match_brute_force(spark, max_broadcast_bytes):
-    items = [(1, ITEM), (1, ITEM), (10, ITEM.upper()), (2, "Solo!"), (3, "a_b É"), (None, "no id"), (5, None), (6, "?!")]
+    items = [
+        (1, ITEM), (1, ITEM), (10, ITEM.upper()), (2, "Solo!"), (3, "a_b É"), (None, "no id"), (5, None), (6, "?!")
+    ]
     items += [(20 + size, prose(size, size, 2)) for size in (3, 5, 7, 12, 13)]
     rows = [(1, None), (2, ""), (3, ITEM.replace(" ", ",\n")), (3, "other text"), (4, " ".join(ITEM.split()[:12]))]
     rows += [(5, "A B É a b é"), (None, "no id solo"), (6, "solo" + " x" * 19), (7, "solo" + " x" * 20), (8, "a b")]
     rows += [(9, prose(9, 20_000, 2)), (9, prose(9, 20_000, 2)), (11, f"{prose(5, 50_000)} {ITEM}")]
-    found = find_contamination(documents(spark, rows), benchmark_of(spark, items), max_broadcast_bytes=max_broadcast_bytes)
+    found = find_contamination(
+        documents(spark, rows), benchmark_of(spark, items), max_broadcast_bytes=max_broadcast_bytes
+    )
     result = found.collect()
     assert len(result) == len(rows)
     for row in result:
         hit = [at for span in row.hit_spans for at in range(span.start, span.end)]
-        assert (row.n_words, hit, row.item_ids, row.contaminated) == plain_hits(row.text, items) and row.n_hit == len(hit)
+        assert (
+            row.n_words, hit, row.item_ids, row.contaminated
+        ) == plain_hits(row.text, items) and row.n_hit == len(hit)
     assert_other_columns_kept(result)
     assert_no_python(found)
 
@@ -57,6 +63,11 @@ def test_documents_or_spans_are_removed(spark):
     assert_other_columns_kept(kept + cut)
 
 
+def test_very_many_separate_hits_in_one_document(spark):
+    found = find_contamination(documents(spark, [(1, "hit miss " * 300_000)]), benchmark_of(spark, [(1, "hit")]))
+    assert found.selectExpr("n_hit", "size(hit_spans)").first() == (300_000, 300_000)
+
+
 def test_empty_tables(spark):
     assert not find_contamination(documents(spark, [(1, ITEM)]), benchmark_of(spark, [])).first().contaminated
     assert find_contamination(documents(spark, []), benchmark_of(spark, [(1, ITEM)])).collect() == []
