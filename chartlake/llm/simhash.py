@@ -3,8 +3,8 @@
 Copies collapse into one fingerprint before the search. Fingerprints within the radius agree on some
 choice of bit blocks (Manku et al., WWW 2007), so each choice makes buckets, and each bucket gets a
 BK-tree. Buckets are dealt into shards, and a crowded one is split over several. The shards' trees
-are stored as a table and sent to the probes: Spark broadcasts that table if its stored size is under
-the session's threshold, and otherwise ships each tree to just the tasks that probe it.
+are stored as a table and broadcast to the probes while that table is within a fixed size. Beyond it,
+each tree is shipped to just the tasks that probe it, and none passes through the application's memory.
 """
 
 from collections.abc import Iterator
@@ -26,9 +26,11 @@ from chartlake.sources.scratch import materialize
 
 SEED = 42
 SHARD_SIZE = 16384
+MAX_BROADCAST_BYTES = 8 << 20
 
 _WANTED_BUCKET_SIZE = 64
 _MAX_TABLES = 64
+_NODE_BYTES = 24
 _SHARD_SCHEMA = "cell long, shard long, shards long, fingerprints array<long>, buckets array<long>, edges array<long>"
 
 
@@ -38,7 +40,11 @@ def simhash(text: Column, shingle_words: int = 3) -> Column:
     Words are split at ASCII white space, with A-Z lower-cased. A text of fewer words than a shingle
     is one shingle. Null and wordless texts get zero.
     """
-    return text_function(lambda texts: pa.array([_simhash(one, shingle_words) for one in texts], pa.int64()), "long")(text)
+
+    def fingerprints(texts: list[bytes]) -> pa.Array:
+        return pa.array([_simhash(one, shingle_words) for one in texts], pa.int64())
+
+    return text_function(fingerprints, "long")(text)
 
 
 def near_duplicate_groups(
@@ -66,7 +72,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     return docs.withColumn(key, row_key()).dropDuplicates([key]).join(leaders, key, "left_semi").drop(key)
 
 
-def near_links(fingerprints: DataFrame, radius: int, shard_size: int = SHARD_SIZE) -> DataFrame:
+def near_links(
+    fingerprints: DataFrame, radius: int, shard_size: int = SHARD_SIZE, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
     """Pairs that connect the distinct values of `fingerprint` just as all pairs within `radius` bits would."""
     if not 0 <= radius < 64:
         raise ValueError("the radius must be 0 to 63 bits")
@@ -88,7 +96,8 @@ def near_links(fingerprints: DataFrame, radius: int, shard_size: int = SHARD_SIZ
         F.col("fingerprints").alias("probes"),
         F.col("buckets").alias("probe_buckets"),
     )
-    meetings = probes.join(trees, ["cell", "shard"], "left").select("probes", "probe_buckets", *BKForest._fields)
+    sent = F.broadcast(trees) if count * len(masks) * _NODE_BYTES <= max_broadcast_bytes else trees.hint("merge")
+    meetings = probes.join(sent, ["cell", "shard"]).select("probes", "probe_buckets", *BKForest._fields)
     return meetings.mapInArrow(lambda batches: _search_shards(batches, radius), "fingerprint long, linked long")
 
 

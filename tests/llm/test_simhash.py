@@ -10,7 +10,7 @@ from chartlake.llm.bk_trees import BKForest, hamming
 from chartlake.llm.jobs import simhash_groups
 from chartlake.llm.simhash import block_masks, drop_near_duplicates, near_duplicate_groups, near_links
 from tests.llm.corpus import assert_other_columns_kept, documents, prose
-from tests.support import given_tables, read_table, rows_of
+from tests.support import final_plan, given_tables, read_table, rows_of
 
 
 def plain_fingerprint(text):
@@ -58,17 +58,22 @@ def test_near_fingerprints_agree_under_some_mask_at_any_corpus_size(count):
     assert all(any(a & mask == b & mask for mask in masks) for a, b in pairs_within(clustered_fingerprints(400), 3))
 
 
-def test_splitting_crowded_buckets_loses_no_link(spark):
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 2**20])
+def test_splitting_crowded_buckets_loses_no_link_however_the_trees_are_sent(spark, max_broadcast_bytes):
     values = clustered_fingerprints(500)
     table = spark.createDataFrame([(value,) for value in values.tolist()], "fingerprint long")
-    links = rows_of(near_links(table, 3, shard_size=16))
+    found = near_links(table, 3, shard_size=16, max_broadcast_bytes=max_broadcast_bytes)
+    assert ("BroadcastHashJoin" in final_plan(found)) == (max_broadcast_bytes > 0)
+    links = rows_of(found)
     assert smallest_reachable(values.tolist(), links) == smallest_reachable(values.tolist(), pairs_within(values, 3))
 
 
 def test_the_job_matches_brute_force(spark):
     data_dir = given_tables("sf0.001")
     prints = {row["doc_id"]: plain_fingerprint(row["text"]) for row in read_table(data_dir, "documents")}
-    leader = smallest_reachable(prints, [(a, b) for a in prints for b in prints if (prints[a] ^ prints[b]).bit_count() <= 3])
+    leader = smallest_reachable(
+        prints, [(a, b) for a in prints for b in prints if (prints[a] ^ prints[b]).bit_count() <= 3]
+    )
     expected = [(doc, f"{value:016x}", leader[doc]) for doc, value in prints.items()]
     assert sorted(rows_of(simhash_groups(spark, data_dir))) == sorted(expected)
     assert len(set(leader.values())) < len(leader)
