@@ -1,4 +1,4 @@
-"""BK-trees over 64-bit fingerprints (Burkhard and Keller, 1973), held in flat arrays so that a table row can store them."""
+"""BK-trees over 64-bit fingerprints (Burkhard and Keller, 1973), in flat arrays that a table row can hold."""
 
 from collections.abc import Iterator
 from typing import NamedTuple

@@ -26,7 +26,7 @@ class BitVector:
 
 
 class WaveletTree:
-    """A sequence in about its zero-order entropy: nodes halve their symbols by frequency, so common ones lie shallow."""
+    """A sequence in about its zero-order entropy: nodes halve their symbols by frequency, so common ones lie high."""
 
     def __init__(self, sequence: np.ndarray, n_symbols: int):
         counts = np.bincount(sequence, minlength=n_symbols)
@@ -63,7 +63,7 @@ class WaveletTree:
             if len(done := np.flatnonzero(node < 0)):
                 ranks[:, live.take(done)] = ends.take(done, axis=1)
                 rest = np.flatnonzero(node >= 0)
-                live, node, symbols, ends = live.take(rest), node.take(rest), symbols.take(rest), ends.take(rest, axis=1)
+                live, node, symbols, ends = (values.take(rest, axis=-1) for values in (live, node, symbols, ends))
         return ranks
 
 
@@ -105,7 +105,7 @@ class FMIndex:
             full, failed = np.flatnonzero(length == self.depth), np.flatnonzero(~matched & (length > 0))
             first[cursor[full]] = self.first[self.heads.rank(rows[0, full])]
 
-            # A full match sheds one symbol. A failed one falls back to its longest prefix that has more rows, and retries.
+            # A full match sheds one symbol. A failed one retries from its longest prefix that has more rows.
             cursor -= 1
             cursor[failed] += 1
             length[full] -= 1
@@ -117,7 +117,8 @@ class FMIndex:
     def _widened(self, rows: np.ndarray, length: np.ndarray) -> np.ndarray:
         """The ranges of all rows that share `length` symbols with the given ranges."""
         at_least = np.maximum(length, 1)
-        low, high = _nearest_below(self.shared, rows[0], at_least, -1), _nearest_below(self.shared, rows[1], at_least, 1)
+        low = _nearest_below(self.shared, rows[0], at_least, -1)
+        high = _nearest_below(self.shared, rows[1], at_least, 1)
         return np.where(length > 0, [low, high], [[0], [self.size]])
 
 

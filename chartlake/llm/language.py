@@ -133,7 +133,8 @@ def gradients(model: LanguageModel, windows: np.ndarray, targets: np.ndarray) ->
     for bank, response, signal in zip(banks, responses, upstream):
         strongest = response.argmax(axis=0)
         for place, table in enumerate(bank):
-            np.add.at(table, (np.take_along_axis(windows, strongest + place, axis=1), np.arange(table.shape[1])), signal)
+            seen = np.take_along_axis(windows, strongest + place, axis=1)
+            np.add.at(table, (seen, np.arange(table.shape[1])), signal)
     return [*banks, pooled.T @ errors, errors.sum(axis=0)]
 
 

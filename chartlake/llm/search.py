@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from chartlake.llm.batches import ranges
@@ -23,6 +23,7 @@ SHARD_CELLS = 1 << 20
 GROUP_QUERIES = 1024
 
 _MAX_SQUARED_NORM = 2.0**62
+_MATCHES = "query_id long, vec_id long, score long"
 _NO_SCORE = np.iinfo(np.int64).min + 1
 
 
@@ -35,7 +36,11 @@ def quantize(vector: Column, scale: int = 256) -> Column:
 
 
 def top_k_search(
-    queries: DataFrame, corpus: DataFrame, k: int = 5, shard_cells: int = SHARD_CELLS, group_queries: int = GROUP_QUERIES
+    queries: DataFrame,
+    corpus: DataFrame,
+    k: int = 5,
+    shard_cells: int = SHARD_CELLS,
+    group_queries: int = GROUP_QUERIES,
 ) -> DataFrame:
     """Each query's `k` best matches (all, if fewer) as `query_id`, `rank`, `vec_id` and `score`.
 
@@ -51,12 +56,13 @@ def top_k_search(
     n_shards = max(1, ceil(n_rows * max(width or 0, BLOCK_ROWS) / shard_cells))
     n_groups = max(1, ceil(queries.count() / group_queries))
 
-    def grid(rows: DataFrame, own: str, n_own: int, other: str, n_other: int):
+    def grid(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> GroupedData:
         dealt = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(n_own)).cast("int"))
         return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1)))).groupBy("shard", "group")
 
-    cells = grid(queries, "group", n_groups, "shard", n_shards).cogroup(grid(corpus, "shard", n_shards, "group", n_groups))
-    found = cells.applyInArrow(lambda asked, shard: _search_cell(asked, shard, k), "query_id long, vec_id long, score long")
+    groups = grid(queries, "group", n_groups, "shard", n_shards)
+    shards = grid(corpus, "shard", n_shards, "group", n_groups)
+    found = groups.cogroup(shards).applyInArrow(lambda asked, shard: _search_cell(asked, shard, k), _MATCHES)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -80,7 +86,7 @@ class BlockIndex(NamedTuple):
         return cls(ids[slots], filled, forward, maxima + np.abs(maxima) * 2.0**-36)
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
-        """Each query's best ids and scores, `_NO_SCORE` where there are fewer than k, and the number of blocks scored."""
+        """Each query's best ids and scores, padded with `_NO_SCORE`, and the number of blocks scored."""
         bounds = np.hstack([queries, -queries]).clip(min=0) @ self.maxima.T
         best_ids, best = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), _NO_SCORE)
         live, n_scored = np.arange(len(queries)), 0
@@ -94,7 +100,8 @@ class BlockIndex(NamedTuple):
 
             improved = scores.max(axis=1) >= best[live, -1]
             rows = live[improved]
-            ids, scores = np.hstack([best_ids[rows], self.ids[block[improved]]]), np.hstack([best[rows], scores[improved]])
+            ids = np.hstack([best_ids[rows], self.ids[block[improved]]])
+            scores = np.hstack([best[rows], scores[improved]])
             top = np.lexsort((ids, -scores), axis=1)[:, :k]
             best_ids[rows], best[rows] = np.take_along_axis(ids, top, 1), np.take_along_axis(scores, top, 1)
         return best_ids, best, n_scored

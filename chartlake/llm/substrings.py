@@ -60,7 +60,8 @@ def repeated_intervals(docs: DataFrame, window: int = 20, shard_passages: int =
     """The word ranges (`row_key`, `start`, `end`) that `remove_repeats` cuts. They may overlap."""
     if window < 1 or shard_passages < 8:
         raise ValueError("a window needs a word, and a shard at least eight passages")
-    texts = docs.select(row_key().alias(ROW_KEY), whole_text().cast("binary").alias("text")).select(f"{ROW_KEY}.*", "text")
+    keyed = docs.select(row_key().alias(ROW_KEY), whole_text().cast("binary").alias("text"))
+    texts = keyed.select(f"{ROW_KEY}.*", "text")
     anchors = materialize(texts.mapInArrow(partial(_find_anchors, window=window), _ANCHORS))
     shared = stored(anchors.groupBy("anchor").agg(F.sum("sightings").alias("copies")).where("copies > 1"))
     n_passages, most_copies = (value or 0 for value in shared.agg(F.sum("copies"), F.max("copies")).first())
@@ -207,7 +208,7 @@ def _cut_texts(texts: pa.Array, intervals: pa.Array) -> pa.Array:
 
 
 def _cut_text(text: bytes | None, intervals: np.ndarray) -> tuple[bytes | None, int, np.ndarray]:
-    """The text without the words of the intervals and the space after them, its word count, and the merged intervals."""
+    """The text without the intervals' words and the space after them, its word count, and the merged intervals."""
     codes = np.frombuffer(b" " + (text or b""), np.uint8)
     is_space = (codes == 0x20) | ((codes >= 0x09) & (codes <= 0x0D))
     word_starts = np.flatnonzero(is_space[:-1] & ~is_space[1:])
@@ -216,4 +217,5 @@ def _cut_text(text: bytes | None, intervals: np.ndarray) -> tuple[bytes | None,
     opened, closed = (np.bincount(bound, minlength=len(word_starts) + 1) for bound in intervals.T)
     merged = np.flatnonzero(np.diff(np.cumsum(opened - closed) > 0, prepend=False))
     edges = [0, *np.append(word_starts, len(text))[merged].tolist(), len(text)]
-    return b"".join(text[low:high] for low, high in zip(edges[::2], edges[1::2])), len(word_starts), merged.reshape(-1, 2)
+    kept = b"".join(text[low:high] for low, high in zip(edges[::2], edges[1::2]))
+    return kept, len(word_starts), merged.reshape(-1, 2)

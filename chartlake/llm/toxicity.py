@@ -97,7 +97,14 @@ def hashed_features(text: bytes) -> np.ndarray:
 
 
 def ftrl_proximal(
-    rows: list[np.ndarray], targets: np.ndarray, size: int, offset: float, alpha: float, l1: float, l2: float, epochs: int
+    rows: list[np.ndarray],
+    targets: np.ndarray,
+    size: int,
+    offset: float,
+    alpha: float,
+    l1: float,
+    l2: float,
+    epochs: int,
 ) -> np.ndarray:
     """Logistic weights for rows of distinct binary features. `offset` is added to every margin while learning."""
     pull, squares = np.zeros(size), np.zeros(size)

@@ -3,6 +3,7 @@
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +41,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
     if not len(chosen):
         return Sample([], [], {})
 
-    places = docs.sparkSession.createDataFrame(chosen.select([ROW_KEY]).append_column("place", [np.arange(len(chosen))]))
+    places = docs.sparkSession.createDataFrame(pa.table({ROW_KEY: chosen[ROW_KEY], "place": np.arange(len(chosen))}))
     keyed = docs.select(row_key().alias(ROW_KEY), whole_text().cast("binary").alias("text"))
     texts = keyed.join(F.broadcast(places), ROW_KEY).select("place", "text").dropDuplicates(["place"]).toArrow()
     found = chosen["label"].to_pylist()

@@ -34,7 +34,9 @@ def test_languages_of_held_out_documents(spark, generated):
 
 def test_toxicity_of_held_out_documents(spark):
     data_dir = given_tables("sf0.1")
-    truth, predicted = held_out_pairs(jobs.toxicity_scores(spark, data_dir), data_dir, "labels", "toxic", "predicted", (4, 2))
+    truth, predicted = held_out_pairs(
+        jobs.toxicity_scores(spark, data_dir), data_dir, "labels", "toxic", "predicted", (4, 2)
+    )
     assert predicted[truth == 1].mean() > 0.8 and predicted[truth == 0].mean() < 0.01
 
 
@@ -80,7 +82,9 @@ def test_the_network_gradients_match_finite_differences():
 
 def test_language_of_odd_rows_is_judged_on_the_whole_text(spark):
     taught = documents(spark, [(1, "the cat and the hat " * 9), (2, "über öde käse " * 9), (3, None), (4, "12 !")])
-    model = fit_language_model(taught, labels_of(spark, [(1, "en"), (2, "de"), (3, "xx"), (4, "xx")], "string"), steps=150)
+    model = fit_language_model(
+        taught, labels_of(spark, [(1, "en"), (2, "de"), (3, "xx"), (4, "xx")], "string"), steps=150
+    )
     rows = [(1, None), (2, ""), (3, "12 ² !"), (None, "THE HAT"), (5, "the cat " * 50 + "öde käse " * 30_000)]
     result = identify_language(documents(spark, rows).withColumn("score", F.lit("old")), model).collect()
     assert {row.doc_id: row.lang_pred for row in result} == {1: "und", 2: "und", 3: "und", None: "en", 5: "de"}
@@ -90,7 +94,9 @@ def test_language_of_odd_rows_is_judged_on_the_whole_text(spark):
 
 def test_toxicity_learns_word_pairs_and_reads_to_the_end(spark):
     phrases = ["you are quite awful", "you are fine", "weather is awful", "quite nice are you", "awful quite"]
-    taught = documents(spark, [(doc, f"{prose(doc, 20)} {phrases[doc % 5]} {prose(-doc - 999, 9)}") for doc in range(200)])
+    taught = documents(
+        spark, [(doc, f"{prose(doc, 20)} {phrases[doc % 5]} {prose(-doc - 999, 9)}") for doc in range(200)]
+    )
     model = fit_toxicity_model(taught, labels_of(spark, [(doc, int(doc % 5 == 0)) for doc in range(200)]))
     rows = [(1, None), (2, ""), (3, "filler " * 100_000 + "You are quite AWFUL!"), (None, "weather is awful"), (2, "")]
     kept = drop_toxic(documents(spark, rows), model).collect()

@@ -50,7 +50,9 @@ def test_a_bin_that_stays_half_empty_is_downsized():
 
 
 def test_odd_rows_survive_a_round_trip_whatever_the_partitioning(spark):
-    rows = [(1, None), (2, ""), (None, "no id <|endoftext|> 😀"), (4, prose(4, 30_000)), (5, "é" * 30_001 + " " * 25_000)]
+    rows = [
+        (1, None), (2, ""), (None, "no id <|endoftext|> 😀"), (4, prose(4, 30_000)), (5, "é" * 30_001 + " " * 25_000)
+    ]
     docs = documents(spark, [*rows, *((doc, prose(doc, 7)) for doc in range(10, 60))])
     packed = pack_documents(docs, VOCABULARY, default_costs([16, 64, 256]), shard_bytes=20_000)
     assert texts_of(packed.collect()) == {row.doc_id: row.text or "" for row in docs.collect()}
@@ -70,5 +72,7 @@ def test_the_job_packs_every_document_tightly_and_cuts_only_what_cannot_fit(spar
     sequences = packed_sequences(spark, generated).collect()
     assert texts_of(sequences) == {row["doc_id"]: row["text"] for row in read_table(generated, "documents")}
     assert len({row.sequence_id for row in sequences}) == len(sequences)
-    assert all(len(piece) == max(LENGTHS) or piece[-1] == VOCABULARY.end_of_text for _, _, piece in pieces_of(sequences))
+    assert all(
+        len(piece) == max(LENGTHS) or piece[-1] == VOCABULARY.end_of_text for _, _, piece in pieces_of(sequences)
+    )
     assert sum(row.n_tokens for row in sequences) > 0.99 * sum(row.length for row in sequences)

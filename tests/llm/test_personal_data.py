@@ -13,7 +13,9 @@ from tests.llm.corpus import assert_other_columns_kept, documents
 from tests.support import read_table
 
 ANCHORS = anchor_automaton()
-FRAGMENTS = ["a", "@", ".", "-", " ", "+", "(", ")", "1", "0", "25", "256", "4111", "1111", "x.y", "é", "😀", "1.2.", "٣"]
+FRAGMENTS = [
+    "a", "@", ".", "-", " ", "+", "(", ")", "1", "0", "25", "256", "4111", "1111", "x.y", "é", "😀", "1.2.", "٣"
+]
 
 
 def plain_spans(text):

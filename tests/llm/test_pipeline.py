@@ -11,7 +11,9 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 CLEAN = {doc: prose(doc, 80) for doc in range(100)}
 TOXIC = {doc: f"{prose(doc, 30)} nitwit {prose(-doc - 999, 30)}" for doc in range(100, 140)}
 LONG, ITEM = prose(200, 30_000), prose(201, 20)
-PLANTED = {200: LONG, 201: f"{LONG} more", 202: CLEAN[5], 203: f"Quote: {ITEM}", 204: "Write to jo@x.example", 205: None}
+PLANTED = {
+    200: LONG, 201: f"{LONG} more", 202: CLEAN[5], 203: f"Quote: {ITEM}", 204: "Write to jo@x.example", 205: None
+}
 
 
 @pytest.fixture(scope="module")

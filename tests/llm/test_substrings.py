@@ -45,7 +45,9 @@ def plain_kept_words(rows, window):
 
 
 def assert_matches_brute_force(spark, rows, window, **options):
-    expected, result = plain_kept_words(rows, window), remove_repeats(documents(spark, rows), window, **options).collect()
+    expected, result = plain_kept_words(rows, window), remove_repeats(
+        documents(spark, rows), window, **options
+    ).collect()
     assert len(result) == len(rows)
     for row in result:
         assert (row.n_words, row.n_removed, re.findall(r"[^\x20\x09-\x0D]+", row.text or "")) == expected[row.doc_id]
@@ -56,10 +58,8 @@ def assert_matches_brute_force(spark, rows, window, **options):
 @pytest.mark.parametrize("window, vocabulary", [(1, 300), (6, 3), (20, 50)])
 def test_hot_passages_and_loops_give_the_same_result_in_tiny_shards(spark, window, vocabulary):
     draw, passage = random.Random(window), prose(0, 45, vocabulary).split()
-    rows = [
-        (doc, " ".join([prose(doc, draw.randrange(30), vocabulary), *passage[draw.randrange(9) :], prose(-doc - 99, 8)]))
-        for doc in range(1, 70)
-    ]
+    openings = {doc: prose(doc, draw.randrange(30), vocabulary) for doc in range(1, 70)}
+    rows = [(doc, " ".join([own, *passage[draw.randrange(9) :], prose(doc + 99, 8)])) for doc, own in openings.items()]
     assert_matches_brute_force(spark, [*rows, (80, "la " * 300), (81, "la di " * 200)], window, shard_passages=64)
 
 
