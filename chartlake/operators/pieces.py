@@ -40,9 +40,10 @@ def _pieces(blocks: DataFrame) -> DataFrame:
     """Runs of whole records, from the `is_first` one, which holds the header, on."""
     text, carried = F.col("text"), F.col("carried")
     parts = blocks.join(materialize(_boundaries(blocks)), _BLOCK)
+    own_piece = F.when(F.col("starts_record"), F.col("position"))
     sent = F.array(
         F.struct(F.col("owner").alias("piece"), F.substr(text, F.lit(1), carried).alias("part")),
-        F.struct(F.when(F.col("starts_record"), F.col("position")).alias("piece"), F.substr(text, carried + 1).alias("part")),
+        F.struct(own_piece.alias("piece"), F.substr(text, carried + 1).alias("part")),
     )
     in_order = F.sort_array(F.collect_list(F.struct("position", "part")))
     return (

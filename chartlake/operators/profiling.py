@@ -61,7 +61,9 @@ def heavy_keys(rows: DataFrame, key: str, min_share: float) -> DataFrame:
     tracked = 40 * most
     keyed = for_sketching(rows.where(column(key).isNotNull()))
     accumulated = F.call_function("approx_top_k_accumulate", column(key), F.lit(tracked))
-    groups = keyed.groupBy(F.spark_partition_id() % _MERGING_TASKS).agg(accumulated.alias("state"), F.count("*").alias("rows"))
+    groups = keyed.groupBy(F.spark_partition_id() % _MERGING_TASKS).agg(
+        accumulated.alias("state"), F.count("*").alias("rows")
+    )
     merged = F.call_function("approx_top_k_combine", F.col("state"), F.lit(tracked))
     # Spark cannot serialize the merge of no sketches, which an aggregate without groups makes in every empty task.
     whole = groups.groupBy(F.lit("all")).agg(merged.alias("state"), F.sum("rows").alias("total"))

@@ -61,20 +61,24 @@ def as_silver(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 class HeaderRepair:
-    """The repair of an entity's routed rows, each under its own file's header. Columns that the file lacks stay null."""
+    """The repair of an entity's routed rows, each under its own file's header. Columns that it lacks stay null."""
 
     def __init__(self, quarantined: DataFrame, entity: str):
         self._rows = with_computed(quarantined, _sent=F.from_json(OTHER_CELLS, CELLS_TYPE))
         self._owns = {name: F.zeroifnull(F.find_in_set(F.lit(name), ABSENT)) == 0 for name in declared_columns(entity)}
         self._has_value = self._owns.get(VALUE, F.coalesce(F.map_contains_key("_sent", VALUE), F.lit(False)))
         self._declared = {
-            name: F.when(owned, repaired_cell(name, name == VALUE, self._has_value)) for name, owned in self._owns.items()
+            name: F.when(owned, repaired_cell(name, name == VALUE, self._has_value))
+            for name, owned in self._owns.items()
         }
-        self._others = F.transform_values("_sent", lambda name, cell: repaired_cell(cell, name == VALUE, self._has_value))
+        self._others = F.transform_values(
+            "_sent", lambda name, cell: repaired_cell(cell, name == VALUE, self._has_value)
+        )
 
     def rows(self) -> DataFrame:
         """The repaired rows, without their lineage."""
-        return self._rows.select(*(cell.alias(name) for name, cell in self._declared.items()), self._others.alias(OTHER_CELLS))
+        declared = (cell.alias(name) for name, cell in self._declared.items())
+        return self._rows.select(*declared, self._others.alias(OTHER_CELLS))
 
     def counts(self) -> DataFrame:
         """Per source file: which repair it gets, its rows, the cells replaced and the nulls left in its own columns."""

@@ -87,7 +87,9 @@ def with_metrics(identities: DataFrame, *figures: DataFrame) -> DataFrame:
     joined = identities
     for table in figures:
         joined = lookup(joined, table.withColumnRenamed("patient", "patient_id"), "patient_id")
-    counts = [name for table in figures for name in table.columns if name not in ("patient", "value_sum", "value_count")]
+    counts = [
+        name for table in figures for name in table.columns if name not in ("patient", "value_sum", "value_count")
+    ]
     return joined.select(*identities.columns, mean_vital().alias("avg_vital_value"), *counts)
 
 

@@ -14,7 +14,14 @@ from chartlake.operators.payloads import parse_payloads
 from chartlake.operators.reports import with_tier
 from chartlake.operators.summary import SUMMARY_TABLE, patient_360, person_360, strict_patient_360
 from chartlake.plans.silver.identities import link_patient_identities
-from chartlake.sources.feeds import BRONZE_FILES, JSON_PAYLOADS, lake_for_delivery, read_as_silver, read_entities, read_feed
+from chartlake.sources.feeds import (
+    BRONZE_FILES,
+    JSON_PAYLOADS,
+    lake_for_delivery,
+    read_as_silver,
+    read_entities,
+    read_feed,
+)
 from chartlake.sources.lake import RECOVERED_BRANCH, Lake
 from chartlake.stages.gold import rebuild_gold, refresh_gold, silver_version
 from chartlake.stages.landing import DEFAULT_EPOCH, land_batches, land_pack, land_payloads

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.entities import ENTITIES
@@ -44,7 +44,7 @@ def expire_replaced_data(
     for load in loads:
         deliver(load)
     freed = expire(lake, keep)
-    logger.info("freed %d files of %d bytes; %d folders are left to the storage", freed.files, freed.bytes, len(freed.left))
+    logger.info("freed %d files of %d bytes; %d folders are left", freed.files, freed.bytes, len(freed.left))
     deliver(next(iter(loads)))
     return union_evolving(_stored(lake, number, load) for number, load in enumerate(loads, 1))
 
@@ -63,7 +63,7 @@ def _stored(lake: Lake, number: int, load: str) -> DataFrame:
     layers += [counted(lake.spark.read.parquet(version.path), "gold_rows", *_TOTALS)] if is_kept else []
     rows = union_evolving(layers)
 
-    def total(name: str):
+    def total(name: str) -> Column:
         return F.zeroifnull(F.sum(name if name in rows.columns else F.lit(0)))
 
     return rows.agg(

@@ -48,7 +48,11 @@ def _with_patient_as_known(visits: DataFrame, versions: DataFrame) -> DataFrame:
         F.when(F.col("version") > 1, F.col("valid_from")).alias("started_at"),
         F.struct("version", "gender", "city").alias("details"),
     )
-    timeline = OrderedGroups.of(materialize(union_evolving([visits, changes])), ["patient"], ["started_at", "encounter_id"])
+    timeline = OrderedGroups.of(
+        materialize(union_evolving([visits, changes])), ["patient"], ["started_at", "encounter_id"]
+    )
     known = timeline.annotate(known=before(F.max, "details")).rows.dropna(subset="encounter_id")
     is_dated = F.col("started_at").isNotNull()
-    return known.select(*visits.columns, *(F.when(is_dated, F.col("known")[name]).alias(name) for name in ("gender", "city")))
+    return known.select(
+        *visits.columns, *(F.when(is_dated, F.col("known")[name]).alias(name) for name in ("gender", "city"))
+    )

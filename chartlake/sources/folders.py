@@ -41,7 +41,9 @@ class Folder:
     def files(self) -> list[tuple[str, int, int]]:
         """The sorted name, size and time of this file, or of each visible file directly in this folder."""
         system, path = self.hadoop
-        found = ((file.getPath().getName(), file.getLen(), file.getModificationTime()) for file in system.listStatus(path))
+        found = (
+            (file.getPath().getName(), file.getLen(), file.getModificationTime()) for file in system.listStatus(path)
+        )
         return sorted(file for file in found if not file[0].startswith(("_", ".")))
 
     def touch(self) -> None:

@@ -66,7 +66,7 @@ def scan_csv(spark: SparkSession, *paths: str, lineage: str | None = None) -> Da
 
 
 def scan_known(spark: SparkSession, paths: Sequence[str], file_format: str, schema: StructType) -> DataFrame:
-    """Folders that the lake wrote in a known layout, as one scan. Planning it opens no file; another CSV header raises."""
+    """Folders of a known layout as one scan. Planning it opens no file; another CSV header raises."""
     options = CSV_READ_OPTIONS | {"enforceSchema": "false"} if file_format == "csv" else {}
     return spark.read.load(list(map(_as_pattern, paths)), file_format, schema, **options)
 

@@ -59,7 +59,7 @@ def move_published(folder: Folder, target: Folder) -> None:
 
 
 def remove_own_files(folder: Folder, sparing: str) -> list[int]:
-    """Empty a folder but for one name, if this application published it, and return the sizes of the data files removed."""
+    """Empty a folder but for one name, if this application published it; return the removed data files' sizes."""
     if folder.path not in _published_here:
         return []
     system, path = folder.hadoop
@@ -108,7 +108,7 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 
 
 def iterate(rows: DataFrame, step: Callable[[DataFrame], DataFrame], until: Callable[[DataFrame], bool]) -> DataFrame:
-    """`materialize` rows, then `step` of them again and again `until` they are final. Each table frees the one before."""
+    """`materialize` rows, then `step` of them again and again `until` they are final. Each table frees the last."""
     shared, superseded = shared_folder(rows.sparkSession), None
     while True:
         stored = _written(rows, folder := temporary_folder(shared))

@@ -17,6 +17,7 @@ from chartlake.sources.folders import Folder
 BLOCK_BYTES = 16 * 2**20
 
 LISTING_SCHEMA = "path string, size long, modified long"
+_BLOCKS = "file_key string, position long, text binary"
 
 
 def list_files(folder: Folder) -> DataFrame:
@@ -63,7 +64,7 @@ def read_blocks(listed: DataFrame, folder: Folder, block_bytes: int, n_tasks: in
 
     positions = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(block_bytes))
     wanted = listed.select("file_key", "path", "size", "modified", F.explode(positions).alias("position"))
-    blocks = wanted.repartition(n_tasks, "file_key", "position").mapInArrow(read, "file_key string, position long, text binary")
+    blocks = wanted.repartition(n_tasks, "file_key", "position").mapInArrow(read, _BLOCKS)
     return blocks.withColumn("text", F.col("text").cast("string"))
 
 
@@ -81,7 +82,8 @@ def write_files(files: DataFrame, folder: Folder) -> None:
                     file.write(content.as_py())
             yield batch.select(["path"])
 
-    files.select("path", F.col("content").cast("binary")).mapInArrow(write, "path string").write.save(format="noop", mode="append")
+    written = files.select("path", F.col("content").cast("binary")).mapInArrow(write, "path string")
+    written.write.save(format="noop", mode="append")
 
 
 def _located(folder: Folder) -> tuple[fs.FileSystem, str]:

@@ -27,7 +27,9 @@ def land_batch(rows: DataFrame, lake: Lake, entity: str, epoch: int, tag: str |
     return name
 
 
-def land_batches(tables: Mapping[str, DataFrame | None], lake: Lake, epoch: int, resume: bool = False) -> dict[str, str]:
+def land_batches(
+    tables: Mapping[str, DataFrame | None], lake: Lake, epoch: int, resume: bool = False
+) -> dict[str, str]:
     """`land_batch` for several entities at once. Absent and empty ones are skipped, and on `resume` landed ones too."""
     landed = lake.bronze_batches().batches() if resume else []
     given = [entity for entity, rows in tables.items() if rows is not None and batch_name(entity, epoch) not in landed]

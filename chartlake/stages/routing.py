@@ -117,7 +117,9 @@ def routed_rows(lake: Lake, side: str, entity: str, batches: Sequence[str] = ())
 
 def stored_rows_per_file(lake: Lake, side: str) -> DataFrame:
     """Per `entity` and `file_key`, the `rows` that now lie in clean Silver or in Quarantine."""
-    stored = union_labelled({entity: routed_rows(lake, side, entity).select(SOURCE_FILE) for entity in (*ENTITIES, OTHER)})
+    stored = union_labelled(
+        {entity: routed_rows(lake, side, entity).select(SOURCE_FILE) for entity in (*ENTITIES, OTHER)}
+    )
     return stored.groupBy("entity", stored_source_file().alias("file_key")).agg(F.count("*").alias("rows"))
 
 

@@ -63,7 +63,9 @@ def silver_rows(lake: Lake, entity: str, batch: str | None = None) -> DataFrame:
     batches = [] if batch is None else [batch]
     branches = dict.fromkeys((CLEAN_BRANCH, RECOVERED_BRANCH), empty_table(lake.spark, recovered.schema))
     if all(map(clean.has, batches)):
-        branches[CLEAN_BRANCH] = with_cell_map(routed_rows(lake, SILVER, entity, batches)).select(recovered.schema.names)
+        branches[CLEAN_BRANCH] = with_cell_map(routed_rows(lake, SILVER, entity, batches)).select(
+            recovered.schema.names
+        )
     if all(map(recovered.has, batches)) and (rows := recovered.read(*batches)) is not None:
         branches[RECOVERED_BRANCH] = rows
     return union_labelled(branches, BRANCH)

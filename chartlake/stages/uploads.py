@@ -36,7 +36,9 @@ def route_uploads(lake: Lake, block_bytes: int = BLOCK_BYTES) -> str | None:
         _route_batch(lake, batches[-1], block_bytes)
 
     batch = f"uploads-{len(batches) + 1:010d}"
-    unseen = list_files(lake.bronze_uploads()).join(taken.read_as(_LOG_SCHEMA), ["path", "size", "modified"], "left_anti")
+    unseen = list_files(lake.bronze_uploads()).join(
+        taken.read_as(_LOG_SCHEMA), ["path", "size", "modified"], "left_anti"
+    )
     new = materialize(unseen.withColumns({"file_key": F.concat(F.lit(f"{batch}/"), "path"), "batch": F.lit(batch)}))
     if new.isEmpty():
         return None
@@ -73,8 +75,12 @@ def _route_batch(lake: Lake, batch: str, block_bytes: int) -> None:
     route_files(files, lake, batch)
 
     counts = F.create_map(F.lit(SILVER), "clean_rows", F.lit(QUARANTINE), "quarantined_rows")
-    sides = upload_log(lake).select("file_key", "path", "batch", F.explode(counts).alias("side", "rows")).where("rows > 0")
+    sides = upload_log(lake).select(
+        "file_key", "path", "batch", F.explode(counts).alias("side", "rows")
+    ).where("rows > 0")
     newer = sides.where(F.col("batch") == batch).select("path", "side")
-    replaced = lookup(sides.where(F.col("batch") < batch), newer, ["path", "side"], "left_semi").select("file_key", "side")
+    replaced = lookup(
+        sides.where(F.col("batch") < batch), newer, ["path", "side"], "left_semi"
+    ).select("file_key", "side")
     known = replaced_rows(lake).read_as(replaced.schema)
     replaced_rows(lake).append(replaced.join(known, ["file_key", "side"], "left_anti"), batch)

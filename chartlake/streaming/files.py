@@ -69,7 +69,7 @@ def route_announced(
         announced = all_keys.groupBy("file_key").agg(F.every(F.col("is_new").isNotNull()).alias("is_new"))
         wanted = materialize(announced.join(routing_log(lake), "file_key", "left_anti"))
 
-        # Only a new notice can call for an earlier file. Keys start with their landing time, so their range skips old content.
+        # Only a new notice can call for an earlier file. Keys start with their time, so their range skips old content.
         fresh = wanted.where("is_new").select("file_key")
         lowest, highest = fresh.agg(F.min("file_key"), F.max("file_key")).first()
         waited = early_files.read_as(_FILES).where(F.col("file_key").between(lowest, highest))

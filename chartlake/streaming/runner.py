@@ -45,7 +45,7 @@ def start_stream(
 def in_landing_order(
     process: Callable[[DataFrame, str], object], max_rows: int = MAX_ROWS_PER_STEP
 ) -> Callable[[DataFrame, str], None]:
-    """A `process` that works a micro-batch off in steps of whole days of `landed_at`, each committed under its own name.
+    """A `process` that works a micro-batch off in steps of whole days of `landed_at`, each committed on its own.
 
     Nothing says how a backlog's rows are spread over its files, so it has to be taken as one
     micro-batch. A step has `max_rows` at most, or one day, and a failure repeats only its own step.

@@ -227,7 +227,9 @@ class _Maker:
                 "started_at": start,
                 "finished_at": self.pick([None, *(start + timedelta(hours=hours) for hours in (-1, 0, 0.5, 2, 900))]),
                 "status": self.pick(["succeeded"] * 4 + ["Succeeded", "failed", None]),
-                "entities": self.pick([None, [], list(DATA_COLUMNS), ["patients", "patients", None], ["other", "ENCOUNTERS"]]),
+                "entities": self.pick(
+                    [None, [], list(DATA_COLUMNS), ["patients", "patients", None], ["other", "ENCOUNTERS"]]
+                ),
             }
             for number, start in enumerate(starts)
         ]

@@ -45,7 +45,8 @@ def test_the_united_dataset_keeps_every_column_of_every_load(spark, odd, lake):
     names = {name for (name,) in query(odd, "SELECT name FROM file_cells WHERE entity = 'patients'")}
     dataset = lake.store("bronze/patient_files")
     assert len(dataset.batches()) == 2
-    assert {name for row in dataset.read().collect() for name in row[OTHER_CELLS] or ()} == names - set(DATA_COLUMNS["patients"])
+    others = {name for row in dataset.read().collect() for name in row[OTHER_CELLS] or ()}
+    assert others == names - set(DATA_COLUMNS["patients"])
 
 
 def test_a_load_of_one_key_writes_one_key_and_leaves_all_stored_files_alone(spark, generated, lake):

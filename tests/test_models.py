@@ -133,15 +133,18 @@ def test_forecast_clearly_beats_the_yearly_mean_where_there_are_many_visits(spar
     data_dir = given_tables("sf0.1")
     result = forecast_utilization(spark, data_dir).toPandas()
     history = "landed_at < '2024-12-01' AND started::DATE BETWEEN DATE '2024-12-01' - 364 AND '2024-11-30'"
-    visits = f"SELECT DISTINCT facility, started::DATE, id FROM encounter_rows WHERE facility || id IS NOT NULL AND {history}"
-    baseline = result.facility.map(dict(query(data_dir, f"SELECT facility, count(*) / 364 FROM ({visits}) GROUP BY ALL")))
+    visits = "SELECT DISTINCT facility, started::DATE, id FROM encounter_rows WHERE facility || id IS NOT NULL"
+    daily = query(data_dir, f"SELECT facility, count(*) / 364 FROM ({visits} AND {history}) GROUP BY ALL")
+    baseline = result.facility.map(dict(daily))
     assert result.actual.sum() >= 1500
     assert ((result.forecast - result.actual) ** 2).sum() <= 0.85 * ((baseline - result.actual) ** 2).sum()
 
 
 @pytest.mark.parametrize("sites", [{"new": (13, 50)}, {"new": (13, 50), "old": (900, 5)}])
 def test_a_facility_is_forecast_its_daily_rate_however_long_it_has_been_open(spark, tmp_path, sites):
-    days = {site: [datetime(2024, 12, 1) - timedelta(age + 1) for age in range(ages)] for site, (ages, _) in sites.items()}
+    days = {
+        site: [datetime(2024, 12, 1) - timedelta(age + 1) for age in range(ages)] for site, (ages, _) in sites.items()
+    }
     visits = [
         {"id": str(number), "facility": site, "started_at": f"{day:%Y-%m-%d}T00:00:00Z", "landed_at": day}
         for site, (_, rate) in sites.items()

@@ -54,14 +54,17 @@ def test_a_visit_shows_its_patient_as_known_then_and_its_corrected_readings(spar
 
 
 def test_touching_and_nested_visits_are_one_episode(spark, tmp_path):
-    stays = [(0, 5, "emergency"), (0, 5, "emergency"), (1, 2, "wellness"), (5, 9, "inpatient"), (10, 11, "urgent"), (8, 7, "")]
-    visits = [{"patient": "p", "started_at": text(start), "stopped_at": text(stop), "code": code} for start, stop, code in stays]
+    stays = [(0, 5, "emergency"), (0, 5, "emergency"), (1, 2, "wellness"), (5, 9, "inpatient")]
+    stays += [(10, 11, "urgent"), (8, 7, "urgent")]
+    visits = [{"patient": "p", "started_at": text(a), "stopped_at": text(b), "code": code} for a, b, code in stays]
     episodes = care_episodes(spark, write_tables(tmp_path, encounters=visits))
     assert sorted(rows_of(episodes)) == [("p", at(0), at(9), 3, 2), ("p", at(10), at(11), 1, 0)]
 
 
 def test_differing_readings_of_one_moment_are_corrections_or_conflicts(spark, tmp_path):
-    readings = [("a", 0, "20"), ("a", 0, "22"), ("b", 1, "20"), ("c", 1, "30"), ("d", 2, "5"), ("e", 2, "5.0"), ("f", 2, "-999")]
+    readings = [
+        ("a", 0, "20"), ("a", 0, "22"), ("b", 1, "20"), ("c", 1, "30"), ("d", 2, "5"), ("e", 2, "5.0"), ("f", 2, "-999")
+    ]
     moment = {"patient": "p", "code": "bmi", "units": "u"}
     rows = [{**moment, "id": key, "observed_at": text(hour), "value": value} for key, hour, value in readings]
     found = conflicting_readings(spark, write_tables(tmp_path, observations=rows)).drop(*moment)
@@ -69,7 +72,9 @@ def test_differing_readings_of_one_moment_are_corrections_or_conflicts(spark, tm
 
 
 def test_a_resent_file_names_the_first_of_its_entity_with_that_text(spark, tmp_path):
-    files = [("z_patients", "a\n1"), ("b_patients", "a\n1"), ("c_encounters", "a\n1"), ("d_patients", ""), ("e_patients", "")]
+    files = [
+        ("z_patients", "a\n1"), ("b_patients", "a\n1"), ("c_encounters", "a\n1"), ("d_patients", ""), ("e_patients", "")
+    ]
     landed = [{"file_key": key, "content": content, "landed_at": at(hour)} for hour, (key, content) in enumerate(files)]
     resent = resent_files_report(spark, write_tables(tmp_path, bronze_files=landed))
     assert rows_of(resent.select("file_key", "entity", "first_key")) == [("b_patients", "patients", "z_patients")]

@@ -41,7 +41,9 @@ def test_only_replaced_versions_and_recovered_batches_go(spark, odd, lake, tmp_p
 
     # Files that this application did not write are reported and left alone.
     foreign = expire(Lake.open(spark, str(tmp_path / "earlier run")), keep=2)
-    assert (foreign.files, len(foreign.left)) == (0, 10) and data_files(tmp_path / "earlier run").keys() == before.keys()
+    assert (
+        foreign.files, len(foreign.left)
+    ) == (0, 10) and data_files(tmp_path / "earlier run").keys() == before.keys()
     with pytest.raises(ValueError):
         expire(lake, keep=0)
 

@@ -75,8 +75,8 @@ def test_a_run_that_stopped_before_marking_replaced_rows_is_finished_first(spark
 @pytest.mark.parametrize("block_bytes", [1, 7, 10**6])
 def test_a_file_gives_the_same_log_and_rows_however_it_is_cut(spark, odd, lake, tmp_path, block_bytes):
     bodies = ["".join(chars) for size in range(4) for chars in product('a,"\n\r ', repeat=size)]
-    texts = [start + body for start in ("", "﻿", "patient,Y\r\n") for body in bodies]
-    texts += [",\npatient,first\np1,A\n", "patient\np1\n\t\np2\n", '﻿"pat\nient",é\n"é\n""😀",x', "﻿\n\na\nb"]
+    texts = [start + body for start in ("", "\ufeff", "patient,Y\r\n") for body in bodies]
+    texts += [",\npatient,first\np1,A\n", "patient\np1\n\t\np2\n", '\ufeff"pat\nient",é\n"é\n""😀",x', "\ufeff\n\na\nb"]
     texts += [file["content"] for file in read_table(odd, "bronze_files")][:25]
     put(lake, **{f"{number}_patients": text for number, text in enumerate(texts)})
     batch = route_uploads(lake, block_bytes)
