@@ -4,7 +4,7 @@ A table with a `value` column gets `0` for a failed measurement and keeps its ot
 other table gets `Unknown` for every null, keys included.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -82,12 +82,14 @@ class HeaderRepair:
 
     def counts(self) -> DataFrame:
         """Per source file: which repair it gets, its rows, the cells replaced and the nulls left in its own columns."""
-        sent, repaired = (F.coalesce(F.map_values(cells), F.array()) for cells in (F.col("_sent"), self._others))
+
+        def all_of(declared: Iterable[Column | str], others: Column | str) -> Column:
+            return F.concat(F.array(*declared), F.coalesce(F.map_values(others), F.array()))
+
+        sent, repaired = all_of(self._declared, "_sent"), all_of(self._declared.values(), self._others)
         changed = F.array_size(F.array_remove(F.zip_with(sent, repaired, Column.eqNullSafe), True))
-        left = F.array_size(repaired) - F.array_size(F.array_compact(repaired))
-        for name, cell in self._declared.items():
-            changed += (~cell.eqNullSafe(column(name))).cast("int")
-            left += (self._owns[name] & cell.isNull()).cast("int")
+        n_absent = F.zeroifnull(F.array_size(F.split(ABSENT, ",")))
+        left = F.array_size(sent) - F.array_size(F.array_compact(repaired)) - n_absent
         repair = F.when(self._has_value, ZERO_VALUE).otherwise(FILL_UNKNOWN)
         return self._rows.groupBy(F.col(SOURCE_FILE).alias("file_key"), repair.alias("repair")).agg(
             F.count("*").alias("recovered_rows"), F.sum(changed).alias("cells_changed"), F.sum(left).alias("nulls_left")

@@ -54,7 +54,8 @@ def route_files(files: DataFrame, lake: Lake, batch: str) -> None:
     def write(entity: str) -> None:
         _write_sides(laid_out_records(records, entity, "is_bad"), lake, entity, batch)
 
-    in_parallel(lake.spark, write, (*ENTITIES, OTHER))
+    folders = {path.split("/")[-2] for path in records.inputFiles()}
+    in_parallel(lake.spark, write, [entity for entity in (*ENTITIES, OTHER) if f"entity={entity}" in folders])
     lake.log(_LOG).append(_outcomes(routing_counts(records, F.col("is_bad"), ["file_key", "entity", "problem"])), batch)
 
 

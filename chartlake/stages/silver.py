@@ -61,14 +61,14 @@ def silver_rows(lake: Lake, entity: str, batch: str | None = None) -> DataFrame:
     """Like `load_silver`, for one batch or for all, but empty if there is no data."""
     clean, recovered = lake.clean(entity), lake.recovered(entity)
     batches = [] if batch is None else [batch]
-    branches = dict.fromkeys((CLEAN_BRANCH, RECOVERED_BRANCH), empty_table(lake.spark, recovered.schema))
+    branches = {}
     if all(map(clean.has, batches)):
         branches[CLEAN_BRANCH] = with_cell_map(routed_rows(lake, SILVER, entity, batches)).select(
             recovered.schema.names
         )
     if all(map(recovered.has, batches)) and (rows := recovered.read(*batches)) is not None:
         branches[RECOVERED_BRANCH] = rows
-    return union_labelled(branches, BRANCH)
+    return union_labelled(branches or {RECOVERED_BRANCH: empty_table(lake.spark, recovered.schema)}, BRANCH)
 
 
 def compact_by_month(lake: Lake, entity: str, time: str) -> DataFrame:
