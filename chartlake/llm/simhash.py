@@ -66,10 +66,18 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Keep one row, with all its columns, of each of the `near_duplicate_groups`: the first in corpus order."""
-    key = unused_name(docs, "_key")
-    members = _group_members(_fingerprinted(docs, shingle_words), max_distance, SHARD_SIZE)
-    leaders = _leaders(members).select(F.col("leader").alias(key))
-    return docs.withColumn(key, row_key()).dropDuplicates([key]).join(leaders, key, "left_semi").drop(key)
+    prints, key = _fingerprinted(docs, shingle_words), unused_name(docs, "_key")
+    leaders = _leaders(_group_members(prints, max_distance, SHARD_SIZE)).withColumnRenamed("leader", ROW_KEY)
+    counted = prints.groupBy(ROW_KEY).count().join(leaders, ROW_KEY, "left")
+    leads = F.col("root").isNotNull()
+    surplus = materialize(counted.where(~leads | (F.col("count") > 1)).select(F.col(ROW_KEY).alias(key), "root"))
+
+    # Texts meet only the keys that must go. A first row that is repeated whole goes too, and comes back once.
+    keyed, repeated = docs.withColumn(key, row_key()), surplus.where(leads)
+    kept = keyed.join(surplus, key, "left_anti")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(keyed.join(repeated, key, "left_semi").dropDuplicates([key]))
+    return kept.drop(key)
 
 
 def near_links(
