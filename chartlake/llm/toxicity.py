@@ -128,11 +128,11 @@ def _admitted(rows: list[np.ndarray], targets: np.ndarray, min_evidence: float)
     counts = np.zeros((2, 1 << HASH_BITS), np.int32)
     for row, target in zip(rows, targets):
         counts[target, row] += 1
-    seen = np.flatnonzero(counts[0] + counts[1] > 2)
-    observed = counts[:, seen]
-    expected = np.outer(np.bincount(targets) / len(targets), observed.sum(axis=0))
-    admitted = np.zeros(1 << HASH_BITS, bool)
-    admitted[seen] = 2 * (observed * np.log(observed.clip(min=1) / expected)).sum(axis=0) >= min_evidence
+    shares, admitted = np.bincount(targets) / len(targets), np.zeros(1 << HASH_BITS, bool)
+    for seen in np.array_split(np.flatnonzero(counts[0] + counts[1] > 2), 64):
+        observed = counts[:, seen]
+        expected = np.outer(shares, observed.sum(axis=0))
+        admitted[seen] = 2 * (observed * np.log(observed.clip(min=1) / expected)).sum(axis=0) >= min_evidence
     return admitted
 
 

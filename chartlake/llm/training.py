@@ -44,5 +44,5 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
     places = docs.sparkSession.createDataFrame(pa.table({ROW_KEY: chosen[ROW_KEY], "place": np.arange(len(chosen))}))
     keyed = docs.select(row_key().alias(ROW_KEY), whole_text().cast("binary").alias("text"))
     texts = keyed.join(F.broadcast(places), ROW_KEY).select("place", "text").dropDuplicates(["place"]).toArrow()
-    found = chosen["label"].to_pylist()
-    return Sample(texts.sort_by("place")["text"].to_pylist(), found, dict(zip(found, chosen["rate"].to_pylist())))
+    by_place, found = dict(zip(texts["place"].to_pylist(), texts["text"].to_pylist())), chosen["label"].to_pylist()
+    return Sample([by_place[place] for place in range(len(found))], found, dict(zip(found, chosen["rate"].to_pylist())))
