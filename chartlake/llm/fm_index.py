@@ -123,7 +123,7 @@ class FMIndex:
 
 
 def _sorted_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
-    """Prefix doubling, stopped at `depth` symbols. Each round packs as many ranks into a key as fit."""
+    """Prefix doubling, stopped at `depth` symbols. Each pass packs as many ranks into a key as fit."""
     key, covered = text.astype(np.int64), 1
     while covered < depth:
         rank = key if covered == 1 else np.unique(key, return_inverse=True)[1]

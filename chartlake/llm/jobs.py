@@ -36,7 +36,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """A DuckDB statement of a job's result, from the `.sql` file of that name beside this module."""
     return Path(__file__).with_name(f"{name}.sql").read_text("utf-8")
 

@@ -35,7 +35,7 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _PLACE = "doc long, version int, start int"
 _ANCHORS = f"{_PLACE}, n_windows int, sightings int, anchor long"
 _PASSAGES = f"{_PLACE}, sightings int, anchor long, salts long, words binary"
-_VERDICTS = f"{_PLACE}, end int, salts long, words binary"
+_FINDINGS = f"{_PLACE}, end int, salts long, words binary"
 _CUT = "text binary, n_words long, n_removed long, removed array<struct<start: int, end: int>>"
 
 
@@ -86,7 +86,7 @@ def repeated_intervals(docs: DataFrame, window: int = 20, shard_passages: int =
 def _search(passages: DataFrame, n_shards: int, window: int) -> DataFrame:
     salt = F.pmod(F.xxhash64("doc", "version", "start"), "salts")
     sharded = passages.withColumn("shard", F.pmod(F.xxhash64("anchor", salt), F.lit(max(n_shards, 1))))
-    return stored(sharded.groupBy("shard").applyInArrow(lambda shard: _search_shard(shard, window), _VERDICTS))
+    return stored(sharded.groupBy("shard").applyInArrow(lambda shard: _search_shard(shard, window), _FINDINGS))
 
 
 def _find_anchors(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:

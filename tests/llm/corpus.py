@@ -7,7 +7,7 @@ import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.llm.jobs import reference_sql
+from chartlake.llm.jobs import expected_sql
 from tests.support import assert_same_rows
 
 # Names that the operators use for results or for their own work, and one that needs quoting.
@@ -33,7 +33,7 @@ def assert_matches_sql(spark: SparkSession, job, data_dir: str) -> None:
     connection = duckdb.connect(config={"memory_limit": "2GB"})
     for name in ("documents", "benchmark", "embeddings"):
         connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
-    result, expected = job(spark, data_dir), connection.sql(reference_sql(job.__name__))
+    result, expected = job(spark, data_dir), connection.sql(expected_sql(job.__name__))
     assert result.columns == expected.columns
     assert_same_rows(result.collect(), expected.fetchall())
 
