@@ -230,7 +230,7 @@ def test_a_file_reads_back_by_name_whatever_else_is_in_its_batch(spark, lake):
     assert rows_of(silver) == [*[("p", "yes", None)] * 2, *[("q", "Unknown", None)] * 2, (None, None, "11999")]
 
 
-def test_loading_silver_opens_no_file_on_the_driver(spark, lake, monkeypatch):
+def test_planning_a_silver_scan_opens_no_file(spark, lake, monkeypatch):
     route_files(files_table(spark, patients="patient\np\n"), lake, "one")
     monkeypatch.delattr(Folder, "first_bytes")
     assert load_silver(lake, "patients").count() == 1
