@@ -9,8 +9,20 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+BATCH_BYTES = 4 << 20
 SLICE_BYTES = 1 << 20
+
 _ROW_BYTES = 1 << 10
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark send texts to Python `BATCH_BYTES` at a time, unless the session has chosen a size itself.
+
+    Both sides keep buffers of the largest batch that they have seen, and larger ones are no faster.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
 def slices(texts: pa.Array) -> Iterator[slice]:

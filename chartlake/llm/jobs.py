@@ -9,6 +9,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartlake.llm.batches import prefer_small_batches
 from chartlake.llm.chat import format_conversations, read_loss_text, read_turns
 from chartlake.llm.decontamination import find_contamination
 from chartlake.llm.documents import whole_text
@@ -33,6 +34,8 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A corpus table, with the session readied for running Python over its texts."""
+    prefer_small_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
