@@ -33,7 +33,7 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant", part
 
     `loss_spans` are the code-point ranges, end exclusive, of the trained role's texts. A
     conversation is one row, part 0, unless it exceeds `part_bytes` with each turn counted as 4 KB at
-    least. Then it is cut between turns into parts of that size, numbered in order, so that no row or
+    least. Then it is cut between turns into parts of that size, numbered from 1, so that no row or
     task has to hold an endless conversation.
 
     Null texts and roles are empty. Rows are ordered by turn, null last, then by role and text.
@@ -93,9 +93,9 @@ def _in_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
     size = F.greatest(F.octet_length("turn.text") + F.octet_length("turn.role"), F.lit(_TURN_BYTES))
     totals = turns.groupBy(F.col("conv_id").alias("oversized")).agg(F.sum(size).alias("total"))
     oversized = materialize(totals.where(F.col("total") > part_bytes))
-    first_part = F.lit(0).cast("long")
+    whole = F.lit(0).cast("long")
     if oversized.isEmpty():
-        return turns.withColumn("part", first_part)
+        return turns.withColumn("part", whole)
 
     is_listed = F.col("conv_id").eqNullSafe(F.col("oversized"))
     distinct = turns.join(oversized, is_listed, "left_semi").groupBy("conv_id", "turn").count()
@@ -103,9 +103,9 @@ def _in_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
     ranked = ordered.annotate(offset=before(F.sum, F.col("size") * F.col("count")))
     runs = ranked.rows.withColumn("run", F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(_COPIES_AT_ONCE))))
     copies = F.sequence("run", F.least(F.col("run") + _COPIES_AT_ONCE, F.col("count")) - 1)
-    part = F.floor((F.zeroifnull("offset") + F.col("size") * F.col("copy")) / part_bytes)
+    part = 1 + F.floor((F.zeroifnull("offset") + F.col("size") * F.col("copy")) / part_bytes)
     cut = runs.withColumn("copy", F.explode(copies)).select("conv_id", "turn", part.alias("part"))
-    return turns.join(oversized, is_listed, "left_anti").withColumn("part", first_part).unionByName(cut)
+    return turns.join(oversized, is_listed, "left_anti").withColumn("part", whole).unionByName(cut)
 
 
 def _merge_roles(turns: Column) -> Column:

@@ -122,27 +122,31 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations and read them back: per conversation, digests of its turns and of the text under the loss.
 
-    A digest cannot be put together from parts, so this report, unlike the formatting, gathers each conversation.
+    A digest cannot be put together from pieces, so this report, unlike the formatting, gathers the
+    parts of a conversation that was cut.
     """
-    parts = format_conversations(turns).withColumn("turns", read_turns(F.col("formatted")))
+    read_back = format_conversations(turns).withColumn("turns", read_turns(F.col("formatted")))
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    part = F.struct(
+    parts = read_back.select(
+        "conv_id",
         "part",
-        F.array_join(lines, "").alias("turns"),
+        F.size("turns").cast("long").alias("n_turns"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+        F.array_join(lines, "").alias("said"),
         read_loss_text(F.col("formatted"), F.col("loss_spans")).alias("loss"),
     )
-    gathered = parts.groupBy("conv_id").agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        F.sum(F.length("formatted")).alias("formatted_chars"),
-        F.sort_array(F.collect_list(part)).alias("parts"),
+    cut = parts.where("part > 0").groupBy("conv_id")
+    in_order = F.sort_array(F.collect_list(F.struct("part", "said", "loss")))
+    gathered = cut.agg(
+        *(F.sum(name).alias(name) for name in ("n_turns", "formatted_chars")),
+        *(F.array_join(in_order[name], "").alias(name) for name in ("said", "loss")),
     )
-    said, loss = (F.array_join(F.col("parts")[name], "") for name in ("turns", "loss"))
-    return gathered.select(
+    return gathered.union(parts.where("part = 0").drop("part")).select(
         "conv_id",
         "n_turns",
-        F.sha2(said, 256).alias("turns_sha256"),
-        F.length(loss).cast("long").alias("loss_chars"),
-        F.sha2(loss, 256).alias("loss_sha256"),
+        F.sha2("said", 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
         "formatted_chars",
     )
 

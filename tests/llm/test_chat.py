@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from chartlake.llm.chat import format_conversations, read_loss_text, read_turns
 from chartlake.llm.jobs import chat_digests, read_table
 from tests.llm.corpus import assert_no_python
+from tests.support import final_plan
 
 
 def turns_of(spark, rows):
@@ -66,4 +67,6 @@ def test_odd_rows_and_an_endless_conversation_read_back(spark):
 
 def test_the_given_conversations_read_back(spark, generated):
     turns = read_table(spark, generated, "conversations")
-    assert {row[:5] for row in chat_digests(turns).collect()} == set(plain_digests(turns.collect()))
+    digests = chat_digests(turns)
+    assert {row[:5] for row in digests.collect()} == set(plain_digests(turns.collect()))
+    assert final_plan(digests).count("Exchange hashpartitioning") == 1
