@@ -1,7 +1,8 @@
 """Toxicity scoring by logistic regression over hashed word n-grams and skip-grams.
 
 The weights are learned with FTRL-proximal (McMahan et al., KDD 2013). Its per-coordinate rates let a
-rare insult learn as fast as a common word, and its L1 term leaves few weights to broadcast.
+rare insult learn as fast as a common word, and its L1 term leaves few weights to broadcast. Each word
+also counts under its stems, so that an insult is recognised in an inflection that no label showed.
 """
 
 import re
@@ -23,8 +24,12 @@ HASH_BITS = 22
 # The word pairs used as features, by distance: a bigram, and skip-grams over one and two words.
 PAIR_DISTANCES = (1, 2, 3)
 
+# A word's stems are its first letters, at each of these lengths. That needs no rules for any language.
+STEM_LENGTHS = range(4, 9)
+
 _WORD = re.compile(r"\w+")
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_LETTER_WEIGHTS = np.cumprod(np.full(STEM_LENGTHS[-1], _MULTIPLIER))
 
 
 class ToxicityModel(NamedTuple):
@@ -49,7 +54,7 @@ def fit_toxicity_model(
     max_bytes: int = 32 << 20,
     min_evidence: float = 11.0,
     alpha: float = 0.7,
-    l1: float = 0.5,
+    l1: float = 1.5,
     l2: float = 0.01,
     epochs: int = 10,
 ) -> ToxicityModel:
@@ -90,10 +95,11 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def hashed_features(text: bytes) -> np.ndarray:
-    """The hashes of a text's lower-cased words and word pairs. A feature counts once however often it occurs."""
-    words = np.fromiter(map(xxh3_64_intdigest, map(str.encode, _WORD.findall(decoded(text).lower()))), np.uint64)
+    """The hashes of a text's lower-cased words, pairs and stems. A feature counts once however often it occurs."""
+    spelled = _WORD.findall(decoded(text).lower())
+    words = np.fromiter(map(xxh3_64_intdigest, map(str.encode, spelled)), np.uint64)
     pairs = [((words[:-gap] * _MULTIPLIER + gap) ^ words[gap:]) * _MULTIPLIER for gap in PAIR_DISTANCES]
-    return (np.concatenate([words, *pairs]) >> (64 - HASH_BITS)).astype(np.int32)
+    return (np.concatenate([words, *pairs, _stem_hashes(set(spelled))]) >> (64 - HASH_BITS)).astype(np.int32)
 
 
 def ftrl_proximal(
@@ -123,6 +129,14 @@ def ftrl_proximal(
     return weights(slice(None))
 
 
+def _stem_hashes(words: set[str]) -> np.ndarray:
+    """A polynomial hash of each stem. A word has no stems that are longer than itself."""
+    letters = np.array(list(words), f"U{len(_LETTER_WEIGHTS)}").view(np.uint32).reshape(-1, len(_LETTER_WEIGHTS))
+    shortest = STEM_LENGTHS[0] - 1
+    stems = np.cumsum(letters * _LETTER_WEIGHTS, axis=1)[:, shortest:][letters[:, shortest:] > 0]
+    return (stems ^ stems >> 32) * _MULTIPLIER
+
+
 def _admitted(rows: list[np.ndarray], targets: np.ndarray, min_evidence: float) -> np.ndarray:
     """Which features occur in the two classes too unevenly for chance."""
     counts = np.zeros((2, 1 << HASH_BITS), np.int32)

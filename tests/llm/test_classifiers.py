@@ -37,7 +37,7 @@ def test_toxicity_of_held_out_documents(spark):
     truth, predicted = held_out_pairs(
         jobs.toxicity_scores(spark, data_dir), data_dir, "labels", "toxic", "predicted", (4, 2)
     )
-    assert predicted[truth == 1].mean() > 0.8 and predicted[truth == 0].mean() < 0.01
+    assert predicted[truth == 1].mean() > 0.9 and predicted[truth == 0].mean() < 0.01
 
 
 def test_quality_of_held_out_documents(spark, generated):
@@ -104,6 +104,16 @@ def test_toxicity_learns_word_pairs_and_reads_to_the_end(spark):
     assert_other_columns_kept(kept)
 
 
+def test_toxicity_recognises_an_insult_in_an_unseen_inflection(spark):
+    endings = [first + second for first in "aeiou" for second in "bdgklmnr"]
+    insults = [(doc, f"{prose(doc, 20)} grümbl{ending}") for doc, ending in enumerate(endings)]
+    plain = [(doc, f"{prose(doc, 20)} grün{endings[doc % 40]}") for doc in range(40, 240)]
+    labels = labels_of(spark, [(doc, int(doc < 40)) for doc in range(240)])
+    model = fit_toxicity_model(documents(spark, insults + plain), labels)
+    rows = [(1, "such a Grümblissimo"), (2, "such a grünissimo"), (3, "grü"), (4, "ungrümbl")]
+    assert sorted(row.doc_id for row in drop_toxic(documents(spark, rows), model).collect()) == [2, 3, 4]
+
+
 def test_quality_is_the_exact_vote_of_the_nearest_neighbours(spark):
     def text(seed):
         return prose(seed, 60, 200).upper().replace(" ", "!! ") if seed % 3 == 0 else prose(seed, 60, 200)
