@@ -23,10 +23,10 @@ def whole_text() -> Column:
 def row_key() -> Column:
     """A never-null key that puts rows in corpus order.
 
-    That is by `doc_id`, null last, and within one id by a hash of the text. Repeated rows share a key.
+    That is by `doc_id`, null last, and within one id by a 64-bit hash of the text. Repeated rows share a key.
     """
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID))
-    return F.struct(doc.alias("doc"), F.hash(whole_text()).alias("version"))
+    return F.struct(doc.alias("doc"), F.xxhash64(whole_text()).alias("version"))
 
 
 def doc_id_of(key: Column) -> Column:

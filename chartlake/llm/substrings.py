@@ -32,7 +32,7 @@ SHARD_PASSAGES = 32768
 
 _MAX_WINDOWS_PER_PASSAGE = 64
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_PLACE = "doc long, version int, start int"
+_PLACE = "doc long, version long, start int"
 _ANCHORS = f"{_PLACE}, n_windows int, sightings int, anchor long"
 _PASSAGES = f"{_PLACE}, sightings int, anchor long, salts long, words binary"
 _FINDINGS = f"{_PLACE}, end int, salts long, words binary"
