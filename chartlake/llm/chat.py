@@ -13,6 +13,7 @@ a mark, all other text is left as it is, and `read_turns` undoes the formatting
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartlake.llm.documents import each_copy
 from chartlake.operators.ordered import OrderedGroups, before
 from chartlake.sources.scratch import materialize
 
@@ -21,7 +22,6 @@ PART_BYTES = 4 << 20
 
 # A turn counts as this long at least, which bounds the number of turns in a part.
 _TURN_BYTES = 4 << 10
-_COPIES_AT_ONCE = 4096
 
 _CONTROL = r"\\*(?:turn|text|/turn)>"
 _MESSAGES = "array<struct<role: string, texts: array<string>>>"
@@ -101,10 +101,8 @@ def _in_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
     distinct = turns.join(oversized, is_listed, "left_semi").groupBy("conv_id", "turn").count()
     ordered = OrderedGroups.of(materialize(distinct.withColumn("size", size)), ["conv_id"], ["turn"])
     ranked = ordered.annotate(offset=before(F.sum, F.col("size") * F.col("count")))
-    runs = ranked.rows.withColumn("run", F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(_COPIES_AT_ONCE))))
-    copies = F.sequence("run", F.least(F.col("run") + _COPIES_AT_ONCE, F.col("count")) - 1)
     part = 1 + F.floor((F.zeroifnull("offset") + F.col("size") * F.col("copy")) / part_bytes)
-    cut = runs.withColumn("copy", F.explode(copies)).select("conv_id", "turn", part.alias("part"))
+    cut = each_copy(ranked.rows).select("conv_id", "turn", part.alias("part"))
     return turns.join(oversized, is_listed, "left_anti").withColumn("part", whole).unionByName(cut)
 
 

@@ -12,6 +12,7 @@ from chartlake.sources.scratch import materialize
 ROW_KEY = "row_key"
 
 _NO_ID = 2**63 - 1
+_COPIES_AT_ONCE = 4096
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -55,6 +56,17 @@ def with_fields(rows: DataFrame, struct: Column, *names: str) -> DataFrame:
     return rows.withColumn(packed, struct).withColumns({name: F.col(packed)[name] for name in names}).drop(packed)
 
 
+def each_copy(counted: DataFrame) -> DataFrame:
+    """Expand each row to `count` rows, numbered from 0 by `copy`. Very many copies are made by many tasks.
+
+    Unlike numbers handed out as rows are read, these come out the same when a lost task is repeated.
+    """
+    runs = counted.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(_COPIES_AT_ONCE))))
+    dealt = runs.repartition(counted.sparkSession.sparkContext.defaultParallelism, *runs.columns)
+    last = F.least(F.col("copy") + _COPIES_AT_ONCE, F.col("count")) - 1
+    return dealt.withColumn("copy", F.explode(F.sequence("copy", last))).drop("count")
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """`materialize` a step that shuffles much, and free its shuffle files as soon as the table is written."""
     settings = rows.sparkSession.conf

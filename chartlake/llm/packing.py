@@ -3,6 +3,7 @@
 Best-fit decreasing keeps documents whole where concatenation would cut them (Ding et al., 2024).
 Here bins come in several sizes with their own costs. Pieces are dealt by hash into shards of bounded
 size, each a fair sample of all lengths, so packing the shards apart loses about one bin per shard.
+Rows that repeat both id and text are numbered first, so that their copies are dealt out too.
 """
 
 import re
@@ -17,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.llm.batches import decoded, list_array, ranges, slices
-from chartlake.llm.documents import whole_text
+from chartlake.llm.documents import ROW_KEY, each_copy, row_key, whole_text
 from chartlake.llm.tokenizer import Vocabulary
+from chartlake.sources.scratch import materialize
 
 LENGTHS = (512, 1024, 2048, 4096)
 SHARD_BYTES = 8 << 20
@@ -54,14 +56,27 @@ def pack_documents(
     costs = dict(default_costs() if costs is None else costs)
     if not costs or min(costs) < 1:
         raise ValueError("at least one length is needed, and all must be positive")
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
-    n_bytes = texts.agg(F.sum(F.octet_length("text") + _PIECE_BYTES)).first()[0] or 0
+    texts = docs.select(row_key().alias(ROW_KEY), F.col("doc_id").cast("long"), whole_text().alias("text"))
+    size = F.sum(F.octet_length("text") + _PIECE_BYTES)
+    sizes = texts.groupBy(ROW_KEY).agg(size.alias("bytes"), F.count("*").alias("copies"))
+    n_bytes, most_copies = (value or 0 for value in sizes.agg(F.sum("bytes"), F.max("copies")).first())
     n_shards, longest = max(1, ceil(n_bytes / shard_bytes)), max(costs)
 
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary.tokens)
     id_type = np.min_scalar_type(vocabulary.end_of_text)
-    pieces = texts.mapInArrow(lambda batches: _tokenize(batches, Vocabulary(shared.value), longest, id_type), _PIECES)
-    sharded = pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece", "tokens"), F.lit(n_shards)))
+
+    def tokenized(rows: DataFrame) -> DataFrame:
+        sent = rows.select("doc_id", F.col("text").cast("binary"))
+        return sent.mapInArrow(lambda batches: _tokenize(batches, Vocabulary(shared.value), longest, id_type), _PIECES)
+
+    if most_copies > 1:
+        repeated = materialize(sizes.where(F.col("copies") > 1).select(ROW_KEY))
+        counted = tokenized(texts.join(repeated, ROW_KEY, "left_semi")).groupBy("doc_id", "piece", "tokens").count()
+        once = tokenized(texts.join(repeated, ROW_KEY, "left_anti")).withColumn("copy", F.lit(0))
+        pieces = once.unionByName(each_copy(counted))
+    else:
+        pieces = tokenized(texts).withColumn("copy", F.lit(0).cast("long"))
+    sharded = pieces.withColumn("shard", F.pmod(F.xxhash64(*pieces.columns), F.lit(n_shards))).drop("copy")
     return sharded.groupBy("shard").applyInArrow(lambda shard: _pack_shard(shard, costs, id_type), _SEQUENCES)
 
 

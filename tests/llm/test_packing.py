@@ -68,6 +68,17 @@ def test_repeated_rows_are_each_packed_and_an_empty_table_is_not(spark):
         pack_documents(documents(spark, []), VOCABULARY, {})
 
 
+def test_very_many_copies_of_one_row_are_dealt_over_all_shards(spark):
+    docs = documents(spark, [*[(None, None)] * 9000, *[(7, "twice")] * 2, (7, "once"), (8, "once")])
+    packed = pack_documents(docs, VOCABULARY, shard_bytes=200_000)
+    sequences, per_shard = packed.collect(), Counter()
+    for row in sequences:
+        per_shard[row.sequence_id >> 32] += len(row.doc_ids)
+    assert Counter(doc_id for doc_id, _, _ in pieces_of(sequences)) == {None: 9000, 7: 3, 8: 1}
+    assert len(per_shard) == 12 and max(per_shard.values()) < 900
+    assert rows_of(packed) == rows_of(pack_documents(docs.coalesce(1), VOCABULARY, shard_bytes=200_000))
+
+
 def test_the_job_packs_every_document_tightly_and_cuts_only_what_cannot_fit(spark, generated):
     sequences = packed_sequences(spark, generated).collect()
     assert texts_of(sequences) == {row["doc_id"]: row["text"] for row in read_table(generated, "documents")}
