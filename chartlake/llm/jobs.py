@@ -58,10 +58,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's personal data: counts and a digest for the `BASE_KINDS`, and all spans as `kind:start:end`."""
+    """Each document's personal data: all spans as `kind:start:end`, and counts and a digest of the plainest.
+
+    Those are the spans of the `BASE_KINDS` that no neighbour crowded.
+    """
 
     def of_kind(*kinds: str) -> Column:
-        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds) & ~span["crowded"])
 
     def listed(spans: Column) -> Column:
         spelled = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))

@@ -3,12 +3,13 @@
 One Aho-Corasick pass finds every anchor: at-signs, plus signs, digits, URL schemes and identifier
 cues. A small parser for each kind then expands the anchor to the boundaries of a candidate and
 validates it. Within a kind, candidates are leftmost and never overlap, and one that fails validation
-is dropped whole. The work is linear in the text, whatever the text holds.
+is dropped whole. Numbers that stand side by side run into one such candidate, so the finds are then
+blanked and the rest is expanded once more. The work is linear in the text, whatever the text holds.
 """
 
 import re
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 import pyarrow as pa
 from ahocorasick import Automaton
@@ -32,24 +33,26 @@ _LOGIN = re.compile(r"[^\s/:@]+:[^\s/@]+(?=@)")
 _ACCOUNT_LEAD = re.compile(r"(?i: ?(?:number|no\.?|#))?[ :=#]{1,3}")
 _IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
 _ASSIGNED = re.compile(r"""["']? ?[:=] ?["']?([A-Za-z0-9_./+!$%&*#@~-]+=*)""")
-_SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
+_SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("crowded", pa.bool_())])
 
 # A parser takes the text, the anchor's start and end, and the place before which its kind is settled.
 # It returns the candidate's start and end, and whether it is valid.
 Candidate = tuple[int, int, bool]
 Parser = Callable[[str, int, int, int], Candidate]
+Span = tuple[str, int, int]
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Add `spans`: each find's `kind`, `start` and `end` in code points, ordered as `PARSERS` and then by start.
 
-    Spans of different kinds may overlap. Null and empty texts have no spans, each row is treated on
-    its own, and an empty table gives no rows.
+    A span is `crowded` if it had to be parted from a neighbour, like a phone number just before an IP
+    address. Spans of different kinds may overlap. Null and empty texts have no spans, each row is
+    treated on its own, and an empty table gives no rows.
     """
     anchors = anchor_automaton()
     find = text_function(
-        lambda texts: pa.array([find_spans(decoded(text), anchors) for text in texts], pa.list_(_SPAN)),
-        "array<struct<kind: string, start: int, end: int>>",
+        lambda texts: pa.array([all_spans(decoded(text), anchors) for text in texts], pa.list_(_SPAN)),
+        "array<struct<kind: string, start: int, end: int, crowded: boolean>>",
     )
     return docs.withColumn("spans", find(F.col("text")))
 
@@ -66,12 +69,24 @@ def redact_personal_data(docs: DataFrame) -> DataFrame:
     return docs.withColumn("text", F.coalesce(redact(F.col("text")), F.col("text")))
 
 
-def find_spans(text: str, anchors: Automaton) -> list[tuple[str, int, int]]:
-    found, settled = {kind: [] for kind in PARSERS}, dict.fromkeys(PARSERS, 0)
+def all_spans(text: str, anchors: Automaton) -> list[tuple[str, int, int, bool]]:
+    """What `find_spans` finds, and marked as crowded what it finds only once the neighbours are blanked."""
+    plain = find_spans(text, anchors)
+    crowded = find_spans(_blanked(text, plain), anchors, {"card": _card_block})
+    if plain or crowded:
+        crowded += find_spans(_blanked(text, plain + crowded), anchors)
+    marked = [(*span, False) for span in plain] + [(*span, True) for span in crowded]
+    return sorted(marked, key=lambda span: (list(PARSERS).index(span[0]), span[1]))
+
+
+def find_spans(text: str, anchors: Automaton, parsers: Mapping[str, Parser] | None = None) -> list[Span]:
+    """One expansion of every anchor, by default with all `PARSERS`."""
+    parsers = parsers or PARSERS
+    found, settled = {kind: [] for kind in parsers}, dict.fromkeys(parsers, 0)
     for last, (length, kinds) in anchors.iter(text):
         for kind in kinds:
-            if last - length + 1 >= settled[kind]:
-                start, end, valid = PARSERS[kind](text, last - length + 1, last + 1, settled[kind])
+            if kind in parsers and last - length + 1 >= settled[kind]:
+                start, end, valid = parsers[kind](text, last - length + 1, last + 1, settled[kind])
                 settled[kind] = max(end, settled[kind])
                 if valid:
                     found[kind].append((kind, start, end))
@@ -101,8 +116,17 @@ def _ip(text: str, start: int, after: int, floor: int) -> Candidate:
 
 def _card(text: str, start: int, after: int, floor: int) -> Candidate:
     end = _DIGIT_GROUPS.match(text, start).end()
-    digits = _digits(text[start:end])
-    return start, end, 16 <= len(digits) <= 19 and passes_luhn(digits)
+    return start, end, _is_card(_digits(text[start:end]))
+
+
+def _card_block(text: str, start: int, after: int, floor: int) -> Candidate:
+    """A card number written without separators, whatever digits stand beside it."""
+    block = _DIGITS.match(text, start)
+    return *block.span(), _is_card(block[0])
+
+
+def _is_card(digits: str) -> bool:
+    return 16 <= len(digits) <= 19 and passes_luhn(digits)
 
 
 def _phone(text: str, start: int, after: int, floor: int) -> Candidate:
@@ -170,10 +194,20 @@ def anchor_automaton() -> Automaton:
     return automaton
 
 
+def _blanked(text: str, spans: list[Span]) -> str:
+    """The text with line breaks, at which every parser stops, in place of the spans' characters."""
+    pieces, done = [], 0
+    for _, start, end in sorted(spans, key=lambda span: span[1]):
+        if end > done:
+            pieces += [text[done:start], "\n" * (end - max(start, done))]
+            done = end
+    return "".join(pieces) + text[done:]
+
+
 def _redacted(text: str, anchors: Automaton) -> str | None:
     """The text with its finds replaced, or None if it has none."""
     pieces, done = [], 0
-    for kind, start, end in sorted(find_spans(text, anchors), key=lambda span: span[1]):
+    for kind, start, end, _ in sorted(all_spans(text, anchors), key=lambda span: span[1]):
         if start >= done:
             pieces.append(f"{text[done:start]}[{kind.upper()}]")
         done = max(done, end)

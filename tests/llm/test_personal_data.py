@@ -8,7 +8,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from chartlake.llm.jobs import BASE_KINDS, personal_data_report
-from chartlake.llm.personal_data import anchor_automaton, find_personal_data, find_spans, redact_personal_data
+from chartlake.llm.personal_data import (
+    PARSERS,
+    all_spans,
+    anchor_automaton,
+    find_personal_data,
+    find_spans,
+    redact_personal_data,
+)
 from tests.llm.corpus import assert_other_columns_kept, documents
 from tests.support import read_table
 
@@ -38,6 +45,7 @@ def plain_spans(text):
 @settings(max_examples=1500, deadline=None, database=None)
 def test_anchor_expansion_equals_leftmost_pattern_matching(text):
     assert find_spans(text, ANCHORS) == plain_spans(text)
+    assert [span[:3] for span in all_spans(text, ANCHORS) if not span[3]] == plain_spans(text)
 
 
 @pytest.mark.parametrize(
@@ -57,9 +65,24 @@ def test_schemes_and_cues_add_only_validated_spans(text, expected):
     assert [(kind, text[start:end]) for kind, start, end in find_spans(text, ANCHORS)] == expected
 
 
-@pytest.mark.parametrize("unit", ["1", "1.", "a@", "@a", "+1", "a", "token=", "http://", "iban "])
+@pytest.mark.parametrize("unit", ["1", "1.", "a@", "@a", "+1", "a", "token=", "http://", "iban ", "+1 0.0.0.0 "])
 def test_hostile_texts_take_linear_time(unit):
-    assert all(end <= 100_000 * len(unit) for _, _, end in find_spans(unit * 100_000, ANCHORS))
+    assert all(end <= 100_000 * len(unit) for _, _, end, _ in all_spans(unit * 100_000, ANCHORS))
+
+
+def test_numbers_that_stand_side_by_side_are_parted(spark, tmp_path):
+    redactions = {
+        "call +1 (555) 010-4477 203.0.113.250 now": "call [PHONE] [IP] now",
+        "4111111111111111 4111111111111112 5500005555555559": "[CARD] 4111111111111112 [CARD]",
+        "+44 20 7946 0958 4111111111111111": "[PHONE] [CARD]",
+        "10.0.0.1 4111 1111 1111 1111": "[IP] [CARD]",
+        "order 94111111111111111110 12": "order 94111111111111111110 12",
+    }
+    docs = documents(spark, enumerate(redactions))
+    assert [row.text for row in redact_personal_data(docs).orderBy("doc_id").collect()] == list(redactions.values())
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    report = personal_data_report(spark, str(tmp_path)).where("doc_id = 0").first()
+    assert (report.n_ip, report.n_phone, report.spans) == (1, 0, "ip:23:36,phone:5:22")
 
 
 def test_redaction_tags_finds_and_leaves_the_rest(spark):
@@ -71,7 +94,7 @@ def test_redaction_tags_finds_and_leaves_the_rest(spark):
     assert len(result) == 6 and {row.doc_id: row.text for row in result} == expected
     assert_other_columns_kept(result)
     spans = find_personal_data(docs).where("doc_id = 3").first().spans
-    assert list(map(tuple, spans)) == [("email", 2, 27), ("ip", 29, 37), ("phone", 2, 14)]
+    assert list(map(tuple, spans)) == [("email", 2, 27, False), ("ip", 29, 37, False), ("phone", 2, 14, False)]
     assert redact_personal_data(documents(spark, [])).collect() == []
 
 
@@ -82,5 +105,10 @@ def test_the_job_matches_brute_force(spark, generated):
     for row in report:
         spans = plain_spans(texts[row.doc_id])
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
-        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest() and row.spans.startswith(listed)
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+        reported = [(kind, int(start), int(end)) for kind, start, end in re.findall(r"(\w+):(\d+):(\d+)", row.spans)]
+        assert reported == sorted(reported, key=lambda span: (list(PARSERS).index(span[0]), span[1]))
+        assert [span for span in reported if span in spans] == spans
+        added = [(kind, texts[row.doc_id][start:end]) for kind, start, end in set(reported) - set(spans)]
+        assert all((kind, 0, len(found)) in plain_spans(found) for kind, found in added if kind in BASE_KINDS)
         assert all(row[f"n_{kind}"] == sum(span[0] == kind for span in spans) for kind in BASE_KINDS)
