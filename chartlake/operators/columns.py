@@ -65,3 +65,11 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows that the optimizer knows to be empty."""
     row = F.lit(None).cast(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
     return spark.range(1).select(row.alias("row")).select("row.*").limit(0)
+
+
+def unused_name(name: str, *tables: DataFrame) -> str:
+    """A lower-case name for a working column that none of the tables has, in any case."""
+    taken = {own.lower() for table in tables for own in table.columns}
+    while name in taken:
+        name += "_"
+    return name

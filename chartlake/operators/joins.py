@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_KEY_HASH = "_key_hash"
+from chartlake.operators.columns import unused_name
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -21,9 +21,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
     the start, where a shuffle would leave the rows in a handful of partitions.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    key_hash = F.xxhash64(*keys)
-    joined = rows.withColumn(_KEY_HASH, key_hash).join(table.withColumn(_KEY_HASH, key_hash), [*keys, _KEY_HASH], how)
-    return joined.drop(_KEY_HASH)
+    name, key_hash = unused_name("_key_hash", rows, table), F.xxhash64(*keys)
+    return rows.withColumn(name, key_hash).join(table.withColumn(name, key_hash), [*keys, name], how).drop(name)
 
 
 def merge_by_key(

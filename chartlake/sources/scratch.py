@@ -6,7 +6,7 @@ Everything that the library removes is removed here, and only what the running a
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -119,6 +119,19 @@ def iterate(rows: DataFrame, step: Callable[[DataFrame], DataFrame], until: Call
         rows, superseded = step(stored), folder
 
 
+def in_stages(rows: DataFrame, stages: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """`materialize` each stage's result for the next. Once it is written, the stage's input and working tables go."""
+    shared, superseded = shared_folder(rows.sparkSession), None
+    for stage in stages:
+        folder = temporary_folder(shared)
+        with scratch_scope():
+            rows = _written(stage(rows), folder)
+        if superseded is not None:
+            _remove(superseded)
+        superseded = folder
+    return rows
+
+
 def _written(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> DataFrame:
     rows.write.mode("append").partitionBy(*partition_by).parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
