@@ -28,6 +28,8 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _DIGITS = re.compile(r"[0-9]+")
 _THREE_MORE_PARTS = re.compile(r"(?:\.[0-9]+){3}")
 _DIGIT_GROUPS = re.compile(r"[0-9]+(?:[ -][0-9]+)*")
+# A card number as it is printed: four groups of four digits, the first in the range of the payment networks.
+_PRINTED_CARD = re.compile(r"(?:2[2-7]|[3-6][0-9])[0-9]{2}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9])")
 _DIALLED = re.compile(r"[0-9][ ().0-9-]*")
 _LOGIN = re.compile(r"[^\s/:@]+:[^\s/@]+(?=@)")
 _ACCOUNT_LEAD = re.compile(r"(?i: ?(?:number|no\.?|#))?[ :=#]{1,3}")
@@ -120,7 +122,9 @@ def _card(text: str, start: int, after: int, floor: int) -> Candidate:
 
 
 def _card_block(text: str, start: int, after: int, floor: int) -> Candidate:
-    """A card number written without separators, whatever digits stand beside it."""
+    """A card number as printed or without separators, whatever digits stand beside it, such as its expiry date."""
+    if (printed := _PRINTED_CARD.match(text, start)) and _is_card(_digits(printed[0])):
+        return *printed.span(), True
     block = _DIGITS.match(text, start)
     return *block.span(), _is_card(block[0])
 

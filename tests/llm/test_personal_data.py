@@ -77,6 +77,10 @@ def test_numbers_that_stand_side_by_side_are_parted(spark, tmp_path):
         "+44 20 7946 0958 4111111111111111": "[PHONE] [CARD]",
         "10.0.0.1 4111 1111 1111 1111": "[IP] [CARD]",
         "order 94111111111111111110 12": "order 94111111111111111110 12",
+        "card 4111 1111 1111 1111 12/29": "card [CARD] 12/29",
+        "item 7 5500-0055-5555-5559 4111 1111 1111 1111 123": "item 7 [CARD] [CARD] 123",
+        "card 4111 1111 1111 1112 12/29": "card 4111 1111 1111 1112 12/29",
+        "in 2001 2002 2003 2008 2009 2010": "in 2001 2002 2003 2008 2009 2010",
     }
     docs = documents(spark, enumerate(redactions))
     assert [row.text for row in redact_personal_data(docs).orderBy("doc_id").collect()] == list(redactions.values())
