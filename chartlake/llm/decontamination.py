@@ -12,7 +12,8 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.llm.documents import ROW_KEY, row_key, unused_name, whole_text, with_facts
+from chartlake.llm.documents import ROW_KEY, row_key, whole_text, with_facts
+from chartlake.operators.columns import unused_name
 from chartlake.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 64 << 20
@@ -40,7 +41,7 @@ def find_contamination(
     listed. Repeated items count once, repeated documents get the same result, and an empty benchmark
     leaves all documents clean. A benchmark beyond `max_broadcast_bytes` is scanned for in several passes.
     """
-    facts = unused_name(docs, "_hits")
+    facts = unused_name("_hits", docs)
     counted = docs.withColumn("n_words", F.regexp_count(whole_text(), F.lit(_WORD)).cast("long"))
     hits = _document_hits(docs, benchmark, window, max_broadcast_bytes)
     n_hit, item_ids = F.coalesce(F.col(facts)["n_hit"], F.lit(0)), F.col(facts)["item_ids"]
@@ -55,7 +56,7 @@ def find_contamination(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, min_percent: int = 5) -> DataFrame:
     """The rows, unchanged, that `find_contamination` does not call contaminated."""
-    key = unused_name(docs, "_key")
+    key = unused_name("_key", docs)
     hits = _document_hits(docs, benchmark, window, MAX_BROADCAST_BYTES)
     rejected = hits.where(_is_contaminated(F.col("n_hit"), F.col("n_words"), min_percent))
     keys = materialize(rejected.select(F.col(ROW_KEY).alias(key)))
@@ -64,7 +65,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, m
 
 def remove_contaminated_spans(docs: DataFrame, benchmark: DataFrame, window: int = 13) -> DataFrame:
     """All rows, with every hit word and the gap after it cut from `text`. Texts without a hit are unchanged."""
-    facts = unused_name(docs, "_hits")
+    facts = unused_name("_hits", docs)
     spans = F.col(facts)["hit_spans"]
 
     def kept(words: Column) -> Column:

@@ -4,9 +4,14 @@ A table of documents has an integer `doc_id` and a string `text`. Either may be
 repeat. Other columns may have any name; an operator replaces those that it returns itself.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartlake.operators.columns import unused_name
+from chartlake.operators.joins import lookup
 from chartlake.sources.scratch import materialize
 
 ROW_KEY = "row_key"
@@ -35,24 +40,16 @@ def doc_id_of(key: Column) -> Column:
     return F.nullif(key["doc"], F.lit(_NO_ID))
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that is not among those of `rows`."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def with_facts(docs: DataFrame, facts: DataFrame, name: str) -> DataFrame:
     """Add the struct column `name`: the row of `facts` that has the document's `ROW_KEY`, or null."""
-    key = unused_name(docs, f"{name}_key")
+    key = unused_name(f"{name}_key", docs)
     packed = facts.select(F.col(ROW_KEY).alias(key), F.struct(*facts.drop(ROW_KEY).columns).alias(name))
-    return docs.withColumn(key, row_key()).join(packed, key, "left").drop(key)
+    return lookup(docs.withColumn(key, row_key()), packed, key).drop(key)
 
 
 def with_fields(rows: DataFrame, struct: Column, *names: str) -> DataFrame:
     """Compute a struct once per row and set its named fields as columns."""
-    packed = unused_name(rows, "_fields")
+    packed = unused_name("_fields", rows)
     return rows.withColumn(packed, struct).withColumns({name: F.col(packed)[name] for name in names}).drop(packed)
 
 
@@ -67,12 +64,18 @@ def each_copy(counted: DataFrame) -> DataFrame:
     return dealt.withColumn("copy", F.explode(F.sequence("copy", last))).drop("count")
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have the plans made inside the block free their shuffle files as soon as they have run."""
+    previous = spark.conf.get(_FREE_SHUFFLE_FILES)
+    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLE_FILES, previous)
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """`materialize` a step that shuffles much, and free its shuffle files as soon as the table is written."""
-    settings = rows.sparkSession.conf
-    previous = settings.get(_FREE_SHUFFLE_FILES)
-    settings.set(_FREE_SHUFFLE_FILES, "true")
-    try:
+    with freeing_shuffles(rows.sparkSession):
         return materialize(rows.select("*"))
-    finally:
-        settings.set(_FREE_SHUFFLE_FILES, previous)

@@ -19,7 +19,8 @@ from xxhash import xxh64_intdigest
 
 from chartlake.llm.batches import text_function
 from chartlake.llm.bk_trees import BKForest
-from chartlake.llm.documents import ROW_KEY, doc_id_of, row_key, unused_name
+from chartlake.llm.documents import ROW_KEY, doc_id_of, row_key
+from chartlake.operators.columns import unused_name
 from chartlake.operators.components import component_roots
 from chartlake.operators.joins import lookup
 from chartlake.sources.scratch import materialize
@@ -66,7 +67,7 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Keep one row, with all its columns, of each of the `near_duplicate_groups`: the first in corpus order."""
-    prints, key = _fingerprinted(docs, shingle_words), unused_name(docs, "_key")
+    prints, key = _fingerprinted(docs, shingle_words), unused_name("_key", docs)
     leaders = _leaders(_group_members(prints, max_distance, SHARD_SIZE)).withColumnRenamed("leader", ROW_KEY)
     counted = prints.groupBy(ROW_KEY).count().join(leaders, ROW_KEY, "left")
     leads = F.col("root").isNotNull()

@@ -9,6 +9,7 @@ Hashes only route: matches are decided on the words themselves.
 
 A very common anchor is spread over several shards. Each passes on only the windows that are its
 first of their kind, and these meet again by their own hash, so no shard grows with a hot passage.
+Copies of a whole row would all go to the same shard, so only one of them is sent.
 """
 
 from collections.abc import Iterator
@@ -24,14 +25,16 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from chartlake.llm.batches import list_array, ranges, slices
-from chartlake.llm.documents import ROW_KEY, row_key, stored, unused_name, whole_text, with_facts, with_fields
+from chartlake.llm.documents import ROW_KEY, row_key, stored, whole_text, with_facts, with_fields
 from chartlake.llm.fm_index import NOWHERE, SEPARATOR, FMIndex
+from chartlake.operators.columns import unused_name
 from chartlake.sources.scratch import materialize
 
 SHARD_PASSAGES = 32768
 
 _MAX_WINDOWS_PER_PASSAGE = 64
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_ROW = ["doc", "version"]
 _PLACE = "doc long, version long, start int"
 _ANCHORS = f"{_PLACE}, n_windows int, sightings int, anchor long"
 _PASSAGES = f"{_PLACE}, sightings int, anchor long, salts long, words binary"
@@ -50,7 +53,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, shard_passages: int = SHAR
     """
     intervals = repeated_intervals(docs, window, shard_passages)
     found = intervals.groupBy(ROW_KEY).agg(F.collect_list(F.struct("start", "end")).alias("intervals"))
-    facts = unused_name(docs, "_repeats")
+    facts = unused_name("_repeats", docs)
     cut = F.arrow_udf(_cut_texts, _CUT)(F.col("text").cast("binary"), F.col(facts)["intervals"])
     cleaned = with_fields(with_facts(docs, found, facts), cut, "text", "n_words", "n_removed", "removed")
     return cleaned.withColumn("text", F.col("text").cast("string")).drop(facts)
@@ -69,7 +72,9 @@ def repeated_intervals(docs: DataFrame, window: int = 20, shard_passages: int =
     per_salt = shard_passages // 4
     wanted = anchors.join(shared, "anchor").withColumn("salts", F.ceil(F.col("copies") / per_salt))
     plan = F.collect_set(F.struct("start", "n_windows", "sightings", "anchor", "salts")).alias("plan")
-    planned = texts.join(stored(wanted.groupBy("doc", "version").agg(plan)).hint("merge"), ["doc", "version"])
+    plans = stored(wanted.groupBy(*_ROW).agg(plan, F.count("*").alias("n_wanted")))
+    repeated_rows = plans.where(F.col("n_wanted") > F.size("plan")).select(*_ROW)
+    planned = _once_each(texts, repeated_rows).join(plans.drop("n_wanted").hint("merge"), _ROW)
     passages = planned.mapInArrow(partial(_cut_passages, window=window), _PASSAGES)
 
     levels = [_search(passages, ceil(n_passages / shard_passages), window)]
@@ -83,6 +88,14 @@ def repeated_intervals(docs: DataFrame, window: int = 20, shard_passages: int =
     return repeats.select(F.struct("doc", "version").alias(ROW_KEY), "start", "end")
 
 
+def _once_each(texts: DataFrame, repeated_rows: DataFrame) -> DataFrame:
+    """The texts, with one copy of each of the `repeated_rows`. Each task merges its own copies before the shuffle."""
+    if (listed := materialize(repeated_rows)).isEmpty():
+        return texts
+    merged = texts.join(listed, _ROW, "left_semi").dropDuplicates(_ROW)
+    return texts.join(listed, _ROW, "left_anti").unionByName(merged)
+
+
 def _search(passages: DataFrame, n_shards: int, window: int) -> DataFrame:
     salt = F.pmod(F.xxhash64("doc", "version", "start"), "salts")
     sharded = passages.withColumn("shard", F.pmod(F.xxhash64("anchor", salt), F.lit(max(n_shards, 1))))
@@ -143,8 +156,6 @@ def _cut_passages(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
 def _search_shard(shard: pa.Table, window: int) -> pa.Table:
     """A shard's repeated intervals, and with their `words` those windows that another shard may yet find repeated."""
     shard = shard.sort_by([("doc", "ascending"), ("version", "ascending"), ("start", "ascending")])
-    places = np.stack([shard[name].to_numpy() for name in ("doc", "version", "start")])
-    shard = shard.filter(np.concatenate([[True], (places[:, 1:] != places[:, :-1]).any(axis=0)]))
     passage, offset, repeated = _repeated_windows(shard, window)
 
     opens = repeated & ((offset == 0) | ~np.roll(repeated, 1))

@@ -11,7 +11,10 @@ from chartlake.llm.jobs import expected_sql
 from tests.support import assert_same_rows
 
 # Names that the operators use for results or for their own work, and one that needs quoting.
-CLASHING = ("row_key", "_key", "_hits", "_hits_key", "_repeats", "_fields", "words", "shard", "label", "start", "a.b")
+CLASHING = (
+    "row_key", "_key", "_key_hash", "_hits", "_hits_key", "_repeats", "_fields", "words", "shard", "label",
+    "start", "a.b",
+)
 
 
 def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:

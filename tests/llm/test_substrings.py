@@ -6,9 +6,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from chartlake.llm import substrings
 from chartlake.llm.fm_index import NOWHERE, FMIndex, WaveletTree
 from chartlake.llm.jobs import repeated_passages
-from chartlake.llm.substrings import remove_repeats
+from chartlake.llm.substrings import remove_repeats, repeated_intervals
 from tests.llm.corpus import assert_matches_sql, assert_other_columns_kept, documents, prose
 
 separated_texts = st.lists(st.lists(st.integers(1, 4), max_size=25), min_size=1, max_size=5).map(
@@ -73,6 +74,21 @@ def test_odd_rows_have_defined_results(spark):
     assert_other_columns_kept(result)
 
 
+def test_a_row_repeated_whole_reaches_the_shards_once(spark, monkeypatch):
+    rows, search, sent = [(1, prose(1, 60)), (3, f"x {prose(2, 40)}")], substrings._search, []
+
+    def counting(passages, *options):
+        sent.append(passages.groupBy("doc", "version", "start").count().agg({"count": "max"}).first()[0])
+        return search(passages, *options)
+
+    monkeypatch.setattr(substrings, "_search", counting)
+    intervals = repeated_intervals(documents(spark, rows + 500 * [(2, prose(2, 40))])).collect()
+    assert sent == [1]
+    assert {(row.row_key.doc, at) for row in intervals for at in range(row.start, row.end)} == {
+        (3, at) for at in range(1, 41)
+    }
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
