@@ -5,17 +5,20 @@ A null text counts as empty, an empty table passes through every stage, and the
 stages call state their results for repeated rows and ties.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.llm.decontamination import drop_contaminated
-from chartlake.llm.documents import stored
+from chartlake.llm.documents import freeing_shuffles
 from chartlake.llm.jobs import read_table, toxicity_model
 from chartlake.llm.packing import pack_documents
 from chartlake.llm.personal_data import redact_personal_data
 from chartlake.llm.simhash import drop_near_duplicates
 from chartlake.llm.tokenizer import Vocabulary
 from chartlake.llm.toxicity import drop_toxic
+from chartlake.sources.scratch import in_stages
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -56,8 +59,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`. Each result is written to the shared folder and read from there."""
-    docs = read_table(spark, data_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, data_dir))
-    return docs
+    """Apply the stages to the folder's `documents`.
+
+    Each result is written to the shared folder and read from there. It is removed once the next is
+    written, so that the folder never holds the corpus more than twice.
+    """
+    stages = [partial(stage, spark, data_dir=data_dir) for _, stage in STAGES]
+    with freeing_shuffles(spark):
+        return in_stages(read_table(spark, data_dir, "documents"), stages)
