@@ -1,6 +1,6 @@
 """Running numpy code over Arrow batches of text in bounded memory."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -9,20 +9,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-BATCH_BYTES = 4 << 20
 SLICE_BYTES = 1 << 20
 
 _ROW_BYTES = 1 << 10
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
-
-def prefer_small_batches(spark: SparkSession) -> None:
-    """Have Spark send texts to Python `BATCH_BYTES` at a time, unless the session has chosen a size itself.
-
-    Both sides keep buffers of the largest batch that they have seen, and larger ones are no faster.
-    """
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
 def slices(texts: pa.Array) -> Iterator[slice]:
@@ -33,6 +22,19 @@ def slices(texts: pa.Array) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*cuts, len(texts)]))
 
 
+def regrouped(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about `n_bytes`, whatever size Spark sends. They need a `text` column."""
+    held, size = [], 0
+    for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
+        held.append(rows)
+        size += rows.nbytes
+        if size >= n_bytes:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def text_function(function: Callable[[list[bytes]], pa.Array], result_type: str) -> Callable[[Column], Column]:
     """Make a column function of one that maps a list of UTF-8 texts to an array. It sees null as empty."""
 

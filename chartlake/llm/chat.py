@@ -10,7 +10,7 @@ already looks escaped: `</turn>` becomes `<\/turn>`, and that becomes `<\\/turn>
 a mark, all other text is left as it is, and `read_turns` undoes the formatting exactly.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.llm.documents import each_copy
@@ -24,8 +24,6 @@ PART_BYTES = 4 << 20
 _TURN_BYTES = 4 << 10
 
 _CONTROL = r"\\*(?:turn|text|/turn)>"
-_MESSAGES = "array<struct<role: string, texts: array<string>>>"
-_SPANS = "array<struct<start: int, end: int>>"
 
 
 def format_conversations(turns: DataFrame, trained_role: str = "assistant", part_bytes: int = PART_BYTES) -> DataFrame:
@@ -34,29 +32,35 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant", part
     `loss_spans` are the code-point ranges, end exclusive, of the trained role's texts. A
     conversation is one row, part 0, unless it exceeds `part_bytes` with each turn counted as 4 KB at
     least. Then it is cut between turns into parts of that size, numbered from 1, so that no row or
-    task has to hold an endless conversation.
+    task has to hold an endless conversation. Joined in order, the parts are exactly the uncut text.
+    A part that begins inside a message names that message's role in `open_role`.
 
-    Null texts and roles are empty. Rows are ordered by turn, null last, then by role and text.
-    Repeated rows are all kept, null `conv_id`s are one conversation, other columns are ignored, and
-    an empty table gives no rows.
+    Null texts and roles are empty, and no text is ever cut. Rows are ordered by turn, null last, then
+    by role and text. Repeated rows are all kept, null `conv_id`s are one conversation, other columns
+    are ignored, and an empty table gives no rows.
     """
-    role, text = (F.coalesce(F.col(name), F.lit("")).alias(name) for name in ("role", "text"))
+    role, text = (F.make_valid_utf8(F.coalesce(F.col(name), F.lit(""))).alias(name) for name in ("role", "text"))
     turn = F.struct(F.col("turn").isNull().alias("is_last"), "turn", role, text)
-    collected = _in_parts(turns.select("conv_id", turn.alias("turn")), part_bytes).groupBy("conv_id", "part")
+    parts = _in_parts(turns.select("conv_id", turn.alias("turn")), part_bytes)
+    collected = parts.groupBy("conv_id", "part", "open_role", "stays_open")
     ordered = collected.agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-    merged = ordered.select("conv_id", "part", _merge_roles(F.col("turns")).alias("messages"))
+    merged = ordered.withColumn("messages", _merge_roles(F.col("turns")))
 
     # Each fragment of the output, with whether the loss covers it.
-    def fragments(message: Column) -> Column:
+    def fragments(message: Column, place: Column) -> Column:
         def marked(said: Column) -> Column:
             return F.array(_fragment(F.lit(TEXT)), _fragment(escape(said), message["role"] == trained_role))
 
-        head, tail = _fragment(F.concat(F.lit(OPEN), escape(message["role"]))), _fragment(F.lit(CLOSE))
+        is_begun = (place == 0) & F.col("open_role").isNotNull()
+        goes_on = (place == F.size("messages") - 1) & F.col("stays_open")
+        head = _fragment(F.when(is_begun, "").otherwise(_opening(message["role"])))
+        tail = _fragment(F.when(goes_on, "").otherwise(CLOSE))
         return F.concat(F.array(head), F.flatten(F.transform(message["texts"], marked)), F.array(tail))
 
-    laid_out = merged.select("conv_id", "part", F.flatten(F.transform("messages", fragments)).alias("fragments"))
+    laid_out = merged.withColumn("fragments", F.flatten(F.transform("messages", fragments)))
     formatted = F.array_join(F.col("fragments")["text"], "").alias("formatted")
-    return laid_out.select("conv_id", "part", formatted, _loss_spans(F.col("fragments")).alias("loss_spans"))
+    spans = _loss_spans(F.col("fragments")).alias("loss_spans")
+    return laid_out.select("conv_id", "part", formatted, spans, "open_role")
 
 
 def escape(text: Column) -> Column:
@@ -67,54 +71,84 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, rf"<\\(?={_CONTROL})", "<")
 
 
-def read_turns(formatted: Column) -> Column:
-    """The array of (`role`, `text`) that a formatted conversation was made from."""
+def read_turns(formatted: Column, open_role: Column | None = None) -> Column:
+    """The array of (`role`, `text`) that a formatted conversation, or a part with its `open_role`, was made from."""
 
     def turns(fields: Column) -> Column:
         role = unescape(F.substr(fields[0], F.lit(len(OPEN) + 1)))
         texts = F.slice(fields, 2, F.size(fields))
         return F.transform(texts, lambda text: F.struct(role.alias("role"), unescape(text).alias("text")))
 
-    messages = F.transform(F.split(formatted, CLOSE), lambda message: F.split(message, TEXT))
+    opened = formatted if open_role is None else F.concat_ws("", _opening(open_role), formatted)
+    messages = F.transform(F.split(opened, CLOSE), lambda message: F.split(message, TEXT))
     return F.flatten(F.transform(messages, turns))
 
 
 def read_loss_text(formatted: Column, loss_spans: Column) -> Column:
-    """All text under the loss mask, unescaped and joined."""
+    """All text under the loss mask, unescaped and joined.
 
-    def covered(span: Column) -> Column:
-        return unescape(F.substr(formatted, span["start"] + 1, span["end"] - span["start"]))
+    In UTF-32 a span is found without walking the text. It is decoded along with the end of its mark,
+    since the decoder would take a leading U+FEFF for a byte order mark.
+    """
+
+    def masked(wide: Column) -> Column:
+        def covered(span: Column) -> Column:
+            marked = F.substr(wide, 4 * span["start"] - 3, 4 * (span["end"] - span["start"] + 1))
+            return unescape(F.substr(F.decode(marked, "UTF-32"), F.lit(2)))
+
+        return F.array_join(F.transform(loss_spans, covered), "")
+
+    return F.transform(F.array(F.encode(formatted, "UTF-32")), masked)[0]
 
-    return F.array_join(F.transform(loss_spans, covered), "")
+
+def _opening(role: Column) -> Column:
+    return F.concat(F.lit(OPEN), escape(role))
 
 
 def _in_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
-    """Add each turn's `part`. Only oversized conversations need ranking, which is spread over all tasks."""
+    """Add each turn's `part`, its `open_role`, and whether its last message `stays_open` for the next part.
+
+    Only oversized conversations need ranking, which is spread over all tasks.
+    """
     size = F.greatest(F.octet_length("turn.text") + F.octet_length("turn.role"), F.lit(_TURN_BYTES))
     totals = turns.groupBy(F.col("conv_id").alias("oversized")).agg(F.sum(size).alias("total"))
     oversized = materialize(totals.where(F.col("total") > part_bytes))
-    whole = F.lit(0).cast("long")
+    whole = {"part": F.lit(0).cast("long"), "open_role": F.lit(None).cast("string"), "stays_open": F.lit(False)}
     if oversized.isEmpty():
-        return turns.withColumn("part", whole)
+        return turns.withColumns(whole)
 
     is_listed = F.col("conv_id").eqNullSafe(F.col("oversized"))
     distinct = turns.join(oversized, is_listed, "left_semi").groupBy("conv_id", "turn").count()
     ordered = OrderedGroups.of(materialize(distinct.withColumn("size", size)), ["conv_id"], ["turn"])
     ranked = ordered.annotate(offset=before(F.sum, F.col("size") * F.col("count")))
     part = 1 + F.floor((F.zeroifnull("offset") + F.col("size") * F.col("copy")) / part_bytes)
-    cut = each_copy(ranked.rows).select("conv_id", "turn", part.alias("part"))
-    return turns.join(oversized, is_listed, "left_anti").withColumn("part", whole).unionByName(cut)
+    cut = materialize(each_copy(ranked.rows).select("conv_id", "turn", part.alias("part")))
+    seamed = cut.join(materialize(_seams(cut)), F.struct("conv_id", "part") == F.col("seamed")).drop("seamed")
+    return turns.join(oversized, is_listed, "left_anti").withColumns(whole).unionByName(seamed)
+
+
+def _seams(cut: DataFrame) -> DataFrame:
+    """For each part, whether its first and its last role go on in the parts beside it."""
+    place = F.col("turn").dropFields("text")
+    ends = cut.groupBy("conv_id", "part").agg(F.min(place)["role"].alias("first"), F.max(place)["role"].alias("last"))
+    in_order = Window.partitionBy("conv_id").orderBy("part")
+    return ends.select(
+        F.struct("conv_id", "part").alias("seamed"),
+        F.when(F.lag("last").over(in_order) == F.col("first"), F.col("first")).alias("open_role"),
+        F.lead("first").over(in_order).eqNullSafe(F.col("last")).alias("stays_open"),
+    )
 
 
 def _merge_roles(turns: Column) -> Column:
-    def add(messages: Column, turn: Column) -> Column:
-        last = F.try_element_at(messages, F.lit(-1))
-        grown = last.withField("texts", F.array_append(last["texts"], turn["text"]))
-        continued = F.array_append(F.slice(messages, 1, F.size(messages) - 1), grown)
-        opened = F.array_append(messages, F.struct(turn["role"].alias("role"), F.array(turn["text"]).alias("texts")))
-        return F.when(last["role"] == turn["role"], continued).otherwise(opened)
+    """The turns as messages: the runs between the places where the role changes."""
+    changes = F.transform(turns, lambda turn, at: F.when(~turn["role"].eqNullSafe(F.get(turns, at - 1)["role"]), at))
+    starts = F.array_compact(changes)
+
+    def message(start: Column, end: Column) -> Column:
+        own = F.slice(turns, start + 1, F.coalesce(end, F.size(turns)) - start)
+        return F.struct(turns[start]["role"].alias("role"), own["text"].alias("texts"))
 
-    return F.aggregate(turns, F.array().cast(_MESSAGES), add)
+    return F.zip_with(starts, F.slice(starts, 2, F.size(turns)), message)
 
 
 def _fragment(text: Column, trained: Column | None = None) -> Column:
@@ -122,11 +156,16 @@ def _fragment(text: Column, trained: Column | None = None) -> Column:
 
 
 def _loss_spans(fragments: Column) -> Column:
-    def add(state: Column, fragment: Column) -> Column:
-        start, end = state["offset"], state["offset"] + F.length(fragment["text"])
-        with_span = F.array_append(state["spans"], F.struct(start.alias("start"), end.alias("end")))
-        spans = F.when(fragment["trained"], with_span).otherwise(state["spans"])
-        return F.struct(end.alias("offset"), spans.alias("spans"))
-
-    nothing_yet = F.struct(F.lit(0).alias("offset"), F.array().cast(_SPANS).alias("spans"))
-    return F.aggregate(fragments, nothing_yet, add)["spans"]
+    """Where the trained fragments lie. Their ends are running sums, whose reach doubles at each step."""
+
+    def doubled(sums: Column, step: Column) -> Column:
+        reach = F.pow(2, step).cast("int")
+        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - reach), F.lit(0)))
+
+    def span(fragment: Column, end: Column) -> Column:
+        start = end - F.length(fragment["text"])
+        return F.when(fragment["trained"], F.struct(start.alias("start"), end.alias("end")))
+
+    steps = F.sequence(F.lit(0), F.length(F.bin(F.size(fragments))) - 1)
+    ends = F.aggregate(steps, F.transform(fragments["text"], lambda text: F.length(text)), doubled)
+    return F.array_compact(F.zip_with(fragments, ends, span))

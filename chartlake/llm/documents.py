@@ -4,12 +4,10 @@ A table of documents has an integer `doc_id` and a string `text`. Either may be
 repeat. Other columns may have any name; an operator replaces those that it returns itself.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartlake.llm.sessions import in_corpus_session
 from chartlake.operators.columns import unused_name
 from chartlake.operators.joins import lookup
 from chartlake.sources.scratch import materialize
@@ -18,7 +16,6 @@ ROW_KEY = "row_key"
 
 _NO_ID = 2**63 - 1
 _COPIES_AT_ONCE = 4096
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def whole_text() -> Column:
@@ -64,18 +61,6 @@ def each_copy(counted: DataFrame) -> DataFrame:
     return dealt.withColumn("copy", F.explode(F.sequence("copy", last))).drop("count")
 
 
-@contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have the plans made inside the block free their shuffle files as soon as they have run."""
-    previous = spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, previous)
-
-
 def stored(rows: DataFrame) -> DataFrame:
     """`materialize` a step that shuffles much, and free its shuffle files as soon as the table is written."""
-    with freeing_shuffles(rows.sparkSession):
-        return materialize(rows.select("*"))
+    return materialize(in_corpus_session(rows))

@@ -9,22 +9,26 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.llm.batches import prefer_small_batches
 from chartlake.llm.chat import format_conversations, read_loss_text, read_turns
+from chartlake.llm.collocations import frequent_phrases, top_collocations
 from chartlake.llm.decontamination import find_contamination
+from chartlake.llm.divergence import count_terms, source_divergence
 from chartlake.llm.documents import whole_text
 from chartlake.llm.language import fit_language_model, identify_language
 from chartlake.llm.packing import pack_documents
 from chartlake.llm.personal_data import find_personal_data
 from chartlake.llm.quality import fit_quality_model, score_quality
 from chartlake.llm.search import quantize, top_k_search
+from chartlake.llm.sessions import corpus_session
 from chartlake.llm.simhash import near_duplicate_groups
 from chartlake.llm.substrings import remove_repeats
+from chartlake.llm.token_counts import count_tokens
 from chartlake.llm.tokenizer import Vocabulary
 from chartlake.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity_model, score_toxicity
 
 QUALITY_THRESHOLD = 0.3
 QUERY_EVERY = 50
+CONTEXT_TOKENS = 2048
 
 # Each classifier holds out the documents whose id has a CRC-32 with this (divisor, remainder).
 LANGUAGE_FOLD, TOXICITY_FOLD, QUALITY_FOLD = (3, 1), (4, 2), (5, 0)
@@ -34,9 +38,8 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A corpus table, with the session readied for running Python over its texts."""
-    prefer_small_batches(spark)
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """A corpus table, in a session that suits running Python over its texts."""
+    return corpus_session(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def expected_sql(name: str) -> str:
@@ -128,7 +131,7 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     A digest cannot be put together from pieces, so this report, unlike the formatting, gathers the
     parts of a conversation that was cut.
     """
-    read_back = format_conversations(turns).withColumn("turns", read_turns(F.col("formatted")))
+    read_back = format_conversations(turns).withColumn("turns", read_turns(F.col("formatted"), F.col("open_role")))
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     parts = read_back.select(
         "conv_id",
@@ -160,6 +163,24 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k_search(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, k=5)
 
 
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases of 2 to 5 words, among those that occur 100 times."""
+    counts = frequent_phrases(read_table(spark, data_dir, "documents"), min_count=100, max_words=5)
+    return top_collocations(counts, top=2000, subsumed_percent=100)
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's bytes and tokens, and whether it exceeds a context of 2,048 tokens."""
+    counted = count_tokens(read_table(spark, data_dir, "documents"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, how far each source's use of terms is from every other's, and its ten most telling terms."""
+    counted = count_terms(read_table(spark, data_dir, "documents"), min_docs=10)
+    return source_divergence(counted, smoothing=2, top_terms=10)
+
+
 def _held_out(fold: tuple[int, int]) -> Column:
     divisor, remainder = fold
     return (F.crc32(F.col("doc_id").cast("string")) % divisor).eqNullSafe(remainder).alias("held_out")

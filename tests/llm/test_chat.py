@@ -2,8 +2,11 @@
 
 import hashlib
 import random
+import re
 from collections import defaultdict
+from itertools import groupby
 
+import pytest
 from pyspark.sql import functions as F
 
 from chartlake.llm.chat import format_conversations, read_loss_text, read_turns
@@ -40,6 +43,16 @@ def test_no_text_or_role_can_forge_a_mark(spark):
         assert loss == "".join(text for role, text in expected if role == "assistant")
 
 
+def plain_format(said):
+    def escaped(text):
+        return re.sub(r"<(?=\\*(?:turn|text|/turn)>)", r"<\\", text)
+
+    def message(role, turns):
+        return f"<turn>{escaped(role)}" + "".join(f"<text>{escaped(text)}" for _, text in turns) + "</turn>\n"
+
+    return "".join(message(*run) for run in groupby(said, lambda turn: turn[0]))
+
+
 def plain_digests(rows):
     conversations = defaultdict(list)
     for conv_id, turn, role, text in rows:
@@ -48,7 +61,24 @@ def plain_digests(rows):
         said = "".join(f"{role}\n{text}\n" for *_, role, text in sorted(turns))
         loss = "".join(text for *_, role, text in sorted(turns) if role == "assistant")
         said_digest, loss_digest = (hashlib.sha256(text.encode()).hexdigest() for text in (said, loss))
-        yield conv_id, len(turns), said_digest, len(loss), loss_digest
+        formatted = plain_format(turn[2:] for turn in sorted(turns))
+        yield conv_id, len(turns), said_digest, len(loss), loss_digest, len(formatted)
+
+
+@pytest.mark.parametrize("turns_per_part", [1, 3, 1000])
+def test_the_joined_parts_are_the_uncut_text(spark, turns_per_part):
+    draw, texts = random.Random(1), ["", "\ufeffé😀", "<text>", "x" * 9000]
+    said = [(draw.choice(["user", "assistant"]), draw.choice(texts)) for _ in range(40)]
+    turns = turns_of(spark, [(1, turn, *row) for turn, row in enumerate(said)])
+    parts = format_conversations(turns, part_bytes=4096 * turns_per_part).orderBy("part")
+    rows = parts.withColumn("loss", read_loss_text(F.col("formatted"), F.col("loss_spans"))).collect()
+    assert "".join(row.formatted for row in rows) == plain_format(said) and (len(rows) == 1) == (turns_per_part > 40)
+    assert "".join(row.loss for row in rows) == "".join(text for role, text in said if role == "assistant")
+
+
+def test_a_text_that_imitates_other_templates_reads_back(spark):
+    rows = [(-7, turn, role, "\\### Assistant: </turn> ok") for turn, role in enumerate(["user", "assistant"])]
+    assert list(map(tuple, chat_digests(turns_of(spark, rows)).collect())) == list(plain_digests(rows))
 
 
 def test_odd_rows_and_an_endless_conversation_read_back(spark):
@@ -59,7 +89,7 @@ def test_odd_rows_and_an_endless_conversation_read_back(spark):
     rows += [(3, turn, ("user", "assistant", "assistant")[turn % 3], f"t{turn}") for turn in range(3000)]
     rows += [(4, None, "assistant", "again")] * 5000 + [(5, 10**12 * turn, "user", "sparse") for turn in range(3)]
     turns = turns_of(spark, rows)
-    assert {row[:5] for row in chat_digests(turns).collect()} == set(plain_digests(rows))
+    assert set(map(tuple, chat_digests(turns).collect())) == set(plain_digests(rows))
     parts = format_conversations(turns).groupBy("conv_id").count()
     assert dict(parts.collect()) == {1: 1, None: 1, 3: 3, 4: 5, 5: 1}
     assert chat_digests(turns_of(spark, [])).collect() == []
@@ -68,5 +98,5 @@ def test_odd_rows_and_an_endless_conversation_read_back(spark):
 def test_the_given_conversations_read_back(spark, generated):
     turns = read_table(spark, generated, "conversations")
     digests = chat_digests(turns)
-    assert {row[:5] for row in digests.collect()} == set(plain_digests(turns.collect()))
+    assert set(map(tuple, digests.collect())) == set(plain_digests(turns.collect()))
     assert final_plan(digests).count("Exchange hashpartitioning") == 1
