@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences: drop what is toxic, copied or contaminated, redact, and pack.
 
 Each stage takes `(spark, docs, data_dir)`. All but the last return the columns that they were given.
-A null text counts as empty, an empty table passes through every stage, and the operators that the
-stages call state their results for repeated rows and ties.
+In every stage a null text counts as empty, a text of any length is processed whole, an empty table
+passes through, and further columns may have any name. The caller's session is left as it is.
 """
 
 from functools import partial
@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.llm.decontamination import drop_contaminated
-from chartlake.llm.documents import freeing_shuffles
 from chartlake.llm.jobs import read_table, toxicity_model
 from chartlake.llm.packing import pack_documents
 from chartlake.llm.personal_data import redact_personal_data
+from chartlake.llm.sessions import in_corpus_session
 from chartlake.llm.simhash import drop_near_duplicates
 from chartlake.llm.tokenizer import Vocabulary
 from chartlake.llm.toxicity import drop_toxic
@@ -22,31 +22,48 @@ from chartlake.sources.scratch import in_stages
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that a model learned from the folder's `labels` rejects."""
+    """Drop the documents that a model learned from the folder's `labels` rejects.
+
+    Each row is judged by its text alone, so repeated rows share their fate and a null id does not matter.
+    """
+    docs = in_corpus_session(docs)
     return drop_toxic(docs, toxicity_model(docs, read_table(spark, data_dir, "labels")))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    A null id comes last, a repeated row stays once, and texts without words are one group.
+    """
+    return drop_near_duplicates(in_corpus_session(docs), shingle_words=3, max_distance=3)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that have 5% of their words or more in 13-word windows of the folder's `benchmark`."""
-    return drop_contaminated(docs, read_table(spark, data_dir, "benchmark"), window=13, min_percent=5)
+    """Drop the documents that have 5% of their words or more in 13-word windows of the folder's `benchmark`.
+
+    Repeated rows share their fate, and texts without words stay.
+    """
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return drop_contaminated(in_corpus_session(docs), benchmark, window=13, min_percent=5)
 
 
 def redact(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal data by tags, and bring `n_chars` up to date if there is such a column."""
-    redacted = redact_personal_data(docs)
+    """Replace personal data by tags, and bring `n_chars` up to date if there is such a column.
+
+    Every row stays, repeated ones too, and a null text stays null.
+    """
+    redacted = redact_personal_data(in_corpus_session(docs))
     if "n_chars" not in docs.columns:
         return redacted
     return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenize the documents and pack them into sequences."""
-    return pack_documents(docs, Vocabulary.load())
+    """Tokenize the documents and pack them into sequences.
+
+    Repeated rows are each packed, an empty text is its end mark alone, and a long one is cut into pieces.
+    """
+    return pack_documents(in_corpus_session(docs), Vocabulary.load())
 
 
 STAGES = [
@@ -65,5 +82,4 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     written, so that the folder never holds the corpus more than twice.
     """
     stages = [partial(stage, spark, data_dir=data_dir) for _, stage in STAGES]
-    with freeing_shuffles(spark):
-        return in_stages(read_table(spark, data_dir, "documents"), stages)
+    return in_stages(read_table(spark, data_dir, "documents"), stages)
