@@ -1,38 +1,53 @@
 """Exact top-k inner-product search by block-max pruning (Mallia, Suel and Tonellotto, SIGIR 2024).
 
-A term is one dimension with one sign. A shard's vectors are ordered so that similar ones are
-adjacent, and cut into blocks that record each term's maximum. A query's terms times those maxima
-bound every score in a block. Blocks are scored from their forward index in order of that bound, until
-it falls below the k-th score. Shards and query groups have bounded sizes and meet in a grid.
+A term is one dimension with one sign. Vectors are sharded by their strongest term, ordered within a
+shard so that similar ones are adjacent, and cut into blocks that record each term's maximum. A
+query's terms times those maxima bound every score in a block. Blocks are scored from their forward
+index in order of that bound, until it falls below the k-th score.
+
+The blocks are built and stored once and never move again; queries are broadcast to them in bounded
+turns. A query first searches the shard where it would lie itself. The k-th score found there is its
+threshold in all other shards, and it enters only those whose own bound reaches it.
 """
 
+from collections.abc import Iterable, Iterator
+from functools import reduce
+from itertools import groupby, pairwise
 from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from chartlake.llm.batches import ranges
-from chartlake.sources.scratch import materialize
+from chartlake.llm.batches import list_array, ranges
+from chartlake.llm.documents import stored
 
 BLOCK_ROWS = 32
-SHARD_CELLS = 1 << 20
-GROUP_QUERIES = 1024
+SHARD_CELLS = 1 << 19
+MAX_BROADCAST_BYTES = 32 << 20
 
-_MAX_SQUARED_NORM = 2.0**62
+# Ranges come from a sample and vary in size, so they aim below a full shard.
+_RANGE_FILL = 0.8
+_QUERIES_AT_ONCE = 512
+_EXACT_IN_DOUBLES = 2.0**52
 _MATCHES = "query_id long, vec_id long, score long"
-_NO_SCORE = np.iinfo(np.int64).min + 1
+
+# The ends of the long range stand for no match, and for scores that lie at or beyond them.
+_NO_SCORE, _TOO_LOW, _TOO_HIGH = -(2**63) + 1, -(2**63) + 2, 2**63 - 1
 
 
 def quantize(vector: Column, scale: int = 256) -> Column:
-    """Each component x as floor(`scale` * x). A vector that is null, holds a null or non-finite component, or is so
-    long that its scores could overflow 64 bits becomes null."""
+    """Each component x as floor(`scale` * x), in a double, which holds it exactly at any size.
+
+    A vector that is null, or has a component that is null or not finite once scaled, becomes null.
+    """
     scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    squared_norm = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    return F.when(squared_norm < _MAX_SQUARED_NORM, F.transform(scaled, lambda x: F.floor(x)))
+    whole = F.transform(scaled, lambda x: F.rint(x) - (F.rint(x) > x).cast("int"))
+    return F.when(F.forall(scaled, lambda x: F.abs(x) < float("inf")), whole)
 
 
 def top_k_search(
@@ -40,77 +55,139 @@ def top_k_search(
     corpus: DataFrame,
     k: int = 5,
     shard_cells: int = SHARD_CELLS,
-    group_queries: int = GROUP_QUERIES,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Each query's `k` best matches (all, if fewer) as `query_id`, `rank`, `vec_id` and `score`.
 
-    Both tables have `vec_id` and `vector`, an array of integers such as `quantize` makes. The score
-    is the inner product, and ties go to the smaller id. A query never matches its own id. Rows with
-    a null id or vector take no part, of rows that share an id the greatest vector counts, and a
-    shorter vector is padded with zeros. Other columns are ignored; an empty side gives no rows.
+    Both tables have `vec_id` and `vector`, an array of whole numbers of any size, such as `quantize`
+    makes. The score is the exact inner product, and ties go to the smaller id. It is an error only if
+    a score that is returned lies at or beyond the ends of the long range.
+
+    A query never matches its own id. Rows with a null id or vector take no part, of rows that share an
+    id the greatest vector counts, and a shorter vector is padded with zeros. Other columns are ignored;
+    an empty side gives no rows.
     """
+    return search_index(queries, build_index(corpus, shard_cells), k, max_broadcast_bytes)
+
+
+def build_index(corpus: DataFrame, shard_cells: int = SHARD_CELLS) -> DataFrame:
+    """One row per block, to be kept as Parquet and given to `search_index` any number of times."""
+    vectors = _usable(corpus)
+    n_rows, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
+    shard_rows = max(1, shard_cells // max(width or 0, BLOCK_ROWS))
+    n_ranges = max(1, ceil(n_rows / shard_rows / _RANGE_FILL))
+    ordered = vectors.repartitionByRange(n_ranges, "place").sortWithinPartitions("place")
+    forward = vectors.schema["vector"].dataType.simpleString()
+    blocks = f"shard long, lowest long, highest long, ids array<long>, forward {forward}, maxima array<double>"
+    return stored(ordered.mapInArrow(lambda batches: map(_blocks_of, _in_runs(batches, shard_rows)), blocks))
+
+
+def search_index(
+    queries: DataFrame, index: DataFrame, k: int = 5, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """`top_k_search` in the blocks that `build_index` made."""
     if k < 1:
         raise ValueError("k must be at least 1")
-    queries, corpus = _usable(queries), _usable(corpus)
-    n_rows, width = corpus.agg(F.count("*"), F.max(F.size("vector"))).first()
-    n_shards = max(1, ceil(n_rows * max(width or 0, BLOCK_ROWS) / shard_cells))
-    n_groups = max(1, ceil(queries.count() / group_queries))
-
-    def grid(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> GroupedData:
-        dealt = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(n_own)).cast("int"))
-        return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1)))).groupBy("shard", "group")
-
-    groups = grid(queries, "group", n_groups, "shard", n_shards)
-    shards = grid(corpus, "shard", n_shards, "group", n_groups)
-    found = groups.cogroup(shards).applyInArrow(lambda asked, shard: _search_cell(asked, shard, k), _MATCHES)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    turns = _in_turns(_usable(queries), max_broadcast_bytes)
+    best = reduce(DataFrame.union, (_search_turn(turn, index, k) for turn in turns))
+    overflow = F.raise_error(F.format_string("the score of query %d and vector %d fits no long", "query_id", "vec_id"))
+    score = F.col("score")
+    return best.withColumn("score", F.when(score.isin(_TOO_LOW, _TOO_HIGH), overflow).otherwise(score))
 
 
 class BlockIndex(NamedTuple):
-    """By block: its rows' ids, which slots hold a row, its forward index, and the maxima of its terms."""
+    """By block: its rows' ids, its forward index, and the maxima of its terms. A short block repeats its last row."""
 
     ids: np.ndarray
-    filled: np.ndarray
     forward: np.ndarray
     maxima: np.ndarray
 
     @classmethod
     def build(cls, ids: np.ndarray, vectors: np.ndarray) -> "BlockIndex":
-        order = np.concatenate(_bisected(vectors.astype(np.float32), np.argsort(ids)))
+        order = np.concatenate(_bisected(vectors.clip(-(2**32), 2**32).astype(np.float32), np.argsort(ids)))
         slots = np.pad(order, (0, -len(order) % BLOCK_ROWS), "edge").reshape(-1, BLOCK_ROWS)
         forward = vectors[slots]
-        maxima = np.hstack([forward.max(axis=1), -forward.min(axis=1)]).astype(np.float64)
+        maxima = np.hstack([forward.max(axis=1), -forward.min(axis=1).astype(np.float64)])
         # Bounds are summed in floating point, so the maxima are rounded up by more than that can lose.
-        filled = np.arange(slots.size).reshape(slots.shape) < len(order)
-        return cls(ids[slots], filled, forward, maxima + np.abs(maxima) * 2.0**-36)
+        return cls(ids[slots], forward, maxima + np.abs(maxima) * 2.0**-36)
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
-        """Each query's best ids and scores, padded with `_NO_SCORE`, and the number of blocks scored."""
-        bounds = np.hstack([queries, -queries]).clip(min=0) @ self.maxima.T
+    def search(
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int, thresholds: np.ndarray | int = _NO_SCORE
+    ) -> tuple[np.ndarray, np.ndarray, int]:
+        """Each query's best ids and scores from its threshold up, padded with `_NO_SCORE`, and the blocks scored."""
         best_ids, best = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), _NO_SCORE)
+        kth, bounds = np.maximum(best[:, -1], thresholds), _bounds(queries, self.maxima)
+        is_padding = np.pad(np.diff(self.ids) == 0, ((0, 0), (1, 0)))
+        query_norms, block_norms = _norms(queries), _norms(self.forward).max(axis=1)
         live, n_scored = np.arange(len(queries)), 0
         for next_block in np.argsort(-bounds, axis=1).T:
-            live = live[bounds[live, next_block[live]] >= best[live, -1]]
+            live = live[bounds[live, next_block[live]] >= kth[live]]
             if not len(live):
                 break
             block, n_scored = next_block[live], n_scored + len(live)
-            scores = np.einsum("qrd,qd->qr", self.forward[block], queries[live])
-            scores[~self.filled[block] | (self.ids[block] == query_ids[live, None])] = _NO_SCORE
+            scores = _products(self.forward[block], queries[live], block_norms[block], query_norms[live])
+            is_own = self.ids[block] == query_ids[live, None]
+            scores[is_padding[block] | is_own | (scores < kth[live, None])] = _NO_SCORE
 
-            improved = scores.max(axis=1) >= best[live, -1]
+            improved = scores.max(axis=1) > _NO_SCORE
             rows = live[improved]
             ids = np.hstack([best_ids[rows], self.ids[block[improved]]])
             scores = np.hstack([best[rows], scores[improved]])
             top = np.lexsort((ids, -scores), axis=1)[:, :k]
             best_ids[rows], best[rows] = np.take_along_axis(ids, top, 1), np.take_along_axis(scores, top, 1)
+            kth[rows] = np.maximum(kth[rows], best[rows, -1])
         return best_ids, best, n_scored
 
 
+def _bounds(queries: np.ndarray, maxima: np.ndarray) -> np.ndarray:
+    with np.errstate(over="ignore", invalid="ignore"):
+        bounds = np.hstack([queries, -queries.astype(np.float64)]).clip(min=0) @ maxima.T
+    return np.where(np.isfinite(bounds), bounds, np.inf)
+
+
+def _norms(vectors: np.ndarray) -> np.ndarray:
+    """Euclidean norms, but no greater than it takes to tell that a product may not be exact in doubles."""
+    return np.linalg.norm(vectors.clip(-_EXACT_IN_DOUBLES, _EXACT_IN_DOUBLES), axis=-1)
+
+
+def _products(blocks: np.ndarray, queries: np.ndarray, block_norms: np.ndarray, query_norms: np.ndarray) -> np.ndarray:
+    """Each query's scores in its block: in doubles where no partial sum can be rounded, else in unbounded integers."""
+    is_wide = block_norms * query_norms >= _EXACT_IN_DOUBLES
+    scores = np.matmul(blocks, np.where(is_wide[:, None], 0.0, queries)[..., None])[..., 0].astype(np.int64)
+    if is_wide.any():
+        unbounded = np.frompyfunc(int, 1, 1)
+        exact = (unbounded(blocks[is_wide]) * unbounded(queries[is_wide, None])).sum(axis=2)
+        scores[is_wide] = exact.clip(_TOO_LOW, _TOO_HIGH)
+    return scores
+
+
 def _usable(rows: DataFrame) -> DataFrame:
-    typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
+    """One vector per id, with its `place` in the index: its strongest term, then a hash that spreads equal ones."""
+    kind = "long" if isinstance(rows.schema["vector"].dataType.elementType, IntegralType) else "double"
+    typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast(f"array<{kind}>"))
     complete = typed.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
-    return materialize(complete.groupBy("vec_id").agg(F.max("vector").alias("vector")))
+    terms = F.transform("vector", lambda x, at: F.struct(F.abs(x.cast("double")), (2 * at + (x < 0).cast("long"))))
+    place = F.shiftleft(F.zeroifnull(F.array_max(terms)["col2"]), 32) + F.shiftrightunsigned(F.xxhash64("vec_id"), 32)
+    return stored(complete.groupBy("vec_id").agg(F.max("vector").alias("vector")).withColumn("place", place))
+
+
+def _in_runs(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
+    held = None
+    for batch in batches:
+        held = batch if held is None else pa.concat_batches([held, batch])
+        while len(held) >= n_rows:
+            yield held[:n_rows]
+            held = held[n_rows:]
+    if held:
+        yield held
+
+
+def _blocks_of(shard: pa.RecordBatch) -> pa.RecordBatch:
+    index = BlockIndex.build(shard["vec_id"].to_numpy(), _matrix(shard["vector"]))
+    n_blocks = len(index.ids)
+    labels = {"shard": shard["vec_id"][0], "lowest": shard["place"][0], "highest": shard["place"][-1]}
+    columns = {name: list_array(part.ravel(), [part[0].size] * n_blocks) for name, part in index._asdict().items()}
+    return pa.record_batch({name: pa.repeat(label, n_blocks) for name, label in labels.items()} | columns)
 
 
 def _bisected(vectors: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
@@ -124,19 +201,76 @@ def _bisected(vectors: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
     return _bisected(vectors, ordered[:half]) + _bisected(vectors, ordered[half:])
 
 
-def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
-    lengths = pc.list_value_length(vectors).to_numpy()
-    matrix = np.zeros((len(lengths), width), np.int64)
-    matrix.flat[ranges(np.arange(len(lengths)) * width, lengths)] = pc.list_flatten(vectors).to_numpy()
+def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    lengths, values = pc.list_value_length(vectors).to_numpy(), pc.list_flatten(vectors).to_numpy()
+    matrix = np.zeros((len(lengths), lengths.max(initial=1)), values.dtype)
+    matrix.flat[ranges(np.arange(len(lengths)) * matrix.shape[1], lengths)] = values
     return matrix
 
 
-def _search_cell(asked: pa.Table, shard: pa.Table, k: int) -> pa.Table:
-    if not len(asked) or not len(shard):
-        return pa.table({name: np.zeros(0, np.int64) for name in ("query_id", "vec_id", "score")})
-    width = max(1, *(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (asked, shard)))
-    index = BlockIndex.build(shard["vec_id"].to_numpy(), _matrix(shard["vector"], width))
+def _in_turns(queries: DataFrame, max_bytes: int) -> list[DataFrame]:
+    """The queries in shares that are each checked to fit into `max_bytes`, or to be a single query."""
+    n_rows, width = queries.agg(F.count("*"), F.max(F.size("vector"))).first()
+    allowed, n_turns, largest = max(1, max_bytes // (8 * ((width or 0) + 3))), 1, n_rows
+    while largest > allowed:
+        n_turns = ceil(n_turns * largest / allowed)
+        largest = queries.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(n_turns))).count().agg(F.max("count")).first()[0]
+    return [queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(n_turns)) == turn) for turn in range(n_turns)]
+
+
+def _search_turn(queries: DataFrame, index: DataFrame, k: int) -> DataFrame:
+    asked, context = queries.toArrow().sort_by("vec_id"), index.sparkSession.sparkContext
     query_ids = asked["vec_id"].to_numpy()
-    ids, scores, _ = index.search(query_ids, _matrix(asked["vector"], width), k)
-    found = scores > _NO_SCORE
-    return pa.table({"query_id": query_ids[found.nonzero()[0]], "vec_id": ids[found], "score": scores[found]})
+    shared = context.broadcast((query_ids, asked["place"].to_numpy(), _matrix(asked["vector"])))
+    at_home = _best(index.mapInArrow(lambda blocks: _matches(blocks, k, *shared.value), _MATCHES), k)
+
+    kth, thresholds = at_home.where(F.col("rank") == k).toArrow(), np.full(len(asked), _NO_SCORE)
+    thresholds[query_ids.searchsorted(kth["query_id"].to_numpy())] = kth["score"].to_numpy()
+    known = context.broadcast(thresholds)
+    elsewhere = index.mapInArrow(lambda blocks: _matches(blocks, k, *shared.value, known.value), _MATCHES)
+    best = _best(elsewhere.union(at_home.drop("rank")), k)
+    shared.unpersist()
+    return best
+
+
+def _best(matches: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return stored(matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k))
+
+
+def _matches(
+    blocks: Iterable[pa.RecordBatch],
+    k: int,
+    query_ids: np.ndarray,
+    places: np.ndarray,
+    vectors: np.ndarray,
+    thresholds: np.ndarray | None = None,
+) -> Iterator[pa.RecordBatch]:
+    """Each query's best matches in its own shard or, given its threshold, in each other shard that can reach it."""
+    for shard in _by_shard(blocks):
+        ids, forward, maxima = (shard[name].flatten().to_numpy().reshape(len(shard), -1) for name in BlockIndex._fields)
+        index, width = BlockIndex(ids, forward.reshape(*ids.shape, -1), maxima), maxima.shape[1] // 2
+        is_home = (places >= shard["lowest"][0].as_py()) & (places <= shard["highest"][0].as_py())
+        due = np.flatnonzero(is_home if thresholds is None else ~is_home)
+        for start in range(0, len(due), _QUERIES_AT_ONCE):
+            group = due[start : start + _QUERIES_AT_ONCE]
+            queries = np.pad(vectors[group, :width], ((0, 0), (0, max(0, width - vectors.shape[1]))))
+            floors = np.full(len(group), _NO_SCORE) if thresholds is None else thresholds[group]
+            enters = _bounds(queries, maxima.max(axis=0)) >= floors
+            own_ids = query_ids[group[enters]]
+            best_ids, scores, _ = index.search(own_ids, queries[enters], k, floors[enters])
+            found = scores > _NO_SCORE
+            yield pa.record_batch(
+                {"query_id": own_ids[found.nonzero()[0]], "vec_id": best_ids[found], "score": scores[found]}
+            )
+
+
+def _by_shard(blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adjacent blocks of one shard. A shard that two tasks share is searched as two, with the same result."""
+
+    def runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        ends = pc.run_end_encode(batch["shard"]).run_ends.to_pylist()
+        return (batch[start:end] for start, end in pairwise([0, *ends]))
+
+    parts = (run for batch in blocks for run in runs(batch))
+    return (pa.concat_batches(list(own)) for _, own in groupby(parts, lambda run: run["shard"][0].as_py()))

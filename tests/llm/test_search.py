@@ -1,8 +1,9 @@
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from chartlake.llm.jobs import nearest_embeddings
-from chartlake.llm.search import BlockIndex, quantize, top_k_search
+from chartlake.llm.search import BlockIndex, build_index, quantize, search_index, top_k_search
 from tests.llm.corpus import assert_matches_sql
 from tests.support import rows_of
 
@@ -22,23 +23,57 @@ def test_clustered_vectors_let_most_blocks_be_skipped():
         assert list(zip(ids[query], scores[query])) == [row[2:] for row in plain_top(*corpus[query], corpus, 5)]
 
 
-def test_ties_are_broken_alike_across_shards_and_query_groups(spark):
+def test_ties_are_broken_alike_across_shards_and_turns(spark):
     corpus = list(enumerate(np.random.default_rng(1).integers(-1, 2, (400, 3)).tolist(), -50))
     table = spark.createDataFrame(corpus, "vec_id long, vector array<long>")
-    found = top_k_search(table.where("vec_id % 20 = 0"), table, k=7, shard_cells=3000, group_queries=6)
+    found = top_k_search(table.where("vec_id % 20 = 0"), table, k=7, shard_cells=3000, max_broadcast_bytes=600)
     expected = [row for vec_id, vector in corpus if vec_id % 20 == 0 for row in plain_top(vec_id, vector, corpus, 7)]
     assert sorted(rows_of(found)) == sorted(expected)
 
 
+def test_a_threshold_spares_the_blocks_that_cannot_reach_it():
+    vectors = np.random.default_rng(2).integers(0, 50, (640, 8))
+    index, query = BlockIndex.build(np.arange(640), vectors), np.ones((1, 8), int)
+    best = int((vectors @ query[0]).max())
+    assert index.search(np.array([-1]), query, 3, 8 * 50)[2] == 0
+    assert index.search(np.array([-1]), query, 1, best)[1].tolist() == [[best]]
+
+
+def test_a_stored_index_holds_each_vector_once_and_serves_any_queries(spark, tmp_path):
+    random = np.random.default_rng(3)
+    corpus, asked = (list(enumerate(random.integers(-99, 99, (n, 6)).tolist(), n)) for n in (700, 9))
+    built = build_index(spark.createDataFrame(corpus, "vec_id long, vector array<int>"), shard_cells=3200)
+    built.write.option("maxRecordsPerFile", 2).parquet(str(tmp_path / "index"))
+    index = spark.read.parquet(str(tmp_path / "index"))
+    assert sorted(vec_id for row in index.collect() for vec_id in set(row.ids)) == [vec_id for vec_id, _ in corpus]
+    found = search_index(spark.createDataFrame(asked, "vec_id long, vector array<long>"), index, k=4)
+    assert sorted(rows_of(found)) == [row for query in asked for row in plain_top(*query, corpus, 4)]
+
+
+def quantized(spark, rows):
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    return table.withColumns({"vector": quantize(F.col("embedding")), "place": F.lit("x"), "score": F.lit("x")})
+
+
 def test_odd_vectors_take_no_part_and_few_candidates_give_few_rows(spark):
-    unusable = [(1, None), (2, [1.0, None]), (3, [float("nan"), 1.0]), (4, [float("-inf"), 1.0]), (5, [1e30, 0.0])]
+    unusable = [(1, None), (2, [1.0, None]), (3, [float("nan"), 1.0]), (4, [float("-inf"), 1.0])]
     rows = [(0, [1.0, -0.001]), *unusable, (None, [9.0, 9.0]), (6, []), (7, [0.5]), (7, [0.5]), (8, [-4e6, 1.0, 3.0])]
-    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
-    vectors = table.withColumns({"vector": quantize(F.col("embedding")), "shard": F.lit("x"), "score": F.lit("x")})
+    vectors = quantized(spark, rows)
     expected = [(0, 1, 7, 256 * 128), (0, 2, 6, 0), (0, 3, 8, -256 * 256 * 4_000_000 - 256)]
     assert sorted(rows_of(top_k_search(vectors.where("vec_id <= 5"), vectors))) == expected
     assert top_k_search(vectors, vectors.limit(0)).collect() == top_k_search(vectors.limit(0), vectors).collect() == []
 
 
+def test_huge_vectors_take_part_and_only_a_returned_overflow_is_an_error(spark):
+    rows = [(0, [1.0, 0.0]), (1, [1e7, 0.0]), (2, [0.5, 0.0]), (50, [0.0, 1e7]), (3, [-1e30, -1e30])]
+    rows += [(4, [0.0, 0.0, 1e30, -1e30, 3.0]), (100, [0.0, 0.0, 1e20, 1e20, 1.0]), (5, [0.0, 9_999_999.0, 0.0, -1.0])]
+    vectors = quantized(spark, rows)
+    corpus = [(vec_id, [int(np.float32(x) * 256.0) for x in vector]) for vec_id, vector in rows]
+    expected = [row for vec_id, vector in corpus if vec_id % 50 == 0 for row in plain_top(vec_id, vector, corpus, 5)]
+    assert sorted(rows_of(top_k_search(vectors.where("vec_id % 50 = 0"), vectors))) == expected
+    with pytest.raises(Exception, match="query 0 and vector 3 fits no long"):
+        top_k_search(vectors.where("vec_id = 0"), vectors, k=7).collect()
+
+
 def test_the_job_matches_its_sql(spark, generated):
     assert_matches_sql(spark, nearest_embeddings, generated)
