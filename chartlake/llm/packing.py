@@ -6,7 +6,6 @@ size, each a fair sample of all lengths, so packing the shards apart loses about
 Rows that repeat both id and text are numbered first, so that their copies are dealt out too.
 """
 
-import re
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Mapping, Sequence
 from math import ceil
@@ -26,8 +25,6 @@ LENGTHS = (512, 1024, 2048, 4096)
 SHARD_BYTES = 8 << 20
 
 _PIECE_BYTES = 256
-_MAX_RUN = 10_000
-_LONG_RUN = re.compile(rb"\s{%d}|\S{%d}[\x80-\xbf]*" % (_MAX_RUN, _MAX_RUN))
 _PIECES = "doc_id long, piece int, tokens binary"
 _SEQUENCES = (
     "sequence_id long, length int, n_tokens int, doc_ids array<long>, "
@@ -108,12 +105,11 @@ def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> tuple[list[int
 def _tokenize(
     batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, longest: int, id_type: np.dtype
 ) -> Iterator[pa.RecordBatch]:
-    encoding, end = vocabulary.encoding(), [vocabulary.end_of_text]
+    encode, end = vocabulary.encoder(), [vocabulary.end_of_text]
     for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
         pieces, counts = [], []
         for text in rows["text"].to_pylist():
-            parts = [encoding.encode_to_numpy(decoded(part), disallowed_special=()) for part in _safe_parts(text)]
-            tokens = np.concatenate([*parts, end], dtype=id_type, casting="unsafe")
+            tokens = np.concatenate([*encode(decoded(text)), end], dtype=id_type, casting="unsafe")
             pieces.extend(tokens[start : start + longest].tobytes() for start in range(0, len(tokens), longest))
             counts.append(ceil(len(tokens) / longest))
         yield pa.record_batch(
@@ -125,17 +121,6 @@ def _tokenize(
         )
 
 
-def _safe_parts(text: bytes) -> list[bytes]:
-    """Cut runs of `_MAX_RUN` bytes with no word boundary, which would stall the merging. Other texts stay whole."""
-    if len(text) < _MAX_RUN:
-        return [text]
-    is_space = np.frombuffer(text, np.uint8) <= 0x20
-    changes = np.flatnonzero(np.diff(is_space, prepend=~is_space[0], append=~is_space[-1]))
-    long_runs = np.flatnonzero(np.diff(changes) >= _MAX_RUN)
-    cuts = [run.end() for at in long_runs for run in _LONG_RUN.finditer(text, changes[at], changes[at + 1])]
-    return [text[start:end] for start, end in zip([0, *cuts], [*cuts, len(text)])]
-
-
 def _pack_shard(shard: pa.Table, costs: Mapping[int, float], id_type: np.dtype) -> pa.Table:
     shard = shard.append_column("size", pc.divide(pc.binary_length(shard["tokens"]), id_type.itemsize).cast("int32"))
     shard = shard.sort_by([("size", "descending"), *((name, "ascending") for name in ("doc_id", "piece", "tokens"))])

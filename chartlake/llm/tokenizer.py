@@ -2,9 +2,13 @@
 
 import base64
 import os
+import re
+from collections.abc import Callable, Iterator
+from functools import cache
 from pathlib import Path
 from typing import NamedTuple
 
+import numpy as np
 import tiktoken
 
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -12,6 +16,13 @@ DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 # How text is split before merging, as the public byte-level vocabularies expect.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The pattern's engine runs out of stack on a million blanks in a row. This finds the piece that it
+# would make of a long run: all of it, but for a last blank that more text follows.
+_LONG_RUN = 100_000
+_BLANK = r"[^\S\x1c-\x1f]"
+_LONG_BLANK_PIECE = re.compile(rf"(?<!{_BLANK})({_BLANK}{{{_LONG_RUN},}})(?={_BLANK}|\Z)")
+_ONE_PIECE = r"[\s\S]+"
+
 
 class Vocabulary(NamedTuple):
     """Token bytes by id. The id after the last marks the end of a document."""
@@ -29,6 +40,16 @@ class Vocabulary(NamedTuple):
     def end_of_text(self) -> int:
         return len(self.tokens)
 
-    def encoding(self) -> tiktoken.Encoding:
+    def encoding(self, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
         ranks = {token: rank for rank, token in enumerate(self.tokens)}
-        return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        return tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+    def encoder(self) -> Callable[[str], Iterator[np.ndarray]]:
+        """A function that gives the `encoding`'s ids of any text, in one run or several. Special strings are text."""
+        encoding = cache(self.encoding)
+
+        def encode(text: str) -> Iterator[np.ndarray]:
+            for place, part in enumerate(_LONG_BLANK_PIECE.split(text) if len(text) >= _LONG_RUN else [text]):
+                yield encoding(_ONE_PIECE if place % 2 else SPLIT_PATTERN).encode_to_numpy(part, disallowed_special=())
+
+        return encode

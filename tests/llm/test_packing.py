@@ -1,8 +1,10 @@
+import os
 from collections import Counter, defaultdict
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from chartlake.llm.jobs import packed_sequences
 from chartlake.llm.packing import LENGTHS, best_fit, default_costs, pack_documents
@@ -22,12 +24,17 @@ def pieces_of(sequences):
             start += length
 
 
-def texts_of(sequences):
-    tokens, encoding = defaultdict(list), VOCABULARY.encoding()
+def ids_of(sequences):
+    tokens = defaultdict(list)
     for doc_id, _, piece in sorted(pieces_of(sequences), key=lambda found: found[1]):
         tokens[doc_id] += piece
     assert all(ids.index(VOCABULARY.end_of_text) == len(ids) - 1 for ids in tokens.values())
-    return {doc_id: encoding.decode(ids[:-1]) for doc_id, ids in tokens.items()}
+    return {doc_id: ids[:-1] for doc_id, ids in tokens.items()}
+
+
+def texts_of(sequences):
+    encoding = VOCABULARY.encoding()
+    return {doc_id: encoding.decode(ids) for doc_id, ids in ids_of(sequences).items()}
 
 
 @given(st.lists(st.integers(1, 32), max_size=60))
@@ -60,6 +67,14 @@ def test_odd_rows_survive_a_round_trip_whatever_the_partitioning(spark):
     assert rows_of(packed) == rows_of(again)
 
 
+def test_long_runs_get_the_ids_that_an_independent_tokenizer_gives(spark):
+    texts = [prose(seed, 3000).replace(" ", ",") for seed in range(10)] + ["ab" * 60_000, "é" * 30_001]
+    texts += ["a" + "\n" * 1_100_001 + " b" + "\n\u2003" * 60_000 + "\x1c", "\n" * 1_100_001]
+    reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    packed = ids_of(pack_documents(documents(spark, enumerate(texts)), VOCABULARY).collect())
+    assert [doc_id for doc_id, text in enumerate(texts) if packed[doc_id] != reference.encode(text).ids] == []
+
+
 def test_repeated_rows_are_each_packed_and_an_empty_table_is_not(spark):
     packed = pack_documents(documents(spark, [(1, "same")] * 3), VOCABULARY).collect()
     assert Counter(doc_id for doc_id, _, _ in pieces_of(packed)) == {1: 3} and packed[0].length == min(LENGTHS)
