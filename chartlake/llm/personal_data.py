@@ -1,7 +1,7 @@
 """Finding and redacting personal data by anchor expansion.
 
-One Aho-Corasick pass finds every anchor: at-signs, plus signs, digits, URL schemes and identifier
-cues. A small parser for each kind then expands the anchor to the boundaries of a candidate and
+One Aho-Corasick pass finds every anchor: at-signs, plus signs, digits, colons, URL schemes and
+identifier cues. A small parser for each kind then expands the anchor to the boundaries of a candidate and
 validates it. Within a kind, candidates are leftmost and never overlap, and one that fails validation
 is dropped whole. Numbers that stand side by side run into one such candidate, so the finds are then
 blanked and the rest is expanded once more. The work is linear in the text, whatever the text holds.
@@ -10,6 +10,7 @@ blanked and the rest is expanded once more. The work is linear in the text, what
 import re
 import string
 from collections.abc import Callable, Mapping
+from ipaddress import AddressValueError, IPv6Address
 
 import pyarrow as pa
 from ahocorasick import Automaton
@@ -32,9 +33,15 @@ _DIGIT_GROUPS = re.compile(r"[0-9]+(?:[ -][0-9]+)*")
 _PRINTED_CARD = re.compile(r"(?:2[2-7]|[3-6][0-9])[0-9]{2}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9])")
 _DIALLED = re.compile(r"[0-9][ ().0-9-]*")
 _LOGIN = re.compile(r"[^\s/:@]+:[^\s/@]+(?=@)")
-_ACCOUNT_LEAD = re.compile(r"(?i: ?(?:number|no\.?|#))?[ :=#]{1,3}")
-_IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
-_ASSIGNED = re.compile(r"""["']? ?[:=] ?["']?([A-Za-z0-9_./+!$%&*#@~-]+=*)""")
+_IPV6_SIGNS = frozenset(string.hexdigits + ":")
+_IPV6_REST = re.compile(r"[0-9A-Fa-f:]*(?:(?:\.[0-9]{1,3}){3})?")
+_ACCOUNT_LEAD = re.compile(r"(?i: ?(?:number|no\.?|#))?(?i: (?:is|was)\b)?[ :=#]{1,3}")
+_IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", re.ASCII | re.IGNORECASE)
+_SHORTEST_IBAN = 15
+# A value reaches to its closing quote or, without one, to the next white space.
+_ASSIGNED = re.compile(
+    r"""(?:["']? {0,3}[:=] {0,3}| (?:is|was):? )(?:"([^"\n]{1,256})"|'([^'\n]{1,256})'|["']?(\S+))"""
+)
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("crowded", pa.bool_())])
 
 # A parser takes the text, the anchor's start and end, and the place before which its kind is settled.
@@ -48,8 +55,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """Add `spans`: each find's `kind`, `start` and `end` in code points, ordered as `PARSERS` and then by start.
 
     A span is `crowded` if it had to be parted from a neighbour, like a phone number just before an IP
-    address. Spans of different kinds may overlap. Null and empty texts have no spans, each row is
-    treated on its own, and an empty table gives no rows.
+    address. Spans of different kinds may overlap. Null and empty texts have no spans, texts of any
+    length are searched whole, each row is treated on its own, and an empty table gives no rows.
     """
     anchors = anchor_automaton()
     find = text_function(
@@ -116,6 +123,25 @@ def _ip(text: str, start: int, after: int, floor: int) -> Candidate:
     return start, rest.end(), all((len(part), part) <= (3, "255") for part in parts)
 
 
+def _ipv6(text: str, colon: int, after: int, floor: int) -> Candidate:
+    """An address of three groups or more that is a word of its own. Fewer are more often a slice or a scoped name."""
+    start = colon
+    while start > floor and text[start - 1] in _IPV6_SIGNS:
+        start -= 1
+    if text[start - 1 : start].isalnum():
+        start = after
+    end = _IPV6_REST.match(text, after).end()
+    if text.endswith(":", start, end) and not text.endswith("::", start, end):
+        end -= 1
+    address = text[start:end]
+    if text[end : end + 1].isalnum() or len(address.replace(":", " ").replace(".", " ").split()) < 3:
+        return start, end, False
+    try:
+        return start, end, bool(IPv6Address(address))
+    except AddressValueError:
+        return start, end, False
+
+
 def _card(text: str, start: int, after: int, floor: int) -> Candidate:
     end = _DIGIT_GROUPS.match(text, start).end()
     return start, end, _is_card(_digits(text[start:end]))
@@ -150,18 +176,27 @@ def _account(text: str, cue: int, after: int, floor: int) -> Candidate:
     if text[cue - 1 : cue].isalpha() or not (lead := _ACCOUNT_LEAD.match(text, after)):
         return cue, after, False
     if iban := _IBAN.match(text, lead.end()):
-        packed = iban[0].replace(" ", "")
-        return *iban.span(), int("".join(str(int(sign, 36)) for sign in packed[4:] + packed[:4])) % 97 == 1
+        # A short word after it, such as its currency, looks like one more group; so shorter ends are tried too.
+        groups = iban[0].split(" ")
+        for spelled in (" ".join(groups[:size]) for size in range(len(groups), 0, -1)):
+            if _is_iban(spelled.replace(" ", "")):
+                return iban.start(), iban.start() + len(spelled), True
+        return cue, after, False
     number = _DIGIT_GROUPS.match(text, lead.end())
     return (*number.span(), 8 <= len(_digits(number[0])) <= 18) if number else (cue, after, False)
 
 
+def _is_iban(packed: str) -> bool:
+    rotated = "".join(str(int(sign, 36)) for sign in packed[4:] + packed[:4])
+    return len(packed) >= _SHORTEST_IBAN and int(rotated) % 97 == 1
+
+
 def _secret(text: str, cue: int, after: int, floor: int) -> Candidate:
     """A value of eight characters or more, with letters and digits, that is assigned to a cue."""
     if not (assigned := _ASSIGNED.match(text, after)):
         return cue, after, False
-    value = assigned[1]
-    return *assigned.span(1), len(value) >= 8 and any(map(str.isdigit, value)) and any(map(str.isalpha, value))
+    value, span = assigned[assigned.lastindex], assigned.span(assigned.lastindex)
+    return *span, len(value) >= 8 and any(map(str.isdigit, value)) and any(map(str.isalpha, value))
 
 
 PARSERS: dict[str, Parser] = {
@@ -172,6 +207,7 @@ PARSERS: dict[str, Parser] = {
     "login": _login,
     "account": _account,
     "secret": _secret,
+    "ipv6": _ipv6,
 }
 
 
@@ -186,6 +222,7 @@ def anchor_automaton() -> Automaton:
         ("@",): ("email",),
         tuple(string.digits): ("ip", "card"),
         ("+",): ("phone",),
+        (":",): ("ipv6",),
         SCHEMES: ("login",),
         ACCOUNT_CUES: ("account",),
         SECRET_CUES: ("secret",),

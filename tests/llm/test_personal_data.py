@@ -65,7 +65,32 @@ def test_schemes_and_cues_add_only_validated_spans(text, expected):
     assert [(kind, text[start:end]) for kind, start, end in find_spans(text, ANCHORS)] == expected
 
 
-@pytest.mark.parametrize("unit", ["1", "1.", "a@", "@a", "+1", "a", "token=", "http://", "iban ", "+1 0.0.0.0 "])
+def test_identifiers_are_redacted_to_their_true_ends(spark):
+    redactions = {
+        "IBAN: BE68 5390 0754 7034 EUR": "IBAN: [ACCOUNT] EUR",
+        "IBAN: BE68 5390 0754 7034 with more text": "IBAN: [ACCOUNT] with more text",
+        "my iban is GB82WEST12345698765432": "my iban is [ACCOUNT]",
+        "iban gb82 west 1234 5698 7654 32": "iban [ACCOUNT]",
+        "SSN is 123-45-6789": "SSN is [ACCOUNT]",
+        "password=abc12345^xyz!": "password=[SECRET]",
+        "password: correct(horse)9battery next": "password: [SECRET] next",
+        '{"password": "two words 4 me", "n": 1}': '{"password": "[SECRET]", "n": 1}',
+        "the password is hunter2hunter2": "the password is [SECRET]",
+        "token='never-closed-1234 rest": "token='[SECRET] rest",
+        "from 2001:db8::1.": "from [IPV6].",
+        "source:2001:db8:0:0:0:0:2:1: down": "source:[IPV6]: down",
+        "at [2001:db8::a]:443 or ::ffff:192.0.2.1": "at [[IPV6]]:443 or [IPV6]",
+    }
+    harmless = ["at 12:30:45, a[1::2], std::add, 00:1a:2b:3c:4d:5e", "the secret is kindness", "account is 2 days old"]
+    docs = documents(spark, enumerate([*redactions, *harmless]))
+    redacted = [row.text for row in redact_personal_data(docs).orderBy("doc_id").collect()]
+    assert redacted == [*redactions.values(), *harmless]
+
+
+@pytest.mark.parametrize(
+    "unit",
+    ["1", "1.", "a@", "@a", "+1", "a", "token=", 'token="', "http://", "iban ", "iban AA00 ", "+1 0.0.0.0 ", ":", "x:"],
+)
 def test_hostile_texts_take_linear_time(unit):
     assert all(end <= 100_000 * len(unit) for _, _, end, _ in all_spans(unit * 100_000, ANCHORS))
 
