@@ -1,8 +1,9 @@
 """Finding benchmark text in training documents, with Spark expressions only.
 
-The benchmark's windows of words are hashed and broadcast. Every position of every document probes
-that set inside one generated loop, and a hit is verified on the words themselves. Only verified hits
-are shuffled. Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased.
+The hashes of the benchmark's windows of words are broadcast. Every position of every document probes
+that set inside one generated loop. Only the hits leave the scan: a join on the words themselves
+verifies them, and items are attached once per document. Words are runs of ASCII letters, digits and
+non-ASCII characters, with A-Z lower-cased.
 """
 
 import string
@@ -14,9 +15,13 @@ from pyspark.sql import functions as F
 
 from chartlake.llm.documents import ROW_KEY, row_key, whole_text, with_facts
 from chartlake.operators.columns import unused_name
+from chartlake.operators.joins import lookup
 from chartlake.sources.scratch import materialize
 
-MAX_BROADCAST_BYTES = 64 << 20
+MAX_BROADCAST_BYTES = 128 << 20
+
+# What one hash takes in a broadcast hash table.
+_KEY_BYTES = 64
 
 _WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 _GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
@@ -37,28 +42,35 @@ def find_contamination(
     `n_hit`, their words; `item_ids`, the sorted ids whose windows occur; and `contaminated`, whether
     there are hits and they make up `min_percent` of the words.
 
-    Null and wordless texts hit nothing, on either side. An item with a null id hits but is not
-    listed. Repeated items count once, repeated documents get the same result, and an empty benchmark
-    leaves all documents clean. A benchmark beyond `max_broadcast_bytes` is scanned for in several passes.
+    Null and wordless texts hit nothing, on either side, and texts of any length are scanned whole. An
+    item with a null id hits but is not listed. Repeated items count once, repeated documents get the
+    same result, and an empty benchmark leaves all documents clean. One scan of the documents serves as
+    many windows as fit into `max_broadcast_bytes`, by default two million; more take further scans.
     """
-    facts = unused_name("_hits", docs)
-    counted = docs.withColumn("n_words", F.regexp_count(whole_text(), F.lit(_WORD)).cast("long"))
-    hits = _document_hits(docs, benchmark, window, max_broadcast_bytes)
-    n_hit, item_ids = F.coalesce(F.col(facts)["n_hit"], F.lit(0)), F.col(facts)["item_ids"]
+    windows = _benchmark_windows(benchmark, window)
+    hits, lengths = _hits(docs, windows, window, max_broadcast_bytes)
+    item_lists = materialize(windows.select("item_list", "item_ids").distinct())
+    listed = lookup(hits.select(ROW_KEY, "item_list").distinct(), item_lists, "item_list")
+    all_items = F.sort_array(F.array_distinct(F.flatten(F.collect_list("item_ids"))))
+    found = _hit_spans(hits).drop("n_words").join(listed.groupBy(ROW_KEY).agg(all_items.alias("item_ids")), ROW_KEY)
+
+    n_hit, facts = F.zeroifnull("n_hit"), unused_name("_hits", docs)
     columns = {
-        "hit_spans": F.coalesce(F.col(facts)["hit_spans"], F.array().cast(_SPANS)),
+        "n_words": F.col("n_words").cast("long"),
+        "hit_spans": F.coalesce("hit_spans", F.array().cast(_SPANS)),
         "n_hit": n_hit,
-        "item_ids": F.coalesce(item_ids, F.array().cast(hits.schema["item_ids"].dataType)),
+        "item_ids": F.coalesce("item_ids", F.array().cast(found.schema["item_ids"].dataType)),
         "contaminated": _is_contaminated(n_hit, F.col("n_words"), min_percent),
     }
-    return with_facts(counted, hits, facts).withColumns(columns).drop(facts)
+    joined = with_facts(docs, lengths.distinct().join(found, ROW_KEY, "left").withColumns(columns), facts)
+    return joined.withColumns({name: F.col(facts)[name] for name in columns}).drop(facts)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, min_percent: int = 5) -> DataFrame:
     """The rows, unchanged, that `find_contamination` does not call contaminated."""
     key = unused_name("_key", docs)
-    hits = _document_hits(docs, benchmark, window, MAX_BROADCAST_BYTES)
-    rejected = hits.where(_is_contaminated(F.col("n_hit"), F.col("n_words"), min_percent))
+    hits, _ = _hits(docs, _benchmark_windows(benchmark, window), window)
+    rejected = _hit_spans(hits).where(_is_contaminated(F.col("n_hit"), F.col("n_words"), min_percent))
     keys = materialize(rejected.select(F.col(ROW_KEY).alias(key)))
     return docs.withColumn(key, row_key()).join(keys, key, "left_anti").drop(key)
 
@@ -74,7 +86,8 @@ def remove_contaminated_spans(docs: DataFrame, benchmark: DataFrame, window: int
 
     words = F.regexp_extract_all("text", F.lit(f"{_WORD}{_GAP}*"), 0)
     cut = F.concat(F.regexp_extract("text", f"^{_GAP}*", 0), F.array_join(F.transform(F.array(words), kept)[0], ""))
-    joined = with_facts(docs, _document_hits(docs, benchmark, window, MAX_BROADCAST_BYTES), facts)
+    hits, _ = _hits(docs, _benchmark_windows(benchmark, window), window)
+    joined = with_facts(docs, _hit_spans(hits), facts)
     return joined.withColumn("text", F.when(spans.isNull(), F.col("text")).otherwise(cut)).drop(facts)
 
 
@@ -87,57 +100,68 @@ def _words() -> Column:
     return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
 
 
-def _document_hits(docs: DataFrame, benchmark: DataFrame, window: int, max_broadcast_bytes: int) -> DataFrame:
-    """One row per document with a hit. What is gathered for a document is bounded by its own length."""
-    windows = materialize(_benchmark_windows(benchmark, window))
-    row_bytes = 64 + 16 * (F.size("window") + F.size("item_ids")) + F.octet_length(F.array_join("window", ""))
-    n_bytes, key_lengths = windows.agg(F.sum(row_bytes), F.collect_set("key_length")).first()
-    n_passes = max(1, ceil((n_bytes or 0) / max_broadcast_bytes))
-    parts = (windows.where(F.pmod(F.xxhash64("window"), F.lit(n_passes)) == part) for part in range(n_passes))
-    hits = reduce(DataFrame.union, (materialize(_scan(docs, part, sorted(key_lengths) or [window])) for part in parts))
-
-    by_document = hits.groupBy(ROW_KEY, "n_words").agg(
-        F.collect_set(F.struct("start", "end")).alias("hits"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
-    )
-    n_hit = F.aggregate("hit_spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
-    bounds = by_document.withColumns({name: F.sort_array(F.col("hits")[name]) for name in ("start", "end")})
-    spans = bounds.withColumn("hit_spans", _merged(F.col("start"), F.col("end"))).drop("hits", "start", "end")
-    return spans.withColumn("n_hit", n_hit)
+def _hashed(words: str) -> Column:
+    return F.transform(words, lambda word: F.xxhash64(word))
+
+
+def _key(start: Column, length: int) -> Column:
+    return F.xxhash64(*(F.get("hashes", start + shift) for shift in range(length)))
 
 
 def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """Distinct windows with their items. A short one is keyed by a power-of-two prefix, so few key lengths arise."""
+    """Distinct windows, with their `item_ids` and a digest of that `item_list`."""
     items = benchmark.select("item_id", _words().alias("words")).where(F.size("words") > 0)
     starts = F.explode(F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1))))
     cut = items.withColumn("start", starts).withColumn("window", F.slice("words", "start", window))
-    windows = cut.groupBy("window").agg(F.collect_set("item_id").alias("item_ids"))
-    prefix = F.pow(2, F.length(F.bin(F.size("window"))) - 1).cast("int")
-    return windows.withColumn("key_length", F.when(F.size("window") == window, window).otherwise(prefix))
-
+    windows = cut.groupBy("window").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    return materialize(windows.withColumn("item_list", F.unhex(F.sha2(F.to_json("item_ids"), 256))))
 
-def _scan(docs: DataFrame, windows: DataFrame, key_lengths: list[int]) -> DataFrame:
-    """Every verified occurrence of the windows."""
 
-    def hashed(words: str) -> Column:
-        return F.transform(words, lambda word: F.xxhash64(word))
+def _hits(
+    docs: DataFrame, windows: DataFrame, window: int, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> tuple[DataFrame, DataFrame]:
+    """Every verified occurrence of a window, and from the same scan every document's `n_words`.
 
-    def key(hashes: str, start: Column, length: int) -> Column:
-        return F.xxhash64(*(F.get(hashes, start + shift) for shift in range(length)))
-
-    own_key = F.coalesce(*(F.when(F.col("key_length") == size, key("hashes", F.lit(0), size)) for size in key_lengths))
-    keyed = windows.withColumn("hashes", hashed("window")).select(own_key.alias("key"), "window", "item_ids")
-
-    words = docs.select(row_key().alias(ROW_KEY), _words().alias("words")).withColumn("hashes", hashed("words"))
+    A short window is keyed by a prefix whose length is a power of two, so that a position has few keys to try.
+    """
+    size = F.size("window")
+    key_length = F.when(size == window, window).otherwise(F.pow(2, F.length(F.bin(size)) - 1).cast("int"))
+    n_windows, key_lengths = windows.agg(F.count("*"), F.sort_array(F.collect_set(key_length))).first()
+    key_lengths, n_scans = key_lengths or [window], max(1, ceil(n_windows * _KEY_BYTES / max_broadcast_bytes))
+    own_key = F.coalesce(*(F.when(key_length == length, _key(F.lit(0), length)) for length in key_lengths))
+    keys = windows.withColumn("hashes", _hashed("window")).select(own_key.alias("key"), size.alias("size")).distinct()
+
+    shares = (keys.where(F.pmod("key", F.lit(n_scans)) == share) for share in range(n_scans))
+    scans = [materialize(_scan(docs, share, key_lengths)) for share in shares]
+    candidates = reduce(DataFrame.union, scans).dropna(subset="spelled")
+    spelled = windows.select(F.array_join("window", " ").alias("spelled"), "item_list")
+    verified = materialize(lookup(candidates, spelled, "spelled", "inner").drop("spelled"))
+    return verified, scans[0].where("start = 0").select(ROW_KEY, "n_words")
+
+
+def _scan(docs: DataFrame, keys: DataFrame, key_lengths: list[int]) -> DataFrame:
+    """The words `spelled` at each position whose hash is among the keys, and every document's first position."""
+    words = docs.select(row_key().alias(ROW_KEY), _words().alias("words")).withColumn("hashes", _hashed("words"))
     positions = words.select(ROW_KEY, "words", "hashes", F.posexplode_outer("hashes").alias("start", "hash"))
-    keys = F.array(*(key("hashes", F.col("start"), size) for size in key_lengths))
-    probes = positions.select(ROW_KEY, "words", "start", F.explode(keys).alias("probe"))
-    verified = F.slice("words", F.col("start") + 1, F.size("window")) == F.col("window")
-    return probes.join(F.broadcast(keyed), (F.col("probe") == F.col("key")) & verified).select(
-        ROW_KEY, F.size("words").alias("n_words"), "start", (F.col("start") + F.size("window")).alias("end"), "item_ids"
+    start, n_words = F.coalesce("start", F.lit(0)), F.size("words")
+    probes = positions.withColumn("key", F.explode(F.array(*(_key(start, length) for length in key_lengths))))
+    end = start + F.col("size")
+    spelled = F.when(end <= n_words, F.array_join(F.slice("words", start + 1, "size"), " "))
+    found = probes.join(F.broadcast(keys), "key", "left").where(F.col("size").isNotNull() | (start == 0))
+    return found.select(
+        ROW_KEY, n_words.alias("n_words"), start.alias("start"), end.alias("end"), spelled.alias("spelled")
     )
 
 
+def _hit_spans(hits: DataFrame) -> DataFrame:
+    """One row per document with a hit. What is gathered for a document is bounded by its own length."""
+    by_document = hits.groupBy(ROW_KEY, "n_words").agg(F.collect_set(F.struct("start", "end")).alias("hits"))
+    n_hit = F.aggregate("hit_spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    bounds = by_document.withColumns({name: F.sort_array(F.col("hits")[name]) for name in ("start", "end")})
+    spans = bounds.withColumn("hit_spans", _merged(F.col("start"), F.col("end"))).drop("hits", "start", "end")
+    return spans.withColumn("n_hit", n_hit)
+
+
 def _merged(starts: Column, ends: Column) -> Column:
     """The union of ranges, from their starts and ends sorted apart. A gap is where a start passes the last end."""
     opening = F.filter(starts, lambda start, place: F.coalesce(start > F.get(ends, place - 1), F.lit(True)))

@@ -2,6 +2,7 @@ import re
 
 import pytest
 
+from chartlake.llm import decontamination
 from chartlake.llm.decontamination import drop_contaminated, find_contamination, remove_contaminated_spans
 from chartlake.llm.jobs import benchmark_overlap
 from tests.llm.corpus import assert_matches_sql, assert_no_python, assert_other_columns_kept, documents, prose
@@ -29,7 +30,7 @@ def plain_hits(text, items):
     return len(words), sorted(hit), sorted(found - {None}), bool(hit) and 20 * len(hit) >= len(words)
 
 
-@pytest.mark.parametrize("max_broadcast_bytes", [2**20, 2000])
+@pytest.mark.parametrize("max_broadcast_bytes", [2**20, 300])
 def test_odd_rows_and_short_items_match_brute_force(spark, max_broadcast_bytes):
     items = [
         (1, ITEM), (1, ITEM), (10, ITEM.upper()), (2, "Solo!"), (3, "a_b É"), (None, "no id"), (5, None), (6, "?!")
@@ -68,6 +69,20 @@ def test_very_many_separate_hits_in_one_document(spark):
     assert found.selectExpr("n_hit", "size(hit_spans)").first() == (300_000, 300_000)
 
 
+def test_a_preamble_that_very_many_items_share_lists_each_once(spark):
+    benchmark = benchmark_of(spark, [(item, f"{prose(3, 40)} q{item}") for item in range(3000)])
+    docs = documents(spark, [(doc, f"{prose(3, 40)} q{doc}") for doc in range(200)])
+    assert set(find_contamination(docs, benchmark).selectExpr("n_hit", "size(item_ids)").collect()) == {(41, 3000)}
+
+
+def test_a_million_windows_take_one_scan_of_the_documents(spark, monkeypatch):
+    scan, scans = decontamination._scan, []
+    monkeypatch.setattr(decontamination, "_scan", lambda *given: scans.append(given) or scan(*given))
+    benchmark = spark.range(1_000_000).selectExpr("id AS item_id", "concat('item ', id) AS text")
+    kept = drop_contaminated(documents(spark, [(1, "see item 999999"), (2, "see item 1000000")]), benchmark)
+    assert [row.doc_id for row in kept.collect()] == [2] and len(scans) == 1
+
+
 def test_empty_tables(spark):
     assert not find_contamination(documents(spark, [(1, ITEM)]), benchmark_of(spark, [])).first().contaminated
     assert find_contamination(documents(spark, []), benchmark_of(spark, [(1, ITEM)])).collect() == []
