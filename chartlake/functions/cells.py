@@ -32,6 +32,11 @@ def quoted(name: str) -> str:
     return "`{}`".format(name.replace("`", "``"))
 
 
+def sql_text(text: str) -> str:
+    """A text as a SQL string literal."""
+    return "'{}'".format(text.replace("\\", "\\\\").replace("'", "\\'"))
+
+
 def column(cell: Cell) -> Column:
     """The column itself, or the one with exactly this name."""
     return F.col(quoted(cell)) if isinstance(cell, str) else cell

@@ -38,3 +38,9 @@ def batch_name(entity: str, epoch: int, tag: str | None = None) -> str:
     """`[<tag>_]<epoch seconds>_<entity>.csv`."""
     name = f"{epoch}_{entity}.csv"
     return f"{tag}_{name}" if tag else name
+
+
+def upload_batch_name(upload: Cell) -> Column:
+    """A folder name for an upload of any name: its end with other signs as `_`, and a digest of all of it."""
+    readable = F.right(F.regexp_replace(column(upload), "[^A-Za-z0-9._-]", "_"), F.lit(80))
+    return F.concat_ws("-", F.lit("upload"), readable, F.left(F.sha2(column(upload), 256), F.lit(24)))

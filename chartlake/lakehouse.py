@@ -45,14 +45,18 @@ def run_stages(lake: Lake, through: str = "gold") -> None:
         STAGES[name](lake)
 
 
-def run_lakehouse(spark: SparkSession, root: str, database: str | None = None) -> LakehouseRun:
+def run_lakehouse(
+    spark: SparkSession, root: str, database: str | None = None, allow_empty: bool = False
+) -> LakehouseRun:
     """Bring the lake at `root` up to date with its Bronze folder and register `patient_360_summary`.
 
     A run picks up wherever an earlier one stopped, and changes no data if nothing new has landed.
-    Broken files and unknown entities are reported; an entity without any Silver data is an error.
+    Broken files and unknown entities are reported. An entity without any Silver data is an error,
+    unless it is allowed to count as empty.
     """
     lake = Lake.open(spark, root)
-    run_stages(lake)
+    run_stages(lake, through="clear_quarantine")
+    rebuild_gold(lake, allow_empty)
     unusable = unusable_files(lake)
     for problem, files in unusable.groupBy("problem").count().collect():
         logger.warning("%d landed files cannot reach Gold: %s", files, problem)

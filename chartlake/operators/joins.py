@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from chartlake.operators.columns import unused_name
 
+MAX_LISTED_KEYS = 500
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
     """Equi-join possibly skewed `rows` to a `table` that has few rows per key. Null keys match nothing.
@@ -25,6 +27,23 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
     return rows.withColumn(name, key_hash).join(table.withColumn(name, key_hash), [*keys, name], how).drop(name)
 
 
+def with_keys(scan: DataFrame, wanted: DataFrame, key: str, n_buckets: int | None = None) -> DataFrame:
+    """The rows of a scan whose key is in `wanted`, found so that the scan can skip most of its table.
+
+    Up to `MAX_LISTED_KEYS` keys become a filter, which selects buckets and consults Parquet's Bloom
+    filters and statistics. Of more keys the scan learns the range, and a join does the rest. Given
+    the scan's `n_buckets`, that join moves only the keys.
+    """
+    keys = wanted.select(key).dropna().distinct()
+    listed = [value for (value,) in keys.take(MAX_LISTED_KEYS + 1)]
+    if len(listed) <= MAX_LISTED_KEYS:
+        return scan.where(F.col(key).isin(listed))
+    in_range = scan.where(F.col(key).between(*wanted.agg(F.min(key), F.max(key)).first()))
+    if n_buckets is None:
+        return lookup(in_range, keys, key, "left_semi").select(scan.columns)
+    return in_range.join(keys.repartition(n_buckets, key), key, "left_semi").select(scan.columns)
+
+
 def merge_by_key(
     stored: DataFrame, changes: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

@@ -22,6 +22,9 @@ UNKNOWN = "Unknown"
 ZERO_VALUE = "zero_value"
 FILL_UNKNOWN = "fill_unknown"
 
+_DIGEST_BYTES = 16
+_ROWS_PER_RECEIPT = 4096
+
 
 def is_failed(value: Cell = VALUE, sentinels: Sequence[str] = SENTINELS) -> Column:
     """Whether a measurement is null or a sentinel."""
@@ -60,10 +63,19 @@ def as_silver(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return repair_by_schema(rows, columns, where=has_null(rows, columns))
 
 
+def row_digest(*cells: Column | str) -> Column:
+    """128 bits that stand for a row's named cells, nulls included."""
+    return F.substring(F.unhex(F.sha2(F.to_json(F.struct(*cells)), 256)), 1, _DIGEST_BYTES)
+
+
 class HeaderRepair:
-    """The repair of an entity's routed rows, each under its own file's header. Columns that it lacks stay null."""
+    """The repair of an entity's routed rows, each under its own file's header. Columns that it lacks stay null.
+
+    `batch` names the column that tells the rows' batches apart.
+    """
 
-    def __init__(self, quarantined: DataFrame, entity: str):
+    def __init__(self, quarantined: DataFrame, entity: str, batch: str):
+        self._batch = batch
         self._rows = with_computed(quarantined, _sent=F.from_json(OTHER_CELLS, CELLS_TYPE))
         self._owns = {name: F.zeroifnull(F.find_in_set(F.lit(name), ABSENT)) == 0 for name in declared_columns(entity)}
         self._has_value = self._owns.get(VALUE, F.coalesce(F.map_contains_key("_sent", VALUE), F.lit(False)))
@@ -76,12 +88,15 @@ class HeaderRepair:
         )
 
     def rows(self) -> DataFrame:
-        """The repaired rows, without their lineage."""
-        declared = (cell.alias(name) for name, cell in self._declared.items())
-        return self._rows.select(*declared, self._others.alias(OTHER_CELLS))
+        """The repaired rows with their batch, but without their lineage."""
+        return self._rows.select(*self._cells(), self._batch)
+
+    def receipts(self) -> DataFrame:
+        """What is done to each source file, in as many rows as it takes to keep each one small.
 
-    def counts(self) -> DataFrame:
-        """Per source file: which repair it gets, its rows, the cells replaced and the nulls left in its own columns."""
+        They tell the repair, the rows, the cells replaced, the nulls left in the file's own columns,
+        and the `row_digest` of every repaired row, by which it can be found again.
+        """
 
         def all_of(declared: Iterable[Column | str], others: Column | str) -> Column:
             return F.concat(F.array(*declared), F.coalesce(F.map_values(others), F.array()))
@@ -90,7 +105,22 @@ class HeaderRepair:
         changed = F.array_size(F.array_remove(F.zip_with(sent, repaired, Column.eqNullSafe), True))
         n_absent = F.zeroifnull(F.array_size(F.split(ABSENT, ",")))
         left = F.array_size(sent) - F.array_size(F.array_compact(repaired)) - n_absent
-        repair = F.when(self._has_value, ZERO_VALUE).otherwise(FILL_UNKNOWN)
-        return self._rows.groupBy(F.col(SOURCE_FILE).alias("file_key"), repair.alias("repair")).agg(
-            F.count("*").alias("recovered_rows"), F.sum(changed).alias("cells_changed"), F.sum(left).alias("nulls_left")
+        outcomes = self._rows.select(
+            self._batch,
+            F.col(SOURCE_FILE).alias("file_key"),
+            F.when(self._has_value, ZERO_VALUE).otherwise(FILL_UNKNOWN).alias("repair"),
+            F.floor(F.monotonically_increasing_id() / _ROWS_PER_RECEIPT).alias("run"),
+            changed.alias("changed"),
+            left.alias("left"),
+            row_digest(*self._cells()).alias("digest"),
         )
+        receipts = outcomes.groupBy(self._batch, "file_key", "repair", "run").agg(
+            F.count("*").alias("recovered_rows"),
+            F.sum("changed").alias("cells_changed"),
+            F.sum("left").alias("nulls_left"),
+            F.collect_list("digest").alias("digests"),
+        )
+        return receipts.drop("run")
+
+    def _cells(self) -> list[Column]:
+        return [*(cell.alias(name) for name, cell in self._declared.items()), self._others.alias(OTHER_CELLS)]

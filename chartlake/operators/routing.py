@@ -39,9 +39,15 @@ def quarantine_rows(rows: DataFrame, columns: Sequence[str] | None = None) -> Da
     return rows.where(has_null(rows, columns))
 
 
+def routing_measures(is_bad: str) -> list[Column]:
+    """Aggregates of the total, clean and quarantined rows. Rows whose flag is null are not counted."""
+    return [
+        F.count(is_bad).alias("total_rows"),
+        F.count_if(~F.col(is_bad)).alias("clean_rows"),
+        F.count_if(is_bad).alias("quarantined_rows"),
+    ]
+
+
 def routing_counts(rows: DataFrame, is_bad: Column, by: Sequence[str] = ()) -> DataFrame:
-    """Total, clean and quarantined rows per group. Rows for which `is_bad` is null are not counted."""
-    flagged = rows.withColumn("_bad", is_bad)
-    counts = flagged.groupBy(*by).agg(F.count("_bad").alias("total_rows"), F.count_if("_bad").alias("quarantined_rows"))
-    clean = F.col("total_rows") - F.col("quarantined_rows")
-    return counts.select(*by, "total_rows", clean.alias("clean_rows"), "quarantined_rows")
+    """The `routing_measures` per group."""
+    return rows.withColumn("_bad", is_bad).groupBy(*by).agg(*routing_measures("_bad"))

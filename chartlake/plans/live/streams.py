@@ -30,7 +30,7 @@ from chartlake.sources.lake import Lake
 from chartlake.sources.scans import text_schema
 from chartlake.stages.gold import live_gold
 from chartlake.stages.routing import route_files, routing_log, stored_rows_per_file
-from chartlake.streaming import files, lakehouse, matching, rows, summaries
+from chartlake.streaming import alerts, files, lakehouse, matching, rows, summaries
 
 
 def route_on_arrival(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
@@ -133,14 +133,14 @@ def stream_risk_segmentation(spark: SparkSession, data_dir: str, lake_root: str
     lake = Lake.open(spark, lake_root)
     observations = stream_feed(spark, data_dir, OBSERVATIONS)
     summaries.maintain_tier_counts(observations, read_feed(spark, data_dir, PATIENTS), lake).awaitTermination()
-    return summaries.live_tier_counts(lake).read().orderBy("health_category")
+    return summaries.tier_standings(lake).tier_counts.read().orderBy("health_category")
 
 
 def stream_tier_alerts(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Stream observations in landing order; return every alert of a change of tier."""
     lake = Lake.open(spark, lake_root)
-    summaries.alert_on_tier_change(_whole_backlog(spark, data_dir, OBSERVATIONS), lake).awaitTermination()
-    return summaries.tier_alerts(lake)
+    alerts.alert_on_tier_change(_whole_backlog(spark, data_dir, OBSERVATIONS), lake).awaitTermination()
+    return alerts.tier_alerts(lake)
 
 
 def stream_daily_vitals(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:

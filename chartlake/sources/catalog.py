@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from chartlake.functions.cells import quoted
-from chartlake.sources.stores import SnapshotTable
+from chartlake.sources.tables import SnapshotTable
 
 
 def register_table(table: SnapshotTable, name: str, database: str | None = None) -> DataFrame:

@@ -1,11 +1,18 @@
 """Folders on any file system that Spark can reach, through Hadoop's client."""
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import islice
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# How the names start that Spark's readers skip.
+HIDDEN = ("_", ".")
+
+_LINES_AT_ONCE = 10_000
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -25,18 +32,27 @@ class Folder:
         system, path = self.hadoop
         return system.exists(path)
 
-    def names(self) -> list[str]:
-        """The sorted names inside, without the hidden ones that Spark's readers skip."""
+    def names(self, hidden: bool = False) -> list[str]:
+        """The sorted names inside, by default without the hidden ones."""
         system, path = self.hadoop
         if not system.exists(path):
             return []
-        names = (status.getPath().getName() for status in system.listStatus(path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        # Joined in the JVM, so that a long listing crosses to Python in one call.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(path))
+        joined = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        names = (found.rpartition("/")[2] for found in joined.split("\0") if found)
+        return sorted(name for name in names if hidden or not name.startswith(HIDDEN))
 
-    def size(self) -> int:
-        """The bytes of all files inside."""
+    def data_files(self) -> Iterator[tuple[str, int]]:
+        """The path within this folder and the bytes of each file that Spark's readers would see, at any depth."""
         system, path = self.hadoop
-        return system.getContentSummary(path).getLength()
+        for entry in system.listStatus(path):
+            if (name := entry.getPath().getName()).startswith(HIDDEN):
+                continue
+            if entry.isDirectory():
+                yield from ((f"{name}/{inner}", size) for inner, size in (self / name).data_files())
+            else:
+                yield name, entry.getLen()
 
     def files(self) -> list[tuple[str, int, int]]:
         """The sorted name, size and time of this file, or of each visible file directly in this folder."""
@@ -44,13 +60,31 @@ class Folder:
         found = (
             (file.getPath().getName(), file.getLen(), file.getModificationTime()) for file in system.listStatus(path)
         )
-        return sorted(file for file in found if not file[0].startswith(("_", ".")))
+        return sorted(file for file in found if not file[0].startswith(HIDDEN))
 
     def touch(self) -> None:
         """Make an empty file here, unless there is one."""
         system, path = self.hadoop
         system.createNewFile(path)
 
+    def write_lines(self, lines: Iterable[str]) -> None:
+        """Make a new text file here."""
+        system, path = self.hadoop
+        stream, lines = system.create(path, False), iter(lines)
+        try:
+            while text := "".join(f"{line}\n" for line in islice(lines, _LINES_AT_ONCE)):
+                stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_text(self) -> str:
+        system, path = self.hadoop
+        stream = system.open(path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     def move_to(self, target: "Folder") -> None:
         """Rename in one step. An existing target is an error and is never replaced."""
         system, path = self.hadoop
@@ -74,8 +108,17 @@ class Folder:
         finally:
             stream.close()
 
+    @property
+    def location(self) -> str:
+        """The absolute path with its scheme. A catalog would take a relative one to lie in its warehouse."""
+        system, path = self.hadoop
+        return system.makeQualified(path).toString()
+
     @cached_property
     def hadoop(self) -> tuple[JavaObject, JavaObject]:
         """The JVM's `FileSystem` and `Path` objects for this folder."""
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        path = self._java("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def _java(self, class_name: str) -> JavaObject:
+        return getattr(self.spark._jvm, class_name)

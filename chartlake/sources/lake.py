@@ -2,21 +2,26 @@
 
 import hashlib
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.types import MapType, StringType, StructType
 
 from chartlake.entities import ABSENT, OTHER_CELLS, SOURCE_FILE, declared_columns
+from chartlake.operators.routing import QUARANTINE, SILVER
 from chartlake.sources.folders import Folder
 from chartlake.sources.scans import text_schema
 from chartlake.sources.scratch import shared_folder
-from chartlake.sources.stores import CSV, PARQUET, BatchStore, MergedTable, SnapshotTable
+from chartlake.sources.stores import BATCH, CSV, FILE, PARQUET, ROW, BatchStore
+from chartlake.sources.tables import Combine, MergedTable, SnapshotTable
 
 CLEAN_BRANCH = "original_clean"
 RECOVERED_BRANCH = "recovered"
 
+# The upload that a routed row belongs to. Rows that came without lineage go by the name of their batch.
+UPLOAD = f"coalesce({SOURCE_FILE}, {BATCH})"
+
 
 class NameInUse(ValueError):
     """Other data has been delivered to the lake under the same batch name."""
@@ -37,10 +42,6 @@ class Lake:
     def spark(self) -> SparkSession:
         return self.root.spark
 
-    @property
-    def staging(self) -> Folder:
-        return self.root / "_staging"
-
     def claim(self, batch: str, source: Folder) -> None:
         """Tie a batch name to the source's files, so that a retry may use it again but other data may not."""
         claims = self.root / "logs/deliveries" / batch / source.name
@@ -50,13 +51,17 @@ class Lake:
         (claims / digest).touch()
 
     def store(self, path: str, file_format: str = PARQUET, schema: StructType | None = None) -> BatchStore:
-        return BatchStore(self.root / path, self.staging, file_format, schema)
+        return BatchStore(self.root, path, file_format, schema)
 
-    def merged(self, path: str, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]) -> MergedTable:
-        return MergedTable(self.root / path, self.staging, keys, combine)
+    def merged(self, path: str, keys: Sequence[str], combine: Combine) -> MergedTable:
+        return MergedTable(self.root, path, keys, combine)
 
     def table(self, path: str) -> SnapshotTable:
-        return SnapshotTable(self.root / path, self.staging)
+        return SnapshotTable(self.root, path)
+
+    def replacing_datasets(self) -> list[BatchStore | MergedTable | SnapshotTable]:
+        """Every dataset in which some run may have replaced files: tables, stream state and compacted stores."""
+        return [dataset for kind in (BatchStore, MergedTable, SnapshotTable) for dataset in kind.enrolled(self.root)]
 
     def bronze_batches(self) -> BatchStore:
         """Whole tables landed as well-formed CSV, of any size."""
@@ -75,18 +80,32 @@ class Lake:
         return self.store("bronze/payloads")
 
     def quarantine(self, entity: str) -> BatchStore:
-        return self.store(f"quarantine/{entity}", CSV, _routed_schema(entity))
+        return self.routed(QUARANTINE, entity)
 
     def archive(self, entity: str) -> BatchStore:
         """Quarantine batches that have been recovered."""
         return self.store(f"archive/{entity}", CSV, _routed_schema(entity))
 
     def clean(self, entity: str) -> BatchStore:
-        return self.store(f"silver/{entity}/{CLEAN_BRANCH}", CSV, _routed_schema(entity))
+        return self.routed(SILVER, entity)
+
+    def routed(self, side: str, entity: str) -> BatchStore:
+        """Clean Silver or Quarantine, less the rows of `removed_uploads`."""
+        path = f"silver/{entity}/{CLEAN_BRANCH}" if side == SILVER else f"quarantine/{entity}"
+        by_upload = f"{BATCH} = batch AND {UPLOAD} = file_key"
+        return BatchStore(self.root, path, CSV, _routed_schema(entity), self.removed_uploads(side), by_upload)
+
+    def removed_uploads(self, side: str) -> BatchStore:
+        """The uploads whose rows on one side have been replaced or withdrawn."""
+        return self.store(f"deletes/{side}", schema=text_schema(["batch", "file_key"]))
 
     def recovered(self, entity: str) -> BatchStore:
+        """Repaired rows. They have no lineage, so they are deleted by position."""
         schema = text_schema(declared_columns(entity)).add(OTHER_CELLS, MapType(StringType(), StringType()))
-        return self.store(f"silver/{entity}/{RECOVERED_BRANCH}", PARQUET, schema)
+        positions = text_schema(["patient", "file"]).add("row_index", "long")
+        deletes = self.store(f"deletes/{RECOVERED_BRANCH}/{entity}", schema=positions)
+        by_position = f"{FILE} = file AND {ROW} = row_index"
+        return BatchStore(self.root, f"silver/{entity}/{RECOVERED_BRANCH}", PARQUET, schema, deletes, by_position)
 
     def gold(self, name: str) -> SnapshotTable:
         return self.table(f"gold/{name}")

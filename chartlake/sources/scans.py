@@ -57,7 +57,7 @@ def scan_csv(spark: SparkSession, *paths: str, lineage: str | None = None) -> Da
     by_layout = defaultdict(list)
     for path in paths:
         if layout := _csv_layout(Folder(spark, path)):
-            by_layout[layout].append(_as_pattern(path))
+            by_layout[layout].append(as_pattern(path))
     scans = []
     for (names, line_end), group in by_layout.items():
         scan = spark.read.schema(text_schema(names)).options(**CSV_READ_OPTIONS | {"lineSep": line_end}).csv(group)
@@ -68,10 +68,10 @@ def scan_csv(spark: SparkSession, *paths: str, lineage: str | None = None) -> Da
 def scan_known(spark: SparkSession, paths: Sequence[str], file_format: str, schema: StructType) -> DataFrame:
     """Folders of a known layout as one scan. Planning it opens no file; another CSV header raises."""
     options = CSV_READ_OPTIONS | {"enforceSchema": "false"} if file_format == "csv" else {}
-    return spark.read.load(list(map(_as_pattern, paths)), file_format, schema, **options)
+    return spark.read.load(list(map(as_pattern, paths)), file_format, schema, **options)
 
 
-def _as_pattern(path: str) -> str:
+def as_pattern(path: str) -> str:
     """Spark's readers take patterns; this one matches just the path."""
     return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
 

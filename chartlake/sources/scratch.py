@@ -3,6 +3,7 @@
 Everything that the library removes is removed here, and only what the running application made itself.
 """
 
+import json
 import re
 import tempfile
 import uuid
@@ -10,12 +11,16 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from chartlake.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Every published folder lists its data files in this one, as JSON lines of `file` and `bytes`.
+MANIFEST = "_MANIFEST"
+
 _made_in_scope: ContextVar[list[Folder] | None] = ContextVar("made_in_scope", default=None)
 _published_here: set[str] = set()
 
@@ -45,7 +50,8 @@ def temporary_folder(parent: Folder) -> Folder:
 
 
 def publish(written: Folder, target: Folder) -> None:
-    """Rename a temporary folder into its lasting place, and remember that this application wrote it."""
+    """Rename a temporary folder into its lasting place, with its manifest, and remember that this run wrote it."""
+    (written / MANIFEST).write_lines(json.dumps({"file": file, "bytes": size}) for file, size in written.data_files())
     written.move_to(target)
     _published_here.add(target.path)
 
@@ -58,23 +64,22 @@ def move_published(folder: Folder, target: Folder) -> None:
         _published_here.add(target.path)
 
 
-def remove_own_files(folder: Folder, sparing: str) -> list[int]:
-    """Empty a folder but for one name, if this application published it; return the removed data files' sizes."""
+def remove_own_files(folder: Folder, sparing: Sequence[str]) -> list[int]:
+    """Empty a folder but for some names, if this run published it; return the removed data files' sizes."""
     if folder.path not in _published_here:
         return []
-    system, path = folder.hadoop
-    sizes, files = [], system.listFiles(path, True)
-    while files.hasNext():
-        file = files.next()
-        if not file.getPath().getName().startswith(("_", ".")):
-            sizes.append(file.getLen())
-    for entry in system.listStatus(path):
-        if entry.getPath().getName() != sparing:
-            system.delete(entry.getPath(), True)
+    sizes = [size for _, size in folder.data_files()]
+    for name in set(folder.names(hidden=True)) - set(sparing):
+        _remove(folder / name)
     _published_here.remove(folder.path)
     return sizes
 
 
+def end_run(root: Folder) -> None:
+    """From now on treat what this application has published under `root` like the work of an earlier run."""
+    _published_here.difference_update([path for path in _published_here if path.startswith((root / "").path)])
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the temporary folders made inside the block, so that a long-running job does not pile them up."""
@@ -107,6 +112,14 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return _written(rows, temporary_folder(shared_folder(rows.sparkSession)), partition_by)
 
 
+def materialize_counting(rows: DataFrame, *conditions: Column | str) -> tuple[DataFrame, list[int]]:
+    """`materialize` rows, and count in the same pass how many meet each condition."""
+    seen = Observation()
+    counts = (F.count_if(condition).alias(f"count_{place}") for place, condition in enumerate(conditions))
+    stored = materialize(rows.observe(seen, *counts))
+    return stored, [seen.get[f"count_{place}"] for place in range(len(conditions))]
+
+
 def iterate(rows: DataFrame, step: Callable[[DataFrame], DataFrame], until: Callable[[DataFrame], bool]) -> DataFrame:
     """`materialize` rows, then `step` of them again and again `until` they are final. Each table frees the last."""
     shared, superseded = shared_folder(rows.sparkSession), None
@@ -137,6 +150,6 @@ def _written(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ())
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
-def _remove(temporary: Folder) -> None:
-    system, path = temporary.hadoop
+def _remove(own: Folder) -> None:
+    system, path = own.hadoop
     system.delete(path, True)

@@ -1,20 +1,25 @@
-"""The kinds of dataset in the lake: appended batches, replaced snapshots, and keyed tables that merge their loads.
+"""Datasets that grow by named batches, and what all datasets of the lake share.
 
 Spark writes into a staging folder, which is then renamed into place. Readers never see half a
 write, a failed job leaves earlier data untouched, and no stored data is overwritten.
 Each dataset takes one writer at a time.
 """
 
+import json
 import logging
 import uuid
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+from math import ceil
+from typing import ClassVar, NamedTuple
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chartlake.operators.columns import empty_table, union_evolving
-from chartlake.operators.joins import lookup, merge_by_key
+from chartlake.session import in_parallel
 from chartlake.sources.folders import Folder
 from chartlake.sources.scans import CSV_WRITE_OPTIONS, scan_csv, scan_known, scan_parquet
 from chartlake.sources.scratch import move_published, publish, temporary_folder
@@ -23,208 +28,263 @@ logger = logging.getLogger(__name__)
 
 CSV = "csv"
 PARQUET = "parquet"
+TARGET_FILE_BYTES = 256 * 2**20
+
+# Where a stored row lies: in which batch, in which file, and in Parquet at which index of that file.
+BATCH, FILE, ROW = "_batch", "_file", "_row"
 
 _SIDE = "_side"
+_ENROLLED = "logs/datasets"
+_MERGES, _MERGE_INDEX = "_merged", "_INDEX"
+
+# About how many bytes of Parquet a byte of each format becomes.
+_SIZE_AS_PARQUET = {PARQUET: 1.0, CSV: 0.3}
+
+
+@dataclass(frozen=True)
+class Dataset:
+    """A folder at a `path` under a lake's root."""
+
+    kind: ClassVar[str]
 
+    root: Folder
+    path: str
 
-def write_staged(rows: DataFrame, staging: Folder, file_format: str, partition_by: Sequence[str] = ()) -> Folder:
-    """Write rows to a new folder under `staging`, ready to be renamed into place."""
-    folder = temporary_folder(staging)
-    options = CSV_WRITE_OPTIONS if file_format == CSV else {}
-    rows.write.save(folder.path, file_format, "append", list(partition_by), **options)
-    return folder
+    @classmethod
+    def enrolled(cls, root: Folder) -> list["Dataset"]:
+        """The datasets of this kind that have enrolled in the lake."""
+        marks = (root / _ENROLLED / cls.kind).names(hidden=True)
+        return [cls(root, unquote(mark[1:])) for mark in marks if mark.startswith("_")]
+
+    @property
+    def folder(self) -> Folder:
+        return self.root / self.path
+
+    def enrol(self) -> None:
+        """Note that this dataset replaces files, so that an expiry in any later run finds it."""
+        (self.root / _ENROLLED / self.kind / f"_{quote(self.path, safe='')}").touch()
+
+    def staging_folder(self) -> Folder:
+        """A new, empty folder that can be renamed into place."""
+        return temporary_folder(self.root / "_staging")
+
+    def write_staged(self, rows: DataFrame, file_format: str = PARQUET, partition_by: Sequence[str] = ()) -> Folder:
+        folder, options = self.staging_folder(), CSV_WRITE_OPTIONS if file_format == CSV else {}
+        rows.write.save(folder.path, file_format, "append", list(partition_by), **options)
+        return folder
+
+
+class Merge(NamedTuple):
+    """Parquet files that stand for some `batches`, in place of the earlier merges that it `replaces`.
+
+    The rows of the batches of `deletes` that there were at the time are not in them.
+    """
+
+    folder: Folder
+    batches: set[str]
+    replaces: set[str]
+    deletes: set[str]
+
+
+class Compaction(NamedTuple):
+    """How many batches a compaction merged, and the store's data files before and after it."""
+
+    batches: int
+    files_before: int
+    files_after: int
 
 
 @dataclass(frozen=True)
-class BatchStore:
+class BatchStore(Dataset):
     """A dataset that grows by named batches. A name is stored once, which makes retries harmless.
 
-    With a `schema`, all batches have that layout. Without one, each has its own.
+    With a `schema`, all batches have that layout. Without one, each has its own. No reader sees a
+    row that meets the SQL condition `deleted_when` with a row of the store `deletes`.
     """
 
-    folder: Folder
-    staging: Folder
+    kind = "batches"
+
     file_format: str = PARQUET
     schema: StructType | None = None
+    deletes: "BatchStore | None" = None
+    deleted_when: str = "false"
 
     def batches(self) -> list[str]:
-        return self.folder.names()
+        return sorted(set(self.folder.names()).union(*(merge.batches for merge in self._merges())))
 
     def has(self, batch: str) -> bool:
-        return (self.folder / batch).exists()
+        return (self.folder / batch).exists() or any(batch in merge.batches for merge in self._merges())
+
+    def among(self, batches: Sequence[str]) -> list[str]:
+        """Those of the names that are stored. Asking for a single one lists nothing."""
+        is_stored = self.has if len(batches) <= 1 else set(self.batches()).__contains__
+        return list(filter(is_stored, batches))
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Store rows as a batch, unless a batch of that name is stored already."""
         if self.has(batch):
             logger.info("%s already holds %s", self.folder.path, batch)
         else:
-            publish(write_staged(rows, self.staging, self.file_format), self.folder / batch)
+            publish(self.write_staged(rows, self.file_format), self.folder / batch)
+
+    def stage(self, rows: DataFrame, batches: Sequence[str]) -> dict[str, Folder]:
+        """Write the rows whose `_batch` is among the names in one job, ready to `commit`. Each name gets a folder."""
+        wanted = rows.where(F.col(BATCH).isin(batches))
+        if len(batches) <= 1:
+            return {batch: self.write_staged(wanted.drop(BATCH), self.file_format) for batch in batches}
+        written = _partitions(self.write_staged(wanted, self.file_format, [BATCH]), BATCH)
+        return {batch: written.get(batch) or self.staging_folder() for batch in batches}
+
+    def commit(self, staged: Mapping[str, Folder]) -> None:
+        in_parallel(self.root.spark, lambda batch: publish(staged[batch], self.folder / batch), staged)
 
     def read(self, *batches: str) -> DataFrame | None:
         """The named batches, by default all, united by column name; None if there are none."""
-        paths = [(self.folder / batch).path for batch in batches or self.batches()]
-        if paths and self.schema is not None:
-            return scan_known(self.folder.spark, paths, self.file_format, self.schema)
-        scan = scan_csv if self.file_format == CSV else scan_parquet
-        return scan(self.folder.spark, *paths)
+        if not self._merges() and not self._delete_batches():
+            return self._scan([self.folder / batch for batch in batches or self.folder.names()])
+        rows = self.located(*batches)
+        return None if rows is None else rows.drop(BATCH, FILE, ROW)
 
     def read_as(self, schema: StructType | str) -> DataFrame:
         """All batches as a table with exactly these columns; empty if there are none."""
-        spark = self.folder.spark
-        paths = [(self.folder / batch).path for batch in self.batches()]
-        if paths and self.file_format == PARQUET:
-            return spark.read.schema(schema).parquet(*paths)
-        empty, stored = empty_table(spark, schema), self.read()
-        return empty if stored is None else union_evolving([empty, stored]).select(empty.columns)
+        empty = empty_table(self.root.spark, schema)
+        is_free = self.schema is None and self.file_format == PARQUET
+        stored = (replace(self, schema=empty.schema) if is_free else self).read()
+        if stored is None:
+            return empty
+        has_all = set(empty.columns) <= set(stored.columns)
+        return (stored if has_all else union_evolving([empty, stored])).select(empty.columns)
+
+    def located(self, *batches: str) -> DataFrame | None:
+        """Like `read`, with each row's `_batch`, `_file` and `_row`. CSV batches need the store to have a schema."""
+        merges = self._merges()
+        wanted = set(batches or self.folder.names())
+        loose = sorted(wanted.difference(*(merge.batches for merge in merges)))
+        if batches:
+            merges = [merge for merge in merges if merge.batches & wanted]
+        rows = self._located(loose, merges)
+        has_others = batches and any(merge.batches - wanted for merge in merges)
+        return rows.where(F.col(BATCH).isin(*batches)) if has_others else rows
 
     def retire(self, batch: str, archive: "BatchStore") -> None:
         """Move a batch to the archive, beside any earlier delivery of the same name."""
         name = f"{batch}-{uuid.uuid4().hex}" if archive.has(batch) else batch
         move_published(self.folder / batch, archive.folder / name)
 
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> Compaction:
+        """Rewrite the batches and merges whose files average under half of `target_bytes` as files of about that size.
+
+        One rename brings in the new files with the index of the names that they cover. The old files
+        stay until they expire, so neither a reader, nor a writer of further batches, nor a stop is affected.
+        """
+        merges, applied = self._merges(), self._delete_batches()
+        loose = sorted(set(self.folder.names()).difference(*(merge.batches for merge in merges)))
+        folders = [*(self.folder / batch for batch in loose), *(merge.folder for merge in merges)]
+        listed = in_parallel(self.root.spark, lambda folder: [size for _, size in folder.data_files()], folders)
+        sizes, n_files = dict(zip(folders, listed)), sum(map(len, listed))
+
+        small = {folder for folder, own in sizes.items() if 2 * sum(own) <= target_bytes * len(own)}
+        loose = [batch for batch in loose if self.folder / batch in small]
+        merges = [merge for merge in merges if merge.folder in small]
+        n_small = sum(len(sizes[folder]) for folder in small)
+        if len(small) < 2 and (merges or n_small < 2):
+            return Compaction(0, n_files, n_files)
+
+        n_bytes = _SIZE_AS_PARQUET[self.file_format] * sum(sum(sizes[self.folder / batch]) for batch in loose)
+        n_bytes += sum(sum(sizes[merge.folder]) for merge in merges)
+        staged = self.write_staged(self._located(loose, merges).coalesce(max(1, ceil(n_bytes / target_bytes))))
+        index = {
+            "batches": sorted(set(loose).union(*(merge.batches for merge in merges))),
+            "replaces": sorted(name for merge in merges for name in (merge.folder.name, *merge.replaces)),
+            "deletes": applied,
+        }
+        (staged / _MERGE_INDEX).write_lines([json.dumps(index)])
+        target = self.folder / _MERGES / f"{int(max((self.folder / _MERGES).names(), default=0)) + 1:010d}"
+        self.enrol()
+        publish(staged, target)
+        return Compaction(len(loose), n_files, n_files - n_small + len(list(target.data_files())))
+
+    def superseded(self, keep: int = 1) -> list[Folder]:
+        """The folders that compactions have replaced, but for the last `keep` - 1 of them."""
+        merges, present = self._merges(skip=keep - 1), set(self.folder.names())
+        batches = [self.folder / batch for merge in merges for batch in sorted(merge.batches & present)]
+        return batches + [self.folder / _MERGES / name for merge in merges for name in sorted(merge.replaces)]
+
+    def _merges(self, skip: int = 0) -> list[Merge]:
+        """The merges that no later one has replaced, as if the `skip` newest had not been made."""
+        merges = []
+        for name in (self.folder / _MERGES).names()[::-1][skip:]:
+            if not any(name in merge.replaces for merge in merges):
+                index = json.loads((self.folder / _MERGES / name / _MERGE_INDEX).read_text())
+                merges.append(Merge(self.folder / _MERGES / name, **{key: set(names) for key, names in index.items()}))
+        return merges
+
+    def _delete_batches(self) -> list[str]:
+        return [] if self.deletes is None else self.deletes.batches()
+
+    def _scan(self, folders: Sequence[Folder]) -> DataFrame | None:
+        paths = [folder.path for folder in folders]
+        if paths and self.schema is not None:
+            return scan_known(self.root.spark, paths, self.file_format, self.schema)
+        return (scan_csv if self.file_format == CSV else scan_parquet)(self.root.spark, *paths)
+
+    def _located(self, loose: Sequence[str], merges: Sequence[Merge]) -> DataFrame | None:
+        scans = []
+        if loose:
+            scans.append(self._live_rows([self.folder / batch for batch in loose], applied=set()))
+        if merges:
+            merged = replace(self, file_format=PARQUET, schema=self.schema and self.schema[:].add(BATCH, "string"))
+            applied = set.intersection(*(merge.deletes for merge in merges))
+            scans.append(merged._live_rows([merge.folder for merge in merges], applied))
+        return union_evolving(scans) if scans else None
+
+    def _live_rows(self, folders: Sequence[Folder], applied: set[str]) -> DataFrame:
+        """The folders' rows with their places, less the deletes that were not `applied` when they were written."""
+        # A file goes by its folder and its name, so that a lake can be moved.
+        rows, file = self._scan(folders), F.substring_index("_metadata.file_path", "/", -2)
+        folder = F.url_decode(F.replace(F.substring_index(file, "/", 1), F.lit("+"), F.lit("%2B")))
+        row = F.col("_metadata.row_index") if self.file_format == PARQUET else F.lit(None).cast("long")
+        rows = rows.withColumns({BATCH: F.col(BATCH) if BATCH in rows.columns else folder, FILE: file, ROW: row})
+        if pending := [batch for batch in self._delete_batches() if batch not in applied]:
+            return rows.join(self.deletes.read(*pending), F.expr(self.deleted_when), "left_anti")
+        return rows
+
 
 def append_split(
     rows: DataFrame, side: Column, stores: Mapping[str, BatchStore], batch: str, drop: Sequence[str] = ()
-) -> None:
-    """Send each row to the store that `side` names, in one pass. A side without rows is not written.
+) -> bool:
+    """Send each row to the store that `side` names, in one pass; tell whether the rows had to be read at all.
 
-    The stores share one file format. A retry adds only the sides that are not stored yet.
-    `drop` names columns that only `side` needs.
+    The stores share one file format, and a side without rows is not written. A retry adds only the
+    sides that are not stored yet. `drop` names columns that only `side` needs.
     """
     pending = {name: store for name, store in stores.items() if not store.has(batch)}
     if not pending:
         logger.info("every side already holds %s", batch)
-        return
+        return False
     first = next(iter(pending.values()))
-    staged = write_staged(rows.withColumn(_SIDE, side).drop(*drop), first.staging, first.file_format, [_SIDE])
+    staged = first.write_staged(rows.withColumn(_SIDE, side).drop(*drop), first.file_format, [_SIDE])
+    written = _partitions(staged, _SIDE)
     for name, store in pending.items():
-        part = staged / f"{_SIDE}={name}"
-        if part.exists():
-            publish(part, store.folder / batch)
-
-
-@dataclass(frozen=True)
-class SnapshotTable:
-    """A Parquet table that is replaced as a whole. Versions are folders named `<number>-<load>`."""
-
-    folder: Folder
-    staging: Folder
-
-    def current(self) -> Folder | None:
-        versions = self.folder.names()
-        return self.folder / versions[-1] if versions else None
-
-    def read(self) -> DataFrame | None:
-        """The newest version; None before the first."""
-        current = self.current()
-        return None if current is None else self.folder.spark.read.parquet(current.path)
+        if name in written:
+            publish(written[name], store.folder / batch)
+    return True
 
-    def loads(self) -> list[str]:
-        """The names of the loads applied so far, oldest first."""
-        return [version.partition("-")[2] for version in self.folder.names()]
-
-    def has(self, load: str) -> bool:
-        return load in self.loads()
-
-    def version(self, load: str) -> Folder:
-        """The newest version that a load wrote."""
-        return self.folder / dict(zip(self.loads(), self.folder.names()))[load]
-
-    def superseded(self, keep: int = 1) -> list[Folder]:
-        """The versions before the `keep` newest."""
-        return [self.folder / version for version in self.folder.names()[:-keep]]
-
-    def replace(
-        self, rows: DataFrame, load: str = "rebuild", partition_by: Sequence[str] = (), expected_rows: int | None = None
-    ) -> DataFrame:
-        """Store rows as the newest version and return them as stored, unless their number is not as expected."""
-        reader = self.folder.spark.read.schema(rows.schema)
-        staged = write_staged(rows, self.staging, PARQUET, partition_by)
-        if expected_rows is not None and (written := reader.parquet(staged.path).count()) != expected_rows:
-            raise RuntimeError(f"{written} rows instead of {expected_rows} were written for {self.folder.path}")
-        versions = self.folder.names()
-        number = int(versions[-1].partition("-")[0]) + 1 if versions else 1
-        version = self.folder / f"{number:010d}-{load}"
-        publish(staged, version)
-        return reader.parquet(version.path)
-
-    def update(self, load: str, merge: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
-        """Replace the table with `merge(current rows)`, once per load name, and return the result."""
-        if self.has(load):
-            logger.info("%s already holds %s", self.folder.path, load)
-            return self.read()
-        return self.replace(merge(self.read()), load)
 
+def append_split_batches(
+    rows: DataFrame, side: Column, stores: Mapping[str, BatchStore], drop: Sequence[str] = ()
+) -> None:
+    """`append_split` for any number of batches in one job. Each row names its own in `_batch`.
 
-@dataclass(frozen=True)
-class MergedTable:
-    """A Parquet table with one row per key, in which a load costs what the load holds, not what the table holds.
-
-    A load adds a segment named `<number>-<first number>-<load>`, and readers `combine` the rows that
-    a key has in several segments. Once the newest segments have grown to half the size of an older
-    one, the next load folds them into its own. So a table has logarithmically many segments, and a
-    row is rewritten logarithmically often. `combine` must not depend on order or grouping, and keys
-    are never null.
+    Rebalancing gives a small batch one file and shares a large one among tasks.
     """
+    first, sided = next(iter(stores.values())), rows.withColumn(_SIDE, side).drop(*drop).hint("rebalance", BATCH)
+    for name, folder in _partitions(first.write_staged(sided, first.file_format, [_SIDE, BATCH]), _SIDE).items():
+        stored = set(stores[name].batches())
+        stores[name].commit({batch: part for batch, part in _partitions(folder, BATCH).items() if batch not in stored})
 
-    folder: Folder
-    staging: Folder
-    keys: Sequence[str]
-    combine: Callable[[DataFrame], DataFrame]
-
-    def loads(self) -> list[str]:
-        """The names of the loads applied so far, oldest first."""
-        return [segment.split("-", 2)[2] for segment in self.folder.names()]
-
-    def has(self, load: str) -> bool:
-        return load in self.loads()
-
-    def add(self, changes: DataFrame, load: str) -> None:
-        """Merge in changes that have one row per key, once per load name."""
-        if self.has(load):
-            logger.info("%s already holds %s", self.folder.path, load)
-            return
-        names = self.folder.names()
-        segments, number = self._segments(names), len(names) + 1
-        sizes = [segment.size() for segment in segments]
-        outgrown = (place for place, size in enumerate(sizes) if 2 * sum(sizes[place + 1 :]) >= size)
-        folded = segments[next(outgrown, len(segments)) :]
-        rows = self.combine(self._scan(folded).unionByName(changes)) if folded else changes
-        first = folded[0].name.split("-")[1] if folded else number
-        publish(write_staged(rows, self.staging, PARQUET), self.folder / f"{number:010d}-{first}-{load}")
-
-    def read(self) -> DataFrame | None:
-        """The current rows; None before the first load. A much larger oldest segment is read without a shuffle."""
-        if not (segments := self._segments(self.folder.names())):
-            return None
-        oldest, *newer = segments
-        if not newer:
-            return self._scan([oldest])
-        if 16 * sum(segment.size() for segment in newer) < oldest.size():
-            return merge_by_key(self._scan([oldest]), self._scan(newer), self.keys, self.combine)
-        return self.combine(self._scan(segments))
-
-    def read_matching(self, values: DataFrame) -> DataFrame | None:
-        """The current rows that equal a row of `values` in its columns, which never change for a key."""
-        segments = self._segments(self.folder.names())
-        if not segments:
-            return None
-        matching = lookup(self._scan(segments), values.distinct(), values.columns, "left_semi")
-        return self.combine(matching) if len(segments) > 1 else matching
 
-    def superseded(self, keep: int = 1) -> list[Folder]:
-        """The segments that the table as of its `keep` newest loads does not need."""
-        names = self.folder.names()
-        needed = {segment.name for end in range(len(names) + 1)[-keep:] for segment in self._segments(names[:end])}
-        return [self.folder / name for name in names if name not in needed]
-
-    def _segments(self, names: list[str]) -> list[Folder]:
-        """The segments that together cover the named loads, oldest first."""
-        segments, number = [], len(names)
-        while number:
-            segments.append(self.folder / names[number - 1])
-            number = int(names[number - 1].split("-")[1]) - 1
-        return segments[::-1]
-
-    def _scan(self, segments: Sequence[Folder]) -> DataFrame:
-        return self.folder.spark.read.parquet(*(segment.path for segment in segments))
+def _partitions(written: Folder, column: str) -> dict[str, Folder]:
+    """The folders of a partitioned write, by the column's value."""
+    names = (name for name in written.names(hidden=True) if name.startswith(f"{column}="))
+    return {unquote(name.partition("=")[2]): written / name for name in names}

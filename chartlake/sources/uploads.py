@@ -6,6 +6,7 @@ that a path was written again. So the folder is listed, read and filled through
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyarrow import fs
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.sources.folders import Folder
+from chartlake.sources.scratch import materialize_counting
 
 BLOCK_BYTES = 16 * 2**20
 
@@ -21,16 +23,35 @@ _BLOCKS = "file_key string, position long, text binary"
 
 
 def list_files(folder: Folder) -> DataFrame:
-    """Each file at any depth: its `path` within the folder, its `size`, and when it was `modified` in nanoseconds."""
+    """Each file at any depth: its `path` within the folder, its `size`, and when it was `modified` in nanoseconds.
+
+    The executors list the tree level by level, each folder in one task. The driver learns only how
+    many folders the next level has.
+    """
     system, root = _located(folder)
-    found = system.get_file_info(fs.FileSelector(root, allow_not_found=True, recursive=True))
-    files = [info for info in found if info.is_file]
-    columns = {
-        "path": pa.array([info.path[len(root) + 1 :] for info in files], pa.string()),
-        "size": pa.array([info.size for info in files], pa.int64()),
-        "modified": pa.array([info.mtime_ns for info in files], pa.int64()),
-    }
-    return folder.spark.createDataFrame(pa.table(columns), LISTING_SCHEMA)
+
+    def children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for parent in (path for batch in batches for path in batch["path"].to_pylist()):
+            found = system.get_file_info(fs.FileSelector(f"{root}/{parent}".rstrip("/"), allow_not_found=True))
+            entries = [entry for entry in found if entry.is_file or entry.type == fs.FileType.Directory]
+            yield pa.record_batch(
+                {
+                    "path": pa.array([f"{parent}/{entry.base_name}".lstrip("/") for entry in entries], pa.string()),
+                    "size": pa.array([entry.size for entry in entries], pa.int64()),
+                    "modified": pa.array([entry.mtime_ns for entry in entries], pa.int64()),
+                    "is_folder": pa.array([not entry.is_file for entry in entries], pa.bool_()),
+                }
+            )
+
+    cores, levels = folder.spark.sparkContext.defaultParallelism, []
+    parents = folder.spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
+    while True:
+        listed = parents.mapInArrow(children, f"{LISTING_SCHEMA}, is_folder boolean")
+        level, (n_folders,) = materialize_counting(listed, "is_folder")
+        levels.append(level.where(~F.col("is_folder")).drop("is_folder"))
+        if not n_folders:
+            return reduce(DataFrame.union, levels)
+        parents = level.where("is_folder").select("path").repartition(min(n_folders, cores), "path")
 
 
 def read_blocks(listed: DataFrame, folder: Folder, block_bytes: int, n_tasks: int) -> DataFrame:

@@ -1,88 +1,99 @@
-"""Silver to Gold, by full rebuild or by merging newly landed rows."""
+"""Silver to Gold: by full rebuild, by merging newly landed rows, or by correcting some keys."""
 
 import hashlib
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.entities import ENTITIES
-from chartlake.operators.columns import empty_table
+from chartlake.operators.columns import empty_table, union_evolving
+from chartlake.operators.joins import lookup
 from chartlake.operators.summary import (
     GOLD_COLUMNS,
+    GOLD_NAMES,
     GOLD_SCHEMA,
     SUMMARY_TABLE,
     add_figures,
     fill_metric_defaults,
     gold_identity,
+    mean_vital,
     patient_360,
     patient_figures,
-    with_metrics,
 )
+from chartlake.operators.versions import latest
+from chartlake.session import together
 from chartlake.sources.lake import Lake
 from chartlake.sources.scratch import materialize, scratch_scope
-from chartlake.sources.stores import MergedTable
-from chartlake.stages.silver import load_silver, silver_batches
+from chartlake.sources.tables import BucketedTable
+from chartlake.stages.silver import load_silver, silver_rows, silver_stores
+from chartlake.stages.standings import Standings
 
 LIVE_SUMMARY_TABLE = "patient_360_live"
 
+# Live Gold is bucketed by *slot*: a key's rows in slices of about this many, so that a hot key fills no bucket.
+ROWS_PER_SLOT = 100_000
+
 # Patients rows may repeat, so a live Gold row is known by the load that brought it and its number in that load.
-_ROW_KEY = ("inserted_in", "row_number")
+_ROW_KEY = ("slot", "inserted_in", "row_number")
 
 
-def rebuild_gold(lake: Lake) -> DataFrame:
+def rebuild_gold(lake: Lake, allow_empty: bool = False) -> DataFrame:
     """Replace `patient_360_summary` from stored Silver and return it.
 
-    The version is named after the Silver batches it covers, so without new ones nothing is
-    written. A failure raises and leaves the previous version in place.
+    The version is named after what Silver holds, so without a change nothing is written. A failure
+    raises and leaves the previous version in place. So does an entity without any Silver data, unless
+    it is allowed to count as empty.
     """
     load, gold = silver_version(lake), lake.gold(SUMMARY_TABLE)
     if gold.loads()[-1:] == [load]:
         return gold.read()
-    return gold.replace(patient_360(*(load_silver(lake, entity) for entity in ENTITIES)), load)
+    read = silver_rows if allow_empty else load_silver
+    return gold.replace(patient_360(*(read(lake, entity) for entity in ENTITIES)), load)
 
 
 def silver_version(lake: Lake) -> str:
-    """A short name that changes whenever Silver gains a batch."""
-    batches = "\n".join(path for entity in ENTITIES for path in silver_batches(lake, entity))
+    """A short name that changes whenever Silver gains or loses rows, but not when it is compacted."""
+    branches = [store for entity in ENTITIES for store in silver_stores(lake, entity).values()]
+    stores = [*branches, *(branch.deletes for branch in branches)]
+    batches = "\n".join(f"{store.path}/{batch}" for store in stores for batch in store.batches())
     return hashlib.sha256(batches.encode()).hexdigest()[:16]
 
 
-@scratch_scope()
 def refresh_gold(
     lake: Lake, load: str, patients: DataFrame, observations: DataFrame, encounters: DataFrame
 ) -> DataFrame:
-    """Merge new Silver rows into `patient_360_live` and return it. A load name is applied once.
+    """Merge new Silver rows into `patient_360_live` and its tier counts, and return it. A load name is applied once.
 
     Beside Gold lie the additive figures of every key, listed or not. Old observations and
-    encounters are never read again, and they count for a patient who is listed only later. Only
-    new rows, and those of keys with new figures, are computed and written.
+    encounters are never read again, and they count for a patient who is listed only later. Only the
+    buckets of the load's keys are read, and only new rows and those with new figures are written.
     """
-    gold = live_gold_table(lake)
-    if not gold.has(load):
-        number = F.lit(len(gold.loads()) + 1)
-        figures = lake.merged("state/patient_figures", ["patient"], add_figures)
-        new_figures = materialize(patient_figures(observations, encounters))
-        figures.add(new_figures, load)
-
-        rows = gold_identity(patients).withColumn("inserted_in", number).withColumn("row_number", F.lit(None))
-        current = new_figures
-        if (touched := gold.read_matching(new_figures.select(F.col("patient").alias("patient_id")))) is not None:
-            rows = materialize(rows.unionByName(touched.select(rows.columns)))
-            current = figures.read_matching(rows.select(F.col("patient_id").alias("patient")))
-        # Rows are numbered after the last shuffle, where a repeated task cannot hand out a number twice.
-        numbered = {"row_number": F.coalesce("row_number", F.monotonically_increasing_id()), "updated_in": number}
-        gold.add(fill_metric_defaults(with_metrics(rows, current)).withColumns(numbered), load)
+    _merge(lake, load, patients, observations, encounters)
     return live_gold(lake)
 
 
-def live_gold_table(lake: Lake) -> MergedTable:
-    """Where `refresh_gold` writes."""
+@scratch_scope()
+def correct_gold(lake: Lake, load: str, patients: DataFrame) -> None:
+    """Make the live Gold rows of some `patient` keys anew from Silver, and move the tier counts along.
+
+    The figures are summed again, because subtracting from a rounded sum would not undo an addition.
+    Silver batches count if Gold has had a load of their name. Without a live Gold there is nothing to do.
+    """
+    applied = live_gold_table(lake).loads()
+    if applied and load not in applied:
+        keys = materialize(patients.select(_key("patient").alias("key")).distinct())
+        silver = (silver_rows(lake, entity, *applied).withColumn("key", _key("patient")) for entity in ENTITIES)
+        _merge(lake, load, *(lookup(rows, keys, "key", "left_semi") for rows in silver), anew=keys.toDF("patient"))
+
+
+def live_gold_table(lake: Lake) -> BucketedTable:
+    """Where `refresh_gold` keeps Gold's rows."""
+    return BucketedTable(lake.root, f"gold/{LIVE_SUMMARY_TABLE}", _ROW_KEY, latest(_ROW_KEY, by="updated_in"))
 
-    def newest(rows: DataFrame) -> DataFrame:
-        winners = rows.groupBy(*_ROW_KEY).agg(F.max(F.struct("updated_in", *GOLD_COLUMNS)).alias("winner"))
-        return winners.select(*_ROW_KEY, "winner.*")
 
-    return lake.merged(f"gold/{LIVE_SUMMARY_TABLE}", _ROW_KEY, newest)
+def gold_standings(lake: Lake) -> Standings:
+    """Where `refresh_gold` keeps every key's figures and the patients per tier."""
+    return Standings.open(lake, "patient_figures", f"{LIVE_SUMMARY_TABLE}_tiers")
 
 
 def live_gold(lake: Lake) -> DataFrame:
@@ -92,4 +103,55 @@ def live_gold(lake: Lake) -> DataFrame:
         return empty_table(lake.spark, f"{GOLD_SCHEMA}, change string")
     last = len(table.loads())
     change = F.when(F.col("inserted_in") == last, "inserted").when(F.col("updated_in") == last, "updated")
-    return rows.select(*GOLD_COLUMNS, change.otherwise("unchanged").alias("change"))
+    return rows.where(~F.col("is_deleted")).select(*GOLD_COLUMNS, change.otherwise("unchanged").alias("change"))
+
+
+def _key(patient: str) -> Column:
+    """Patients rows without a key are counted under the empty one, which no Silver cell can hold."""
+    return F.coalesce(patient, F.lit(""))
+
+
+@scratch_scope()
+def _merge(
+    lake: Lake,
+    load: str,
+    patients: DataFrame,
+    observations: DataFrame,
+    encounters: DataFrame,
+    anew: DataFrame | None = None,
+) -> None:
+    """Add the rows to live Gold or, for the keys of `anew`, put them in the place of all that it has."""
+    gold, standings, replacing = live_gold_table(lake), gold_standings(lake), anew is not None
+    if gold.has(load):
+        return
+    number = F.lit(len(gold.loads()) + 1)
+    row_counts = patients.groupBy(_key("patient").alias("patient")).agg(F.count("*").alias("patient_rows"))
+    figures = union_evolving([patient_figures(observations, encounters), row_counts, *([anew] if replacing else [])])
+    changes, listed = together(
+        lake.spark,
+        lambda: standings.changes(load, add_figures(figures), replacing),
+        lambda: materialize(gold_identity(patients).withColumn("row_number", F.monotonically_increasing_id())),
+    )
+
+    rows = listed.withColumns({"inserted_in": number, "is_deleted": F.lit(False)})
+    has_news = F.expr("total_observations + total_encounters > old.total_observations + old.total_encounters")
+    touched = changes.where((F.col("old.patient_rows") > 0) & (has_news | replacing))
+    slices = F.explode(F.sequence(F.lit(0), F.floor((F.col("old.patient_rows") - 1) / ROWS_PER_SLOT)))
+    slots = touched.withColumn("slice", slices).select(F.xxhash64("patient", "slice").alias("slot"))
+    if (stored := gold.read_matching(slots)) is not None:
+        present = stored.where(~F.col("is_deleted")).select(*_ROW_KEY, *GOLD_NAMES.values())
+        rows = union_evolving([rows, present.withColumn("is_deleted", F.lit(replacing))])
+
+    # A key's new rows are scattered over the places after its earlier ones.
+    earlier = F.lit(0) if replacing else F.zeroifnull("old.patient_rows")
+    place = earlier + F.pmod(F.xxhash64("row_number"), F.greatest(F.col("patient_rows") - earlier, F.lit(1)))
+    slot = F.xxhash64("patient", F.floor(place / ROWS_PER_SLOT))
+    current = lookup(rows.withColumn("patient", _key("patient_id")), changes, "patient", "inner").withColumns(
+        {
+            "slot": slot if stored is None else F.coalesce("slot", slot),
+            "avg_vital_value": mean_vital(),
+            "updated_in": number,
+        }
+    )
+    standings.commit(load, changes)
+    gold.add(fill_metric_defaults(current.select(*_ROW_KEY, "updated_in", "is_deleted", *GOLD_COLUMNS)), load)

@@ -1,24 +1,28 @@
 """Quarantine to Silver: repair the rows, append them as Parquet, and only then clear the queue.
 
-A recovered batch takes the name of its Quarantine batch. After a stop between the append and
-the clean-up, the next run therefore finds the rows stored and only finishes the clean-up.
+A recovered batch takes the name of its Quarantine batch. Its receipts are stored first and its rows
+second, so after a stop the next run sees which of the two, or only the clean-up, is still to do.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chartlake.entities import ENTITIES, SOURCE_FILE
+from chartlake.operators.columns import empty_table, union_labelled
 from chartlake.operators.repair import HeaderRepair
-from chartlake.operators.routing import QUARANTINE
 from chartlake.session import in_parallel, together
-from chartlake.sources.lake import Lake
-from chartlake.stages.routing import routed_rows
+from chartlake.sources.lake import UPLOAD, Lake
+from chartlake.sources.stores import BATCH, BatchStore
 
-_LOG = "recovery"
-_LOG_SCHEMA = (
-    "file_key string, entity string, repair string, recovered_rows bigint, cells_changed bigint, nulls_left bigint"
+MAX_BATCHES_PER_JOB = 1000
+
+_COUNTS = ("recovered_rows", "cells_changed", "nulls_left")
+_RECEIPTS = (
+    "file_key string, repair string, recovered_rows bigint, cells_changed bigint, nulls_left bigint, "
+    "digests array<binary>"
 )
 
 
@@ -30,43 +34,62 @@ def recover_quarantine(lake: Lake, entities: Sequence[str] = ENTITIES) -> None:
 
 def append_repaired(lake: Lake, entities: Sequence[str] = ENTITIES) -> None:
     """Repair every waiting batch into recovered Silver, without lineage, and log what was done per file."""
-    in_parallel(lake.spark, lambda waiting: _append_repaired(lake, *waiting), _waiting(lake, entities))
+    in_parallel(lake.spark, lambda entity: _append_repaired(lake, entity, lake.quarantine(entity).batches()), entities)
 
 
-def recover_batch(lake: Lake, entity: str, batch: str) -> None:
-    """Recover and archive one batch, if it is still in Quarantine."""
-    if lake.quarantine(entity).has(batch):
-        _append_repaired(lake, entity, batch)
-        lake.quarantine(entity).retire(batch, lake.archive(entity))
+def recover_batches(lake: Lake, entity: str, batches: Sequence[str]) -> None:
+    """Recover and archive those of the named batches that are still in Quarantine."""
+    waiting = lake.quarantine(entity).among(batches)
+    _append_repaired(lake, entity, waiting)
+    _retire(lake, entity, waiting)
 
 
-def retire_recovered(lake: Lake, entities: Sequence[str] = ENTITIES) -> None:
-    """Archive the batches whose repaired rows are stored. Batches that came in meanwhile stay."""
-    for entity, batch in _waiting(lake, entities):
-        if _is_recovered(lake, entity, batch):
-            lake.quarantine(entity).retire(batch, lake.archive(entity))
+def finish_begun_recoveries(lake: Lake) -> None:
+    """Store the rows of the batches that a stopped run has left with only their receipts, so that the two agree."""
+    for entity in ENTITIES:
+        _append_repaired(lake, entity, receipts(lake, entity).among(lake.quarantine(entity).batches()))
 
 
-def recovery_log(lake: Lake) -> DataFrame:
-    """One row per file recovered so far: the repair it got and how much that changed."""
-    return lake.log(_LOG).read_as(_LOG_SCHEMA)
-
-
-def _append_repaired(lake: Lake, entity: str, batch: str) -> None:
-    if _is_recovered(lake, entity, batch):
-        return
-    rows = routed_rows(lake, QUARANTINE, entity, [batch])
-    repair = HeaderRepair(rows.withColumn(SOURCE_FILE, F.coalesce(SOURCE_FILE, F.lit(batch))), entity)
-    together(
-        lake.spark,
-        lambda: lake.recovered(entity).append(repair.rows(), batch),
-        lambda: lake.log(_LOG).append(repair.counts().withColumn("entity", F.lit(entity)), f"{entity}-{batch}"),
-    )
+def retire_recovered(lake: Lake, entities: Sequence[str] = ENTITIES) -> None:
+    """Archive the batches whose repaired rows are stored. Batches that came in meanwhile stay."""
+    for entity in entities:
+        _retire(lake, entity, lake.quarantine(entity).batches())
 
 
-def _waiting(lake: Lake, entities: Sequence[str]) -> list[tuple[str, str]]:
-    return [(entity, batch) for entity in entities for batch in lake.quarantine(entity).batches()]
+def receipts(lake: Lake, entity: str) -> BatchStore:
+    """The `HeaderRepair.receipts` of each recovered batch, under its name."""
+    return lake.store(f"logs/recovery/{entity}", schema=StructType.fromDDL(_RECEIPTS))
 
 
-def _is_recovered(lake: Lake, entity: str, batch: str) -> bool:
-    return lake.recovered(entity).has(batch) and lake.log(_LOG).has(f"{entity}-{batch}")
+def recovery_log(lake: Lake) -> DataFrame:
+    """One row per file recovered so far, with its `batch`: the repair it got and how much that changed."""
+    nothing = empty_table(lake.spark, f"{_RECEIPTS}, {BATCH} string")
+    logged = union_labelled({entity: receipts(lake, entity).located() or nothing for entity in ENTITIES})
+    files = logged.groupBy("file_key", "entity", "repair", F.col(BATCH).alias("batch"))
+    return files.agg(*(F.sum(name).alias(name) for name in _COUNTS))
+
+
+def _append_repaired(lake: Lake, entity: str, waiting: Sequence[str]) -> None:
+    """Many waiting batches share their Spark jobs, yet each is stored and committed on its own."""
+    recovered, log = lake.recovered(entity), receipts(lake, entity)
+
+    def repair(batches: list[str]) -> None:
+        rows = lake.quarantine(entity).located(*batches).withColumn(SOURCE_FILE, F.expr(UPLOAD))
+        repaired, unlogged = HeaderRepair(rows, entity, BATCH), sorted(set(batches) - set(log.among(batches)))
+        staged_receipts, staged_rows = together(
+            lake.spark,
+            lambda: log.stage(repaired.receipts(), unlogged),
+            lambda: recovered.stage(repaired.rows(), batches),
+        )
+        log.commit(staged_receipts)
+        recovered.commit(staged_rows)
+
+    due = sorted(set(waiting) - set(recovered.among(waiting)))
+    for start in range(0, len(due), MAX_BATCHES_PER_JOB):
+        repair(due[start : start + MAX_BATCHES_PER_JOB])
+
+
+def _retire(lake: Lake, entity: str, waiting: Sequence[str]) -> None:
+    queue, archive = lake.quarantine(entity), lake.archive(entity)
+    for batch in lake.recovered(entity).among(waiting):
+        queue.retire(batch, archive)

@@ -1,51 +1,67 @@
-"""Freeing the storage of replaced table versions and of recovered Quarantine batches.
+"""Freeing the storage of replaced versions, old stream state, compacted batches and recovered Quarantine batches.
 
-An expired folder is marked and emptied, but stays, because its name is the record that its load was
-applied. The library removes only files that the running application wrote itself. Folders from
-earlier runs are marked and reported, for the storage's own lifecycle rule to empty.
+An expired folder is marked and emptied, but stays with its manifest: its name is the record that its
+load was applied, and the manifest that of what it held. The library removes only files that it wrote
+in the same run. Folders from earlier runs are marked and reported, for the storage's own lifecycle
+rule to empty.
 """
 
 from collections.abc import Iterable
 from typing import NamedTuple
 
 from chartlake.entities import ENTITIES
-from chartlake.operators.summary import SUMMARY_TABLE
+from chartlake.session import in_parallel
 from chartlake.sources.folders import Folder
 from chartlake.sources.lake import Lake
-from chartlake.sources.scratch import remove_own_files
-from chartlake.sources.stores import MergedTable, SnapshotTable
+from chartlake.sources.scratch import MANIFEST, remove_own_files
+from chartlake.sources.stores import BatchStore
+from chartlake.sources.tables import MergedTable, SnapshotTable
 
 EXPIRED_MARK = "_EXPIRED"
 
+# A load that was stopped is repeated from the state that it found, so that one must stay too.
+_STATES_KEPT = 2
+
 
 class Expiry(NamedTuple):
-    """What an expiry freed, and the paths of the expired folders whose files it had to leave."""
+    """The data files and bytes that an expiry freed, and those of expired folders that it had to leave."""
 
     files: int
     bytes: int
-    left: list[str]
+    files_left: int
+    bytes_left: int
 
 
-def expire(lake: Lake, keep: int = 1, tables: Iterable[SnapshotTable | MergedTable] | None = None) -> Expiry:
-    """Expire archived Quarantine, and what only the versions before the `keep` newest of each table need.
+def expire(
+    lake: Lake, keep: int = 1, tables: Iterable[BatchStore | MergedTable | SnapshotTable] | None = None
+) -> Expiry:
+    """Expire archived Quarantine, and what only the versions before the `keep` newest of each dataset need.
 
-    By default the one table is Gold's summary. Bronze, Silver and the waiting Quarantine are never
-    touched. It is safe to stop an expiry or to run it twice.
+    By default that is every dataset in which any run has replaced files. Bronze, Silver's rows and
+    the waiting Quarantine are never touched. It is safe to stop an expiry or to run it twice.
     """
     if keep < 1:
         raise ValueError("the current version must be kept")
     folders = [lake.archive(entity).folder / batch for entity in ENTITIES for batch in lake.archive(entity).batches()]
-    for table in [lake.gold(SUMMARY_TABLE)] if tables is None else tables:
-        folders += table.superseded(keep)
+    for table in lake.replacing_datasets() if tables is None else tables:
+        folders += table.superseded(max(keep, _STATES_KEPT) if table.path.startswith("state/") else keep)
+    results = in_parallel(lake.spark, _expire_folder, folders)
+    return Expiry(*(sum(result[place] for result in results) for place in range(len(Expiry._fields))))
+
 
-    freed, left = [], []
-    for folder in folders:
-        (folder / EXPIRED_MARK).touch()
-        freed += remove_own_files(folder, sparing=EXPIRED_MARK)
-        if folder.names():
-            left.append(folder.path)
-    return Expiry(len(freed), sum(freed), left)
+def free_state(*tables: MergedTable | SnapshotTable) -> None:
+    """Expire what the last load has made needless in some tables of running state."""
+    for table in tables:
+        for folder in set(table.superseded(_STATES_KEPT)) - set(table.superseded(_STATES_KEPT + 1)):
+            _expire_folder(folder)
 
 
 def is_expired(folder: Folder) -> bool:
     return (folder / EXPIRED_MARK).exists()
+
+
+def _expire_folder(folder: Folder) -> Expiry:
+    (folder / EXPIRED_MARK).touch()
+    freed = remove_own_files(folder, sparing=[EXPIRED_MARK, MANIFEST])
+    left = [size for _, size in folder.data_files()]
+    return Expiry(len(freed), sum(freed), len(left), sum(left))

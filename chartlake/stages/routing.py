@@ -1,20 +1,21 @@
 """Bronze to Silver and Quarantine: complete rows to one, rows with a missing cell to the other."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from chartlake.entities import ENTITIES, OBSERVATIONS, OTHER, SOURCE_FILE
-from chartlake.functions.names import QUARANTINE_TAG, SILVER_TAG, entity_named_in, tagged_name
+from chartlake.functions.names import QUARANTINE_TAG, SILVER_TAG, entity_named_in, tagged_name, upload_batch_name
 from chartlake.operators.columns import empty_table, stored_source_file, union_labelled, with_missing_as_null
+from chartlake.operators.joins import lookup
 from chartlake.operators.layout import laid_out_records, laid_out_table, sorted_records
 from chartlake.operators.payloads import PAYLOAD_MEMBERS
-from chartlake.operators.routing import QUARANTINE, SILVER, destination, has_null, routing_counts
-from chartlake.session import in_parallel, together
+from chartlake.operators.routing import QUARANTINE, SILVER, destination, has_null, routing_counts, routing_measures
+from chartlake.session import in_parallel
 from chartlake.sources.lake import Lake
 from chartlake.sources.scratch import materialize, scratch_scope
-from chartlake.sources.stores import BatchStore, append_split
+from chartlake.sources.stores import BATCH, append_split, append_split_batches
+from chartlake.sources.tables import IndexedTable
 
 ROUTED = "routed"
 FAILED = "failed"
@@ -22,7 +23,6 @@ FAILED = "failed"
 # The cell that tells a home monitor's observation from an uploaded one.
 PAYLOAD_ID = "payload_id"
 
-_LOG = "routing"
 _LOG_SCHEMA = (
     "file_key string, entity string, status string, problem string, total_rows bigint, clean_rows bigint, "
     "quarantined_rows bigint, silver_name string, quarantine_name string"
@@ -34,9 +34,35 @@ def route_table(rows: DataFrame, lake: Lake, entity: str, batch: str, is_bad: Co
 
     By default a row is bad if it has a missing cell. Pass `breaks_any(rules)` to be stricter.
     """
-    rows = with_missing_as_null(rows)
-    is_bad = _lacks_a_cell(rows) if is_bad is None else is_bad
-    _write_sides(laid_out_table(rows, entity, is_bad.alias("is_bad")), lake, entity, batch)
+    _write_sides(_flagged(rows, entity, is_bad), lake, entity, batch)
+
+
+def route_and_count(rows: DataFrame, lake: Lake, entity: str, batch: str) -> DataFrame:
+    """`route_table`, and one row of the `routing_measures`, observed in the same pass.
+
+    A retry that finds both sides stored reads the rows only to count them, and so gives the same numbers.
+    """
+    seen = Observation()
+    flagged = _flagged(rows, entity).observe(seen, *routing_measures("is_bad"))
+    if not _write_sides(flagged, lake, entity, batch):
+        flagged.write.save(format="noop", mode="append")
+    counts = (F.lit(count).cast("long").alias(name) for name, count in seen.get.items())
+    return lake.spark.range(1, numPartitions=1).select(*counts)
+
+
+@scratch_scope()
+def route_each_upload(rows: DataFrame, lake: Lake, entity: str) -> None:
+    """Route a table's rows in one job, each `_source_file` as a batch of its own. What is stored adds nothing."""
+    stores = {SILVER: lake.clean(entity), QUARANTINE: lake.quarantine(entity)}
+    holders = [*stores.items(), (QUARANTINE, lake.recovered(entity))]
+    stored = [{"side": side, BATCH: batch} for side, store in holders for batch in store.batches()]
+    known = lake.spark.createDataFrame(pa.Table.from_pylist(stored, pa.schema({"side": "string", BATCH: "string"})))
+
+    uploads = rows.select(SOURCE_FILE).distinct().withColumn(BATCH, upload_batch_name(SOURCE_FILE))
+    due = materialize(uploads.withColumn("side", F.explode(F.lit(list(stores)))).join(known, known.columns, "anti"))
+    sided = _flagged(rows, entity).withColumn("side", destination(F.col("is_bad")))
+    new = lookup(sided, due, [SOURCE_FILE, "side"], "inner").select(*sided.columns, BATCH)
+    append_split_batches(new, F.col("side"), stores, drop=["side", "is_bad"])
 
 
 @scratch_scope()
@@ -56,7 +82,7 @@ def route_files(files: DataFrame, lake: Lake, batch: str) -> None:
 
     folders = {path.split("/")[-2] for path in records.inputFiles()}
     in_parallel(lake.spark, write, [entity for entity in (*ENTITIES, OTHER) if f"entity={entity}" in folders])
-    lake.log(_LOG).append(_outcomes(routing_counts(records, F.col("is_bad"), ["file_key", "entity", "problem"])), batch)
+    _log(lake).add(_outcomes(routing_counts(records, F.col("is_bad"), ["file_key", "entity", "problem"])), batch)
 
 
 def route_landed_batches(lake: Lake) -> None:
@@ -67,7 +93,7 @@ def route_landed_batches(lake: Lake) -> None:
         if (rows := bronze.read(batch)) is not None:
             _route_and_log(rows, lake, entity_named_in(batch), batch)
 
-    in_parallel(lake.spark, route, sorted(set(bronze.batches()) - set(lake.log(_LOG).batches())))
+    in_parallel(lake.spark, route, sorted(set(bronze.batches()) - set(_log(lake).loads())))
 
 
 def route_landed_payloads(lake: Lake) -> None:
@@ -86,12 +112,15 @@ def route_landed_payloads(lake: Lake) -> None:
 
 
 def is_routed(lake: Lake, batch: str) -> bool:
-    return lake.log(_LOG).has(batch)
+    return _log(lake).has(batch)
+
 
+def routing_log(lake: Lake, of: DataFrame | None = None) -> DataFrame:
+    """One row per file routed so far: its status, its counts and the names of its two parts.
 
-def routing_log(lake: Lake) -> DataFrame:
-    """One row per file routed so far: its status, its counts and the names of its two parts."""
-    return lake.log(_LOG).read_as(_LOG_SCHEMA)
+    With `of`, only the files that its `file_key` names are looked up, which reads little else.
+    """
+    return (_log(lake).read() if of is None else _log(lake).read_matching(of)) or empty_table(lake.spark, _LOG_SCHEMA)
 
 
 def unusable_files(lake: Lake) -> DataFrame:
@@ -100,20 +129,10 @@ def unusable_files(lake: Lake) -> DataFrame:
     return routing_log(lake).select("file_key", problem.alias("problem")).dropna()
 
 
-def replaced_rows(lake: Lake) -> BatchStore:
-    """Each `file_key` whose rows on one `side` a later upload has replaced. Marking them rewrites no batch."""
-    return lake.log("replaced")
-
-
-def routed_rows(lake: Lake, side: str, entity: str, batches: Sequence[str] = ()) -> DataFrame:
-    """The rows now in clean Silver or in Quarantine, of the named batches or of all."""
-    store = lake.clean(entity) if side == SILVER else lake.quarantine(entity)
-    if (rows := store.read(*batches)) is None:
-        return empty_table(lake.spark, store.schema)
-    if not replaced_rows(lake).folder.exists():
-        return rows
-    replaced = replaced_rows(lake).read_as("file_key string, side string").where(F.col("side") == side)
-    return rows.join(replaced, F.col(SOURCE_FILE) == F.col("file_key"), "left_anti")
+def routed_rows(lake: Lake, side: str, entity: str) -> DataFrame:
+    """The rows now in clean Silver or in Quarantine."""
+    store = lake.routed(side, entity)
+    return store.read() or empty_table(lake.spark, store.schema)
 
 
 def stored_rows_per_file(lake: Lake, side: str) -> DataFrame:
@@ -124,35 +143,38 @@ def stored_rows_per_file(lake: Lake, side: str) -> DataFrame:
     return stored.groupBy("entity", stored_source_file().alias("file_key")).agg(F.count("*").alias("rows"))
 
 
-def _lacks_a_cell(rows: DataFrame) -> Column:
-    return has_null(rows, [name for name in rows.columns if name != SOURCE_FILE])
+def _log(lake: Lake) -> IndexedTable:
+    """A lookup passes over a segment at next to no cost, so they are folded only eight at a time."""
+    return IndexedTable(lake.root, "logs/routing", ["file_key"], fold_at=7)
+
+
+def _flagged(rows: DataFrame, entity: str, is_bad: Column | None = None) -> DataFrame:
+    rows = with_missing_as_null(rows)
+    lacks_a_cell = has_null(rows, [name for name in rows.columns if name != SOURCE_FILE])
+    return laid_out_table(rows, entity, (lacks_a_cell if is_bad is None else is_bad).alias("is_bad"))
 
 
 def _route_and_log(rows: DataFrame, lake: Lake, entity: str, batch: str) -> None:
     """Route a landed table, and log it like a file that is named after its batch."""
-    rows = with_missing_as_null(rows).withColumn(SOURCE_FILE, F.lit(batch))
+    counts = route_and_count(rows.withColumn(SOURCE_FILE, F.lit(batch)), lake, entity, batch)
     labels = {"file_key": F.lit(batch), "entity": F.lit(entity), "problem": F.lit(None).cast("string")}
-    _, counts = together(
-        lake.spark,
-        lambda: route_table(rows, lake, entity, batch),
-        lambda: materialize(routing_counts(rows, _lacks_a_cell(rows))),
-    )
-    lake.log(_LOG).append(_outcomes(counts.withColumns(labels)), batch)
+    _log(lake).add(_outcomes(counts.withColumns(labels)), batch)
 
 
-def _write_sides(rows: DataFrame, lake: Lake, entity: str, batch: str) -> None:
+def _write_sides(rows: DataFrame, lake: Lake, entity: str, batch: str) -> bool:
     """A retry does not queue again what has been recovered meanwhile."""
     stores = {SILVER: lake.clean(entity), QUARANTINE: lake.quarantine(entity)}
     if lake.archive(entity).has(batch):
         del stores[QUARANTINE]
-    append_split(rows, destination(F.col("is_bad")), stores, batch, drop=["is_bad"])
+    return append_split(rows, destination(F.col("is_bad")), stores, batch, drop=["is_bad"])
 
 
 def _outcomes(counts: DataFrame) -> DataFrame:
-    return counts.withColumns(
+    described = counts.withColumns(
         {
             "status": F.when(F.col("problem").isNull(), ROUTED).otherwise(FAILED),
             "silver_name": F.when(F.col("clean_rows") > 0, tagged_name(SILVER_TAG, "file_key")),
             "quarantine_name": F.when(F.col("quarantined_rows") > 0, tagged_name(QUARANTINE_TAG, "file_key")),
         }
     )
+    return described.select(empty_table(counts.sparkSession, _LOG_SCHEMA).columns)

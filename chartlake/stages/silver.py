@@ -5,16 +5,16 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.entities import DATA_COLUMNS
+from chartlake.entities import DATA_COLUMNS, SOURCE_FILE
 from chartlake.functions.cells import to_time
 from chartlake.functions.times import month_label
 from chartlake.operators.columns import empty_table, union_labelled
 from chartlake.operators.layout import with_cell_map, with_named_cells
-from chartlake.operators.routing import SILVER
 from chartlake.session import in_parallel
 from chartlake.sources.lake import CLEAN_BRANCH, RECOVERED_BRANCH, Lake
+from chartlake.sources.stores import BatchStore
 from chartlake.stages.recovery import recover_quarantine
-from chartlake.stages.routing import route_table, routed_rows
+from chartlake.stages.routing import route_each_upload, route_table
 
 BRANCH = "_branch"
 
@@ -26,24 +26,35 @@ class NoSilverData(ValueError):
 def build_silver(tables: Mapping[str, DataFrame], lake: Lake, batch: str) -> None:
     """Route each entity's raw rows and recover the quarantined ones.
 
-    A table without rows is stored as an empty batch. That tells a feed that was delivered empty
-    from one that never came, which `load_silver` refuses.
+    Rows that have a `_source_file` can later be withdrawn by that name. A table without rows is stored
+    as an empty batch. That tells a feed that was delivered empty from one that never came, which
+    `load_silver` refuses.
     """
 
     def build(entity: str) -> None:
-        rows = tables[entity].select(*DATA_COLUMNS[entity])
-        route_table(rows, lake, entity, batch)
+        lineage = [name for name in tables[entity].columns if name == SOURCE_FILE]
+        route_table(tables[entity].select(*DATA_COLUMNS[entity], *lineage), lake, entity, batch)
         recover_quarantine(lake, [entity])
-        if not silver_batches(lake, entity):
-            lake.recovered(entity).append(rows.limit(0), batch)
+        if not _has_silver(lake, entity):
+            lake.recovered(entity).append(empty_table(lake.spark, lake.recovered(entity).schema), batch)
 
     in_parallel(lake.spark, build, tables)
 
 
-def silver_batches(lake: Lake, entity: str) -> list[str]:
-    """The paths of an entity's batches in both branches."""
-    stores = (lake.clean(entity), lake.recovered(entity))
-    return [(store.folder / batch).path for store in stores for batch in store.batches()]
+def build_silver_per_upload(tables: Mapping[str, DataFrame], lake: Lake) -> None:
+    """Like `build_silver`, with every `source_file` as a batch of its own. An upload that is stored adds nothing."""
+
+    def build(entity: str) -> None:
+        rows = tables[entity].select(*DATA_COLUMNS[entity], F.col("source_file").alias(SOURCE_FILE))
+        route_each_upload(rows, lake, entity)
+        recover_quarantine(lake, [entity])
+
+    in_parallel(lake.spark, build, tables)
+
+
+def silver_stores(lake: Lake, entity: str) -> dict[str, BatchStore]:
+    """An entity's two branches by name."""
+    return {CLEAN_BRANCH: lake.clean(entity), RECOVERED_BRANCH: lake.recovered(entity)}
 
 
 def load_silver(lake: Lake, entity: str, *other_columns: str) -> DataFrame:
@@ -52,23 +63,19 @@ def load_silver(lake: Lake, entity: str, *other_columns: str) -> DataFrame:
     It has the declared columns, every further cell that files brought in the map `_other_cells`,
     and the `other_columns` taken from that by name. One branch may be absent, but an unreadable one raises.
     """
-    if not silver_batches(lake, entity):
+    if not _has_silver(lake, entity):
         raise NoSilverData(f"no Silver data for {entity} under {lake.root.path}")
     return with_named_cells(silver_rows(lake, entity), other_columns)
 
 
-def silver_rows(lake: Lake, entity: str, batch: str | None = None) -> DataFrame:
-    """Like `load_silver`, for one batch or for all, but empty if there is no data."""
-    clean, recovered = lake.clean(entity), lake.recovered(entity)
-    batches = [] if batch is None else [batch]
-    branches = {}
-    if all(map(clean.has, batches)):
-        branches[CLEAN_BRANCH] = with_cell_map(routed_rows(lake, SILVER, entity, batches)).select(
-            recovered.schema.names
-        )
-    if all(map(recovered.has, batches)) and (rows := recovered.read(*batches)) is not None:
-        branches[RECOVERED_BRANCH] = rows
-    return union_labelled(branches or {RECOVERED_BRANCH: empty_table(lake.spark, recovered.schema)}, BRANCH)
+def silver_rows(lake: Lake, entity: str, *batches: str) -> DataFrame:
+    """Like `load_silver`, for the named batches or for all, but empty if there is no data."""
+    schema, branches = lake.recovered(entity).schema, {}
+    for branch, store in silver_stores(lake, entity).items():
+        own = store.among(batches)
+        if (own or not batches) and (rows := store.read(*own)) is not None:
+            branches[branch] = (with_cell_map(rows) if branch == CLEAN_BRANCH else rows).select(schema.names)
+    return union_labelled(branches or {RECOVERED_BRANCH: empty_table(lake.spark, schema)}, BRANCH)
 
 
 def compact_by_month(lake: Lake, entity: str, time: str) -> DataFrame:
@@ -82,3 +89,7 @@ def compact_by_month(lake: Lake, entity: str, time: str) -> DataFrame:
     balanced = silver.hint("rebalance", "month")
     table = lake.table(f"silver/{entity}/by_month")
     return table.replace(balanced, partition_by=["month"], expected_rows=silver.count())
+
+
+def _has_silver(lake: Lake, entity: str) -> bool:
+    return any(store.batches() for store in silver_stores(lake, entity).values())

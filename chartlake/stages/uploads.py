@@ -1,7 +1,7 @@
 """Routing the upload folder: every upload gets an outcome, also a new one under an old path.
 
-A run first stores the list of uploads that it takes, and ends by storing which earlier rows they
-replace. A run that stopped in between is finished from its list before a new one starts.
+A run first stores the list of uploads that it takes, and ends by logging which earlier ones they
+replaced. A run that stopped in between is finished from its list before a new one starts.
 """
 
 from math import ceil
@@ -13,11 +13,12 @@ from chartlake.operators.joins import lookup
 from chartlake.operators.pieces import whole_record_pieces
 from chartlake.operators.routing import QUARANTINE, SILVER
 from chartlake.sources.lake import Lake
-from chartlake.sources.scratch import materialize, scratch_scope
+from chartlake.sources.scratch import materialize, materialize_counting, scratch_scope
 from chartlake.sources.uploads import BLOCK_BYTES, LISTING_SCHEMA, list_files, read_blocks
-from chartlake.stages.routing import replaced_rows, route_files, routing_log, stored_rows_per_file
+from chartlake.stages.removal import remove_uploads
+from chartlake.stages.routing import route_files, routing_log, stored_rows_per_file
 
-_LOG = "uploads"
+_LOG, _REPLACED_LOG = "uploads", "replaced"
 _LOG_SCHEMA = f"file_key string, batch string, {LISTING_SCHEMA}"
 _BYTES_PER_TASK = 128 * 2**20
 
@@ -27,12 +28,12 @@ def route_uploads(lake: Lake, block_bytes: int = BLOCK_BYTES) -> str | None:
     """Route the files in `bronze/uploads` that are new or have another size or time; return their batch, if any.
 
     An upload's `file_key` is its batch and its path. Its clean rows, if it has any, replace those
-    of the path's earlier uploads in Silver, and its bad rows those still in Quarantine.
+    of the path's earlier uploads, and so do its bad rows, whether those have been recovered or not.
     `block_bytes` decides only how a large file is shared among tasks, never what is read from it.
     """
     taken = lake.log(_LOG)
     batches = taken.batches()
-    if batches and not replaced_rows(lake).has(batches[-1]):
+    if batches and not lake.log(_REPLACED_LOG).has(batches[-1]):
         _route_batch(lake, batches[-1], block_bytes)
 
     batch = f"uploads-{len(batches) + 1:010d}"
@@ -75,12 +76,12 @@ def _route_batch(lake: Lake, batch: str, block_bytes: int) -> None:
     route_files(files, lake, batch)
 
     counts = F.create_map(F.lit(SILVER), "clean_rows", F.lit(QUARANTINE), "quarantined_rows")
-    sides = upload_log(lake).select(
-        "file_key", "path", "batch", F.explode(counts).alias("side", "rows")
-    ).where("rows > 0")
-    newer = sides.where(F.col("batch") == batch).select("path", "side")
-    replaced = lookup(
-        sides.where(F.col("batch") < batch), newer, ["path", "side"], "left_semi"
-    ).select("file_key", "side")
-    known = replaced_rows(lake).read_as(replaced.schema)
-    replaced_rows(lake).append(replaced.join(known, ["file_key", "side"], "left_anti"), batch)
+    sides = upload_log(lake).select("file_key", "path", "batch", F.explode(counts).alias("side", "rows"))
+    filled = sides.where("rows > 0")
+    newer = filled.where(F.col("batch") == batch).select("path", "side")
+    earlier = lookup(filled.where(F.col("batch") < batch), newer, ["path", "side"], "left_semi")
+    latest = earlier.groupBy("path", "side").agg(F.max(F.struct("batch", "file_key")).alias("upload"))
+    replaced, (n_replaced,) = materialize_counting(latest.select("upload.*", "side"), F.lit(True))
+    if n_replaced:
+        remove_uploads(lake, replaced, batch)
+    lake.log(_REPLACED_LOG).append(replaced, batch)

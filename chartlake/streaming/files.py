@@ -10,16 +10,15 @@ from pyspark.sql.streaming import StreamingQuery
 from chartlake.entities import ENTITIES
 from chartlake.operators.columns import union_evolving
 from chartlake.operators.partitions import spread
-from chartlake.session import in_parallel, together
+from chartlake.session import in_parallel
 from chartlake.sources.lake import Lake
 from chartlake.sources.scans import file_stream
-from chartlake.sources.scratch import cached, materialize
-from chartlake.stages.recovery import recover_batch
-from chartlake.stages.routing import is_routed, route_files, routing_log
+from chartlake.stages.arrivals import FILES, route_arrivals
+from chartlake.stages.recovery import recover_batches
+from chartlake.stages.routing import route_files
 from chartlake.stages.uploads import route_uploads
 from chartlake.streaming.runner import start_stream
 
-_FILES = "file_key string, content string"
 _BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
 _MAX_FILES_PER_DRAIN = 10_000
 
@@ -30,14 +29,22 @@ def route_packs(lake: Lake, every: str | None = None) -> StreamingQuery:
     def route(files: DataFrame, batch: str) -> None:
         route_files(spread(files, "file_key"), lake, batch)
 
-    packs = file_stream(lake.spark, _FILES).parquet((lake.bronze_packs().folder / "*").path)
+    packs = file_stream(lake.spark, FILES).parquet((lake.bronze_packs().folder / "*").path)
     return start_stream(packs, lake, "packs", route, every)
 
 
-def watch_uploads(lake: Lake, every: str) -> StreamingQuery:
-    """Run `route_uploads` at an interval such as "1 minute". The stream is only a clock; progress is in the lake."""
+def watch_uploads(lake: Lake, every: str, then: Callable[[Lake], object] = lambda lake: None) -> StreamingQuery:
+    """Run `route_uploads` at an interval such as "1 minute". The stream is only a clock; progress is in the lake.
+
+    An upload can replace rows that are being recovered, so recover in `then` and not beside this stream.
+    """
+
+    def tick(*_: object) -> None:
+        route_uploads(lake)
+        then(lake)
+
     ticks = lake.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    return start_stream(ticks, lake, "watch-uploads", lambda *_: route_uploads(lake), every)
+    return start_stream(ticks, lake, "watch-uploads", tick, every)
 
 
 def route_new_files(lake: Lake) -> None:
@@ -57,34 +64,11 @@ def route_announced(
 ) -> StreamingQuery:
     """Route each file of a stream once both it and a notice that names it have come, in either order.
 
-    Whichever comes first is appended to a store to wait, and the routing log remembers what is done.
     `then` is called with each routed batch's name, and again if it was interrupted.
     """
-    early_notices, early_files = lake.store("state/early_notices"), lake.store("bronze/unannounced")
-
-    def route(rows: DataFrame, batch: str) -> None:
-        landed = rows.where(F.col("content").isNotNull())
-        keys = rows.where(F.col("content").isNull()).select("file_key", F.lit(True).alias("is_new"))
-        all_keys = union_evolving([keys, early_notices.read_as("file_key string")])
-        announced = all_keys.groupBy("file_key").agg(F.every(F.col("is_new").isNotNull()).alias("is_new"))
-        wanted = materialize(announced.join(routing_log(lake), "file_key", "left_anti"))
-
-        # Only a new notice can call for an earlier file. Keys start with their time, so their range skips old content.
-        fresh = wanted.where("is_new").select("file_key")
-        lowest, highest = fresh.agg(F.min("file_key"), F.max("file_key")).first()
-        waited = early_files.read_as(_FILES).where(F.col("file_key").between(lowest, highest))
-        taken = landed.unionByName(waited).join(wanted, "file_key", "left_semi")
-        together(
-            lake.spark,
-            lambda: early_files.append(landed.join(wanted, "file_key", "left_anti"), batch),
-            lambda: early_notices.append(fresh.join(taken, "file_key", "left_anti"), batch),
-        )
-        route_files(taken, lake, batch)
 
     def process(rows: DataFrame, batch: str) -> None:
-        if not is_routed(lake, batch):
-            with cached(spread(rows, "file_key")) as shared:
-                route(shared, batch)
+        route_arrivals(rows, lake, batch)
         then(batch)
 
     keys = notices.select(F.explode("records.object_key").alias("file_key")).dropna()
@@ -100,9 +84,10 @@ def drain_quarantine(lake: Lake, entities: Sequence[str] = ENTITIES, every: str
 
     def recover(files: DataFrame, _: str) -> None:
         folders = F.slice(F.split("path", "/"), -3, 2).alias("folders")
-        named = {(entity, name) for ((entity, name),) in files.select(folders).distinct().collect()}
-        waiting = {(entity, batch) for entity, name in named for batch in (name, unquote(name))}
-        in_parallel(lake.spark, lambda found: recover_batch(lake, *found), sorted(waiting))
+        named = {entity: set() for entity in entities}
+        for ((entity, name),) in files.select(folders).distinct().collect():
+            named[entity] |= {name, unquote(name)}
+        in_parallel(lake.spark, lambda entity: recover_batches(lake, entity, sorted(named[entity])), entities)
 
     queues = lake.quarantine(f"{{{','.join(entities)}}}").folder / "*"
     reader = file_stream(lake.spark, _BINARY_FILES, None).option("maxFilesPerTrigger", _MAX_FILES_PER_DRAIN)

@@ -4,21 +4,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from chartlake.entities import ENTITIES
-from chartlake.operators.reports import count_by_tier
 from chartlake.sources.lake import Lake
-from chartlake.stages.gold import refresh_gold
+from chartlake.stages.compaction import compact_silver
+from chartlake.stages.gold import live_gold_table, refresh_gold
 from chartlake.stages.recovery import recover_quarantine
 from chartlake.stages.silver import silver_rows
 from chartlake.streaming.files import route_announced
-from chartlake.streaming.summaries import live_tier_counts
 
 
-def run_continuously(notices: DataFrame, files: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
-    """Keep `patient_360_live` and the live tier counts current. Each step reads only its own micro-batch's Silver."""
+def run_continuously(
+    notices: DataFrame, files: DataFrame, lake: Lake, every: str | None = None, compact_after: int = 100
+) -> StreamingQuery:
+    """Keep `patient_360_live` and its tier counts current, and compact Silver after every so many micro-batches.
+
+    Each step reads only its own micro-batch's Silver, and the stored rows of that batch's keys.
+    """
 
     def carry_on(batch: str) -> None:
         recover_quarantine(lake)
-        gold = refresh_gold(lake, batch, *(silver_rows(lake, entity, batch) for entity in ENTITIES))
-        live_tier_counts(lake).update(batch, lambda _: count_by_tier(gold))
+        refresh_gold(lake, batch, *(silver_rows(lake, entity, batch) for entity in ENTITIES))
+        if len(live_gold_table(lake).loads()) % compact_after == 0:
+            compact_silver(lake)
 
     return route_announced(notices, files, lake, every, then=carry_on)

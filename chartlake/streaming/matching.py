@@ -3,6 +3,7 @@
 Spark's stream-to-stream join puts every row into its state store and cannot split a hot key. Here
 each micro-batch is joined as a batch, with itself and with the recent rows of earlier batches. So
 adaptive execution splits a hot encounter, and years of backlog leave only their last days as state.
+A batch appends its rows to that state and looks up only its own encounters in it.
 """
 
 from datetime import timedelta
@@ -15,8 +16,10 @@ from chartlake.entities import DATA_COLUMNS, ENCOUNTERS, OBSERVATIONS
 from chartlake.operators.columns import blank_missing, union_labelled
 from chartlake.operators.joins import lookup
 from chartlake.sources.lake import Lake
-from chartlake.sources.stores import BatchStore, SnapshotTable
-from chartlake.streaming.runner import MAX_ROWS_PER_STEP, OutOfOrder, in_landing_order, start_stream
+from chartlake.sources.stores import BatchStore
+from chartlake.sources.tables import IndexedTable
+from chartlake.stages.retention import free_state
+from chartlake.streaming.runner import MAX_ROWS_PER_STEP, advance, in_landing_order, start_stream
 
 OBSERVATION_DETAILS = ("id", "encounter", "patient", "code", "value")
 VISIT_DETAILS = ("visit_code", "facility")
@@ -27,9 +30,9 @@ def matched_observations(lake: Lake) -> BatchStore:
     return lake.store(f"silver/{OBSERVATIONS}/with_visit")
 
 
-def matchable_rows(lake: Lake) -> SnapshotTable:
-    """The state of `match_encounters`: the rows of both feeds that a later one could still match."""
-    return lake.table("state/matchable_rows")
+def matchable_rows(lake: Lake) -> IndexedTable:
+    """The state of `match_encounters`. Rows that no later one can match are dropped whenever they are folded."""
+    return IndexedTable(lake.root, "state/matchable_rows", ["encounter"])
 
 
 def match_encounters(
@@ -51,18 +54,18 @@ def match_encounters(
         .withColumnsRenamed({"id": "encounter", "code": "visit_code"})
         .select("encounter", *VISIT_DETAILS, "landed_at"),
     }
-    state = matchable_rows(lake)
+    state, progress = matchable_rows(lake), lake.table("state/match_progress")
 
     def match(rows: DataFrame, batch: str) -> None:
         if state.has(batch):
             return
+        horizon = advance(progress, rows, batch, len(feeds)) - F.lit(timedelta(days=within_days))
         known = rows.withColumn("is_new", F.lit(True))
-        if (earlier := state.read()) is not None:
-            if not rows.where(F.col("landed_at") < _slower_feed(earlier)).isEmpty():
-                raise OutOfOrder(f"{batch} holds rows that landed before those of earlier batches")
+        if (earlier := state.read_matching(rows)) is not None:
             known = known.unionByName(earlier.withColumn("is_new", F.lit(False)))
         matched_observations(lake).append(_new_pairs(known, within_days), batch)
-        state.replace(_still_matchable(known.drop("is_new"), within_days), batch)
+        state.add(rows, batch, keep=F.coalesce(F.col("landed_at") >= horizon, F.lit(True)))
+        free_state(state, progress)
 
     both = union_labelled(feeds).dropna(subset="encounter")
     return start_stream(both, lake, "match-encounters", in_landing_order(match, max_rows_per_step), every)
@@ -93,15 +96,3 @@ def _new_pairs(known: DataFrame, within_days: int) -> DataFrame:
     in_reach = landed.between(F.col("earliest"), F.col("latest"))
     has_new_row = F.col("is_new") | F.col("is_new_visit")
     return pairs.where(in_reach & has_new_row).select(*OBSERVATION_DETAILS, *VISIT_DETAILS)
-
-
-def _still_matchable(known: DataFrame, within_days: int) -> DataFrame:
-    """The rows within reach of the slower feed's newest landing; all rows until both feeds have sent something."""
-    horizon = _slower_feed(known) - F.lit(timedelta(days=within_days))
-    return known.where(F.coalesce(F.col("landed_at") >= horizon, F.lit(True)))
-
-
-def _slower_feed(known: DataFrame) -> Column:
-    """The earlier of the two feeds' newest landings; null until both have sent something."""
-    newest = known.groupBy("entity").agg(F.max("landed_at").alias("landed_at"))
-    return newest.agg(F.when(F.count("*") == 2, F.min("landed_at"))).scalar()

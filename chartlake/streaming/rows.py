@@ -5,26 +5,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chartlake.entities import DATA_COLUMNS, SOURCE_FILE
-from chartlake.functions.cells import any_missing
 from chartlake.operators.columns import blank_missing
-from chartlake.operators.routing import routing_counts
-from chartlake.session import together
 from chartlake.sources.lake import Lake
 from chartlake.sources.stores import BatchStore
-from chartlake.stages.routing import route_table
+from chartlake.stages.routing import route_and_count
 from chartlake.streaming.runner import start_stream, stateful_sink
 
 
 def route_rows(stream: DataFrame, lake: Lake, entity: str, every: str | None = None) -> StreamingQuery:
     """Route a raw feed to Silver and Quarantine, and log each batch's counts in `logs/<entity>_batches`."""
-    columns = DATA_COLUMNS[entity]
+    log = lake.log(f"{entity}_batches")
 
     def route(rows: DataFrame, batch: str) -> None:
-        counts = routing_counts(rows, any_missing(columns)).select(F.lit(batch).alias("batch"), "*")
-        log = lake.log(f"{entity}_batches")
-        together(lake.spark, lambda: route_table(rows, lake, entity, batch), lambda: log.append(counts, batch))
+        if not log.has(batch):
+            log.append(route_and_count(rows, lake, entity, batch).select(F.lit(batch).alias("batch"), "*"), batch)
 
-    rows = stream.select(*columns, F.col("source_file").alias(SOURCE_FILE))
+    rows = stream.select(*DATA_COLUMNS[entity], F.col("source_file").alias(SOURCE_FILE))
     return start_stream(rows, lake, f"route-{entity}", route, every)
 
 

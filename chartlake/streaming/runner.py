@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,6 +10,7 @@ from chartlake.functions.times import waves
 from chartlake.sources.lake import Lake
 from chartlake.sources.scratch import materialize, scratch_scope
 from chartlake.sources.stores import BatchStore
+from chartlake.sources.tables import SnapshotTable
 
 MAX_ROWS_PER_STEP = 2_000_000_000
 
@@ -65,6 +66,26 @@ def in_landing_order(
     return in_steps
 
 
+def advance(progress: SnapshotTable, rows: DataFrame, batch: str, n_feeds: int) -> Column:
+    """Store each `entity`'s newest `landed_at` with a batch's rows, and give the time that all feeds have reached.
+
+    That is null until every feed has sent something. A row from before it raises `OutOfOrder`.
+    """
+
+    def reached(newest: DataFrame) -> Column:
+        return newest.agg(F.when(F.count("*") == n_feeds, F.min("landed_at"))).scalar()
+
+    def advanced(stored: DataFrame | None) -> DataFrame:
+        landings = rows.select("entity", "landed_at")
+        if stored is not None:
+            if not landings.where(F.col("landed_at") < reached(stored)).isEmpty():
+                raise OutOfOrder(f"{batch} holds rows that landed before those of earlier batches")
+            landings = landings.union(stored)
+        return landings.groupBy("entity").agg(F.max("landed_at").alias("landed_at"))
+
+    return reached(progress.update(batch, advanced))
+
+
 def stateful_sink(store: BatchStore) -> Callable[[DataFrame, str], None]:
     """A `process` that appends the output of a stateful stream.
 

@@ -1,4 +1,4 @@
-"""Streams that keep summaries current: Gold, tier counts, tier alerts and daily vitals.
+"""Streams that keep summaries current: Gold, tier counts and daily vitals.
 
 No row is ever too late for these, so they use no watermark. Each micro-batch is aggregated and
 then added to a stored table of additive figures, which also stays readable between batches.
@@ -9,28 +9,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chartlake.entities import DATA_COLUMNS, ENCOUNTERS, ENTITIES, OBSERVATIONS, PATIENTS
-from chartlake.functions.cells import present, to_reading, to_time
-from chartlake.functions.tiers import risk_tier, round_metric
+from chartlake.functions.cells import present, to_time
 from chartlake.functions.times import SECONDS_PER_HOUR, seconds_between
-from chartlake.operators.columns import blank_missing, union_labelled, with_computed
-from chartlake.operators.joins import lookup
-from chartlake.operators.ordered import OrderedGroups, before
+from chartlake.operators.columns import blank_missing, union_labelled
 from chartlake.operators.partitions import spread
 from chartlake.operators.payloads import parse_payloads
 from chartlake.operators.repair import as_silver
-from chartlake.operators.summary import GOLD_NAMES, add_figures, mean_vital, observation_stats, value_figures
+from chartlake.operators.summary import GOLD_NAMES, observation_stats
 from chartlake.sources.lake import Lake
-from chartlake.sources.scratch import cached
-from chartlake.sources.stores import BatchStore, MergedTable, SnapshotTable
+from chartlake.sources.scratch import cached, scratch_scope
+from chartlake.sources.tables import SnapshotTable
 from chartlake.stages.gold import refresh_gold
-from chartlake.streaming.runner import MAX_ROWS_PER_STEP, OutOfOrder, in_landing_order, start_stream
+from chartlake.stages.standings import Standings
+from chartlake.streaming.runner import start_stream
 
 FAILED_VALUE = -999.0
 
 _CAPTURED = ("payload_id", "received_at", "payload")
-_ALERTS = (
-    "patient string, landed_at timestamp_ntz, from_tier string, to_tier string, avg_vital_value double, readings bigint"
-)
 
 
 def maintain_gold(
@@ -50,115 +45,32 @@ def maintain_gold(
     return start_stream(union_labelled(feeds), lake, "gold", refresh, every)
 
 
-def live_tier_counts(lake: Lake) -> SnapshotTable:
-    """Where `maintain_tier_counts` publishes."""
-    return lake.gold("risk_segmentation_live")
+def tier_standings(lake: Lake) -> Standings:
+    """Where `maintain_tier_counts` keeps its figures and publishes its counts."""
+    return Standings.open(lake, "tier_standings", "risk_segmentation_live")
 
 
 def maintain_tier_counts(
     observations: DataFrame, patients: DataFrame, lake: Lake, every: str | None = None
 ) -> StreamingQuery:
     """Publish the rows of a fixed patients table per risk tier, at the start and after every batch."""
-    standings = lake.merged("state/tier_standings", ["patient"], add_figures)
+    standings, none = tier_standings(lake), F.lit(0).cast("long")
 
-    def publish(load: str, figures: DataFrame) -> None:
-        standings.add(figures, load)
-        listed = standings.read().where(F.col("patient_rows") > 0)
-        counts = listed.groupBy(risk_tier(mean_vital()).alias("health_category")).agg(
-            F.sum("patient_rows").alias("total_patients")
-        )
-        live_tier_counts(lake).update(load, lambda _: counts)
+    @scratch_scope()
+    def add(figures: DataFrame, load: str) -> None:
+        ordered = figures.select("patient", "patient_rows", "value_sum", "value_count")
+        standings.commit(load, standings.changes(load, ordered))
 
     def add_batch(rows: DataFrame, batch: str) -> None:
-        figures = observation_stats(rows).drop("total_observations")
-        publish(batch, figures.withColumn("patient_rows", F.lit(0).cast("long")))
+        add(observation_stats(rows).withColumn("patient_rows", none), batch)
 
-    if not live_tier_counts(lake).has(PATIENTS):
+    if not (standings.figures.has(PATIENTS) and standings.tier_counts.has(PATIENTS)):
         listed = _silver(patients, PATIENTS).groupBy("patient").agg(F.count("*").alias("patient_rows"))
-        publish(PATIENTS, listed.withColumns({"value_sum": F.lit(0.0), "value_count": F.lit(0).cast("long")}))
+        add(listed.withColumns({"value_sum": F.lit(0.0), "value_count": none}), PATIENTS)
     rows = _silver(observations, OBSERVATIONS).select("patient", "value").dropna(subset=["patient"])
     return start_stream(rows, lake, "tier-counts", add_batch, every)
 
 
-def settled_alerts(lake: Lake) -> BatchStore:
-    """Where `alert_on_tier_change` appends the alerts that no further row can change."""
-    return lake.store("alerts/tier_changes")
-
-
-def tier_alerts(lake: Lake) -> DataFrame:
-    """The `settled_alerts`, and those of the newest landing as far as its rows have come."""
-    settled = settled_alerts(lake).read_as(_ALERTS)
-    if (newest := _open_landing(lake).read()) is None:
-        return settled
-    first_steps = newest.withColumns({"sum_before": F.lit(0.0), "count_before": F.lit(0)})
-    return settled.unionByName(_tier_changes(first_steps, _reading_totals(lake)))
-
-
-def alert_on_tier_change(
-    observations: DataFrame, lake: Lake, every: str | None = None, max_rows_per_step: int = MAX_ROWS_PER_STEP
-) -> StreamingQuery:
-    """Append an alert for each landing that moves a key's mean reading into another tier.
-
-    A micro-batch may hold many landings; each is judged on its own, against the totals stored by
-    earlier batches. The newest stays open until a later one shows that it is complete, so a landing
-    may be split over batches. A row that landed before the open landing raises `OutOfOrder`.
-    """
-    totals, open_landing = _reading_totals(lake), _open_landing(lake)
-
-    def alert(rows: DataFrame, batch: str) -> None:
-        if open_landing.has(batch):
-            return
-        figures = rows.groupBy("patient", "landed_at").agg(*value_figures(F.col("reading")))
-        if (reopened := open_landing.read()) is not None:
-            if not rows.where(F.col("landed_at") < reopened.agg(F.max("landed_at")).scalar()).isEmpty():
-                raise OutOfOrder(f"{batch} holds rows that landed before those of earlier batches")
-            sums = (F.sum(name).alias(name) for name in ("value_sum", "value_count"))
-            figures = figures.unionByName(reopened).groupBy("patient", "landed_at").agg(*sums)
-        steps = OrderedGroups.of(figures, ["patient"], ["landed_at"])
-        is_open = F.col("landed_at") == steps.rows.agg(F.max("landed_at")).scalar()
-        closed = steps.where(~is_open)
-        running = closed.annotate(sum_before=before(F.sum, "value_sum"), count_before=before(F.sum, "value_count"))
-        settled_alerts(lake).append(_tier_changes(running.rows, totals), batch)
-        totals.add(add_figures(closed.rows.drop("landed_at")), batch)
-        open_landing.replace(steps.rows.where(is_open), batch)
-
-    readings = with_computed(observations, reading=to_reading("value"))
-    rows = readings.select(present("patient").alias("patient"), "landed_at", "reading").dropna()
-    return start_stream(rows, lake, "tier-alerts", in_landing_order(alert, max_rows_per_step), every)
-
-
-def _reading_totals(lake: Lake) -> MergedTable:
-    return lake.merged("state/reading_totals", ["patient"], add_figures)
-
-
-def _open_landing(lake: Lake) -> SnapshotTable:
-    return lake.table("state/open_landing")
-
-
-def _tier_changes(running: DataFrame, totals: MergedTable) -> DataFrame:
-    """The steps after which a key's tier is not what it was, given the stored totals and those of the steps before."""
-    sum_before, count_before = F.zeroifnull("sum_before"), F.zeroifnull("count_before")
-    if (stored := totals.read_matching(running.select("patient"))) is not None:
-        past = stored.withColumnsRenamed({"value_sum": "past_sum", "value_count": "past_count"})
-        running = lookup(running, past, "patient")
-        sum_before, count_before = sum_before + F.zeroifnull("past_sum"), count_before + F.zeroifnull("past_count")
-    readings = count_before + F.col("value_count")
-    means = with_computed(
-        running,
-        old_mean=round_metric(F.try_divide(sum_before, count_before)),
-        new_mean=round_metric((sum_before + F.col("value_sum")) / readings),
-    )
-    changes = means.select(
-        "patient",
-        "landed_at",
-        F.when(F.col("old_mean").isNotNull(), risk_tier("old_mean")).alias("from_tier"),
-        risk_tier("new_mean").alias("to_tier"),
-        F.col("new_mean").alias("avg_vital_value"),
-        readings.alias("readings"),
-    )
-    return changes.where(~F.col("from_tier").eqNullSafe(F.col("to_tier")))
-
-
 def daily_vitals(lake: Lake) -> SnapshotTable:
     """Where `maintain_daily_vitals` keeps its figures."""
     return lake.gold("daily_vitals")

@@ -1,12 +1,15 @@
 """Helpers shared by the tests: small raw tables, DuckDB views and row comparison."""
 
+import json
 import math
 import os
 from bisect import bisect_right
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
+from tempfile import mkdtemp
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -16,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chartlake.entities import DATA_COLUMNS
 from chartlake.plans.specs import spec_sql, with_shared_tables
 from chartlake.sources.feeds import ARRIVAL_EVENTS, BRONZE_FILES, JSON_PAYLOADS, RECOVERY_RUNS
+from chartlake.sources.folders import Folder
 
 _TIME = pa.timestamp("us")
 ARROW_SCHEMAS = {
@@ -141,6 +145,55 @@ def final_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def rows_read(spark: SparkSession, scratch: Path, action: Callable[[], object]) -> int:
+    """How many rows the tasks of an action read from files, by an event log that is kept just for it."""
+    context, folder = spark.sparkContext._jsc.sc(), Path(mkdtemp(dir=scratch))
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = spark._jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "action", spark._jvm.scala.Option.empty(), spark._jvm.java.net.URI(folder.as_uri()), plain
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        action()
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (folder / "action").read_text().splitlines())
+    return sum(event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event)
+
+
+def run_through_crashes(action: Callable[[], object], commits_per_run: int = 1) -> int:
+    """Repeat an action that fails whenever it has committed so many folders, until it ends; return the failures."""
+    move, moves_left = Folder.move_to, []
+
+    def move_or_crash(folder: Folder, target: Folder) -> None:
+        try:
+            moves_left.pop()
+        except IndexError:
+            raise OSError("made-up crash") from None
+        move(folder, target)
+
+    with patch.object(Folder, "move_to", move_or_crash):
+        for crashes in range(50):
+            moves_left[:] = range(commits_per_run)
+            try:
+                action()
+                return crashes
+            except OSError as error:
+                assert "made-up crash" in str(error)
+    raise AssertionError("the action makes no progress")
+
+
+def table_of(spark: SparkSession, columns: str, *rows: Sequence) -> DataFrame:
+    """A small table of text columns, named with spaces between them."""
+    names = columns.split()
+    cells = {name: pa.array([row[place] for row in rows], pa.string()) for place, name in enumerate(names)}
+    return spark.createDataFrame(pa.table(cells))
+
+
 def data_files(folder: Path) -> dict[Path, int]:
     """Every visible file under a folder, with its modification time."""
     visible = (path for path in folder.rglob("*") if path.is_file() and not path.name.startswith((".", "_")))

@@ -4,7 +4,6 @@ import random
 from collections import Counter, defaultdict
 from itertools import product
 
-import pytest
 from pyspark.sql import functions as F
 
 from chartlake.functions.cells import MISSING_SPELLINGS

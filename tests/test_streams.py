@@ -6,14 +6,16 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from chartlake.functions.tiers import TIER_LABELS
 from chartlake.functions.times import waves
 from chartlake.operators.reports import count_by_tier
 from chartlake.plans.live import streams
 from chartlake.sources.feeds import ARRIVAL_EVENTS, BRONZE_FILES, read_files, stream_feed
 from chartlake.sources.folders import Folder
+from chartlake.stages.gold import gold_standings
 from chartlake.stages.recovery import append_repaired, recover_quarantine
 from chartlake.stages.routing import route_files, routing_log
-from chartlake.streaming import files, lakehouse, matching, rows, summaries
+from chartlake.streaming import alerts, files, lakehouse, matching, rows
 from tests.support import assert_matches_spec, data_files, deliver_in_waves, query, rows_of, write_tables
 
 # Each job, with the tables that it takes as fixed.
@@ -121,7 +123,7 @@ def test_a_running_lakehouse_takes_each_file_whether_it_or_its_notice_comes_firs
     deliveries = deliver_in_waves(odd, tmp_path / "raw", CUTOFFS, at_once=[ahead])
     raw = next(deliveries)
     feeds = (stream_feed(spark, raw, name) for name in (ARRIVAL_EVENTS, BRONZE_FILES))
-    stream = lakehouse.run_continuously(*feeds, lake, every="100 milliseconds")
+    stream = lakehouse.run_continuously(*feeds, lake, every="100 milliseconds", compact_after=1)
     try:
         stream.processAllAvailable()
         next(deliveries)
@@ -135,7 +137,7 @@ def test_a_running_lakehouse_takes_each_file_whether_it_or_its_notice_comes_firs
     logged = routing_log(lake).select("file_key", "status", "clean_rows", "quarantined_rows")
     assert_matches_spec(streams.route_on_arrival, logged, odd)
     assert 0 < taken_early < routing_log(lake).count()
-    assert rows_of(summaries.live_tier_counts(lake).read()) == rows_of(count_by_tier(gold))
+    assert rows_of(gold_standings(lake).tier_counts.read()) == rows_of(count_by_tier(gold))
 
 
 def test_the_stream_and_batch_recovery_share_one_queue(spark, odd, lake):
@@ -155,9 +157,9 @@ def test_the_stream_and_batch_recovery_share_one_queue(spark, odd, lake):
 
 def test_a_backlog_of_an_ordered_stream_is_committed_in_several_steps(spark, odd, lake):
     observations, encounters = (stream_feed(spark, odd, entity, None) for entity in ("observations", "encounters"))
-    summaries.alert_on_tier_change(observations, lake, max_rows_per_step=150).awaitTermination()
+    alerts.alert_on_tier_change(observations, lake, max_rows_per_step=150).awaitTermination()
     matching.match_encounters(observations, encounters, lake, max_rows_per_step=400).awaitTermination()
-    assert len(summaries.settled_alerts(lake).batches()) > 2 < len(matching.matched_observations(lake).batches())
+    assert len(alerts.alert_store(lake).batches()) > 2 < len(matching.matched_observations(lake).batches())
     for job in (streams.stream_tier_alerts, streams.stream_match_encounters):
         assert_matches_spec(job, job(spark, odd, lake.root.path), odd)
 
@@ -170,12 +172,28 @@ def deliver(spark, folder, day, value):
         spark.sql(f"SELECT {columns}, {landing}").write.parquet(f"{folder}/{entity}.parquet", mode="append")
 
 
-def test_a_landing_that_is_split_over_batches_gives_one_alert(spark, lake, tmp_path):
-    for day, value in ((1, 40), (1, 2), (2, 21)):
+def test_alerts_are_stored_at_once_and_a_split_landing_leaves_one_at_most(spark, lake, tmp_path):
+    high, elevated, first, second = *TIER_LABELS[:2], datetime(2024, 3, 1), datetime(2024, 3, 2)
+    settled = ("p", first, None, elevated, 21.0, 2)
+    stored_after = [
+        (1, 40, [("p", first, None, high, 40.0, 1)]),
+        (1, 2, [settled]),
+        (2, 48, [settled, ("p", second, elevated, high, 30.0, 3)]),
+        (2, -6, [settled]),
+    ]
+    for day, value, expected in stored_after:
         deliver(spark, tmp_path, day, value)
-        alerts = streams.stream_tier_alerts(spark, str(tmp_path), lake.root.path)
-    expected = [("p", datetime(2024, 3, 1), None, "2. Elevated (20-24)", 21.0, 2)]
-    assert rows_of(alerts) == rows_of(summaries.settled_alerts(lake).read()) == expected
+        returned = streams.stream_tier_alerts(spark, str(tmp_path), lake.root.path)
+        assert rows_of(returned) == rows_of(alerts.alert_store(lake).read()) == expected
+
+
+def test_the_match_appends_to_its_state_and_frees_what_it_has_folded(spark, lake, tmp_path):
+    for day in (1, 2, 20, 21):
+        deliver(spark, tmp_path, day, 1)
+        pairs = streams.stream_match_encounters(spark, str(tmp_path), lake.root.path)
+    state = matching.matchable_rows(lake)
+    assert pairs.count() == 8 and {row.landed_at.day for row in state.read().collect()} == {20, 21}
+    assert len(state.loads()) == 4 and len({path.parent for path in data_files(Path(state.folder.path))}) == 2
 
 
 @pytest.mark.parametrize("job", [streams.stream_tier_alerts, streams.stream_match_encounters])

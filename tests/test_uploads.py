@@ -1,21 +1,23 @@
 """Every upload gets one outcome, and reads the same at any size. All files here are made up."""
 
 import os
+from collections import Counter
 from itertools import product
 from pathlib import Path
 
 import pytest
 
+from chartlake.lakehouse import run_lakehouse
 from chartlake.operators.routing import QUARANTINE, SILVER
 from chartlake.sources.folders import Folder
 from chartlake.sources.lake import Lake
-from chartlake.sources.uploads import write_files
+from chartlake.sources.uploads import list_files, write_files
 from chartlake.stages.recovery import recover_quarantine
 from chartlake.stages.routing import route_files, routed_rows, routing_log
 from chartlake.stages.silver import load_silver
 from chartlake.stages.uploads import route_uploads, upload_log, upload_outcomes
 from chartlake.streaming.files import watch_uploads
-from tests.support import data_files, read_table, rows_of
+from tests.support import data_files, final_plan, read_table, rows_of
 
 
 def put(lake, **files):
@@ -54,6 +56,48 @@ def test_a_new_upload_replaces_only_the_sides_that_it_has_rows_for(spark, lake):
     assert sorted(row.patient for row in load_silver(lake, "patients").collect()) == ["bad"] * 3 + ["new", "old", "old"]
 
 
+@pytest.mark.parametrize("recover_between", [False, True])
+def test_two_waves_leave_the_same_silver_whenever_recovery_runs(spark, lake, recover_between):
+    first = "patient,city\nold,A\nbad,\nbad,\n"
+    put(lake, **{f"in/_{number}_patients.csv": first for number in range(1, 5)})
+    route_uploads(lake)
+    if recover_between:
+        recover_quarantine(lake)
+    second = {1: "patient,city\nnew,B\n", 2: "city,patient\n,worse\n", 3: "", 5: "patient\nadded\n"}
+    put(lake, **{f"in/_{number}_patients.csv": text for number, text in second.items()})
+    route_uploads(lake)
+    recover_quarantine(lake)
+
+    outcomes = upload_outcomes(lake).orderBy("path", "batch")
+    assert outcomes.select("status", "clean_rows", "quarantined_rows", "silver_rows_left").collect() == [
+        *(("routed", 1, 2, 0), ("routed", 1, 0, 1)),
+        *(("routed", 1, 2, 1), ("routed", 0, 1, 0)),
+        *(("routed", 1, 2, 1), ("failed", 0, 0, 0)),
+        ("routed", 1, 2, 1),
+        ("routed", 1, 0, 1),
+    ]
+    silver = Counter(row.patient for row in load_silver(lake, "patients").collect())
+    assert silver == {"old": 3, "new": 1, "added": 1, "bad": 6, "worse": 1}
+
+
+def test_an_unchanged_upload_leaves_gold_as_it_was_and_a_correction_replaces_recovered_rows(spark, lake):
+    put(lake, patients="patient\np\n")
+    for values, mean in (("30,NA", 15.0), ("30,NA", 15.0), ("30,NA", 15.0), ("30,NA,NA", 10.0)):
+        put(lake, observations="patient,value\n" + "".join(f"p,{value}\n" for value in values.split(",")))
+        gold = run_lakehouse(spark, lake.root.path, allow_empty=True).gold
+        assert rows_of(gold) == [("p", None, None, None, mean, values.count(",") + 1, 0)]
+
+
+def test_the_tree_is_listed_by_the_executors_level_by_level(spark, lake):
+    names = [f"{top}/{'deep/' * (number % 4)}_{number}" for top in ("a", ".b", "c d") for number in range(40)]
+    put(lake, **dict.fromkeys([*names, "top"], "x"), empty="")
+    Path(lake.bronze_uploads().path, "no files/either").mkdir(parents=True)
+    listing = list_files(lake.bronze_uploads())
+    assert dict(listing.select("path", "size").collect()) == {**dict.fromkeys([*names, "top"], 1), "empty": 0}
+    assert len({path.rpartition("/")[0] for path in listing.inputFiles()}) == 5 < len(listing.inputFiles())
+    assert "LocalTableScan" not in final_plan(listing) and list_files(lake.root / "absent").isEmpty()
+
+
 def test_a_run_that_stopped_before_marking_replaced_rows_is_finished_first(spark, lake, monkeypatch):
     put(lake, patients="patient\nold\n")
     route_uploads(lake)
