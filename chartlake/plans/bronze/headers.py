@@ -28,8 +28,8 @@ ENCOUNTER_FILE_SCHEMA = (
 USUAL_ADDED_COLUMNS = ("household_size", "consent")
 
 _CATALOG = (
-    "table_name string, column_name string, data_type string, files_with_column bigint, "
-    "table_rows bigint, filled_rows bigint"
+    "table_name string, column_name string, data_type string, previous_type string, files_with_column bigint, "
+    "table_partitions bigint, table_rows bigint, filled_rows bigint"
 )
 
 
@@ -77,8 +77,26 @@ def register_catalog_tables(
     spark: SparkSession, data_dir: str, lake_root: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Crawl the files into one typed table per entity, and describe each column through the table's SQL name."""
-    tables = crawl(read_files(spark, data_dir), Lake.open(spark, lake_root), database)
-    return union_evolving([empty_table(spark, _CATALOG), *map(_describe, tables)])
+    tables = crawl(read_files(spark, data_dir), Lake.open(spark, lake_root), database=database)
+    return _describe(spark, tables).drop("previous_type", "table_partitions")
+
+
+def crawl_catalog_changes(
+    spark: SparkSession,
+    data_dir: str,
+    lake_root: str | None = None,
+    batch: str = "initial",
+    cutoffs: Sequence[date] = (date(2023, 1, 8), date(2023, 7, 1), date(2024, 7, 1)),
+    database: str | None = None,
+) -> DataFrame:
+    """Crawl the files that have landed by the end of each period, and show how every table grew and changed."""
+    lake = lake_for_delivery(spark, data_dir, lake_root, batch, BRONZE_FILES)
+    files, reports, landed = read_files(spark, data_dir), lake.log("catalog_reports"), F.lit(False)
+    for load, in_load in waves("landed_at", cutoffs, batch).items():
+        landed |= in_load
+        described = _describe(spark, crawl(files.where(landed), lake, load, database))
+        reports.append(described.withColumn("crawl", F.lit(len(reports.batches()) + 1)), load)
+    return reports.read_as(f"crawl int, {_CATALOG}").drop("files_with_column")
 
 
 def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,16 +118,25 @@ def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _describe(table: CrawledTable) -> DataFrame:
-    fields = table.rows.schema
-    filled = F.array(*(F.count(column(field.name)) for field in fields))
-    counts = table.rows.agg(F.count("*").alias("table_rows"), filled.alias("filled"))
-    position = F.col("position")
-    return counts.select("table_rows", F.posexplode("filled").alias("position", "filled_rows")).select(
-        F.lit(table.name).alias("table_name"),
-        F.lit(fields.names)[position].alias("column_name"),
-        F.lit([field.dataType.simpleString() for field in fields])[position].alias("data_type"),
-        F.lit([table.files_with_column[name] for name in fields.names])[position].alias("files_with_column"),
-        "table_rows",
-        "filled_rows",
-    )
+def _describe(spark: SparkSession, tables: Sequence[CrawledTable]) -> DataFrame:
+    """One row per header column, with counts taken through the table's SQL name."""
+
+    def describe(table: CrawledTable) -> DataFrame:
+        *fields, month = table.rows.schema
+        filled = F.array(*(F.count(column(field.name)) for field in fields)).alias("filled")
+        months = table.rows.groupBy(column(month.name)).agg(F.count("*").alias("rows"), filled)
+        cells = months.select("rows", F.posexplode("filled").alias("position", "filled"))
+        counts = cells.union(spark.range(len(fields)).selectExpr("0", "int(id)", "0")).groupBy("position")
+        position = F.col("position")
+        return counts.agg(
+            F.lit(table.name).alias("table_name"),
+            F.lit([field.name for field in fields])[position].alias("column_name"),
+            F.lit([field.dataType.simpleString() for field in fields])[position].alias("data_type"),
+            F.lit([found.previous_type for found in table.columns])[position].alias("previous_type"),
+            F.lit([found.files for found in table.columns])[position].alias("files_with_column"),
+            F.count_if(F.col("rows") > 0).alias("table_partitions"),
+            F.sum("rows").alias("table_rows"),
+            F.sum("filled").alias("filled_rows"),
+        ).drop("position")
+
+    return union_evolving([empty_table(spark, _CATALOG), *map(describe, tables)])

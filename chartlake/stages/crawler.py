@@ -1,51 +1,213 @@
-"""Crawling landed files into typed tables that SQL can query by name."""
+"""Crawling landed files into typed, partitioned tables that SQL can query by name.
 
+A crawl parses only files that no earlier one has seen, and stores one folder: the files that it
+took, the evidence on every column's type merged with that of earlier crawls, and each entity's new
+records by month. A cell is stored as text and also in its column's type of the moment. So when later
+files widen a type, nothing is rewritten and no cell is lost: the catalog's table gains a column, and
+the view with the entity's name falls back on the text of the older records.
+"""
+
+import hashlib
+import logging
+import re
 from collections import defaultdict
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
 
-from chartlake.entities import ENTITIES
+from chartlake.entities import ENTITIES, OTHER
+from chartlake.functions.cells import column, quoted, sql_text
+from chartlake.functions.names import entity_of
+from chartlake.functions.times import month_label
+from chartlake.operators.columns import empty_table, union_evolving
 from chartlake.operators.files import as_columns, file_columns, file_records, files_of
-from chartlake.operators.schemas import narrowest_type, with_types
-from chartlake.session import in_parallel
-from chartlake.sources.catalog import register_table
+from chartlake.operators.joins import with_keys
+from chartlake.operators.schemas import narrowest_type
+from chartlake.session import in_parallel, together
+from chartlake.sources.folders import Folder
 from chartlake.sources.lake import Lake
+from chartlake.sources.scans import scan_known
+from chartlake.sources.scratch import materialize, materialize_counting, scratch_scope
+from chartlake.sources.stores import PARQUET, BatchStore
+
+logger = logging.getLogger(__name__)
+
+MONTH = "landed_month"
+
+_FILES = "crawl int, file_key string, entity string, problem string"
+_COLUMNS = (
+    "crawl int, entity string, name string, files bigint, position_sum bigint, fitting int, "
+    "data_type string, previous_type string, stored_types array<string>"
+)
+_CRAWLS_REGISTERED = "chartlake.crawls"
 
 
 @dataclass(frozen=True)
 class CrawledTable:
-    """A registered table, read through its SQL name, and how many files have each of its columns."""
+    """A registered table, read through its SQL name, and the `table_definitions` rows of its header columns.
+
+    The table's last column is the month that it is partitioned by.
+    """
 
     name: str
     rows: DataFrame
-    files_with_column: dict[str, int]
+    columns: list[Row]
 
 
-def crawl(files: DataFrame, lake: Lake, database: str | None = None) -> list[CrawledTable]:
-    """Store the sound files of each known entity as one typed table, registered under the entity's name.
+def crawl(files: DataFrame, lake: Lake, name: str | None = None, database: str | None = None) -> list[CrawledTable]:
+    """Add the sound ones among the new files (`file_key`, `landed_at`, `content`) to their entities' tables.
 
-    Types are judged on every cell. Each distinct name becomes a column, so the names, and nothing
-    else, are collected. Crawling again replaces the table and its definition.
+    Types are judged on every cell so far. A crawl is stored whole or not at all, and a `name` is
+    taken once. The tables are then registered as by `register_crawled`.
     """
-    per_file = file_columns(file_records(files_of(files, *ENTITIES)))
-    per_entity = per_file.groupBy("entity", F.lower("column_name").alias("name")).agg(
-        F.avg("position").alias("position"),
-        F.count("*").alias("files"),
-        F.coalesce(narrowest_type(F.bit_and("fitting")), F.lit("string")).alias("data_type"),
-    )
+    earlier = _crawls(lake).batches()
+    if name not in [folder.partition("-")[2] for folder in earlier]:
+        number = len(earlier) + 1
+        staged = _crawls(lake).staging_folder()
+        _take_new_files(files, lake, number, staged)
+        _crawls(lake).commit({f"{number:010d}-{name or 'crawl'}": staged})
+    return register_crawled(lake, database)
+
+
+def register_crawled(lake: Lake, database: str | None = None) -> list[CrawledTable]:
+    """Bring the catalog up to date with the lake's crawls, from storage alone, and return each entity's table.
+
+    The stored cells are an external table that gains columns and partitions. The entity's name is a
+    view of it: in the database if one is given, and otherwise for the length of the session.
+    """
+    crawls = _crawls(lake).batches()
+    columns = _by_entity(_read(lake, "columns", _COLUMNS, crawls[-1:]))
+    return [_register(lake, entity, columns[entity], crawls, database) for entity in sorted(columns)]
+
+
+def table_definitions(lake: Lake) -> DataFrame:
+    """Each table's columns as of each `crawl`: their `data_type`, their `previous_type` and the `files` with them."""
+    return _read(lake, "columns", _COLUMNS, _crawls(lake).batches())
+
+
+def crawled_files(lake: Lake) -> DataFrame:
+    """Every file that a `crawl` has seen, with the `problem` that keeps it out of the tables, if any."""
+    return _read(lake, "files", _FILES, _crawls(lake).batches())
+
+
+def _crawls(lake: Lake) -> BatchStore:
+    return lake.store("catalog/crawls")
+
+
+def _read(lake: Lake, part: str, schema: str, crawls: list[str]) -> DataFrame:
+    paths = [(_crawls(lake).folder / name / part).path for name in crawls]
+    return scan_known(lake.spark, paths, PARQUET, schema) if paths else empty_table(lake.spark, schema)
+
+
+def _by_entity(definitions: DataFrame) -> dict[str, list[Row]]:
+    """Each table's columns in their usual order. A definition is all that the driver has to hold."""
     columns = defaultdict(list)
-    for found in per_entity.orderBy("position", "name").collect():
+    for found in sorted(definitions.collect(), key=lambda found: (found.position_sum / found.files, found.name)):
         columns[found.entity].append(found)
+    return columns
+
+
+@scratch_scope()
+def _take_new_files(files: DataFrame, lake: Lake, number: int, staged: Folder) -> None:
+    if number > 1:
+        unseen = files.select("file_key").join(crawled_files(lake), "file_key", "left_anti")
+        files = with_keys(files, materialize(unseen), "file_key")
+    parsed = file_records(files_of(files, *ENTITIES), month=month_label("landed_at")).drop("header")
+    records, (n_broken,) = materialize_counting(parsed, F.col("problem").isNotNull())
+    if n_broken:
+        logger.warning("crawl %d passes over %d broken files", number, n_broken)
+
+    strangers = files.where(entity_of("file_key") == OTHER).select("file_key", F.lit(OTHER), F.lit("unknown_entity"))
+    taken = records.select("file_key", "entity", "problem").distinct().union(strangers)
+    known = _read(lake, "columns", _COLUMNS, _crawls(lake).batches()[-1:])
+    definitions = _merged_evidence(known, records)
+    together(
+        lake.spark,
+        lambda: taken.withColumn("crawl", F.lit(number)).write.parquet((staged / "files").path),
+        lambda: definitions.withColumn("crawl", F.lit(number)).write.parquet((staged / "columns").path),
+    )
+    columns = _by_entity(scan_known(lake.spark, [(staged / "columns").path], PARQUET, _COLUMNS))
+
+    def store(entity: str) -> None:
+        own = columns[entity]
+        text = as_columns(records.where(F.col("entity") == entity), [found.name for found in own], F.col("month"))
+        text = text.toDF(*(_stored_name(found, "string") for found in own), MONTH)
+        typed = {
+            _stored_name(found, found.data_type): column(_stored_name(found, "string")).try_cast(found.data_type)
+            for found in own
+            if found.data_type != "string"
+        }
+        text.withColumns(typed).hint("rebalance", MONTH).write.parquet((staged / entity).path, partitionBy=MONTH)
+
+    in_parallel(lake.spark, store, columns)
+
+
+def _merged_evidence(known: DataFrame, records: DataFrame) -> DataFrame:
+    """The types that fit all of a column's cells are those that fit each file's, so earlier files need no new look."""
+    per_file = file_columns(records.withColumn("header", F.col("names"))).select(
+        "entity",
+        F.col("column_name").alias("name"),
+        F.lit(1).alias("files"),
+        F.col("position").alias("position_sum"),
+        "fitting",
+    )
+    merged = (
+        union_evolving([known, per_file])
+        .groupBy("entity", "name")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("files", "position_sum")),
+            F.bit_and("fitting").alias("fitting"),
+            F.max("data_type").alias("previous_type"),
+            F.coalesce(F.max("stored_types"), F.lit(["string"])).alias("stored_types"),
+        )
+    )
+    typed = merged.withColumn("data_type", F.coalesce(narrowest_type(F.col("fitting")), F.lit("string")))
+    return typed.withColumn("stored_types", F.array_union("stored_types", F.array("data_type")))
+
+
+def _stored_name(found: Row, data_type: str) -> str:
+    """A plain name for a column's cells in one type. Headers may hold any text, and catalogs may not."""
+    readable, digest = re.sub("[^a-z0-9]", "_", found.name)[:40], hashlib.sha256(found.name.encode()).hexdigest()[:16]
+    return f"{data_type}_{readable}_{digest}"
+
+
+def _register(lake: Lake, entity: str, columns: list[Row], crawls: list[str], database: str | None) -> CrawledTable:
+    spark, folder = lake.spark, _crawls(lake).folder
+    within = f"{quoted(database)}." if database else ""
+    table = f"{within}{entity}_cells_{hashlib.sha256(folder.location.encode()).hexdigest()[:12]}"
+
+    stored = {_stored_name(found, kind): kind for found in columns for kind in found.stored_types}
+    present = set(spark.table(table).columns) if spark.catalog.tableExists(table) else set()
+    added = ", ".join(f"{name} {kind}" for name, kind in stored.items() if name not in present)
+    if not present:
+        layout = f"PARTITIONED BY ({MONTH} string, crawl int) LOCATION {sql_text(folder.location)}"
+        spark.sql(f"CREATE TABLE {table} ({added}) USING parquet {layout} TBLPROPERTIES ('{_CRAWLS_REGISTERED}' = 0)")
+    elif added:
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({added})")
+
+    # The view takes its new types before the records come in that need them.
+    month, names = MONTH, {found.name for found in columns}
+    while month in names:
+        month += "_"
+    view = f"{'' if database else 'TEMPORARY '}VIEW {within}{entity}"
+    spark.sql(f"CREATE OR REPLACE {view} AS SELECT {', '.join(map(_cell_sql, columns))}, {MONTH} {month} FROM {table}")
+
+    registered = int(spark.sql(f"SHOW TBLPROPERTIES {table} ('{_CRAWLS_REGISTERED}')").first().value)
+    partitions = [
+        f"PARTITION ({MONTH} = {sql_text(part.partition('=')[2])}, crawl = {number}) "
+        f"LOCATION {sql_text((folder / name / entity / part).location)}"
+        for number, name in enumerate(crawls[registered:], registered + 1)
+        for part in (folder / name / entity).names()
+    ]
+    if partitions:
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(partitions)}")
+        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{_CRAWLS_REGISTERED}' = {len(crawls)})")
+    return CrawledTable(entity, spark.table(f"{within}{entity}"), columns)
 
-    def publish(entity: str) -> CrawledTable:
-        schema = StructType([StructField(found.name, DataType.fromDDL(found.data_type)) for found in columns[entity]])
-        text = as_columns(file_records(files_of(files, entity)), schema.names)
-        table = lake.table(f"catalog/{entity}")
-        table.replace(with_types(text, schema))
-        counts = {found.name: found.files for found in columns[entity]}
-        return CrawledTable(entity, register_table(table, entity, database), counts)
 
-    return in_parallel(lake.spark, publish, sorted(columns))
+def _cell_sql(found: Row) -> str:
+    cell = _stored_name(found, found.data_type)
+    if found.data_type != "string" and set(found.stored_types) - {"string", found.data_type}:
+        cell = f"coalesce({cell}, try_cast({_stored_name(found, 'string')} AS {found.data_type}))"
+    return f"{cell} AS {quoted(found.name)}"

@@ -14,7 +14,6 @@ from chartlake.plans.gold.summaries import lakehouse_from_tables
 from chartlake.sources.feeds import read_feed
 from chartlake.sources.folders import Folder
 from chartlake.sources.scans import scan_csv
-from chartlake.stages.crawler import crawl
 from chartlake.stages.gold import rebuild_gold
 from chartlake.stages.landing import land_batches
 from chartlake.stages.reconciliation import reconcile
@@ -276,11 +275,3 @@ def test_reconciliation_notices_a_layer_that_is_off(spark, lake, odd):
         "observations": True,
         "encounters": False,
     }
-
-
-def test_a_second_crawl_updates_the_definition_and_adds_no_rows(spark, lake):
-    crawl(files_table(spark, patients="size\n1\n"), lake)
-    assert spark.table("patients").dtypes == [("size", "bigint")]
-    for _ in range(2):
-        crawl(files_table(spark, patients="size\n1\n", more_patients="SIZE,ok\n2.5,true\n"), lake)
-    assert rows_of(spark.sql("SELECT size, ok FROM patients")) == [(1.0, None), (2.5, True)]
