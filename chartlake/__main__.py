@@ -7,10 +7,19 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from typing import get_args, get_origin
 
+from pyspark.sql import functions as F
+
 from chartlake.jobs import all_jobs
 from chartlake.lakehouse import run_lakehouse
 from chartlake.session import build_session
+from chartlake.sources.lake import Lake
+from chartlake.sources.stores import TARGET_FILE_BYTES
+from chartlake.stages.audit import audit_storage, storage_totals
+from chartlake.stages.compaction import compact_silver
+from chartlake.stages.retention import expire
+from chartlake.stages.withdrawal import withdraw, withdrawal_log
 
+_MAX_SHOWN = 1000
 _READERS = {str: str, str | None: str, int: int, float: float, date: date.fromisoformat}
 
 
@@ -19,9 +28,27 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the ready-made jobs")
 
-    lakehouse = commands.add_parser("lakehouse", help="bring a lake up to date, from Bronze to the risk report")
-    lakehouse.add_argument("root", help="the lake's root folder")
+    def on_lake(name: str, purpose: str) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=purpose)
+        command.add_argument("root", help="the lake's root folder")
+        return command
+
+    lakehouse = on_lake("lakehouse", "bring a lake up to date, from Bronze to the risk report")
     lakehouse.add_argument("--database", help="register Gold in this catalog database")
+    lakehouse.add_argument("--allow-empty", action="store_true", help="count an entity without data as empty")
+
+    withdrawal = on_lake("withdraw", "take uploads back out of a lake")
+    withdrawal.add_argument("name", help="a name for this withdrawal, under which it can be resumed")
+    withdrawal.add_argument("uploads", help="a text file with one upload's name per line")
+
+    compaction = on_lake("compact", "merge a lake's small Silver batches")
+    compaction.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES, help="the file size to aim for")
+
+    expiry = on_lake("expire", "mark a lake's replaced files as expired")
+    expiry.add_argument("--keep", type=int, default=1, help="how many versions of each table stay")
+
+    audit = on_lake("audit", "account for a lake's storage, per dataset")
+    audit.add_argument("--output", help="also write one row per file to this new Parquet folder")
 
     run = commands.add_parser("run", help="run one job over a folder of raw tables")
     run.add_argument("job", choices=all_jobs(), metavar="job", help="a name from `list`")
@@ -46,6 +73,27 @@ def read_option(job: Callable, name: str, text: str) -> object:
     return _READERS[kind](text)
 
 
+def run_on_lake(arguments: argparse.Namespace) -> None:
+    lake = Lake.open(build_session(), arguments.root)
+    if not lake.root.exists():
+        raise FileNotFoundError(arguments.root)
+    if arguments.command == "lakehouse":
+        run = run_lakehouse(lake.spark, arguments.root, arguments.database, arguments.allow_empty)
+        run.tier_counts.show(truncate=False)
+    elif arguments.command == "withdraw":
+        withdraw(lake, lake.spark.read.text(arguments.uploads).toDF("file_key"), arguments.name)
+        withdrawal_log(lake).where(F.col("withdrawal") == arguments.name).show(truncate=False)
+    elif arguments.command == "compact":
+        compact_silver(lake, arguments.target_bytes)
+    elif arguments.command == "expire":
+        print(expire(lake, arguments.keep))
+    else:
+        audited = audit_storage(lake)
+        if arguments.output:
+            audited.write.parquet(arguments.output)
+        storage_totals(audited).show(_MAX_SHOWN, truncate=False)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     arguments = parser.parse_args(argv)
@@ -55,8 +103,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     if arguments.command == "list":
         for name, job in sorted(all_jobs().items()):
             print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
-    elif arguments.command == "lakehouse":
-        run_lakehouse(build_session(), arguments.root, arguments.database).tier_counts.show(truncate=False)
+    elif arguments.command != "run":
+        run_on_lake(arguments)
     else:
         job = all_jobs()[arguments.job]
         given = {"lake_root": arguments.lake, "batch": arguments.batch}

@@ -1,20 +1,31 @@
-"""Keeping the storage of a lake in check while it is loaded again and again."""
+"""Looking after a lake that is loaded again and again: freeing and auditing its storage, and withdrawing uploads."""
 
+import hashlib
 import logging
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.entities import ENTITIES
+from chartlake.entities import ENTITIES, OBSERVATIONS, PATIENTS, SOURCE_FILE
+from chartlake.functions.tiers import risk_tier
 from chartlake.functions.times import waves
 from chartlake.operators.columns import union_evolving
-from chartlake.operators.summary import SUMMARY_TABLE, patient_360
-from chartlake.sources.feeds import lake_for_delivery, read_feed
+from chartlake.operators.joins import lookup
+from chartlake.operators.reports import with_tier
+from chartlake.operators.summary import GOLD_COLUMNS, SUMMARY_TABLE, mean_vital, patient_360
+from chartlake.session import together
+from chartlake.sources.feeds import lake_for_delivery, read_feed, stream_feed
 from chartlake.sources.lake import Lake
+from chartlake.sources.scratch import end_run
+from chartlake.stages.audit import audit_storage
+from chartlake.stages.gold import gold_standings, live_gold, refresh_gold
 from chartlake.stages.retention import expire, is_expired
 from chartlake.stages.silver import build_silver, silver_rows
+from chartlake.stages.withdrawal import withdraw
+from chartlake.streaming.summaries import maintain_tier_counts
 
 logger = logging.getLogger(__name__)
 
@@ -35,32 +46,98 @@ def expire_replaced_data(
     """
     lake = lake_for_delivery(spark, data_dir, lake_root, batch, *ENTITIES)
     loads = waves("landed_at", cutoffs, batch)
-    gold = lake.gold(SUMMARY_TABLE)
+    for load, in_load in loads.items():
+        _deliver(lake, data_dir, load, in_load)
+    logger.info("freed %d files of %d bytes; %d files of %d bytes from earlier runs are left", *expire(lake, keep))
+    _deliver(lake, data_dir, *next(iter(loads.items())))
+    return union_evolving(_stored(lake, number, load) for number, load in enumerate(loads, 1))
 
-    def deliver(load: str) -> None:
-        build_silver({entity: read_feed(spark, data_dir, entity).where(loads[load]) for entity in ENTITIES}, lake, load)
-        gold.update(load, lambda _: patient_360(*(silver_rows(lake, entity) for entity in ENTITIES)))
 
-    for load in loads:
-        deliver(load)
-    freed = expire(lake, keep)
-    logger.info("freed %d files of %d bytes; %d folders are left", freed.files, freed.bytes, len(freed.left))
-    deliver(next(iter(loads)))
-    return union_evolving(_stored(lake, number, load) for number, load in enumerate(loads, 1))
+def audit_lake_storage(
+    spark: SparkSession,
+    data_dir: str,
+    lake_root: str | None = None,
+    batch: str = "initial",
+    cutoffs: Sequence[date] = (date(2023, 7, 1), date(2024, 1, 1), date(2024, 7, 1)),
+    loads_per_run: int = 2,
+) -> DataFrame:
+    """Load a lake in several runs, and account from a later one for every file as needed, freed or still stored.
+
+    Each run delivers some periods to Silver and to both kinds of Gold, runs the stream of tier counts,
+    and expires what has been replaced. It can free only its own files, so those of the run before
+    stay behind. To audit a lake as it is, use `audit_storage`.
+    """
+    lake = lake_for_delivery(spark, data_dir, lake_root, batch, *ENTITIES)
+    loads = list(waves("landed_at", cutoffs, batch).items())
+
+    def deliver(due: list[tuple[str, Column]]) -> None:
+        for load, in_load in due:
+            _deliver(lake, data_dir, load, in_load)
+            refresh_gold(lake, load, *(silver_rows(lake, entity, load) for entity in ENTITIES))
+
+    def stream() -> None:
+        feeds = stream_feed(spark, data_dir, OBSERVATIONS), read_feed(spark, data_dir, PATIENTS)
+        maintain_tier_counts(*feeds, lake).awaitTermination()
+
+    for start in range(0, len(loads), loads_per_run):
+        together(spark, partial(deliver, loads[start : start + loads_per_run]), stream)
+        expire(lake)
+        end_run(lake.root)
+    return audit_storage(lake)
+
+
+def withdraw_uploads(
+    spark: SparkSession,
+    data_dir: str,
+    lake_root: str | None = None,
+    batch: str = "initial",
+    uploads: Sequence[str] = (),
+    containing: str = "CLEAN_BATCH_",
+) -> DataFrame:
+    """Load the raw tables to Gold, withdraw some uploads, and return the corrected Gold with each key's earlier tier.
+
+    They are the listed `uploads` or, without a list, all whose name is `containing` a text.
+    """
+    lake = lake_for_delivery(spark, data_dir, lake_root, batch, *ENTITIES)
+    raw = {name: read_feed(spark, data_dir, name).withColumnRenamed("source_file", SOURCE_FILE) for name in ENTITIES}
+    build_silver(raw, lake, batch)
+    refresh_gold(lake, batch, *(silver_rows(lake, entity, batch) for entity in ENTITIES))
+
+    if uploads:
+        listed = spark.range(1).select(F.explode(F.lit(list(uploads))))
+    else:
+        listed = union_evolving(rows.select(SOURCE_FILE) for rows in raw.values())
+        listed = listed.where(F.col(SOURCE_FILE).contains(containing))
+    asked = hashlib.sha256(repr(sorted(set(uploads)) or containing).encode()).hexdigest()[:16]
+    load = withdraw(lake, listed.toDF("file_key"), f"{batch}-{asked}")
+
+    earlier = gold_standings(lake).figures.before(load).read()
+    tiers = earlier.select(F.col("patient").alias("patient_id"), risk_tier(mean_vital()).alias("previous_category"))
+    return lookup(with_tier(live_gold(lake).select(*GOLD_COLUMNS)), tiers, "patient_id")
+
+
+def _deliver(lake: Lake, data_dir: str, load: str, in_load: Column) -> None:
+    build_silver({entity: read_feed(lake.spark, data_dir, entity).where(in_load) for entity in ENTITIES}, lake, load)
+    if not (gold := lake.gold(SUMMARY_TABLE)).has(load):
+        gold.replace(patient_360(*(silver_rows(lake, entity) for entity in ENTITIES)), load)
 
 
 def _stored(lake: Lake, number: int, load: str) -> DataFrame:
-    """One row that counts a load's rows in Silver, in Quarantine or its archive, and in its Gold version."""
+    """One row that counts a load's rows in Silver, in Quarantine or its archive, and in its Gold version.
+
+    A version that an earlier run wrote can be expired, and so without figures, yet still be kept in storage.
+    """
     queues = (store(entity) for entity in ENTITIES for store in (lake.quarantine, lake.archive))
     version = lake.gold(SUMMARY_TABLE).version(load)
-    is_kept = not is_expired(version)
+    is_kept = any(version.data_files())
+    is_readable = is_kept and not is_expired(version)
 
     def counted(rows: DataFrame, name: str, *sums: str) -> DataFrame:
         return rows.select(F.lit(1).alias(name), *sums)
 
     layers = [counted(silver_rows(lake, entity, load), "silver_rows") for entity in ENTITIES]
     layers += [counted(queue.read(load), "quarantine_rows") for queue in queues if queue.has(load)]
-    layers += [counted(lake.spark.read.parquet(version.path), "gold_rows", *_TOTALS)] if is_kept else []
+    layers += [counted(lake.spark.read.parquet(version.path), "gold_rows", *_TOTALS)] if is_readable else []
     rows = union_evolving(layers)
 
     def total(name: str) -> Column:
@@ -70,5 +147,5 @@ def _stored(lake: Lake, number: int, load: str) -> DataFrame:
         F.lit(number).alias("load"),
         *(total(name).alias(name) for name in ("silver_rows", "quarantine_rows")),
         F.lit(is_kept).alias("gold_kept"),
-        *(F.when(F.lit(is_kept), total(name)).alias(name) for name in ("gold_rows", *_TOTALS)),
+        *(F.when(F.lit(is_readable), total(name)).alias(name) for name in ("gold_rows", *_TOTALS)),
     )

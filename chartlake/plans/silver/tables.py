@@ -1,11 +1,16 @@
 """Silver tables: routed and recovered, strictly routed, typed, deduplicated and compacted."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chartlake.entities import DATA_COLUMNS, ENCOUNTERS, ENTITIES, OBSERVATIONS, PATIENTS
-from chartlake.operators.columns import union_labelled
+from chartlake.functions.times import waves
+from chartlake.operators.columns import empty_table, union_evolving, union_labelled
+from chartlake.operators.joins import lookup
 from chartlake.operators.repair import ZERO
 from chartlake.operators.routing import QUARANTINE, SILVER, destination
 from chartlake.operators.rules import first_broken, standard_rules
@@ -13,14 +18,28 @@ from chartlake.operators.schemas import enforce_schema
 from chartlake.session import in_parallel
 from chartlake.sources.feeds import lake_for_delivery, read_entity, read_feed
 from chartlake.sources.lake import RECOVERED_BRANCH, Lake
-from chartlake.sources.stores import append_split
-from chartlake.stages.silver import BRANCH, build_silver, compact_by_month, load_silver
+from chartlake.sources.scratch import materialize
+from chartlake.sources.stores import BATCH, FILE, TARGET_FILE_BYTES, append_split
+from chartlake.stages.compaction import compact_silver
+from chartlake.stages.silver import (
+    BRANCH,
+    build_silver,
+    build_silver_per_upload,
+    compact_by_month,
+    load_silver,
+    silver_stores,
+)
 
 OBSERVATION_SCHEMA = (
     "id string, observed_at timestamp_ntz, patient string, encounter string, code string, value double, units string"
 )
 CLEAN = "clean"
 
+_BRANCH_CONTENTS = (
+    "entity string, branch string, batches bigint, row_count bigint, patients bigint, null_cells bigint, "
+    "total_chars bigint, data_files bigint"
+)
+
 
 def silver_patients(
     spark: SparkSession, data_dir: str, lake_root: str | None = None, batch: str = "initial"
@@ -96,6 +115,42 @@ def compact_silver_by_month(
     )
 
 
+def compact_small_batches(
+    spark: SparkSession,
+    data_dir: str,
+    lake_root: str | None = None,
+    cutoffs: Sequence[date] = (date(2024, 7, 1),),
+    target_bytes: int = TARGET_FILE_BYTES,
+) -> DataFrame:
+    """Store every upload as a Silver batch of its own, compacting after each period, and measure each branch.
+
+    All uploads are delivered once more at the end, to show that the merged files still stand for their names.
+    """
+    lake, raw = Lake.open(spark, lake_root), {entity: read_feed(spark, data_dir, entity) for entity in ENTITIES}
+    uploads = materialize(union_labelled(raw).groupBy("entity", "source_file").agg(F.min("landed_at").alias("since")))
+    for in_period in waves("since", cutoffs).values():
+        due = {entity: uploads.where((F.col("entity") == entity) & in_period) for entity in ENTITIES}
+        build_silver_per_upload({name: lookup(raw[name], due[name], "source_file", "left_semi") for name in raw}, lake)
+        compact_silver(lake, target_bytes)
+    build_silver_per_upload(raw, lake)
+
+    stored = ((entity, branch, own.located()) for entity in raw for branch, own in silver_stores(lake, entity).items())
+    contents = (_branch_contents(entity, branch, rows) for entity, branch, rows in stored if rows is not None)
+    return union_evolving([empty_table(spark, _BRANCH_CONTENTS), *contents])
+
+
+def _branch_contents(entity: str, branch: str, rows: DataFrame) -> DataFrame:
+    cells = DATA_COLUMNS[entity]
+    return rows.groupBy(F.lit(entity).alias("entity"), F.lit(branch).alias("branch")).agg(
+        F.count_distinct(BATCH).alias("batches"),
+        F.count("*").alias("row_count"),
+        F.count_distinct("patient").alias("patients"),
+        F.sum(sum(F.col(name).isNull().cast("long") for name in cells)).alias("null_cells"),
+        F.sum(F.length(F.concat_ws("", *cells))).alias("total_chars"),
+        F.count_distinct(FILE).alias("data_files"),
+    )
+
+
 def _silver(spark: SparkSession, data_dir: str, entity: str, lake_root: str | None, batch: str) -> DataFrame:
     lake = lake_for_delivery(spark, data_dir, lake_root, batch, entity)
     build_silver({entity: read_feed(spark, data_dir, entity)}, lake, batch)

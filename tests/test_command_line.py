@@ -1,10 +1,13 @@
+import re
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
 from chartlake.__main__ import main, read_option
 from chartlake.jobs import all_jobs
 from chartlake.plans.gold.risk import demographic_report
+from chartlake.stages.uploads import route_uploads
 from tests.support import assert_matches_spec, write_tables
 
 
@@ -43,3 +46,21 @@ def test_a_later_delivery_is_merged_under_a_name_of_its_own(spark, lake, tmp_pat
         job = ["run", "upsert_patients", write_tables(tmp_path / f"raw-{day}", patients=rows), "--set", "cutoffs="]
         main([*job, "--lake", lake.root.path, "--batch", f"day-{day}", "--output", str(tmp_path / f"out-{day}")])
         assert spark.read.parquet(str(tmp_path / f"out-{day}")).first().city == city
+
+
+def test_a_lake_is_loaded_compacted_corrected_expired_and_audited(spark, lake, tmp_path, capsys):
+    root, uploads = lake.root.path, Path(lake.bronze_uploads().path)
+    with pytest.raises(FileNotFoundError):
+        main(["audit", root])
+    uploads.mkdir(parents=True)
+    for name in ("kept", "trial"):
+        (uploads / f"{name}_patients.csv").write_text(f"patient\n{name}\n")
+        route_uploads(lake)
+    (tmp_path / "list.txt").write_text("uploads-0000000002/trial_patients.csv\n")
+    main(["compact", root])
+    main(["withdraw", root, "trials", str(tmp_path / "list.txt")])
+    main(["expire", root])
+    main(["lakehouse", root, "--allow-empty"])
+    assert [row.patient_id for row in spark.table("patient_360_summary").collect()] == ["kept"]
+    main(["audit", root])
+    assert re.search(r"silver/patients/original_clean *\|freed *\|2 ", capsys.readouterr().out)

@@ -1,14 +1,21 @@
-"""Expiry frees what is replaced or recovered, and nothing else."""
+"""Expiry frees what is replaced or recovered, and nothing else; a later run can account for all of it."""
 
+import os
 import shutil
+import subprocess
+import sys
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+import chartlake
 from chartlake.entities import ENTITIES
 from chartlake.operators.summary import SUMMARY_TABLE, add_figures
+from chartlake.plans.gold.upkeep import audit_lake_storage
 from chartlake.sources.feeds import read_feed
 from chartlake.sources.lake import Lake
+from chartlake.stages import audit, retention
 from chartlake.stages.gold import rebuild_gold
 from chartlake.stages.retention import expire, is_expired
 from chartlake.stages.routing import route_table
@@ -30,10 +37,10 @@ def test_only_replaced_versions_and_recovered_batches_go(spark, odd, lake, tmp_p
     gone = before.keys() - data_files(root).keys()
     oldest = Path(table.version(loads[0]).path).relative_to(root)
     assert gone == {path for path in before if path.parts[0] == "archive" or path.parent == oldest}
-    assert freed == (len(gone), sum(before[path] for path in gone), [])
+    assert freed == (len(gone), sum(before[path] for path in gone), 0, 0)
     assert table.loads() == loads and rows_of(table.read()) == gold
     assert [is_expired(table.version(load)) for load in loads] == [True, False, False]
-    assert expire(lake, keep=2) == (0, 0, [])
+    assert expire(lake, keep=2) == (0, 0, 0, 0)
 
     after = data_files(root)
     build_silver({"observations": tables["observations"]}, lake, "one")
@@ -41,9 +48,7 @@ def test_only_replaced_versions_and_recovered_batches_go(spark, odd, lake, tmp_p
 
     # Files that this application did not write are reported and left alone.
     foreign = expire(Lake.open(spark, str(tmp_path / "earlier run")), keep=2)
-    assert (
-        foreign.files, len(foreign.left)
-    ) == (0, 10) and data_files(tmp_path / "earlier run").keys() == before.keys()
+    assert foreign == (0, 0, *freed[:2]) and data_files(tmp_path / "earlier run").keys() == before.keys()
     with pytest.raises(ValueError):
         expire(lake, keep=0)
 
@@ -56,3 +61,61 @@ def test_a_merged_table_keeps_few_segments_and_its_record_of_loads(spark, lake):
     table.add(spark.sql("SELECT 'p0' AS patient, 1L AS visits"), "load-0")
     assert rows_of(table.read()) == [("p0", 5), ("p1", 4)] and len(table.loads()) == 9
     assert len({path.parent for path in data_files(Path(table.folder.path))}) <= 4
+
+
+def sizes_on_disk(root):
+    return {str(path.relative_to(root)): path.stat().st_size for path in Path(root).rglob("*") if path.is_file()}
+
+
+def test_a_second_process_accounts_for_every_file_that_earlier_runs_wrote(spark, odd, lake, tmp_path, monkeypatch):
+    root, written, remove = lake.root.path, {}, retention.remove_own_files
+
+    def note_and_remove(folder, sparing):
+        inside = Path(folder.path).relative_to(root)
+        written.update({f"{inside}/{name}": size for name, size in sizes_on_disk(folder.path).items()})
+        return remove(folder, sparing)
+
+    monkeypatch.setattr(retention, "remove_own_files", note_and_remove)
+    audit_lake_storage(spark, odd, root)
+    commands = [
+        ["run", "expire_replaced_data", odd, "--lake", root, "--set", "keep=1", "--output", str(tmp_path / "loads")],
+        ["audit", root, "--output", str(tmp_path / "audit")],
+    ]
+    script = f"from chartlake.__main__ import main\nfor command in {commands!r}: main(command)"
+    library = {"PYTHONPATH": str(Path(chartlake.__file__).parents[1])}
+    subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=os.environ | library, check=True, timeout=900)
+
+    files, on_disk = pq.read_table(tmp_path / "audit").to_pylist(), sizes_on_disk(root)
+    gone = {path: size for path, size in written.items() if path not in on_disk and Path(path).name.startswith("part")}
+    assert {file["path"]: file["bytes"] for file in files if file["status"] == audit.FREED} == gone
+    assert {file["path"]: file["bytes"] for file in files if file["status"] != audit.FREED} == on_disk
+    assert len(files) == len(gone) + len(on_disk)
+
+    found = {(file["dataset"], file["status"]) for file in files if file["is_data"]}
+    assert {status for _, status in found} == {audit.NEEDED, audit.FREED, audit.STILL_STORED}
+    assert {("state/patient_figures", audit.STILL_STORED), ("checkpoints/tier-counts", audit.NEEDED)} <= found
+    loads = pq.read_table(tmp_path / "loads").sort_by("load").to_pydict()
+    assert loads["gold_kept"] == [False, True, False, True]
+    assert [rows is None for rows in loads["gold_rows"]] == [True, True, True, False]
+
+
+def test_an_audit_notices_lost_altered_stray_and_unpublished_files(spark, lake):
+    store = lake.store("some/store")
+    for batch in ("lost", "altered", "joined"):
+        store.append(spark.range(3, numPartitions=1), batch)
+    store.write_staged(spark.range(1, numPartitions=1))
+    lake.table("by id").replace(spark.sql("SELECT 'a:b' AS id, 1 AS n"), partition_by=["id"])
+    folder = Path(store.folder.path)
+    next((folder / "lost").glob("part-*")).unlink()
+    next((folder / "altered").glob("part-*")).write_text("deliberately damaged")
+    (folder / "joined" / "stray.parquet").write_text("put here by hand")
+
+    files = audit.audit_storage(lake).where("is_data")
+    assert rows_of(files.where("version IS NOT NULL").select("dataset", "version", "status")) == [
+        ("by id", "0000000001-rebuild", audit.NEEDED),
+        ("some/store", "altered", audit.ALTERED),
+        ("some/store", "joined", audit.NEEDED),
+        ("some/store", "joined", audit.UNRECORDED),
+        ("some/store", "lost", audit.MISSING),
+    ]
+    assert rows_of(files.where("version IS NULL").select("status")) == [(audit.STAGED,)]
