@@ -43,6 +43,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     compaction = on_lake("compact", "merge a lake's small Silver batches")
     compaction.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES, help="the file size to aim for")
+    compaction.add_argument("--purge", action="store_true", help="also rewrite large batches that hold removed rows")
 
     expiry = on_lake("expire", "mark a lake's replaced files as expired")
     expiry.add_argument("--keep", type=int, default=1, help="how many versions of each table stay")
@@ -84,7 +85,7 @@ def run_on_lake(arguments: argparse.Namespace) -> None:
         withdraw(lake, lake.spark.read.text(arguments.uploads).toDF("file_key"), arguments.name)
         withdrawal_log(lake).where(F.col("withdrawal") == arguments.name).show(truncate=False)
     elif arguments.command == "compact":
-        compact_silver(lake, arguments.target_bytes)
+        compact_silver(lake, arguments.target_bytes, arguments.purge)
     elif arguments.command == "expire":
         print(expire(lake, arguments.keep))
     else:

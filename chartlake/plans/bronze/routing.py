@@ -1,17 +1,28 @@
 """Routing clinic files, and sizing and recovering what that puts in Quarantine."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.entities import ENTITIES, OTHER
-from chartlake.functions.times import SECONDS_PER_HOUR, seconds_between
+from chartlake.functions.times import SECONDS_PER_HOUR, seconds_between, waves
 from chartlake.operators.columns import union_evolving
 from chartlake.operators.files import file_records, has_missing_cell
 from chartlake.operators.ordered import OrderedGroups, after
 from chartlake.operators.percentiles import percentile, ranked_values
 from chartlake.operators.routing import QUARANTINE, routing_counts
-from chartlake.sources.feeds import BRONZE_FILES, RECOVERY_RUNS, lake_for_delivery, read_feed, read_files
+from chartlake.sources.feeds import (
+    ARRIVAL_EVENTS,
+    BRONZE_FILES,
+    RECOVERY_RUNS,
+    lake_for_delivery,
+    read_feed,
+    read_files,
+)
 from chartlake.sources.scratch import materialize
+from chartlake.stages.arrivals import as_arrivals, backlog, route_arrivals
 from chartlake.stages.recovery import recover_quarantine, recovery_log
 from chartlake.stages.routing import route_files, routing_log, stored_rows_per_file
 
@@ -25,6 +36,23 @@ def route_bronze_files(
     return routing_log(lake).drop("entity", "problem")
 
 
+def arrival_backlog(
+    spark: SparkSession,
+    data_dir: str,
+    lake_root: str | None = None,
+    batch: str = "initial",
+    cutoffs: Sequence[date] = (date(2023, 7, 1), date(2024, 1, 1), date(2024, 7, 1)),
+) -> DataFrame:
+    """Route announced files period by period, and count after each what is routed and what waits for its match."""
+    lake = lake_for_delivery(spark, data_dir, lake_root, batch, ARRIVAL_EVENTS, BRONZE_FILES)
+    notices, files = (read_feed(spark, data_dir, name) for name in (ARRIVAL_EVENTS, BRONZE_FILES))
+    sent, log = waves("event_time", cutoffs, batch), lake.log("arrival_backlog")
+    for period, landed in waves("landed_at", cutoffs, batch).items():
+        route_arrivals(as_arrivals(notices.where(sent[period]), files.where(landed)), lake, period)
+        log.append(backlog(lake).select(F.lit(len(log.batches()) + 1).alias("period"), "*"), period)
+    return log.read()
+
+
 def quarantine_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files and rows that routing sends to Quarantine, for each entity, for `other` and for `all`."""
     records = file_records(read_files(spark, data_dir))

@@ -1,6 +1,5 @@
-"""Looking after a lake that is loaded again and again: freeing and auditing its storage, and withdrawing uploads."""
+"""Looking after a lake that is loaded again and again: freeing its storage, and accounting for it."""
 
-import hashlib
 import logging
 from collections.abc import Sequence
 from datetime import date
@@ -9,22 +8,18 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.entities import ENTITIES, OBSERVATIONS, PATIENTS, SOURCE_FILE
-from chartlake.functions.tiers import risk_tier
+from chartlake.entities import ENTITIES, OBSERVATIONS, PATIENTS
 from chartlake.functions.times import waves
 from chartlake.operators.columns import union_evolving
-from chartlake.operators.joins import lookup
-from chartlake.operators.reports import with_tier
-from chartlake.operators.summary import GOLD_COLUMNS, SUMMARY_TABLE, mean_vital, patient_360
+from chartlake.operators.summary import SUMMARY_TABLE, patient_360
 from chartlake.session import together
 from chartlake.sources.feeds import lake_for_delivery, read_feed, stream_feed
 from chartlake.sources.lake import Lake
 from chartlake.sources.scratch import end_run
 from chartlake.stages.audit import audit_storage
-from chartlake.stages.gold import gold_standings, live_gold, refresh_gold
+from chartlake.stages.gold import merge_into_gold
 from chartlake.stages.retention import expire, is_expired
 from chartlake.stages.silver import build_silver, silver_rows
-from chartlake.stages.withdrawal import withdraw
 from chartlake.streaming.summaries import maintain_tier_counts
 
 logger = logging.getLogger(__name__)
@@ -73,7 +68,7 @@ def audit_lake_storage(
     def deliver(due: list[tuple[str, Column]]) -> None:
         for load, in_load in due:
             _deliver(lake, data_dir, load, in_load)
-            refresh_gold(lake, load, *(silver_rows(lake, entity, load) for entity in ENTITIES))
+            merge_into_gold(lake, load, *(silver_rows(lake, entity, load) for entity in ENTITIES))
 
     def stream() -> None:
         feeds = stream_feed(spark, data_dir, OBSERVATIONS), read_feed(spark, data_dir, PATIENTS)
@@ -86,36 +81,6 @@ def audit_lake_storage(
     return audit_storage(lake)
 
 
-def withdraw_uploads(
-    spark: SparkSession,
-    data_dir: str,
-    lake_root: str | None = None,
-    batch: str = "initial",
-    uploads: Sequence[str] = (),
-    containing: str = "CLEAN_BATCH_",
-) -> DataFrame:
-    """Load the raw tables to Gold, withdraw some uploads, and return the corrected Gold with each key's earlier tier.
-
-    They are the listed `uploads` or, without a list, all whose name is `containing` a text.
-    """
-    lake = lake_for_delivery(spark, data_dir, lake_root, batch, *ENTITIES)
-    raw = {name: read_feed(spark, data_dir, name).withColumnRenamed("source_file", SOURCE_FILE) for name in ENTITIES}
-    build_silver(raw, lake, batch)
-    refresh_gold(lake, batch, *(silver_rows(lake, entity, batch) for entity in ENTITIES))
-
-    if uploads:
-        listed = spark.range(1).select(F.explode(F.lit(list(uploads))))
-    else:
-        listed = union_evolving(rows.select(SOURCE_FILE) for rows in raw.values())
-        listed = listed.where(F.col(SOURCE_FILE).contains(containing))
-    asked = hashlib.sha256(repr(sorted(set(uploads)) or containing).encode()).hexdigest()[:16]
-    load = withdraw(lake, listed.toDF("file_key"), f"{batch}-{asked}")
-
-    earlier = gold_standings(lake).figures.before(load).read()
-    tiers = earlier.select(F.col("patient").alias("patient_id"), risk_tier(mean_vital()).alias("previous_category"))
-    return lookup(with_tier(live_gold(lake).select(*GOLD_COLUMNS)), tiers, "patient_id")
-
-
 def _deliver(lake: Lake, data_dir: str, load: str, in_load: Column) -> None:
     build_silver({entity: read_feed(lake.spark, data_dir, entity).where(in_load) for entity in ENTITIES}, lake, load)
     if not (gold := lake.gold(SUMMARY_TABLE)).has(load):

@@ -92,7 +92,7 @@ class Lake:
     def routed(self, side: str, entity: str) -> BatchStore:
         """Clean Silver or Quarantine, less the rows of `removed_uploads`."""
         path = f"silver/{entity}/{CLEAN_BRANCH}" if side == SILVER else f"quarantine/{entity}"
-        by_upload = f"{BATCH} = batch AND {UPLOAD} = file_key"
+        by_upload = f"{UPLOAD} = file_key"
         return BatchStore(self.root, path, CSV, _routed_schema(entity), self.removed_uploads(side), by_upload)
 
     def removed_uploads(self, side: str) -> BatchStore:
@@ -102,7 +102,7 @@ class Lake:
     def recovered(self, entity: str) -> BatchStore:
         """Repaired rows. They have no lineage, so they are deleted by position."""
         schema = text_schema(declared_columns(entity)).add(OTHER_CELLS, MapType(StringType(), StringType()))
-        positions = text_schema(["patient", "file"]).add("row_index", "long")
+        positions = text_schema(["batch", "patient", "file"]).add("row_index", "long")
         deletes = self.store(f"deletes/{RECOVERED_BRANCH}/{entity}", schema=positions)
         by_position = f"{FILE} = file AND {ROW} = row_index"
         return BatchStore(self.root, f"silver/{entity}/{RECOVERED_BRANCH}", PARQUET, schema, deletes, by_position)

@@ -77,13 +77,13 @@ class Dataset:
 class Merge(NamedTuple):
     """Parquet files that stand for some `batches`, in place of the earlier merges that it `replaces`.
 
-    The rows of the batches of `deletes` that there were at the time are not in them.
+    From then on no file of the store holds a row that the `settled` batches of its deletes name.
     """
 
     folder: Folder
     batches: set[str]
     replaces: set[str]
-    deletes: set[str]
+    settled: set[str]
 
 
 class Compaction(NamedTuple):
@@ -99,7 +99,7 @@ class BatchStore(Dataset):
     """A dataset that grows by named batches. A name is stored once, which makes retries harmless.
 
     With a `schema`, all batches have that layout. Without one, each has its own. No reader sees a
-    row that meets the SQL condition `deleted_when` with a row of the store `deletes`.
+    row whose `batch` a row of the store `deletes` names, if the two meet the SQL condition `deleted_when`.
     """
 
     kind = "batches"
@@ -140,7 +140,7 @@ class BatchStore(Dataset):
 
     def read(self, *batches: str) -> DataFrame | None:
         """The named batches, by default all, united by column name; None if there are none."""
-        if not self._merges() and not self._delete_batches():
+        if not self._merges() and not self._pending_deletes():
             return self._scan([self.folder / batch for batch in batches or self.folder.names()])
         rows = self.located(*batches)
         return None if rows is None else rows.drop(BATCH, FILE, ROW)
@@ -171,23 +171,29 @@ class BatchStore(Dataset):
         name = f"{batch}-{uuid.uuid4().hex}" if archive.has(batch) else batch
         move_published(self.folder / batch, archive.folder / name)
 
-    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> Compaction:
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES, purge: bool = False) -> Compaction:
         """Rewrite the batches and merges whose files average under half of `target_bytes` as files of about that size.
 
+        Deleted rows are left out. With `purge`, whatever else holds any is rewritten too, however large.
         One rename brings in the new files with the index of the names that they cover. The old files
         stay until they expire, so neither a reader, nor a writer of further batches, nor a stop is affected.
         """
-        merges, applied = self._merges(), self._delete_batches()
+        merges, pending = self._merges(), self._pending_deletes()
         loose = sorted(set(self.folder.names()).difference(*(merge.batches for merge in merges)))
-        folders = [*(self.folder / batch for batch in loose), *(merge.folder for merge in merges)]
-        listed = in_parallel(self.root.spark, lambda folder: [size for _, size in folder.data_files()], folders)
-        sizes, n_files = dict(zip(folders, listed)), sum(map(len, listed))
+        holding = {self.folder / batch: {batch} for batch in loose} | {merge.folder: merge.batches for merge in merges}
+        listed = in_parallel(self.root.spark, lambda folder: [size for _, size in folder.data_files()], holding)
+        sizes, n_files = dict(zip(holding, listed)), sum(map(len, listed))
 
+        named = self.deletes.read(*pending).select("batch").distinct().collect() if pending else []
+        thinned = {batch for (batch,) in named}
+        with_deleted = {folder for folder, batches in holding.items() if batches & thinned}
         small = {folder for folder, own in sizes.items() if 2 * sum(own) <= target_bytes * len(own)}
-        loose = [batch for batch in loose if self.folder / batch in small]
-        merges = [merge for merge in merges if merge.folder in small]
-        n_small = sum(len(sizes[folder]) for folder in small)
-        if len(small) < 2 and (merges or n_small < 2):
+        chosen = small | with_deleted if purge else small
+        settled = set(pending if with_deleted <= chosen else []).union(*(merge.settled for merge in merges))
+        loose = [batch for batch in loose if self.folder / batch in chosen]
+        merges = [merge for merge in merges if merge.folder in chosen]
+        n_chosen = sum(len(sizes[folder]) for folder in chosen)
+        if len(chosen) < 2 and (merges or n_chosen < 2) and not chosen & with_deleted:
             return Compaction(0, n_files, n_files)
 
         n_bytes = _SIZE_AS_PARQUET[self.file_format] * sum(sum(sizes[self.folder / batch]) for batch in loose)
@@ -196,13 +202,13 @@ class BatchStore(Dataset):
         index = {
             "batches": sorted(set(loose).union(*(merge.batches for merge in merges))),
             "replaces": sorted(name for merge in merges for name in (merge.folder.name, *merge.replaces)),
-            "deletes": applied,
+            "settled": sorted(settled),
         }
         (staged / _MERGE_INDEX).write_lines([json.dumps(index)])
         target = self.folder / _MERGES / f"{int(max((self.folder / _MERGES).names(), default=0)) + 1:010d}"
         self.enrol()
         publish(staged, target)
-        return Compaction(len(loose), n_files, n_files - n_small + len(list(target.data_files())))
+        return Compaction(len(loose), n_files, n_files - n_chosen + len(list(target.data_files())))
 
     def superseded(self, keep: int = 1) -> list[Folder]:
         """The folders that compactions have replaced, but for the last `keep` - 1 of them."""
@@ -219,8 +225,9 @@ class BatchStore(Dataset):
                 merges.append(Merge(self.folder / _MERGES / name, **{key: set(names) for key, names in index.items()}))
         return merges
 
-    def _delete_batches(self) -> list[str]:
-        return [] if self.deletes is None else self.deletes.batches()
+    def _pending_deletes(self) -> list[str]:
+        batches = [] if self.deletes is None else self.deletes.batches()
+        return batches and sorted(set(batches).difference(*(merge.settled for merge in self._merges())))
 
     def _scan(self, folders: Sequence[Folder]) -> DataFrame | None:
         paths = [folder.path for folder in folders]
@@ -229,25 +236,23 @@ class BatchStore(Dataset):
         return (scan_csv if self.file_format == CSV else scan_parquet)(self.root.spark, *paths)
 
     def _located(self, loose: Sequence[str], merges: Sequence[Merge]) -> DataFrame | None:
-        scans = []
-        if loose:
-            scans.append(self._live_rows([self.folder / batch for batch in loose], applied=set()))
+        scans = [self._placed([self.folder / batch for batch in loose])] if loose else []
         if merges:
             merged = replace(self, file_format=PARQUET, schema=self.schema and self.schema[:].add(BATCH, "string"))
-            applied = set.intersection(*(merge.deletes for merge in merges))
-            scans.append(merged._live_rows([merge.folder for merge in merges], applied))
-        return union_evolving(scans) if scans else None
-
-    def _live_rows(self, folders: Sequence[Folder], applied: set[str]) -> DataFrame:
-        """The folders' rows with their places, less the deletes that were not `applied` when they were written."""
-        # A file goes by its folder and its name, so that a lake can be moved.
+            scans.append(merged._placed([merge.folder for merge in merges]))
+        if not scans:
+            return None
+        if not (pending := self._pending_deletes()):
+            return union_evolving(scans)
+        is_deleted = F.expr(f"{BATCH} = batch AND {self.deleted_when}")
+        return union_evolving(scans).join(self.deletes.read(*pending), is_deleted, "left_anti")
+
+    def _placed(self, folders: Sequence[Folder]) -> DataFrame:
+        """The folders' rows with their places. A file goes by its folder and its name, so that a lake can be moved."""
         rows, file = self._scan(folders), F.substring_index("_metadata.file_path", "/", -2)
         folder = F.url_decode(F.replace(F.substring_index(file, "/", 1), F.lit("+"), F.lit("%2B")))
         row = F.col("_metadata.row_index") if self.file_format == PARQUET else F.lit(None).cast("long")
-        rows = rows.withColumns({BATCH: F.col(BATCH) if BATCH in rows.columns else folder, FILE: file, ROW: row})
-        if pending := [batch for batch in self._delete_batches() if batch not in applied]:
-            return rows.join(self.deletes.read(*pending), F.expr(self.deleted_when), "left_anti")
-        return rows
+        return rows.withColumns({BATCH: F.col(BATCH) if BATCH in rows.columns else folder, FILE: file, ROW: row})
 
 
 def append_split(

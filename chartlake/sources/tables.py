@@ -6,7 +6,6 @@ statistics and Bloom filters.
 
 import json
 import logging
-import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -14,14 +13,14 @@ from math import ceil
 from threading import Lock
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chartlake.functions.cells import quoted, sql_text
 from chartlake.operators.joins import merge_by_key, with_keys
+from chartlake.sources.buckets import scan_buckets, write_buckets
 from chartlake.sources.folders import Folder
-from chartlake.sources.scans import as_pattern, scan_known
+from chartlake.sources.scans import scan_known
 from chartlake.sources.scratch import publish
 from chartlake.sources.stores import PARQUET, Dataset
 
@@ -229,32 +228,14 @@ class BucketedTable(MergedTable):
         spark, key = rows.sparkSession, self.keys[0]
         needed = ceil(sum(segment.rows for segment in folded) / ROWS_PER_BUCKET)
         n_buckets = kept[0].buckets if kept else max(needed, spark.sparkContext.defaultParallelism)
-        dealt = rows.repartition(n_buckets, key)
-        with self._new_segment(dealt, n_buckets) as (counted, folder), _passing_table(spark) as name:
-            counted.write.bucketBy(n_buckets, key).sortBy(key).saveAsTable(name, PARQUET, path=folder.location)
+        with self._new_segment(rows.repartition(n_buckets, key), n_buckets) as (counted, folder):
+            write_buckets(counted, folder, key, n_buckets)
         return folder
 
     def _scan(self, segments: Sequence[Segment]) -> DataFrame:
-        spark, numbers = self.root.spark, ",".join(segment.folder.name.partition("-")[0] for segment in segments)
-        columns = StructType.fromJson(segments[0].schema).toNullable().toDDL()
-        location = sql_text(f"{as_pattern(self.folder.location)}/{{{numbers}}}-*")
-        with _passing_table(spark) as name:
-            buckets = f"CLUSTERED BY ({quoted(self.keys[0])}) INTO {segments[0].buckets} BUCKETS"
-            spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {buckets} LOCATION {location}")
-            return spark.table(name)
-
-
-@contextmanager
-def _passing_table(spark: SparkSession) -> Iterator[str]:
-    """A new name for an external table, which is dropped again without touching its files.
-
-    Spark knows of buckets only through its catalog. A scan that has been planned no longer needs the entry.
-    """
-    name = f"chartlake_{uuid.uuid4().hex}"
-    try:
-        yield name
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        numbers = ",".join(segment.folder.name.partition("-")[0] for segment in segments)
+        pattern, schema = f"{self.folder.location}/{{{numbers}}}-*", StructType.fromJson(segments[0].schema)
+        return scan_buckets(self.root.spark, pattern, schema, self.keys[0], segments[0].buckets)
 
 
 def _covering(names: list[str]) -> list[str]:

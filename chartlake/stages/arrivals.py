@@ -9,13 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chartlake.operators.columns import empty_table
+from chartlake.operators.columns import empty_table, union_evolving
 from chartlake.operators.joins import with_keys
 from chartlake.operators.partitions import spread
 from chartlake.operators.versions import net_of
 from chartlake.sources.lake import Lake
 from chartlake.sources.scratch import cached, materialize, materialize_counting, scratch_scope
 from chartlake.sources.tables import IndexedTable
+from chartlake.stages.retention import free_state
 from chartlake.stages.routing import is_routed, route_files, routing_log
 
 FILES = "file_key string, content string"
@@ -28,9 +29,26 @@ def waiting_arrivals(lake: Lake) -> IndexedTable:
     return IndexedTable(lake.root, "state/waiting_arrivals", ["file_key"], net_of("balance"))
 
 
+def as_arrivals(notices: DataFrame, files: DataFrame) -> DataFrame:
+    """A row of `file_key` and `content` for each file, and one without content for each key that a notice names."""
+    keys = notices.select(F.explode("records.object_key").alias("file_key")).dropna()
+    return union_evolving([files.select("file_key", "content"), keys])
+
+
+def backlog(lake: Lake) -> DataFrame:
+    """One row: the files and records routed so far, the files without a notice, and the keys without a file."""
+    waiting = waiting_arrivals(lake).read() or empty_table(lake.spark, _WAITING)
+    return union_evolving([routing_log(lake), waiting]).agg(
+        F.count("status").alias("routed_files"),
+        F.zeroifnull(F.sum("total_rows")).alias("routed_rows"),
+        F.count("held_in").alias("waiting_files"),
+        (F.count("balance") - F.count("held_in")).alias("waiting_notices"),
+    )
+
+
 @scratch_scope()
 def route_arrivals(arrivals: DataFrame, lake: Lake, batch: str) -> None:
-    """Route the files that are complete with these arrivals: rows of a `file_key`, with `content` unless a notice.
+    """Route the files that have now both landed and been announced, given the new rows of `as_arrivals`.
 
     No file is routed twice, however often it is announced, and a batch may be repeated after a stop.
     """
@@ -66,6 +84,7 @@ def route_arrivals(arrivals: DataFrame, lake: Lake, batch: str) -> None:
             holders = [name for (name,) in released.select("held_in").distinct().collect()]
             due = due.unionByName(with_keys(held.read(*holders), released, "file_key"))
         route_files(due, lake, batch)
+    free_state(waiting)
 
 
 def _unrouted_keys(arrivals: DataFrame, lake: Lake) -> DataFrame:

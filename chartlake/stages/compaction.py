@@ -12,16 +12,17 @@ from chartlake.stages.silver import silver_stores
 logger = logging.getLogger(__name__)
 
 
-def compact_silver(lake: Lake, target_bytes: int = TARGET_FILE_BYTES) -> dict[str, Compaction]:
+def compact_silver(lake: Lake, target_bytes: int = TARGET_FILE_BYTES, purge: bool = False) -> dict[str, Compaction]:
     """Compact both branches of every entity, with their deletes and receipts; report the files of each by its path.
 
     Loads may go on meanwhile, and a stopped or repeated compaction does no harm. It must not run at
     the same time as a removal of uploads, which names rows by their file. `expire` frees the old files.
+    With `purge`, large batches are rewritten too if they hold removed rows, so that no file in use has any.
     """
     branches = [store for entity in ENTITIES for store in silver_stores(lake, entity).values()]
     beside = [*(branch.deletes for branch in branches), *(receipts(lake, entity) for entity in ENTITIES)]
     stores = {store.path: store for store in (*branches, *beside) if store.folder.exists()}
-    reports = dict(zip(stores, in_parallel(lake.spark, lambda store: store.compact(target_bytes), stores.values())))
+    reports = dict(zip(stores, in_parallel(lake.spark, lambda path: stores[path].compact(target_bytes, purge), stores)))
     for path, report in reports.items():
         logger.info("%s: merged %d batches, from %d files to %d", path, *report)
     return reports

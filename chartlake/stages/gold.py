@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.entities import ENTITIES
+from chartlake.functions.tiers import risk_tier
 from chartlake.operators.columns import empty_table, union_evolving
 from chartlake.operators.joins import lookup
 from chartlake.operators.summary import (
@@ -23,7 +24,9 @@ from chartlake.operators.summary import (
 from chartlake.operators.versions import latest
 from chartlake.session import together
 from chartlake.sources.lake import Lake
+from chartlake.sources.scans import text_schema
 from chartlake.sources.scratch import materialize, scratch_scope
+from chartlake.sources.stores import BatchStore
 from chartlake.sources.tables import BucketedTable
 from chartlake.stages.silver import load_silver, silver_rows, silver_stores
 from chartlake.stages.standings import Standings
@@ -59,16 +62,66 @@ def silver_version(lake: Lake) -> str:
     return hashlib.sha256(batches.encode()).hexdigest()[:16]
 
 
-def refresh_gold(
-    lake: Lake, load: str, patients: DataFrame, observations: DataFrame, encounters: DataFrame
-) -> DataFrame:
-    """Merge new Silver rows into `patient_360_live` and its tier counts, and return it. A load name is applied once.
+@scratch_scope()
+def merge_into_gold(
+    lake: Lake,
+    load: str,
+    patients: DataFrame,
+    observations: DataFrame,
+    encounters: DataFrame,
+    anew: DataFrame | None = None,
+) -> None:
+    """Merge new Silver rows into `patient_360_live` and its tier counts, once per load name.
 
     Beside Gold lie the additive figures of every key, listed or not. Old observations and
     encounters are never read again, and they count for a patient who is listed only later. Only the
     buckets of the load's keys are read, and only new rows and those with new figures are written.
+    With `anew`, the given rows take the place of all that Gold has for those `patient` keys.
     """
-    _merge(lake, load, patients, observations, encounters)
+    gold, standings, replacing = live_gold_table(lake), gold_standings(lake), anew is not None
+    if gold.has(load):
+        return
+    number = F.lit(len(gold.loads()) + 1)
+    row_counts = patients.groupBy(_key("patient").alias("patient")).agg(F.count("*").alias("patient_rows"))
+    figures = union_evolving([patient_figures(observations, encounters), row_counts, *([anew] if replacing else [])])
+    changes, listed = together(
+        lake.spark,
+        lambda: standings.changes(load, add_figures(figures), replacing),
+        lambda: materialize(gold_identity(patients).withColumn("row_number", F.monotonically_increasing_id())),
+    )
+
+    rows = listed.withColumns({"inserted_in": number, "is_deleted": F.lit(False)})
+    has_news = F.expr("total_observations + total_encounters > old.total_observations + old.total_encounters")
+    touched = changes.where((F.col("old.patient_rows") > 0) & (has_news | replacing))
+    slices = F.explode(F.sequence(F.lit(0), F.floor((F.col("old.patient_rows") - 1) / ROWS_PER_SLOT)))
+    slots = touched.withColumn("slice", slices).select(F.xxhash64("patient", "slice").alias("slot"))
+    if (stored := gold.read_matching(slots)) is not None:
+        present = stored.where(~F.col("is_deleted")).select(*_ROW_KEY, *GOLD_NAMES.values())
+        rows = union_evolving([rows, present.withColumn("is_deleted", F.lit(replacing))])
+
+    # A key's new rows are scattered over the places after its earlier ones.
+    earlier = F.lit(0) if replacing else F.zeroifnull("old.patient_rows")
+    place = earlier + F.pmod(F.xxhash64("row_number"), F.greatest(F.col("patient_rows") - earlier, F.lit(1)))
+    slot = F.xxhash64("patient", F.floor(place / ROWS_PER_SLOT))
+    current = lookup(rows.withColumn("patient", _key("patient_id")), changes, "patient", "inner").withColumns(
+        {
+            "slot": slot if stored is None else F.coalesce("slot", slot),
+            "avg_vital_value": mean_vital(),
+            "updated_in": number,
+        }
+    )
+    if replacing:
+        previous = changes.select("patient", "old.*").select("patient", risk_tier(mean_vital()))
+        corrections(lake).append(previous.toDF(*corrections(lake).schema.names), load)
+    standings.commit(load, changes)
+    gold.add(fill_metric_defaults(current.select(*_ROW_KEY, "updated_in", "is_deleted", *GOLD_COLUMNS)), load)
+
+
+def refresh_gold(
+    lake: Lake, load: str, patients: DataFrame, observations: DataFrame, encounters: DataFrame
+) -> DataFrame:
+    """`merge_into_gold`, and return the `live_gold` that results."""
+    merge_into_gold(lake, load, patients, observations, encounters)
     return live_gold(lake)
 
 
@@ -83,7 +136,13 @@ def correct_gold(lake: Lake, load: str, patients: DataFrame) -> None:
     if applied and load not in applied:
         keys = materialize(patients.select(_key("patient").alias("key")).distinct())
         silver = (silver_rows(lake, entity, *applied).withColumn("key", _key("patient")) for entity in ENTITIES)
-        _merge(lake, load, *(lookup(rows, keys, "key", "left_semi") for rows in silver), anew=keys.toDF("patient"))
+        remaining = (lookup(rows, keys, "key", "left_semi") for rows in silver)
+        merge_into_gold(lake, load, *remaining, anew=keys.toDF("patient"))
+
+
+def corrections(lake: Lake) -> BatchStore:
+    """Under the name of each correcting load: its keys, as `patient_id`, with their `previous_category`."""
+    return lake.store("logs/corrections", schema=text_schema(["patient_id", "previous_category"]))
 
 
 def live_gold_table(lake: Lake) -> BucketedTable:
@@ -109,49 +168,3 @@ def live_gold(lake: Lake) -> DataFrame:
 def _key(patient: str) -> Column:
     """Patients rows without a key are counted under the empty one, which no Silver cell can hold."""
     return F.coalesce(patient, F.lit(""))
-
-
-@scratch_scope()
-def _merge(
-    lake: Lake,
-    load: str,
-    patients: DataFrame,
-    observations: DataFrame,
-    encounters: DataFrame,
-    anew: DataFrame | None = None,
-) -> None:
-    """Add the rows to live Gold or, for the keys of `anew`, put them in the place of all that it has."""
-    gold, standings, replacing = live_gold_table(lake), gold_standings(lake), anew is not None
-    if gold.has(load):
-        return
-    number = F.lit(len(gold.loads()) + 1)
-    row_counts = patients.groupBy(_key("patient").alias("patient")).agg(F.count("*").alias("patient_rows"))
-    figures = union_evolving([patient_figures(observations, encounters), row_counts, *([anew] if replacing else [])])
-    changes, listed = together(
-        lake.spark,
-        lambda: standings.changes(load, add_figures(figures), replacing),
-        lambda: materialize(gold_identity(patients).withColumn("row_number", F.monotonically_increasing_id())),
-    )
-
-    rows = listed.withColumns({"inserted_in": number, "is_deleted": F.lit(False)})
-    has_news = F.expr("total_observations + total_encounters > old.total_observations + old.total_encounters")
-    touched = changes.where((F.col("old.patient_rows") > 0) & (has_news | replacing))
-    slices = F.explode(F.sequence(F.lit(0), F.floor((F.col("old.patient_rows") - 1) / ROWS_PER_SLOT)))
-    slots = touched.withColumn("slice", slices).select(F.xxhash64("patient", "slice").alias("slot"))
-    if (stored := gold.read_matching(slots)) is not None:
-        present = stored.where(~F.col("is_deleted")).select(*_ROW_KEY, *GOLD_NAMES.values())
-        rows = union_evolving([rows, present.withColumn("is_deleted", F.lit(replacing))])
-
-    # A key's new rows are scattered over the places after its earlier ones.
-    earlier = F.lit(0) if replacing else F.zeroifnull("old.patient_rows")
-    place = earlier + F.pmod(F.xxhash64("row_number"), F.greatest(F.col("patient_rows") - earlier, F.lit(1)))
-    slot = F.xxhash64("patient", F.floor(place / ROWS_PER_SLOT))
-    current = lookup(rows.withColumn("patient", _key("patient_id")), changes, "patient", "inner").withColumns(
-        {
-            "slot": slot if stored is None else F.coalesce("slot", slot),
-            "avg_vital_value": mean_vital(),
-            "updated_in": number,
-        }
-    )
-    standings.commit(load, changes)
-    gold.add(fill_metric_defaults(current.select(*_ROW_KEY, "updated_in", "is_deleted", *GOLD_COLUMNS)), load)

@@ -60,4 +60,4 @@ def _delete_recovered(lake: Lake, entity: str, uploads: DataFrame, batches: list
     equal = materialize(lookup(stored, materialize(copies), [BATCH, "digest"], "inner"))
     ranked = OrderedGroups.of(equal, [BATCH, "digest"], [FILE, ROW]).annotate(earlier=before(F.sum, F.lit(1)))
     chosen = ranked.rows.where(F.zeroifnull("earlier") < F.col("count"))
-    recovered.deletes.append(chosen.select("patient", F.col(FILE).alias("file"), F.col(ROW).alias("row_index")), name)
+    recovered.deletes.append(chosen.select(BATCH, "patient", FILE, ROW).toDF(*recovered.deletes.schema.names), name)

@@ -15,7 +15,7 @@ from chartlake.operators.summary import value_figures
 from chartlake.operators.versions import latest
 from chartlake.sources.lake import Lake
 from chartlake.sources.scratch import materialize_counting
-from chartlake.sources.stores import BATCH, PARQUET, BatchStore
+from chartlake.sources.stores import PARQUET, BatchStore
 from chartlake.sources.tables import BucketedTable
 from chartlake.stages.retention import free_state
 from chartlake.streaming.runner import MAX_ROWS_PER_STEP, advance, in_landing_order, start_stream
@@ -23,7 +23,7 @@ from chartlake.streaming.runner import MAX_ROWS_PER_STEP, advance, in_landing_or
 _ALERTS = (
     "patient string, landed_at timestamp_ntz, from_tier string, to_tier string, avg_vital_value double, readings bigint"
 )
-_SUPERSEDED = "raised_in string, raised_for string, raised_at timestamp_ntz"
+_SUPERSEDED = "batch string, raised_for string, raised_at timestamp_ntz"
 _LAST_STEPS = (
     "patient string, landed_at timestamp_ntz, from_tier string, to_tier string, total double, readings bigint, "
     "judged_in string"
@@ -33,7 +33,7 @@ _LAST_STEPS = (
 def alert_store(lake: Lake) -> BatchStore:
     """Where `alert_on_tier_change` appends. An alert that later rows of its landing supersede is deleted from it."""
     superseded = lake.store("deletes/tier_changes", schema=StructType.fromDDL(_SUPERSEDED))
-    by_alert = f"{BATCH} = raised_in AND patient = raised_for AND landed_at = raised_at"
+    by_alert = "patient = raised_for AND landed_at = raised_at"
     return BatchStore(lake.root, "alerts/tier_changes", PARQUET, StructType.fromDDL(_ALERTS), superseded, by_alert)
 
 

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chartlake.entities import ENTITIES
-from chartlake.operators.columns import union_evolving
 from chartlake.operators.partitions import spread
 from chartlake.session import in_parallel
 from chartlake.sources.lake import Lake
 from chartlake.sources.scans import file_stream
-from chartlake.stages.arrivals import FILES, route_arrivals
+from chartlake.stages.arrivals import FILES, as_arrivals, route_arrivals
 from chartlake.stages.recovery import recover_batches
 from chartlake.stages.routing import route_files
 from chartlake.stages.uploads import route_uploads
@@ -71,8 +70,7 @@ def route_announced(
         route_arrivals(rows, lake, batch)
         then(batch)
 
-    keys = notices.select(F.explode("records.object_key").alias("file_key")).dropna()
-    return start_stream(union_evolving([files.select("file_key", "content"), keys]), lake, "notices", process, every)
+    return start_stream(as_arrivals(notices, files), lake, "notices", process, every)
 
 
 def drain_quarantine(lake: Lake, entities: Sequence[str] = ENTITIES, every: str | None = None) -> StreamingQuery:

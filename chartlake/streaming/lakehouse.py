@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from chartlake.entities import ENTITIES
 from chartlake.sources.lake import Lake
 from chartlake.stages.compaction import compact_silver
-from chartlake.stages.gold import live_gold_table, refresh_gold
+from chartlake.stages.gold import live_gold_table, merge_into_gold
 from chartlake.stages.recovery import recover_quarantine
 from chartlake.stages.silver import silver_rows
 from chartlake.streaming.files import route_announced
@@ -22,7 +22,7 @@ def run_continuously(
 
     def carry_on(batch: str) -> None:
         recover_quarantine(lake)
-        refresh_gold(lake, batch, *(silver_rows(lake, entity, batch) for entity in ENTITIES))
+        merge_into_gold(lake, batch, *(silver_rows(lake, entity, batch) for entity in ENTITIES))
         if len(live_gold_table(lake).loads()) % compact_after == 0:
             compact_silver(lake)
 

@@ -19,7 +19,7 @@ from chartlake.operators.summary import GOLD_NAMES, observation_stats
 from chartlake.sources.lake import Lake
 from chartlake.sources.scratch import cached, scratch_scope
 from chartlake.sources.tables import SnapshotTable
-from chartlake.stages.gold import refresh_gold
+from chartlake.stages.gold import merge_into_gold
 from chartlake.stages.standings import Standings
 from chartlake.streaming.runner import start_stream
 
@@ -40,7 +40,7 @@ def maintain_gold(
 
     def refresh(rows: DataFrame, batch: str) -> None:
         with cached(rows):
-            refresh_gold(lake, batch, *(rows.where(F.col("entity") == entity) for entity in ENTITIES))
+            merge_into_gold(lake, batch, *(rows.where(F.col("entity") == entity) for entity in ENTITIES))
 
     return start_stream(union_labelled(feeds), lake, "gold", refresh, every)
 

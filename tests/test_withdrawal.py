@@ -7,7 +7,7 @@ import pytest
 from chartlake.entities import ENTITIES
 from chartlake.operators.reports import count_by_tier
 from chartlake.operators.summary import GOLD_COLUMNS
-from chartlake.plans.gold.upkeep import withdraw_uploads
+from chartlake.plans.gold.withdrawals import withdraw_uploads
 from chartlake.sources.stores import BatchStore
 from chartlake.stages.compaction import compact_silver
 from chartlake.stages.gold import gold_standings, live_gold, rebuild_gold, refresh_gold
@@ -16,7 +16,7 @@ from chartlake.stages.retention import expire
 from chartlake.stages.routing import route_files
 from chartlake.stages.silver import silver_rows
 from chartlake.stages.withdrawal import withdraw, withdrawal_log
-from tests.support import assert_matches_spec, data_files, query, rows_of, run_through_crashes, table_of
+from tests.support import assert_matches_spec, data_files, final_plan, query, rows_of, run_through_crashes, table_of
 
 # Each trial upload has a clean and a quarantined row in common with the good one.
 UPLOADS = {
@@ -92,6 +92,23 @@ def test_rows_are_found_after_compaction_and_expiry_and_while_they_wait(spark, l
     assert withdrawal_log(lake).where("waiting_rows = 1").first().file_key == "three_patients"
 
 
+def test_a_purge_rewrites_even_large_batches_and_spares_readers_the_deletes(spark, lake):
+    text = "patient,city\n{0},\n{0},X\n"
+    load(lake, "one", {"a_patients": text.format("gone"), "b_patients": text.format("kept")})
+    load(lake, "two", {"c_patients": text.format("other")})
+    withdraw(lake, listed(spark, "a_patients"), "trial")
+    assert not any(report.batches for report in compact_silver(lake, target_bytes=50).values())
+    assert "LeftAnti" in final_plan(silver_rows(lake, "patients"))
+
+    compact_silver(lake, target_bytes=50, purge=True)
+    expire(lake)
+    assert patients_in(lake) == ["kept", "kept", "other", "other"]
+    assert "LeftAnti" not in final_plan(silver_rows(lake, "patients"))
+    silver = Path(lake.root.path, "silver")
+    assert {path.parts[2] for path in data_files(silver)} == {"_merged", "two"}
+    assert not any(b"gone" in (silver / path).read_bytes() for path in data_files(silver))
+
+
 def test_a_recovery_that_stopped_after_its_receipts_is_finished_first(spark, lake, monkeypatch):
     commit = BatchStore.commit
 
