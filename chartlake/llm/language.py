@@ -114,7 +114,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred` and its probability `score`, judged on the whole text and nothing else.
 
     A null text, a text without a letter, and any text under a model that saw no labels get `und`
-    and 0. Ties go to the language that sorts first. An empty table gives no rows.
+    and 0. Ties go to the language that sorts first. Repeated rows get the same result, a text of any
+    length is read whole, and an empty table gives no rows.
     """
     predict = model_function(docs.sparkSession, model, "lang_pred string, score double")
     return with_fields(docs, predict(F.col("text")), "lang_pred", "score")

@@ -88,7 +88,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add `score`, the similarity-weighted share of good documents among the whole text's nearest neighbours.
 
     A text that resembles nothing, such as a null or empty one, gets the share of good labels, and
-    every text gets 0.5 under a model that saw no labels. An empty table gives no rows.
+    every text gets 0.5 under a model that saw no labels. All neighbours that tie for the last place
+    vote. Repeated rows score alike, a text of any length is read whole, and an empty table gives no rows.
     """
     return docs.withColumn("score", model_function(docs.sparkSession, model, "double")(F.col("text")))
 

@@ -54,8 +54,8 @@ def near_duplicate_groups(
     """For every row: `doc_id`, `fingerprint`, and `component_id`, the smallest id that a chain of links reaches.
 
     Fingerprints link if they differ in at most `max_distance` bits; the search is exact. Texts
-    without words link like any other. Repeated rows each get a row, a null id is the smallest only
-    where there is no other, and an empty table gives no rows.
+    without words link like any other, and a text of any length is fingerprinted whole. Repeated rows
+    each get a row, a null id is the smallest only where there is no other, and an empty table gives no rows.
     """
     prints = _fingerprinted(docs, shingle_words)
     members = _group_members(prints, max_distance, shard_size)
