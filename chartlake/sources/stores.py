@@ -140,7 +140,7 @@ class BatchStore(Dataset):
 
     def read(self, *batches: str) -> DataFrame | None:
         """The named batches, by default all, united by column name; None if there are none."""
-        if not self._merges() and not self._pending_deletes():
+        if not self._merges() and not self._pending_deletes([]):
             return self._scan([self.folder / batch for batch in batches or self.folder.names()])
         rows = self.located(*batches)
         return None if rows is None else rows.drop(BATCH, FILE, ROW)
@@ -158,11 +158,11 @@ class BatchStore(Dataset):
     def located(self, *batches: str) -> DataFrame | None:
         """Like `read`, with each row's `_batch`, `_file` and `_row`. CSV batches need the store to have a schema."""
         merges = self._merges()
-        wanted = set(batches or self.folder.names())
+        wanted, pending = set(batches or self.folder.names()), self._pending_deletes(merges)
         loose = sorted(wanted.difference(*(merge.batches for merge in merges)))
         if batches:
             merges = [merge for merge in merges if merge.batches & wanted]
-        rows = self._located(loose, merges)
+        rows = self._located(loose, merges, pending)
         has_others = batches and any(merge.batches - wanted for merge in merges)
         return rows.where(F.col(BATCH).isin(*batches)) if has_others else rows
 
@@ -178,7 +178,8 @@ class BatchStore(Dataset):
         One rename brings in the new files with the index of the names that they cover. The old files
         stay until they expire, so neither a reader, nor a writer of further batches, nor a stop is affected.
         """
-        merges, pending = self._merges(), self._pending_deletes()
+        merges = self._merges()
+        pending = self._pending_deletes(merges)
         loose = sorted(set(self.folder.names()).difference(*(merge.batches for merge in merges)))
         holding = {self.folder / batch: {batch} for batch in loose} | {merge.folder: merge.batches for merge in merges}
         listed = in_parallel(self.root.spark, lambda folder: [size for _, size in folder.data_files()], holding)
@@ -198,7 +199,7 @@ class BatchStore(Dataset):
 
         n_bytes = _SIZE_AS_PARQUET[self.file_format] * sum(sum(sizes[self.folder / batch]) for batch in loose)
         n_bytes += sum(sum(sizes[merge.folder]) for merge in merges)
-        staged = self.write_staged(self._located(loose, merges).coalesce(max(1, ceil(n_bytes / target_bytes))))
+        staged = self.write_staged(self._located(loose, merges, pending).coalesce(max(1, ceil(n_bytes / target_bytes))))
         index = {
             "batches": sorted(set(loose).union(*(merge.batches for merge in merges))),
             "replaces": sorted(name for merge in merges for name in (merge.folder.name, *merge.replaces)),
@@ -225,9 +226,9 @@ class BatchStore(Dataset):
                 merges.append(Merge(self.folder / _MERGES / name, **{key: set(names) for key, names in index.items()}))
         return merges
 
-    def _pending_deletes(self) -> list[str]:
+    def _pending_deletes(self, merges: Sequence[Merge]) -> list[str]:
         batches = [] if self.deletes is None else self.deletes.batches()
-        return batches and sorted(set(batches).difference(*(merge.settled for merge in self._merges())))
+        return sorted(set(batches).difference(*(merge.settled for merge in merges)))
 
     def _scan(self, folders: Sequence[Folder]) -> DataFrame | None:
         paths = [folder.path for folder in folders]
@@ -235,14 +236,14 @@ class BatchStore(Dataset):
             return scan_known(self.root.spark, paths, self.file_format, self.schema)
         return (scan_csv if self.file_format == CSV else scan_parquet)(self.root.spark, *paths)
 
-    def _located(self, loose: Sequence[str], merges: Sequence[Merge]) -> DataFrame | None:
+    def _located(self, loose: Sequence[str], merges: Sequence[Merge], pending: Sequence[str]) -> DataFrame | None:
         scans = [self._placed([self.folder / batch for batch in loose])] if loose else []
         if merges:
             merged = replace(self, file_format=PARQUET, schema=self.schema and self.schema[:].add(BATCH, "string"))
             scans.append(merged._placed([merge.folder for merge in merges]))
         if not scans:
             return None
-        if not (pending := self._pending_deletes()):
+        if not pending:
             return union_evolving(scans)
         is_deleted = F.expr(f"{BATCH} = batch AND {self.deleted_when}")
         return union_evolving(scans).join(self.deletes.read(*pending), is_deleted, "left_anti")

@@ -2,6 +2,7 @@
 
 import hashlib
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +41,10 @@ ROWS_PER_SLOT = 100_000
 _ROW_KEY = ("slot", "inserted_in", "row_number")
 
 
+class UnfinishedLoad(RuntimeError):
+    """Another load of live Gold was stopped halfway, and has to be run again first."""
+
+
 def rebuild_gold(lake: Lake, allow_empty: bool = False) -> DataFrame:
     """Replace `patient_360_summary` from stored Silver and return it.
 
@@ -81,6 +86,7 @@ def merge_into_gold(
     gold, standings, replacing = live_gold_table(lake), gold_standings(lake), anew is not None
     if gold.has(load):
         return
+    require_finished_loads(lake, besides=load)
     number = F.lit(len(gold.loads()) + 1)
     row_counts = patients.groupBy(_key("patient").alias("patient")).agg(F.count("*").alias("patient_rows"))
     figures = union_evolving([patient_figures(observations, encounters), row_counts, *([anew] if replacing else [])])
@@ -125,16 +131,26 @@ def refresh_gold(
     return live_gold(lake)
 
 
+def require_finished_loads(lake: Lake, besides: str) -> None:
+    """Raise `UnfinishedLoad` if another load has moved the figures or the tier counts but not yet Gold's rows."""
+    standings = gold_standings(lake)
+    begun = {*standings.figures.loads()[-1:], *standings.tier_counts.loads()[-1:]}
+    if unfinished := begun - {besides, *live_gold_table(lake).loads()}:
+        raise UnfinishedLoad(f"run the load {min(unfinished)} again before {besides}")
+
+
 @scratch_scope()
-def correct_gold(lake: Lake, load: str, patients: DataFrame) -> None:
-    """Make the live Gold rows of some `patient` keys anew from Silver, and move the tier counts along.
+def correct_gold(lake: Lake, load: str, lost: DataFrame) -> None:
+    """Make anew from Silver the live Gold rows of each `patient` who has lost rows of a `batch`, and move the tiers.
 
     The figures are summed again, because subtracting from a rounded sum would not undo an addition.
-    Silver batches count if Gold has had a load of their name. Without a live Gold there is nothing to do.
+    So Gold must have been fed from stored Silver, each batch as a load of its name. Batches that it
+    has not had yet do not count, and without a live Gold there is nothing to do.
     """
     applied = live_gold_table(lake).loads()
     if applied and load not in applied:
-        keys = materialize(patients.select(_key("patient").alias("key")).distinct())
+        in_gold = lost.join(lake.spark.createDataFrame(pa.table({"batch": applied})), "batch", "left_semi")
+        keys = materialize(in_gold.select(_key("patient").alias("key")).distinct())
         silver = (silver_rows(lake, entity, *applied).withColumn("key", _key("patient")) for entity in ENTITIES)
         remaining = (lookup(rows, keys, "key", "left_semi") for rows in silver)
         merge_into_gold(lake, load, *remaining, anew=keys.toDF("patient"))
@@ -146,12 +162,12 @@ def corrections(lake: Lake) -> BatchStore:
 
 
 def live_gold_table(lake: Lake) -> BucketedTable:
-    """Where `refresh_gold` keeps Gold's rows."""
+    """Where `merge_into_gold` keeps Gold's rows."""
     return BucketedTable(lake.root, f"gold/{LIVE_SUMMARY_TABLE}", _ROW_KEY, latest(_ROW_KEY, by="updated_in"))
 
 
 def gold_standings(lake: Lake) -> Standings:
-    """Where `refresh_gold` keeps every key's figures and the patients per tier."""
+    """Where `merge_into_gold` keeps every key's figures and the patients per tier."""
     return Standings.open(lake, "patient_figures", f"{LIVE_SUMMARY_TABLE}_tiers")
 
 

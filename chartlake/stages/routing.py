@@ -82,7 +82,8 @@ def route_files(files: DataFrame, lake: Lake, batch: str) -> None:
 
     folders = {path.split("/")[-2] for path in records.inputFiles()}
     in_parallel(lake.spark, write, [entity for entity in (*ENTITIES, OTHER) if f"entity={entity}" in folders])
-    _log(lake).add(_outcomes(routing_counts(records, F.col("is_bad"), ["file_key", "entity", "problem"])), batch)
+    counts = routing_counts(records, F.col("is_bad"), ["file_key", "entity", "problem"])
+    routing_table(lake).add(_outcomes(counts), batch)
 
 
 def route_landed_batches(lake: Lake) -> None:
@@ -93,7 +94,7 @@ def route_landed_batches(lake: Lake) -> None:
         if (rows := bronze.read(batch)) is not None:
             _route_and_log(rows, lake, entity_named_in(batch), batch)
 
-    in_parallel(lake.spark, route, sorted(set(bronze.batches()) - set(_log(lake).loads())))
+    in_parallel(lake.spark, route, sorted(set(bronze.batches()) - set(routing_table(lake).loads())))
 
 
 def route_landed_payloads(lake: Lake) -> None:
@@ -111,8 +112,13 @@ def route_landed_payloads(lake: Lake) -> None:
     in_parallel(lake.spark, route, bronze.batches())
 
 
+def routing_table(lake: Lake) -> IndexedTable:
+    """Where the `routing_log` is kept. A lookup skips a segment at next to no cost, so they fold eight at a time."""
+    return IndexedTable(lake.root, "logs/routing", ["file_key"], fold_at=7)
+
+
 def is_routed(lake: Lake, batch: str) -> bool:
-    return _log(lake).has(batch)
+    return routing_table(lake).has(batch)
 
 
 def routing_log(lake: Lake, of: DataFrame | None = None) -> DataFrame:
@@ -120,7 +126,8 @@ def routing_log(lake: Lake, of: DataFrame | None = None) -> DataFrame:
 
     With `of`, only the files that its `file_key` names are looked up, which reads little else.
     """
-    return (_log(lake).read() if of is None else _log(lake).read_matching(of)) or empty_table(lake.spark, _LOG_SCHEMA)
+    table = routing_table(lake)
+    return (table.read() if of is None else table.read_matching(of)) or empty_table(lake.spark, _LOG_SCHEMA)
 
 
 def unusable_files(lake: Lake) -> DataFrame:
@@ -143,11 +150,6 @@ def stored_rows_per_file(lake: Lake, side: str) -> DataFrame:
     return stored.groupBy("entity", stored_source_file().alias("file_key")).agg(F.count("*").alias("rows"))
 
 
-def _log(lake: Lake) -> IndexedTable:
-    """A lookup passes over a segment at next to no cost, so they are folded only eight at a time."""
-    return IndexedTable(lake.root, "logs/routing", ["file_key"], fold_at=7)
-
-
 def _flagged(rows: DataFrame, entity: str, is_bad: Column | None = None) -> DataFrame:
     rows = with_missing_as_null(rows)
     lacks_a_cell = has_null(rows, [name for name in rows.columns if name != SOURCE_FILE])
@@ -158,7 +160,7 @@ def _route_and_log(rows: DataFrame, lake: Lake, entity: str, batch: str) -> None
     """Route a landed table, and log it like a file that is named after its batch."""
     counts = route_and_count(rows.withColumn(SOURCE_FILE, F.lit(batch)), lake, entity, batch)
     labels = {"file_key": F.lit(batch), "entity": F.lit(entity), "problem": F.lit(None).cast("string")}
-    _log(lake).add(_outcomes(counts.withColumns(labels)), batch)
+    routing_table(lake).add(_outcomes(counts.withColumns(labels)), batch)
 
 
 def _write_sides(rows: DataFrame, lake: Lake, entity: str, batch: str) -> bool:

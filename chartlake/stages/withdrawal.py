@@ -14,7 +14,7 @@ from chartlake.operators.routing import QUARANTINE, SILVER
 from chartlake.sources.lake import UPLOAD, Lake
 from chartlake.sources.scratch import materialize, scratch_scope
 from chartlake.sources.stores import BATCH
-from chartlake.stages.gold import correct_gold
+from chartlake.stages.gold import correct_gold, require_finished_loads
 from chartlake.stages.recovery import finish_begun_recoveries, recovery_log, retire_recovered
 from chartlake.stages.removal import remove_uploads
 
@@ -35,6 +35,7 @@ def withdraw(lake: Lake, uploads: DataFrame, name: str) -> str:
     A Gold table that is rebuilt as a whole follows at its next rebuild.
     """
     load, log = f"withdrawal-{name}", lake.log(_LOG)
+    require_finished_loads(lake, besides=load)
     if not log.has(load):
         finish_begun_recoveries(lake)
         retire_recovered(lake)
@@ -45,7 +46,7 @@ def withdraw(lake: Lake, uploads: DataFrame, name: str) -> str:
 
     positions = (lake.recovered(entity).deletes for entity in ENTITIES)
     lost = [found.where(F.col("side") == SILVER), *(deletes.read(load) for deletes in positions if deletes.has(load))]
-    correct_gold(lake, load, union_evolving(rows.select("patient") for rows in lost))
+    correct_gold(lake, load, union_evolving(rows.select("batch", "patient") for rows in lost))
     return load
 
 

@@ -14,6 +14,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from chartlake.entities import DATA_COLUMNS
@@ -165,6 +166,20 @@ def rows_read(spark: SparkSession, scratch: Path, action: Callable[[], object])
     return sum(event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event)
 
 
+@contextmanager
+def crash_on_reaching(place: str) -> Iterator[None]:
+    """Expect the block to fail when it is about to commit a folder whose path contains `place`."""
+    move = Folder.move_to
+
+    def move_or_crash(folder: Folder, target: Folder) -> None:
+        if place in target.path:
+            raise OSError("made-up crash")
+        move(folder, target)
+
+    with patch.object(Folder, "move_to", move_or_crash), pytest.raises(OSError, match="made-up crash"):
+        yield
+
+
 def run_through_crashes(action: Callable[[], object], commits_per_run: int = 1) -> int:
     """Repeat an action that fails whenever it has committed so many folders, until it ends; return the failures."""
     move, moves_left = Folder.move_to, []

@@ -2,6 +2,7 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from chartlake.operators.joins import MAX_LISTED_KEYS
@@ -10,11 +11,20 @@ from chartlake.operators.summary import GOLD_COLUMNS, add_figures, patient_360
 from chartlake.sources import tables
 from chartlake.sources.feeds import read_feed
 from chartlake.sources.tables import BucketedTable, IndexedTable
-from chartlake.stages import gold, routing
+from chartlake.stages import gold
 from chartlake.stages.arrivals import route_arrivals, waiting_arrivals
 from chartlake.stages.gold import gold_standings, live_gold, live_gold_table, refresh_gold
-from chartlake.stages.routing import route_and_count, routing_log
-from tests.support import final_plan, query, rows_of, rows_read, run_through_crashes, settings, table_of
+from chartlake.stages.routing import route_and_count, routing_log, routing_table
+from tests.support import (
+    crash_on_reaching,
+    final_plan,
+    query,
+    rows_of,
+    rows_read,
+    run_through_crashes,
+    settings,
+    table_of,
+)
 
 FILE = "patient\np\n"
 
@@ -39,7 +49,7 @@ def test_a_notice_reads_as_little_after_a_hundred_batches_as_after_one(spark, la
     arrive(lake, "files", *((key, FILE) for key in keys))
     logged = spark.createDataFrame(routing_log(lake).limit(100).toArrow()).coalesce(1)
     for batch in range(100):
-        routing._log(lake).add(logged.withColumn("file_key", F.concat("file_key", F.lit(batch))), f"old-{batch}")
+        routing_table(lake).add(logged.withColumn("file_key", F.concat("file_key", F.lit(batch))), f"old-{batch}")
 
     assert cost_of_a_notice("50_last_patients") <= young + 5 < 50
     assert routing_log(lake).count() == 12_002 and waiting_arrivals(lake).read().isEmpty()
@@ -104,6 +114,16 @@ def test_tier_counts_equal_a_recount_after_a_crash_at_every_step(spark, lake):
     assert rows_of(live_gold(lake).select(*GOLD_COLUMNS)) == rows_of(patient_360(*everything))
 
 
+def test_no_load_overtakes_one_that_was_stopped_halfway(spark, lake):
+    first, second = silver_of(spark, ["a"], [("a", "30")]), silver_of(spark, values=[("a", "10")])
+    with crash_on_reaching(f"{gold.LIVE_SUMMARY_TABLE}/"):
+        refresh_gold(lake, "first", *first)
+    with pytest.raises(gold.UnfinishedLoad, match="run the load first again"):
+        refresh_gold(lake, "second", *second)
+    refresh_gold(lake, "first", *first)
+    assert refresh_gold(lake, "second", *second).first().avg_vital_value == 20.0
+
+
 def test_the_rows_of_a_hot_key_are_spread_over_buckets_and_all_follow_its_figures(spark, lake, monkeypatch):
     monkeypatch.setattr(gold, "ROWS_PER_SLOT", 100)
     refresh_gold(lake, "first", *silver_of(spark, ["hot"] * 3000))

@@ -2,13 +2,11 @@
 
 from pathlib import Path
 
-import pytest
 from pyspark.sql import functions as F
 
-from chartlake.sources.folders import Folder
 from chartlake.sources.lake import Lake
 from chartlake.stages.crawler import crawl, crawled_files, register_crawled, table_definitions
-from tests.support import data_files, final_plan, rows_of, table_of
+from tests.support import crash_on_reaching, data_files, final_plan, rows_of, table_of
 
 FIRST = [
     ("a_patients", "2023-01-02", "size,code,flag,later\n1,007,TRUE,\n 2 ,+5,false,NA\n"),
@@ -61,12 +59,11 @@ def test_a_second_crawl_parses_only_new_files_and_equals_a_full_one(spark, lake,
         ]
 
 
-def test_the_catalog_gains_partitions_and_can_be_rebuilt_from_storage(spark, lake, monkeypatch):
+def test_the_catalog_gains_partitions_and_can_be_rebuilt_from_storage(spark, lake):
     for database in ("clinics", "rebuilt"):
         spark.sql(f"CREATE DATABASE {database}")
     crawl(landed(spark, *FIRST), lake, "first", "clinics")
-    with monkeypatch.context() as patch, pytest.raises(AttributeError, match="move_to"):
-        patch.delattr(Folder, "move_to")
+    with crash_on_reaching("catalog/crawls/"):
         crawl(landed(spark, *SECOND), lake, "second", "clinics")
     assert spark.table("clinics.patients").count() == 2
     for _ in range(2):

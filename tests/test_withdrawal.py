@@ -2,13 +2,10 @@
 
 from pathlib import Path
 
-import pytest
-
 from chartlake.entities import ENTITIES
 from chartlake.operators.reports import count_by_tier
 from chartlake.operators.summary import GOLD_COLUMNS
 from chartlake.plans.gold.withdrawals import withdraw_uploads
-from chartlake.sources.stores import BatchStore
 from chartlake.stages.compaction import compact_silver
 from chartlake.stages.gold import gold_standings, live_gold, rebuild_gold, refresh_gold
 from chartlake.stages.recovery import recover_quarantine
@@ -16,7 +13,16 @@ from chartlake.stages.retention import expire
 from chartlake.stages.routing import route_files
 from chartlake.stages.silver import silver_rows
 from chartlake.stages.withdrawal import withdraw, withdrawal_log
-from tests.support import assert_matches_spec, data_files, final_plan, query, rows_of, run_through_crashes, table_of
+from tests.support import (
+    assert_matches_spec,
+    crash_on_reaching,
+    data_files,
+    final_plan,
+    query,
+    rows_of,
+    run_through_crashes,
+    table_of,
+)
 
 # Each trial upload has a clean and a quarantined row in common with the good one.
 UPLOADS = {
@@ -109,16 +115,8 @@ def test_a_purge_rewrites_even_large_batches_and_spares_readers_the_deletes(spar
     assert not any(b"gone" in (silver / path).read_bytes() for path in data_files(silver))
 
 
-def test_a_recovery_that_stopped_after_its_receipts_is_finished_first(spark, lake, monkeypatch):
-    commit = BatchStore.commit
-
-    def commit_only_logs(store, staged):
-        if not store.path.startswith("logs/"):
-            raise OSError("made-up crash")
-        commit(store, staged)
-
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
-        patch.setattr(BatchStore, "commit", commit_only_logs)
+def test_a_recovery_that_stopped_after_its_receipts_is_finished_first(spark, lake):
+    with crash_on_reaching("patients/recovered/"):
         load(lake, "one", {"a_patients": "patient,city\np,\n", "b_patients": "patient,city\np,\n"})
     withdraw(lake, listed(spark, "a_patients"), "trial")
     recover_quarantine(lake)
