@@ -18,14 +18,12 @@ CORPUS_SETTINGS = {
 
 def corpus_session(spark: SparkSession) -> SparkSession:
     """A session like the given one, with those `CORPUS_SETTINGS` that it leaves unset; itself if it sets them all."""
-    chosen = spark.conf.getAll
-    if CORPUS_SETTINGS.keys() <= chosen.keys():
+    unset = {name: value for name, value in CORPUS_SETTINGS.items() if spark.conf.get(name, None) is None}
+    if not unset:
         return spark
-    own = spark.newSession()
-    inherited = own.conf.getAll
-    for name, value in (CORPUS_SETTINGS | chosen).items():
-        if inherited.get(name) != value:
-            own.conf.set(name, value)
+    own = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in unset.items():
+        own.conf.set(name, value)
     return own
 
 
