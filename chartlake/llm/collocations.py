@@ -12,7 +12,7 @@ text. So sample, filter size and hashes decide only the cost, never the result.
 """
 
 import logging
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sized
 from math import ceil, floor, sqrt
 from typing import NamedTuple
 
@@ -39,11 +39,12 @@ MAX_FILTER_BYTES = 32 << 20
 _FILTER_BYTES_PER_KEY = 2
 _FILTER_SHIFTS = (1, 7, 13)
 _FILTER_WORD_SHIFT = 19
-_HASHING_BYTES, _SPELLING_BYTES = 1 << 20, 8 << 20
-_KEYS_AT_ONCE = 6 << 20
+_HASHING_BYTES, _SPELLING_BYTES = 1 << 20, 4 << 20
+_KEYS_AT_ONCE, _PHRASES_AT_ONCE = 6 << 20, 1 << 19
 _TEXT_BYTES_PER_BUCKET = 8 << 20
 _BUCKETS_PER_TASK = 4
 _ROWS_PER_RANKING = 1 << 20
+_SPELLED = "lang string, phrase binary, words int, count long"
 
 
 def top_collocations(counts: DataFrame, top: int = 2000, subsumed_percent: int = 100) -> DataFrame:
@@ -124,12 +125,7 @@ def frequent_phrases(
         found = _frequent_keys(texts, counting, min_count, n_bytes)
         frequent = frequent.union(found)
 
-    known = _bloom_filter(frequent, max_filter_bytes)
-    spelled = texts.mapInArrow(
-        lambda batches: _spelled(batches, known, max_words), "lang string, phrase binary, words int, count long"
-    )
-    counts = spelled.groupBy("lang", F.col("phrase").cast("string"), "words").agg(F.sum("count").alias("count"))
-    return stored(counts.where((F.col("count") >= min_count) | (F.col("words") == 0)))
+    return _recounted(texts, _bloom_filter(frequent, max_filter_bytes), max_words, min_count, n_bytes)
 
 
 class _Pass(NamedTuple):
@@ -175,36 +171,52 @@ def _overlapping(words: Words, starts: np.ndarray, usable: np.ndarray) -> np.nda
     return heads[(np.diff(words.pieces) == 0)[starts[heads]]]
 
 
-def _frequent_keys(texts: DataFrame, counting: _Pass, min_count: int, n_bytes: float) -> DataFrame:
-    """The `key` of each phrase that a pass counts `min_count` times. Tallies cross the shuffle as arrays."""
+def _added_by_bucket(
+    texts: DataFrame, n_bytes: float, tally: Callable, tallies: str, add_up: Callable, totals: str
+) -> DataFrame:
+    """One counting pass. Tallies cross the shuffle as an array per bucket of hashes; more text has more buckets."""
     n_buckets = max(1, ceil(n_bytes / _TEXT_BYTES_PER_BUCKET))
+    n_tasks = max(min(n_buckets, texts.sparkSession.sparkContext.defaultParallelism), n_buckets // _BUCKETS_PER_TASK)
+    dealt = texts.mapInArrow(lambda batches: tally(batches, n_buckets), f"bucket long, {tallies}")
+    return stored(dealt.repartition(n_tasks, "bucket").groupBy("bucket").applyInArrow(add_up, totals))
+
 
-    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for batch in regrouped(batches, _HASHING_BYTES):
-            held += counting.keys(batch)
-            if sum(map(len, held)) >= _KEYS_AT_ONCE:
-                yield _tallied(held, n_buckets)
-                held = []
-        if held:
-            yield _tallied(held, n_buckets)
+def _gathered(parts: Iterable[Sized], n_entries: int) -> Iterator[list]:
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        if (size := size + len(part)) >= n_entries:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
+def _bucket_of(keys: np.ndarray, n_buckets: int) -> np.ndarray:
+    return ((keys >> 32) * n_buckets >> 32).view(np.int64)
+
+
+def _frequent_keys(texts: DataFrame, counting: _Pass, min_count: int, n_bytes: float) -> DataFrame:
+    """The `key` of each phrase that a pass counts `min_count` times."""
+
+    def tally(batches: Iterable[pa.RecordBatch], n_buckets: int) -> Iterator[pa.RecordBatch]:
+        keys = (part for batch in regrouped(batches, _HASHING_BYTES) for part in counting.keys(batch))
+        return (_tallied(held, n_buckets) for held in _gathered(keys, _KEYS_AT_ONCE))
 
     def add_up(bucket: pa.Table) -> pa.Table:
         keys, counts = (pc.list_flatten(bucket[name]).to_numpy() for name in ("keys", "counts"))
         distinct, places = np.unique(keys, return_inverse=True)
         return pa.table({"key": distinct[np.bincount(places, counts) >= min_count]})
 
-    tallies = texts.mapInArrow(tally, "bucket long, keys array<long>, counts array<int>")
-    n_tasks = max(min(n_buckets, texts.sparkSession.sparkContext.defaultParallelism), n_buckets // _BUCKETS_PER_TASK)
-    return stored(tallies.repartition(n_tasks, "bucket").groupBy("bucket").applyInArrow(add_up, "key long"))
+    return _added_by_bucket(texts, n_bytes, tally, "keys array<long>, counts array<int>", add_up, "key long")
 
 
 def _tallied(held: list[np.ndarray], n_buckets: int) -> pa.RecordBatch:
     keys, counts = np.unique(np.concatenate(held), return_counts=True)
-    buckets, sizes = np.unique((keys >> 32) * n_buckets >> 32, return_counts=True)
+    buckets, sizes = np.unique(_bucket_of(keys, n_buckets), return_counts=True)
     return pa.record_batch(
         {
-            "bucket": buckets.view(np.int64),
+            "bucket": buckets,
             "keys": list_array(keys.view(np.int64), sizes),
             "counts": list_array(counts.astype(np.int32), sizes),
         }
@@ -231,6 +243,28 @@ def _may_hold(bloom_filter: Broadcast, keys: np.ndarray) -> np.ndarray:
     return found.astype(bool)
 
 
+def _recounted(texts: DataFrame, frequent: Broadcast, max_words: int, min_count: int, n_bytes: int) -> DataFrame:
+    """The phrases that the filter may hold and whose very text occurs `min_count` times, and each language's words."""
+
+    def summed(counts: pa.Table) -> pa.Table:
+        names = counts.drop_columns("count").column_names
+        return counts.group_by(names, use_threads=False).aggregate([("count", "sum")]).rename_columns([*names, "count"])
+
+    def tally(batches: Iterable[pa.RecordBatch], n_buckets: int) -> Iterator[pa.RecordBatch]:
+        for held in _gathered(_spelled(batches, frequent, max_words), _PHRASES_AT_ONCE):
+            for counts in summed(pa.Table.from_batches(held)).sort_by("key").to_batches():
+                buckets, sizes = np.unique(_bucket_of(counts["key"].to_numpy(), n_buckets), return_counts=True)
+                entries = list_array(counts.drop_columns("key").to_struct_array(), sizes)
+                yield pa.record_batch({"bucket": buckets, "entries": entries})
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        totals = summed(pa.Table.from_struct_array(pc.list_flatten(bucket["entries"])))
+        return totals.filter((totals["count"].to_numpy() >= min_count) | (totals["words"].to_numpy() == 0))
+
+    counts = _added_by_bucket(texts, n_bytes, tally, f"entries array<struct<{_SPELLED}>>", add_up, _SPELLED)
+    return counts.withColumn("phrase", F.col("phrase").cast("string"))
+
+
 def _spelled(batches: Iterable[pa.RecordBatch], frequent: Broadcast, max_words: int) -> Iterator[pa.RecordBatch]:
     """Counts by text of the phrases that the filter may hold. Each is known by its prefix's number and last word."""
     for texts in regrouped(batches, _SPELLING_BYTES):
@@ -238,7 +272,7 @@ def _spelled(batches: Iterable[pa.RecordBatch], frequent: Broadcast, max_words:
         by_lang, n_distinct = pc.dictionary_encode(texts["lang"]), len(words.distinct)
         langs, numbers = by_lang.dictionary, by_lang.indices.to_numpy()[words.rows]
         phrases = pa.array([b""] * len(langs), pa.large_binary())
-        yield _counted(langs, phrases, 0, numbers)
+        yield _counted(langs, phrases, 0, numbers, np.uint64(0))
 
         starts, keys = np.arange(len(word_keys)), word_keys
         for length in range(1, max_words + 1):
@@ -249,15 +283,15 @@ def _spelled(batches: Iterable[pa.RecordBatch], frequent: Broadcast, max_words:
             gap = pa.scalar(b" " if length > 1 else b"", pa.large_binary())
             phrases = pc.binary_join_element_wise(phrases.take(prefixes), words.distinct.take(lasts), gap)
             langs, numbers = langs.take(prefixes), numbered.indices.to_numpy()
-            yield _counted(langs, phrases, length, numbers)
+            yield _counted(langs, phrases, length, numbers, keys)
 
             heads = _overlapping(words, starts, np.ones(len(starts), bool))
             starts, numbers = starts[heads], numbers[heads]
             keys = mixed(keys[heads]) + word_keys[starts + length]
 
 
-def _counted(langs: pa.Array, phrases: pa.Array, length: int, numbers: np.ndarray) -> pa.RecordBatch:
-    counts = np.bincount(numbers, minlength=len(phrases))
-    lengths = np.full(len(phrases), length, np.int32)
-    rows = pa.record_batch({"lang": langs, "phrase": phrases.cast("binary"), "words": lengths, "count": counts})
-    return rows.filter(counts > 0)
+def _counted(langs: pa.Array, phrases: pa.Array, length: int, numbers: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
+    counts, phrase_keys = np.bincount(numbers, minlength=len(phrases)), np.zeros(len(phrases), np.uint64)
+    phrase_keys[numbers] = keys
+    named = {"lang": langs, "phrase": phrases.cast("binary"), "words": np.full(len(phrases), length, np.int32)}
+    return pa.record_batch({"key": phrase_keys, **named, "count": counts}).filter(counts > 0)
