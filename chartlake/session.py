@@ -17,12 +17,14 @@ MAX_PARALLEL_JOBS = 8
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session for the command line and the tests. Every job also accepts a session of your own.
 
-    With several open files per task, routing writes its two sides without sorting the rows first.
+    With several open files per task, routing writes its two sides without sorting the rows first. A load
+    compiles more classes than Spark keeps by default, so a larger cache spares the next load that work.
     """
     builder = (
         SparkSession.builder.appName("chartlake")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.maxConcurrentOutputFileWriters", "4")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

@@ -12,13 +12,14 @@ SETTINGS = {
     "spark.sql.session.timeZone": "America/New_York",
 }
 
+# Every stream and every corpus job has a session of its own. Without isolation they share their compiled code.
+FOR_SPEED = {"spark.sql.artifact.isolation.enabled": "false", "spark.driver.memory": "4g"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     warehouse = tmp_path_factory.mktemp("warehouse")
-    session = build_session(
-        "local[*]", {**SETTINGS, "spark.driver.memory": "4g", "spark.sql.warehouse.dir": str(warehouse)}
-    )
+    session = build_session("local[*]", {**SETTINGS, **FOR_SPEED, "spark.sql.warehouse.dir": str(warehouse)})
     session.sparkContext.setLogLevel("ERROR")
     return session
 
