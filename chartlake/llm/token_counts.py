@@ -1,36 +1,41 @@
-"""Counting the tokens of texts by byte-pair merging, without ever making token ids.
+"""Counting the tokens of texts by byte-pair merging, without emitting token ids.
 
-A word's symbols form a linked list, and its adjacent pairs wait in a heap by merge rank. The lowest
+A piece's symbols form a linked list, and its adjacent pairs wait in a heap by merge rank. The lowest
 is popped and merged until none is left, so the count is the symbols less the merges, in n log n time
-however long the word. The `tokenizers` package only normalizes and splits the text, as the
-tokenizer's file prescribes. Each task remembers the counts of a bounded number of recent words.
+however long the piece. Each task remembers the counts of a bounded number of pieces.
 """
 
 import json
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import cached_property
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import pyarrow as pa
+import regex
+import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from chartlake.llm.batches import decoded, text_function
 from chartlake.llm.documents import whole_text
+from chartlake.llm.tokenizer import SPLIT_PATTERN
 
 DEFAULT_TOKENIZER_FILE = "word_bpe_49k.json"
 
-_REMEMBERED_WORDS = 1 << 18
-_LONGEST_REMEMBERED = 64
+_REMEMBERED_PIECES = 1 << 20
+_LONGEST_REMEMBERED = 32
 
-# No token spans the place between a printable ASCII character and a space.
-_BEFORE_SPACE = re.compile(rb"(?<=[!-~])(?= )")
+# Characters that need no composing and that all versions of Unicode class alike: Latin and common punctuation.
+_PLAIN = "\t\n\r -~\xa0-\u012f\u0131-\u024f\u2010-\u2027"
+_NOT_PLAIN = re.compile(f"[^{_PLAIN}]")
+
+# No piece spans the place between a printable ASCII character and a space.
+_BEFORE_SPACE = re.compile("(?<=[!-~])(?= )")
 
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "byte_fallback", "ignore_merges", "continuing_subword_prefix")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
@@ -46,36 +51,57 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | None = None) -> DataFram
     """
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER_FILE))
     description = path.read_text("utf-8")
-    _check_supported(description)
+    _check_supported(json.loads(description))
     shared = docs.sparkSession.sparkContext.broadcast(description)
     counter = TokenCounter(lambda: shared.value)
     n_tokens = text_function(lambda texts: pa.array(map(counter.count, texts), pa.int64()), "long")
     return docs.withColumns({"n_bytes": F.octet_length(whole_text()).cast("long"), "n_tokens": n_tokens(F.col("text"))})
 
 
-def merge_count(symbols: list[str], ranks: dict[tuple[str, str], int]) -> int:
+class Merges(NamedTuple):
+    """For each symbol the rank of its merge with each right neighbour, and by rank the symbol that results.
+
+    Symbols are numbers. The last one, -1, merges with nothing.
+    """
+
+    ranks: list[dict[int, int]]
+    results: list[int]
+
+    @classmethod
+    def of(cls, pairs: Iterable[tuple[str, str]], symbols: dict[str, int]) -> "Merges":
+        merges = cls([{} for _ in range(max(symbols.values()) + 2)], [])
+        for rank, (left, right) in enumerate(pairs):
+            merges.ranks[symbols[left]][symbols[right]] = rank
+            merges.results.append(symbols[left + right])
+        return merges
+
+
+def merge_count(symbols: list[int], merges: Merges) -> int:
     """How often the adjacent pair of lowest rank, the leftmost of equals, can be merged. It uses `symbols` up."""
-    heap = [(ranks[pair], place) for place, pair in enumerate(pairwise(symbols)) if pair in ranks]
+    ranks, results = merges
+    symbols.append(-1)
+    size = len(symbols)
+    pair_ranks = [ranks[left].get(right) for left, right in pairwise(symbols)]
+    heap = [rank * size + place for place, rank in enumerate(pair_ranks) if rank is not None]
     heapify(heap)
-    # An empty symbol, which pairs with nothing, ends the list on both sides and fills the place of a merged one.
-    symbols.append("")
-    following, preceding = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols)))
-    merges = 0
+    following, preceding, n_merges = [*range(1, size)], [*range(-1, size)], 0
     while heap:
-        rank, left = heappop(heap)
-        right = following[left]
-        if ranks.get((symbols[left], symbols[right])) != rank:
+        rank, left = divmod(heappop(heap), size)
+        if pair_ranks[left] != rank:
             continue
-        merges += 1
-        merged = symbols[left] = symbols[left] + symbols[right]
-        symbols[right] = ""
-        before, after = preceding[left], following[right]
-        following[left], preceding[after] = after, left
-        if (rank := ranks.get((symbols[before], merged))) is not None:
-            heappush(heap, (rank, before))
-        if (rank := ranks.get((merged, symbols[after]))) is not None:
-            heappush(heap, (rank, left))
-    return merges
+        n_merges += 1
+        symbols[left] = merged = results[rank]
+        before, right = preceding[left], following[left]
+        following[left] = after = following[right]
+        preceding[after], pair_ranks[right] = left, None
+        pair_ranks[left] = rank = ranks[merged].get(symbols[after])
+        if rank is not None:
+            heappush(heap, rank * size + left)
+        if before >= 0:
+            pair_ranks[before] = rank = ranks[symbols[before]].get(merged)
+            if rank is not None:
+                heappush(heap, rank * size + before)
+    return n_merges
 
 
 class TokenCounter:
@@ -87,63 +113,88 @@ class TokenCounter:
     @cached_property
     def count(self) -> Callable[[bytes], int]:
         settings = json.loads(self._description())
-        model = settings["model"]
-        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        ranks, word_end = {tuple(pair): rank for rank, pair in enumerate(pairs)}, model.get("end_of_word_suffix") or ""
         specials = sorted((token["content"] for token in settings["added_tokens"]), key=len, reverse=True)
         around_specials = re.compile("|".join(map(re.escape, specials)) or "(?!)").split
-        pieces_of = _splitter(settings)
-
-        @_remembering
-        def in_piece(piece: str) -> int:
-            return len(piece) - merge_count([*piece[:-1], piece[-1] + word_end], ranks)
+        pieces_of, in_piece = _splitter(settings), _PieceCounts(settings["model"]).__getitem__
 
-        @_remembering
-        def in_word(word: bytes) -> int:
-            plain = around_specials(decoded(word))
-            return len(plain) - 1 + sum(in_piece(piece) for part in plain for piece in pieces_of(part))
+        def count(text: bytes) -> int:
+            parts = around_specials(decoded(text))
+            return len(parts) - 1 + sum(sum(map(in_piece, pieces_of(part))) for part in parts)
 
-        words_of = _BEFORE_SPACE.split if pieces_of(" \t\n") else bytes.split
-        return lambda text: sum(map(in_word, words_of(text)))
+        return count
 
 
-class _Memory(dict):
-    """The results of a function for short arguments. When it is full it starts afresh."""
+class _PieceCounts(dict):
+    """The tokens in each piece, merged on demand. It keeps short pieces, and starts afresh when it is full."""
 
-    def __init__(self, function: Callable):
-        self._function = function
+    def __init__(self, model: dict):
+        symbols, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
+        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
+        self._merges = Merges.of(pairs, symbols)
+        self._inner, self._final = ([symbols[sign + end] for sign in _byte_signs()] for end in ("", word_end))
 
-    def __missing__(self, argument: str | bytes) -> int:
-        result = self._function(argument)
-        if len(self) >= _REMEMBERED_WORDS:
+    def __missing__(self, piece: str) -> int:
+        raw = piece.encode()
+        count = len(raw) - merge_count([*map(self._inner.__getitem__, raw[:-1]), self._final[raw[-1]]], self._merges)
+        if len(self) >= _REMEMBERED_PIECES:
             self.clear()
-        if len(argument) <= _LONGEST_REMEMBERED:
-            self[argument] = result
-        return result
+        if len(raw) <= _LONGEST_REMEMBERED:
+            self[piece] = count
+        return count
+
+
+def _byte_signs() -> list[str]:
+    """How a vocabulary writes each byte: as its Latin-1 character if that is visible, else in turn from U+0100."""
+    substitutes = map(chr, range(256, 512))
+    return [sign if sign.isprintable() and sign != " " else next(substitutes) for sign in map(chr, range(256))]
 
 
-def _remembering(function: Callable) -> Callable:
-    return _Memory(function).__getitem__
+def _piece_pattern(pre_tokenizer: dict | None) -> str | None:
+    match pre_tokenizer:
+        case {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}:
+            return SPLIT_PATTERN
+        case {
+            "pretokenizers": [
+                {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+                {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+            ]
+        }:
+            return pattern
+    return None
 
 
 def _splitter(settings: dict) -> Callable[[str], list[str]]:
-    """The tokenizer's normalizer and pre-tokenizer alone: from text to pieces with one character per byte."""
-    bare = {**settings, "added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
-    tokenizer = Tokenizer.from_str(json.dumps(bare))
-    normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
-    split = tokenizer.pre_tokenizer.pre_tokenize_str
-    return lambda text: [piece for piece, _ in split(normalize(text))]
+    """From text to its normalized pieces.
+
+    The `tokenizers` package has its own Unicode tables, so it splits the words with rarer characters.
+    Plain text is split several times faster here, provided that the two agree on a trial.
+    """
+    bare = {"normalizer": settings["normalizer"], "model": {"type": "BPE", "vocab": {}, "merges": []}}
+    normalizer = tokenizers.Tokenizer.from_str(json.dumps(bare)).normalizer
+    pattern = _piece_pattern(settings["pre_tokenizer"])
+    cutter = tokenizers.pre_tokenizers.Split(tokenizers.Regex(pattern), "removed", invert=True)
+
+    def split_any(text: str) -> list[str]:
+        return [piece for piece, _ in cutter.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)]
+
+    find = regex.compile(pattern).findall
+    trial = "".join(f"a{sign}{sign}1 {sign}'S  " for sign in _NOT_PLAIN.sub("", "".join(map(chr, range(0x2100)))))
+    fold = next((fold for fold in (str, str.lower) if find(fold(trial)) == split_any(trial)), None)
+
+    def split(text: str) -> list[str]:
+        if not _NOT_PLAIN.search(text):
+            return find(fold(text))
+        words = _BEFORE_SPACE.split(text)
+        return split_any(text) if len(words) == 1 else [piece for word in words for piece in split(word)]
+
+    return split if fold and split(f"{trial}\0") == split_any(f"{trial}\0") else split_any
 
 
-def _check_supported(description: str) -> None:
-    settings = json.loads(description)
+def _check_supported(settings: dict) -> None:
     model, added = settings["model"], settings["added_tokens"]
-    symbols = {byte + end for byte in ByteLevel.alphabet() for end in ("", model.get("end_of_word_suffix") or "")}
-    if model["type"] != "BPE" or not settings["pre_tokenizer"] or not symbols <= model["vocab"].keys():
-        raise ValueError("only byte-level BPE tokenizers can be counted")
+    if model["type"] != "BPE" or _piece_pattern(settings["pre_tokenizer"]) is None:
+        raise ValueError("only byte-level BPE tokenizers that split by a pattern and add no space can be counted")
     options = [name for name in _UNSUPPORTED_MODEL_OPTIONS if model.get(name)]
     options += [name for name in _UNSUPPORTED_TOKEN_OPTIONS if any(token[name] for token in added)]
-    options += ["white space in special tokens"] * any(re.search(r"\s", token["content"]) for token in added)
-    options += ["add_prefix_space"] * (_splitter(settings)("a") != ["a"])
     if options:
         raise ValueError(f"tokenizers with {', '.join(options)} cannot be counted")

@@ -1,7 +1,7 @@
 import json
 import os
 from functools import cache
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import pytest
@@ -11,14 +11,15 @@ from tokenizers import Tokenizer
 
 from chartlake.llm import token_counts as counting
 from chartlake.llm.jobs import token_counts
-from chartlake.llm.token_counts import DEFAULT_TOKENIZER_FILE, TokenCounter, count_tokens, merge_count
+from chartlake.llm.token_counts import DEFAULT_TOKENIZER_FILE, Merges, TokenCounter, count_tokens, merge_count
 from tests.llm.corpus import assert_other_columns_kept, documents, prose
 from tests.support import read_table
 
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
+LATIN = st.text(st.characters(max_codepoint=0x24F), max_size=3)
 FRAGMENTS = [
-    "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|", "'s", "'LL", " ", "  ", "\n", "\x1c", "\x85", " ",
-    "\x00", "é", "J̌", "̸", "İ", "ΟΔΟΣ", "12", "½", "the", "aaa", "...", "😀", "한", "하",
+    "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|", "'s", "'LL", " ", "  ", "\n", "\x1c", "\x85", "\xa0",
+    "\x00", "é", "e\u0301", "J\u030c", "\u0338", "İ", "ΟΔΟΣ", "12", "½", "the", "aaa", "...", "😀", "\u1112\u1161",
 ]
 
 
@@ -41,11 +42,13 @@ def plain_merge_count(symbols, ranks):
 @settings(max_examples=500, deadline=None, database=None)
 def test_the_heap_merges_like_a_rescan_of_all_pairs(word, pairs):
     ranks = {pair: rank for rank, pair in enumerate(pairs)}
-    assert merge_count(list(word), ranks) == plain_merge_count(list(word), ranks)
+    symbols = {text: number for number, text in enumerate({"a", "b", *chain(*pairs), *map("".join, pairs)})}
+    merges = Merges.of(pairs, symbols)
+    assert merge_count([symbols[sign] for sign in word], merges) == plain_merge_count(list(word), ranks)
 
 
 @pytest.mark.parametrize("name", [DEFAULT_TOKENIZER_FILE, "byte_bpe_50k.json"])
-@given(text=st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=12).map("".join))
+@given(text=st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3) | LATIN, max_size=12).map("".join))
 @settings(max_examples=1000, deadline=None, database=None)
 def test_counts_equal_the_tokenizers_own(name, text):
     own, reference = counters(name)
@@ -53,7 +56,7 @@ def test_counts_equal_the_tokenizers_own(name, text):
 
 
 def test_a_full_memory_changes_no_count(monkeypatch):
-    monkeypatch.setattr(counting, "_REMEMBERED_WORDS", 5)
+    monkeypatch.setattr(counting, "_REMEMBERED_PIECES", 5)
     own, reference = counters(DEFAULT_TOKENIZER_FILE)
     assert own(prose(1, 500, 20).encode()) == reference(prose(1, 500, 20))
 
@@ -68,14 +71,21 @@ def test_odd_rows_and_very_long_words_are_counted_whole(spark):
     assert count_tokens(documents(spark, [])).collect() == []
 
 
-def test_a_tokenizer_that_would_be_miscounted_is_refused(spark, tmp_path):
+@pytest.mark.parametrize("part, option", [("model", "dropout"), ("pre_tokenizer", "add_prefix_space")])
+def test_a_tokenizer_that_would_be_miscounted_is_refused(spark, tmp_path, part, option):
     description = json.loads((FOLDER / "byte_bpe_50k.json").read_text())
-    description["model"]["dropout"], description["pre_tokenizer"]["add_prefix_space"] = 0.1, True
+    description[part][option] = True
     (tmp_path / "other.json").write_text(json.dumps(description))
-    with pytest.raises(ValueError, match="dropout, add_prefix_space"):
+    with pytest.raises(ValueError, match="be counted"):
         count_tokens(documents(spark, []), str(tmp_path / "other.json"))
 
 
+def test_a_normalizer_that_changes_plain_text_is_followed():
+    description = json.loads((FOLDER / DEFAULT_TOKENIZER_FILE).read_text()) | {"normalizer": {"type": "NFKD"}}
+    text, reference = "Café ½ ĳ…", Tokenizer.from_str(json.dumps(description))
+    assert TokenCounter(lambda: json.dumps(description)).count(text.encode()) == len(reference.encode(text))
+
+
 def test_the_job_matches_the_tokenizer(spark, generated):
     _, reference = counters(DEFAULT_TOKENIZER_FILE)
     docs = read_table(generated, "documents")
