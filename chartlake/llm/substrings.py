@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from chartlake.llm.batches import list_array, ranges, slices
-from chartlake.llm.documents import ROW_KEY, row_key, stored, whole_text, with_facts, with_fields
+from chartlake.llm.documents import ROW_KEY, stored, whole_text, with_fields
 from chartlake.llm.fm_index import NOWHERE, SEPARATOR, FMIndex
+from chartlake.llm.shelf import Shelf
 from chartlake.operators.columns import unused_name
 from chartlake.sources.scratch import materialize
 
@@ -49,33 +50,37 @@ def remove_repeats(docs: DataFrame, window: int = 20, shard_passages: int = SHAR
     smaller `doc_id` (null last), or further up in the same one; runs are judged on the input. Adds
     `n_words` (before the cut), `n_removed`, and `removed`, the word ranges cut, end exclusive. What
     stays keeps its line breaks. A null text stays null and has no words. Rows that repeat both id
-    and text are one document and get the same result. An empty table gives no rows.
+    and text are one document and get the same result. A text of any length is searched whole, and an
+    empty table gives no rows.
     """
-    intervals = repeated_intervals(docs, window, shard_passages)
+    shelf, facts = Shelf.of(docs), unused_name("_repeats", docs)
+    intervals = _intervals(shelf, window, shard_passages)
     found = intervals.groupBy(ROW_KEY).agg(F.collect_list(F.struct("start", "end")).alias("intervals"))
-    facts = unused_name("_repeats", docs)
     cut = F.arrow_udf(_cut_texts, _CUT)(F.col("text").cast("binary"), F.col(facts)["intervals"])
-    cleaned = with_fields(with_facts(docs, found, facts), cut, "text", "n_words", "n_removed", "removed")
-    return cleaned.withColumn("text", F.col("text").cast("string")).drop(facts)
+    cleaned = with_fields(shelf.with_facts(found, facts), cut, "text", "n_words", "n_removed", "removed")
+    return cleaned.withColumn("text", F.col("text").cast("string")).drop(facts, shelf.seat)
 
 
 def repeated_intervals(docs: DataFrame, window: int = 20, shard_passages: int = SHARD_PASSAGES) -> DataFrame:
     """The word ranges (`row_key`, `start`, `end`) that `remove_repeats` cuts. They may overlap."""
+    return _intervals(Shelf.of(docs.select("doc_id", "text")), window, shard_passages)
+
+
+def _intervals(shelf: Shelf, window: int, shard_passages: int) -> DataFrame:
     if window < 1 or shard_passages < 8:
         raise ValueError("a window needs a word, and a shard at least eight passages")
-    keyed = docs.select(row_key().alias(ROW_KEY), whole_text().cast("binary").alias("text"))
-    texts = keyed.select(f"{ROW_KEY}.*", "text")
-    anchors = materialize(texts.mapInArrow(partial(_find_anchors, window=window), _ANCHORS))
+    keyed_text = (f"{shelf.seat}.{ROW_KEY}.*", whole_text().cast("binary").alias("text"))
+    anchors = materialize(shelf.rows.select(*keyed_text).mapInArrow(partial(_find_anchors, window=window), _ANCHORS))
     shared = stored(anchors.groupBy("anchor").agg(F.sum("sightings").alias("copies")).where("copies > 1"))
     n_passages, most_copies = (value or 0 for value in shared.agg(F.sum("copies"), F.max("copies")).first())
 
     per_salt = shard_passages // 4
     wanted = anchors.join(shared, "anchor").withColumn("salts", F.ceil(F.col("copies") / per_salt))
     plan = F.collect_set(F.struct("start", "n_windows", "sightings", "anchor", "salts")).alias("plan")
-    plans = stored(wanted.groupBy(*_ROW).agg(plan, F.count("*").alias("n_wanted")))
-    repeated_rows = plans.where(F.col("n_wanted") > F.size("plan")).select(*_ROW)
-    planned = _once_each(texts, repeated_rows).join(plans.drop("n_wanted").hint("merge"), _ROW)
-    passages = planned.mapInArrow(partial(_cut_passages, window=window), _PASSAGES)
+    plans = stored(wanted.groupBy(F.struct(*_ROW).alias(ROW_KEY)).agg(plan))
+    facts = unused_name("_plan", shelf.rows)
+    planned = shelf.with_facts(plans, facts, one_seat=True).dropna(subset=facts).select(*keyed_text, f"{facts}.plan")
+    passages = planned.mapInArrow(lambda batches: _cut_passages(_once_each(batches), window), _PASSAGES)
 
     levels = [_search(passages, ceil(n_passages / shard_passages), window)]
     while (most_copies := ceil(most_copies / per_salt)) > 1:
@@ -88,12 +93,13 @@ def repeated_intervals(docs: DataFrame, window: int = 20, shard_passages: int =
     return repeats.select(F.struct("doc", "version").alias(ROW_KEY), "start", "end")
 
 
-def _once_each(texts: DataFrame, repeated_rows: DataFrame) -> DataFrame:
-    """The texts, with one copy of each of the `repeated_rows`. Each task merges its own copies before the shuffle."""
-    if (listed := materialize(repeated_rows)).isEmpty():
-        return texts
-    merged = texts.join(listed, _ROW, "left_semi").dropDuplicates(_ROW)
-    return texts.join(listed, _ROW, "left_anti").unionByName(merged)
+def _once_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first copy of each row of a bucket."""
+    seen = set()
+    for batch in batches:
+        places = {key: place for place, key in enumerate(zip(*(batch[name].to_pylist() for name in _ROW)))}
+        yield batch.take(pa.array([place for key, place in places.items() if key not in seen], pa.int64()))
+        seen.update(places)
 
 
 def _search(passages: DataFrame, n_shards: int, window: int) -> DataFrame:

@@ -11,6 +11,7 @@ from chartlake.llm.fm_index import NOWHERE, FMIndex, WaveletTree
 from chartlake.llm.jobs import repeated_passages
 from chartlake.llm.substrings import remove_repeats, repeated_intervals
 from tests.llm.corpus import assert_matches_sql, assert_other_columns_kept, documents, prose
+from tests.support import final_plan
 
 separated_texts = st.lists(st.lists(st.integers(1, 4), max_size=25), min_size=1, max_size=5).map(
     lambda texts: [symbol for text in texts for symbol in (*text, 0)]
@@ -89,6 +90,12 @@ def test_a_row_repeated_whole_reaches_the_shards_once(spark, monkeypatch):
     }
 
 
+def test_results_are_joined_to_the_stored_texts_without_moving_them(spark):
+    plan = final_plan(remove_repeats(documents(spark, [(1, prose(1, 30)), (2, prose(1, 30))])))
+    above_the_texts, _, scan = plan.partition("FileScan")
+    assert "Exchange" not in above_the_texts and "Bucketed: true" in scan.splitlines()[0]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
