@@ -40,11 +40,11 @@ _FILTER_BYTES_PER_KEY = 2
 _FILTER_SHIFTS = (1, 7, 13)
 _FILTER_WORD_SHIFT = 19
 _HASHING_BYTES, _SPELLING_BYTES = 1 << 20, 4 << 20
-_KEYS_AT_ONCE, _PHRASES_AT_ONCE = 6 << 20, 1 << 19
+_KEYS_AT_ONCE, _PHRASES_AT_ONCE = 6 << 20, 1 << 20
 _TEXT_BYTES_PER_BUCKET = 8 << 20
 _BUCKETS_PER_TASK = 4
 _ROWS_PER_RANKING = 1 << 20
-_SPELLED = "lang string, phrase binary, words int, count long"
+_LINE_END = b"\n"
 
 
 def top_collocations(counts: DataFrame, top: int = 2000, subsumed_percent: int = 100) -> DataFrame:
@@ -212,13 +212,18 @@ def _frequent_keys(texts: DataFrame, counting: _Pass, min_count: int, n_bytes: f
 
 
 def _tallied(held: list[np.ndarray], n_buckets: int) -> pa.RecordBatch:
-    keys, counts = np.unique(np.concatenate(held), return_counts=True)
+    """Count the held keys, which are let go of as soon as they have been copied."""
+    keys = np.concatenate(held)
+    held.clear()
+    keys.sort()
+    runs = pc.run_end_encode(keys)
+    keys, counts = runs.values.to_numpy(), np.diff(runs.run_ends.to_numpy(), prepend=np.int32(0))
     buckets, sizes = np.unique(_bucket_of(keys, n_buckets), return_counts=True)
     return pa.record_batch(
         {
             "bucket": buckets,
             "keys": list_array(keys.view(np.int64), sizes),
-            "counts": list_array(counts.astype(np.int32), sizes),
+            "counts": list_array(counts, sizes),
         }
     )
 
@@ -246,23 +251,28 @@ def _may_hold(bloom_filter: Broadcast, keys: np.ndarray) -> np.ndarray:
 def _recounted(texts: DataFrame, frequent: Broadcast, max_words: int, min_count: int, n_bytes: int) -> DataFrame:
     """The phrases that the filter may hold and whose very text occurs `min_count` times, and each language's words."""
 
-    def summed(counts: pa.Table) -> pa.Table:
-        names = counts.drop_columns("count").column_names
-        return counts.group_by(names, use_threads=False).aggregate([("count", "sum")]).rename_columns([*names, "count"])
+    def grouped(counts: pa.Table, aggregate: str, *names: str) -> pa.Table:
+        keys = counts.drop_columns(names).column_names
+        totals = counts.group_by(keys, use_threads=False).aggregate([(name, aggregate) for name in names])
+        return totals.rename_columns([*keys, *names])
 
     def tally(batches: Iterable[pa.RecordBatch], n_buckets: int) -> Iterator[pa.RecordBatch]:
         for held in _gathered(_spelled(batches, frequent, max_words), _PHRASES_AT_ONCE):
-            for counts in summed(pa.Table.from_batches(held)).sort_by("key").to_batches():
-                buckets, sizes = np.unique(_bucket_of(counts["key"].to_numpy(), n_buckets), return_counts=True)
-                entries = list_array(counts.drop_columns("key").to_struct_array(), sizes)
-                yield pa.record_batch({"bucket": buckets, "entries": entries})
+            counts = pa.Table.from_batches(held)
+            dealt = counts.set_column(0, "bucket", [_bucket_of(counts["key"].to_numpy(), n_buckets)])
+            listed = grouped(grouped(dealt, "sum", "count"), "list", "phrase", "count")
+            yield from listed.set_column(2, "phrase", pc.binary_join(listed["phrase"], _LINE_END)).to_batches()
 
     def add_up(bucket: pa.Table) -> pa.Table:
-        totals = summed(pa.Table.from_struct_array(pc.list_flatten(bucket["entries"])))
-        return totals.filter((totals["count"].to_numpy() >= min_count) | (totals["words"].to_numpy() == 0))
+        langs = bucket["lang"].take(pc.list_parent_indices(bucket["count"].combine_chunks()))
+        phrases, counts = map(pc.list_flatten, (pc.split_pattern(bucket["phrase"], _LINE_END), bucket["count"]))
+        totals = grouped(pa.table({"lang": langs, "phrase": phrases, "count": counts}), "sum", "count")
+        return totals.filter((pc.field("count") >= min_count) | (pc.field("phrase") == b""))
 
-    counts = _added_by_bucket(texts, n_bytes, tally, f"entries array<struct<{_SPELLED}>>", add_up, _SPELLED)
-    return counts.withColumn("phrase", F.col("phrase").cast("string"))
+    columns = "lang string, phrase binary, count"
+    counts = _added_by_bucket(texts, n_bytes, tally, f"{columns} array<long>", add_up, f"{columns} long")
+    phrase = F.col("phrase").cast("string")
+    return counts.select("lang", phrase, F.regexp_count(phrase, F.lit("[^ ]+")).alias("words"), "count")
 
 
 def _spelled(batches: Iterable[pa.RecordBatch], frequent: Broadcast, max_words: int) -> Iterator[pa.RecordBatch]:
@@ -272,7 +282,7 @@ def _spelled(batches: Iterable[pa.RecordBatch], frequent: Broadcast, max_words:
         by_lang, n_distinct = pc.dictionary_encode(texts["lang"]), len(words.distinct)
         langs, numbers = by_lang.dictionary, by_lang.indices.to_numpy()[words.rows]
         phrases = pa.array([b""] * len(langs), pa.large_binary())
-        yield _counted(langs, phrases, 0, numbers, np.uint64(0))
+        yield _counted(langs, phrases, numbers, np.uint64(0))
 
         starts, keys = np.arange(len(word_keys)), word_keys
         for length in range(1, max_words + 1):
@@ -283,15 +293,15 @@ def _spelled(batches: Iterable[pa.RecordBatch], frequent: Broadcast, max_words:
             gap = pa.scalar(b" " if length > 1 else b"", pa.large_binary())
             phrases = pc.binary_join_element_wise(phrases.take(prefixes), words.distinct.take(lasts), gap)
             langs, numbers = langs.take(prefixes), numbered.indices.to_numpy()
-            yield _counted(langs, phrases, length, numbers, keys)
+            yield _counted(langs, phrases, numbers, keys)
 
             heads = _overlapping(words, starts, np.ones(len(starts), bool))
             starts, numbers = starts[heads], numbers[heads]
             keys = mixed(keys[heads]) + word_keys[starts + length]
 
 
-def _counted(langs: pa.Array, phrases: pa.Array, length: int, numbers: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
+def _counted(langs: pa.Array, phrases: pa.Array, numbers: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
     counts, phrase_keys = np.bincount(numbers, minlength=len(phrases)), np.zeros(len(phrases), np.uint64)
     phrase_keys[numbers] = keys
-    named = {"lang": langs, "phrase": phrases.cast("binary"), "words": np.full(len(phrases), length, np.int32)}
-    return pa.record_batch({"key": phrase_keys, **named, "count": counts}).filter(counts > 0)
+    rows = pa.record_batch({"key": phrase_keys, "lang": langs, "phrase": phrases.cast("binary"), "count": counts})
+    return rows.filter(counts > 0)
