@@ -70,9 +70,9 @@ def test_odd_rows_survive_a_round_trip_whatever_the_partitioning(spark):
 def test_long_runs_get_the_ids_that_an_independent_tokenizer_gives(spark):
     texts = [prose(seed, 3000).replace(" ", ",") for seed in range(10)] + ["ab" * 60_000, "é" * 30_001]
     texts += ["a" + "\n" * 1_100_001 + " b" + "\n\u2003" * 60_000 + "\x1c", "\n" * 1_100_001]
-    reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    packaged = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     packed = ids_of(pack_documents(documents(spark, enumerate(texts)), VOCABULARY).collect())
-    assert [doc_id for doc_id, text in enumerate(texts) if packed[doc_id] != reference.encode(text).ids] == []
+    assert [doc_id for doc_id, text in enumerate(texts) if packed[doc_id] != packaged.encode(text).ids] == []
 
 
 def test_repeated_rows_are_each_packed_and_an_empty_table_is_not(spark):

@@ -25,9 +25,9 @@ FRAGMENTS = [
 
 @cache
 def counters(name):
-    reference = Tokenizer.from_file(str(FOLDER / name))
+    packaged = Tokenizer.from_file(str(FOLDER / name))
     own = TokenCounter((FOLDER / name).read_text)
-    return own.count, lambda text: len(reference.encode(text or "", add_special_tokens=False))
+    return own.count, lambda text: len(packaged.encode(text or "", add_special_tokens=False))
 
 
 def plain_merge_count(symbols, ranks):
@@ -51,22 +51,22 @@ def test_the_heap_merges_like_a_rescan_of_all_pairs(word, pairs):
 @given(text=st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3) | LATIN, max_size=12).map("".join))
 @settings(max_examples=1000, deadline=None, database=None)
 def test_counts_equal_the_tokenizers_own(name, text):
-    own, reference = counters(name)
-    assert own(text.encode()) == reference(text)
+    own, packaged = counters(name)
+    assert own(text.encode()) == packaged(text)
 
 
 def test_a_full_memory_changes_no_count(monkeypatch):
     monkeypatch.setattr(counting, "_REMEMBERED_PIECES", 5)
-    own, reference = counters(DEFAULT_TOKENIZER_FILE)
-    assert own(prose(1, 500, 20).encode()) == reference(prose(1, 500, 20))
+    own, packaged = counters(DEFAULT_TOKENIZER_FILE)
+    assert own(prose(1, 500, 20).encode()) == packaged(prose(1, 500, 20))
 
 
 def test_odd_rows_and_very_long_words_are_counted_whole(spark):
     rows = [(1, None), (2, ""), (None, " \n"), (4, "É<|endoftext|>"), (4, "É<|endoftext|>"), (5, "another" * 40_000)]
     counted = count_tokens(documents(spark, [*rows, (6, prose(6, 250_000))])).collect()
-    _, reference = counters(DEFAULT_TOKENIZER_FILE)
+    _, packaged = counters(DEFAULT_TOKENIZER_FILE)
     assert len(counted) == 7
-    assert all((row.n_bytes, row.n_tokens) == (len((row.text or "").encode()), reference(row.text)) for row in counted)
+    assert all((row.n_bytes, row.n_tokens) == (len((row.text or "").encode()), packaged(row.text)) for row in counted)
     assert_other_columns_kept(counted)
     assert count_tokens(documents(spark, [])).collect() == []
 
@@ -82,13 +82,13 @@ def test_a_tokenizer_that_would_be_miscounted_is_refused(spark, tmp_path, part,
 
 def test_a_normalizer_that_changes_plain_text_is_followed():
     description = json.loads((FOLDER / DEFAULT_TOKENIZER_FILE).read_text()) | {"normalizer": {"type": "NFKD"}}
-    text, reference = "Café ½ ĳ…", Tokenizer.from_str(json.dumps(description))
-    assert TokenCounter(lambda: json.dumps(description)).count(text.encode()) == len(reference.encode(text))
+    text, packaged = "Café ½ ĳ…", Tokenizer.from_str(json.dumps(description))
+    assert TokenCounter(lambda: json.dumps(description)).count(text.encode()) == len(packaged.encode(text))
 
 
 def test_the_job_matches_the_tokenizer(spark, generated):
-    _, reference = counters(DEFAULT_TOKENIZER_FILE)
+    _, packaged = counters(DEFAULT_TOKENIZER_FILE)
     docs = read_table(generated, "documents")
-    counts = {row["doc_id"]: (len(row["text"].encode()), reference(row["text"])) for row in docs}
+    counts = {row["doc_id"]: (len(row["text"].encode()), packaged(row["text"])) for row in docs}
     expected = {(doc_id, n_bytes, n_tokens, n_tokens > 2048) for doc_id, (n_bytes, n_tokens) in counts.items()}
     assert set(map(tuple, token_counts(spark, generated).collect())) == expected and any(row[3] for row in expected)
