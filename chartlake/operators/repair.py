@@ -4,7 +4,7 @@ A table with a `value` column gets `0` for a failed measurement and keeps its ot
 other table gets `Unknown` for every null, keys included.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -98,21 +98,21 @@ class HeaderRepair:
         and the `row_digest` of every repaired row, by which it can be found again.
         """
 
-        def all_of(declared: Iterable[Column | str], others: Column | str) -> Column:
-            return F.concat(F.array(*declared), F.coalesce(F.map_values(others), F.array()))
+        def all_cells(others: str) -> Column:
+            return F.concat(F.array(*self._declared), F.coalesce(F.map_values(others), F.array()))
 
-        sent, repaired = all_of(self._declared, "_sent"), all_of(self._declared.values(), self._others)
-        changed = F.array_size(F.array_remove(F.zip_with(sent, repaired, Column.eqNullSafe), True))
-        n_absent = F.zeroifnull(F.array_size(F.split(ABSENT, ",")))
-        left = F.array_size(sent) - F.array_size(F.array_compact(repaired)) - n_absent
-        outcomes = self._rows.select(
+        repair = F.when(self._has_value, ZERO_VALUE).otherwise(FILL_UNKNOWN).alias("repair")
+        sent = all_cells("_sent").alias("sent")
+        both = self._rows.select(*self._cells(), sent, repair, self._batch, SOURCE_FILE, ABSENT)
+        repaired, n_absent = all_cells(OTHER_CELLS), F.zeroifnull(F.array_size(F.split(ABSENT, ",")))
+        outcomes = both.select(
             self._batch,
             F.col(SOURCE_FILE).alias("file_key"),
-            F.when(self._has_value, ZERO_VALUE).otherwise(FILL_UNKNOWN).alias("repair"),
+            "repair",
             F.floor(F.monotonically_increasing_id() / _ROWS_PER_RECEIPT).alias("run"),
-            changed.alias("changed"),
-            left.alias("left"),
-            row_digest(*self._cells()).alias("digest"),
+            F.array_size(F.array_remove(F.zip_with("sent", repaired, Column.eqNullSafe), True)).alias("changed"),
+            (F.array_size("sent") - F.array_size(F.array_compact(repaired)) - n_absent).alias("left"),
+            row_digest(*self._declared, OTHER_CELLS).alias("digest"),
         )
         receipts = outcomes.groupBy(self._batch, "file_key", "repair", "run").agg(
             F.count("*").alias("recovered_rows"),
