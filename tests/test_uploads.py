@@ -133,13 +133,13 @@ def test_a_file_gives_the_same_log_and_rows_however_it_is_cut(spark, odd, lake,
         assert rows_of(routed_rows(lake, side, "patients")) == rows_of(routed_rows(whole, side, "patients"))
 
 
-def test_a_watcher_routes_what_lands_while_it_runs(spark, lake):
-    stream = watch_uploads(lake, "200 milliseconds")
+def test_a_watcher_routes_and_recovers_what_lands_while_it_runs(spark, lake):
+    stream = watch_uploads(lake, "200 milliseconds", then=recover_quarantine)
     try:
-        put(lake, patients="patient\np1\n")
+        put(lake, patients="patient\np1\nNA\n")
         for _ in range(600):
-            if lake.clean("patients").batches() or stream.awaitTermination(0.2):
+            if lake.archive("patients").batches() or stream.awaitTermination(0.2):
                 break
     finally:
         stream.stop()
-    assert rows_of(load_silver(lake, "patients").select("patient")) == [("p1",)]
+    assert rows_of(load_silver(lake, "patients").select("patient")) == [("Unknown",), ("p1",)]
