@@ -1,19 +1,15 @@
 """Counting the tokens of texts by byte-pair merging, without emitting token ids.
 
-A piece's symbols form a linked list, and its adjacent pairs wait in a heap by merge rank. The lowest
-is popped and merged until none is left, so the count is the symbols less the merges, in n log n time
-however long the piece. Each task remembers the counts of a bounded number of pieces.
+The tokenizer's file is broadcast. Each task splits its texts into the pieces that no merge can cross,
+counts a piece as its symbols less its merges, and remembers the counts of a bounded number of pieces.
 """
 
 import json
 import os
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from functools import cached_property
-from heapq import heapify, heappop, heappush
-from itertools import pairwise
 from pathlib import Path
-from typing import NamedTuple
 
 import pyarrow as pa
 import regex
@@ -23,13 +19,12 @@ from pyspark.sql import functions as F
 
 from chartlake.llm.batches import decoded, text_function
 from chartlake.llm.documents import whole_text
+from chartlake.llm.merging import Merges, RememberedCounts, merge_count
+from chartlake.llm.sentence_pieces import SentencePieceCounter
 from chartlake.llm.tokenizer import SPLIT_PATTERN
 
 DEFAULT_TOKENIZER_FILE = "word_bpe_49k.json"
 
-_REMEMBERED_PIECES = 1 << 20
-_LONGEST_REMEMBERED = 32
-
 # Characters that need no composing and that all versions of Unicode class alike: Latin and common punctuation.
 _PLAIN = "\t\n\r -~\xa0-\u012f\u0131-\u024f\u2010-\u2027"
 _NOT_PLAIN = re.compile(f"[^{_PLAIN}]")
@@ -42,80 +37,48 @@ _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """Add `n_tokens`, as the `tokenizers` package would encode `text` without adding special tokens, and `n_bytes`.
+    """Add `n_tokens`, as the tokenizer's own package would encode `text` without adding special tokens, and `n_bytes`.
+
+    A `.model` file holds a SentencePiece BPE model, to which a special token's string inside a text is
+    ordinary text. Any other file is the JSON of a byte-level BPE tokenizer, with or without word ends, to
+    which that string is one token. The default is `DEFAULT_TOKENIZER_FILE` in the folder that
+    `TOKENIZER_DIR` names. A tokenizer that would be miscounted is refused.
 
-    The file describes a byte-level BPE tokenizer, with or without word ends; by default it is
-    `DEFAULT_TOKENIZER_FILE` in the folder that `TOKENIZER_DIR` names. A special token's string inside a
-    text is one token. Null and empty texts have none, texts of any length are counted whole, each row
-    is counted on its own, other columns are kept, and an empty table gives no rows.
+    Null and empty texts have no tokens, texts of any length are counted whole, each row is counted on
+    its own, other columns are kept, and an empty table gives no rows.
     """
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER_FILE))
-    description = path.read_text("utf-8")
-    _check_supported(json.loads(description))
-    shared = docs.sparkSession.sparkContext.broadcast(description)
-    counter = TokenCounter(lambda: shared.value)
+    kind, content = SentencePieceCounter if path.suffix == ".model" else TokenCounter, path.read_bytes()
+    kind(lambda: content).check_supported()
+    shared = docs.sparkSession.sparkContext.broadcast(content)
+    counter = kind(lambda: shared.value)
     n_tokens = text_function(lambda texts: pa.array(map(counter.count, texts), pa.int64()), "long")
     return docs.withColumns({"n_bytes": F.octet_length(whole_text()).cast("long"), "n_tokens": n_tokens(F.col("text"))})
 
 
-class Merges(NamedTuple):
-    """For each symbol the rank of its merge with each right neighbour, and by rank the symbol that results.
-
-    Symbols are numbers. The last one, -1, merges with nothing.
-    """
-
-    ranks: list[dict[int, int]]
-    results: list[int]
-
-    @classmethod
-    def of(cls, pairs: Iterable[tuple[str, str]], symbols: dict[str, int]) -> "Merges":
-        merges = cls([{} for _ in range(max(symbols.values()) + 2)], [])
-        for rank, (left, right) in enumerate(pairs):
-            merges.ranks[symbols[left]][symbols[right]] = rank
-            merges.results.append(symbols[left + right])
-        return merges
-
-
-def merge_count(symbols: list[int], merges: Merges) -> int:
-    """How often the adjacent pair of lowest rank, the leftmost of equals, can be merged. It uses `symbols` up."""
-    ranks, results = merges
-    symbols.append(-1)
-    size = len(symbols)
-    pair_ranks = [ranks[left].get(right) for left, right in pairwise(symbols)]
-    heap = [rank * size + place for place, rank in enumerate(pair_ranks) if rank is not None]
-    heapify(heap)
-    following, preceding, n_merges = [*range(1, size)], [*range(-1, size)], 0
-    while heap:
-        rank, left = divmod(heappop(heap), size)
-        if pair_ranks[left] != rank:
-            continue
-        n_merges += 1
-        symbols[left] = merged = results[rank]
-        before, right = preceding[left], following[left]
-        following[left] = after = following[right]
-        preceding[after], pair_ranks[right] = left, None
-        pair_ranks[left] = rank = ranks[merged].get(symbols[after])
-        if rank is not None:
-            heappush(heap, rank * size + left)
-        if before >= 0:
-            pair_ranks[before] = rank = ranks[symbols[before]].get(merged)
-            if rank is not None:
-                heappush(heap, rank * size + before)
-    return n_merges
-
-
 class TokenCounter:
     """Counts the tokens of UTF-8 texts. It fetches the tokenizer's JSON on first use, so it travels light."""
 
-    def __init__(self, description: Callable[[], str]):
+    def __init__(self, description: Callable[[], bytes | str]):
         self._description = description
 
+    def check_supported(self) -> None:
+        """Raise unless this is a byte-level BPE tokenizer without options that change the count."""
+        settings = json.loads(self._description())
+        model, added = settings["model"], settings["added_tokens"]
+        if model["type"] != "BPE" or _piece_pattern(settings["pre_tokenizer"]) is None:
+            raise ValueError("only byte-level BPE tokenizers that split by a pattern and add no space can be counted")
+        options = [name for name in _UNSUPPORTED_MODEL_OPTIONS if model.get(name)]
+        options += [name for name in _UNSUPPORTED_TOKEN_OPTIONS if any(token[name] for token in added)]
+        if options:
+            raise ValueError(f"tokenizers with {', '.join(options)} cannot be counted")
+
     @cached_property
     def count(self) -> Callable[[bytes], int]:
         settings = json.loads(self._description())
         specials = sorted((token["content"] for token in settings["added_tokens"]), key=len, reverse=True)
         around_specials = re.compile("|".join(map(re.escape, specials)) or "(?!)").split
-        pieces_of, in_piece = _splitter(settings), _PieceCounts(settings["model"]).__getitem__
+        pieces_of, in_piece = _splitter(settings), RememberedCounts(_piece_counter(settings["model"])).__getitem__
 
         def count(text: bytes) -> int:
             parts = around_specials(decoded(text))
@@ -124,23 +87,16 @@ class TokenCounter:
         return count
 
 
-class _PieceCounts(dict):
-    """The tokens in each piece, merged on demand. It keeps short pieces, and starts afresh when it is full."""
+def _piece_counter(model: dict) -> Callable[[str], int]:
+    symbols, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
+    merges = Merges.of((merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]), symbols)
+    inner, final = ([symbols[sign + end] for sign in _byte_signs()] for end in ("", word_end))
 
-    def __init__(self, model: dict):
-        symbols, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
-        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        self._merges = Merges.of(pairs, symbols)
-        self._inner, self._final = ([symbols[sign + end] for sign in _byte_signs()] for end in ("", word_end))
-
-    def __missing__(self, piece: str) -> int:
+    def count(piece: str) -> int:
         raw = piece.encode()
-        count = len(raw) - merge_count([*map(self._inner.__getitem__, raw[:-1]), self._final[raw[-1]]], self._merges)
-        if len(self) >= _REMEMBERED_PIECES:
-            self.clear()
-        if len(raw) <= _LONGEST_REMEMBERED:
-            self[piece] = count
-        return count
+        return len(raw) - merge_count([*map(inner.__getitem__, raw[:-1]), final[raw[-1]]], merges)
+
+    return count
 
 
 def _byte_signs() -> list[str]:
@@ -188,13 +144,3 @@ def _splitter(settings: dict) -> Callable[[str], list[str]]:
         return split_any(text) if len(words) == 1 else [piece for word in words for piece in split(word)]
 
     return split if fold and split(f"{trial}\0") == split_any(f"{trial}\0") else split_any
-
-
-def _check_supported(settings: dict) -> None:
-    model, added = settings["model"], settings["added_tokens"]
-    if model["type"] != "BPE" or _piece_pattern(settings["pre_tokenizer"]) is None:
-        raise ValueError("only byte-level BPE tokenizers that split by a pattern and add no space can be counted")
-    options = [name for name in _UNSUPPORTED_MODEL_OPTIONS if model.get(name)]
-    options += [name for name in _UNSUPPORTED_TOKEN_OPTIONS if any(token[name] for token in added)]
-    if options:
-        raise ValueError(f"tokenizers with {', '.join(options)} cannot be counted")

@@ -7,24 +7,33 @@ from pathlib import Path
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from chartlake.llm import token_counts as counting
+from chartlake.llm import merging
 from chartlake.llm.jobs import token_counts
-from chartlake.llm.token_counts import DEFAULT_TOKENIZER_FILE, Merges, TokenCounter, count_tokens, merge_count
+from chartlake.llm.merging import Merges, merge_count
+from chartlake.llm.sentence_pieces import SentencePieceCounter
+from chartlake.llm.token_counts import DEFAULT_TOKENIZER_FILE, TokenCounter, count_tokens
 from tests.llm.corpus import assert_other_columns_kept, documents, prose
 from tests.support import read_table
 
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
+PIECE_MODEL = "piece_bpe_32k.model"
+SYMBOL = st.text("ab", min_size=1, max_size=2)
 LATIN = st.text(st.characters(max_codepoint=0x24F), max_size=3)
 FRAGMENTS = [
     "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|", "'s", "'LL", " ", "  ", "\n", "\x1c", "\x85", "\xa0",
     "\x00", "é", "e\u0301", "J\u030c", "\u0338", "İ", "ΟΔΟΣ", "12", "½", "the", "aaa", "...", "😀", "\u1112\u1161",
+    "<s>", "</s>", "<unk>", "<0x41>", "\u2581", " " * 7, " " * 17, "\U00020000",
 ]
 
 
 @cache
 def counters(name):
+    if name == PIECE_MODEL:
+        processor = SentencePieceProcessor(model_file=str(FOLDER / name))
+        return SentencePieceCounter((FOLDER / name).read_bytes).count, lambda text: len(processor.encode(text or ""))
     packaged = Tokenizer.from_file(str(FOLDER / name))
     own = TokenCounter((FOLDER / name).read_text)
     return own.count, lambda text: len(packaged.encode(text or "", add_special_tokens=False))
@@ -38,7 +47,7 @@ def plain_merge_count(symbols, ranks):
     return merges
 
 
-@given(st.text("ab", max_size=30), st.lists(st.tuples(*[st.text("ab", min_size=1, max_size=2)] * 2), unique=True))
+@given(st.text("ab", max_size=30), st.lists(st.tuples(SYMBOL, SYMBOL), unique=True))
 @settings(max_examples=500, deadline=None, database=None)
 def test_the_heap_merges_like_a_rescan_of_all_pairs(word, pairs):
     ranks = {pair: rank for rank, pair in enumerate(pairs)}
@@ -47,7 +56,15 @@ def test_the_heap_merges_like_a_rescan_of_all_pairs(word, pairs):
     assert merge_count([symbols[sign] for sign in word], merges) == plain_merge_count(list(word), ranks)
 
 
-@pytest.mark.parametrize("name", [DEFAULT_TOKENIZER_FILE, "byte_bpe_50k.json"])
+@given(st.text("ab", max_size=30), st.dictionaries(st.tuples(SYMBOL, SYMBOL), st.integers(0, 2)))
+@settings(max_examples=500, deadline=None, database=None)
+def test_of_different_pairs_with_one_rank_the_leftmost_merges_first(word, ranks):
+    symbols = {text: number for number, text in enumerate({"a", "b", *chain(*ranks), *map("".join, ranks)})}
+    merges = Merges.ranked(((rank, pair) for pair, rank in ranks.items()), symbols)
+    assert merge_count([symbols[sign] for sign in word], merges) == plain_merge_count(list(word), ranks)
+
+
+@pytest.mark.parametrize("name", [DEFAULT_TOKENIZER_FILE, "byte_bpe_50k.json", PIECE_MODEL])
 @given(text=st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3) | LATIN, max_size=12).map("".join))
 @settings(max_examples=1000, deadline=None, database=None)
 def test_counts_equal_the_tokenizers_own(name, text):
@@ -56,15 +73,16 @@ def test_counts_equal_the_tokenizers_own(name, text):
 
 
 def test_a_full_memory_changes_no_count(monkeypatch):
-    monkeypatch.setattr(counting, "_REMEMBERED_PIECES", 5)
+    monkeypatch.setattr(merging, "_REMEMBERED_PIECES", 5)
     own, packaged = counters(DEFAULT_TOKENIZER_FILE)
     assert own(prose(1, 500, 20).encode()) == packaged(prose(1, 500, 20))
 
 
-def test_odd_rows_and_very_long_words_are_counted_whole(spark):
+@pytest.mark.parametrize("name", [DEFAULT_TOKENIZER_FILE, PIECE_MODEL])
+def test_odd_rows_and_very_long_words_are_counted_whole(spark, name):
     rows = [(1, None), (2, ""), (None, " \n"), (4, "É<|endoftext|>"), (4, "É<|endoftext|>"), (5, "another" * 40_000)]
-    counted = count_tokens(documents(spark, [*rows, (6, prose(6, 250_000))])).collect()
-    _, packaged = counters(DEFAULT_TOKENIZER_FILE)
+    counted = count_tokens(documents(spark, [*rows, (6, prose(6, 250_000))]), str(FOLDER / name)).collect()
+    _, packaged = counters(name)
     assert len(counted) == 7
     assert all((row.n_bytes, row.n_tokens) == (len((row.text or "").encode()), packaged(row.text)) for row in counted)
     assert_other_columns_kept(counted)
@@ -80,6 +98,20 @@ def test_a_tokenizer_that_would_be_miscounted_is_refused(spark, tmp_path, part,
         count_tokens(documents(spark, []), str(tmp_path / "other.json"))
 
 
+def test_a_model_that_does_not_merge_is_refused(spark, tmp_path):
+    # Appended to a serialized model, this field of its training settings declares it a unigram model.
+    as_unigram = b"\x12\x02\x18\x01"
+    (tmp_path / "unigram.model").write_bytes((FOLDER / PIECE_MODEL).read_bytes() + as_unigram)
+    with pytest.raises(ValueError, match="BPE models"):
+        count_tokens(documents(spark, []), str(tmp_path / "unigram.model"))
+
+
+def test_a_whole_table_is_counted_like_sentencepiece_does(spark, generated):
+    _, packaged = counters(PIECE_MODEL)
+    counted = count_tokens(spark.read.parquet(f"{generated}/documents.parquet"), str(FOLDER / PIECE_MODEL)).collect()
+    assert counted and all(row.n_tokens == packaged(row.text) for row in counted)
+
+
 def test_a_normalizer_that_changes_plain_text_is_followed():
     description = json.loads((FOLDER / DEFAULT_TOKENIZER_FILE).read_text()) | {"normalizer": {"type": "NFKD"}}
     text, packaged = "Café ½ ĳ…", Tokenizer.from_str(json.dumps(description))
