@@ -15,6 +15,7 @@ from chartlake.operators.summary import SUMMARY_TABLE, patient_360
 from chartlake.session import together
 from chartlake.sources.feeds import lake_for_delivery, read_feed, stream_feed
 from chartlake.sources.lake import Lake
+from chartlake.sources.scans import scan_parquet
 from chartlake.sources.scratch import end_run
 from chartlake.stages.audit import audit_storage
 from chartlake.stages.gold import merge_into_gold
@@ -102,7 +103,7 @@ def _stored(lake: Lake, number: int, load: str) -> DataFrame:
 
     layers = [counted(silver_rows(lake, entity, load), "silver_rows") for entity in ENTITIES]
     layers += [counted(queue.read(load), "quarantine_rows") for queue in queues if queue.has(load)]
-    layers += [counted(lake.spark.read.parquet(version.path), "gold_rows", *_TOTALS)] if is_readable else []
+    layers += [counted(scan_parquet(lake.spark, version.path), "gold_rows", *_TOTALS)] if is_readable else []
     rows = union_evolving(layers)
 
     def total(name: str) -> Column:

@@ -3,6 +3,7 @@
 import hashlib
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,16 +11,21 @@ from pyspark.sql import functions as F
 from chartlake.entities import ENTITIES, OBSERVATIONS, PATIENTS, SOURCE_FILE
 from chartlake.functions.cells import to_number
 from chartlake.functions.tiers import risk_tier, round_metric
+from chartlake.functions.times import waves
 from chartlake.operators.columns import empty_table, union_evolving, with_computed
 from chartlake.operators.joins import lookup
 from chartlake.operators.ordered import OrderedGroups, after, before
 from chartlake.operators.reports import with_tier
 from chartlake.operators.summary import GOLD_COLUMNS, value_figures
-from chartlake.sources.feeds import lake_for_delivery, read_as_silver, read_feed
+from chartlake.plans.bronze.uploads import resent_files_report
+from chartlake.session import together
+from chartlake.sources.feeds import BRONZE_FILES, lake_for_delivery, read_as_silver, read_feed, read_files
 from chartlake.sources.lake import Lake
 from chartlake.stages.compaction import compact_silver
 from chartlake.stages.gold import corrections, live_gold, merge_into_gold
+from chartlake.stages.recovery import recover_quarantine
 from chartlake.stages.retention import expire
+from chartlake.stages.routing import route_files
 from chartlake.stages.silver import build_silver, silver_rows, silver_stores
 from chartlake.stages.withdrawal import withdraw
 
@@ -77,9 +83,29 @@ def withdraw_uploads(
     """
     lake = _loaded(spark, data_dir, lake_root, batch)
     merge_into_gold(lake, batch, *(silver_rows(lake, entity, batch) for entity in ENTITIES))
-    load = _withdraw(lake, data_dir, batch, uploads, containing)
-    gold = lookup(with_tier(live_gold(lake).select(*GOLD_COLUMNS)), corrections(lake).read(load), "patient_id")
-    return gold.withColumn("previous_category", F.coalesce("previous_category", "health_category"))
+    return _corrected_gold(lake, _withdraw(lake, data_dir, batch, uploads, containing))
+
+
+def withdraw_resent_files(
+    spark: SparkSession,
+    data_dir: str,
+    lake_root: str | None = None,
+    batch: str = "initial",
+    cutoffs: Sequence[date] = (date(2024, 7, 1),),
+) -> DataFrame:
+    """Load the clinics' files to Gold, take back those that only repeat an earlier one, and return the corrected Gold.
+
+    A file that is sent again under a new key counts twice until it is withdrawn; the rows of the first,
+    which equal its own, stay. The files come period by period, and Silver is compacted during the withdrawal.
+    """
+    lake = lake_for_delivery(spark, data_dir, lake_root, batch, BRONZE_FILES)
+    for period, landed in waves("landed_at", cutoffs, batch).items():
+        route_files(read_files(spark, data_dir).where(landed), lake, period)
+        recover_quarantine(lake)
+        merge_into_gold(lake, period, *(silver_rows(lake, entity, period) for entity in ENTITIES))
+    resent = resent_files_report(spark, data_dir)
+    load, _ = together(spark, lambda: withdraw(lake, resent, f"{batch}-resent"), lambda: compact_silver(lake))
+    return _corrected_gold(lake, load)
 
 
 def purge_withdrawn_rows(
@@ -120,6 +146,12 @@ def _withdraw(lake: Lake, data_dir: str, batch: str, uploads: Sequence[str], con
     return withdraw(lake, listed.toDF("file_key"), f"{batch}-{asked}")
 
 
+def _corrected_gold(lake: Lake, load: str) -> DataFrame:
+    """Live Gold with each row's tier, and the tier that its key had before a correcting load."""
+    gold = lookup(with_tier(live_gold(lake).select(*GOLD_COLUMNS)), corrections(lake).read(load), "patient_id")
+    return gold.withColumn("previous_category", F.coalesce("previous_category", "health_category"))
+
+
 def _rows_in_files(lake: Lake, name: str) -> DataFrame:
     """Per entity and branch, the rows of the files in use, whether readers see them or not."""
     labelled = [empty_table(lake.spark, "entity string, branch string")]

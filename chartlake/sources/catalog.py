@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from chartlake.functions.cells import quoted
+from chartlake.sources.scans import as_pattern
 from chartlake.sources.tables import SnapshotTable
 
 
@@ -20,5 +21,5 @@ def register_table(table: SnapshotTable, name: str, database: str | None = None)
         table.read().createOrReplaceTempView(name)
         return spark.table(name)
     view = f"{quoted(database)}.{quoted(name)}"
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{quoted(current.path)}")
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{quoted(as_pattern(current.path))}")
     return spark.table(view)

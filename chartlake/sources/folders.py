@@ -14,6 +14,12 @@ HIDDEN = ("_", ".")
 _LINES_AT_ONCE = 10_000
 
 
+def check_name(name: str) -> None:
+    """Refuse a name for a batch or load that is no single folder's, or whose folder readers would pass over."""
+    if not name or name.startswith(HIDDEN) or "/" in name or ":" in name:
+        raise ValueError(f"{name!r} cannot name a batch: it is empty, starts with _ or ., or contains / or :")
+
+
 @dataclass(frozen=True)
 class Folder:
     """A path on HDFS, a mounted share or an object store."""

@@ -10,10 +10,10 @@ from pyspark.sql.types import MapType, StringType, StructType
 
 from chartlake.entities import ABSENT, OTHER_CELLS, SOURCE_FILE, declared_columns
 from chartlake.operators.routing import QUARANTINE, SILVER
-from chartlake.sources.folders import Folder
+from chartlake.sources.folders import Folder, check_name
 from chartlake.sources.scans import text_schema
 from chartlake.sources.scratch import shared_folder
-from chartlake.sources.stores import BATCH, CSV, FILE, PARQUET, ROW, BatchStore
+from chartlake.sources.stores import BATCH, CSV, ORIGIN, PARQUET, ROW, BatchStore
 from chartlake.sources.tables import Combine, MergedTable, SnapshotTable
 
 CLEAN_BRANCH = "original_clean"
@@ -44,6 +44,7 @@ class Lake:
 
     def claim(self, batch: str, source: Folder) -> None:
         """Tie a batch name to the source's files, so that a retry may use it again but other data may not."""
+        check_name(batch)
         claims = self.root / "logs/deliveries" / batch / source.name
         digest = hashlib.sha256(repr(source.files()).encode()).hexdigest()
         if claims.names() not in ([], [digest]):
@@ -104,7 +105,7 @@ class Lake:
         schema = text_schema(declared_columns(entity)).add(OTHER_CELLS, MapType(StringType(), StringType()))
         positions = text_schema(["batch", "patient", "file"]).add("row_index", "long")
         deletes = self.store(f"deletes/{RECOVERED_BRANCH}/{entity}", schema=positions)
-        by_position = f"{FILE} = file AND {ROW} = row_index"
+        by_position = f"{ORIGIN} = file AND {ROW} = row_index"
         return BatchStore(self.root, f"silver/{entity}/{RECOVERED_BRANCH}", PARQUET, schema, deletes, by_position)
 
     def gold(self, name: str) -> SnapshotTable:

@@ -39,6 +39,17 @@ def text_schema(names: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
+def lookup_options(key: str) -> dict[str, object]:
+    """How to write Parquet that is sorted by a key, so that a scan for a few keys reads little more than their rows."""
+    return {
+        f"parquet.bloom.filter.enabled#{key}": True,
+        "parquet.bloom.filter.adaptive.enabled": True,
+        f"parquet.enable.dictionary#{key}": False,
+        "parquet.page.row.count.limit": 256,
+        "parquet.block.size": 16 * 2**20,
+    }
+
+
 def file_stream(
     spark: SparkSession, schema: StructType | str, max_bytes_per_batch: int | None = MAX_BYTES_PER_BATCH
 ) -> DataStreamReader:
@@ -57,7 +68,7 @@ def scan_csv(spark: SparkSession, *paths: str, lineage: str | None = None) -> Da
     by_layout = defaultdict(list)
     for path in paths:
         if layout := _csv_layout(Folder(spark, path)):
-            by_layout[layout].append(_as_pattern(path))
+            by_layout[layout].append(as_pattern(path))
     scans = []
     for (names, line_end), group in by_layout.items():
         scan = spark.read.schema(text_schema(names)).options(**CSV_READ_OPTIONS | {"lineSep": line_end}).csv(group)
@@ -68,10 +79,10 @@ def scan_csv(spark: SparkSession, *paths: str, lineage: str | None = None) -> Da
 def scan_known(spark: SparkSession, paths: Sequence[str], file_format: str, schema: StructType) -> DataFrame:
     """Folders of a known layout as one scan. Planning it opens no file; another CSV header raises."""
     options = CSV_READ_OPTIONS | {"enforceSchema": "false"} if file_format == "csv" else {}
-    return spark.read.load(list(map(_as_pattern, paths)), file_format, schema, **options)
+    return spark.read.load(list(map(as_pattern, paths)), file_format, schema, **options)
 
 
-def _as_pattern(path: str) -> str:
+def as_pattern(path: str) -> str:
     """Spark's readers take patterns; this one matches just the path."""
     return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
 
@@ -105,7 +116,7 @@ def scan_parquet(spark: SparkSession, *paths: str) -> DataFrame | None:
     if not paths:
         return None
     try:
-        return spark.read.option("mergeSchema", "true").parquet(*paths)
+        return spark.read.option("mergeSchema", "true").parquet(*map(as_pattern, paths))
     except AnalysisException as error:
         if len(paths) == 1 and error.getCondition() in _NO_DATA_ERRORS:
             return None

@@ -20,8 +20,8 @@ from pyspark.sql.types import StructType
 
 from chartlake.operators.columns import empty_table, union_evolving
 from chartlake.session import in_parallel
-from chartlake.sources.folders import Folder
-from chartlake.sources.scans import CSV_WRITE_OPTIONS, scan_csv, scan_known, scan_parquet
+from chartlake.sources.folders import Folder, check_name
+from chartlake.sources.scans import CSV_WRITE_OPTIONS, lookup_options, scan_csv, scan_known, scan_parquet
 from chartlake.sources.scratch import move_published, publish, temporary_folder
 
 logger = logging.getLogger(__name__)
@@ -30,8 +30,11 @@ CSV = "csv"
 PARQUET = "parquet"
 TARGET_FILE_BYTES = 256 * 2**20
 
-# Where a stored row lies: in which batch, in which file, and in Parquet at which index of that file.
-BATCH, FILE, ROW = "_batch", "_file", "_row"
+# Where a stored row lies: in which batch, and in which file.
+BATCH, FILE = "_batch", "_file"
+
+# A row's position: the file that it was first stored in, and in Parquet its index there. Compaction keeps both.
+ORIGIN, ROW = "_origin", "_row"
 
 _SIDE = "_side"
 _ENROLLED = "logs/datasets"
@@ -122,6 +125,7 @@ class BatchStore(Dataset):
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Store rows as a batch, unless a batch of that name is stored already."""
+        check_name(batch)
         if self.has(batch):
             logger.info("%s already holds %s", self.folder.path, batch)
         else:
@@ -143,7 +147,7 @@ class BatchStore(Dataset):
         if not self._merges() and not self._pending_deletes([]):
             return self._scan([self.folder / batch for batch in batches or self.folder.names()])
         rows = self.located(*batches)
-        return None if rows is None else rows.drop(BATCH, FILE, ROW)
+        return None if rows is None else rows.drop(BATCH, FILE, ORIGIN, ROW)
 
     def read_as(self, schema: StructType | str) -> DataFrame:
         """All batches as a table with exactly these columns; empty if there are none."""
@@ -156,7 +160,7 @@ class BatchStore(Dataset):
         return (stored if has_all else union_evolving([empty, stored])).select(empty.columns)
 
     def located(self, *batches: str) -> DataFrame | None:
-        """Like `read`, with each row's `_batch`, `_file` and `_row`. CSV batches need the store to have a schema."""
+        """Like `read`, with each row's `_batch`, `_file`, `_origin` and `_row`. A CSV store needs a schema for it."""
         merges = self._merges()
         wanted, pending = set(batches or self.folder.names()), self._pending_deletes(merges)
         loose = sorted(wanted.difference(*(merge.batches for merge in merges)))
@@ -171,12 +175,15 @@ class BatchStore(Dataset):
         name = f"{batch}-{uuid.uuid4().hex}" if archive.has(batch) else batch
         move_published(self.folder / batch, archive.folder / name)
 
-    def compact(self, target_bytes: int = TARGET_FILE_BYTES, purge: bool = False) -> Compaction:
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES, purge: bool = False, key: str | None = None) -> Compaction:
         """Rewrite the batches and merges whose files average under half of `target_bytes` as files of about that size.
 
         Deleted rows are left out. With `purge`, whatever else holds any is rewritten too, however large.
+        With a `key`, each new file is sorted by that column and has a Bloom filter on it.
+
         One rename brings in the new files with the index of the names that they cover. The old files
         stay until they expire, so neither a reader, nor a writer of further batches, nor a stop is affected.
+        Rows keep their positions, so deletes that are stored meanwhile apply to the new files as well.
         """
         merges = self._merges()
         pending = self._pending_deletes(merges)
@@ -199,7 +206,10 @@ class BatchStore(Dataset):
 
         n_bytes = _SIZE_AS_PARQUET[self.file_format] * sum(sum(sizes[self.folder / batch]) for batch in loose)
         n_bytes += sum(sum(sizes[merge.folder]) for merge in merges)
-        staged = self.write_staged(self._located(loose, merges, pending).coalesce(max(1, ceil(n_bytes / target_bytes))))
+        rows = self._located(loose, merges, pending).drop(FILE).coalesce(max(1, ceil(n_bytes / target_bytes)))
+        writer = rows.write if key is None else rows.sortWithinPartitions(key).write.options(**lookup_options(key))
+        staged = self.staging_folder()
+        writer.parquet(staged.path, mode="append")
         index = {
             "batches": sorted(set(loose).union(*(merge.batches for merge in merges))),
             "replaces": sorted(name for merge in merges for name in (merge.folder.name, *merge.replaces)),
@@ -239,7 +249,8 @@ class BatchStore(Dataset):
     def _located(self, loose: Sequence[str], merges: Sequence[Merge], pending: Sequence[str]) -> DataFrame | None:
         scans = [self._placed([self.folder / batch for batch in loose])] if loose else []
         if merges:
-            merged = replace(self, file_format=PARQUET, schema=self.schema and self.schema[:].add(BATCH, "string"))
+            placed = self.schema and self.schema[:].add(BATCH, "string").add(ORIGIN, "string").add(ROW, "long")
+            merged = replace(self, file_format=PARQUET, schema=placed)
             scans.append(merged._placed([merge.folder for merge in merges]))
         if not scans:
             return None
@@ -251,9 +262,11 @@ class BatchStore(Dataset):
     def _placed(self, folders: Sequence[Folder]) -> DataFrame:
         """The folders' rows with their places. A file goes by its folder and its name, so that a lake can be moved."""
         rows, file = self._scan(folders), F.substring_index("_metadata.file_path", "/", -2)
+        if ORIGIN in rows.columns:
+            return rows.withColumn(FILE, file)
         folder = F.url_decode(F.replace(F.substring_index(file, "/", 1), F.lit("+"), F.lit("%2B")))
         row = F.col("_metadata.row_index") if self.file_format == PARQUET else F.lit(None).cast("long")
-        return rows.withColumns({BATCH: F.col(BATCH) if BATCH in rows.columns else folder, FILE: file, ROW: row})
+        return rows.withColumns({BATCH: folder, FILE: file, ORIGIN: file, ROW: row})
 
 
 def append_split(
@@ -264,6 +277,7 @@ def append_split(
     The stores share one file format, and a side without rows is not written. A retry adds only the
     sides that are not stored yet. `drop` names columns that only `side` needs.
     """
+    check_name(batch)
     pending = {name: store for name, store in stores.items() if not store.has(batch)}
     if not pending:
         logger.info("every side already holds %s", batch)

@@ -19,8 +19,8 @@ from pyspark.sql.types import StructType
 
 from chartlake.operators.joins import merge_by_key, with_keys
 from chartlake.sources.buckets import scan_buckets, write_buckets
-from chartlake.sources.folders import Folder
-from chartlake.sources.scans import scan_known
+from chartlake.sources.folders import Folder, check_name
+from chartlake.sources.scans import as_pattern, lookup_options, scan_known
 from chartlake.sources.scratch import publish
 from chartlake.sources.stores import PARQUET, Dataset
 
@@ -47,7 +47,7 @@ class SnapshotTable(Dataset):
     def read(self) -> DataFrame | None:
         """The newest version; None before the first."""
         current = self.current()
-        return None if current is None else self.root.spark.read.parquet(current.path)
+        return None if current is None else self.root.spark.read.parquet(as_pattern(current.path))
 
     def loads(self) -> list[str]:
         """The names of the loads applied so far, oldest first."""
@@ -68,6 +68,7 @@ class SnapshotTable(Dataset):
         self, rows: DataFrame, load: str = "rebuild", partition_by: Sequence[str] = (), expected_rows: int | None = None
     ) -> DataFrame:
         """Store rows as the newest version and return them as stored, unless their number is not as expected."""
+        check_name(load)
         reader = self.root.spark.read.schema(rows.schema)
         staged = self.write_staged(rows, PARQUET, partition_by)
         if expected_rows is not None and (written := reader.parquet(staged.path).count()) != expected_rows:
@@ -77,7 +78,7 @@ class SnapshotTable(Dataset):
         number = int(versions[-1].partition("-")[0]) + 1 if versions else 1
         version = self.folder / f"{number:010d}-{load}"
         publish(staged, version)
-        return reader.parquet(version.path)
+        return reader.parquet(as_pattern(version.path))
 
     def update(self, load: str, merge: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
         """Replace the table with `merge(current rows)`, once per load name, and return the result."""
@@ -127,6 +128,7 @@ class MergedTable(Dataset):
 
     def add(self, changes: DataFrame, load: str, keep: Column | None = None) -> None:
         """Merge in changes that have one row per key, once per load name. Of what it writes, only `keep` stays."""
+        check_name(load)
         with _adding.setdefault(self.folder.path, Lock()):
             if self.has(load):
                 logger.info("%s already holds %s", self.folder.path, load)
@@ -204,16 +206,9 @@ class IndexedTable(MergedTable):
 
     def _write(self, rows: DataFrame, kept: Sequence[Segment], folded: Sequence[Segment]) -> Folder:
         key = self.keys[0]
-        options = {
-            f"parquet.bloom.filter.enabled#{key}": True,
-            "parquet.bloom.filter.adaptive.enabled": True,
-            f"parquet.enable.dictionary#{key}": False,
-            "parquet.page.row.count.limit": 256,
-            "parquet.block.size": 16 * 2**20,
-        }
         ranged = rows.repartitionByRange(key, F.xxhash64(*rows.columns)) if folded else rows
         with self._new_segment(ranged.sortWithinPartitions(key)) as (counted, folder):
-            counted.write.options(**options).parquet(folder.path, mode="append")
+            counted.write.options(**lookup_options(key)).parquet(folder.path, mode="append")
         return folder
 
 

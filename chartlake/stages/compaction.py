@@ -3,10 +3,11 @@
 import logging
 
 from chartlake.entities import ENTITIES
+from chartlake.operators.routing import QUARANTINE
 from chartlake.session import in_parallel
 from chartlake.sources.lake import Lake
-from chartlake.sources.stores import TARGET_FILE_BYTES, Compaction
-from chartlake.stages.recovery import receipts
+from chartlake.sources.stores import TARGET_FILE_BYTES, BatchStore, Compaction
+from chartlake.stages.receipts import receipts
 from chartlake.stages.silver import silver_stores
 
 logger = logging.getLogger(__name__)
@@ -15,14 +16,19 @@ logger = logging.getLogger(__name__)
 def compact_silver(lake: Lake, target_bytes: int = TARGET_FILE_BYTES, purge: bool = False) -> dict[str, Compaction]:
     """Compact both branches of every entity, with their deletes and receipts; report the files of each by its path.
 
-    Loads may go on meanwhile, and a stopped or repeated compaction does no harm. It must not run at
-    the same time as a removal of uploads, which names rows by their file. `expire` frees the old files.
+    Loads, recoveries and withdrawals may go on meanwhile, and a stopped or repeated compaction does no
+    harm. Silver's new files are laid out for finding a patient's rows, and `expire` frees the old ones.
     With `purge`, large batches are rewritten too if they hold removed rows, so that no file in use has any.
     """
     branches = [store for entity in ENTITIES for store in silver_stores(lake, entity).values()]
-    beside = [*(branch.deletes for branch in branches), *(receipts(lake, entity) for entity in ENTITIES)]
-    stores = {store.path: store for store in (*branches, *beside) if store.folder.exists()}
-    reports = dict(zip(stores, in_parallel(lake.spark, lambda path: stores[path].compact(target_bytes, purge), stores)))
+    deletes = [lake.removed_uploads(QUARANTINE), *(branch.deletes for branch in branches)]
+    logs = [receipts(lake, entity) for entity in ENTITIES]
+    stores = {store.path: store for store in (*branches, *deletes, *logs) if store.folder.exists()}
+
+    def compact(store: BatchStore) -> Compaction:
+        return store.compact(target_bytes, purge, key="patient" if store in branches else None)
+
+    reports = dict(zip(stores, in_parallel(lake.spark, compact, stores.values())))
     for path, report in reports.items():
         logger.info("%s: merged %d batches, from %d files to %d", path, *report)
     return reports

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.entities import ENTITIES
+from chartlake.entities import ENTITIES, PATIENTS
 from chartlake.functions.tiers import risk_tier
 from chartlake.operators.columns import empty_table, union_evolving
 from chartlake.operators.joins import lookup
@@ -26,10 +26,10 @@ from chartlake.operators.versions import latest
 from chartlake.session import together
 from chartlake.sources.lake import Lake
 from chartlake.sources.scans import text_schema
-from chartlake.sources.scratch import materialize, scratch_scope
+from chartlake.sources.scratch import materialize, materialize_counting, scratch_scope
 from chartlake.sources.stores import BatchStore
 from chartlake.sources.tables import BucketedTable
-from chartlake.stages.silver import load_silver, silver_rows, silver_stores
+from chartlake.stages.silver import load_silver, silver_rows, silver_rows_of, silver_stores
 from chartlake.stages.standings import Standings
 
 LIVE_SUMMARY_TABLE = "patient_360_live"
@@ -150,10 +150,12 @@ def correct_gold(lake: Lake, load: str, lost: DataFrame) -> None:
     applied = live_gold_table(lake).loads()
     if applied and load not in applied:
         in_gold = lost.join(lake.spark.createDataFrame(pa.table({"batch": applied})), "batch", "left_semi")
-        keys = materialize(in_gold.select(_key("patient").alias("key")).distinct())
-        silver = (silver_rows(lake, entity, *applied).withColumn("key", _key("patient")) for entity in ENTITIES)
-        remaining = (lookup(rows, keys, "key", "left_semi") for rows in silver)
-        merge_into_gold(lake, load, *remaining, anew=keys.toDF("patient"))
+        touched = in_gold.select(_key("patient").alias("patient")).distinct()
+        keys, (has_keyless,) = materialize_counting(touched, F.col("patient") == "")
+        patients, observations, encounters = (silver_rows_of(keys, lake, entity, *applied) for entity in ENTITIES)
+        if has_keyless:
+            patients = patients.union(silver_rows(lake, PATIENTS, *applied).where(F.col("patient").isNull()))
+        merge_into_gold(lake, load, patients, observations, encounters, anew=keys)
 
 
 def corrections(lake: Lake) -> BatchStore:

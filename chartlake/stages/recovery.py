@@ -2,28 +2,26 @@
 
 A recovered batch takes the name of its Quarantine batch. Its receipts are stored first and its rows
 second, so after a stop the next run sees which of the two, or only the clean-up, is still to do.
+The clean-up also deletes the rows of uploads that were removed while they were being repaired.
 """
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from chartlake.entities import ENTITIES, SOURCE_FILE
 from chartlake.operators.columns import empty_table, union_labelled
 from chartlake.operators.repair import HeaderRepair
 from chartlake.session import in_parallel, together
 from chartlake.sources.lake import UPLOAD, Lake
-from chartlake.sources.stores import BATCH, BatchStore
+from chartlake.sources.stores import BATCH
+from chartlake.stages.receipts import RECEIPTS, delete_removed_rows, receipts
 
 MAX_BATCHES_PER_JOB = 1000
 
 _COUNTS = ("recovered_rows", "cells_changed", "nulls_left")
-_RECEIPTS = (
-    "file_key string, repair string, recovered_rows bigint, cells_changed bigint, nulls_left bigint, "
-    "digests array<binary>"
-)
 
 
 def recover_quarantine(lake: Lake, entities: Sequence[str] = ENTITIES) -> None:
@@ -44,26 +42,15 @@ def recover_batches(lake: Lake, entity: str, batches: Sequence[str]) -> None:
     _retire(lake, entity, waiting)
 
 
-def finish_begun_recoveries(lake: Lake) -> None:
-    """Store the rows of the batches that a stopped run has left with only their receipts, so that the two agree."""
-    for entity in ENTITIES:
-        _append_repaired(lake, entity, receipts(lake, entity).among(lake.quarantine(entity).batches()))
-
-
 def retire_recovered(lake: Lake, entities: Sequence[str] = ENTITIES) -> None:
     """Archive the batches whose repaired rows are stored. Batches that came in meanwhile stay."""
     for entity in entities:
         _retire(lake, entity, lake.quarantine(entity).batches())
 
 
-def receipts(lake: Lake, entity: str) -> BatchStore:
-    """The `HeaderRepair.receipts` of each recovered batch, under its name."""
-    return lake.store(f"logs/recovery/{entity}", schema=StructType.fromDDL(_RECEIPTS))
-
-
 def recovery_log(lake: Lake) -> DataFrame:
     """One row per file recovered so far, with its `batch`: the repair it got and how much that changed."""
-    nothing = empty_table(lake.spark, f"{_RECEIPTS}, {BATCH} string")
+    nothing = empty_table(lake.spark, f"{RECEIPTS}, {BATCH} string")
     logged = union_labelled({entity: receipts(lake, entity).located() or nothing for entity in ENTITIES})
     files = logged.groupBy("file_key", "entity", "repair", F.col(BATCH).alias("batch"))
     return files.agg(*(F.sum(name).alias(name) for name in _COUNTS))
@@ -91,5 +78,7 @@ def _append_repaired(lake: Lake, entity: str, waiting: Sequence[str]) -> None:
 
 def _retire(lake: Lake, entity: str, waiting: Sequence[str]) -> None:
     queue, archive = lake.quarantine(entity), lake.archive(entity)
-    for batch in lake.recovered(entity).among(waiting):
+    repaired = lake.recovered(entity).among(waiting)
+    delete_removed_rows(lake, entity, repaired, f"recovery-{uuid.uuid4().hex}")
+    for batch in repaired:
         queue.retire(batch, archive)

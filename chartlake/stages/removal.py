@@ -1,23 +1,19 @@
 """Taking the rows of uploads out of the lake for every reader, without rewriting a batch.
 
 Clean and quarantined rows name their upload, so it is enough to list it. Recovered rows have no
-lineage. Their receipts tell which rows, and how many copies of each, an upload gave to a batch; that
-many are deleted by file and row index. Equal rows of other uploads stay, as any copy serves for another.
+lineage, and are found by their receipts. A removal lists its uploads before it looks for recovered
+rows, and a recovery stores its rows before it looks at that list, so if they overlap, one of them sees both.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.entities import ENTITIES
-from chartlake.operators.joins import lookup
-from chartlake.operators.ordered import OrderedGroups, before
-from chartlake.operators.repair import row_digest
 from chartlake.operators.routing import QUARANTINE, SILVER
 from chartlake.session import in_parallel
 from chartlake.sources.lake import Lake
-from chartlake.sources.scratch import materialize, materialize_counting, scratch_scope
-from chartlake.sources.stores import BATCH, FILE, ROW
-from chartlake.stages.recovery import finish_begun_recoveries, receipts
+from chartlake.sources.scratch import materialize_counting, scratch_scope
+from chartlake.stages.receipts import delete_removed_rows
 
 _UPLOAD = ["batch", "file_key"]
 
@@ -29,7 +25,6 @@ def remove_uploads(lake: Lake, sides: DataFrame, name: str) -> None:
     Quarantined rows go whether they still wait or have been recovered. A side that is already gone
     is passed over. After a stop, run it again with the same sides under the same name.
     """
-    finish_begun_recoveries(lake)
 
     def hide(side: str) -> None:
         removed = lake.removed_uploads(side)
@@ -41,23 +36,6 @@ def remove_uploads(lake: Lake, sides: DataFrame, name: str) -> None:
                 removed.append(new, name)
 
     in_parallel(lake.spark, hide, [SILVER, QUARANTINE])
-    if lake.removed_uploads(QUARANTINE).has(name):
-        gone = lake.removed_uploads(QUARANTINE).read(name).withColumnRenamed("batch", BATCH)
-        batches = [batch for (batch,) in gone.select(BATCH).distinct().collect()]
-        in_parallel(lake.spark, lambda entity: _delete_recovered(lake, entity, gone, batches, name), ENTITIES)
-
-
-def _delete_recovered(lake: Lake, entity: str, uploads: DataFrame, batches: list[str], name: str) -> None:
-    recovered, log = lake.recovered(entity), receipts(lake, entity)
-    batches = log.among(batches)
-    if not batches or recovered.deletes.has(name):
-        return
-    given = lookup(log.located(*batches), uploads, [BATCH, "file_key"], "left_semi")
-    copies = given.select(BATCH, F.explode("digests").alias("digest")).groupBy(BATCH, "digest").count()
-
-    digest = row_digest(*recovered.schema.names).alias("digest")
-    stored = recovered.located(*batches).select(BATCH, FILE, ROW, "patient", digest)
-    equal = materialize(lookup(stored, materialize(copies), [BATCH, "digest"], "inner"))
-    ranked = OrderedGroups.of(equal, [BATCH, "digest"], [FILE, ROW]).annotate(earlier=before(F.sum, F.lit(1)))
-    chosen = ranked.rows.where(F.zeroifnull("earlier") < F.col("count"))
-    recovered.deletes.append(chosen.select(BATCH, "patient", FILE, ROW).toDF(*recovered.deletes.schema.names), name)
+    if (quarantined := lake.removed_uploads(QUARANTINE)).has(name):
+        batches = [batch for (batch,) in quarantined.read(name).select("batch").distinct().collect()]
+        in_parallel(lake.spark, lambda entity: delete_removed_rows(lake, entity, batches, name), ENTITIES)

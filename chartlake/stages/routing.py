@@ -83,7 +83,7 @@ def route_files(files: DataFrame, lake: Lake, batch: str) -> None:
     folders = {path.split("/")[-2] for path in records.inputFiles()}
     in_parallel(lake.spark, write, [entity for entity in (*ENTITIES, OTHER) if f"entity={entity}" in folders])
     counts = routing_counts(records, F.col("is_bad"), ["file_key", "entity", "problem"])
-    routing_table(lake).add(_outcomes(counts), batch)
+    _log_outcomes(counts, lake, batch)
 
 
 def route_landed_batches(lake: Lake) -> None:
@@ -127,7 +127,16 @@ def routing_log(lake: Lake, of: DataFrame | None = None) -> DataFrame:
     With `of`, only the files that its `file_key` names are looked up, which reads little else.
     """
     table = routing_table(lake)
-    return (table.read() if of is None else table.read_matching(of)) or empty_table(lake.spark, _LOG_SCHEMA)
+    logged = table.read() if of is None else table.read_matching(of)
+    return empty_table(lake.spark, _LOG_SCHEMA) if logged is None else logged.drop("batch")
+
+
+def batches_without(lake: Lake, files: DataFrame) -> set[str]:
+    """The batches that the log knows to hold none of the files that a `file_key` names. It looks up only those."""
+    table = routing_table(lake)
+    if not (logged := set(table.loads())):
+        return logged
+    return logged - {batch for (batch,) in table.read_matching(files).select("batch").distinct().collect()}
 
 
 def unusable_files(lake: Lake) -> DataFrame:
@@ -160,7 +169,7 @@ def _route_and_log(rows: DataFrame, lake: Lake, entity: str, batch: str) -> None
     """Route a landed table, and log it like a file that is named after its batch."""
     counts = route_and_count(rows.withColumn(SOURCE_FILE, F.lit(batch)), lake, entity, batch)
     labels = {"file_key": F.lit(batch), "entity": F.lit(entity), "problem": F.lit(None).cast("string")}
-    routing_table(lake).add(_outcomes(counts.withColumns(labels)), batch)
+    _log_outcomes(counts.withColumns(labels), lake, batch)
 
 
 def _write_sides(rows: DataFrame, lake: Lake, entity: str, batch: str) -> bool:
@@ -171,7 +180,7 @@ def _write_sides(rows: DataFrame, lake: Lake, entity: str, batch: str) -> bool:
     return append_split(rows, destination(F.col("is_bad")), stores, batch, drop=["is_bad"])
 
 
-def _outcomes(counts: DataFrame) -> DataFrame:
+def _log_outcomes(counts: DataFrame, lake: Lake, batch: str) -> None:
     described = counts.withColumns(
         {
             "status": F.when(F.col("problem").isNull(), ROUTED).otherwise(FAILED),
@@ -179,4 +188,5 @@ def _outcomes(counts: DataFrame) -> DataFrame:
             "quarantine_name": F.when(F.col("quarantined_rows") > 0, tagged_name(QUARANTINE_TAG, "file_key")),
         }
     )
-    return described.select(empty_table(counts.sparkSession, _LOG_SCHEMA).columns)
+    outcomes = described.select(*empty_table(lake.spark, _LOG_SCHEMA).columns, F.lit(batch).alias("batch"))
+    routing_table(lake).add(outcomes, batch)

@@ -9,6 +9,7 @@ from chartlake.entities import DATA_COLUMNS, SOURCE_FILE
 from chartlake.functions.cells import to_time
 from chartlake.functions.times import month_label
 from chartlake.operators.columns import empty_table, union_labelled
+from chartlake.operators.joins import with_keys
 from chartlake.operators.layout import with_cell_map, with_named_cells
 from chartlake.session import in_parallel
 from chartlake.sources.lake import CLEAN_BRANCH, RECOVERED_BRANCH, Lake
@@ -78,6 +79,11 @@ def silver_rows(lake: Lake, entity: str, *batches: str) -> DataFrame:
     return union_labelled(branches or {RECOVERED_BRANCH: empty_table(lake.spark, schema)}, BRANCH)
 
 
+def silver_rows_of(patients: DataFrame, lake: Lake, entity: str, *batches: str) -> DataFrame:
+    """The `silver_rows` of the keys in a `patient` column. In compacted files, a few keys read only their own pages."""
+    return with_keys(silver_rows(lake, entity, *batches), patients, "patient")
+
+
 def compact_by_month(lake: Lake, entity: str, time: str) -> DataFrame:
     """Replace the entity's `by_month` table with both branches, partitioned by the month of `time`.
 

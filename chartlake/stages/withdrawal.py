@@ -2,6 +2,7 @@
 
 A withdrawal first stores what it found, and does everything else from that record. So it can be
 stopped anywhere and run again under its name, although by then the rows may be out of sight.
+It reads only the batches that the routing log names for its uploads, and those that have no log.
 """
 
 from pyspark.sql import DataFrame
@@ -15,8 +16,9 @@ from chartlake.sources.lake import UPLOAD, Lake
 from chartlake.sources.scratch import materialize, scratch_scope
 from chartlake.sources.stores import BATCH
 from chartlake.stages.gold import correct_gold, require_finished_loads
-from chartlake.stages.recovery import finish_begun_recoveries, recovery_log, retire_recovered
+from chartlake.stages.receipts import receipts, with_receipts
 from chartlake.stages.removal import remove_uploads
+from chartlake.stages.routing import batches_without
 
 _LOG = "withdrawals"
 _COUNTS = ("clean_rows", "recovered_rows", "waiting_rows")
@@ -33,12 +35,13 @@ def withdraw(lake: Lake, uploads: DataFrame, name: str) -> str:
     Order, repeats, and names that were never loaded or are already gone do not matter. An upload
     that comes again in a later batch counts again, and what it once replaced does not come back.
     A Gold table that is rebuilt as a whole follows at its next rebuild.
+
+    Recoveries and compactions may run meanwhile. If a recovery archives a batch just while its rows are
+    being counted, the withdrawal fails before it has changed anything, and can be run again.
     """
     load, log = f"withdrawal-{name}", lake.log(_LOG)
     require_finished_loads(lake, besides=load)
     if not log.has(load):
-        finish_begun_recoveries(lake)
-        retire_recovered(lake)
         listed = materialize(uploads.select("file_key").distinct())
         log.append(_rows_of(lake, listed).withColumn("withdrawal", F.lit(name)), load)
     found = log.read(load)
@@ -58,17 +61,26 @@ def withdrawal_log(lake: Lake) -> DataFrame:
 
 def _rows_of(lake: Lake, uploads: DataFrame) -> DataFrame:
     """How many rows the uploads have in each batch of each store, and in clean Silver for which patients."""
-    removed = lake.removed_uploads(QUARANTINE)
-    recovered = recovery_log(lake).join(uploads, "file_key", "left_semi")
-    recovered = recovered.join(removed.read_as(removed.schema), ["batch", "file_key"], "left_anti")
-    found = [empty_table(lake.spark, _FOUND), recovered.withColumn("side", F.lit(QUARANTINE))]
+    unrelated, removed = batches_without(lake, uploads), lake.removed_uploads(QUARANTINE)
+    found = [empty_table(lake.spark, _FOUND)]
+
+    def count(rows: DataFrame, entity: str, side: str, name: str) -> None:
+        own = lookup(rows.withColumnRenamed(BATCH, "batch"), uploads, "file_key", "left_semi")
+        counts = own.groupBy(own.drop(name).columns).agg(F.sum(name).alias(name))
+        found.append(counts.withColumns({"entity": F.lit(entity), "side": F.lit(side)}))
 
     for entity in (*ENTITIES, OTHER):
+        clean, queued, repaired = (
+            sorted(set(store(entity).batches()) - unrelated) for store in (lake.clean, lake.quarantine, lake.recovered)
+        )
+        waiting = sorted(set(queued) - set(repaired))
         patient = F.lit(None).cast("string").alias("patient") if entity == OTHER else F.col("patient")
-        for side, count in ((SILVER, "clean_rows"), (QUARANTINE, "waiting_rows")):
-            if (rows := lake.routed(side, entity).located()) is not None:
-                traced = rows.select(F.col(BATCH).alias("batch"), F.expr(UPLOAD).alias("file_key"), patient)
-                own = lookup(traced, uploads, "file_key", "left_semi").groupBy(traced.columns)
-                labels = {"entity": F.lit(entity), "side": F.lit(side)}
-                found.append(own.agg(F.count("*").alias(count)).withColumns(labels))
+        for side, batches, name in ((SILVER, clean, "clean_rows"), (QUARANTINE, waiting, "waiting_rows")):
+            if batches:
+                traced = (BATCH, F.expr(UPLOAD).alias("file_key"), patient, F.lit(1).alias(name))
+                count(lake.routed(side, entity).located(*batches).select(*traced), entity, side, name)
+        if batches := with_receipts(lake, entity, repaired):
+            given = receipts(lake, entity).located(*batches).select(BATCH, "file_key", "recovered_rows")
+            gone = removed.read_as(removed.schema).withColumnRenamed("batch", BATCH)
+            count(given.join(gone, [BATCH, "file_key"], "left_anti"), entity, QUARANTINE, "recovered_rows")
     return union_evolving(found).select(found[0].columns)

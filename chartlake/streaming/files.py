@@ -35,7 +35,7 @@ def route_packs(lake: Lake, every: str | None = None) -> StreamingQuery:
 def watch_uploads(lake: Lake, every: str, then: Callable[[Lake], object] = lambda lake: None) -> StreamingQuery:
     """Run `route_uploads` at an interval such as "1 minute". The stream is only a clock; progress is in the lake.
 
-    An upload can replace rows that are being recovered, so recover in `then` and not beside this stream.
+    Recovery can follow in `then`, or run beside this stream.
     """
 
     def tick(*_: object) -> None:

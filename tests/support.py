@@ -180,6 +180,21 @@ def crash_on_reaching(place: str) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def just_before(place: str, other_job: Callable[[], object]) -> Iterator[None]:
+    """Run another job to its end when the block is first about to commit a folder whose path contains `place`."""
+    move, pending = Folder.move_to, {"job": other_job}
+
+    def let_pass_and_move(folder: Folder, target: Folder) -> None:
+        if place in target.path and (job := pending.pop("job", None)):
+            job()
+        move(folder, target)
+
+    with patch.object(Folder, "move_to", let_pass_and_move):
+        yield
+    assert not pending, f"nothing was committed at {place}"
+
+
 def run_through_crashes(action: Callable[[], object], commits_per_run: int = 1) -> int:
     """Repeat an action that fails whenever it has committed so many folders, until it ends; return the failures."""
     move, moves_left = Folder.move_to, []

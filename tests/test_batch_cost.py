@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from chartlake.entities import ENTITIES
 from chartlake.operators.joins import MAX_LISTED_KEYS
 from chartlake.operators.reports import count_by_tier
 from chartlake.operators.summary import GOLD_COLUMNS, add_figures, patient_360
@@ -13,8 +14,12 @@ from chartlake.sources.feeds import read_feed
 from chartlake.sources.tables import BucketedTable, IndexedTable
 from chartlake.stages import gold
 from chartlake.stages.arrivals import route_arrivals, waiting_arrivals
+from chartlake.stages.compaction import compact_silver
 from chartlake.stages.gold import gold_standings, live_gold, live_gold_table, refresh_gold
-from chartlake.stages.routing import route_and_count, routing_log, routing_table
+from chartlake.stages.recovery import recover_quarantine
+from chartlake.stages.routing import route_and_count, route_files, routing_log, routing_table
+from chartlake.stages.silver import silver_rows
+from chartlake.stages.withdrawal import withdraw
 from tests.support import (
     crash_on_reaching,
     final_plan,
@@ -47,7 +52,7 @@ def test_a_notice_reads_as_little_after_a_hundred_batches_as_after_one(spark, la
     keys = [f"{number}_old_patients" for number in range(2000)]
     arrive(lake, "notices", *((key, None) for key in keys))
     arrive(lake, "files", *((key, FILE) for key in keys))
-    logged = spark.createDataFrame(routing_log(lake).limit(100).toArrow()).coalesce(1)
+    logged = spark.createDataFrame(routing_table(lake).read().limit(100).toArrow()).coalesce(1)
     for batch in range(100):
         routing_table(lake).add(logged.withColumn("file_key", F.concat("file_key", F.lit(batch))), f"old-{batch}")
 
@@ -56,6 +61,23 @@ def test_a_notice_reads_as_little_after_a_hundred_batches_as_after_one(spark, la
     assert sum(spark.read.parquet(path).count() for path in waiting_arrivals(lake).read().inputFiles()) <= 2
 
 
+def test_a_withdrawal_reads_its_own_batch_and_its_patients_pages_of_compacted_silver(spark, lake, tmp_path):
+    def load(batch, **files):
+        route_files(table_of(spark, "file_key content", *files.items()), lake, batch)
+        recover_quarantine(lake)
+        refresh_gold(lake, batch, *(silver_rows(lake, entity, batch) for entity in ENTITIES))
+
+    history = "patient,value\n" + "".join(f"p{number % 200},{number % 2 * 30 or ''}\n" for number in range(20_000))
+    load("one", listed_patients="patient\np7\n", old_observations=history)
+    load("two", newer_observations=history)
+    compact_silver(lake)
+    load("three", trial_observations="patient,value\np7,\np7,1000\n")
+
+    cost = rows_read(spark, tmp_path, lambda: withdraw(lake, table_of(spark, "file_key", ["trial_observations"]), "t"))
+    assert rows_of(live_gold(lake).select("avg_vital_value", "total_observations")) == [(30.0, 200)]
+    assert cost < 2000
+
+
 def test_a_bloom_filter_spares_an_absent_key_and_statistics_narrow_a_present_one(spark, lake, tmp_path):
     table = IndexedTable(lake.root, "log", ["key"])
     table.add(spark.range(0, 200_000, 2, 1).select(F.format_string("%06d", "id").alias("key")), "even")

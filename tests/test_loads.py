@@ -89,3 +89,19 @@ def test_compaction_leaves_one_file_per_small_month(spark, odd, lake):
     months = compact_silver_by_month(spark, odd, lake.root.path).collect()
     stored = data_files(Path(lake.table("silver/observations/by_month").current().path))
     assert sorted(path.parent.name for path in stored) == sorted(f"month={row.month}" for row in months)
+
+
+@pytest.mark.parametrize("name", ["", "_hidden", ".hidden", "2024/01", "12:30"])
+def test_a_name_under_which_readers_would_not_find_the_rows_is_refused(spark, lake, name):
+    for write in (lake.store("rows").append, lake.table("whole").replace, lake.merged("keyed", ["id"], None).add):
+        with pytest.raises(ValueError, match="cannot name a batch"):
+            write(spark.range(1), name)
+    assert not lake.root.exists()
+
+
+def test_a_name_with_pattern_characters_means_only_itself(spark, lake):
+    store, table = lake.store("rows"), lake.table("whole")
+    for size, name in enumerate(["trial1", "trial*", "trial[1]"], 1):
+        store.append(spark.range(size), name)
+        replaced = table.replace(spark.range(size), name)
+        assert store.read(name).count() == replaced.count() == table.read().count() == size

@@ -115,7 +115,7 @@ def test_a_purge_rewrites_even_large_batches_and_spares_readers_the_deletes(spar
     assert not any(b"gone" in (silver / path).read_bytes() for path in data_files(silver))
 
 
-def test_a_recovery_that_stopped_after_its_receipts_is_finished_first(spark, lake):
+def test_a_recovery_that_stopped_after_its_receipts_keeps_the_equal_rows_of_other_uploads(spark, lake):
     with crash_on_reaching("patients/recovered/"):
         load(lake, "one", {"a_patients": "patient,city\np,\n", "b_patients": "patient,city\np,\n"})
     withdraw(lake, listed(spark, "a_patients"), "trial")
