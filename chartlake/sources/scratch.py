@@ -3,7 +3,6 @@
 Everything that the library removes is removed here, and only what the running application made itself.
 """
 
-import json
 import re
 import tempfile
 import uuid
@@ -15,12 +14,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.sources.folders import Folder
+from chartlake.sources.manifests import write_manifest
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Every published folder lists its data files in this one, as JSON lines of `file` and `bytes`.
-MANIFEST = "_MANIFEST"
-
 _made_in_scope: ContextVar[list[Folder] | None] = ContextVar("made_in_scope", default=None)
 _published_here: set[str] = set()
 
@@ -51,7 +48,7 @@ def temporary_folder(parent: Folder) -> Folder:
 
 def publish(written: Folder, target: Folder) -> None:
     """Rename a temporary folder into its lasting place, with its manifest, and remember that this run wrote it."""
-    (written / MANIFEST).write_lines(json.dumps({"file": file, "bytes": size}) for file, size in written.data_files())
+    write_manifest(written)
     written.move_to(target)
     _published_here.add(target.path)
 

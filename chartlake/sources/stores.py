@@ -227,6 +227,15 @@ class BatchStore(Dataset):
         batches = [self.folder / batch for merge in merges for batch in sorted(merge.batches & present)]
         return batches + [self.folder / _MERGES / name for merge in merges for name in sorted(merge.replaces)]
 
+    def successors(self) -> list[Folder]:
+        """The folders that now hold the rows of the superseded ones."""
+        return [merge.folder for merge in self._merges()]
+
+    def holders(self) -> dict[str, Folder]:
+        """The folder that now holds each batch's rows: its own, or a merge."""
+        own = {batch: self.folder / batch for batch in self.folder.names()}
+        return own | {batch: merge.folder for merge in self._merges() for batch in merge.batches}
+
     def _merges(self, skip: int = 0) -> list[Merge]:
         """The merges that no later one has replaced, as if the `skip` newest had not been made."""
         merges = []

@@ -64,6 +64,10 @@ class SnapshotTable(Dataset):
         """The versions before the `keep` newest."""
         return [self.folder / version for version in self.folder.names()[:-keep]]
 
+    def successors(self) -> list[Folder]:
+        """The newest version, which has taken the place of the superseded ones."""
+        return [self.folder / version for version in self.folder.names()[-1:]]
+
     def replace(
         self, rows: DataFrame, load: str = "rebuild", partition_by: Sequence[str] = (), expected_rows: int | None = None
     ) -> DataFrame:
@@ -169,13 +173,16 @@ class MergedTable(Dataset):
         needed = {name for end in range(len(names) + 1)[-keep:] for name in _covering(names[:end])}
         return [self.folder / name for name in names if name not in needed]
 
+    def successors(self) -> list[Folder]:
+        """The segments that the table is read from, which also hold the rows of the superseded ones."""
+        return [self.folder / name for name in _covering(self._names())]
+
     def _names(self) -> list[str]:
         names = self.folder.names()
         return names[: next((at for at, name in enumerate(names) if name.split("-", 2)[2] == self.until), None)]
 
     def _segments(self) -> list[Segment]:
-        folders = (self.folder / name for name in _covering(self._names()))
-        return [Segment(folder, **json.loads((folder / _DESCRIPTION).read_text())) for folder in folders]
+        return [Segment(folder, **json.loads((folder / _DESCRIPTION).read_text())) for folder in self.successors()]
 
     def _combined(self, rows: DataFrame) -> DataFrame:
         return rows if self.combine is None else self.combine(rows)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from chartlake.functions.names import base_name
 from chartlake.operators.joins import lookup
 from chartlake.sources.lake import Lake
-from chartlake.sources.scratch import MANIFEST
+from chartlake.sources.manifests import MANIFEST
 from chartlake.sources.uploads import BLOCK_BYTES, list_files, read_blocks
 from chartlake.stages.retention import EXPIRED_MARK
 

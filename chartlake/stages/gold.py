@@ -25,6 +25,7 @@ from chartlake.operators.summary import (
 from chartlake.operators.versions import latest
 from chartlake.session import together
 from chartlake.sources.lake import Lake
+from chartlake.sources.manifests import is_intact
 from chartlake.sources.scans import text_schema
 from chartlake.sources.scratch import materialize, materialize_counting, scratch_scope
 from chartlake.sources.stores import BatchStore
@@ -48,12 +49,12 @@ class UnfinishedLoad(RuntimeError):
 def rebuild_gold(lake: Lake, allow_empty: bool = False) -> DataFrame:
     """Replace `patient_360_summary` from stored Silver and return it.
 
-    The version is named after what Silver holds, so without a change nothing is written. A failure
-    raises and leaves the previous version in place. So does an entity without any Silver data, unless
-    it is allowed to count as empty.
+    The version is named after what Silver holds, so without a change nothing is written, unless its
+    files no longer match their manifest. A failure raises and leaves the previous version in place.
+    So does an entity without any Silver data, unless it is allowed to count as empty.
     """
     load, gold = silver_version(lake), lake.gold(SUMMARY_TABLE)
-    if gold.loads()[-1:] == [load]:
+    if gold.loads()[-1:] == [load] and is_intact(gold.current()):
         return gold.read()
     read = silver_rows if allow_empty else load_silver
     return gold.replace(patient_360(*(read(lake, entity) for entity in ENTITIES)), load)

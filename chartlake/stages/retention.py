@@ -4,8 +4,11 @@ An expired folder is marked and emptied, but stays with its manifest: its name i
 load was applied, and the manifest that of what it held. The library removes only files that it wrote
 in the same run. Folders from earlier runs are marked and reported, for the storage's own lifecycle
 rule to empty.
+
+Nothing expires while the files that took its place differ from their manifest, as it may be the last good copy.
 """
 
+import logging
 from collections.abc import Iterable
 from typing import NamedTuple
 
@@ -13,10 +16,13 @@ from chartlake.entities import ENTITIES
 from chartlake.session import in_parallel
 from chartlake.sources.folders import Folder
 from chartlake.sources.lake import Lake
-from chartlake.sources.scratch import MANIFEST, remove_own_files
+from chartlake.sources.manifests import MANIFEST, is_intact
+from chartlake.sources.scratch import remove_own_files
 from chartlake.sources.stores import BatchStore
 from chartlake.sources.tables import MergedTable, SnapshotTable
 
+logger = logging.getLogger(__name__)
+
 EXPIRED_MARK = "_EXPIRED"
 
 # A load that was stopped is repeated from the state that it found, so that one must stay too.
@@ -39,12 +45,14 @@ def expire(
 
     By default that is every dataset in which any run has replaced files. Bronze, Silver's rows and
     the waiting Quarantine are never touched. It is safe to stop an expiry or to run it twice.
+    What has been replaced by a damaged folder is kept, with a warning.
     """
     if keep < 1:
         raise ValueError("the current version must be kept")
-    folders = [lake.archive(entity).folder / batch for entity in ENTITIES for batch in lake.archive(entity).batches()]
+    folders = [folder for entity in ENTITIES for folder in _safely_recovered(lake, entity)]
     for table in lake.replacing_datasets() if tables is None else tables:
-        folders += table.superseded(max(keep, _STATES_KEPT) if table.path.startswith("state/") else keep)
+        if not _damaged(lake, table.successors()):
+            folders += table.superseded(max(keep, _STATES_KEPT) if table.path.startswith("state/") else keep)
     results = in_parallel(lake.spark, _expire_folder, folders)
     return Expiry(*(sum(result[place] for result in results) for place in range(len(Expiry._fields))))
 
@@ -60,6 +68,22 @@ def is_expired(folder: Folder) -> bool:
     return (folder / EXPIRED_MARK).exists()
 
 
+def _safely_recovered(lake: Lake, entity: str) -> list[Folder]:
+    """The archived Quarantine batches, but for those that still stand in for damaged recovered files."""
+    archive, holders = lake.archive(entity), lake.recovered(entity).holders()
+    folders = [archive.folder / batch for batch in archive.batches()]
+    due = {folder: holders[folder.name] for folder in folders if folder.name in holders and not is_expired(folder)}
+    damaged = _damaged(lake, list(set(due.values())))
+    return [folder for folder in folders if due.get(folder) not in damaged]
+
+
+def _damaged(lake: Lake, folders: list[Folder]) -> set[Folder]:
+    damaged = {folder for folder, intact in zip(folders, in_parallel(lake.spark, is_intact, folders)) if not intact}
+    for folder in damaged:
+        logger.warning("%s differs from its manifest, so what it has replaced is kept", folder.path)
+    return damaged
+
+
 def _expire_folder(folder: Folder) -> Expiry:
     (folder / EXPIRED_MARK).touch()
     freed = remove_own_files(folder, sparing=[EXPIRED_MARK, MANIFEST])

@@ -17,10 +17,11 @@ from chartlake.sources.feeds import read_feed
 from chartlake.sources.lake import Lake
 from chartlake.stages import audit, retention
 from chartlake.stages.gold import rebuild_gold
+from chartlake.stages.recovery import recover_quarantine
 from chartlake.stages.retention import expire, is_expired
 from chartlake.stages.routing import route_table
 from chartlake.stages.silver import build_silver
-from tests.support import data_files, rows_of
+from tests.support import data_files, rows_of, table_of
 
 
 def test_only_replaced_versions_and_recovered_batches_go(spark, odd, lake, tmp_path):
@@ -63,6 +64,41 @@ def test_a_merged_table_keeps_few_segments_and_its_record_of_loads(spark, lake):
     assert len({path.parent for path in data_files(Path(table.folder.path))}) <= 4
 
 
+def lose_a_file(folder):
+    max(Path(folder.path).glob("part-*"), key=lambda file: file.stat().st_size).unlink()
+
+
+def test_nothing_expires_in_favour_of_a_damaged_folder(spark, lake, caplog):
+    whole, keyed, store = lake.table("whole"), lake.merged("keyed", ["id"], None), lake.store("batches")
+    for load in ("one", "two", "three"):
+        for write in (whole.replace, keyed.add, store.append, lake.table("sound").replace):
+            write(spark.range(3, numPartitions=1), load)
+        route_table(table_of(spark, "patient city", [load, None]), lake, "patients", load)
+    store.compact()
+    recover_quarantine(lake)
+    damaged = [*whole.successors(), *keyed.successors(), *store.successors(), lake.recovered("patients").folder / "two"]
+    for folder in damaged:
+        lose_a_file(folder)
+
+    before = data_files(Path(lake.root.path))
+    expire(lake)
+    assert {str(path.parent) for path in before.keys() - data_files(Path(lake.root.path)).keys()} == {
+        "archive/patients/one",
+        "archive/patients/three",
+        "sound/0000000001-one",
+        "sound/0000000002-two",
+    }
+    assert len(damaged) == 4 and all(f"{folder.path} differs" in caplog.text for folder in damaged)
+
+
+def test_gold_that_has_lost_a_file_is_rebuilt_although_silver_is_unchanged(spark, lake):
+    route_table(table_of(spark, "patient", ["p"], ["q"]), lake, "patients", "one")
+    gold, table = rows_of(rebuild_gold(lake, allow_empty=True)), lake.gold(SUMMARY_TABLE)
+    lose_a_file(table.current())
+    for _ in range(2):
+        assert rows_of(rebuild_gold(lake, allow_empty=True)) == gold and len(table.loads()) == 2
+
+
 def sizes_on_disk(root):
     return {str(path.relative_to(root)): path.stat().st_size for path in Path(root).rglob("*") if path.is_file()}
 
