@@ -58,8 +58,11 @@ def acute_risk(records: Records, cutoff: date, horizon: timedelta) -> DataFrame:
     vector = array_to_vector(F.array(*filled)).alias("features")
     learner = LogisticRegression(regParam=max(1e-3, 20 / summary.rows), maxIter=50, tol=1e-5)
     model = learner.fit(examples.select(vector, F.col("actual").cast("double").alias("label")))
-    scored = model.transform(current.select("patient", vector))
-    return scored.select("patient", F.round(vector_to_array("probability")[1], 6).alias("probability"))
+
+    # The model refers to its session, which cannot be sent to tasks once it has observed a query. Its weights can.
+    terms = F.zip_with(vector_to_array(vector), F.lit(model.coefficients.toArray().tolist()), lambda x, w: x * w)
+    log_odds = F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
+    return current.select("patient", F.round(1 / (1 + F.exp(-log_odds)), 6).alias("probability"))
 
 
 def features(records: Records, day: date) -> DataFrame:

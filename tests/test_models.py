@@ -16,6 +16,7 @@ from chartlake.plans.predictive.patients import (
     impute_missing_values,
     predict_acute_visit,
 )
+from chartlake.sources.scratch import materialize_counting
 from tests.support import assert_same_rows, given_tables, query, read_table, write_tables
 
 MODELS = [
@@ -59,6 +60,12 @@ def test_fewer_distinct_patients_than_segments(spark):
     assert segments.distinct().count() == segments.select("segment").distinct().count() == 3
 
 
+@pytest.mark.parametrize("job", [cluster_patient_segments, predict_acute_visit])
+def test_a_model_is_applied_in_a_session_that_has_observed_a_query(spark, generated, job):
+    materialize_counting(spark.range(1).selectExpr("true AS counted"), "counted")
+    assert job(spark, generated).collect()
+
+
 def test_acute_risk_ranks_patients_from_the_past_alone(spark, generated, tmp_path):
     result = predict_acute_visit(spark, generated).toPandas()
     acute = """SELECT patient FROM encounter_rows
