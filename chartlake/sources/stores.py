@@ -22,7 +22,7 @@ from chartlake.operators.columns import empty_table, union_evolving
 from chartlake.session import in_parallel
 from chartlake.sources.folders import Folder, check_name
 from chartlake.sources.scans import CSV_WRITE_OPTIONS, lookup_options, scan_csv, scan_known, scan_parquet
-from chartlake.sources.scratch import move_published, publish, temporary_folder
+from chartlake.sources.scratch import move_published, publish, scratch_scope, temporary_folder
 
 logger = logging.getLogger(__name__)
 
@@ -43,6 +43,9 @@ _MERGES, _MERGE_INDEX = "_merged", "_INDEX"
 # About how many bytes of Parquet a byte of each format becomes.
 _SIZE_AS_PARQUET = {PARQUET: 1.0, CSV: 0.3}
 
+# A compaction of more Parquet than this is shared among tasks, however few files it makes.
+_BYTES_FOR_ONE_TASK = 8 * 2**20
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -179,7 +182,7 @@ class BatchStore(Dataset):
         """Rewrite the batches and merges whose files average under half of `target_bytes` as files of about that size.
 
         Deleted rows are left out. With `purge`, whatever else holds any is rewritten too, however large.
-        With a `key`, each new file is sorted by that column and has a Bloom filter on it.
+        With a `key`, each new file consists of runs that are sorted by that column, and has a Bloom filter on it.
 
         One rename brings in the new files with the index of the names that they cover. The old files
         stay until they expire, so neither a reader, nor a writer of further batches, nor a stop is affected.
@@ -206,10 +209,7 @@ class BatchStore(Dataset):
 
         n_bytes = _SIZE_AS_PARQUET[self.file_format] * sum(sum(sizes[self.folder / batch]) for batch in loose)
         n_bytes += sum(sum(sizes[merge.folder]) for merge in merges)
-        rows = self._located(loose, merges, pending).drop(FILE).coalesce(max(1, ceil(n_bytes / target_bytes)))
-        writer = rows.write if key is None else rows.sortWithinPartitions(key).write.options(**lookup_options(key))
-        staged = self.staging_folder()
-        writer.parquet(staged.path, mode="append")
+        staged = self._write_merged(self._located(loose, merges, pending).drop(FILE), n_bytes, target_bytes, key)
         index = {
             "batches": sorted(set(loose).union(*(merge.batches for merge in merges))),
             "replaces": sorted(name for merge in merges for name in (merge.folder.name, *merge.replaces)),
@@ -236,6 +236,32 @@ class BatchStore(Dataset):
         own = {batch: self.folder / batch for batch in self.folder.names()}
         return own | {batch: merge.folder for merge in self._merges() for batch in merge.batches}
 
+    def _write_merged(self, rows: DataFrame, n_bytes: float, target_bytes: int, key: str | None) -> Folder:
+        """Stage rows, which make about `n_bytes` of Parquet, as files of about `target_bytes`.
+
+        One task writes a file, and would have to parse, filter and sort many times its bytes. So all
+        cores first do that in small runs, each with its own share of the keys. The task then only strings
+        runs together, and their true size decides the number of files.
+        """
+        staged, options = self.staging_folder(), {} if key is None else lookup_options(key)
+
+        def in_order(part: DataFrame) -> DataFrame:
+            return part if key is None else part.sortWithinPartitions(key)
+
+        def in_files(part: DataFrame, size: float) -> DataFrame:
+            return part.coalesce(max(1, ceil(size / target_bytes)))
+
+        with scratch_scope():
+            if n_bytes <= _BYTES_FOR_ONE_TASK:
+                files = in_order(in_files(rows, n_bytes))
+            else:
+                runs, dealt = self.staging_folder(), rows if key is None else rows.hint("rebalance", key)
+                in_order(dealt).write.options(**options).parquet(runs.path, mode="append")
+                stored = scan_known(self.root.spark, [runs.path], PARQUET, rows.schema)
+                files = in_files(stored, sum(size for _, size in runs.data_files()))
+            files.write.options(**options).parquet(staged.path, mode="append")
+        return staged
+
     def _merges(self, skip: int = 0) -> list[Merge]:
         """The merges that no later one has replaced, as if the `skip` newest had not been made."""
         merges = []

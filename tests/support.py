@@ -147,7 +147,12 @@ def final_plan(table: DataFrame) -> str:
 
 
 def rows_read(spark: SparkSession, scratch: Path, action: Callable[[], object]) -> int:
-    """How many rows the tasks of an action read from files, by an event log that is kept just for it."""
+    """How many rows the tasks of an action read from files."""
+    return sum(task["Input Metrics"]["Records Read"] for task in task_metrics(spark, scratch, action))
+
+
+def task_metrics(spark: SparkSession, scratch: Path, action: Callable[[], object]) -> list[dict]:
+    """The metrics of each task of an action, by an event log that is kept just for it."""
     context, folder = spark.sparkContext._jsc.sc(), Path(mkdtemp(dir=scratch))
     plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     log = spark._jvm.org.apache.spark.scheduler.EventLoggingListener(
@@ -163,7 +168,7 @@ def rows_read(spark: SparkSession, scratch: Path, action: Callable[[], object])
         context.removeSparkListener(log)
         log.stop()
     events = map(json.loads, (folder / "action").read_text().splitlines())
-    return sum(event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event)
+    return [event["Task Metrics"] for event in events if "Task Metrics" in event]
 
 
 @contextmanager
