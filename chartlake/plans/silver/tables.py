@@ -91,9 +91,16 @@ def enforce_schema_observations(spark: SparkSession, data_dir: str, lake_root: s
 
 
 def drop_duplicate_rows(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Store each distinct observation once, with how often it came and when it first did."""
+    """Store each distinct observation once, with how often it came and when it first did.
+
+    Nearly all rows differ, so counting within the scan would hold a whole unpacked file split in memory.
+    Rebalancing first gives each task a share of even size. It goes by a hash of the cells, because a
+    shuffle by the cells themselves would serve the count too, and a row's many copies could not be split.
+    """
     distinct = (
         read_entity(spark, data_dir, OBSERVATIONS)
+        .withColumn("share", F.hash(*DATA_COLUMNS[OBSERVATIONS]))
+        .hint("rebalance", "share")
         .groupBy(*DATA_COLUMNS[OBSERVATIONS])
         .agg(F.count("*").alias("copies"), F.min("landed_at").alias("first_landed_at"))
     )

@@ -5,9 +5,10 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from chartlake.entities import DATA_COLUMNS, SOURCE_FILE
+from chartlake.plans.silver.tables import drop_duplicate_rows
 from chartlake.stages.compaction import compact_silver
 from chartlake.stages.routing import route_table
-from tests.support import data_files, rows_of, rows_read, task_metrics
+from tests.support import data_files, rows_of, rows_read, settings, task_metrics
 
 
 def observations(spark, n_rows, n_splits):
@@ -37,3 +38,25 @@ def test_compacting_into_one_file_shares_the_reading_among_tasks(spark, lake, tm
     assert checksum(store.read()) == before and len(store.read().inputFiles()) == 1
     assert store.compact(key="patient") == (0, 1, 1) and not data_files(Path(lake.root.path, "_staging"))
     assert 200 <= rows_read(spark, tmp_path, store.read().where("patient = 'p7'").collect) <= 2048
+
+
+def test_dropping_duplicates_holds_no_file_split_in_memory(spark, lake, tmp_path):
+    rows = observations(spark, 60_000, 1).withColumn("id", F.least(F.col("id").cast("long"), F.lit(50_000)))
+    rows = rows.withColumns({"id": F.col("id").cast("string"), "patient": F.lit("p")})
+    rows.withColumn("landed_at", F.expr("TIMESTAMP_NTZ '2024-01-01'")).write.parquet(f"{tmp_path}/observations.parquet")
+
+    with settings(spark, {"spark.sql.shuffle.partitions": "8"}):
+        tasks = task_metrics(spark, tmp_path, lambda: drop_duplicate_rows(spark, str(tmp_path), lake.root.path))
+    scanning = [task for task in tasks if task["Input Metrics"]["Records Read"]]
+    assert scanning and all(task["Peak Execution Memory"] == 0 for task in scanning)
+    stored = lake.table("silver/observations/deduplicated").read()
+    assert sorted(rows_of(stored.groupBy("copies").count())) == [(1, 50_000), (10_000, 1)]
+
+
+def test_the_many_copies_of_one_row_are_counted_by_several_tasks(spark, lake, tmp_path):
+    observations(spark, 80_000, 8).select("code").write.parquet(f"{tmp_path}/observations.parquet")
+    small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k", "spark.sql.files.maxPartitionBytes": "1m"}
+    with settings(spark, small):
+        tasks = task_metrics(spark, tmp_path, lambda: drop_duplicate_rows(spark, str(tmp_path), lake.root.path))
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) <= 40_000
+    assert rows_of(lake.table("silver/observations/deduplicated").read().select("copies")) == [(80_000,)]
