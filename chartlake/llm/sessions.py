@@ -3,10 +3,9 @@
 It shares the caller's cluster, tables and checkpoint folder, and starts from the caller's settings.
 """
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from chartlake.session import cloned_session, in_session
 
 # Both sides of an Arrow exchange keep buffers of the largest batch that they have seen, and larger
 # batches are no faster. Steps that shuffle much text must not leave their shuffle files behind.
@@ -19,22 +18,9 @@ CORPUS_SETTINGS = {
 def corpus_session(spark: SparkSession) -> SparkSession:
     """A session like the given one, with those `CORPUS_SETTINGS` that it leaves unset; itself if it sets them all."""
     unset = {name: value for name, value in CORPUS_SETTINGS.items() if spark.conf.get(name, None) is None}
-    if not unset:
-        return spark
-    own = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
-    for name, value in unset.items():
-        own.conf.set(name, value)
-    return own
+    return cloned_session(spark, unset) if unset else spark
 
 
 def in_corpus_session(rows: DataFrame) -> DataFrame:
     """The same rows, to be computed in a `corpus_session`."""
-    own, view = corpus_session(rows.sparkSession), f"chartlake_{uuid.uuid4().hex}"
-    if own is rows.sparkSession:
-        return rows
-    # Dropping a view also uncaches any table with the same plan, so the view gets a plan of its own.
-    rows.where(F.lit(view).isNotNull()).createGlobalTempView(view)
-    try:
-        return own.table(f"{own.conf.get('spark.sql.globalTempDatabase')}.{view}")
-    finally:
-        own.catalog.dropGlobalTempView(view)
+    return in_session(rows, corpus_session(rows.sparkSession))

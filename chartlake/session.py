@@ -1,18 +1,22 @@
-"""Starting a Spark session, and running independent Spark jobs side by side."""
+"""Starting a Spark session, giving a job settings of its own, and running independent Spark jobs side by side."""
 
-from collections.abc import Callable, Iterable
+import uuid
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_PARALLEL_JOBS = 8
 
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session for the command line and the tests. Every job also accepts a session of your own.
@@ -23,7 +27,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     builder = (
         SparkSession.builder.appName("chartlake")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.maxConcurrentOutputFileWriters", "4")
+        .config(OPEN_FILES_SETTING, "4")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -33,6 +37,39 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def cloned_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like the given one but for some settings, which reach neither the caller nor its other jobs."""
+    own = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        own.conf.set(name, value)
+    return own
+
+
+def in_session(rows: DataFrame, own: SparkSession) -> DataFrame:
+    """The same rows, to be computed in a clone of their session."""
+    if own is rows.sparkSession:
+        return rows
+    view = f"chartlake_{uuid.uuid4().hex}"
+    # Dropping a view also uncaches any table with the same plan, so the view gets a plan of its own.
+    rows.where(F.lit(view).isNotNull()).createGlobalTempView(view)
+    try:
+        return own.table(f"{own.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        own.catalog.dropGlobalTempView(view)
+
+
+def with_open_files(rows: DataFrame, n_folders: int) -> DataFrame:
+    """The same rows, to be written to so many partition folders with an open file for each.
+
+    By default Spark has one file open per task, and so first sorts all of the task's rows by folder,
+    in memory. It goes back to that once the limit is reached, so the limit has to exceed the folders.
+    """
+    spark = rows.sparkSession
+    if int(spark.conf.get(OPEN_FILES_SETTING)) > n_folders:
+        return rows
+    return in_session(rows, cloned_session(spark, {OPEN_FILES_SETTING: str(n_folders + 1)}))
+
+
 def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run `action` on each item at once, so that a small table's job does not idle the cluster.
 

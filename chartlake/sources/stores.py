@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chartlake.operators.columns import empty_table, union_evolving
-from chartlake.session import in_parallel
+from chartlake.session import in_parallel, with_open_files
 from chartlake.sources.folders import Folder, check_name
 from chartlake.sources.scans import CSV_WRITE_OPTIONS, lookup_options, scan_csv, scan_known, scan_parquet
 from chartlake.sources.scratch import move_published, publish, scratch_scope, temporary_folder
@@ -310,7 +310,7 @@ def append_split(
     """Send each row to the store that `side` names, in one pass; tell whether the rows had to be read at all.
 
     The stores share one file format, and a side without rows is not written. A retry adds only the
-    sides that are not stored yet. `drop` names columns that only `side` needs.
+    sides that are not stored yet. `drop` names columns that only `side` needs. No task sorts or holds its rows.
     """
     check_name(batch)
     pending = {name: store for name, store in stores.items() if not store.has(batch)}
@@ -318,8 +318,8 @@ def append_split(
         logger.info("every side already holds %s", batch)
         return False
     first = next(iter(pending.values()))
-    staged = first.write_staged(rows.withColumn(_SIDE, side).drop(*drop), first.file_format, [_SIDE])
-    written = _partitions(staged, _SIDE)
+    sided = with_open_files(rows.withColumn(_SIDE, side).drop(*drop), max(len(stores), 2))
+    written = _partitions(first.write_staged(sided, first.file_format, [_SIDE]), _SIDE)
     for name, store in pending.items():
         if name in written:
             publish(written[name], store.folder / batch)

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from chartlake.entities import DATA_COLUMNS, SOURCE_FILE
 from chartlake.plans.silver.tables import drop_duplicate_rows
+from chartlake.session import OPEN_FILES_SETTING
 from chartlake.stages.compaction import compact_silver
-from chartlake.stages.routing import route_table
+from chartlake.stages.routing import route_and_count, route_table
 from tests.support import data_files, rows_of, rows_read, settings, task_metrics
 
 
@@ -60,3 +61,14 @@ def test_the_many_copies_of_one_row_are_counted_by_several_tasks(spark, lake, tm
         tasks = task_metrics(spark, tmp_path, lambda: drop_duplicate_rows(spark, str(tmp_path), lake.root.path))
     assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) <= 40_000
     assert rows_of(lake.table("silver/observations/deduplicated").read().select("copies")) == [(80_000,)]
+
+
+def test_routing_holds_no_rows_in_a_session_with_default_settings_and_leaves_them_alone(spark, lake, tmp_path):
+    rows = observations(spark, 1000, 1).withColumn("units", F.when(F.col("id").cast("long") % 4 > 0, "kg"))
+    counts = []
+    with settings(spark, {OPEN_FILES_SETTING: "0"}):
+        tasks = task_metrics(spark, tmp_path, lambda: counts.append(route_and_count(rows, lake, "observations", "a")))
+        assert spark.conf.get(OPEN_FILES_SETTING) == "0"
+    assert max(task["Peak Execution Memory"] for task in tasks) == 0
+    assert rows_of(counts[0].select("clean_rows", "quarantined_rows")) == [(750, 250)]
+    assert [store("observations").read().count() for store in (lake.clean, lake.quarantine)] == [750, 250]
