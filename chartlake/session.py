@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from math import ceil
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,6 +17,7 @@ Result = TypeVar("Result")
 MAX_PARALLEL_JOBS = 8
 
 OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_LISTING = "spark.sql.sources.parallelPartitionDiscovery"
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -46,7 +48,7 @@ def cloned_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSes
 
 
 def in_session(rows: DataFrame, own: SparkSession) -> DataFrame:
-    """The same rows, to be computed in a clone of their session."""
+    """The same rows, to be computed in another session of the same application."""
     if own is rows.sparkSession:
         return rows
     view = f"chartlake_{uuid.uuid4().hex}"
@@ -70,6 +72,13 @@ def with_open_files(rows: DataFrame, n_folders: int) -> DataFrame:
     return in_session(rows, cloned_session(spark, {OPEN_FILES_SETTING: str(n_folders + 1)}))
 
 
+def listing_session(spark: SparkSession, n_folders: int) -> SparkSession:
+    """A session in which to scan so many folders. By default Spark starts a task to list each single one."""
+    if n_folders <= int(spark.conf.get(f"{_LISTING}.threshold")):
+        return spark
+    return cloned_session(spark, {f"{_LISTING}.parallelism": str(spark.sparkContext.defaultParallelism)})
+
+
 def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run `action` on each item at once, so that a small table's job does not idle the cluster.
 
@@ -80,6 +89,14 @@ def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: It
     return [future.result() for future in futures]
 
 
+def in_chunks(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """`in_parallel` for very many short actions, each of which would cost less than handing it to a thread."""
+    items = list(items)
+    size = max(1, ceil(len(items) / MAX_PARALLEL_JOBS))
+    chunks = [items[start : start + size] for start in range(0, len(items), size)]
+    return [result for done in in_parallel(spark, lambda chunk: list(map(action, chunk)), chunks) for result in done]
+
+
 def together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """`in_parallel` for steps that differ from each other."""
     return in_parallel(spark, lambda step: step(), steps)

@@ -1,9 +1,15 @@
-"""Folders on any file system that Spark can reach, through Hadoop's client."""
+"""Folders on any file system that Spark can reach, through Hadoop's client.
 
+A mounted file system is listed and renamed directly. That is done several times for every batch, and
+Hadoop's client takes dozens of calls into the JVM for it, and starts a process for each file that it makes.
+"""
+
+import os
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 from itertools import islice
+from pathlib import Path
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -26,39 +32,43 @@ class Folder:
 
     spark: SparkSession
     path: str
+    within: "Folder | None" = field(default=None, compare=False, repr=False)
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
+        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}", self)
 
     @property
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
     def exists(self) -> bool:
+        if self._mounted:
+            return os.path.exists(self._mounted)
         system, path = self.hadoop
         return system.exists(path)
 
     def names(self, hidden: bool = False) -> list[str]:
         """The sorted names inside, by default without the hidden ones."""
-        system, path = self.hadoop
-        if not system.exists(path):
+        if not self.exists():
             return []
-        # Joined in the JVM, so that a long listing crosses to Python in one call.
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(path))
-        joined = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
-        names = (found.rpartition("/")[2] for found in joined.split("\0") if found)
+        if self._is_mounted_folder():
+            # Hadoop's listings leave out its checksum files.
+            names = (name for name in os.listdir(self._mounted) if not (name[0] == "." and name.endswith(".crc")))
+        else:
+            system, path = self.hadoop
+            # Joined in the JVM, so that a long listing crosses to Python in one call.
+            paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(path))
+            joined = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+            names = (found.rpartition("/")[2] for found in joined.split("\0") if found)
         return sorted(name for name in names if hidden or not name.startswith(HIDDEN))
 
     def data_files(self) -> Iterator[tuple[str, int]]:
         """The path within this folder and the bytes of each file that Spark's readers would see, at any depth."""
-        system, path = self.hadoop
-        for entry in system.listStatus(path):
-            if (name := entry.getPath().getName()).startswith(HIDDEN):
-                continue
-            if entry.isDirectory():
+        for name, size in self._visible_entries():
+            if size is None:
                 yield from ((f"{name}/{inner}", size) for inner, size in (self / name).data_files())
             else:
-                yield name, entry.getLen()
+                yield name, size
 
     def files(self) -> list[tuple[str, int, int]]:
         """The sorted name, size and time of this file, or of each visible file directly in this folder."""
@@ -75,6 +85,11 @@ class Folder:
 
     def write_lines(self, lines: Iterable[str]) -> None:
         """Make a new text file here."""
+        if self._mounted:
+            self._mounted.parent.mkdir(parents=True, exist_ok=True)
+            with self._mounted.open("xb") as file:
+                file.writelines(f"{line}\n".encode() for line in lines)
+            return
         system, path = self.hadoop
         stream, lines = system.create(path, False), iter(lines)
         try:
@@ -93,10 +108,14 @@ class Folder:
 
     def move_to(self, target: "Folder") -> None:
         """Rename in one step. An existing target is an error and is never replaced."""
+        if target.exists():
+            raise FileExistsError(target.path)
+        if self._is_mounted_folder() and target._mounted:
+            target._mounted.parent.mkdir(parents=True, exist_ok=True)
+            self._mounted.rename(target._mounted)
+            return
         system, path = self.hadoop
         _, target_path = target.hadoop
-        if system.exists(target_path):
-            raise FileExistsError(target.path)
         system.mkdirs(target_path.getParent())
         if not system.rename(path, target_path):
             raise OSError(f"cannot move {self.path} to {target.path}")
@@ -126,5 +145,30 @@ class Folder:
         path = self._java("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    @cached_property
+    def _mounted(self) -> Path | None:
+        """This path on a mounted file system; None on any other. Only the outermost folder asks Hadoop."""
+        if self.within is not None:
+            inner = self.path.removeprefix(self.within.path.rstrip("/")).lstrip("/")
+            return self.within._mounted and self.within._mounted / inner
+        system, path = self.hadoop
+        uri = system.makeQualified(path).toUri()
+        return Path(uri.getPath()) if uri.getScheme() == "file" else None
+
+    def _is_mounted_folder(self) -> bool:
+        return self._mounted is not None and os.path.isdir(self._mounted)
+
+    def _visible_entries(self) -> Iterator[tuple[str, int | None]]:
+        """The name and the bytes of what lies directly in this folder; None for a folder's bytes."""
+        if self._is_mounted_folder():
+            for entry in list(os.scandir(self._mounted)):
+                if not entry.name.startswith(HIDDEN):
+                    yield entry.name, None if entry.is_dir() else entry.stat().st_size
+            return
+        system, path = self.hadoop
+        for entry in system.listStatus(path):
+            if not (name := entry.getPath().getName()).startswith(HIDDEN):
+                yield name, None if entry.isDirectory() else entry.getLen()
+
     def _java(self, class_name: str) -> JavaObject:
         return getattr(self.spark._jvm, class_name)

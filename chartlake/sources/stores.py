@@ -14,12 +14,12 @@ from math import ceil
 from typing import ClassVar, NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chartlake.operators.columns import empty_table, union_evolving
-from chartlake.session import in_parallel, with_open_files
+from chartlake.session import in_chunks, in_session, listing_session, with_open_files
 from chartlake.sources.folders import Folder, check_name
 from chartlake.sources.scans import CSV_WRITE_OPTIONS, lookup_options, scan_csv, scan_known, scan_parquet
 from chartlake.sources.scratch import move_published, publish, scratch_scope, temporary_folder
@@ -143,12 +143,12 @@ class BatchStore(Dataset):
         return {batch: written.get(batch) or self.staging_folder() for batch in batches}
 
     def commit(self, staged: Mapping[str, Folder]) -> None:
-        in_parallel(self.root.spark, lambda batch: publish(staged[batch], self.folder / batch), staged)
+        in_chunks(self.root.spark, lambda batch: publish(staged[batch], self.folder / batch), staged)
 
     def read(self, *batches: str) -> DataFrame | None:
         """The named batches, by default all, united by column name; None if there are none."""
         if not self._merges() and not self._pending_deletes([]):
-            return self._scan([self.folder / batch for batch in batches or self.folder.names()])
+            return self._scan([self.folder / batch for batch in batches or self.folder.names()], self.root.spark)
         rows = self.located(*batches)
         return None if rows is None else rows.drop(BATCH, FILE, ORIGIN, ROW)
 
@@ -192,7 +192,7 @@ class BatchStore(Dataset):
         pending = self._pending_deletes(merges)
         loose = sorted(set(self.folder.names()).difference(*(merge.batches for merge in merges)))
         holding = {self.folder / batch: {batch} for batch in loose} | {merge.folder: merge.batches for merge in merges}
-        listed = in_parallel(self.root.spark, lambda folder: [size for _, size in folder.data_files()], holding)
+        listed = in_chunks(self.root.spark, lambda folder: [size for _, size in folder.data_files()], holding)
         sizes, n_files = dict(zip(holding, listed)), sum(map(len, listed))
 
         named = self.deletes.read(*pending).select("batch").distinct().collect() if pending else []
@@ -275,11 +275,11 @@ class BatchStore(Dataset):
         batches = [] if self.deletes is None else self.deletes.batches()
         return sorted(set(batches).difference(*(merge.settled for merge in merges)))
 
-    def _scan(self, folders: Sequence[Folder]) -> DataFrame | None:
+    def _scan(self, folders: Sequence[Folder], spark: SparkSession) -> DataFrame | None:
         paths = [folder.path for folder in folders]
         if paths and self.schema is not None:
-            return scan_known(self.root.spark, paths, self.file_format, self.schema)
-        return (scan_csv if self.file_format == CSV else scan_parquet)(self.root.spark, *paths)
+            return scan_known(spark, paths, self.file_format, self.schema)
+        return (scan_csv if self.file_format == CSV else scan_parquet)(spark, *paths)
 
     def _located(self, loose: Sequence[str], merges: Sequence[Merge], pending: Sequence[str]) -> DataFrame | None:
         scans = [self._placed([self.folder / batch for batch in loose])] if loose else []
@@ -296,12 +296,13 @@ class BatchStore(Dataset):
 
     def _placed(self, folders: Sequence[Folder]) -> DataFrame:
         """The folders' rows with their places. A file goes by its folder and its name, so that a lake can be moved."""
-        rows, file = self._scan(folders), F.substring_index("_metadata.file_path", "/", -2)
+        spark, file = self.root.spark, F.substring_index("_metadata.file_path", "/", -2)
+        rows = self._scan(folders, listing_session(spark, len(folders)))
         if ORIGIN in rows.columns:
-            return rows.withColumn(FILE, file)
+            return in_session(rows.withColumn(FILE, file), spark)
         folder = F.url_decode(F.replace(F.substring_index(file, "/", 1), F.lit("+"), F.lit("%2B")))
         row = F.col("_metadata.row_index") if self.file_format == PARQUET else F.lit(None).cast("long")
-        return rows.withColumns({BATCH: folder, FILE: file, ORIGIN: file, ROW: row})
+        return in_session(rows.withColumns({BATCH: folder, FILE: file, ORIGIN: file, ROW: row}), spark)
 
 
 def append_split(

@@ -63,9 +63,12 @@ def _append_repaired(lake: Lake, entity: str, waiting: Sequence[str]) -> None:
     def repair(batches: list[str]) -> None:
         rows = lake.quarantine(entity).located(*batches).withColumn(SOURCE_FILE, F.expr(UPLOAD))
         repaired, unlogged = HeaderRepair(rows, entity, BATCH), sorted(set(batches) - set(log.among(batches)))
+        # Receipts are so small that adaptive execution would leave one task to write every batch's file.
+        n_tasks = min(len(batches), lake.spark.sparkContext.defaultParallelism)
+        noted = repaired.receipts().repartition(n_tasks) if len(batches) > 1 else repaired.receipts()
         staged_receipts, staged_rows = together(
             lake.spark,
-            lambda: log.stage(repaired.receipts(), unlogged),
+            lambda: log.stage(noted, unlogged),
             lambda: recovered.stage(repaired.rows(), batches),
         )
         log.commit(staged_receipts)

@@ -1,12 +1,18 @@
 """No task holds or reads a share of the data that grows with the table. All rows are made up."""
 
 from pathlib import Path
+from unittest.mock import patch
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from chartlake.entities import DATA_COLUMNS, SOURCE_FILE
 from chartlake.plans.silver.tables import drop_duplicate_rows
 from chartlake.session import OPEN_FILES_SETTING
+from chartlake.sources.folders import Folder
+from chartlake.sources.manifests import is_intact
 from chartlake.stages.compaction import compact_silver
 from chartlake.stages.routing import route_and_count, route_table
 from tests.support import data_files, rows_of, rows_read, settings, task_metrics
@@ -72,3 +78,33 @@ def test_routing_holds_no_rows_in_a_session_with_default_settings_and_leaves_the
     assert max(task["Peak Execution Memory"] for task in tasks) == 0
     assert rows_of(counts[0].select("clean_rows", "quarantined_rows")) == [(750, 250)]
     assert [store("observations").read().count() for store in (lake.clean, lake.quarantine)] == [750, 250]
+
+
+def test_a_small_batch_costs_no_task_and_next_to_no_calls_into_the_jvm(spark, lake, tmp_path):
+    store, client = lake.recovered("patients"), spark.sparkContext._gateway._gateway_client
+    staging = store.staging_folder()
+    staged = {f"batch-{number}": staging / str(number) for number in range(300)}
+    for batch, folder in staged.items():
+        Path(folder.path).mkdir()
+        pq.write_table(pa.table({"patient": [batch]}), f"{folder.path}/part-0.parquet")
+
+    with patch.object(client, "send_command", wraps=client.send_command) as calls:
+        store.commit(staged)
+    assert calls.call_count < 5 * len(staged) and all(is_intact(store.folder / batch) for batch in staged)
+    assert len(task_metrics(spark, tmp_path, store.located)) <= spark.sparkContext.defaultParallelism
+    assert store.located().sparkSession is spark and store.located().where("patient = _batch").count() == 300
+
+
+def test_a_mounted_folder_behaves_like_one_that_only_hadoop_reaches(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.share.link./in", tmp_path.as_uri())
+    roots = Folder(spark, "viewfs://share/in"), Folder(spark, f"file:{tmp_path}")
+    for writer, own in zip(roots, ("a 100%", "b")):
+        for name in ("data", "_hidden", "inner/data"):
+            (writer / "staged" / name).write_lines(["é"])
+        (writer / "staged").move_to(writer / "lake" / own)
+        with pytest.raises(FileExistsError):
+            (writer / "lake" / own / "inner").move_to(writer / "lake" / own)
+        for folder in (root / "lake" / own for root in roots):
+            assert folder.names(hidden=True) == ["_hidden", "data", "inner"] and folder.names() == ["data", "inner"]
+            assert dict(folder.data_files()) == {"data": 3, "inner/data": 3} and (folder / "data").read_text() == "é\n"
+            assert not (folder / "absent").exists() and (folder / "absent").names() == []
