@@ -6,7 +6,7 @@ that a path was written again. So the folder is listed, read and filled through
 
 import re
 from collections.abc import Iterator
-from functools import reduce
+from functools import cache, reduce
 
 import pyarrow as pa
 from pyarrow import fs
@@ -20,6 +20,7 @@ BLOCK_BYTES = 16 * 2**20
 
 LISTING_SCHEMA = "path string, size long, modified long"
 _BLOCKS = "file_key string, position long, text binary"
+_BYTES_PER_ARROW_BATCH = 2**20
 
 
 def list_files(folder: Folder) -> DataFrame:
@@ -79,9 +80,13 @@ def read_blocks(listed: DataFrame, folder: Folder, block_bytes: int, n_tasks: in
                 return file.read_at(line_start(file, limit, size) - start, start) if start < limit else b""
 
         for batch in batches:
-            for rows in (batch[at : at + 4] for at in range(0, len(batch), 4)):
-                texts = [text_of(**row) for row in rows.drop_columns("file_key").to_pylist()]
-                yield rows.select(["file_key", "position"]).append_column("text", pa.array(texts, pa.binary()))
+            places, texts, n_bytes = batch.select(["file_key", "position"]), [], 0
+            for end, row in enumerate(batch.drop_columns("file_key").to_pylist(), 1):
+                texts.append(text_of(**row))
+                n_bytes += len(texts[-1])
+                if n_bytes >= _BYTES_PER_ARROW_BATCH or end == len(batch):
+                    yield places[end - len(texts) : end].append_column("text", pa.array(texts, pa.binary()))
+                    texts, n_bytes = [], 0
 
     positions = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(block_bytes))
     wanted = listed.select("file_key", "path", "size", "modified", F.explode(positions).alias("position"))
@@ -94,11 +99,12 @@ def write_files(files: DataFrame, folder: Folder) -> None:
     system, root = _located(folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        make_folder = cache(system.create_dir)
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
                 if ".." in path.split("/"):
                     raise ValueError(f"{path} leads out of the folder")
-                system.create_dir(f"{root}/{path}".rpartition("/")[0])
+                make_folder(f"{root}/{path}".rpartition("/")[0])
                 with system.open_output_stream(f"{root}/{path}", compression=None) as file:
                     file.write(content.as_py())
             yield batch.select(["path"])

@@ -11,7 +11,7 @@ from chartlake.operators.joins import lookup
 from chartlake.operators.layout import laid_out_records, laid_out_table, sorted_records
 from chartlake.operators.payloads import PAYLOAD_MEMBERS
 from chartlake.operators.routing import QUARANTINE, SILVER, destination, has_null, routing_counts, routing_measures
-from chartlake.session import in_parallel
+from chartlake.session import in_parallel, with_open_files
 from chartlake.sources.lake import Lake
 from chartlake.sources.scratch import materialize, scratch_scope
 from chartlake.sources.stores import BATCH, append_split, append_split_batches
@@ -75,13 +75,14 @@ def route_files(files: DataFrame, lake: Lake, batch: str) -> None:
     """
     if is_routed(lake, batch):
         return
-    records = materialize(sorted_records(files), partition_by=["entity"])
+    entities = (*ENTITIES, OTHER)
+    records = materialize(with_open_files(sorted_records(files), len(entities)), partition_by=["entity"])
 
     def write(entity: str) -> None:
         _write_sides(laid_out_records(records, entity, "is_bad"), lake, entity, batch)
 
     folders = {path.split("/")[-2] for path in records.inputFiles()}
-    in_parallel(lake.spark, write, [entity for entity in (*ENTITIES, OTHER) if f"entity={entity}" in folders])
+    in_parallel(lake.spark, write, [entity for entity in entities if f"entity={entity}" in folders])
     counts = routing_counts(records, F.col("is_bad"), ["file_key", "entity", "problem"])
     _log_outcomes(counts, lake, batch)
 

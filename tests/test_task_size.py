@@ -13,9 +13,10 @@ from chartlake.plans.silver.tables import drop_duplicate_rows
 from chartlake.session import OPEN_FILES_SETTING
 from chartlake.sources.folders import Folder
 from chartlake.sources.manifests import is_intact
+from chartlake.sources.uploads import BLOCK_BYTES, list_files, read_blocks, write_files
 from chartlake.stages.compaction import compact_silver
-from chartlake.stages.routing import route_and_count, route_table
-from tests.support import data_files, rows_of, rows_read, settings, task_metrics
+from chartlake.stages.routing import route_and_count, route_files, route_table
+from tests.support import data_files, rows_of, rows_read, settings, table_of, task_metrics
 
 
 def observations(spark, n_rows, n_splits):
@@ -108,3 +109,17 @@ def test_a_mounted_folder_behaves_like_one_that_only_hadoop_reaches(spark, tmp_p
             assert folder.names(hidden=True) == ["_hidden", "data", "inner"] and folder.names() == ["data", "inner"]
             assert dict(folder.data_files()) == {"data": 3, "inner/data": 3} and (folder / "data").read_text() == "é\n"
             assert not (folder / "absent").exists() and (folder / "absent").names() == []
+
+
+def test_uploads_are_parsed_and_stored_by_entity_without_a_sort(spark, lake, tmp_path):
+    texts = {name: f"patient,value\n{name},{'1' * 400_000}\n" for name in (*DATA_COLUMNS, "devices")}
+    write_files(table_of(spark, "path content", *texts.items()).coalesce(1), lake.bronze_uploads())
+    listed = list_files(lake.bronze_uploads()).withColumn("file_key", F.col("path"))
+    blocks = read_blocks(listed, lake.bronze_uploads(), BLOCK_BYTES, 1)
+    files = blocks.select("file_key", F.col("text").alias("content"))
+    assert dict(rows_of(files)) == texts
+
+    with settings(spark, {OPEN_FILES_SETTING: "0"}):
+        tasks = task_metrics(spark, tmp_path, lambda: route_files(files, lake, "all"))
+    parsing = next(task for task in tasks if task["Output Metrics"]["Records Written"])
+    assert (parsing["Output Metrics"]["Records Written"], parsing["Peak Execution Memory"]) == (4, 0)
