@@ -1,5 +1,6 @@
 """No task holds or reads a share of the data that grows with the table. All rows are made up."""
 
+from dataclasses import replace
 from pathlib import Path
 from unittest.mock import patch
 
@@ -9,12 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartlake.entities import DATA_COLUMNS, SOURCE_FILE
+from chartlake.operators.routing import SILVER
 from chartlake.plans.silver.tables import drop_duplicate_rows
 from chartlake.session import OPEN_FILES_SETTING
 from chartlake.sources.folders import Folder
 from chartlake.sources.manifests import is_intact
 from chartlake.sources.uploads import BLOCK_BYTES, list_files, read_blocks, write_files
 from chartlake.stages.compaction import compact_silver
+from chartlake.stages.removal import remove_uploads
 from chartlake.stages.routing import route_and_count, route_files, route_table
 from tests.support import data_files, rows_of, rows_read, settings, table_of, task_metrics
 
@@ -123,3 +126,15 @@ def test_uploads_are_parsed_and_stored_by_entity_without_a_sort(spark, lake, tmp
         tasks = task_metrics(spark, tmp_path, lambda: route_files(files, lake, "all"))
     parsing = next(task for task in tasks if task["Output Metrics"]["Records Written"])
     assert (parsing["Output Metrics"]["Records Written"], parsing["Peak Execution Memory"]) == (4, 0)
+
+
+def test_purging_an_upload_shares_the_reading_among_tasks(spark, lake, tmp_path):
+    rows = observations(spark, 200_000, 8)
+    route_table(rows, lake, "observations", "all")
+    remove_uploads(lake, table_of(spark, "batch file_key side", ["all", "upload-3", SILVER]), "trial")
+    store = replace(lake.clean("observations"), deletes=None)
+    n_bytes = sum(size for _, size in store.folder.data_files())
+
+    assert most_bytes_read(task_metrics(spark, tmp_path, lambda: compact_silver(lake, purge=True))) < 0.6 * n_bytes
+    cells = DATA_COLUMNS["observations"]
+    assert checksum(store.read().select(*cells)) == checksum(rows.where("id % 10 != 3").select(*cells))
