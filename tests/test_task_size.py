@@ -10,16 +10,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartlake.entities import DATA_COLUMNS, SOURCE_FILE
+from chartlake.jobs import all_jobs
 from chartlake.operators.routing import SILVER
 from chartlake.plans.silver.tables import drop_duplicate_rows
 from chartlake.session import OPEN_FILES_SETTING
 from chartlake.sources.folders import Folder
 from chartlake.sources.manifests import is_intact
+from chartlake.sources.stores import Dataset
 from chartlake.sources.uploads import BLOCK_BYTES, list_files, read_blocks, write_files
 from chartlake.stages.compaction import compact_silver
 from chartlake.stages.removal import remove_uploads
 from chartlake.stages.routing import route_and_count, route_files, route_table
-from tests.support import data_files, rows_of, rows_read, settings, table_of, task_metrics
+from tests.support import data_files, rows_of, rows_read, settings, table_of, task_metrics, write_tables
 
 
 def observations(spark, n_rows, n_splits):
@@ -138,3 +140,23 @@ def test_purging_an_upload_shares_the_reading_among_tasks(spark, lake, tmp_path)
     assert most_bytes_read(task_metrics(spark, tmp_path, lambda: compact_silver(lake, purge=True))) < 0.6 * n_bytes
     cells = DATA_COLUMNS["observations"]
     assert checksum(store.read().select(*cells)) == checksum(rows.where("id % 10 != 3").select(*cells))
+
+
+JOBS_THAT_ROUTE = [
+    "expire_replaced_data",
+]
+
+
+@pytest.mark.parametrize("name", JOBS_THAT_ROUTE)
+def test_a_job_routes_with_a_file_open_per_side_in_a_session_with_default_settings(spark, tmp_path, name):
+    tables = {entity: [dict.fromkeys(columns, "1")] for entity, columns in DATA_COLUMNS.items()}
+    write, open_files = Dataset.write_staged, []
+
+    def note_and_write(store, rows, file_format="parquet", partition_by=()):
+        if "_side" in partition_by:
+            open_files.append(int(rows.sparkSession.conf.get(OPEN_FILES_SETTING)))
+        return write(store, rows, file_format, partition_by)
+
+    with settings(spark, {OPEN_FILES_SETTING: "0"}), patch.object(Dataset, "write_staged", note_and_write):
+        assert all_jobs()[name](spark, write_tables(tmp_path / "raw", **tables), str(tmp_path / "lake")).count()
+    assert min(open_files) > 2
