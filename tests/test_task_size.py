@@ -144,6 +144,7 @@ def test_purging_an_upload_shares_the_reading_among_tasks(spark, lake, tmp_path)
 
 JOBS_THAT_ROUTE = [
     "expire_replaced_data",
+    "reconcile_layers",
 ]
 
 
