@@ -146,6 +146,7 @@ JOBS_THAT_ROUTE = [
     "expire_replaced_data",
     "reconcile_layers",
     "silver_observations",
+    "gold_patient_360",
 ]
 
 
