@@ -147,6 +147,7 @@ JOBS_THAT_ROUTE = [
     "reconcile_layers",
     "silver_observations",
     "gold_patient_360",
+    "lakehouse_with_payloads",
 ]
 
 
